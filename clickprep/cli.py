@@ -1,0 +1,365 @@
+"""Run a job from the command line: ``python -m clickprep <command> --help``."""
+
+import argparse
+import importlib
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from pathlib import Path
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickprep import schemas
+from clickprep.functions.hashing import DEFAULT_SEED
+from clickprep.hours import DEFAULT_ZONE, Hour, day_range, hour_range
+from clickprep.models.examples import Examples
+from clickprep.models.linear import DEFAULT_PENALTY
+from clickprep.models.store import ModelStore, export_model
+from clickprep.operators.encoding import CLIENT_LAYOUT, STANDARD_LAYOUT
+from clickprep.operators.enrichment import Dimensions
+from clickprep.operators.events import events_in
+from clickprep.operators.labeling import LabelRules
+from clickprep.plans import dimensions, labeling, migration, modeling, raw_log, retention, training
+from clickprep.plans.training import LABELED_TABLE, TRAINING_TABLE, Recipe, TrainingStore
+from clickprep.session import session_builder
+from clickprep.sources import layouts
+from clickprep.sources.inputs import ParquetFolder, Source
+from clickprep.sources.jdbc import JdbcDatabase
+from clickprep.sources.warehouse import Table
+from clickprep.streaming.batches import Feed
+from clickprep.streaming.counters import count_traffic, track_active_slots
+from clickprep.streaming.events import archive_events, enrich_views
+from clickprep.streaming.labeling import keep_labeled, keep_matched
+from clickprep.streaming.training import keep_training_sets
+
+# Groups of options, as keyword arguments of ``add_argument`` by flag.
+Options = dict[str, dict]
+
+COMMON: Options = {
+    "--database": dict(default="clickprep", help="warehouse database, created if absent"),
+    "--zone": dict(default=DEFAULT_ZONE, help="time zone of days and hours"),
+    "--now": dict(type=datetime.fromisoformat, help="run time, if not the present"),
+    "--seed": dict(type=int, default=DEFAULT_SEED, help="fixes every random draw"),
+}
+INPUTS: Options = {
+    "--inputs": dict(help="folder that holds each input table as <name>.parquet"),
+    "--jdbc": dict(type=Path, help="JSON file with url, properties, tables and slice_by instead"),
+}
+LOG: Options = {**INPUTS, "--log-table": dict(help="warehouse table to take raw events from")}
+DAYS: Options = {
+    "--first-day": dict(type=int, required=True, metavar="YYYYMMDD"),
+    "--last-day": dict(type=int, required=True, metavar="YYYYMMDD"),
+}
+START: Options = {"--start-hour": dict(type=int, default=0, help="first hour of every day")}
+LABELED: Options = {"--labeled-table": dict(default=LABELED_TABLE, help="table of labeled views")}
+RULES: Options = {
+    "--min-clicks": dict(type=int, default=LabelRules.min_clicks, help="per active slot and hour"),
+    "--look-ahead": dict(type=int, default=LabelRules.look_ahead, help="hours to wait for clicks"),
+    "--budget": dict(type=int, default=LabelRules.budget, help="joined rows per hour"),
+    "--sample-size": dict(type=int, default=LabelRules.sample_size, help="stored rows per hour"),
+}
+RECIPE: Options = {
+    **START,
+    "--version": dict(default=Recipe.version, help="version of the training sets"),
+    "--targeting": dict(default=Recipe.targeting, help="targeting type to learn from"),
+    "--min-environment-rows": dict(
+        type=int, default=Recipe.min_environment_rows, help="per platform, browser and system"
+    ),
+    "--client-blocks": dict(action="store_true", help="also encode browser and system"),
+}
+MODEL: Options = {"--model": dict(default=modeling.BEST, help="name in the model store")}
+
+ARCHIVE_TABLE = "raw_archive"
+DELIVERED_TABLE = "raw_log"
+MODEL_TABLE = "models"
+
+
+@dataclass(frozen=True)
+class Run:
+    """The parsed command line, turned into the objects that jobs take."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    def table(self, name: str) -> str:
+        return name if "." in name else f"{self.args.database}.{name}"
+
+    def now(self) -> datetime:
+        zone = ZoneInfo(self.args.zone)
+        now = self.args.now or datetime.now(zone).replace(microsecond=0)
+        return now if now.tzinfo else now.replace(tzinfo=zone)
+
+    def days(self) -> tuple[int, int]:
+        return self.args.first_day, self.args.last_day
+
+    def source(self) -> Source:
+        if self.args.jdbc:
+            return JdbcDatabase(self.spark, **json.loads(self.args.jdbc.read_text()))
+        if not self.args.inputs:
+            raise SystemExit("give --inputs or --jdbc")
+        return ParquetFolder(self.spark, self.args.inputs)
+
+    def log(self) -> DataFrame:
+        if self.args.log_table:
+            return self.spark.table(self.table(self.args.log_table))
+        return self.source().read("ad_log")
+
+    def rules(self) -> LabelRules:
+        names = ("min_clicks", "look_ahead", "budget", "sample_size", "zone", "seed")
+        return LabelRules(**{name: getattr(self.args, name) for name in names})
+
+    def recipe(self) -> Recipe:
+        names = ("version", "targeting", "start_hour", "min_environment_rows")
+        layout = CLIENT_LAYOUT if self.args.client_blocks else STANDARD_LAYOUT
+        return Recipe(layout=layout, **{name: getattr(self.args, name) for name in names})
+
+    def labeled_table(self) -> str:
+        return self.table(self.args.labeled_table)
+
+    def labeled(self) -> DataFrame:
+        return self.spark.table(self.labeled_table())
+
+    def dimensions(self) -> Dimensions:
+        return dimensions.stored_dimensions(self.spark, self.args.database)
+
+    def training_sets(self) -> TrainingStore:
+        return TrainingStore(self.spark, self.table(TRAINING_TABLE), create=False)
+
+    def examples(self) -> Examples:
+        return Examples.of(self.training_sets().load(self.args.version), self.recipe().layout)
+
+    def models(self) -> ModelStore:
+        return ModelStore(self.spark, self.table(MODEL_TABLE))
+
+
+Command = Callable[[Run], None]
+COMMANDS: dict[str, tuple[Command, Options]] = {}
+
+
+def command(*groups: Options) -> Callable[[Command], Command]:
+    """Offer a function as the command of the same name."""
+
+    def register(job: Command) -> Command:
+        options = {flag: settings for group in groups for flag, settings in group.items()}
+        COMMANDS[job.__name__.replace("_", "-")] = job, options | COMMON
+        return job
+
+    return register
+
+
+@command(LOG, LABELED, DAYS, START, RULES)
+def label(run: Run) -> None:
+    """Label a range of days."""
+    table, start_hour = run.labeled_table(), run.args.start_hour
+    labeling.backfill(run.log(), table, *run.days(), run.now(), start_hour, run.rules())
+
+
+@command(LOG, LABELED, RULES)
+def catch_up(run: Run) -> None:
+    """Label the finished hours of the last ten days that are still missing."""
+    labeling.catch_up(run.log(), run.labeled_table(), run.now(), run.rules())
+
+
+@command(LOG, LABELED, RULES, {"--late-events": dict(required=True, help="their Parquet path")})
+def relabel(run: Run) -> None:
+    """Label again the hours that late events change."""
+    late = run.spark.read.schema(schemas.RAW_LOG).parquet(run.args.late_events)
+    labeling.relabel(run.log(), late, run.labeled_table(), run.now(), run.rules())
+
+
+@command(LOG, DAYS, {"--table": dict(default=ARCHIVE_TABLE, help="archive table")})
+def archive(run: Run) -> None:
+    """Copy days of the raw log into the archive."""
+    raw_log.archive_days(run.log(), run.table(run.args.table), day_range(*run.days()), run.args.zone)
+
+
+@command({"--files": dict(required=True), "--batch-id": dict(type=int, required=True)})
+def ingest(run: Run) -> None:
+    """Load exported JSON lines, setting damaged ones aside."""
+    tables = run.table(DELIVERED_TABLE), run.table("quarantine")
+    raw_log.ingest_files(run.spark, run.args.files, *tables, run.args.batch_id, run.args.zone)
+
+
+@command(LOG)
+def validate(run: Run) -> None:
+    """Split the raw log into usable views, usable clicks and rejects."""
+    raw_log.validate_log(run.log(), run.table("validated_log"), run.args.zone)
+
+
+@command({"--old-table": dict(required=True)}, LABELED, DAYS)
+def migrate(run: Run) -> None:
+    """Move days from a table of the old layout into the labeled table."""
+    old = run.table(run.args.old_table)
+    migration.migrate_days(run.spark, old, run.labeled_table(), *run.days(), run.args.seed)
+
+
+@command(LABELED, {"--keep-days": dict(type=int, default=retention.RETENTION.days, help="age")})
+def expire(run: Run) -> None:
+    """Remove old rows from whichever of the raw and labeled tables exist."""
+    policies = [
+        (run.table(ARCHIVE_TABLE), layouts.RAW_ARCHIVE, retention.expire_events),
+        (run.table(DELIVERED_TABLE), layouts.DELIVERED_LOG, retention.expire_events),
+        (run.labeled_table(), layouts.LABELED_LOG, retention.expire_labeled),
+    ]
+    for name, layout, enforce in policies:
+        if run.spark.catalog.tableExists(name):
+            enforce(Table(run.spark, name, layout), run.now(), timedelta(days=run.args.keep_days))
+
+
+@command(INPUTS, DAYS)
+def refresh_dimensions(run: Run) -> None:
+    """Publish new snapshots, and copy the billing statistics of a range of days."""
+    load_hour = Hour.containing(run.now(), run.args.zone).key
+    dimensions.refresh_all(run.source(), run.args.database, load_hour, *run.days())
+
+
+@command(LABELED, DAYS, RECIPE, {"--only-missing": dict(action="store_true", help="resume")})
+def build_training(run: Run) -> None:
+    """Build the training sets of a range of days."""
+    table, resume = run.table(TRAINING_TABLE), run.args.only_missing
+    training.build_days(run.labeled(), run.dimensions(), table, *run.days(), run.recipe(), resume)
+
+
+@command(LOG, DAYS, RULES, RECIPE)
+def run_all(run: Run) -> None:
+    """Label a range of days, refresh the snapshots and build the training sets."""
+    hours = hour_range(*run.days(), run.args.start_hour)
+    training.build_from_raw_log(
+        run.log(), run.source(), run.args.database, run.now(), run.rules(), run.recipe(), hours
+    )
+
+
+@command(RECIPE, {"--into": dict(required=True, help="the new version")})
+def rebalance(run: Run) -> None:
+    """Store a version again, each hour oversampled and cleaned of Tomek links."""
+    training.rebalance(run.training_sets(), run.recipe(), run.args.into, run.args.seed)
+
+
+@command(LABELED, RECIPE, {"--rows": dict(type=int, default=training.BALANCED_SAMPLE_ROWS)})
+def balanced_sample(run: Run) -> None:
+    """Store a rebalanced random sample as the version <version>_sample."""
+    table, args = run.table(TRAINING_TABLE), run.args
+    training.build_balanced_sample(
+        run.labeled(), run.dimensions(), table, run.recipe(), args.rows, args.seed
+    )
+
+
+@command(
+    RECIPE,
+    {"--model": dict(required=True, help="name to store it under")},
+    {"--last-training-day": dict(type=int, help="hold out the later days")},
+    {"--penalty": dict(type=float, default=DEFAULT_PENALTY, help="on the squared weights")},
+)
+def train(run: Run) -> None:
+    """Fit and store one model."""
+    args = run.args
+    modeling.train(
+        run.examples(), run.models(), args.model, args.version, args.last_training_day, args.penalty
+    )
+
+
+@command(RECIPE, {"--last-training-day": dict(type=int, required=True)})
+def select_model(run: Run) -> None:
+    """Fit several candidates and store the winner as "best"."""
+    modeling.select_best(run.examples(), run.models(), run.args.version, run.args.last_training_day)
+
+
+@command(RECIPE)
+def retrain(run: Run) -> None:
+    """Fit and test a model for each day that has none yet."""
+    modeling.retrain_daily(run.examples(), run.models(), run.args.version)
+
+
+@command(RECIPE, MODEL, {"--path": dict(required=True, help="a file that does not exist yet")})
+def export(run: Run) -> None:
+    """Write a model and its feature layout as JSON."""
+    export_model(run.spark, run.models().load(run.args.model), run.recipe().layout, run.args.path)
+
+
+@command(LOG, DAYS, RECIPE, MODEL)
+def score(run: Run) -> None:
+    """Score the views of a range of days."""
+    zone, model = run.args.zone, run.models().load(run.args.model)
+    log = events_in(run.log(), hour_range(*run.days()), zone)
+    modeling.score_views(log, run.dimensions(), model, run.table("scored_views"), run.recipe(), zone)
+
+
+STREAMS = {
+    "archive": lambda run, feed, table: archive_events(feed, table, run.args.zone),
+    "label": lambda run, feed, table: keep_labeled(feed, table, run.rules(), run.now),
+    "match": lambda run, feed, table: keep_matched(feed, table, run.rules()),
+    "active-slots": lambda run, feed, table: track_active_slots(feed, table, run.rules()),
+    "traffic": lambda run, feed, table: count_traffic(feed, table, run.args.zone),
+    "enrich": lambda run, feed, table: enrich_views(feed, run.args.database, table, run.args.zone),
+    "training": lambda run, feed, table: keep_training_sets(
+        feed, run.args.database, table, run.recipe()
+    ),
+}
+
+
+@command(
+    {
+        "job": dict(choices=list(STREAMS), help="all read raw events, but training labeled views"),
+        "--files": dict(required=True, help="folder in which Parquet files arrive"),
+        "--table": dict(required=True, help="table to keep current"),
+        "--checkpoint": dict(required=True, help="shared folder for this job's progress"),
+        "--interval": dict(help='such as "5 minutes"; without it, work off what is there and end'),
+    },
+    RULES,
+    RECIPE,
+)
+def stream(run: Run) -> None:
+    """Keep a table current from arriving files."""
+    args = run.args
+    schema = schemas.LABELED_LOG if args.job == "training" else schemas.RAW_LOG
+    arriving = run.spark.readStream.schema(schema).parquet(args.files)
+    feed = Feed(arriving, args.checkpoint, args.interval)
+    STREAMS[args.job](run, feed, run.table(args.table)).awaitTermination()
+
+
+@command(
+    {
+        "name": dict(help="module and function in clickprep.queries, as in labeling.label_funnel"),
+        "--inputs": dict(required=True, help=INPUTS["--inputs"]["help"]),
+        "--output": dict(help="new Parquet folder for the result; without it, show the first rows"),
+    }
+)
+def query(run: Run) -> None:
+    """Run one of the ready-made queries."""
+    module, _, function = run.args.name.rpartition(".")
+    ready_made = getattr(importlib.import_module(f"clickprep.queries.{module}"), function)
+    result = ready_made(run.spark, run.args.inputs)
+    if run.args.output:
+        result.write.parquet(run.args.output)
+    else:
+        result.show()
+
+
+def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="clickprep")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (job, options) in COMMANDS.items():
+        sub = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
+        for flag, settings in options.items():
+            sub.add_argument(flag, **settings)
+    return parser.parse_args(argv)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Tables are listed in the Hive metastore, so they outlive the process."""
+    args = parse(argv)
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("clickprep").setLevel(logging.INFO)
+        spark = session_builder(f"clickprep {args.command}").enableHiveSupport().getOrCreate()
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": args.database})
+    job, _ = COMMANDS[args.command]
+    job(Run(spark, args))

@@ -21,18 +21,15 @@ CLICK = "C"
 
 # A click belongs to a view if it has the same slot, campaign and client address.
 MATCH_KEY = ("media_script_no", "site_code", "remote_ip")
-
-
-def _has_match_key() -> Column:
-    return (F.col("inventory_id") != "") & (F.col("ad_campaign") != "") & (F.col("remote_ip") != "")
+_HAS_MATCH_KEY = "inventory_id <> '' AND ad_campaign <> '' AND remote_ip <> ''"
 
 
 def is_valid_view() -> Column:
-    return (F.col("log_type") == VIEW) & _has_match_key() & (F.col("ad_type") != "")
+    return F.expr(f"log_type = '{VIEW}' AND {_HAS_MATCH_KEY} AND ad_type <> ''")
 
 
 def is_valid_click() -> Column:
-    return (F.col("log_type") == CLICK) & _has_match_key()
+    return F.expr(f"log_type = '{CLICK}' AND {_HAS_MATCH_KEY}")
 
 
 def event_kind() -> Column:

@@ -19,6 +19,18 @@ MIN_ENVIRONMENT_ROWS = 10
 
 PIXELS_PER_UNIT = 1000
 
+# What refinement needs of the labeled log, and what it gives.
+LOG_COLUMNS = (
+    "stats_dttm",
+    "stats_hh",
+    "stats_minute",
+    "media_script_no",
+    "adver_id",
+    "advrts_prdt_code",
+    "advrts_tp_code",
+    *ENVIRONMENT,
+    "click_yn",
+)
 REFINED_COLUMNS = (
     "stats_dttm",
     "stats_hh",
@@ -47,15 +59,16 @@ def refine(
     dimensions: Dimensions,
     targeting: str = DEFAULT_TARGETING,
     min_environment_rows: int = MIN_ENVIRONMENT_ROWS,
-    counted_per: Sequence[str] = HOUR_COLUMNS,
+    groups: Sequence[str] = HOUR_COLUMNS,
 ) -> DataFrame:
     """Enrich one targeting type, then drop rare environments and incomplete rows.
 
-    The order matters: environments are counted after the joins, but before incomplete rows go.
-    They are counted by a small aggregate that is joined back, so the log itself is not shuffled.
+    The order matters: environments are counted within ``groups`` after the joins, but before
+    incomplete rows go. The counts are a small aggregate that is joined back, so the log itself is
+    not shuffled.
     """
     enriched = dimensions.attach(labeled.where(F.col("advrts_tp_code") == targeting))
-    group = [*counted_per, *ENVIRONMENT]
+    group = [*groups, *ENVIRONMENT]
     counts = enriched.groupBy(group).count()
     frequent = lookup(counts.where(is_frequent(F.col("count"), min_environment_rows)).select(group))
     complete = enriched.where(view_is_complete() & slot_is_complete() & advertiser_is_complete())

@@ -62,13 +62,13 @@ FOR_TRAINING = ("advertiser", "media", "code")
 
 
 def snapshot_table(spark: SparkSession, database: str, name: str) -> SnapshotTable:
-    """The table ``<database>.<name>`` of one of the :data:`DIMENSIONS`."""
-    return SnapshotTable(spark, f"{database}.{name}", DIMENSIONS[name].schema)
+    """The existing table ``<database>.<name>`` of one of the :data:`DIMENSIONS`."""
+    return SnapshotTable(spark, f"{database}.{name}", DIMENSIONS[name].schema, create=False)
 
 
 def refresh_snapshot(source: Source, database: str, name: str, load_hour: str) -> SnapshotTable:
     """Build one dimension and publish it. If that fails, the previous snapshot stays."""
-    table = snapshot_table(source.spark, database, name)
+    table = SnapshotTable(source.spark, f"{database}.{name}", DIMENSIONS[name].schema)
     table.publish(DIMENSIONS[name].build(source), load_hour)
     return table
 

@@ -14,7 +14,12 @@ from clickprep.hours import Hour, hour_range
 from clickprep.operators.encoding import STANDARD_LAYOUT, FeatureLayout, training_set
 from clickprep.operators.enrichment import Dimensions
 from clickprep.operators.labeling import LabelRules
-from clickprep.operators.refinement import DEFAULT_TARGETING, MIN_ENVIRONMENT_ROWS, refine
+from clickprep.operators.refinement import (
+    DEFAULT_TARGETING,
+    LOG_COLUMNS,
+    MIN_ENVIRONMENT_ROWS,
+    refine,
+)
 from clickprep.operators.resampling import oversample, remove_tomek_links
 from clickprep.operators.sampling import sample_exact
 from clickprep.operators.vocabulary import fit_vocabulary
@@ -47,8 +52,8 @@ class Recipe:
 class TrainingStore(Table):
     """Features and labels by version and hour. ``features`` feeds ``pyspark.ml`` as it is."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
-        super().__init__(spark, name, layouts.TRAINING_SETS)
+    def __init__(self, spark: SparkSession, name: str, create: bool = True) -> None:
+        super().__init__(spark, name, layouts.TRAINING_SETS, create)
 
     def hours(self, version: str) -> set[Hour]:
         return {Hour(day, hh) for stored, day, hh in self.partitions() if stored == version}
@@ -127,28 +132,35 @@ def build_from_raw_log(
     return build_hours(labeled, dimensions, f"{database}.{TRAINING_TABLE}", recipe, labeled_hours)
 
 
+def rebalance(store: TrainingStore, recipe: Recipe, version: str, seed: int = DEFAULT_SEED) -> None:
+    """Store the recipe's sets again as ``version``, each hour oversampled and then cleaned."""
+    balanced = oversample(store.load(recipe.version), recipe.layout, seed=seed)
+    store.save(remove_tomek_links(balanced, recipe.layout), version)
+
+
 def build_balanced_sample(
     labeled: DataFrame,
     dimensions: Dimensions,
     table: str,
-    recipe: Recipe,
+    recipe: Recipe = Recipe(),
     size: int = BALANCED_SAMPLE_ROWS,
     seed: int = DEFAULT_SEED,
-) -> TrainingStore:
+) -> DataFrame:
     """Draw ``size`` labeled rows, encode them, oversample the rarer label and clean the border.
 
     A sample is spread too thinly over the hours to treat them singly, so it is one set: rare
-    environments are counted, and neighbors searched, across all of it.
+    environments are counted, and neighbors searched, across all of it. The result is stored as
+    the version ``<version>_sample`` and returned as read back.
     """
     eligible = labeled.where(
         (F.col("advrts_tp_code") == recipe.targeting) & (F.col("stats_hh") >= recipe.start_hour)
     )
-    drawn = materialize(sample_exact(eligible, size, seed=seed))
-    refined = refine(drawn, dimensions, recipe.targeting, recipe.min_environment_rows, counted_per=())
+    drawn = materialize(sample_exact(eligible.select(*LOG_COLUMNS), size, seed=seed))
+    refined = refine(drawn, dimensions, recipe.targeting, recipe.min_environment_rows, groups=())
     balanced = oversample(training_set(refined, recipe.layout), recipe.layout, groups=(), seed=seed)
-    store = TrainingStore(labeled.sparkSession, table)
-    store.save(remove_tomek_links(balanced, recipe.layout, groups=()), recipe.version)
-    return store
+    store, version = TrainingStore(labeled.sparkSession, table), f"{recipe.version}_sample"
+    store.save(remove_tomek_links(balanced, recipe.layout, groups=()), version)
+    return store.load(version)
 
 
 def save_vocabulary(refined: DataFrame, table: str, version: str = DEFAULT_VERSION) -> None:

@@ -54,14 +54,10 @@ def raw_log_to_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_training_sample(spark: SparkSession, folder: str) -> DataFrame:
     """100,000 random labeled rows, encoded and rebalanced with SMOTE and Tomek links."""
-    source, recipe = ParquetFolder(spark, folder), Recipe("balanced_sample")
-    store = jobs.build_balanced_sample(
-        source.read("labeled_history"),
-        dimensions.live_dimensions(source),
-        scratch_table(spark, TRAINING_TABLE),
-        recipe,
-    )
-    return store.load(recipe.version).select(*example_columns(), _is_synthetic())
+    source, table = ParquetFolder(spark, folder), scratch_table(spark, TRAINING_TABLE)
+    attributes = dimensions.live_dimensions(source)
+    sample = jobs.build_balanced_sample(source.read("labeled_history"), attributes, table)
+    return sample.select(*example_columns(), _is_synthetic())
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,23 +13,43 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Hot join keys and hot output partitions are split by adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs' plans count on. These hold while a job runs, in whichever session it is given.
+JOB_SETTINGS = {
+    # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can mean much work, such as a small batch that touches many hours.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+SESSION_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame uses it, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "clickprep", settings: Mapping[str, str] = {}) -> SparkSession:
-    """A session with the library's recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **settings}).getOrCreate()
+def session_builder(name: str = "clickprep") -> SparkSession.Builder:
+    """A session builder with the recommended settings."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+
+
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those :data:`JOB_SETTINGS` that the session leaves open, and take them back after."""
+    left_open = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, JOB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +76,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with job_settings(frame.sparkSession):
+        return frame.checkpoint()
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -70,6 +92,6 @@ def side_by_side(
 ) -> list[Result]:
     """Run an independent Spark job per item, a few at a time. Any failure is raised."""
     shared_folder(spark)
-    with ThreadPoolExecutor(at_once) as pool:
+    with job_settings(spark), ThreadPoolExecutor(at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]

@@ -15,9 +15,11 @@ STAMP = "stats_dttm"
 class SnapshotTable(Table):
     """One partition per load hour. Readers use :meth:`newest` and so never see two at once."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, schema: StructType, create: bool = True
+    ) -> None:
         stamped = StructType([*schemas.columns(stats_dttm=schemas.TEXT), *schema])
-        super().__init__(spark, name, Layout(stamped, partition_by=(STAMP,)))
+        super().__init__(spark, name, Layout(stamped, partition_by=(STAMP,)), create)
 
     def newest_stamp(self) -> str | None:
         """The greatest load hour present, whatever the order of writing; None if empty."""

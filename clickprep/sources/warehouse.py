@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickprep import schemas
-from clickprep.session import scratch_path
+from clickprep.session import job_settings, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -48,16 +48,20 @@ class Layout:
 
 
 class Table:
-    """A table that jobs write to. It is created if absent, and checked if present."""
+    """A warehouse table. It is checked if present, and created if absent.
 
-    def __init__(self, spark: SparkSession, name: str, layout: Layout) -> None:
+    A job that only reads passes ``create=False``, so that a wrong name fails instead of being
+    taken for an empty input.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, layout: Layout, create: bool = True) -> None:
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a table name")
         self.spark, self.name, self.layout = spark, name, layout
-        if spark.catalog.tableExists(name):
-            self._check()
-        else:
+        if create and not spark.catalog.tableExists(name):
             self._create()
+        else:
+            self._check()
 
     def read(self) -> DataFrame:
         """The current rows, including those that another session wrote."""
@@ -96,13 +100,14 @@ class Table:
         """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
         layout, seen = self.layout, Observation()
         schemas.require(rows, layout.schema, f"the input of {self.name}")
-        (
+        arranged = (
             rows.select(layout.stored_order)
             .hint("rebalance", *layout.partition_by)
             .observe(seen, F.collect_set(F.struct(*layout.partition_by)).alias("partitions"))
             .sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-            .write.insertInto(self.name, overwrite=overwrite)
         )
+        with job_settings(rows.sparkSession):
+            arranged.write.insertInto(self.name, overwrite=overwrite)
         written = {tuple(partition) for partition in seen.get["partitions"]}
         logger.info("wrote %d partitions of %s", len(written), self.name)
         return written
