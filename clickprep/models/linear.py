@@ -12,6 +12,11 @@ from clickprep.models.examples import Examples
 
 DEFAULT_PENALTY = 0.001
 
+# Every step of the optimizer is a Spark job. Its tasks need this many rows to outweigh their
+# scheduling, and up to this few are summed without a second stage.
+_ROWS_PER_TASK = 200_000
+_FEW_TASKS = 4
+
 # Beyond this margin a probability would be exactly 0 or 1 as a double.
 _MARGIN_LIMIT = 35.0
 
@@ -50,5 +55,6 @@ def fit_click_model(examples: Examples, penalty: float = DEFAULT_PENALTY) -> Cli
     regression = LogisticRegression(
         family="binomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=500
     )
-    fitted = regression.fit(examples.frame)
+    tasks = max(_FEW_TASKS, examples.rows // _ROWS_PER_TASK)
+    fitted = regression.fit(examples.frame.coalesce(tasks))
     return ClickModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)

@@ -13,23 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What the jobs' plans count on. These hold while a job runs, in whichever session it is given.
-JOB_SETTINGS = {
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Few bytes can mean much work, such as a small batch that touches many hours.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 SESSION_SETTINGS = {
-    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame uses it, which long-running streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression triples the time to build a plan.
+    # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,12 +28,32 @@ def session_builder(name: str = "clickprep") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
+def planned_settings(spark: SparkSession) -> dict[str, str]:
+    """The SQL settings that the jobs' plans count on."""
+    # On a few cores, pieces of Spark's usual 64 MB would leave a hot day to a single task.
+    piece_mb = min(max(spark.sparkContext.defaultParallelism // 2, 4), 64)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        piece_mb = 64
+    return {
+        # Hot join keys and hot output partitions are cut into pieces of this size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{piece_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * piece_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Few bytes can mean much work, such as a small batch that touches many hours.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
+
 @contextmanager
 def job_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those :data:`JOB_SETTINGS` that the session leaves open, and take them back after."""
-    left_open = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    """Apply those :func:`planned_settings` that the session leaves open, then take them back."""
+    planned = planned_settings(spark)
+    left_open = [key for key in planned if spark.conf.get(key, None) is None]
     for key in left_open:
-        spark.conf.set(key, JOB_SETTINGS[key])
+        spark.conf.set(key, planned[key])
     try:
         yield
     finally:

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickprep.schemas import INT, TEXT, columns
-from clickprep.session import JOB_SETTINGS, job_settings, shared_folder
+from clickprep.session import job_settings, planned_settings, shared_folder
 from clickprep.sources.snapshots import SnapshotTable
 from clickprep.sources.warehouse import Layout, Table
 from tests.support import bag, frame
@@ -122,11 +122,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_job_settings_yield_to_the_user_and_are_taken_back(spark):
-    chosen, left_open = list(JOB_SETTINGS)[:2]
     session = spark.newSession()
-    session.conf.set(chosen, "false")
-    session.conf.unset(left_open)
+    chosen, left_open = list(planned_settings(session))[:2]
+    session.conf.set(chosen, "123m")
     with job_settings(session):
-        assert session.conf.get(chosen) == "false"
-        assert session.conf.get(left_open) == JOB_SETTINGS[left_open]
+        assert session.conf.get(chosen) == "123m"
+        assert session.conf.get(left_open) == planned_settings(session)[left_open]
     assert session.conf.get(left_open, None) is None
