@@ -173,7 +173,8 @@ def relabel(run: Run) -> None:
 @command(LOG, DAYS, {"--table": dict(default=ARCHIVE_TABLE, help="archive table")})
 def archive(run: Run) -> None:
     """Copy days of the raw log into the archive."""
-    raw_log.archive_days(run.log(), run.table(run.args.table), day_range(*run.days()), run.args.zone)
+    days = day_range(*run.days())
+    raw_log.archive_days(run.log(), run.table(run.args.table), days, run.args.zone)
 
 
 @command({"--files": dict(required=True), "--batch-id": dict(type=int, required=True)})
@@ -284,7 +285,8 @@ def score(run: Run) -> None:
     """Score the views of a range of days."""
     zone, model = run.args.zone, run.models().load(run.args.model)
     log = events_in(run.log(), hour_range(*run.days()), zone)
-    modeling.score_views(log, run.dimensions(), model, run.table("scored_views"), run.recipe(), zone)
+    table = run.table("scored_views")
+    modeling.score_views(log, run.dimensions(), model, table, run.recipe(), zone)
 
 
 STREAMS = {

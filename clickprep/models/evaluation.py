@@ -1,4 +1,4 @@
-"""Judge a click model on examples that it was not fitted on."""
+"""Measure a click model on examples that it was not fitted on."""
 
 import math
 from dataclasses import dataclass
@@ -34,13 +34,14 @@ def evaluate(model: ClickModel, train: Examples, test: Examples, with_auc: bool
     # log(1 + exp(margin)), in a form that cannot overflow.
     softplus = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
     loss, probability = scored.agg(
-        F.sum(weight * (softplus - F.col("label") * margin)), F.sum(weight * F.exp(margin - softplus))
+        F.sum(weight * (softplus - F.col("label") * margin)),
+        F.sum(weight * F.exp(margin - softplus)),
     ).first()
 
     auc = None
     if with_auc and test.has_both_labels:
-        exact = BinaryClassificationEvaluator(rawPredictionCol="margin", weightCol="weight", numBins=0)
-        auc = exact.evaluate(scored)
+        area = BinaryClassificationEvaluator(rawPredictionCol="margin", weightCol="weight")
+        auc = area.setNumBins(0).evaluate(scored)
     return Scores(
         train_rows=train.rows,
         test_rows=test.rows,

@@ -35,7 +35,7 @@ _MODELS = Layout(
 
 
 class ModelStore(Table):
-    """A table with one row per model, so a model and its scores are saved together or not at all."""
+    """One row per model, so that a model and its scores are saved together or not at all."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         super().__init__(spark, name, _MODELS)

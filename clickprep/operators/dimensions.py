@@ -36,7 +36,7 @@ def product_dimension(links: DataFrame, categories: DataFrame, shop: DataFrame)
     Within one advertiser a null product code matches a null product code. Repeats multiply.
     """
     offers = shop.withColumnRenamed("pcode", "shop_pcode")
-    same_product = [F.col("adver_id") == F.col("userid"), F.col("pcode").eqNullSafe(F.col("shop_pcode"))]
+    same_product = F.expr("adver_id = userid AND pcode <=> shop_pcode")
     priced = product_categories(links, categories).join(offers, same_product)
     return priced.select(schemas.PRODUCTS.names)
 

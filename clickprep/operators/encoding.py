@@ -134,20 +134,19 @@ def assemble(
 
     A null index leaves its block all zeros.
     """
-    # Declaring each block's size spares the encoder a pass over the data to find it.
-    indexes = {
-        f"_index_{number}": (F.coalesce(index, F.lit(size)), {"type": "nominal", "num_vals": size})
-        for number, (index, size) in enumerate(blocks)
-        if size > 0
-    }
-    if not indexes:
+    blocks = [(index, size) for index, size in blocks if size > 0]
+    if not blocks:
         return rows.withColumn(name, array_to_vector(F.array(*numeric).cast("array<double>")))
-    indexed = rows.select(
-        "*",
-        *[index.alias(alias, metadata={"ml_attr": kind}) for alias, (index, kind) in indexes.items()],
-    )
-    one_hots = [f"{alias}_block" for alias in indexes]
-    encoder = OneHotEncoder(inputCols=list(indexes), outputCols=one_hots, handleInvalid="keep")
+
+    def declared(alias: str, index: Column, size: int) -> Column:
+        """Declaring the size spares the encoder a pass over the data to find it."""
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+        return F.coalesce(index, F.lit(size)).alias(alias, metadata=nominal)
+
+    indexes = [f"_index_{number}" for number in range(len(blocks))]
+    one_hots = [f"_block_{number}" for number in range(len(blocks))]
+    indexed = rows.select("*", *[declared(alias, *block) for alias, block in zip(indexes, blocks)])
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=one_hots, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*one_hots, *numeric], outputCol=name)
     assembled = assembler.transform(encoder.fit(indexed).transform(indexed))
     return assembled.select(*rows.columns, F.col(name).alias(name, metadata={}))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def enriched_extract(
     given = [group for group in offered if group.rows is not None]
     spark = labeled.sparkSession
     stored = side_by_side(spark, lookup, [group.rows for group in given])
-    groups = [_Attributes(g.name, rows, g.keys, g.how) for g, rows in zip(given, stored)]
+    groups = [replace(group, rows=rows) for group, rows in zip(given, stored)]
     added = [name for group in groups for name in group.rows.columns if name not in group.keys]
 
     rows = weighted = labeled.where(F.col("stats_dttm").between(first_day, last_day))
@@ -100,7 +100,8 @@ def enriched_extract(
     else:
         # The number of a drawn copy, read digit by digit, tells which match of each group it is.
         rows = drawn = materialize(draw_rows(weighted, size, [], seed, weight=combinations))
-        for group, numbered in zip(groups, side_by_side(spark, lambda g: g.numbered_for(drawn), groups)):
+        fetched = side_by_side(spark, lambda group: group.numbered_for(drawn), groups)
+        for group, numbered in zip(groups, fetched):
             digit = F.col(COPY) % group.matches
             rest = F.call_function("div", F.col(COPY), group.matches)
             rows = rows.withColumns({"choice": digit, COPY: rest})

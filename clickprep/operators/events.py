@@ -21,6 +21,19 @@ CLICK = "C"
 
 # A click belongs to a view if it has the same slot, campaign and client address.
 MATCH_KEY = ("media_script_no", "site_code", "remote_ip")
+
+# The raw columns that `valid_events` reads.
+CORE_COLUMNS = (
+    "log_type",
+    "created_date",
+    "inventory_id",
+    "ad_campaign",
+    "remote_ip",
+    "ad_type",
+    "adver_id",
+    "platform",
+)
+
 _HAS_MATCH_KEY = "inventory_id <> '' AND ad_campaign <> '' AND remote_ip <> ''"
 
 
@@ -32,6 +45,10 @@ def is_valid_click() -> Column:
     return F.expr(f"log_type = '{CLICK}' AND {_HAS_MATCH_KEY}")
 
 
+def is_usable() -> Column:
+    return is_valid_view() | is_valid_click()
+
+
 def event_kind() -> Column:
     """``view``, ``click`` or ``other``, whether or not the event is usable."""
     log_type = F.col("log_type")
@@ -73,7 +90,7 @@ def events_in(log: DataFrame, hours: Collection[Hour], zone: str = DEFAULT_ZONE)
 
 def valid_events(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Usable views and clicks together, told apart by ``is_view``, with their ``hour`` number."""
-    return log.where(is_valid_view() | is_valid_click()).select(
+    return log.where(is_usable()).select(
         (F.col("log_type") == VIEW).alias("is_view"),
         F.col("created_date").alias("log_dttm"),
         event_hour(zone),

@@ -14,13 +14,11 @@ def category_ancestors(tree: DataFrame) -> DataFrame:
     above = _reachable(tree)
     is_loop = F.col("ctgr_seq") == F.col("ancestor_seq")
     cyclic = above.where(is_loop).select("ancestor_seq", F.lit(True).alias("in_cycle"))
-    nodes = tree.select(F.col("ctgr_seq").alias("ancestor_seq"), F.col("ctgr_nm").alias("ancestor_nm"))
-    itself = tree.select("ctgr_seq", F.col("ctgr_seq").alias("ancestor_seq"), F.lit(0).alias("distance"))
-    return (
-        itself.unionByName(above.where(~is_loop))
-        .join(nodes.join(cyclic, "ancestor_seq", "left").fillna({"in_cycle": False}), "ancestor_seq")
-        .select("ctgr_seq", "ancestor_seq", "ancestor_nm", "distance", "in_cycle")
-    )
+    names = tree.select("ctgr_seq", "ctgr_nm").toDF("ancestor_seq", "ancestor_nm")
+    nodes = names.join(cyclic, "ancestor_seq", "left").fillna({"in_cycle": False})
+    itself = tree.selectExpr("ctgr_seq", "ctgr_seq AS ancestor_seq", "0 AS distance")
+    pairs = itself.unionByName(above.where(~is_loop)).join(nodes, "ancestor_seq")
+    return pairs.select("ctgr_seq", "ancestor_seq", "ancestor_nm", "distance", "in_cycle")
 
 
 def _reachable(tree: DataFrame) -> DataFrame:
@@ -28,9 +26,9 @@ def _reachable(tree: DataFrame) -> DataFrame:
 
     Each pass doubles the length covered, so a chain of depth ``n`` takes ``log2(n)`` passes.
     """
-    parents = tree.select(F.col("ctgr_seq_new").alias("via"), F.col("ctgr_seq").alias("ancestor_seq"))
-    children = tree.select("ctgr_seq", F.col("hirnk_ctgr_seq").alias("via"))
-    walks = children.join(parents, "via").select("ctgr_seq", "ancestor_seq", F.lit(1).alias("distance"))
+    children = tree.selectExpr("ctgr_seq", "hirnk_ctgr_seq AS via")
+    parents = tree.selectExpr("ctgr_seq_new AS via", "ctgr_seq AS ancestor_seq")
+    walks = children.join(parents, "via").selectExpr("ctgr_seq", "ancestor_seq", "1 AS distance")
     covered = longest = 1
     while longest == covered:
         full_length = walks.where(F.col("distance") == covered)

@@ -13,7 +13,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep import schemas
@@ -21,7 +21,7 @@ from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.functions.local_time import among
 from clickprep.hours import DEFAULT_ZONE, Hour, widen
 from clickprep.operators import events
-from clickprep.operators.copies import COPIES, ROW_HASH, collapse, repeat, task_count
+from clickprep.operators.copies import COPIES, collapse, repeat, task_count
 from clickprep.operators.events import MATCH_KEY
 from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.operators.running import totals_before
@@ -31,6 +31,8 @@ from clickprep.session import materialize, materialize_measured
 SLOT_HOUR = ["hour", "media_script_no"]
 KEY_HOUR = ["hour", *MATCH_KEY]
 
+CLICK_TIMES_PER_SALT = 128
+
 
 @dataclass(frozen=True)
 class LabelRules:
@@ -72,7 +74,8 @@ def label_log(
     if (seen["views"] or 0) > rules.budget:
         # Every view gives at least one row, so a slot that is over the budget by views alone
         # cannot be taken. Its views are dropped at the scan and never shuffled.
-        slots = lookup(within_budget(slots, F.col("view_count"), rules.budget).select(slots.columns))
+        possible = within_budget(slots, F.col("view_count"), rules.budget)
+        slots = lookup(possible.select(slots.columns))
 
     views = collapse(_in_slots(events.extract_views(view_log, rules.zone), slots))
     counted, seen = materialize_measured(
@@ -89,7 +92,7 @@ def label_log(
         counted = _in_slots(counted, lookup(taken.select(SLOT_HOUR)))
 
     if row_total > rules.sample_size:
-        rows = draw_copies(counted, rules.sample_size, ["hour"], rules.seed)
+        rows = draw_copies(counted, rules.sample_size, "hour", rules.seed)
     else:
         rows = repeat(counted)
     stamps = {"random_sample": random_key(rules.seed), "batch_dttm": F.lit(run_time)}
@@ -127,30 +130,42 @@ def pair_views_with_clicks(
     """One row per view and matching click, with the click's time, or one for an unmatched view.
 
     All slots count, and no budget or sample applies. Equal events are joined once and repeated
-    afterwards. The views of a hot key are spread over the cluster, not gathered by their key.
+    afterwards. A key with many click times is salted, because its few rows give very many pairs
+    and adaptive execution, which goes by input size, would leave them all to one task.
     """
     view_log, click_log = _logs_for(log, hours, rules)
-    views = events.extract_views(view_log, rules.zone).select("log_dttm", "adver_id", *KEY_HOUR)
-    spread = collapse(views).repartition(task_count(log.sparkSession), ROW_HASH)
+    usable = events.valid_events(view_log.where(F.col("log_type") == events.VIEW), rules.zone)
+    views = collapse(usable.select("log_dttm", "adver_id", *KEY_HOUR))
     clicks = _clicks_by_view_hour(click_log, rules)
     if hours is not None:
         clicks = clicks.where(among("hour", (hour.number for hour in hours)))
-    click_times = clicks.groupBy(*KEY_HOUR, "click_dttm").agg(F.count("*").alias("matching_clicks"))
-    pairs = spread.join(lookup(click_times), KEY_HOUR, "left")
-    return repeat(pairs.withColumn(COPIES, F.col(COPIES) * rows_per_view())).select(
-        "hour",
-        "log_dttm",
-        *MATCH_KEY,
-        "adver_id",
-        "click_dttm",
-        F.col("click_dttm").isNotNull().cast("int").alias("click_yn"),
+    # A key has at most one row for each second of the hours searched.
+    place = F.row_number().over(Window.partitionBy(KEY_HOUR).orderBy("click_dttm")) - 1
+    times, seen = measured_lookup(
+        clicks.groupBy(*KEY_HOUR, "click_dttm")
+        .agg(F.count("*").alias("matching_clicks"))
+        .withColumn("salt", F.floor(place / CLICK_TIMES_PER_SALT)),
+        last_salt=F.max("salt"),
     )
+    if seen["last_salt"]:
+        busy = times.where(F.col("salt") > 0).groupBy(KEY_HOUR).agg(F.max("salt").alias("salt"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.zeroifnull("salt")))
+        salted = views.join(lookup(busy), KEY_HOUR, "left").withColumn("salt", every_salt)
+        key = [*KEY_HOUR, "salt"]
+        pairs = salted.repartition(task_count(log.sparkSession), *key).join(times, key, "left")
+    else:
+        pairs = views.join(times, KEY_HOUR, "left")
+
+    rows = repeat(pairs.withColumn(COPIES, F.col(COPIES) * rows_per_view()))
+    click_yn = F.col("click_dttm").isNotNull().cast("int").alias("click_yn")
+    return rows.select("hour", "log_dttm", *MATCH_KEY, "adver_id", "click_dttm", click_yn)
 
 
 def hours_changed_by(delivery: DataFrame, rules: LabelRules = LabelRules()) -> set[Hour]:
     """The hours whose labels new events can change.
 
     A view changes its own hour. A click also changes the earlier hours that look ahead to it.
+    One row per hour is collected.
     """
     touched = events.valid_events(delivery, rules.zone).groupBy("hour").agg(F.every("is_view"))
     changed: set[Hour] = set()

@@ -12,7 +12,8 @@ a huge set nor a crowded bin ever lands in one task.
 """
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +24,15 @@ from clickprep.functions.hashing import fingerprint
 from clickprep.operators.copies import task_count
 from clickprep.operators.encoding import FeatureLayout, Hashed
 from clickprep.operators.joins import measured_lookup
-from clickprep.operators.tile_search import EDGES, TIE_DECIMALS, search_tile
-from clickprep.session import materialize
+from clickprep.operators.tile_search import EDGES, TileSearch
+from clickprep.session import materialize, materialize_measured
 
 SET = "set_id"
 POINT = [SET, "point_id"]
 
+# The numbers of the blocks that a vector is filed by.
+Choice = tuple[int, ...]
+
 # Vectors aimed at per bin, and the most queries or candidates aimed at per tile.
 BIN_POINTS = 256
 TILE_POINTS = 2048
@@ -40,7 +44,7 @@ PASS_COST = 100_000_000
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add ``set_id``, the same within a group, and ``point_id``, the same for equal labeled vectors."""
+    """Add ``set_id``, shared by a group, and ``point_id``, shared by equal labeled vectors."""
     features = F.col("features")
     point = F.xxhash64(vectors.stored_positions(features), vectors.stored_values(features), "label")
     return rows.withColumns({SET: fingerprint(groups), "point_id": point})
@@ -61,147 +65,160 @@ def nearest_neighbors(
     layout: FeatureLayout,
     blocks: Sequence[range],
     k: int,
-    keep_ties: bool = False,
+    keep_rivals: bool = False,
     only_for: Column | None = None,
 ) -> DataFrame:
     """The ``k`` nearest other points of the same set: ``neighbor_id`` and squared ``distance``.
 
-    ``points`` is materialized and has one row per ``set_id`` and ``point_id`` with its
-    ``features``. With ``keep_ties``, distances are rounded and all points as near as the ``k``-th
-    are returned. ``only_for`` limits whose neighbors are wanted; every point can still be one.
+    ``points`` is materialized and has one row per ``set_id`` and ``point_id``, with ``features``
+    and ``label``. With ``keep_rivals``, distances are rounded, and every point of the other label
+    that ties with the ``k``-th is returned too. ``only_for`` limits whose neighbors are wanted;
+    every point can still be one.
     """
-    features = F.col("features")
+    search = TileSearch(layout.size, len(layout.numeric), k, keep_rivals)
     state = points.select(
         *POINT,
-        vectors.stored_positions(features).alias("positions"),
-        vectors.stored_values(features).alias("values"),
+        "label",
+        vectors.stored_positions(F.col("features")).alias("positions"),
+        vectors.stored_values(F.col("features")).alias("values"),
         (F.lit(True) if only_for is None else only_for).alias("searching"),
     )
     finished = []
     for differing in itertools.count(1):
-        binned, is_last_pass = _file_into_bins(state, blocks, differing, keep_ties)
-        edges = _merge(_search_bins(binned, layout, k, keep_ties), k, keep_ties)
-        if is_last_pass:
-            return reduce(DataFrame.unionByName, finished, edges)
-        finished.append(materialize(edges))
+        choices = list(itertools.combinations(range(len(blocks)), max(len(blocks) - differing, 0)))
+        sets, most_bins = _count_bins(state, choices)
+        if most_bins == 1:
+            whole = state.join(sets, SET).withColumns({"bin": F.lit(0), "reach": F.lit(math.inf)})
+            return reduce(DataFrame.unionByName, finished, _search_bins(whole, search))
+        if differing == 1:
+            state = _describe_blocks(state, blocks)
+        binned = _file_into_bins(state.join(sets, SET), len(blocks), choices)
+        finished.append(materialize(_search_bins(binned, search)))
+
         done = finished[-1].select(*POINT, F.lit(True).alias("done")).distinct()
         still_open = F.col("searching") & F.col("done").isNull()
         state = state.join(done, POINT, "left").withColumn("searching", still_open)
         state = materialize(state.drop("done"))
 
 
-def _file_into_bins(
-    state: DataFrame, blocks: Sequence[range], differing: int, keep_ties: bool
-) -> tuple[DataFrame, bool]:
-    """Give each point its ``reach`` and a row per ``bin``; and tell if every set is one bin."""
-    choices = list(itertools.combinations(range(len(blocks)), max(len(blocks) - differing, 0)))
-    squares = F.array(*[_squared_length(block) for block in blocks]).cast("array<double>")
-
+def _count_bins(state: DataFrame, choices: Sequence[Choice]) -> tuple[DataFrame, int]:
+    """How many ``bins`` each unfinished set needs, and the most of any. One means no filing."""
     members, searching = F.count("*"), F.count_if("searching")
     few_left = searching <= F.greatest(F.lit(FILING_COST * len(choices)), PASS_COST / members)
-    whole = few_left | F.lit(differing >= len(blocks))
+    no_blocks_left = F.lit(not choices[0])
+    filings = members * len(choices)
+    bins = F.when(few_left | no_blocks_left, 1).otherwise(F.ceil(filings / BIN_POINTS))
+    unfinished = (members > 1) & (searching > 0)
     sets, measured = measured_lookup(
-        state.groupBy(SET)
-        .agg(
-            ((members > 1) & (searching > 0)).alias("wanted"),
-            F.when(whole, 1).otherwise(F.ceil(members * len(choices) / BIN_POINTS)).alias("bins"),
-            F.min(F.array_min(squares)).alias("least_square"),
-        )
-        .where("wanted"),
-        most_bins=F.max("bins"),
+        state.groupBy(SET).agg(F.when(unfinished, bins).alias("bins")).dropna(), most=F.max("bins")
     )
-    if (measured["most_bins"] or 1) == 1:
-        one_bin = {"bin": F.col("bins"), "reach": F.lit(float("inf"))}
-        return state.join(sets, SET).withColumns(one_bin), True
+    return sets, measured["most"] or 1
 
-    # A point that shares no cell has no position in common in more than `differing` blocks, and
-    # each such block adds the squared lengths of both its parts.
-    apart = differing + 1
-    own = F.aggregate(F.slice(F.array_sort(squares), 1, apart), F.lit(0.0), lambda a, b: a + b)
-    reach = own + apart * F.col("least_square") - (2 * 10.0**-TIE_DECIMALS if keep_ties else 0)
 
-    supports = {f"support_{number}": _support(block) for number, block in enumerate(blocks)}
-    cells = F.concat(*[_cells([F.col(f"support_{n}") for n in choice]) for choice in choices])
-    bins = F.array_distinct(F.transform(cells, lambda cell: F.pmod(cell, "bins")))
-    filed = state.join(sets, SET).withColumns(supports).withColumn("bin", F.explode(bins))
-    return filed.withColumn("reach", F.when(F.col("bins") > 1, reach).otherwise(float("inf"))), False
+def _describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
+    """Add each block's nonzero positions as ``support_N``, and their ascending ``squares``.
 
+    An interpolated vector has several positions in a block, and an empty block gets a stand-in.
+    Where two points share no position, a block adds both its squared lengths to their distance.
+    ``smallest`` is the least squared length of any block of any point.
+    """
 
-def _within(block: range, position: Column) -> Column:
-    return (position >= block.start) & (position < block.stop)
-
+    def entries(block: range) -> Column:
+        return F.filter(
+            F.arrays_zip("positions", "values"),
+            lambda e: e["positions"].between(block[0], block[-1]) & (e["values"] != 0),
+        )
 
-def _squared_length(block: range) -> Column:
-    terms = F.zip_with(
-        "positions", "values", lambda at, value: F.when(_within(block, at), value * value).otherwise(0)
-    )
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    def support(held: Column, block: range) -> Column:
+        return F.when(F.size(held) > 0, held["positions"]).otherwise(F.lit([-block.stop]))
 
+    def square(held: Column) -> Column:
+        return F.aggregate(held["values"], F.lit(0.0), lambda total, value: total + value * value)
 
-def _support(block: range) -> Column:
-    """A block's nonzero positions; an interpolated vector has several, an empty block a stand-in."""
-    used = F.filter("positions", lambda at, i: _within(block, at) & (F.col("values")[i] != 0))
-    return F.when(F.size(used) > 0, used).otherwise(F.array(F.lit(-block.stop)))
+    named = {f"support_{number}": block for number, block in enumerate(blocks)}
+    described, measured = materialize_measured(
+        state.withColumns({name: entries(block) for name, block in named.items()})
+        .withColumn("squares", F.sort_array(F.array(*[square(F.col(name)) for name in named])))
+        .withColumns({name: support(F.col(name), block) for name, block in named.items()}),
+        smallest=F.min(F.col("squares")[0]),
+    )
+    return described.withColumn("smallest", F.lit(measured["smallest"]))
 
 
-def _cells(supports: Sequence[Column]) -> Column:
-    """One hash for each way of taking one position from each support."""
+def _file_into_bins(state: DataFrame, block_count: int, choices: Sequence[Choice]) -> DataFrame:
+    """One row per point and ``bin``, with the point's ``reach``.
 
-    def extend(cells: Column, support: Column) -> Column:
-        return F.flatten(
-            F.transform(cells, lambda cell: F.transform(support, lambda at: F.xxhash64(cell, at)))
-        )
-
-    return reduce(extend, supports, F.array(F.lit(0).cast("long")))
+    A point is filed once for each way of taking one position from each chosen block. Many such
+    cells share a bin, which keeps tiles from being tiny.
+    """
+    numbers = range(block_count)
+    for number in numbers:
+        taken = F.posexplode(f"support_{number}").alias(f"turn_{number}", f"taken_{number}")
+        state = state.select("*", taken)
+
+    def first_turn(blocks: Iterable[int]) -> Column:
+        return F.expr(" AND ".join(f"turn_{number} = 0" for number in blocks))
+
+    def bin_of(choice: Choice) -> Column:
+        cell = F.xxhash64(*[f"taken_{number}" for number in choice])
+        return F.when(first_turn(set(numbers) - set(choice)), F.pmod(cell, "bins"))
+
+    # A point that shares no cell has no position in common in at least this many blocks.
+    apart = block_count - len(choices[0]) + 1
+    reach = sum(F.col("squares")[place] + F.col("smallest") for place in range(apart))
+    is_filed = F.col("bins") > 1
+    return (
+        state.where(is_filed | first_turn(numbers))
+        .withColumn("bin", F.explode(F.array_distinct(F.array(*map(bin_of, choices)))))
+        .where(F.col("bin").isNotNull())
+        .withColumn("reach", F.when(is_filed, reach).otherwise(math.inf))
+    )
 
 
-def _search_bins(binned: DataFrame, layout: FeatureLayout, k: int, keep_ties: bool) -> DataFrame:
-    """Cut each bin into a grid of tiles, with queries down and candidates across, and search them."""
+def _search_bins(binned: DataFrame, search: TileSearch) -> DataFrame:
+    """Cut each bin into a grid of tiles, queries down and candidates across, and search them."""
+    down, across, tile = F.col("down"), F.col("across"), F.col("tile")
     grids, measured = measured_lookup(
         binned.groupBy(SET, "bin")
         .agg(
             F.ceil(F.count_if("searching") / TILE_POINTS).alias("down"),
             F.ceil(F.count("*") / TILE_POINTS).alias("across"),
         )
-        .where(F.col("down") > 0),
-        tiles=F.sum(F.col("down") * F.col("across")),
+        .where(down > 0),
+        tiles=F.sum(down * across),
     )
-    down, across, tile = F.col("down"), F.col("across"), F.col("tile")
     row = F.pmod("point_id", down)
     column = F.pmod(F.shiftright("point_id", 32), across)
     own_row = F.sequence(row * across, (row + 1) * across - 1)
     own_column = F.sequence(column, down * across - 1, across)
     tiles = F.when(F.col("searching"), F.array_union(own_row, own_column)).otherwise(own_column)
-    tiled = binned.join(grids, [SET, "bin"]).withColumn("tile", F.explode(tiles)).select(
-        *POINT,
-        "bin",
-        "tile",
-        "positions",
-        "values",
-        "reach",
+    roles = [
         (F.col("searching") & (F.floor(tile / across) == row)).alias("is_query"),
         (tile % across == column).alias("is_candidate"),
-    )
-
-    size, numeric = layout.size, len(layout.numeric)
+    ]
     tasks = min(task_count(binned.sparkSession), measured["tiles"] or 1)
-    by_tile = tiled.repartition(tasks, SET, "bin", "tile").groupBy(SET, "bin", "tile")
-    return by_tile.applyInArrow(lambda rows: search_tile(rows, size, numeric, k, keep_ties), EDGES)
+    edges = (
+        binned.join(grids, [SET, "bin"])
+        .withColumn("tile", F.explode(tiles))
+        .select(*POINT, "bin", "tile", "label", "positions", "values", "reach", *roles)
+        .repartition(tasks, SET, "bin", "tile")
+        .groupBy(SET, "bin", "tile")
+        .applyInArrow(lambda rows: search.run(rows), EDGES)
+    )
+    return _merge(edges, search)
 
 
-def _merge(edges: DataFrame, k: int, keep_ties: bool) -> DataFrame:
+def _merge(edges: DataFrame, search: TileSearch) -> DataFrame:
     """Combine the tiles' findings, for those points whose neighbors are now certain."""
     of_point = Window.partitionBy(*POINT)
-    if keep_ties:
-        place = F.rank().over(of_point.orderBy("distance"))
-    else:
-        place = F.row_number().over(of_point.orderBy("distance", "neighbor_id"))
-    certain = (F.count("*").over(of_point) >= k) | (F.col("reach") == float("inf"))
+    order = ["distance"] if search.keep_rivals else ["distance", "neighbor_id"]
+    is_near = F.rank().over(of_point.orderBy(*order)) <= search.k
+    is_certain = (F.count("*").over(of_point) >= search.k) | (F.col("reach") == math.inf)
     return (
         edges.repartition(*POINT)
         .groupBy(*POINT, "neighbor_id")
         .agg(F.min("distance").alias("distance"), F.min("reach").alias("reach"))
-        .withColumn("kept", certain & (place <= k))
+        .withColumn("kept", is_near & is_certain)
         .where("kept")
         .select(*POINT, "neighbor_id", "distance")
     )

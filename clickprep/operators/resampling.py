@@ -85,7 +85,7 @@ def remove_tomek_links(
     """
     rows = materialize(identify(training, groups))
     points = materialize(rows.groupBy(*POINT, "features", "label").agg(F.count("*").alias(COPIES)))
-    nearest = nearest_neighbors(points, layout, telling_blocks(layout, groups), 1, keep_ties=True)
+    nearest = nearest_neighbors(points, layout, telling_blocks(layout, groups), 1, keep_rivals=True)
     pair = F.array(F.least("point_id", "neighbor_id"), F.greatest("point_id", "neighbor_id"))
     linked = (
         nearest.join(points.drop("features"), POINT)
@@ -104,8 +104,9 @@ def positive_neighbors(
 ) -> DataFrame:
     """The ``k`` nearest other clicked vectors of each distinct clicked vector, over all hours."""
     clicked = training.where(F.col("label") == 1).select("features", "label").distinct()
-    points = materialize(identify(clicked, []).withColumn("name", layout.signature(F.col("features"))))
-    own = points.select(*POINT, F.col("name").alias("signature"))
+    named = identify(clicked, []).withColumn("signature", layout.signature(F.col("features")))
+    points = materialize(named)
+    own = points.select(*POINT, "signature")
     other = own.toDF(SET, "neighbor_id", "neighbor")
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("distance", "neighbor_id"))
     return (

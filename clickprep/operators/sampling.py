@@ -118,64 +118,59 @@ def draw_rows(
         {name: fingerprint(rows.columns, salt) for salt, name in enumerate(identity)}
     )
     copies = F.count("*") if weight is None else F.sum(weight)
-    counted = materialize(hashed.groupBy(*groups, *identity).agg(copies.alias(COPIES)))
-    drawn = lookup(draw_copies(counted, size, groups, seed).select(*identity, COPY))
+    per_row = hashed.groupBy(fingerprint(groups).alias("_group"), *identity)
+    counted = materialize(per_row.agg(copies.alias(COPIES)))
+    drawn = lookup(draw_copies(counted, size, "_group", seed).select(*identity, COPY))
     fetched = hashed.join(drawn.select(identity), identity, "left_semi").distinct()
     return fetched.join(drawn, identity).select(*rows.columns, ROW_HASH, COPY)
 
 
-def draw_copies(counted: DataFrame, size: int, groups: Sequence[str], seed: int) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows per group out of ``repeat(counted)``.
+def draw_copies(counted: DataFrame, size: int, group: str, seed: int) -> DataFrame:
+    """A uniform sample of exactly ``size`` rows per ``group`` out of ``repeat(counted)``.
 
     The repeated rows are never generated, and no group is ever sorted (Meng, 2013). Each copy
     has a uniform ticket, and the lowest ``size`` tickets win. The group's total tells closely
-    where that cut falls: tickets clearly below it win at once, tickets clearly above it are
-    never drawn, and only the roughly ``20 * sqrt(size)`` in between are ranked.
+    where that cut falls: tickets clearly above it are never drawn, tickets clearly below it are
+    only counted, and just the roughly ``20 * sqrt(size)`` in between are ranked to find it.
 
-    ``counted`` is read several times, so pass a materialized frame.
+    The group must not be null. ``counted`` is read several times, so pass a materialized frame.
     """
-    grouped = counted.withColumn("_group", fingerprint(groups))
-    totals, measured = measured_lookup(
-        grouped.groupBy("_group").agg(F.sum(COPIES).alias("_total")), largest=F.max("_total")
+    if size == 0:
+        return repeat(counted).limit(0)
+    total = F.col("_total")
+    too_large, measured = measured_lookup(
+        counted.groupBy(group).agg(F.sum(COPIES).alias("_total")).where(total > size),
+        groups=F.count("*"),
     )
-    if (measured["largest"] or 0) <= size:
+    if measured["groups"] == 0:
         return repeat(counted)
 
     # Ten standard deviations: the cut falls outside them less than once in 1e15 draws.
     margin = 10 * math.sqrt(size) + 100
-    total = F.col("_total")
-    if groups:
-        totaled = grouped.join(totals, "_group")
-    else:
-        totaled = grouped.withColumn("_total", F.lit(measured["largest"]))
-    rated = totaled.withColumn("_rate", F.least((size + margin) / total, F.lit(1.0)))
-    candidates = materialize(
-        _bernoulli_copies(rated, seed)
-        .withColumn("_ticket", F.col("_rate") * uniform(seed, "ticket", ROW_HASH, COPY))
-        .withColumn("_wins", (total <= size) | (F.col("_ticket") < (size - margin) / total))
-        .select(*counted.columns, COPY, "_group", "_total", "_ticket", "_wins")
-    )
 
-    winners = F.count_if("_wins")
-    cut_is_inside = (winners <= size) & (F.count("*") >= F.least(F.max(total), F.lit(size)))
-    places, measured = measured_lookup(
-        candidates.groupBy("_group").agg(
-            (size - winners).alias("_places"), cut_is_inside.alias("_exact")
-        ),
-        exact=F.every("_exact"),
+    def tickets(totals: DataFrame) -> DataFrame:
+        rate = F.least((size + margin) / total, F.lit(1.0))
+        picked = _bernoulli_copies(counted.join(totals, group).withColumn("_rate", rate), seed)
+        ticket = F.col("_rate") * uniform(seed, "ticket", ROW_HASH, COPY)
+        return picked.withColumn("_ticket", ticket)
+
+    possible_cut = F.greatest("_ticket", (size - margin) / total).alias("_cut")
+    cuts, found = measured_lookup(
+        tickets(too_large)
+        .groupBy(group, "_total", possible_cut)
+        .count()
+        .withColumn("count", F.sum("count").over(Window.partitionBy(group).orderBy("_cut")))
+        .where(F.col("count") == size)
+        .drop("count"),
+        groups=F.count("*"),
     )
-    if not measured["exact"]:
-        return draw_copies(counted, size, groups, seed + 1)
-
-    by_ticket = Window.partitionBy("_group").orderBy("_ticket", ROW_HASH, COPY)
-    runners_up = (
-        candidates.where(~F.col("_wins"))
-        .join(places, "_group")
-        .withColumn("_place", F.row_number().over(by_ticket))
-        .where(F.col("_place") <= F.col("_places"))
-    )
-    kept = [*counted.columns, COPY]
-    return candidates.where("_wins").select(kept).unionByName(runners_up.select(kept))
+    if found != measured:
+        # Some cut fell outside the margin or between two equal tickets.
+        return draw_copies(counted, size, group, seed + 1)
+
+    winners = tickets(cuts).where(F.col("_ticket") <= F.col("_cut"))
+    kept_whole = repeat(counted.join(too_large, group, "left_anti"))
+    return winners.select(*counted.columns, COPY).unionByName(kept_whole)
 
 
 def _bernoulli_copies(rated: DataFrame, seed: int) -> DataFrame:

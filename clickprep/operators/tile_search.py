@@ -1,6 +1,8 @@
 """The NumPy step of the neighbor search: compare the bounded set of vectors in one tile."""
 
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,66 +12,82 @@ from pyspark import cloudpickle
 EDGES = "set_id long, point_id long, reach double, neighbor_id long, distance double"
 
 # Squared distances that agree to this many decimals are tied.
-TIE_DECIMALS = 9
+_TIE_DECIMALS = 9
 
 # Queries compared at once; small enough for the distances to stay in the processor's cache.
-_BATCH = 128
+_BATCH = 64
 
 # Executors get this module with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def search_tile(tile: pa.Table, size: int, numeric: int, k: int, keep_ties: bool) -> pa.Table:
-    """The ``k`` nearest candidates of each query that lie within its reach, as :data:`EDGES`.
-
-    Vectors have ``size`` positions, of which the last ``numeric`` may hold large values.
-    """
-    vectors = _dense(tile, size)
-    ids, reach = tile["point_id"].to_numpy(), tile["reach"].to_numpy()
-    by_id = np.argsort(ids)
-    queries = by_id[tile["is_query"].to_numpy()[by_id]]
-    candidates = by_id[tile["is_candidate"].to_numpy()[by_id]]
-
-    categories, numbers = np.hsplit(vectors, [size - numeric])
-    norms = np.square(categories).sum(axis=1)
-    shared = categories[queries].any(axis=0) & categories[candidates].any(axis=0)
-    categories = categories[:, shared]
-    candidate_categories = -2 * categories[candidates].T
-
-    found = [(queries[:0], candidates[:0], reach[:0])]
-    for start in range(0, len(queries) if len(candidates) else 0, _BATCH):
-        batch = queries[start : start + _BATCH]
-        distances = categories[batch] @ candidate_categories
-        distances += norms[batch, None]
-        distances += norms[candidates]
-        # Expanding the square would lose the small differences between large numbers.
-        for column in numbers.T:
-            distances += np.square(column[batch, None] - column[candidates])
-        distances[batch[:, None] == candidates] = np.inf
-
-        rows, columns = _nearest(distances, min(k, len(candidates)), keep_ties)
-        nearest = np.maximum(distances[rows, columns], 0)
-        wanted = np.isfinite(nearest) & (nearest <= reach[batch[rows]])
-        found.append((batch[rows[wanted]], candidates[columns[wanted]], nearest[wanted]))
-
-    point, neighbor, distance = map(np.concatenate, zip(*found))
-    edges = tile.select(["set_id", "point_id", "reach"]).take(point)
-    return edges.append_column("neighbor_id", [ids[neighbor]]).append_column("distance", [distance])
-
-
-def _dense(tile: pa.Table, size: int) -> np.ndarray:
-    positions = tile["positions"].combine_chunks()
-    vectors = np.zeros((len(tile), size))
-    rows = pc.list_parent_indices(positions).to_numpy()
-    vectors[rows, positions.flatten().to_numpy()] = pc.list_flatten(tile["values"]).to_numpy()
-    return vectors
-
-
-def _nearest(distances: np.ndarray, k: int, keep_ties: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of each row's ``k`` least distances. Keeping ties rounds in place."""
-    if keep_ties:
-        np.round(distances, TIE_DECIMALS, out=distances)
-        kth = distances.min(axis=1) if k == 1 else np.partition(distances, k - 1, axis=1)[:, k - 1]
-        return np.nonzero(distances <= kth[:, None])
-    columns = np.argpartition(distances, k - 1, axis=1)[:, :k]
-    return np.repeat(np.arange(len(distances)), k), columns.ravel()
+@dataclass(frozen=True)
+class TileSearch:
+    """A search among vectors of ``size`` positions, of which the last ``numeric`` may be large."""
+
+    size: int
+    numeric: int
+    k: int
+    keep_rivals: bool
+
+    def run(self, tile: pa.Table) -> pa.Table:
+        """The nearest candidates of each query that lie within its reach, as :data:`EDGES`."""
+        ids, labels, reach = (tile[name].to_numpy() for name in ("point_id", "label", "reach"))
+        distinct = np.unique(ids, return_index=True)[1]
+        queries = distinct[tile["is_query"].to_numpy()[distinct]]
+        candidates = distinct[tile["is_candidate"].to_numpy()[distinct]]
+        if self.keep_rivals:
+            # A point exactly at the reach may tie with one that was never met.
+            reach = reach - 2 * 10.0**-_TIE_DECIMALS
+
+        found = [(queries[:0], candidates[:0], reach[:0])]
+        for batch, distances in self._distances(tile, queries, candidates):
+            rows, columns = self._nearest(distances, labels[batch], labels[candidates])
+            nearest = np.maximum(distances[rows, columns], 0)
+            wanted = np.isfinite(nearest) & (nearest <= reach[batch[rows]])
+            found.append((batch[rows[wanted]], candidates[columns[wanted]], nearest[wanted]))
+
+        point, neighbor, distance = map(np.concatenate, zip(*found))
+        edges = tile.select(["set_id", "point_id", "reach"]).take(point)
+        edges = edges.append_column("neighbor_id", [ids[neighbor]])
+        return edges.append_column("distance", [distance])
+
+    def _distances(
+        self, tile: pa.Table, queries: np.ndarray, candidates: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of queries with their squared distances to the candidates; infinite to itself."""
+        if len(candidates) == 0:
+            return
+        positions = tile["positions"].combine_chunks()
+        stored = pc.list_parent_indices(positions).to_numpy(), positions.flatten().to_numpy()
+        vectors = np.zeros((len(tile), self.size))
+        vectors[stored] = pc.list_flatten(tile["values"]).to_numpy()
+
+        categories, numbers = np.hsplit(vectors, [self.size - self.numeric])
+        norms = np.einsum("ij,ij->i", categories, categories)
+        categories = categories[:, categories.any(axis=0)]
+        candidate_categories = -2 * categories[candidates].T
+        for start in range(0, len(queries), _BATCH):
+            batch = queries[start : start + _BATCH]
+            distances = categories[batch] @ candidate_categories
+            distances += norms[batch, None]
+            distances += norms[candidates]
+            # Expanding the square would lose the small differences between large numbers.
+            for column in numbers.T:
+                distances += np.square(column[batch, None] - column[candidates])
+            distances[batch[:, None] == candidates] = np.inf
+            yield batch, distances.round(_TIE_DECIMALS) if self.keep_rivals else distances
+
+    def _nearest(
+        self, distances: np.ndarray, row_labels: np.ndarray, column_labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column numbers of each row's least distances, and of the rivals that tie."""
+        k = min(self.k, distances.shape[1])
+        rows = np.arange(len(distances))[:, None]
+        columns = np.argpartition(distances, k - 1, axis=1)[:, :k]
+        if not self.keep_rivals:
+            return np.repeat(rows, k), columns.ravel()
+        kth = distances[rows, columns[:, -1:]]
+        kept = (distances <= kth) & (row_labels[:, None] != column_labels)
+        kept[rows, columns] = True
+        return np.nonzero(kept)

@@ -88,8 +88,8 @@ def refresh_all(
 ) -> dict[str, Table]:
     """The whole dimension run: the regular snapshots, then the statistics of a range of days."""
     snapshots = refresh_snapshots(source, database, load_hour)
-    stats = copy_stats(source.read("hourly_stats"), f"{database}.{STATS_TABLE}", first_day, last_day)
-    return {**snapshots, STATS_TABLE: stats}
+    stats, table = source.read("hourly_stats"), f"{database}.{STATS_TABLE}"
+    return {**snapshots, STATS_TABLE: copy_stats(stats, table, first_day, last_day)}
 
 
 def newest_geometry(spark: SparkSession, database: str) -> DataFrame:
@@ -106,7 +106,8 @@ def stored_dimensions(spark: SparkSession, database: str) -> Dimensions:
 
 def live_geometry(source: Source) -> DataFrame:
     """Slots with their sizes, straight from the operational tables."""
-    return dimensions.slot_geometry(DIMENSIONS["media"].build(source), source.read("code_dictionary"))
+    media, codes = (DIMENSIONS[name].build(source) for name in ("media", "code"))
+    return dimensions.slot_geometry(media, codes)
 
 
 def live_dimensions(source: Source) -> Dimensions:
@@ -122,7 +123,7 @@ def land_table(source: Source, name: str, table: str, load_hour: str) -> Snapsho
 
 
 def clicked_banner_stats(stats: DataFrame, days: Sequence[int], targeting_code: str) -> DataFrame:
-    """The billing rows worth keeping. Every test is on a bare column, so a database can apply it."""
+    """The billing rows worth keeping. Each test is on a bare column, so a database can run it."""
     return stats.where(
         among("stats_dttm", days)
         & F.col("stats_hh").isin([f"{hour:02d}" for hour in range(24)])

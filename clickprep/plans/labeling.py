@@ -62,7 +62,8 @@ def catch_up(
     the catalog lists it, which happens only after all its files are in place.
     """
     now = Hour.containing(run_time, rules.zone)
-    finished = hours_between(Hour(now.day, 0).shift(-24 * days_back), now.shift(-1 - rules.look_ahead))
+    earliest = Hour(now.day, 0).shift(-24 * days_back)
+    finished = hours_between(earliest, now.shift(-1 - rules.look_ahead))
     missing = set(finished) - Table(log.sparkSession, table, layouts.LABELED_LOG).partitions()
     logger.info("%d of %d finished hours are not labeled yet", len(missing), len(finished))
     return label_hours(log, table, run_time, rules, missing)

@@ -57,7 +57,7 @@ def select_best(
 ) -> str | None:
     """Store a candidate per penalty, and the one with the least held-out loss again as ``best``.
 
-    Returns that candidate's name, or None if either side lacks a label and nothing can be judged.
+    Returns that candidate's name, or None if either side lacks a label and nothing can be compared.
     """
     learned, held_out = examples.split_after(last_training_day)
     if not (learned.has_both_labels and held_out.has_both_labels):
@@ -108,26 +108,27 @@ def compare_resampling(
     second time as ``<name>_recalibrated``, with its intercept moved back to the true click odds.
     Nothing is stored for a variant that lacks a label.
     """
-    training = materialize(training)
-    plain, held_out = Examples.of(training, recipe.layout).split_after(last_training_day)
+    training, layout = materialize(training), recipe.layout
+    plain, held_out = Examples.of(training, layout).split_after(last_training_day)
     earlier = training.where(F.col("stats_dttm") <= last_training_day)
-    oversampled = materialize(oversample(earlier, recipe.layout, seed=seed))
+    oversampled = materialize(oversample(earlier, layout, seed=seed))
     variants = {
         "plain": lambda: plain,
-        "oversampled": lambda: Examples.of(oversampled, recipe.layout),
-        "cleaned": lambda: Examples.of(remove_tomek_links(oversampled, recipe.layout), recipe.layout),
+        "oversampled": lambda: Examples.of(oversampled, layout),
+        "cleaned": lambda: Examples.of(remove_tomek_links(oversampled, layout), layout),
     }
 
-    def judge(name: str) -> None:
-        examples = variants[name]()
-        if examples.has_both_labels:
-            model, scores = _fit_and_test(examples, held_out, DEFAULT_PENALTY)
-            moved = replace(model, intercept=model.intercept + _log_odds(plain) - _log_odds(examples))
-            moved_scores = replace(evaluate(moved, examples, held_out, with_auc=False), auc=scores.auc)
-            models = {name: (model, scores), name + RECALIBRATED: (moved, moved_scores)}
-            store.save(models, recipe.version)
+    def try_variant(name: str) -> None:
+        learned = variants[name]()
+        if not learned.has_both_labels:
+            return
+        model, scores = _fit_and_test(learned, held_out, DEFAULT_PENALTY)
+        moved = replace(model, intercept=model.intercept + _log_odds(plain) - _log_odds(learned))
+        moved_scores = replace(evaluate(moved, learned, held_out, with_auc=False), auc=scores.auc)
+        both = {name: (model, scores), name + RECALIBRATED: (moved, moved_scores)}
+        store.save(both, recipe.version)
 
-    side_by_side(store.spark, judge, variants)
+    side_by_side(store.spark, try_variant, variants)
 
 
 def score_views(
@@ -155,7 +156,9 @@ def score_views(
     return scores
 
 
-def _fit_and_test(learned: Examples, held_out: Examples, penalty: float) -> tuple[ClickModel, Scores]:
+def _fit_and_test(
+    learned: Examples, held_out: Examples, penalty: float
+) -> tuple[ClickModel, Scores]:
     model = fit_click_model(learned, penalty)
     return model, evaluate(model, learned, held_out)
 

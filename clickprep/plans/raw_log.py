@@ -40,7 +40,8 @@ def ingest_files(
     """
     accepted = Table(spark, table, layouts.DELIVERED_LOG)
     quarantine = Table(spark, quarantine_table, layouts.QUARANTINE)
-    lines = materialize(read_log_lines(spark, path)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    parsed = materialize(read_log_lines(spark, path))
+    lines = parsed.withColumn("batch_id", F.lit(batch_id).cast("long"))
     is_good = F.col("reason").isNull()
     good = events.with_event_day(lines.where(is_good).select("event.*", "batch_id"), zone)
     quarantine.replace(lines.where(~is_good), scope=lambda stored: stored[-1] == batch_id)
@@ -57,8 +58,8 @@ def validate_log(log: DataFrame, table: str, zone: str = DEFAULT_ZONE) -> Table:
     schemas.require(log, schemas.RAW_LOG, "the raw log")
     validated = Table(log.sparkSession, table, layouts.VALIDATED_LOG)
     outcome = F.when(F.col("verdict") == "valid", events.event_kind()).otherwise("rejected")
-    judged = log.withColumn("verdict", events.verdict()).withColumn("outcome", outcome)
-    written = validated.replace(events.with_event_day(judged, zone))
+    checked = log.withColumn("verdict", events.verdict()).withColumn("outcome", outcome)
+    written = validated.replace(events.with_event_day(checked, zone))
     days = {day for _, day in written}
-    validated.drop_partitions(stale for stale in validated.partitions() - written if stale[1] in days)
+    validated.drop_partitions(old for old in validated.partitions() - written if old[1] in days)
     return validated

@@ -1,4 +1,4 @@
-"""Expire old rows. Raw events age from when they happened, labeled views from when they were loaded."""
+"""Expire old rows. Raw events age from their event time, labeled views from their load time."""
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
@@ -46,7 +46,7 @@ def expire_rows(table: Table, time_column: str, cutoff: datetime) -> None:
 
 
 def _restore(table: Table, survivors: Table) -> None:
-    """Finish an interrupted rewrite: put back each partition that has fewer rows than were saved."""
+    """Finish an interrupted rewrite: put back each partition with fewer rows than were saved."""
     saved = _per_partition(survivors, survivors.read(), F.count("*"))
     held = _per_partition(table, _rows_of(table, saved), F.count("*"))
     damaged = [partition for partition, rows in saved.items() if held.get(partition, 0) < rows]

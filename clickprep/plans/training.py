@@ -82,11 +82,11 @@ def build_hours(
 
     An hour's set depends only on that hour's rows, so hours can be built together or singly.
     """
-    wanted = F.col("stats_hh") >= recipe.start_hour
+    wanted = labeled.where(F.col("stats_hh") >= recipe.start_hour)
     if hours is not None:
-        wanted &= stored_in(hours)
+        wanted = wanted.where(stored_in(hours))
     store = TrainingStore(labeled.sparkSession, table)
-    refined = refine(labeled.where(wanted), dimensions, recipe.targeting, recipe.min_environment_rows)
+    refined = refine(wanted, dimensions, recipe.targeting, recipe.min_environment_rows)
     store.save(training_set(refined, recipe.layout), recipe.version, hours)
     return store
 

@@ -30,7 +30,10 @@ def extract_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_labeled_log(
-    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME, rules: LabelRules = LabelRules()
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = RUN_TIME,
+    rules: LabelRules = LabelRules(),
 ) -> DataFrame:
     """Label every hour of the raw log into a table, and return that table."""
     table = scratch_table(spark, "labeled_log")

@@ -119,7 +119,9 @@ keyed AS (
            count(*) AS view_count
     FROM views GROUP BY ALL
 ),
-matched AS (SELECT v.*, count(*) AS click_count FROM keyed v JOIN clicks c ON {MATCHES} GROUP BY ALL),
+matched AS (
+    SELECT v.*, count(*) AS click_count FROM keyed v JOIN clicks c ON {MATCHES} GROUP BY ALL
+),
 extra AS (SELECT * EXCLUDE (hour_start), view_count * (click_count - 1) AS extra_rows FROM matched)
 SELECT row_number() OVER (
     ORDER BY extra_rows DESC, stats_dttm, stats_hh, media_script_no, site_code, remote_ip

@@ -114,7 +114,8 @@ def score_new_views(spark: SparkSession, folder: str) -> DataFrame:
     jobs.train(examples, store, _MODEL, DEFAULT_VERSION)
     model = store.load(_MODEL) if examples.has_both_labels else None
     table = scratch_table(spark, "scored_views")
-    return jobs.score_views(source.read("ad_log"), attributes, model, table).read().drop("stats_dttm")
+    scores = jobs.score_views(source.read("ad_log"), attributes, model, table)
+    return scores.read().drop("stats_dttm")
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

@@ -28,7 +28,7 @@ def approx_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_click_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily percentiles of the time from view to click, for judging the look-ahead."""
+    """Daily percentiles of the time from view to click, for choosing the look-ahead."""
     return traffic.click_delay_quantiles(*_tables(spark, folder, "ad_log"))
 
 

@@ -71,7 +71,7 @@ def enriched_log(
     media: bool = True,
     products: bool = True,
 ) -> DataFrame:
-    """Up to ``size`` rows of a range of days, with the groups of attributes that are switched on."""
+    """Up to ``size`` rows of a range of days, with the attribute groups that are switched on."""
     source = ParquetFolder(spark, folder)
     return enriched_extract(
         source.read("labeled_history").drop("pname", *_BOOKKEEPING),

@@ -9,9 +9,8 @@ from clickprep.operators.labeled_log import label_counts
 from clickprep.plans.training import TRAINING_TABLE
 from clickprep.queries.defaults import RUN_TIME
 from clickprep.queries.training import database_with_snapshots, example_columns
-from clickprep.sources import layouts
-from clickprep.sources.inputs import read_input
-from clickprep.sources.warehouse import Layout, Table, scratch_table
+from clickprep.sources.inputs import ParquetFolder
+from clickprep.sources.warehouse import scratch_table
 from clickprep.streaming import counters, events, labeling, training
 from clickprep.streaming.batches import Feed, replay
 
@@ -20,7 +19,7 @@ def stream_archive_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the event stream, and sum the archive per day and log type."""
     table = scratch_table(spark, "raw_archive")
     job = events.archive_events(_event_feed(spark, folder), table)
-    per_type = _result(spark, job, table, layouts.DELIVERED_LOG).groupBy("stats_dttm", "log_type")
+    per_type = _result(spark, job, table).groupBy("stats_dttm", "log_type")
     return per_type.agg(
         F.count("*").alias("row_count"),
         F.sum("cpoint").alias("cpoint_sum"),
@@ -34,7 +33,7 @@ def stream_labeled_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the labeled table from the event stream, and count it per hour and slot."""
     table = scratch_table(spark, "labeled_log")
     job = labeling.keep_labeled(_event_feed(spark, folder), table, clock=lambda: RUN_TIME)
-    labeled = _result(spark, job, table, layouts.LABELED_LOG)
+    labeled = _result(spark, job, table)
     return labeled.groupBy(*HOUR_COLUMNS, "media_script_no").agg(*label_counts())
 
 
@@ -42,21 +41,21 @@ def stream_label_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed view with each click of the same or the next hour, or as a negative."""
     table = scratch_table(spark, "matched_views")
     job = labeling.keep_matched(_event_feed(spark, folder), table)
-    return _result(spark, job, table, labeling.MATCHED_VIEWS).drop(*HOUR_COLUMNS)
+    return _result(spark, job, table).drop(*HOUR_COLUMNS)
 
 
 def stream_active_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The slots that became active in each hour of the stream, and when."""
     table = scratch_table(spark, "active_slots")
     job = counters.track_active_slots(_event_feed(spark, folder), table)
-    return _result(spark, job, table, counters.ACTIVE_SLOTS)
+    return _result(spark, job, table)
 
 
 def stream_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly view and click counters, kept from the event stream."""
     table = scratch_table(spark, "hourly_traffic")
     job = counters.count_traffic(_event_feed(spark, folder), table)
-    return _result(spark, job, table, counters.HOURLY_TRAFFIC)
+    return _result(spark, job, table)
 
 
 def stream_enrich_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,22 +63,23 @@ def stream_enrich_views(spark: SparkSession, folder: str) -> DataFrame:
     database = database_with_snapshots(spark, folder)
     table = f"{database}.enriched_views"
     job = events.enrich_views(_event_feed(spark, folder), database, table)
-    return _result(spark, job, table, events.ENRICHED_VIEWS).drop("stats_dttm", "batch_id")
+    return _result(spark, job, table).drop("stats_dttm", "batch_id")
 
 
 def stream_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly training sets, kept from a stream of labeled views."""
     database = database_with_snapshots(spark, folder)
     table = f"{database}.{TRAINING_TABLE}"
-    feed = replay(read_input(spark, folder, "labeled_history"))
+    feed = replay(ParquetFolder(spark, folder), "labeled_history")
     job = training.keep_training_sets(feed, database, table)
-    return _result(spark, job, table, layouts.TRAINING_SETS).select(example_columns())
+    return _result(spark, job, table).select(example_columns())
 
 
 def _event_feed(spark: SparkSession, folder: str) -> Feed:
-    return replay(read_input(spark, folder, "ad_log"))
+    return replay(ParquetFolder(spark, folder), "ad_log")
 
 
-def _result(spark: SparkSession, job: StreamingQuery, table: str, layout: Layout) -> DataFrame:
+def _result(spark: SparkSession, job: StreamingQuery, table: str) -> DataFrame:
     job.awaitTermination()
-    return Table(spark, table, layout).read()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

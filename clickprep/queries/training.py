@@ -47,8 +47,8 @@ def build_training_variant(
 
 def raw_log_to_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Label the raw log, refresh the snapshots and build the training sets in one go."""
-    source = ParquetFolder(spark, folder)
-    store = jobs.build_from_raw_log(source.read("ad_log"), source, scratch_database(spark), RUN_TIME)
+    source, database = ParquetFolder(spark, folder), scratch_database(spark)
+    store = jobs.build_from_raw_log(source.read("ad_log"), source, database, RUN_TIME)
     return store.load(DEFAULT_VERSION).select(example_columns())
 
 

@@ -19,12 +19,9 @@ _ENCODED = [
 ]
 _ENCODED_VALUES = f"[{', '.join(f'{name}::VARCHAR' for name in _ENCODED)}]"
 
-_STAGES = {
-    "labeled": "labeled_history",
-    **{name: name for name in ("targeted", "with_media", "with_advertiser", "frequent", "complete")},
-}
+_STAGES = ["labeled", "targeted", "with_media", "with_advertiser", "frequent", "complete"]
 _STAGE_ROWS = " UNION ALL ".join(
-    f"SELECT stats_dttm, '{stage}' AS stage, click_yn FROM {rows}" for stage, rows in _STAGES.items()
+    f"SELECT stats_dttm, '{stage}' AS stage, click_yn FROM {stage}" for stage in _STAGES
 )
 
 REFINED_ROWS = f"WITH {REFINED} SELECT * FROM refined"
@@ -79,9 +76,10 @@ FROM listed
 
 TRAINING_FUNNEL = f"""
 WITH {REFINED},
+labeled AS (FROM labeled_history),
 counted AS (SELECT stats_dttm, stage, {COUNTS} FROM ({_STAGE_ROWS}) GROUP BY ALL),
 expected AS (
-    SELECT stats_dttm, unnest({list(_STAGES)}) AS stage
+    SELECT stats_dttm, unnest({_STAGES}) AS stage
     FROM (SELECT DISTINCT stats_dttm FROM labeled_history)
 )
 SELECT stats_dttm, stage, coalesce(row_count, 0) AS row_count, coalesce(positives, 0) AS positives

@@ -23,23 +23,23 @@ FROM timed GROUP BY ALL
 
 UNEXPIRED_EVENTS_PER_DAY = f"""
 WITH {EVENTS},
-judged AS (
+aged AS (
     SELECT *, local_time + INTERVAL 90 DAYS > TIMESTAMP '2024-06-03 21:00:00' AS stays FROM timed
 )
 SELECT stats_dttm, count(*) AS rows_before, count(*) FILTER (stays) AS rows_kept,
        timezone('UTC', min(created_date) FILTER (stays)) AS oldest_kept
-FROM judged GROUP BY stats_dttm
+FROM aged GROUP BY stats_dttm
 """
 
 UNEXPIRED_VIEWS_PER_HOUR = """
-WITH judged AS (
+WITH aged AS (
     SELECT *, timezone('Asia/Seoul', batch_dttm) + INTERVAL 90 DAYS
               > TIMESTAMP '2024-05-27 22:15:00' AS stays
     FROM labeled_history
 )
 SELECT stats_dttm, stats_hh, count(*) AS rows_before, count(*) FILTER (stays) AS rows_kept,
        count(*) FILTER (stays AND click_yn = 1) AS positives_kept
-FROM judged GROUP BY ALL
+FROM aged GROUP BY ALL
 """
 
 MIGRATED_LOG_WITHOUT_RANDOM_KEY = f"""

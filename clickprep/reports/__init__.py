@@ -1 +1 @@
-"""Read-only reports on the logs and training sets. Each reduces the log to counts before it joins."""
+"""Read-only reports on the logs and training sets."""

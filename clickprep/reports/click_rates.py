@@ -30,7 +30,7 @@ def by_advertiser_category(labeled: DataFrame, advertisers: DataFrame) -> DataFr
 
 
 def by_category_subtree(labeled: DataFrame, links: DataFrame, tree: DataFrame) -> DataFrame:
-    """Rows and positives under each tree node. An advertiser counts once, by however many routes."""
+    """Rows and positives under each tree node. An advertiser counts once, whatever the route."""
     ancestors = lookup(category_ancestors(tree).select("ctgr_seq", "ancestor_seq"))
     members = (
         links.select(F.col("user_id").alias("adver_id"), "ctgr_seq")
@@ -110,7 +110,8 @@ def top_products(labeled: DataFrame, products: DataFrame, top: int = 10) -> Data
     product = ["adver_id", "pcode"]
     clicked = _counts_by(labeled.where(F.col("pcode") != ""), *product).where("positives > 0")
     listed = products.dropna(subset="first_cate").groupBy(*product, "first_cate")
-    best_first = Window.partitionBy("first_cate").orderBy(F.desc("positives"), "row_count", *product)
+    in_category = Window.partitionBy("first_cate")
+    best_first = in_category.orderBy(F.desc("positives"), "row_count", *product)
     return (
         clicked.join(listed.agg(F.min("price").alias("min_price")), product)
         .withColumn("product_rank", F.row_number().over(best_first))

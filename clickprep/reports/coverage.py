@@ -56,7 +56,8 @@ def missing_hours(labeled: DataFrame, log: DataFrame, zone: str = DEFAULT_ZONE)
     ``raw_events`` tells how much of the raw log is still there to fill the run.
     """
     # The set has one number per hour, so its size depends on the calendar and not on the traffic.
-    held = labeled.agg(F.sort_array(F.collect_set(hour_number(F.col("log_dttm"), zone))).alias("held"))
+    hours = F.collect_set(hour_number(F.col("log_dttm"), zone))
+    held = labeled.agg(F.sort_array(hours).alias("held"))
     earliest, latest = F.array_min("held"), F.array_max("held")
     before_first_day = earliest - F.pmod(earliest, 24) - 1
     after_last_day = latest - F.pmod(latest, 24) + 24

@@ -76,11 +76,12 @@ def click_delay_quantiles(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     """Per day, percentiles of the seconds from a view to its click, within 0.01% in rank."""
     percents = (50, 90, 99)
     sketch = F.percentile_approx("delay_seconds", [p / 100 for p in percents], accuracy=10_000)
+    quantiles = [sketch[place].alias(f"p{percent}") for place, percent in enumerate(percents)]
     return (
         trace_clicks(log, zone=zone)
         .where(F.col("delay_seconds").isNotNull())
         .groupBy(local_day(F.col("click_dttm"), zone).alias("stats_dttm"))
-        .agg(F.count("*").alias("click_count"), *[sketch[i].alias(f"p{p}") for i, p in enumerate(percents)])
+        .agg(F.count("*").alias("click_count"), *quantiles)
     )
 
 
@@ -92,8 +93,7 @@ def hot_addresses(log: DataFrame, min_share: float = 0.002) -> DataFrame:
     addresses of the few hot cells (Fang et al., 1998).
     """
     cell = F.pmod(F.xxhash64("remote_ip"), round(_CELLS_PER_SHARE / min_share))
-    usable = log.where(events.is_valid_view() | events.is_valid_click())
-    placed = usable.select("log_type", "remote_ip", cell.alias("cell"))
+    placed = log.where(events.is_usable()).select("log_type", "remote_ip", cell.alias("cell"))
     event_count = F.count("*").alias("event_count")
     is_hot = F.col("event_count") / F.col("total_events") >= min_share
     hot_cells = (

@@ -41,13 +41,14 @@ def training_funnel(
         "with_advertiser": targeted * F.col("slots") * F.col("advertisers"),
         "complete": targeted * F.col("complete_slots") * F.col("complete_advertisers") * complete,
     }
+    label = F.col("click_yn")
     per_environment = (
         labeled.join(summaries.slots, "media_script_no", "left")
         .join(summaries.advertisers, "adver_id", "left")
         .groupBy(*HOUR_COLUMNS, *ENVIRONMENT)
         .agg(
             *[F.sum(weight).alias(f"{name}_rows") for name, weight in weights.items()],
-            *[F.sum(w * F.col("click_yn")).alias(f"{name}_positives") for name, w in weights.items()],
+            *[F.sum(weight * label).alias(f"{name}_positives") for name, weight in weights.items()],
         )
     )
 
@@ -91,13 +92,13 @@ def rare_environments(
 
 
 def hash_collisions(refined: DataFrame, layout: FeatureLayout = CLIENT_LAYOUT) -> DataFrame:
-    """For each bucket of each hashed block, empty ones too: its values, rows and commonest value."""
+    """For each bucket of each hashed block, empty ones too: its values, rows and top value."""
     sizes = {block.column: block.size for block in layout.blocks if isinstance(block, Hashed)}
     name, value = F.col("column_name"), F.col("category")
-    bucket = F.coalesce(*[F.when(name == of, md5_bucket(value, size)) for of, size in sizes.items()])
+    cases = [F.when(name == column, md5_bucket(value, size)) for column, size in sizes.items()]
     filled = (
         value_counts(refined, list(sizes))
-        .groupBy(name, bucket.alias("bucket"))
+        .groupBy(name, F.coalesce(*cases).alias("bucket"))
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("row_count").alias("row_count"),
@@ -113,7 +114,7 @@ def hash_collisions(refined: DataFrame, layout: FeatureLayout = CLIENT_LAYOUT) -
 
 
 def nonzero_entries(training: DataFrame) -> DataFrame:
-    """One row per vector and nonzero position: ``feature_index`` and ``value``, intercept included."""
+    """One row per nonzero ``feature_index`` of each vector, and its intercept, with ``value``."""
     features = F.col("features")
     entries = F.arrays_zip(
         F.array_append(vectors.stored_positions(features), INTERCEPT).alias("feature_index"),

@@ -1,22 +1,24 @@
 """How each kind of fact table is stored. A table is split by the unit that its job replaces."""
 
+from pyspark.sql.types import StructType
+
 from clickprep import schemas
 from clickprep.hours import HOUR_COLUMNS
 from clickprep.schemas import INT, LONG, TEXT, columns, extend
 from clickprep.sources.warehouse import Layout
 
+
+def by_batch(schema: StructType) -> Layout:
+    """For rows that arrive in numbered batches: loading one again replaces only that batch."""
+    return Layout(extend(schema, batch_id=LONG), partition_by=("stats_dttm", "batch_id"))
+
+
 RAW_ARCHIVE = Layout(
     extend(schemas.RAW_LOG, stats_dttm=INT),
     partition_by=("stats_dttm",),
     sort_by=("media_id", "inventory_id", "adver_id"),
 )
-
-# Raw events that arrive in numbered batches. Loading a batch again replaces only that batch.
-DELIVERED_LOG = Layout(
-    extend(schemas.RAW_LOG, stats_dttm=INT, batch_id=LONG),
-    partition_by=("stats_dttm", "batch_id"),
-    sort_by=("created_date",),
-)
+DELIVERED_LOG = by_batch(RAW_ARCHIVE.schema)
 QUARANTINE = Layout(
     columns(file=TEXT, line=TEXT, reason=TEXT, batch_id=LONG), partition_by=("batch_id",)
 )
@@ -25,8 +27,7 @@ VALIDATED_LOG = Layout(
     partition_by=("outcome", "stats_dttm"),
 )
 
-# Ordering by the random key lets a band sample skip most of each file.
-LABELED_LOG = Layout(schemas.LABELED_LOG, partition_by=HOUR_COLUMNS, sort_by=("random_sample",))
+LABELED_LOG = Layout(schemas.LABELED_LOG, partition_by=HOUR_COLUMNS)
 OLD_LABELED_LOG = Layout(
     schemas.OLD_LABELED_LOG, partition_by=("stats_dttm",), sort_by=("stats_hh",)
 )

@@ -1,14 +1,19 @@
 """Run a handler on each micro-batch, and store batches so that a replay changes nothing."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickprep.session import scratch_path
+from clickprep.sources import layouts
+from clickprep.sources.inputs import ParquetFolder
 from clickprep.sources.warehouse import Table
 
 
@@ -24,30 +29,46 @@ class Feed:
     checkpoint: str
     interval: str | None = None
 
-    def for_each_batch(self, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    @property
+    def spark(self) -> SparkSession:
+        return self.stream.sparkSession
+
+    def carrying(self, stream: DataFrame) -> Feed:
+        """The feed of a filtered or narrowed stream. Unlike in a handler, that reaches the scan."""
+        return replace(self, stream=stream)
+
+    def for_each_batch(self, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(handle).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def store_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Write rows to a table that is split by ``batch_id`` last, and return them as stored."""
-    if batch_id == 0 and any(partition[-1] > 0 for partition in table.partitions()):
-        raise ValueError(f"{table.name} holds another checkpoint's batches, which would be lost")
-    table.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    return table.read().where(F.col("batch_id") == batch_id)
+class BatchTable(Table):
+    """Rows by day and by the micro-batch that brought them."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
+        super().__init__(spark, name, layouts.by_batch(schema))
+
+    def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write one batch, over an earlier attempt at it, and return its rows as stored."""
+        if batch_id == 0 and any(stored > 0 for _, stored in self.partitions()):
+            raise ValueError(f"{self.name} holds another checkpoint's batches, which would be lost")
+        self.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return self.read().where(F.col("batch_id") == batch_id)
 
 
-def replay(stored: DataFrame, batches: int = 3) -> Feed:
-    """Deliver stored rows as a stream, unchanged and in about ``batches`` micro-batches.
+def replay(source: ParquetFolder, name: str, batches: int = 3) -> Feed:
+    """Deliver a stored table as a stream, unchanged and in about ``batches`` micro-batches.
 
-    This runs a streaming job over history, to fill its tables or to try it out.
+    This runs a streaming job over history, to fill its tables or to try it out. A batch is made of
+    whole files, so a table with too few is first copied into more.
     """
-    spark = stored.sparkSession
+    spark, stored, path = source.spark, source.read(name), source.path(name)
     folder = scratch_path(spark, "replay")
-    rows_per_file = math.ceil(stored.count() / batches)
-    stored.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/files")
-    files = len(spark.read.schema(stored.schema).parquet(f"{folder}/files").inputFiles())
-    reader = spark.readStream.schema(stored.schema)
-    reader = reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1))
-    return Feed(reader.parquet(f"{folder}/files"), f"{folder}/checkpoint")
+    if len(stored.inputFiles()) <= batches:
+        path = f"{folder}/files"
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(path)
+        stored = spark.read.schema(stored.schema).parquet(path)
+    files_per_batch = max(math.ceil(len(stored.inputFiles()) / batches), 1)
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+    return Feed(reader.parquet(path), f"{folder}/checkpoint")

@@ -18,7 +18,7 @@ from clickprep.operators.labeled_log import hours_of
 from clickprep.operators.labeling import LabelRules
 from clickprep.schemas import INSTANT, INT, LONG, TEXT, columns, extend
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed, store_batch
+from clickprep.streaming.batches import BatchTable, Feed
 
 _SLOT_HOUR = columns(stats_dttm=INT, stats_hh=INT, media_script_no=TEXT)
 _TRAFFIC_KEY = extend(_SLOT_HOUR, site_code=TEXT, adver_id=TEXT, pltfom_tp_code=TEXT)
@@ -31,14 +31,15 @@ def count_traffic(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> Streaming
     """Count views and clicks per hour, slot, campaign, advertiser and platform."""
 
     def count(batch: DataFrame) -> DataFrame:
-        timed = events.valid_events(batch, zone).select("*", *day_and_hour(F.col("hour")))
-        return timed.groupBy(_TRAFFIC_KEY.names).agg(*events.event_counts())
+        return batch.groupBy(_TRAFFIC_KEY.names).agg(*events.event_counts())
 
     def total(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("view_count", "click_count")]
         return counts.groupBy(_TRAFFIC_KEY.names).agg(*sums)
 
-    return _keep_counters(feed, table, HOURLY_TRAFFIC, HOURLY_TRAFFIC.schema, count, total)
+    timed = events.valid_events(feed.stream, zone).select("*", *day_and_hour(F.col("hour")))
+    traffic = feed.carrying(timed.select(*_TRAFFIC_KEY.names, "is_view"))
+    return _keep_counters(traffic, table, HOURLY_TRAFFIC, HOURLY_TRAFFIC.schema, count, total)
 
 
 def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> StreamingQuery:
@@ -55,11 +56,7 @@ def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules())
         return parts.groupBy(_SLOT_HOUR.names).agg(*merged)
 
     def count(batch: DataFrame) -> DataFrame:
-        per_second = (
-            events.extract_clicks(batch, rules.zone)
-            .groupBy(*day_and_hour(F.col("hour")), "media_script_no", "click_dttm")
-            .agg(F.count("*").alias("click_count"))
-        )
+        per_second = batch.groupBy(batch.columns).agg(F.count("*").alias("click_count"))
         times = F.array_repeat("click_dttm", F.least("click_count", F.lit(needed)).cast("int"))
         return merge(per_second.withColumn("earliest", times))
 
@@ -67,8 +64,11 @@ def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules())
         active = merge(counts).where(F.col("click_count") >= needed)
         return active.withColumn("active_since", F.get("earliest", needed - 1))
 
+    clicks = events.extract_clicks(feed.stream, rules.zone).select(
+        *day_and_hour(F.col("hour")), "media_script_no", "click_dttm"
+    )
     per_batch = extend(_SLOT_HOUR, click_count=LONG, earliest=ArrayType(INSTANT))
-    return _keep_counters(feed, table, ACTIVE_SLOTS, per_batch, count, total)
+    return _keep_counters(feed.carrying(clicks), table, ACTIVE_SLOTS, per_batch, count, total)
 
 
 def _keep_counters(
@@ -79,13 +79,11 @@ def _keep_counters(
     count: Callable[[DataFrame], DataFrame],
     total: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    spark = feed.stream.sparkSession
-    counters = Table(spark, table, layout)
-    by_batch = Layout(extend(per_batch, batch_id=LONG), ("stats_dttm", "batch_id"), ("stats_hh",))
-    batches = Table(spark, f"{table}_batches", by_batch)
+    counters = Table(feed.spark, table, layout)
+    batches = BatchTable(feed.spark, f"{table}_batches", per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = hours_of(store_batch(batches, count(batch), batch_id))
-        counters.replace(total(batches.read().where(stored_in(touched))))
+        if touched := hours_of(batches.store(count(batch), batch_id)):
+            counters.replace(total(batches.read().where(stored_in(touched))))
 
     return feed.for_each_batch(handle)

@@ -5,53 +5,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickprep.hours import DEFAULT_ZONE
 from clickprep.operators.events import extract_views, with_event_day
-from clickprep.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, columns
+from clickprep.schemas import DOUBLE, INSTANT, INT, TEXT, columns, extend
 from clickprep.sources import layouts
-from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed, store_batch
+from clickprep.streaming.batches import BatchTable, Feed
 from clickprep.streaming.dimensions import CurrentDimensions
 
-ENRICHED_VIEWS = Layout(
-    columns(
-        log_dttm=INSTANT,
-        media_script_no=TEXT,
-        site_code=TEXT,
-        adver_id=TEXT,
-        mediasite_no=TEXT,
-        media_cate_info=TEXT,
-        script_tp_code=TEXT,
-        width=INT,
-        height=INT,
-        size_ratio=DOUBLE,
-        ctgr_seq_1=TEXT,
-        ctgr_seq_2=TEXT,
-        ctgr_seq_3=TEXT,
-        stats_dttm=INT,
-        batch_id=LONG,
-    ),
-    partition_by=("stats_dttm", "batch_id"),
+_VIEW = columns(
+    log_dttm=INSTANT, media_script_no=TEXT, site_code=TEXT, adver_id=TEXT, stats_dttm=INT
+)
+ENRICHED_VIEW = extend(
+    _VIEW,
+    mediasite_no=TEXT,
+    media_cate_info=TEXT,
+    script_tp_code=TEXT,
+    width=INT,
+    height=INT,
+    size_ratio=DOUBLE,
+    ctgr_seq_1=TEXT,
+    ctgr_seq_2=TEXT,
+    ctgr_seq_3=TEXT,
 )
 
 
 def archive_events(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
     """Store every raw event exactly once, unchanged, under the day on which it happened."""
-    archive = Table(feed.stream.sparkSession, table, layouts.DELIVERED_LOG)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(archive, with_event_day(batch, zone), batch_id)
-
-    return feed.for_each_batch(handle)
+    archive = BatchTable(feed.spark, table, layouts.RAW_ARCHIVE.schema)
+    return feed.carrying(with_event_day(feed.stream, zone)).for_each_batch(archive.store)
 
 
 def enrich_views(
     feed: Feed, snapshot_database: str, table: str, zone: str = DEFAULT_ZONE
 ) -> StreamingQuery:
     """Append each view with its slot's and advertiser's attributes from the newest snapshots."""
-    spark = feed.stream.sparkSession
-    enriched = Table(spark, table, ENRICHED_VIEWS)
-    dimensions = CurrentDimensions(spark, snapshot_database)
+    enriched = BatchTable(feed.spark, table, ENRICHED_VIEW)
+    dimensions = CurrentDimensions(feed.spark, snapshot_database)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(enriched, dimensions.get().attach(extract_views(batch, zone)), batch_id)
+    def handle(views: DataFrame, batch_id: int) -> None:
+        enriched.store(dimensions.get().attach(views), batch_id)
 
-    return feed.for_each_batch(handle)
+    views = extract_views(feed.stream, zone).select(_VIEW.names)
+    return feed.carrying(views).for_each_batch(handle)

@@ -23,7 +23,7 @@ from clickprep.operators.labeling import (
 from clickprep.schemas import INSTANT, INT, TEXT, columns
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed, store_batch
+from clickprep.streaming.batches import BatchTable, Feed
 
 MATCHED_VIEWS = Layout(
     columns(
@@ -48,10 +48,11 @@ def keep_labeled(
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> StreamingQuery:
     """Keep the labeled table equal to what the batch job gives for the events received so far."""
-    labeled = Table(feed.stream.sparkSession, table, layouts.LABELED_LOG)
-    return _rebuild_changed_hours(
-        feed, labeled, rules, lambda log, hours: label_log(log, clock(), rules, hours)
-    )
+
+    def label(log: DataFrame, hours: set[Hour]) -> DataFrame:
+        return label_log(log, clock(), rules, hours)
+
+    return _rebuild_changed_hours(feed, Table(feed.spark, table, layouts.LABELED_LOG), rules, label)
 
 
 def keep_matched(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> StreamingQuery:
@@ -60,8 +61,8 @@ def keep_matched(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> St
     def match(log: DataFrame, hours: set[Hour]) -> DataFrame:
         return pair_views_with_clicks(log, rules, hours).select("*", *day_and_hour(F.col("hour")))
 
-    matched = Table(feed.stream.sparkSession, table, MATCHED_VIEWS)
-    return _rebuild_changed_hours(feed, matched, rules, match)
+    narrow = feed.carrying(feed.stream.select(*events.CORE_COLUMNS))
+    return _rebuild_changed_hours(narrow, Table(feed.spark, table, MATCHED_VIEWS), rules, match)
 
 
 def _rebuild_changed_hours(
@@ -70,12 +71,11 @@ def _rebuild_changed_hours(
     rules: LabelRules,
     build: Callable[[DataFrame, set[Hour]], DataFrame],
 ) -> StreamingQuery:
-    received = Table(target.spark, f"{target.name}_events", layouts.DELIVERED_LOG)
+    usable = events.with_event_day(feed.stream.where(events.is_usable()), rules.zone)
+    received = BatchTable(feed.spark, f"{target.name}_events", usable.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(events.is_valid_view() | events.is_valid_click())
-        stored = store_batch(received, events.with_event_day(usable, rules.zone), batch_id)
-        if changed := hours_changed_by(stored, rules):
+        if changed := hours_changed_by(received.store(batch, batch_id), rules):
             target.replace(build(received.read(), changed))
 
-    return feed.for_each_batch(handle)
+    return feed.carrying(usable).for_each_batch(handle)

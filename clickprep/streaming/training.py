@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickprep import schemas
 from clickprep.operators.labeled_log import hours_of
+from clickprep.operators.refinement import LOG_COLUMNS
 from clickprep.plans.training import Recipe, TrainingStore, build_hours
-from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed, store_batch
+from clickprep.streaming.batches import BatchTable, Feed
 from clickprep.streaming.dimensions import CurrentDimensions
 
-RECEIVED_ROWS = Layout(
-    schemas.extend(schemas.LABELED_LOG, batch_id=schemas.LONG),
-    partition_by=("stats_dttm", "batch_id"),
-    sort_by=("stats_hh",),
-)
-
 
 def keep_training_sets(
     feed: Feed, snapshot_database: str, table: str, recipe: Recipe = Recipe()
@@ -26,14 +19,13 @@ def keep_training_sets(
     The views received so far are kept in ``<table>_<version>_rows``, because a row that is too
     rare at first joins the set once enough like it have arrived.
     """
-    spark = feed.stream.sparkSession
-    store = TrainingStore(spark, table)
-    received = Table(spark, f"{table}_{recipe.version}_rows", RECEIVED_ROWS)
-    dimensions = CurrentDimensions(spark, snapshot_database)
+    targeted = feed.stream.where(F.col("advrts_tp_code") == recipe.targeting).select(*LOG_COLUMNS)
+    store = TrainingStore(feed.spark, table)
+    received = BatchTable(feed.spark, f"{table}_{recipe.version}_rows", targeted.schema)
+    dimensions = CurrentDimensions(feed.spark, snapshot_database)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        targeted = batch.where(F.col("advrts_tp_code") == recipe.targeting)
-        if touched := hours_of(store_batch(received, targeted, batch_id)):
+        if touched := hours_of(received.store(batch, batch_id)):
             build_hours(received.read(), dimensions.get(), store.name, recipe, touched)
 
-    return feed.for_each_batch(handle)
+    return feed.carrying(targeted).for_each_batch(handle)

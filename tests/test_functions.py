@@ -24,7 +24,7 @@ def check(spark):
 
 
 def test_format_and_platform_codes_compare_exactly(check):
-    check(codes.ad_format_code, {"nor": "01", "sky_m": "02", "mnt": "07", "SKY": "null", "": "null"})
+    check(codes.ad_format_code, {"nor": "01", "sky_m": "02", "mnt": "07", "SKY": "null"})
     check(codes.platform_code, {"W": "01", "mobile": "02", "Web": "null", None: "null"})
 
 

@@ -98,7 +98,8 @@ def test_archive_files_are_ordered_for_skipping(spark, database, source):
 def test_validation_keeps_rejects_whole_and_apart(spark, database):
     log = frame(spark, "ad_log", [view("10:00:00", ad_type=""), click("10:00:00", ad_type="")])
     stored = raw_log.validate_log(log, f"{database}.validated").read()
-    assert set(bag(stored, "outcome", "verdict")) == {("rejected", "no_targeting"), ("click", "valid")}
+    verdicts = set(bag(stored, "outcome", "verdict"))
+    assert verdicts == {("rejected", "no_targeting"), ("click", "valid")}
     assert bag(stored, *log.columns) == bag(log)
 
     mended = raw_log.validate_log(log.withColumn("ad_type", F.lit("AD")), f"{database}.validated")
@@ -167,7 +168,8 @@ def test_a_failed_dimension_fails_the_run_and_keeps_its_snapshot(spark, database
     (tmp_path / "advertiser_links.parquet").write_text("damaged")
     with pytest.raises(Exception, match="advertiser_links"):
         dimensions.refresh_snapshots(source, database, "2024030700", ["advertiser", "code"])
-    assert [table.partitions() for table in tables.values()] == [{("2024030623",)}, {("2024030700",)}]
+    assert tables["advertiser"].partitions() == {("2024030623",)}
+    assert tables["code"].partitions() == {("2024030700",)}
 
 
 def test_missing_snapshots_are_an_error_and_not_an_empty_dimension(spark, database):
@@ -199,8 +201,8 @@ def test_environments_are_counted_before_incomplete_rows_go(spark, attributes):
 def test_training_hours_can_be_resumed_and_rebuilt(spark, database, attributes):
     def build(times, version="v", **options):
         rows = frame(spark, "labeled_history", map(labeled, times))
-        recipe = Recipe(version, min_environment_rows=1)
-        store = training.build_days(rows, attributes, f"{database}.sets", DAY, DAY, recipe, **options)
+        table, recipe = f"{database}.sets", Recipe(version, min_environment_rows=1)
+        store = training.build_days(rows, attributes, table, DAY, DAY, recipe, **options)
         return bag(store.read(), "version", "stats_hh")
 
     build(["09:00:00"], version="other")

@@ -104,6 +104,14 @@ def test_a_robot_is_sampled_without_making_its_rows(spark):
     assert rows.random_sample.mean() == pytest.approx(0.5, abs=0.01)
 
 
+def test_a_key_with_many_click_times_is_paired_completely(spark):
+    times = [f"10:{second // 60:02d}:{second % 60:02d}" for second in range(300)]
+    events = [*map(click, times), *map(view, times[:3]), view(times[0]), view(times[0], ip="other")]
+    pairs = labeling.pair_views_with_clicks(frame(spark, "ad_log", events))
+    assert bag(pairs, "remote_ip", "click_yn") == {("10.0.0.1", 1): 1200, ("other", 0): 1}
+    assert set(bag(pairs.dropna(), "click_dttm").values()) == {4}
+
+
 def test_a_click_changes_its_hour_and_the_one_before(spark):
     delivery = frame(spark, "ad_log", [click("00:10:00"), view("05:00:00"), click("09:00:00", "")])
     assert labeling.hours_changed_by(delivery) == {(20240304, 23), (DAY, 0), (DAY, 5)}

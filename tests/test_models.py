@@ -162,9 +162,11 @@ def test_resampling_never_reaches_the_held_out_days(spark, tables, sample):
     _, y, days = sample
     later = days > LAST_TRAINING_DAY
     rows = {row[:2]: row for row in queries.resampling_effect(spark, tables).collect()}
-    plain, oversampled, cleaned = (rows[name, False] for name in ("plain", "oversampled", "cleaned"))
-    assert {(r.test_rows, r.test_positives) for r in rows.values()} == {(later.sum(), y[later].sum())}
-    assert (~later).sum() == plain.train_rows < oversampled.train_rows > cleaned.train_rows
+    tested_on = {(row.test_rows, row.test_positives) for row in rows.values()}
+    assert tested_on == {(later.sum(), y[later].sum())}
+    plain, oversampled = rows["plain", False], rows["oversampled", False]
+    assert (~later).sum() == plain.train_rows < oversampled.train_rows
+    assert rows["cleaned", False].train_rows < oversampled.train_rows
     assert oversampled.mean_probability > plain.mean_probability
     assert oversampled.mean_probability > rows["oversampled", True].mean_probability
 

@@ -117,7 +117,8 @@ def results(request, spark, folders):
     def run(query, inputs):
         return query(spark, folders[inputs]).drop(*DRAWN_COLUMNS.get(query, [])).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(5)
     yield {(case["query"], case["inputs"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

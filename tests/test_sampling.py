@@ -12,6 +12,7 @@ from clickprep.operators.enrichment import enriched_extract
 from clickprep.operators.running import totals_before
 from clickprep.queries import sampling as queries
 from clickprep.schemas import INT, LONG, TEXT, columns
+from clickprep.session import materialize
 from clickprep.sources.inputs import read_input
 from tests.support import DAY, bag, frame, labeled
 
@@ -67,8 +68,9 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(history):
 def test_copies_are_drawn_separately_and_as_often_as_single_rows(spark):
     # Three equally heavy kinds: single rows, rows with 20 copies, and one row with all its copies.
     copies = F.when(F.col("id") < 100_000, 1).when(F.col("id") < 105_000, 20).otherwise(100_000)
-    counted = spark.range(105_001).select(F.xxhash64("id").alias("row_hash"), copies.alias("copies"))
-    drawn = sampling.draw_copies(counted, 30_000, [], seed=3).toPandas()
+    counted = spark.range(105_001).select(F.lit(0), F.xxhash64("id"), copies)
+    counted = materialize(counted.toDF("group", "row_hash", "copies"))
+    drawn = sampling.draw_copies(counted, 30_000, "group", seed=3).toPandas()
 
     assert len(drawn) == 30_000 and not drawn.duplicated().any()
     assert drawn.groupby("copies").size().tolist() == pytest.approx([10_000] * 3, abs=320)
@@ -107,8 +109,8 @@ def test_a_key_sample_takes_whole_keys_and_grows_with_the_fraction(spark, tables
 def test_bands_exclude_both_ends_and_may_overlap(spark):
     keys = [None, 0.25, 0.375, 0.5, 0.625]
     rows = frame(spark, "labeled_history", [labeled(random_sample=key) for key in keys])
-    banded = sampling.sample_bands(rows, [0.25, 0.3], width=0.25)
-    assert set(bag(banded, "band_start", "random_sample")) == {(0.25, 0.375), (0.3, 0.375), (0.3, 0.5)}
+    banded = bag(sampling.sample_bands(rows, [0.25, 0.3], 0.25), "band_start", "random_sample")
+    assert set(banded) == {(0.25, 0.375), (0.3, 0.375), (0.3, 0.5)}
 
 
 def test_weekday_quotas_are_equal_and_shortfalls_stay(spark):
@@ -154,5 +156,6 @@ def test_a_capped_extract_is_uniform_over_the_joined_rows(extract):
 
 
 def test_attribute_groups_can_be_switched_off(spark, tables):
-    bare = queries.enriched_log(spark, tables, size=50, advertisers=False, media=False, products=False)
+    switched_off = dict.fromkeys(["advertisers", "media", "products"], False)
+    bare = queries.enriched_log(spark, tables, size=50, **switched_off)
     assert bare.columns[-1] == "click_yn" and bare.count() == 50

@@ -53,7 +53,8 @@ def test_a_database_table_is_read_whole_however_it_is_sliced(spark, products):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     login = {"user": "reader", "password": "made-up"}
     stored = frame(spark, "shop_products", products)
-    stored.toDF(*map(str.upper, stored.columns)).coalesce(1).write.jdbc(url, "goods", properties=login)
+    in_capitals = stored.toDF(*map(str.upper, stored.columns))
+    in_capitals.coalesce(1).write.jdbc(url, "goods", properties=login)
 
     for slice_by in ({}, {"shop_products": "price"}):
         database = JdbcDatabase(spark, url, login, {"shop_products": "goods"}, slice_by, slices=3)

@@ -62,8 +62,9 @@ def test_awkward_partition_values_survive(table, rows):
 
 def test_a_failed_write_changes_nothing(table, rows):
     before = bag(table.read()), table.partitions()
+    half_good = failing(rows((1, "01", 0), (3, "01", 1)).repartition(2))
     with pytest.raises(Exception, match="boom"):
-        table.replace(failing(rows((1, "01", 0), (3, "01", 1)).repartition(2)), scope=lambda _: True)
+        table.replace(half_good, scope=lambda _: True)
     assert (bag(table.read()), table.partitions()) == before
 
 
@@ -74,7 +75,7 @@ def test_rows_of_the_wrong_type_are_refused(table, rows):
 
 def test_a_table_that_an_overwrite_would_empty_is_refused(spark, database):
     name = f"{database}.foreign_table"
-    spark.sql(f"CREATE TABLE {name} (value INT) USING parquet PARTITIONED BY (day INT, code STRING)")
+    frame(spark, LAYOUT.schema, []).write.partitionBy(*LAYOUT.partition_by).saveAsTable(name)
     with pytest.raises(ValueError, match="dynamic"):
         Table(spark, name, LAYOUT)
 
