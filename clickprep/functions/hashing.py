@@ -12,25 +12,22 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
-# Hex digits of an MD5 digest that are folded in at once. Eleven digits are 44 bits, which leaves
-# room in a long for a remainder of up to 19 bits.
-_DIGEST_PIECES = (10, 11, 11)
-_MAX_BUCKETS = 1 << 19
-
 
 def md5_bucket(text: Column, buckets: int) -> Column:
     """The MD5 digest of the UTF-8 text, as an unsigned 128-bit integer, modulo ``buckets``.
 
     An ad server can compute the same bucket in any language, which Spark's own hashes don't allow.
     """
-    if not 0 < buckets <= _MAX_BUCKETS:
-        raise ValueError(f"buckets must lie between 1 and {_MAX_BUCKETS}, not {buckets}")
-    digest, remainder, position = F.md5(text), F.lit(0).cast("long"), 1
-    for digits in _DIGEST_PIECES:
-        piece = F.conv(F.substring(digest, position, digits), 16, 10).cast("long")
-        remainder = (F.shiftleft(remainder, 4 * digits) + piece) % buckets
-        position += digits
-    return remainder.cast("int")
+    if not 0 < buckets < 2**31:
+        raise ValueError(f"buckets must be a positive 32-bit integer, not {buckets}")
+    carry = 2**64 % buckets
+
+    def half(position: int) -> Column:
+        """Sixteen hex digits. Read as a signed long, a negative value is 2**64 too small."""
+        signed = F.conv(F.substring(F.md5(text), position, 16), 16, -10).cast("long")
+        return F.pmod(signed + F.shiftright(signed, 63).bitwiseAND(carry), buckets)
+
+    return ((half(1) * carry + half(17)) % buckets).cast("int")
 
 
 def fingerprint(names: Iterable[str], salt: int = 0) -> Column:

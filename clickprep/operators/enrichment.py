@@ -1,19 +1,13 @@
-"""Add dimension attributes to views."""
+"""Add slot and advertiser attributes to views."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from clickprep.functions.hashing import DEFAULT_SEED
-from clickprep.operators.copies import COPIES, COPY, ROW_HASH, collapse, repeat
 from clickprep.operators.joins import lookup
-from clickprep.operators.running import totals_before
-from clickprep.operators.sampling import draw_rows
-from clickprep.session import materialize, side_by_side
+from clickprep.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -33,77 +27,3 @@ class Dimensions:
     def attach(self, views: DataFrame) -> DataFrame:
         """Views of an unknown slot or advertiser vanish; a repeated slot multiplies its views."""
         return views.join(self.slots, "media_script_no").join(self.advertisers, "adver_id")
-
-
-@dataclass(frozen=True)
-class _Attributes:
-    """One optional group of attributes, and how it is joined to the log."""
-
-    name: str
-    rows: DataFrame
-    keys: list[str]
-    how: str
-
-    @property
-    def matches(self) -> Column:
-        """How many rows a log row becomes, once it is joined with :meth:`match_counts`."""
-        return F.coalesce(F.col(self.name), F.lit(1))
-
-    def match_counts(self) -> DataFrame:
-        return lookup(self.rows.groupBy(self.keys).agg(F.count("*").alias(self.name)))
-
-    def numbered_for(self, log: DataFrame) -> DataFrame:
-        """The rows that ``log`` refers to, numbered from 0 within each key as ``choice``."""
-        wanted = self.rows.join(lookup(log.select(self.keys).distinct()), self.keys, "left_semi")
-        stretch = F.shiftright(ROW_HASH, 52)
-        counted = materialize(collapse(wanted))
-        placed = totals_before(counted, self.keys, [stretch], [ROW_HASH], F.col(COPIES), "before")
-        choice = (F.col("before") + F.col(COPY)).alias("choice")
-        return repeat(placed).select(*self.rows.columns, choice)
-
-
-def enriched_extract(
-    labeled: DataFrame,
-    first_day: int,
-    last_day: int,
-    advertisers: DataFrame | None = None,
-    geometry: DataFrame | None = None,
-    products: DataFrame | None = None,
-    size: int = 1_000_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """A range of days with the attributes of each dimension that is given.
-
-    A view needs its advertiser and its slot, but stays without a product. If the joins give more
-    than ``size`` rows, a uniform sample of exactly that many is returned. The sample is drawn
-    before the joins, from match counts alone, so attributes are fetched only for the kept rows.
-    """
-    offered = [
-        _Attributes("advertiser_matches", advertisers, ["adver_id"], "inner"),
-        _Attributes("slot_matches", geometry, ["media_script_no"], "inner"),
-        _Attributes("product_matches", products, ["adver_id", "pcode"], "left"),
-    ]
-    given = [group for group in offered if group.rows is not None]
-    spark = labeled.sparkSession
-    stored = side_by_side(spark, lookup, [group.rows for group in given])
-    groups = [replace(group, rows=rows) for group, rows in zip(given, stored)]
-    added = [name for group in groups for name in group.rows.columns if name not in group.keys]
-
-    rows = weighted = labeled.where(F.col("stats_dttm").between(first_day, last_day))
-    for group, counts in zip(groups, side_by_side(spark, _Attributes.match_counts, groups)):
-        weighted = weighted.join(counts, group.keys, group.how)
-    combinations = math.prod((group.matches for group in groups), start=F.lit(1))
-
-    if (weighted.agg(F.sum(combinations)).first()[0] or 0) <= size:
-        for group in groups:
-            rows = rows.join(group.rows, group.keys, group.how)
-    else:
-        # The number of a drawn copy, read digit by digit, tells which match of each group it is.
-        rows = drawn = materialize(draw_rows(weighted, size, [], seed, weight=combinations))
-        fetched = side_by_side(spark, lambda group: group.numbered_for(drawn), groups)
-        for group, numbered in zip(groups, fetched):
-            digit = F.col(COPY) % group.matches
-            rest = F.call_function("div", F.col(COPY), group.matches)
-            rows = rows.withColumns({"choice": digit, COPY: rest})
-            rows = rows.join(numbered, [*group.keys, "choice"], group.how)
-    return rows.select(*labeled.columns, *added)

@@ -28,9 +28,17 @@ def lookup(frame: DataFrame) -> DataFrame:
 def measured_lookup(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`lookup`, and also evaluate aggregates during the same pass."""
     stored, measured = materialize_measured(frame, _bytes=F.sum(_row_bytes(frame)), **measures)
+    return _hinted(stored, measured.pop("_bytes")), measured
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Like :func:`lookup`, for a frame that is materialized already."""
+    return _hinted(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0])
+
+
+def _hinted(frame: DataFrame, size: int | None) -> DataFrame:
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    small = (measured.pop("_bytes") or 0) <= limit
-    return (F.broadcast(stored) if small else stored), measured
+    return F.broadcast(frame) if (size or 0) <= limit else frame
 
 
 def _row_bytes(frame: DataFrame) -> Column:

@@ -34,13 +34,13 @@ POINT = [SET, "point_id"]
 Choice = tuple[int, ...]
 
 # Vectors aimed at per bin, and the most queries or candidates aimed at per tile.
-BIN_POINTS = 256
-TILE_POINTS = 2048
+BIN_POINTS = 512
+TILE_POINTS = 4096
 
 # Filing a vector once costs about as much as this many comparisons, and one more pass about as
 # much as this many. Together they tell when comparing with the whole set is the cheaper way.
-FILING_COST = 500
-PASS_COST = 100_000_000
+FILING_COST = 2_000
+PASS_COST = 200_000_000
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -62,7 +62,6 @@ def telling_blocks(layout: FeatureLayout, groups: Sequence[str]) -> list[range]:
 
 def nearest_neighbors(
     points: DataFrame,
-    layout: FeatureLayout,
     blocks: Sequence[range],
     k: int,
     keep_rivals: bool = False,
@@ -75,7 +74,7 @@ def nearest_neighbors(
     that ties with the ``k``-th is returned too. ``only_for`` limits whose neighbors are wanted;
     every point can still be one.
     """
-    search = TileSearch(layout.size, len(layout.numeric), k, keep_rivals)
+    search = TileSearch(k, keep_rivals)
     state = points.select(
         *POINT,
         "label",
@@ -124,10 +123,8 @@ def _describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
     """
 
     def entries(block: range) -> Column:
-        return F.filter(
-            F.arrays_zip("positions", "values"),
-            lambda e: e["positions"].between(block[0], block[-1]) & (e["values"] != 0),
-        )
+        inside = f"e.positions >= {block.start} AND e.positions < {block.stop}"
+        return F.expr(f"filter(entries, e -> {inside} AND e.values <> 0)")
 
     def support(held: Column, block: range) -> Column:
         return F.when(F.size(held) > 0, held["positions"]).otherwise(F.lit([-block.stop]))
@@ -137,7 +134,9 @@ def _describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
 
     named = {f"support_{number}": block for number, block in enumerate(blocks)}
     described, measured = materialize_measured(
-        state.withColumns({name: entries(block) for name, block in named.items()})
+        state.withColumn("entries", F.arrays_zip("positions", "values"))
+        .withColumns({name: entries(block) for name, block in named.items()})
+        .drop("entries")
         .withColumn("squares", F.sort_array(F.array(*[square(F.col(name)) for name in named])))
         .withColumns({name: support(F.col(name), block) for name, block in named.items()}),
         smallest=F.min(F.col("squares")[0]),

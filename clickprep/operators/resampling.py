@@ -1,12 +1,15 @@
 """Rebalance training sets with SMOTE (Chawla et al., 2002) and Tomek links (Tomek, 1976).
 
 A set is one group of rows, by default an hour. Equal vectors are searched once, with their count.
+``features`` may be given as vectors or as arrays, and is returned as vectors.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickprep import schemas
 from clickprep.functions import vectors
@@ -35,7 +38,7 @@ def oversample(
     nearest such rows (``neighbor``). The rows serve as base equally often, within one. A set with
     fewer than two rows of the rarer label stays as it is.
     """
-    rows = materialize(identify(training.to(schemas.TRAINING_SET), groups))
+    rows = materialize(identify(_as_vectors(training).to(schemas.TRAINING_SET), groups))
     ones, zeros = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     shortfalls = rows.groupBy(SET).agg(
         (ones < zeros).cast("int").alias("label"),
@@ -83,9 +86,9 @@ def remove_tomek_links(
     Tied pairs are all links. A repeated row has a neighbor at distance 0, so it is linked only if
     the other label occurs at that distance too. The set may be oversampled.
     """
-    rows = materialize(identify(training, groups))
+    rows = materialize(identify(_as_vectors(training), groups))
     points = materialize(rows.groupBy(*POINT, "features", "label").agg(F.count("*").alias(COPIES)))
-    nearest = nearest_neighbors(points, layout, telling_blocks(layout, groups), 1, keep_rivals=True)
+    nearest = nearest_neighbors(points, telling_blocks(layout, groups), 1, keep_rivals=True)
     pair = F.array(F.least("point_id", "neighbor_id"), F.greatest("point_id", "neighbor_id"))
     linked = (
         nearest.join(points.drop("features"), POINT)
@@ -103,14 +106,14 @@ def positive_neighbors(
     training: DataFrame, layout: FeatureLayout = STANDARD_LAYOUT, k: int = NEIGHBORS
 ) -> DataFrame:
     """The ``k`` nearest other clicked vectors of each distinct clicked vector, over all hours."""
-    clicked = training.where(F.col("label") == 1).select("features", "label").distinct()
-    named = identify(clicked, []).withColumn("signature", layout.signature(F.col("features")))
-    points = materialize(named)
+    clicked = _as_vectors(training).where(F.col("label") == 1).select("features", "label")
+    distinct = identify(clicked.distinct(), [])
+    points = materialize(distinct.withColumn("signature", layout.signature(F.col("features"))))
     own = points.select(*POINT, "signature")
     other = own.toDF(SET, "neighbor_id", "neighbor")
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("distance", "neighbor_id"))
     return (
-        nearest_neighbors(points, layout, telling_blocks(layout, []), k)
+        nearest_neighbors(points, telling_blocks(layout, []), k)
         .withColumn("neighbor_rank", rank)
         .join(own, POINT)
         .join(other, [SET, "neighbor_id"])
@@ -118,6 +121,12 @@ def positive_neighbors(
     )
 
 
+def _as_vectors(training: DataFrame) -> DataFrame:
+    if isinstance(training.schema["features"].dataType, ArrayType):
+        return training.withColumn("features", array_to_vector("features"))
+    return training
+
+
 def _endpoint(vector: Column, layout: FeatureLayout) -> Column:
     return F.struct(
         vectors.stored_positions(vector).alias("positions"),
@@ -138,7 +147,7 @@ def _with_partners(
     others = points.select(SET, F.col("point_id").alias("neighbor_id"), COPIES, "self")
     near = F.struct("distance", "neighbor_id", times(F.col("self"), F.col(COPIES)).alias("rows"))
     nearby = (
-        nearest_neighbors(points, layout, blocks, k, only_for=F.col(COPIES) <= k)
+        nearest_neighbors(points, blocks, k, only_for=F.col(COPIES) <= k)
         .join(others, [SET, "neighbor_id"])
         .groupBy(POINT)
         .agg(F.flatten(F.sort_array(F.collect_list(near))["rows"]).alias("nearby"))

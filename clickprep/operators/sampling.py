@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from clickprep.functions.addresses import clean_ip
 from clickprep.functions.codes import BANNER_FORMAT
 from clickprep.functions.hashing import DEFAULT_SEED, fingerprint, uniform, uniform_float
-from clickprep.functions.local_time import iso_weekday
-from clickprep.hours import HOUR_COLUMNS
+from clickprep.functions.local_time import iso_weekday, local_day
+from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS
 from clickprep.operators.copies import COPIES, COPY, ROW_HASH, collapse, repeat
-from clickprep.operators.joins import lookup, measured_lookup
+from clickprep.operators.joins import broadcast_if_small, measured_lookup
 from clickprep.session import materialize
 
 BAND_WIDTH = 0.05
@@ -80,6 +80,7 @@ def sample_by_weekday(
     size: int = 10_000,
     band_starts: Sequence[float] | None = None,
     minute_share: float = 0.1,
+    zone: str = DEFAULT_ZONE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Banner views with a quota of ``size // 7`` per ``weekday``. Shortfalls are not made up.
@@ -97,7 +98,7 @@ def sample_by_weekday(
         labeled.where(F.col("stats_dttm").between(first_day, last_day))
         .where(F.col("advrts_prdt_code") == BANNER_FORMAT)
         .where(F.col("stats_minute") < round(60 * minute_share))
-        .select(iso_weekday(F.col("stats_dttm")).alias("weekday"), "*")
+        .select(iso_weekday(local_day(F.col("log_dttm"), zone)).alias("weekday"), "*")
         .where(in_band(F.element_at(F.lit(list(band_starts)), F.col("weekday"))))
     )
     if targeting != ANY_TARGETING:
@@ -120,9 +121,10 @@ def draw_rows(
     copies = F.count("*") if weight is None else F.sum(weight)
     per_row = hashed.groupBy(fingerprint(groups).alias("_group"), *identity)
     counted = materialize(per_row.agg(copies.alias(COPIES)))
-    drawn = lookup(draw_copies(counted, size, "_group", seed).select(*identity, COPY))
-    fetched = hashed.join(drawn.select(identity), identity, "left_semi").distinct()
-    return fetched.join(drawn, identity).select(*rows.columns, ROW_HASH, COPY)
+    drawn = materialize(draw_copies(counted, size, "_group", seed).select(*identity, COPY))
+    wanted = broadcast_if_small(drawn.select(ROW_HASH))
+    fetched = hashed.join(wanted, ROW_HASH, "left_semi").distinct()
+    return fetched.join(broadcast_if_small(drawn), identity).select(*rows.columns, ROW_HASH, COPY)
 
 
 def draw_copies(counted: DataFrame, size: int, group: str, seed: int) -> DataFrame:

@@ -1,7 +1,6 @@
 """The NumPy step of the neighbor search: compare the bounded set of vectors in one tile."""
 
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,8 @@ EDGES = "set_id long, point_id long, reach double, neighbor_id long, distance do
 # Squared distances that agree to this many decimals are tied.
 _TIE_DECIMALS = 9
 
-# Queries compared at once; small enough for the distances to stay in the processor's cache.
-_BATCH = 64
+# Rows handled at once; few enough for their results to stay in the processor's cache.
+_BATCH = 256
 
 # Executors get this module with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,10 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class TileSearch:
-    """A search among vectors of ``size`` positions, of which the last ``numeric`` may be large."""
+    """Find the ``k`` nearest, and with ``keep_rivals`` those of the other label that tie."""
 
-    size: int
-    numeric: int
     k: int
     keep_rivals: bool
 
@@ -36,58 +33,74 @@ class TileSearch:
         distinct = np.unique(ids, return_index=True)[1]
         queries = distinct[tile["is_query"].to_numpy()[distinct]]
         candidates = distinct[tile["is_candidate"].to_numpy()[distinct]]
+
+        vectors = _dense(tile)
+        point, other = _shortlist(vectors, queries, candidates, self.k)
+        distance = _squared_distances(vectors, point, other)
         if self.keep_rivals:
             # A point exactly at the reach may tie with one that was never met.
-            reach = reach - 2 * 10.0**-_TIE_DECIMALS
-
-        found = [(queries[:0], candidates[:0], reach[:0])]
-        for batch, distances in self._distances(tile, queries, candidates):
-            rows, columns = self._nearest(distances, labels[batch], labels[candidates])
-            nearest = np.maximum(distances[rows, columns], 0)
-            wanted = np.isfinite(nearest) & (nearest <= reach[batch[rows]])
-            found.append((batch[rows[wanted]], candidates[columns[wanted]], nearest[wanted]))
-
-        point, neighbor, distance = map(np.concatenate, zip(*found))
-        edges = tile.select(["set_id", "point_id", "reach"]).take(point)
-        edges = edges.append_column("neighbor_id", [ids[neighbor]])
-        return edges.append_column("distance", [distance])
-
-    def _distances(
-        self, tile: pa.Table, queries: np.ndarray, candidates: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of queries with their squared distances to the candidates; infinite to itself."""
-        if len(candidates) == 0:
-            return
-        positions = tile["positions"].combine_chunks()
-        stored = pc.list_parent_indices(positions).to_numpy(), positions.flatten().to_numpy()
-        vectors = np.zeros((len(tile), self.size))
-        vectors[stored] = pc.list_flatten(tile["values"]).to_numpy()
-
-        categories, numbers = np.hsplit(vectors, [self.size - self.numeric])
-        norms = np.einsum("ij,ij->i", categories, categories)
-        categories = categories[:, categories.any(axis=0)]
-        candidate_categories = -2 * categories[candidates].T
-        for start in range(0, len(queries), _BATCH):
-            batch = queries[start : start + _BATCH]
-            distances = categories[batch] @ candidate_categories
-            distances += norms[batch, None]
-            distances += norms[candidates]
-            # Expanding the square would lose the small differences between large numbers.
-            for column in numbers.T:
-                distances += np.square(column[batch, None] - column[candidates])
-            distances[batch[:, None] == candidates] = np.inf
-            yield batch, distances.round(_TIE_DECIMALS) if self.keep_rivals else distances
-
-    def _nearest(
-        self, distances: np.ndarray, row_labels: np.ndarray, column_labels: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Row and column numbers of each row's least distances, and of the rivals that tie."""
-        k = min(self.k, distances.shape[1])
-        rows = np.arange(len(distances))[:, None]
-        columns = np.argpartition(distances, k - 1, axis=1)[:, :k]
-        if not self.keep_rivals:
-            return np.repeat(rows, k), columns.ravel()
-        kth = distances[rows, columns[:, -1:]]
-        kept = (distances <= kth) & (row_labels[:, None] != column_labels)
-        kept[rows, columns] = True
-        return np.nonzero(kept)
+            distance, reach = distance.round(_TIE_DECIMALS), reach - 2 * 10.0**-_TIE_DECIMALS
+
+        order = np.lexsort((distance, point))
+        point, other, distance = point[order], other[order], distance[order]
+        places = np.arange(len(point))
+        up_to_kth = np.minimum(places, np.searchsorted(point, point) + self.k - 1)
+        kept = places == up_to_kth
+        if self.keep_rivals:
+            kept |= (distance == distance[up_to_kth]) & (labels[point] != labels[other])
+        kept &= distance <= reach[point]
+
+        edges = tile.select(["set_id", "point_id", "reach"]).take(point[kept])
+        edges = edges.append_column("neighbor_id", [ids[other[kept]]])
+        return edges.append_column("distance", [distance[kept]])
+
+
+def _dense(tile: pa.Table) -> np.ndarray:
+    """The tile's vectors as a matrix over the positions that any of them uses."""
+    stored = tile["positions"].combine_chunks()
+    positions = stored.flatten().to_numpy()
+    column_of = np.cumsum(np.bincount(positions, minlength=1) > 0) - 1
+    vectors = np.zeros((len(tile), column_of[-1] + 1))
+    rows = pc.list_parent_indices(stored).to_numpy()
+    vectors[rows, column_of[positions]] = pc.list_flatten(tile["values"]).to_numpy()
+    return vectors
+
+
+def _shortlist(
+    vectors: np.ndarray, queries: np.ndarray, candidates: np.ndarray, k: int
+) -> np.ndarray:
+    """The pairs of a query and another candidate that may be among its ``k`` nearest.
+
+    A single-precision matrix product gives every distance quickly, with an error that the two
+    squared lengths bound. A pair is ruled out only if it is too far even allowing for that error.
+    """
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    terms = np.count_nonzero(vectors, axis=1).max() + 8
+    error = (terms * np.finfo(np.float32).eps * squares).astype(np.float32)
+    # The product leaves out the query's own squared length, which doesn't change its ranking.
+    left = np.column_stack([vectors, np.ones(len(vectors))]).astype(np.float32)
+    right = np.column_stack([-2 * vectors, squares + error])[candidates].astype(np.float32)
+
+    pairs = [np.empty((2, 0), dtype=int)]
+    for start in range(0, len(queries) if len(candidates) else 0, _BATCH):
+        batch = queries[start : start + _BATCH]
+        bound = left[batch] @ right.T
+        _, own_rows, own_columns = np.intersect1d(batch, candidates, True, return_indices=True)
+        bound[own_rows, own_columns] = np.inf
+        place = min(k, len(candidates)) - 1
+        kth_at_most = np.partition(bound, place)[:, place] if place else bound.min(axis=1)
+        bound -= 2 * error[candidates]
+        possible = np.flatnonzero(bound <= (kth_at_most + 2 * error[batch])[:, None])
+        rows, columns = np.divmod(possible, len(candidates))
+        pairs.append([batch[rows], candidates[columns]])
+    pairs = np.hstack(pairs)
+    return pairs[:, pairs[0] != pairs[1]]
+
+
+def _squared_distances(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    distances = np.empty(len(first))
+    for start in range(0, len(first), _BATCH):
+        batch = slice(start, start + _BATCH)
+        differences = vectors[first[batch]] - vectors[second[batch]]
+        distances[batch] = np.einsum("ij,ij->i", differences, differences)
+    return distances

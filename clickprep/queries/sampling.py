@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.operators import sampling
-from clickprep.operators.enrichment import enriched_extract
+from clickprep.operators.extract import enriched_extract
 from clickprep.plans.dimensions import DIMENSIONS, live_geometry
 from clickprep.queries.defaults import HISTORY_DAYS
 from clickprep.session import side_by_side

@@ -1,11 +1,15 @@
 """Replay a stored log through each streaming job, and return the table that the job kept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickprep.hours import HOUR_COLUMNS
+from clickprep.operators.events import CORE_COLUMNS
 from clickprep.operators.labeled_log import label_counts
+from clickprep.operators.refinement import LOG_COLUMNS
 from clickprep.plans.training import TRAINING_TABLE
 from clickprep.queries.defaults import RUN_TIME
 from clickprep.queries.training import database_with_snapshots, example_columns
@@ -40,29 +44,29 @@ def stream_labeled_hours(spark: SparkSession, folder: str) -> DataFrame:
 def stream_label_views(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed view with each click of the same or the next hour, or as a negative."""
     table = scratch_table(spark, "matched_views")
-    job = labeling.keep_matched(_event_feed(spark, folder), table)
+    job = labeling.keep_matched(_event_feed(spark, folder, CORE_COLUMNS), table)
     return _result(spark, job, table).drop(*HOUR_COLUMNS)
 
 
 def stream_active_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The slots that became active in each hour of the stream, and when."""
     table = scratch_table(spark, "active_slots")
-    job = counters.track_active_slots(_event_feed(spark, folder), table)
-    return _result(spark, job, table)
+    job = counters.track_active_slots(_event_feed(spark, folder, CORE_COLUMNS), table)
+    return _result(spark, job, table).select(counters.ACTIVE_SLOTS.schema.names)
 
 
 def stream_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly view and click counters, kept from the event stream."""
     table = scratch_table(spark, "hourly_traffic")
-    job = counters.count_traffic(_event_feed(spark, folder), table)
-    return _result(spark, job, table)
+    job = counters.count_traffic(_event_feed(spark, folder, CORE_COLUMNS), table)
+    return _result(spark, job, table).select(counters.HOURLY_TRAFFIC.schema.names)
 
 
 def stream_enrich_views(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed views with their slot's and advertiser's attributes."""
     database = database_with_snapshots(spark, folder)
     table = f"{database}.enriched_views"
-    job = events.enrich_views(_event_feed(spark, folder), database, table)
+    job = events.enrich_views(_event_feed(spark, folder, CORE_COLUMNS), database, table)
     return _result(spark, job, table).drop("stats_dttm", "batch_id")
 
 
@@ -70,13 +74,13 @@ def stream_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly training sets, kept from a stream of labeled views."""
     database = database_with_snapshots(spark, folder)
     table = f"{database}.{TRAINING_TABLE}"
-    feed = replay(ParquetFolder(spark, folder), "labeled_history")
+    feed = replay(ParquetFolder(spark, folder), "labeled_history", LOG_COLUMNS)
     job = training.keep_training_sets(feed, database, table)
     return _result(spark, job, table).select(example_columns())
 
 
-def _event_feed(spark: SparkSession, folder: str) -> Feed:
-    return replay(ParquetFolder(spark, folder), "ad_log")
+def _event_feed(spark: SparkSession, folder: str, columns: Sequence[str] = ("*",)) -> Feed:
+    return replay(ParquetFolder(spark, folder), "ad_log", columns)
 
 
 def _result(spark: SparkSession, job: StreamingQuery, table: str) -> DataFrame:

@@ -42,6 +42,8 @@ def planned_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Few bytes can mean much work, such as a small batch that touches many hours.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Encoding fuses into a method longer than the JVM compiles. Unfused, it is 3x faster.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +57,15 @@ class BatchTable(Table):
         return self.read().where(F.col("batch_id") == batch_id)
 
 
-def replay(source: ParquetFolder, name: str, batches: int = 3) -> Feed:
-    """Deliver a stored table as a stream, unchanged and in about ``batches`` micro-batches.
+def replay(
+    source: ParquetFolder, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> Feed:
+    """Deliver every row of a stored table as a stream, in about ``batches`` micro-batches.
 
     This runs a streaming job over history, to fill its tables or to try it out. A batch is made of
     whole files, so a table with too few is first copied into more.
     """
-    spark, stored, path = source.spark, source.read(name), source.path(name)
+    spark, stored, path = source.spark, source.read(name).select(*columns), source.path(name)
     folder = scratch_path(spark, "replay")
     if len(stored.inputFiles()) <= batches:
         path = f"{folder}/files"

@@ -1,10 +1,12 @@
 """Streaming jobs that handle each event on its own: archiving and enrichment."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickprep.functions.local_time import day_of_hour
 from clickprep.hours import DEFAULT_ZONE
-from clickprep.operators.events import extract_views, with_event_day
+from clickprep.operators.events import valid_events, with_event_day
 from clickprep.schemas import DOUBLE, INSTANT, INT, TEXT, columns, extend
 from clickprep.sources import layouts
 from clickprep.streaming.batches import BatchTable, Feed
@@ -43,5 +45,6 @@ def enrich_views(
     def handle(views: DataFrame, batch_id: int) -> None:
         enriched.store(dimensions.get().attach(views), batch_id)
 
-    views = extract_views(feed.stream, zone).select(_VIEW.names)
+    usable = valid_events(feed.stream, zone).where("is_view")
+    views = usable.withColumn("stats_dttm", day_of_hour(F.col("hour"))).select(_VIEW.names)
     return feed.carrying(views).for_each_batch(handle)

@@ -110,7 +110,7 @@ def test_calendar_features(check):
     check(local_time.minute_bin, {0: 0, 8: 0, 9: 1, 48: 4, 49: 5, 58: 5, 59: None}, INT)
 
 
-@pytest.mark.parametrize("buckets", [1, 15, 100, 2**19])
+@pytest.mark.parametrize("buckets", [1, 15, 100, 2**19, 2**31 - 1])
 def test_md5_buckets_use_the_whole_digest(check, buckets):
     texts = ["", "01", " 01", "한글", *map(str, range(300))]
     digests = {text: int.from_bytes(hashlib.md5(text.encode()).digest()) for text in texts}

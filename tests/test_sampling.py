@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickprep.operators import sampling
 from clickprep.operators.copies import collapse, repeat
-from clickprep.operators.enrichment import enriched_extract
+from clickprep.operators.extract import enriched_extract
 from clickprep.operators.running import totals_before
 from clickprep.queries import sampling as queries
 from clickprep.schemas import INT, LONG, TEXT, columns
