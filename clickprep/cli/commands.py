@@ -1,33 +1,33 @@
-"""Run a job from the command line: ``python -m clickprep <command> --help``."""
+"""One function per command. Each hands its options to a job."""
 
-import argparse
 import importlib
-import json
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
-from pathlib import Path
-from zoneinfo import ZoneInfo
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import timedelta
 
 from clickprep import schemas
-from clickprep.functions.hashing import DEFAULT_SEED
-from clickprep.hours import DEFAULT_ZONE, Hour, day_range, hour_range
-from clickprep.models.examples import Examples
+from clickprep.cli.options import (
+    COMMON,
+    DAYS,
+    INPUTS,
+    LABELED,
+    LOG,
+    MODEL,
+    OUTPUT,
+    RECIPE,
+    RULES,
+    START,
+    Options,
+    Run,
+)
+from clickprep.hours import day_range, hour_range
 from clickprep.models.linear import DEFAULT_PENALTY
-from clickprep.models.store import ModelStore, export_model
-from clickprep.operators.encoding import CLIENT_LAYOUT, STANDARD_LAYOUT
-from clickprep.operators.enrichment import Dimensions
+from clickprep.models.store import export_model
+from clickprep.operators import sampling
 from clickprep.operators.events import events_in
-from clickprep.operators.labeling import LabelRules
+from clickprep.operators.extract import EXTRACT_ROWS, enriched_extract
 from clickprep.plans import dimensions, labeling, migration, modeling, raw_log, retention, training
-from clickprep.plans.training import LABELED_TABLE, TRAINING_TABLE, Recipe, TrainingStore
-from clickprep.session import session_builder
+from clickprep.plans.training import TRAINING_TABLE, Recipe
 from clickprep.sources import layouts
-from clickprep.sources.inputs import ParquetFolder, Source
-from clickprep.sources.jdbc import JdbcDatabase
 from clickprep.sources.warehouse import Table
 from clickprep.streaming.batches import Feed
 from clickprep.streaming.counters import count_traffic, track_active_slots
@@ -35,105 +35,8 @@ from clickprep.streaming.events import archive_events, enrich_views
 from clickprep.streaming.labeling import keep_labeled, keep_matched
 from clickprep.streaming.training import keep_training_sets
 
-# Groups of options, as keyword arguments of ``add_argument`` by flag.
-Options = dict[str, dict]
-
-COMMON: Options = {
-    "--database": dict(default="clickprep", help="warehouse database, created if absent"),
-    "--zone": dict(default=DEFAULT_ZONE, help="time zone of days and hours"),
-    "--now": dict(type=datetime.fromisoformat, help="run time, if not the present"),
-    "--seed": dict(type=int, default=DEFAULT_SEED, help="fixes every random draw"),
-}
-INPUTS: Options = {
-    "--inputs": dict(help="folder that holds each input table as <name>.parquet"),
-    "--jdbc": dict(type=Path, help="JSON file with url, properties, tables and slice_by instead"),
-}
-LOG: Options = {**INPUTS, "--log-table": dict(help="warehouse table to take raw events from")}
-DAYS: Options = {
-    "--first-day": dict(type=int, required=True, metavar="YYYYMMDD"),
-    "--last-day": dict(type=int, required=True, metavar="YYYYMMDD"),
-}
-START: Options = {"--start-hour": dict(type=int, default=0, help="first hour of every day")}
-LABELED: Options = {"--labeled-table": dict(default=LABELED_TABLE, help="table of labeled views")}
-RULES: Options = {
-    "--min-clicks": dict(type=int, default=LabelRules.min_clicks, help="per active slot and hour"),
-    "--look-ahead": dict(type=int, default=LabelRules.look_ahead, help="hours to wait for clicks"),
-    "--budget": dict(type=int, default=LabelRules.budget, help="joined rows per hour"),
-    "--sample-size": dict(type=int, default=LabelRules.sample_size, help="stored rows per hour"),
-}
-RECIPE: Options = {
-    **START,
-    "--version": dict(default=Recipe.version, help="version of the training sets"),
-    "--targeting": dict(default=Recipe.targeting, help="targeting type to learn from"),
-    "--min-environment-rows": dict(
-        type=int, default=Recipe.min_environment_rows, help="per platform, browser and system"
-    ),
-    "--client-blocks": dict(action="store_true", help="also encode browser and system"),
-}
-MODEL: Options = {"--model": dict(default=modeling.BEST, help="name in the model store")}
-
 ARCHIVE_TABLE = "raw_archive"
 DELIVERED_TABLE = "raw_log"
-MODEL_TABLE = "models"
-
-
-@dataclass(frozen=True)
-class Run:
-    """The parsed command line, turned into the objects that jobs take."""
-
-    spark: SparkSession
-    args: argparse.Namespace
-
-    def table(self, name: str) -> str:
-        return name if "." in name else f"{self.args.database}.{name}"
-
-    def now(self) -> datetime:
-        zone = ZoneInfo(self.args.zone)
-        now = self.args.now or datetime.now(zone).replace(microsecond=0)
-        return now if now.tzinfo else now.replace(tzinfo=zone)
-
-    def days(self) -> tuple[int, int]:
-        return self.args.first_day, self.args.last_day
-
-    def source(self) -> Source:
-        if self.args.jdbc:
-            return JdbcDatabase(self.spark, **json.loads(self.args.jdbc.read_text()))
-        if not self.args.inputs:
-            raise SystemExit("give --inputs or --jdbc")
-        return ParquetFolder(self.spark, self.args.inputs)
-
-    def log(self) -> DataFrame:
-        if self.args.log_table:
-            return self.spark.table(self.table(self.args.log_table))
-        return self.source().read("ad_log")
-
-    def rules(self) -> LabelRules:
-        names = ("min_clicks", "look_ahead", "budget", "sample_size", "zone", "seed")
-        return LabelRules(**{name: getattr(self.args, name) for name in names})
-
-    def recipe(self) -> Recipe:
-        names = ("version", "targeting", "start_hour", "min_environment_rows")
-        layout = CLIENT_LAYOUT if self.args.client_blocks else STANDARD_LAYOUT
-        return Recipe(layout=layout, **{name: getattr(self.args, name) for name in names})
-
-    def labeled_table(self) -> str:
-        return self.table(self.args.labeled_table)
-
-    def labeled(self) -> DataFrame:
-        return self.spark.table(self.labeled_table())
-
-    def dimensions(self) -> Dimensions:
-        return dimensions.stored_dimensions(self.spark, self.args.database)
-
-    def training_sets(self) -> TrainingStore:
-        return TrainingStore(self.spark, self.table(TRAINING_TABLE), create=False)
-
-    def examples(self) -> Examples:
-        return Examples.of(self.training_sets().load(self.args.version), self.recipe().layout)
-
-    def models(self) -> ModelStore:
-        return ModelStore(self.spark, self.table(MODEL_TABLE))
-
 
 Command = Callable[[Run], None]
 COMMANDS: dict[str, tuple[Command, Options]] = {}
@@ -212,9 +115,56 @@ def expire(run: Run) -> None:
 
 @command(INPUTS, DAYS)
 def refresh_dimensions(run: Run) -> None:
-    """Publish new snapshots, and copy the billing statistics of a range of days."""
-    load_hour = Hour.containing(run.now(), run.args.zone).key
-    dimensions.refresh_all(run.source(), run.args.database, load_hour, *run.days())
+    """Publish the regular snapshots, and copy the billing statistics of a range of days."""
+    dimensions.refresh_all(run.source(), run.args.database, run.load_hour(), *run.days())
+
+
+@command({"dimension": dict(choices=list(dimensions.DIMENSIONS))}, INPUTS)
+def refresh(run: Run) -> None:
+    """Publish one snapshot."""
+    args = run.args
+    dimensions.refresh_snapshot(run.source(), args.database, args.dimension, run.load_hour())
+
+
+@command(INPUTS, DAYS, {"--targeting-code": dict(default=dimensions.DEFAULT_TARGETING_CODE)})
+def copy_stats(run: Run) -> None:
+    """Copy the billing statistics of one targeting code."""
+    stats, table = run.source().read("hourly_stats"), run.table(dimensions.STATS_TABLE)
+    dimensions.copy_stats(stats, table, *run.days(), run.args.targeting_code)
+
+
+@command(
+    LABELED,
+    DAYS,
+    OUTPUT,
+    {"--targeting": dict(default=Recipe.targeting, help="a targeting type, or ALL")},
+    {"--rows": dict(type=int, default=sampling.WEEKDAY_SAMPLE_ROWS, help="over all weekdays")},
+)
+def sample_weekdays(run: Run) -> None:
+    """Draw banner views with an equal quota for each weekday."""
+    args = run.args
+    drawn = sampling.sample_by_weekday(
+        run.labeled(), *run.days(), args.targeting, args.rows, zone=args.zone, seed=args.seed
+    )
+    drawn.write.parquet(args.output)
+
+
+@command(
+    LABELED,
+    DAYS,
+    OUTPUT,
+    {"--attributes": dict(nargs="*", default=[], choices=["advertiser", "media", "product"])},
+    {"--rows": dict(type=int, default=EXTRACT_ROWS, help="at most")},
+)
+def extract(run: Run) -> None:
+    """Extract labeled views with attributes from the newest snapshots."""
+    args = run.args
+    groups = [
+        dimensions.newest(run.spark, args.database, name) if name in args.attributes else None
+        for name in ("advertiser", "media", "product")
+    ]
+    rows = enriched_extract(run.labeled(), *run.days(), *groups, args.rows, args.seed)
+    rows.write.parquet(args.output)
 
 
 @command(LABELED, DAYS, RECIPE, {"--only-missing": dict(action="store_true", help="resume")})
@@ -338,30 +288,3 @@ def query(run: Run) -> None:
         result.write.parquet(run.args.output)
     else:
         result.show()
-
-
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="clickprep")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (job, options) in COMMANDS.items():
-        sub = commands.add_parser(
-            name,
-            help=job.__doc__,
-            description=job.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
-        for flag, settings in options.items():
-            sub.add_argument(flag, **settings)
-    return parser.parse_args(argv)
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. Tables are listed in the Hive metastore, so they outlive the process."""
-    args = parse(argv)
-    if spark is None:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-        logging.getLogger("clickprep").setLevel(logging.INFO)
-        spark = session_builder(f"clickprep {args.command}").enableHiveSupport().getOrCreate()
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": args.database})
-    job, _ = COMMANDS[args.command]
-    job(Run(spark, args))

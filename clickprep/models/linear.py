@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickprep.functions import vectors
 from clickprep.models.examples import Examples
+from clickprep.operators.encoding import FeatureLayout
 
 DEFAULT_PENALTY = 0.001
 
@@ -29,6 +30,10 @@ class ClickModel:
     intercept: float
     penalty: float
 
+    def require_layout(self, layout: FeatureLayout) -> None:
+        if len(self.weights) != layout.size:
+            raise ValueError(f"{len(self.weights)} weights do not fit {layout.size} features")
+
     def margin(self, features: Column) -> Column:
         """The log odds of a click."""
         return self.intercept + vectors.dot(features, self.weights)

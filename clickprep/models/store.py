@@ -64,6 +64,7 @@ def export_model(spark: SparkSession, model: ClickModel, layout: FeatureLayout,
 
     An existing file is never overwritten, since an ad server may be reading it.
     """
+    model.require_layout(layout)
     document = json.dumps({"layout": layout.describe(), **asdict(model)}, indent=1)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)

@@ -15,6 +15,8 @@ from clickprep.operators.running import totals_before
 from clickprep.operators.sampling import draw_rows
 from clickprep.session import materialize, side_by_side
 
+EXTRACT_ROWS = 1_000_000
+
 
 def enriched_extract(
     labeled: DataFrame,
@@ -23,7 +25,7 @@ def enriched_extract(
     advertisers: DataFrame | None = None,
     geometry: DataFrame | None = None,
     products: DataFrame | None = None,
-    size: int = 1_000_000,
+    size: int = EXTRACT_ROWS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A range of days with the attributes of each dimension that is given.

@@ -17,6 +17,7 @@ from clickprep.operators.joins import broadcast_if_small, measured_lookup
 from clickprep.session import materialize
 
 BAND_WIDTH = 0.05
+WEEKDAY_SAMPLE_ROWS = 10_000
 ANY_TARGETING = "ALL"
 
 # A chunk of copies expects at most one hit. The chance of more than this many is below 1e-36.
@@ -77,7 +78,7 @@ def sample_by_weekday(
     first_day: int,
     last_day: int,
     targeting: str = "AD",
-    size: int = 10_000,
+    size: int = WEEKDAY_SAMPLE_ROWS,
     band_starts: Sequence[float] | None = None,
     minute_share: float = 0.1,
     zone: str = DEFAULT_ZONE,

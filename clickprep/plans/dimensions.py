@@ -22,7 +22,7 @@ from clickprep.sources.warehouse import Table
 STATS_TABLE = "stats"
 
 # The integration type whose statistics are copied, and the targeting code copied by default.
-DIRECT_INTEGRATION = "01"
+COPIED_INTEGRATION = "01"
 DEFAULT_TARGETING_CODE = "01"
 
 
@@ -92,16 +92,17 @@ def refresh_all(
     return {**snapshots, STATS_TABLE: copy_stats(stats, table, first_day, last_day)}
 
 
-def newest_geometry(spark: SparkSession, database: str) -> DataFrame:
-    """Slots with their sizes, from the newest media and code snapshots."""
-    media, codes = (snapshot_table(spark, database, name).newest() for name in ("media", "code"))
-    return dimensions.slot_geometry(media, codes)
+def newest(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A dimension's newest snapshot without its stamp, ready to join. Slots come with sizes."""
+    rows = snapshot_table(spark, database, name).newest().drop(STAMP)
+    if name == "media":
+        return dimensions.slot_geometry(rows, newest(spark, database, "code"))
+    return rows
 
 
 def stored_dimensions(spark: SparkSession, database: str) -> Dimensions:
     """What training and scoring join to views, from the newest snapshots."""
-    advertisers = snapshot_table(spark, database, "advertiser").newest().drop(STAMP)
-    return Dimensions.prepare(newest_geometry(spark, database), advertisers)
+    return Dimensions.prepare(*(newest(spark, database, name) for name in ("media", "advertiser")))
 
 
 def live_geometry(source: Source) -> DataFrame:
@@ -128,7 +129,7 @@ def clicked_banner_stats(stats: DataFrame, days: Sequence[int], targeting_code:
         among("stats_dttm", days)
         & F.col("stats_hh").isin([f"{hour:02d}" for hour in range(24)])
         & (F.col("advrts_prdt_code") == BANNER_FORMAT)
-        & (F.col("itl_tp_code") == DIRECT_INTEGRATION)
+        & (F.col("itl_tp_code") == COPIED_INTEGRATION)
         & (F.col("advrts_tp_code") == targeting_code)
         & (F.col("click_cnt") > 0)
     ).withColumn("stats_hh", F.col("stats_hh").try_cast("int"))

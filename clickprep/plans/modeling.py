@@ -25,10 +25,9 @@ from clickprep.sources.warehouse import Table
 
 CANDIDATE_PENALTIES = (0.1, 0.01, 0.001, 0.0001)
 
-# Names in the model store. Candidates end in their number and daily models in their day.
+# Names in the model store. A candidate's ends in its number.
 BEST = "best"
 CANDIDATE = "candidate_"
-DAILY = "daily_"
 RECALIBRATED = "_recalibrated"
 
 
@@ -78,19 +77,24 @@ def retrain_daily(
 ) -> list[int]:
     """For each day, fit a model on all earlier days and test it on that day; return the days done.
 
-    Each day is stored as soon as it is finished, and a day that is already stored is skipped.
+    Each day is stored as ``<training_version>_daily_<day>`` as soon as it is finished, and a day
+    that is already stored is skipped.
     """
 
+    def name(day: int) -> str:
+        return f"{training_version}_daily_{day}"
+
     def before(day: int) -> Examples:
         return examples.on_days(lambda earlier: earlier < day)
 
     def retrain(day: int) -> None:
-        model = fit_click_model(before(day), penalty)
-        scores = evaluate(model, before(day), examples.on_days(day.__eq__), with_auc=False)
-        store.save({f"{DAILY}{day}": (model, scores)}, training_version)
+        learned, today = before(day), examples.on_days(lambda other: other == day)
+        model = fit_click_model(learned, penalty)
+        scores = evaluate(model, learned, today, with_auc=False)
+        store.save({name(day): (model, scores)}, training_version)
 
     stored = store.names()
-    due = [d for d in examples.days if f"{DAILY}{d}" not in stored and before(d).has_both_labels]
+    due = [day for day in examples.days if name(day) not in stored and before(day).has_both_labels]
     side_by_side(store.spark, retrain, due, at_once)
     return due
 
@@ -150,6 +154,7 @@ def score_views(
     if model is None:
         scored = encodable.withColumn("click_probability", F.lit(None).cast("double"))
     else:
+        model.require_layout(recipe.layout)
         scored = model.score(with_features(encodable, recipe.layout))
     scores = Table(log.sparkSession, table, layouts.SCORED_VIEWS)
     scores.replace(scored)

@@ -55,7 +55,7 @@ def slot_geometry(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot of the newest media snapshot with its width, height and aspect ratio."""
     database = scratch_database(spark)
     jobs.refresh_snapshots(ParquetFolder(spark, folder), database, LOAD_HOUR, ["media", "code"])
-    return jobs.newest_geometry(spark, database)
+    return jobs.newest(spark, database, "media")
 
 
 def flatten_category_tree(spark: SparkSession, folder: str) -> DataFrame:

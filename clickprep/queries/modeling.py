@@ -63,7 +63,7 @@ def select_click_model(
     best = jobs.select_best(examples, store, DEFAULT_VERSION, last_training_day)
     candidates = store.read().where(F.col("name").startswith(jobs.CANDIDATE))
     return candidates.select(
-        _number_after(jobs.CANDIDATE).alias("candidate"),
+        _number_in_name().alias("candidate"),
         "penalty",
         "train_rows",
         "test_rows",
@@ -78,7 +78,7 @@ def retrain_click_model_daily(spark: SparkSession, folder: str) -> DataFrame:
     store = _new_store(spark)
     jobs.retrain_daily(Examples.of(encoded_history(spark, folder)), store, DEFAULT_VERSION)
     return store.read().select(
-        _number_after(jobs.DAILY).alias("stats_dttm"),
+        _number_in_name().alias("stats_dttm"),
         "train_rows",
         "test_rows",
         "test_positives",
@@ -122,5 +122,5 @@ def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, scratch_table(spark, "models"))
 
 
-def _number_after(prefix: str) -> Column:
-    return F.substr("name", F.lit(len(prefix) + 1)).cast("int")
+def _number_in_name() -> Column:
+    return F.substring_index("name", "_", -1).try_cast("int")

@@ -90,7 +90,7 @@ def hot_addresses(log: DataFrame, min_share: float = 0.002) -> DataFrame:
 
     Counting every address would shuffle most of the log. A first pass counts a fixed number of
     hash cells instead. A hot address makes its cell hot, so a second pass needs to count only the
-    addresses of the few hot cells (Fang et al., 1998).
+    addresses of the few hot cells (Fang et al., 1998). The window runs over the cells alone.
     """
     cell = F.pmod(F.xxhash64("remote_ip"), round(_CELLS_PER_SHARE / min_share))
     placed = log.where(events.is_usable()).select("log_type", "remote_ip", cell.alias("cell"))

@@ -17,6 +17,7 @@ RAW_ARCHIVE = Layout(
     extend(schemas.RAW_LOG, stats_dttm=INT),
     partition_by=("stats_dttm",),
     sort_by=("media_id", "inventory_id", "adver_id"),
+    defaults={"created_date": "current_timestamp()"},
 )
 DELIVERED_LOG = by_batch(RAW_ARCHIVE.schema)
 QUARANTINE = Layout(

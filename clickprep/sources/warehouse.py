@@ -12,8 +12,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,11 +34,15 @@ _OVERWRITE_MODE = "partitionOverwriteMode"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the columns that split it into folders, and the order within files."""
+    """A table's columns, the columns that split it into folders, and the order within files.
+
+    ``defaults`` gives SQL expressions for the columns that a hand-written insert may leave out.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def stored_order(self) -> list[str]:
@@ -117,6 +121,8 @@ class Table:
         no_rows.write.option(_OVERWRITE_MODE, "dynamic").saveAsTable(
             self.name, format="parquet", mode="ignore", partitionBy=list(self.layout.partition_by)
         )
+        for column, value in self.layout.defaults.items():
+            self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN {column} SET DEFAULT {value}")
         logger.info("created table %s", self.name)
 
     def _check(self) -> None:

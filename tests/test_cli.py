@@ -50,6 +50,26 @@ def test_from_raw_log_to_scores(run, table, inputs, tmp_path):
     assert len(json.loads((tmp_path / "model.json").read_text())["weights"]) == 284
 
 
+def test_extracts_and_samples_come_from_the_stored_tables(spark, run, table, inputs, tmp_path):
+    run(f"label {inputs} {DAYS}")
+    run(f"refresh product {inputs}")
+    run(f"extract {DAYS} --attributes product --rows 40 --output {tmp_path}/extract")
+    extract = spark.read.parquet(f"{tmp_path}/extract")
+    assert extract.count() == 40 and "price" in extract.columns and "width" not in extract.columns
+
+    run(f"sample-weekdays {DAYS} --targeting ALL --rows 7 --output {tmp_path}/sample")
+    sample = spark.read.parquet(f"{tmp_path}/sample")
+    assert bag(sample, "random_sample") <= bag(table("labeled_log"), "random_sample")
+    assert set(bag(sample, "weekday").values()) <= {1}
+
+
+def test_validating_and_copying_statistics(run, table, inputs):
+    run(f"validate {inputs}")
+    run(f"copy-stats {inputs} {DAYS} --targeting-code 02")
+    assert set(bag(table("validated_log"), "outcome")) == {("view",), ("click",), ("rejected",)}
+    assert set(bag(table("stats"), "advrts_tp_code")) == {("02",)}
+
+
 def test_catching_up_and_expiring(run, table, inputs):
     run(f"catch-up {inputs} --now 2024-03-02T00:00")
     run(f"catch-up {inputs} --now 2024-03-06T00:00")

@@ -95,6 +95,12 @@ def test_archive_files_are_ordered_for_skipping(spark, database, source):
         assert keys == sorted(keys)
 
 
+def test_an_event_inserted_by_hand_gets_the_current_time(spark, database):
+    archive = Table(spark, f"{database}.archive", layouts.RAW_ARCHIVE)
+    spark.sql(f"INSERT INTO {archive.name} (log_type, stats_dttm) VALUES ('V', {DAY})")
+    assert archive.read().where("created_date > now() - INTERVAL 1 HOUR").count() == 1
+
+
 def test_validation_keeps_rejects_whole_and_apart(spark, database):
     log = frame(spark, "ad_log", [view("10:00:00", ad_type=""), click("10:00:00", ad_type="")])
     stored = raw_log.validate_log(log, f"{database}.validated").read()

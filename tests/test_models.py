@@ -184,7 +184,7 @@ def test_a_restart_skips_the_days_already_done(spark, database, toy):
     store = ModelStore(spark, f"{database}.models")
     assert modeling.retrain_daily(toy.on_days(lambda day: day <= 3), store, "v1") == [3]
     assert modeling.retrain_daily(toy, store, "v1") == [4]
-    assert store.names() == {"daily_3", "daily_4"}
+    assert store.names() == {"v1_daily_3", "v1_daily_4"}
 
 
 def test_a_single_label_gives_the_smoothed_click_rate(toy):
@@ -193,6 +193,11 @@ def test_a_single_label_gives_the_smoothed_click_rate(toy):
     assert list(probabilities) == [pytest.approx(1 / 102)]
 
 
+def test_a_model_is_not_exported_with_another_layout(spark, tmp_path):
+    with pytest.raises(ValueError, match="2 weights do not fit 1 features"):
+        export_model(spark, ClickModel((1.0, 2.0), 0.0, 0.1), ONE_NUMBER, str(tmp_path / "m.json"))
+
+
 def test_an_export_never_overwrites(spark, tmp_path):
     existing = tmp_path / "model.json"
     existing.write_text("in use")
