@@ -5,7 +5,8 @@ to their squared distance. The search uses that as multi-index hashing does (Nor
 Pass ``n`` files each vector under every choice of all but ``n`` blocks, so it meets all vectors
 that differ from it in at most ``n``. Anything it did not meet is farther than a known *reach*. A
 vector with enough neighbors within reach is finished, and only the others go on to pass ``n + 1``.
-When few are left, they are compared with their whole set.
+When few are left, they are compared with their whole set. A pass 0 first finishes the dense crowds
+that oversampling makes.
 
 Spark does the filing, shuffling and merging. Comparisons run in tiles of bounded size, so neither
 a huge set nor a crowded bin ever lands in one task.
@@ -13,7 +14,7 @@ a huge set nor a crowded bin ever lands in one task.
 
 import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,18 +22,16 @@ from pyspark.sql import functions as F
 
 from clickprep.functions import vectors
 from clickprep.functions.hashing import fingerprint
+from clickprep.operators import filing
 from clickprep.operators.copies import task_count
 from clickprep.operators.encoding import FeatureLayout, Hashed
-from clickprep.operators.joins import measured_lookup
+from clickprep.operators.filing import SET, Choice
+from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.operators.tile_search import EDGES, TileSearch
-from clickprep.session import materialize, materialize_measured
+from clickprep.session import write_out
 
-SET = "set_id"
 POINT = [SET, "point_id"]
 
-# The numbers of the blocks that a vector is filed by.
-Choice = tuple[int, ...]
-
 # Vectors aimed at per bin, and the most queries or candidates aimed at per tile.
 BIN_POINTS = 512
 TILE_POINTS = 4096
@@ -83,21 +82,27 @@ def nearest_neighbors(
         (F.lit(True) if only_for is None else only_for).alias("searching"),
     )
     finished = []
-    for differing in itertools.count(1):
-        choices = list(itertools.combinations(range(len(blocks)), max(len(blocks) - differing, 0)))
+    for number in itertools.count():
+        kept = max(len(blocks) - max(number, 1), 0)
+        choices = list(itertools.combinations(range(len(blocks)), kept))
         sets, most_bins = _count_bins(state, choices)
         if most_bins == 1:
             whole = state.join(sets, SET).withColumns({"bin": F.lit(0), "reach": F.lit(math.inf)})
             return reduce(DataFrame.unionByName, finished, _search_bins(whole, search))
-        if differing == 1:
-            state = _describe_blocks(state, blocks)
-        binned = _file_into_bins(state.join(sets, SET), len(blocks), choices)
-        finished.append(materialize(_search_bins(binned, search)))
 
+        if number == 0:
+            binned = filing.by_crowds(state, max(block.stop for block in blocks), BIN_POINTS // 2)
+        else:
+            state = filing.describe_blocks(state, blocks) if number == 1 else state
+            binned = _file_where_it_pays(state, sets, len(blocks), choices)
+        if binned is None:
+            continue
+
+        finished.append(write_out(_search_bins(binned, search)))
         done = finished[-1].select(*POINT, F.lit(True).alias("done")).distinct()
         still_open = F.col("searching") & F.col("done").isNull()
         state = state.join(done, POINT, "left").withColumn("searching", still_open)
-        state = materialize(state.drop("done"))
+        state = write_out(state.drop("done"))
 
 
 def _count_bins(state: DataFrame, choices: Sequence[Choice]) -> tuple[DataFrame, int]:
@@ -107,71 +112,27 @@ def _count_bins(state: DataFrame, choices: Sequence[Choice]) -> tuple[DataFrame,
     no_blocks_left = F.lit(not choices[0])
     filings = members * len(choices)
     bins = F.when(few_left | no_blocks_left, 1).otherwise(F.ceil(filings / BIN_POINTS))
-    unfinished = (members > 1) & (searching > 0)
-    sets, measured = measured_lookup(
-        state.groupBy(SET).agg(F.when(unfinished, bins).alias("bins")).dropna(), most=F.max("bins")
-    )
+    all_pairs = (searching.cast("double") * (members - 1)).alias("all_pairs")
+    unfinished = state.groupBy(SET).agg(bins.alias("bins"), all_pairs).where("all_pairs > 0")
+    sets, measured = measured_lookup(unfinished, most=F.max("bins"))
     return sets, measured["most"] or 1
 
 
-def _describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
-    """Add each block's nonzero positions as ``support_N``, and their ascending ``squares``.
-
-    An interpolated vector has several positions in a block, and an empty block gets a stand-in.
-    Where two points share no position, a block adds both its squared lengths to their distance.
-    ``smallest`` is the least squared length of any block of any point.
-    """
-
-    def entries(block: range) -> Column:
-        inside = f"e.positions >= {block.start} AND e.positions < {block.stop}"
-        return F.expr(f"filter(entries, e -> {inside} AND e.values <> 0)")
-
-    def support(held: Column, block: range) -> Column:
-        return F.when(F.size(held) > 0, held["positions"]).otherwise(F.lit([-block.stop]))
-
-    def square(held: Column) -> Column:
-        return F.aggregate(held["values"], F.lit(0.0), lambda total, value: total + value * value)
-
-    named = {f"support_{number}": block for number, block in enumerate(blocks)}
-    described, measured = materialize_measured(
-        state.withColumn("entries", F.arrays_zip("positions", "values"))
-        .withColumns({name: entries(block) for name, block in named.items()})
-        .drop("entries")
-        .withColumn("squares", F.sort_array(F.array(*[square(F.col(name)) for name in named])))
-        .withColumns({name: support(F.col(name), block) for name, block in named.items()}),
-        smallest=F.min(F.col("squares")[0]),
-    )
-    return described.withColumn("smallest", F.lit(measured["smallest"]))
-
-
-def _file_into_bins(state: DataFrame, block_count: int, choices: Sequence[Choice]) -> DataFrame:
-    """One row per point and ``bin``, with the point's ``reach``.
-
-    A point is filed once for each way of taking one position from each chosen block. Many such
-    cells share a bin, which keeps tiles from being tiny.
-    """
-    numbers = range(block_count)
-    for number in numbers:
-        taken = F.posexplode(f"support_{number}").alias(f"turn_{number}", f"taken_{number}")
-        state = state.select("*", taken)
-
-    def first_turn(blocks: Iterable[int]) -> Column:
-        return F.expr(" AND ".join(f"turn_{number} = 0" for number in blocks))
-
-    def bin_of(choice: Choice) -> Column:
-        cell = F.xxhash64(*[f"taken_{number}" for number in choice])
-        return F.when(first_turn(set(numbers) - set(choice)), F.pmod(cell, "bins"))
-
-    # A point that shares no cell has no position in common in at least this many blocks.
-    apart = block_count - len(choices[0]) + 1
-    reach = sum(F.col("squares")[place] + F.col("smallest") for place in range(apart))
-    is_filed = F.col("bins") > 1
-    return (
-        state.where(is_filed | first_turn(numbers))
-        .withColumn("bin", F.explode(F.array_distinct(F.array(*map(bin_of, choices)))))
-        .where(F.col("bin").isNotNull())
-        .withColumn("reach", F.when(is_filed, reach).otherwise(math.inf))
+def _file_where_it_pays(
+    state: DataFrame, sets: DataFrame, block_count: int, choices: Sequence[Choice]
+) -> DataFrame:
+    """File by blocks, but leave a set in one bin if its pairs would meet again in many."""
+    trial = filing.by_blocks(state.join(sets, SET), block_count, choices)
+    pairs = F.count_if("searching").cast("double") * F.count("*")
+    pays = F.sum("pairs") < F.col("all_pairs")
+    decided = (
+        trial.groupBy(*sets.columns, "bin")
+        .agg(pairs.alias("pairs"))
+        .groupBy(sets.columns)
+        .agg(F.when(pays, F.col("bins")).otherwise(1).alias("chosen"))
+        .select(SET, F.col("chosen").alias("bins"))
     )
+    return filing.by_blocks(state.join(lookup(decided), SET), block_count, choices)
 
 
 def _search_bins(binned: DataFrame, search: TileSearch) -> DataFrame:

@@ -98,6 +98,20 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, for the state of a loop with many joins.
+
+    A checkpoint keeps Spark's size estimate. Joins multiply estimates, and after a few passes the
+    numbers are so long that planning takes minutes. Files start again from their real size. Unlike
+    a checkpoint, Spark does not remove them afterwards.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "pass")
+    with job_settings(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         # The inputs are tiny, so start-up and scheduling are what takes time.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
             f"-Dderby.stream.error.file={folder / 'derby.log'}"
