@@ -13,7 +13,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_PLAN_SETTINGS = {
+    # Split a hot join key early, and even where that costs a further shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can mean much work, such as a small batch that touches many hours.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Encoding fuses into a method longer than the JVM compiles. Unfused, it is three times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 SESSION_SETTINGS = {
+    **_PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Spark removes a checkpoint once no DataFrame uses it, which long-running streams rely on.
@@ -38,14 +51,7 @@ def planned_settings(spark: SparkSession) -> dict[str, str]:
         # Hot join keys and hot output partitions are cut into pieces of this size.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{piece_mb}m",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * piece_mb}m",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Few bytes can mean much work, such as a small batch that touches many hours.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        # Encoding fuses into a method longer than the JVM compiles. Unfused, it is 3x faster.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
-        # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        **_PLAN_SETTINGS,
     }
 
 
