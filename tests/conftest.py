@@ -6,8 +6,6 @@ import pytest
 from clickprep.session import session_builder
 from clickprep.sources.warehouse import scratch_database
 
-pytest.register_assert_rewrite("tests.support")
-
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder of input tables in TEST_DATA_DIR")
