@@ -25,6 +25,13 @@ _PLAN_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SCRATCH_SETTINGS = {
+    # Once a step is written its shuffle files are of no use, so free the disk for the next one.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows of long texts would otherwise reach Python workers in very large batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 SESSION_SETTINGS = {
     **_PLAN_SETTINGS,
     "spark.ui.enabled": "false",
@@ -56,9 +63,9 @@ def planned_settings(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def job_settings(spark: SparkSession) -> Iterator[None]:
+def job_settings(spark: SparkSession, further: dict[str, str] | None = None) -> Iterator[None]:
     """Apply those :func:`planned_settings` that the session leaves open, then take them back."""
-    planned = planned_settings(spark)
+    planned = planned_settings(spark) | (further or {})
     left_open = [key for key in planned if spark.conf.get(key, None) is None]
     for key in left_open:
         spark.conf.set(key, planned[key])
@@ -99,9 +106,67 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also evaluate aggregates during the same pass."""
+    return _measured(materialize, frame, measures)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return store(frame.observe(observation, *named)), observation.get
+
+
+class ScratchTables:
+    """The intermediate results of a job with many steps, as Parquet in the shared folder.
+
+    A checkpoint keeps Spark's size estimate. Joins multiply estimates, and after a few passes the
+    numbers are so long that planning takes minutes. Files start again from their real size, and
+    later steps read only the columns they need.
+
+    The tables lie in a new folder that is removed when the ``with`` block ends, so
+    :func:`materialize` whatever has to outlive it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_path(spark, purpose)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._remove(self._folder)
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with job_settings(self._spark, _SCRATCH_SETTINGS):
+            frame.write.parquet(path, compression="zstd")
+        table = self._spark.read.schema(frame.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def write_measured(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like :meth:`write`, and also evaluate aggregates during the same pass."""
+        return _measured(self.write, frame, measures)
+
+    def discard(self, *finished: DataFrame) -> None:
+        """Free the space of tables from :meth:`write` that no later step reads."""
+        for table, path in self._tables:
+            if any(table is frame for frame in finished):
+                self._remove(path)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, path = hadoop_path(self._spark, own_path)
+        file_system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location, as Spark's own readers resolve it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
 
 
 def write_out(frame: DataFrame) -> DataFrame:
