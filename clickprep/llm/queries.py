@@ -9,7 +9,9 @@ from clickprep.llm import (
     licenses,
     lines,
     mixing,
+    near_duplicates,
     quality,
+    repeats,
     sharding,
     token_files,
 )
@@ -43,11 +45,29 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the documents into 64 shards, and read back where each one lies."""
-    stored = sharding.write_shards(read_table(spark, sf_dir), SHARDS, scratch_path(spark, "shards"))
+    placed = sharding.assign_shards(read_table(spark, sf_dir), SHARDS)
+    stored = sharding.write_shards(placed, scratch_path(spark, "shards"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return stored.select("doc_id", "shard", n_bytes.alias("n_bytes"))
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one of them to keep."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, sf_dir))
+    return classes.select("doc_id", "class_id", "class_size", "keep")
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also stand elsewhere."""
+    return repeats.remove_repeats(read_table(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def texts_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five documents share."""
     return lines.drop_shared_lines(read_table(spark, sf_dir)).select(

@@ -68,14 +68,11 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], size: int = TABLE_SIZE
     return rows.join(table, "slot").select("row.*", "shard")
 
 
-def write_shards(
-    docs: DataFrame, shards: Sequence[str], folder: str, size: int = TABLE_SIZE
-) -> DataFrame:
-    """Write one Parquet subfolder per shard into a new ``folder``, and return what it holds.
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the result of :func:`assign_shards` into a new ``folder``, and return what it holds.
 
-    A large shard is written by several tasks, and a shard without documents gets no subfolder.
+    Each shard that has documents gets a Parquet subfolder. Several tasks write a large one.
     """
-    placed = assign_shards(docs, shards, size)
-    with job_settings(docs.sparkSession):
+    with job_settings(placed.sparkSession):
         placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
+    return placed.sparkSession.read.schema(placed.schema).parquet(folder)
