@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +144,8 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(
         *corpus.key_columns(), corpus.doc_id(), F.col("lang").cast("string"), corpus.text()
     )
-    measure = partial(_measure_batches, Vocabulary.from_file(rules.vocabulary))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(rules.vocabulary))
+    measure = partial(_measure_batches, vocabulary)
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     most_entropy = F.log2(F.least("n_tokens", F.lit(_ENTROPY_TOKENS)))
@@ -157,10 +159,9 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    encoder = vocabulary.encoder()
-    byte_tokens = encoder.byte_tokens()
-    for chunk in chunks(batches):
+def _measure_batches(vocabulary: Broadcast, batches: Batches) -> Batches:
+    encoder = vocabulary.value.encoder
+    for chunk in chunks(batches, 4 << 20):
         split = split_words(chunk["text"], BETWEEN_SPACES)
         words = pc.dictionary_encode(split.strings())
         word_ids = words.indices.to_numpy()
@@ -177,7 +178,7 @@ def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
                 "n_dup_lines": list(map(_duplicate_lines, texts)),
                 "n_repeat_words": _repeated_words(word_ids, split.per_text),
                 "n_tokens": n_tokens,
-                "n_byte_tokens": list_sums(byte_tokens[tokens], n_tokens),
+                "n_byte_tokens": list_sums(encoder.byte_tokens[tokens], n_tokens),
                 "token_entropy": _entropy(tokens, n_tokens),
             }
         )

@@ -27,7 +27,7 @@ from clickprep.llm.arrays import (
     scramble,
     unpack,
 )
-from clickprep.llm.words import FOLDED, split_words
+from clickprep.llm.words import FOLDED, hash_words, split_words
 
 BLOCK_BYTES = 3 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -60,7 +60,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     words = split_words(texts, FOLDED)
     starts = offsets(words.per_text + size - 1)
     padded = np.zeros(starts[-1] + size - 1, np.uint64)
-    padded[ranges(starts[:-1], words.per_text)] = scramble(words.hashes())
+    padded[ranges(starts[:-1], words.per_text)] = scramble(hash_words(words.strings()))
     hashes = np.zeros(starts[-1], np.uint64)
     for shift in range(size):
         hashes *= _FACTOR

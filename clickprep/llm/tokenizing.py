@@ -2,28 +2,35 @@
 
 import os
 from abc import ABC, abstractmethod
-from array import array
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from clickprep.llm.arrays import list_sums, offsets, ranges
+from clickprep.llm.arrays import list_sums, offsets, scramble
+from clickprep.llm.words import hash_words
 
-# Bounds on the memory of one task: the words whose ids it remembers, and their length.
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_LENGTH = 32
-_TEXTS_PER_CALL = 2_000
+# Bounds the words and ids that a worker remembers.
+_REMEMBERED_BYTES = 40 << 20
+_SLOT_BITS = 22
+_WORDS_PER_CALL = 200
+
+# Flat ids, and how many of them belong to each text.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``.model`` file of SentencePiece or a ``.json`` file of the tokenizers library.
 
-    It holds the file's content, so executors need no copy of the file.
+    It holds the file's content, so executors need no copy of the file. Broadcast it, and each
+    worker keeps one encoder for all its tasks.
     """
 
     name: str
@@ -37,53 +44,62 @@ class Vocabulary:
             raise ValueError(f"{file.name} is neither a .model nor a .json vocabulary")
         return cls(file.name, file.read_bytes())
 
+    @cached_property
     def encoder(self) -> "Encoder":
         return (_SentencePiece if self.name.endswith(".model") else _Tokenizers)(self.content)
 
 
 class Encoder(ABC):
-    """Turns texts into flat ids and a count per text. No special tokens are added."""
+    """Turns texts into ids. No special tokens are added."""
 
     def __init__(self, size: int):
         self.size = size
-        self._remembered: dict[str, bytes] = {}
+        # Each slot points at the first word seen with that hash, or at the empty word.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._known_words = pa.array([""], pa.large_string())
+        self._known_ids = pa.array([[]], pa.large_list(pa.uint32()))
+
+    @abstractmethod
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
 
+    @abstractmethod
+    def _decode(self, ids: list[list[int]]) -> list[str]:
+        """The text of each list of ids, with replacement characters for stray bytes."""
+
+    @cached_property
     def byte_tokens(self) -> np.ndarray:
         """For each id, whether it stands for raw bytes and not for whole characters."""
-        return np.array(["�" in text for text in self._decode([[n] for n in range(self.size)])])
+        texts = self._decode([[token] for token in range(self.size)])
+        return np.array(["\ufffd" in text for text in texts])
 
-    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _flatten(self._packed_ids(texts))
+    def encode_texts(self, texts: list[str]) -> Encoded:
+        encoded = self._encode(texts)
+        counts = np.fromiter(map(len, encoded), np.int64)
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), counts
 
-    def encode_words(
-        self, words: pa.DictionaryArray, per_text: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.DictionaryArray, per_text: np.ndarray) -> Encoded:
         """Encode each word on its own. Most words recur, so this is several times faster."""
-        distinct = words.dictionary.to_pylist()
-        packed = list(map(self._remembered.get, distinct))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        has_room = len(self._remembered) < _REMEMBERED_WORDS
-        for index, ids in zip(new, self._packed_ids([distinct[index] for index in new])):
-            packed[index] = ids
-            if has_room and len(distinct[index]) <= _REMEMBERED_LENGTH:
-                self._remembered[distinct[index]] = ids
-
-        ids, counts = _flatten(packed)
-        order = words.indices.to_numpy()
-        per_word = counts[order]
-        return ids[ranges(offsets(counts)[order], per_word)], list_sums(per_word, per_text)
+        slots = scramble(hash_words(words.dictionary)) >> (64 - _SLOT_BITS)
+        places = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._known_words.take(places), words.dictionary))
+        new, claims_slot = words.dictionary.take(unknown), places == 0
+        places[unknown] = len(self._known_words) + np.arange(len(new))
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", ids).tobytes()
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for ids in self._encode(texts[start : start + _TEXTS_PER_CALL])
-        ]
+        parts = [self._known_ids]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            ids, counts = self._encode_new_words(new[start : start + _WORDS_PER_CALL].to_pylist())
+            parts.append(pa.LargeListArray.from_arrays(offsets(counts), ids))
+        all_ids = pa.concat_arrays(parts)
+        if all_ids.nbytes + self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
+            self._slots[slots[claims_slot]] = places[claims_slot]
 
+        per_word = all_ids.take(places).take(words.indices)
+        return per_word.values.to_numpy(), list_sums(per_word.value_lengths().to_numpy(), per_text)
 
-def _flatten(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return np.frombuffer(b"".join(packed), np.uint32), counts
+    def _encode_new_words(self, words: list[str]) -> Encoded:
+        return self.encode_texts(words)
 
 
 class _SentencePiece(Encoder):
@@ -114,3 +130,10 @@ class _Tokenizers(Encoder):
 
     def _decode(self, ids: list[list[int]]) -> list[str]:
         return self._model.decode_batch(ids)
+
+    def _encode_new_words(self, words: list[str]) -> Encoded:
+        """One text costs half as much as its words singly. Offsets tell the words apart again."""
+        encoded = self._model.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets([len(word) + 1 for word in words])
+        first_tokens = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
+        return np.array(encoded.ids, np.uint32), np.diff(first_tokens)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clickprep.llm.arrays import offsets, ranges, scramble, to_bytes
 
@@ -30,12 +31,6 @@ class Words:
         buffers = [None, pa.py_buffer(offsets(self.lengths)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_string(), len(self.lengths), buffers)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: its bytes times one fixed random factor per position."""
-        factors = scramble(np.arange(1, self.lengths.max(initial=0) + 1, dtype=np.uint64))
-        terms = factors[ranges(0, self.lengths)] * np.frombuffer(self.data, np.uint8)
-        return np.add.reduceat(terms, offsets(self.lengths)[:-1])
-
 
 def split_words(texts: pa.Array, translation: bytes) -> Words:
     """The words of ``texts`` under :data:`BETWEEN_SPACES` or :data:`FOLDED`."""
@@ -48,5 +43,13 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     return Words(joined.translate(None, b" "), ends - starts, np.diff(first_words))
 
 
+def hash_words(words: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of each nonempty word: its bytes times one fixed random factor per position."""
+    lengths = pc.binary_length(words).to_numpy()
+    factors = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
+    data = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
+    return np.add.reduceat(factors[ranges(0, lengths)] * data, offsets(lengths)[:-1])
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
