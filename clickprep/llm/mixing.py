@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
-from clickprep.operators.joins import lookup
+from clickprep.operators.joins import broadcast_if_small, lookup
 from clickprep.operators.running import totals_before
 from clickprep.session import materialize
 
@@ -108,11 +108,11 @@ def _copies() -> Column:
 
 def _source_plans(draws: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     """One row per source, with all that :func:`_copies` needs."""
-    targets = lookup(_targets(draws, weights, rules))
+    targets = materialize(_targets(draws, weights, rules))
     # About as many stretches of the order as documents in each, so that no task sorts a source.
     stretch = F.floor(_rank() * F.sqrt("documents") / 8)
     ranked = materialize(
-        draws.join(targets, "source_key")
+        draws.join(broadcast_if_small(targets), "source_key")
         .where(_rank().isNotNull())
         .groupBy("source_key", "rest", stretch.alias("stretch"), _rank().alias("rank"))
         .agg(F.sum("size").alias("size"))
@@ -123,12 +123,12 @@ def _source_plans(draws: DataFrame, weights: DataFrame, rules: MixRules) -> Data
         .groupBy("source_key")
         .agg(F.max("rank").alias("cutoff"))
     )
-    return lookup(cutoffs.join(targets.hint("merge"), "source_key", "right"))
+    return lookup(targets.join(cutoffs, "source_key", "left"))
 
 
 def _targets(draws: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     weighed = (
-        weights.where(F.col("weight") > 0)
+        weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
         .groupBy(_source_key())
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     )
