@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
-from clickprep.llm.arrays import Batches, chunks, list_sums, owners, to_bytes
+from clickprep.llm.arrays import Batches, chunks, list_sums, offsets, owners, ranges, to_bytes
 from clickprep.llm.tokenizing import Vocabulary
 from clickprep.llm.words import BETWEEN_SPACES, code_points, split_words
 from clickprep.operators.joins import lookup
@@ -48,8 +48,8 @@ _SCRIPTS = {
     0xD800: "Other",
 }
 
-# Entropy grows with length. It is compared with the most that up to this many tokens can have.
-_ENTROPY_TOKENS = 256
+# Entropy grows with length, so it is averaged over windows of this many tokens.
+_ENTROPY_TOKENS = 128
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 1.349
 
@@ -68,7 +68,8 @@ class QualityRules:
     The base rules need ``min_words`` words, of which at most ``max_repeat_percent`` stand in a
     recurring window of three. A band reaches from the median by ``deviations`` robust standard
     deviations, and at least by the share ``tolerance``, so that a large group of copies cannot
-    shrink it to a point. It is fitted only on ``min_documents`` or more that pass the base rules.
+    shrink it to a point. Entropy is a logarithm, and has its own. A band is fitted only on
+    ``min_documents`` or more that pass the base rules.
     """
 
     vocabulary: str = "piece_bpe_32k.model"
@@ -76,6 +77,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     deviations: float = 4.0
     tolerance: float = 0.1
+    entropy_tolerance: float = 0.05
     min_documents: int = 20
 
 
@@ -120,11 +122,10 @@ def _fit_bands(sound: DataFrame, group: list[str], rules: QualityRules) -> DataF
         for name in ("chars_per_token", "byte_share", "evenness")
     ]
 
-    def edge(name: str, side: int, whole: Column | None = None) -> Column:
+    def edge(name: str, side: int, tolerance: float, relative: bool = True) -> Column:
         low, median, high = (F.col(name)[index] for index in range(3))
         spread = rules.deviations * (high - low) / _QUARTILE_DEVIATIONS
-        least = rules.tolerance * (median if whole is None else whole)
-        return median + side * F.greatest(spread, least)
+        return median + side * F.greatest(spread, tolerance * (median if relative else F.lit(1)))
 
     return (
         sound.groupBy(group)
@@ -132,10 +133,10 @@ def _fit_bands(sound: DataFrame, group: list[str], rules: QualityRules) -> DataF
         .where(F.col("documents") >= rules.min_documents)
         .select(
             *group,
-            edge("chars_per_token", -1).alias("min_chars_per_token"),
-            edge("chars_per_token", 1).alias("max_chars_per_token"),
-            edge("byte_share", 1, whole=F.lit(1.0)).alias("max_byte_share"),
-            edge("evenness", -1).alias("min_evenness"),
+            edge("chars_per_token", -1, rules.tolerance).alias("min_chars_per_token"),
+            edge("chars_per_token", 1, rules.tolerance).alias("max_chars_per_token"),
+            edge("byte_share", 1, rules.tolerance, relative=False).alias("max_byte_share"),
+            edge("evenness", -1, rules.entropy_tolerance).alias("min_evenness"),
         )
     )
 
@@ -161,7 +162,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _measure_batches(vocabulary: Broadcast, batches: Batches) -> Batches:
     encoder = vocabulary.value.encoder
-    for chunk in chunks(batches, 4 << 20):
+    for chunk in chunks(batches, 2 << 20):
         split = split_words(chunk["text"], BETWEEN_SPACES)
         words = pc.dictionary_encode(split.strings())
         word_ids = words.indices.to_numpy()
@@ -216,7 +217,13 @@ def _repeated_words(word_ids: np.ndarray, per_text: np.ndarray) -> np.ndarray:
 
 
 def _entropy(tokens: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """The entropy of each text's token frequencies, in bits."""
-    pairs, counts = np.unique(owners(per_text) << 32 | tokens, return_counts=True)
-    shares = counts / per_text[pairs >> 32]
-    return np.bincount(pairs >> 32, -shares * np.log2(shares), len(per_text)).astype(float)
+    """Each text's mean entropy in bits, over windows of which the last ends with the text."""
+    windows = -(-per_text // _ENTROPY_TOKENS)
+    text_of = owners(windows)
+    sizes = np.minimum(per_text[text_of], _ENTROPY_TOKENS)
+    starts = np.minimum(ranges(0, windows) * _ENTROPY_TOKENS, per_text[text_of] - sizes)
+    in_windows = tokens[ranges(offsets(per_text)[text_of] + starts, sizes)]
+    pairs, counts = np.unique(owners(sizes) << 32 | in_windows, return_counts=True)
+    shares = counts / sizes[pairs >> 32]
+    bits = np.bincount(text_of[pairs >> 32], -shares * np.log2(shares), len(per_text))
+    return bits / np.maximum(windows, 1)
