@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     One row per row of ``docs``: ``doc_id``, ``n_bytes``, the ``start`` and ``end`` of each maximal
     removed run as ``spans``, and the bytes that are ``kept``, which may end within a character.
     Repeats may overlap and lie in one document, but never cross two. A repeated row repeats its
-    text. Null, empty and short texts lose nothing.
+    text. Null, empty and short texts lose nothing. :mod:`clickprep.llm.repeat_groups` lists the
+    repeats themselves.
     """
     texts = _byte_texts(docs)
     with ScratchTables(docs.sparkSession, "repeats") as scratch:
@@ -77,23 +78,13 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     )
 
 
-def repeat_groups(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
-    """Every occurrence of the maximal repeats that :func:`remove_repeats` cuts out.
+def repeat_parts(docs: DataFrame, rules: RepeatRules, scratch: ScratchTables) -> DataFrame:
+    """Every occurrence of the repeats within segments, each of which is a repeat or part of one.
 
-    One row per occurrence: ``repeat_id``, ``n_bytes``, ``n_occurrences``, ``doc_id`` and ``start``.
-    Repeated rows count in ``n_occurrences`` but are listed once. A repeat that is longer than a
-    segment is put together from the parts with the same occurrences. So where it encloses a more
-    frequent repeat of a whole segment or more, it is listed as one group on either side.
+    Has the text's key, ``start``, ``length``, ``repeat_id`` and ``n_occurrences``.
     """
-    texts = _byte_texts(docs)
     schema = f"{_PLACE}, repeat_id string, n_occurrences long"
-    with ScratchTables(docs.sparkSession, "repeats") as scratch:
-        parts = scratch.write(_search(texts, rules, scratch, _all_occurrences, schema).distinct())
-        return materialize(
-            parts.join(scratch.write(_whole_lengths(parts, scratch)), "repeat_id")
-            .join(texts.select(*KEY, "doc_id").distinct(), KEY)
-            .select("repeat_id", "n_bytes", "n_occurrences", "doc_id", "start")
-        )
+    return _search(_byte_texts(docs), rules, scratch, _all_occurrences, schema).distinct()
 
 
 def _byte_texts(docs: DataFrame) -> DataFrame:
@@ -158,28 +149,6 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _whole_lengths(parts: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Chain touching parts whose occurrences lie alike; give each chain's first part and length."""
-    origins = parts.groupBy("repeat_id").agg(F.min(F.struct(*KEY, "start")).alias("origin"))
-    placement = F.xxhash64(*KEY, F.col("start") - F.col("origin.start"))
-    alike = ["layout", *KEY]
-    in_order = Window.partitionBy(alike).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        parts.join(scratch.write(origins), "repeat_id")
-        .groupBy("repeat_id", "origin", "length")
-        .agg(F.bit_xor(placement).alias("layout"))
-        .select("repeat_id", "layout", "origin.*", F.expr("origin.start + length").alias("end"))
-        .withColumn("breaks", F.col("start") > reached)
-        .withColumn("chain", F.count_if("breaks").over(in_order))
-        .groupBy(*alike, "chain")
-        .agg(
-            F.min_by("repeat_id", F.struct("start", "end")).alias("repeat_id"),
-            (F.max("end") - F.min("start")).alias("n_bytes"),
-        )
-    )
-
-
 def _pieces(texts: list[bytes], rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     places = zip(rows.tolist(), starts.tolist(), ends.tolist())
     return [texts[row][start:end] for row, start, end in places]
