@@ -88,14 +88,20 @@ def to_bytes(column: pa.Array) -> list[bytes]:
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The rows of ``values`` between each two ``bounds``, as one binary value."""
-    return pa.array([values[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
+    """The values between each two ``bounds`` as one binary value. Nothing is copied."""
+    buffers = [None, pa.py_buffer(np.int32(bounds * values.itemsize)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The flat values of a column made by :func:`pack`, and how many each row holds."""
-    lengths = pc.binary_length(column).to_numpy() // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(column.to_pylist()), dtype), lengths
+    """The flat values of a binary column without nulls, and how many each row holds."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    column = column.cast(pa.binary())
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int32)[column.offset :][: len(column) + 1]
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return values, np.diff(bounds) // values.itemsize
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,8 +144,7 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(
         *corpus.key_columns(), corpus.doc_id(), F.col("lang").cast("string"), corpus.text()
     )
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(rules.vocabulary))
-    measure = partial(_measure_batches, vocabulary)
+    measure = partial(_measure_batches, Vocabulary(docs.sparkSession, rules.vocabulary))
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     most_entropy = F.log2(F.least("n_tokens", F.lit(_ENTROPY_TOKENS)))
@@ -160,8 +158,8 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _measure_batches(vocabulary: Broadcast, batches: Batches) -> Batches:
-    encoder = vocabulary.value.encoder
+def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    encoder = vocabulary.encoder()
     for chunk in chunks(batches, 2 << 20):
         split = split_words(chunk["text"], BETWEEN_SPACES)
         words = pc.dictionary_encode(split.strings())

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, layout: TokenLayout) -> Data
     text. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Vocabulary.from_file(layout.vocabulary))
+    vocabulary = Vocabulary(spark, layout.vocabulary)
     write = partial(_write_file, _uri(spark, folder), vocabulary, layout)
     order = ["doc_id", "text_key"]
     ordered = corpus.keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(order)
@@ -111,8 +111,8 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return hadoop_path(spark, folder)[1].toUri().toASCIIString()
 
 
-def _write_file(uri: str, vocabulary: Broadcast, layout: TokenLayout, rows: Batches) -> Batches:
-    batches = _sequence_batches(_encode(rows, vocabulary.value.encoder, layout), layout)
+def _write_file(uri: str, vocabulary: Vocabulary, layout: TokenLayout, rows: Batches) -> Batches:
+    batches = _sequence_batches(_encode(rows, vocabulary.encoder(), layout), layout)
     first = next(batches, None)
     if first is None:
         return
@@ -122,7 +122,7 @@ def _write_file(uri: str, vocabulary: Broadcast, layout: TokenLayout, rows: Batc
     name = f"tokens-{TaskContext.get().partitionId():09d}.arrows"
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     entry = {"file": name, "n_documents": 0, "n_sequences": 0, "n_tokens": 0}
-    facts = {"vocabulary": vocabulary.value.name, "end_id": str(layout.end_id)}
+    facts = {"vocabulary": vocabulary.name, "end_id": str(layout.end_id)}
     schema = first.schema.with_metadata(facts)
     with files.open_output_stream(unfinished) as sink, pa.ipc.new_stream(sink, schema) as writer:
         for batch in chain([first], batches):

@@ -1,8 +1,8 @@
 """Encode texts with the vocabulary of a public tokenizer."""
 
 import os
+import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -11,53 +11,82 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer, decoders
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from clickprep.llm.arrays import list_sums, offsets, scramble
+from clickprep.llm.arrays import list_sums, offsets, pack, scramble, unpack
 from clickprep.llm.words import hash_words
 
-# Bounds the words and ids that a worker remembers.
-_REMEMBERED_BYTES = 40 << 20
-_SLOT_BITS = 22
-_WORDS_PER_CALL = 200
+# Bounds on what a worker remembers: words, and bytes each for their texts and for their ids.
+_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 100
 
-# Flat ids, and how many of them belong to each text.
-Encoded = tuple[np.ndarray, np.ndarray]
+# A plain word has only letters of Latin-1, and perhaps some of these marks after them.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_MARKS = '.,;:!?")*#$%&'
+_PLAIN_SAMPLES = ["a", "Été,", "WORDS.", "straße", "unheardofword?!"]
+
+
+def vocabulary_path(name: str) -> Path:
+    """A relative path starts at the folder in ``TOKENIZER_DIR``, if that is set."""
+    return Path(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
-@dataclass(frozen=True)
 class Vocabulary:
     """A ``.model`` file of SentencePiece or a ``.json`` file of the tokenizers library.
 
-    It holds the file's content, so executors need no copy of the file. Broadcast it, and each
-    worker keeps one encoder for all its tasks.
+    The file's content is broadcast, so executors need no copy of it.
     """
 
-    name: str
-    content: bytes = field(repr=False)
+    def __init__(self, spark: SparkSession, name: str):
+        path = vocabulary_path(name)
+        if path.suffix not in (".model", ".json"):
+            raise ValueError(f"{path.name} is neither a .model nor a .json vocabulary")
+        self.name = path.name
+        self._shared = spark.sparkContext.broadcast({"content": path.read_bytes()})
 
-    @classmethod
-    def from_file(cls, path: str) -> "Vocabulary":
-        """A relative path starts at the folder in ``TOKENIZER_DIR``, if that is set."""
-        file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
-        if file.suffix not in (".model", ".json"):
-            raise ValueError(f"{file.name} is neither a .model nor a .json vocabulary")
-        return cls(file.name, file.read_bytes())
-
-    @cached_property
     def encoder(self) -> "Encoder":
-        return (_SentencePiece if self.name.endswith(".model") else _Tokenizers)(self.content)
+        """A worker keeps the broadcast value between tasks, and so this encoder with its words."""
+        held = self._shared.value
+        if "encoder" not in held:
+            kind = PieceEncoder if self.name.endswith(".model") else JsonEncoder
+            held["encoder"] = kind(held["content"])
+        return held["encoder"]
+
+
+class _Shelf:
+    """Binary values in storage of fixed size. The first is empty."""
+
+    def __init__(self) -> None:
+        self.count = 1
+        self._bounds = np.zeros(_REMEMBERED_WORDS + 1, np.int64)
+        self._data = np.empty(_REMEMBERED_BYTES, np.uint8)
+
+    def has_room(self, values: pa.Array) -> bool:
+        fits = self._bounds[self.count] + values.nbytes <= len(self._data)
+        return fits and self.count + len(values) <= _REMEMBERED_WORDS
+
+    def extend(self, values: pa.Array) -> None:
+        data, lengths = unpack(values, np.uint8)
+        bounds = self._bounds[self.count] + offsets(lengths)
+        self._data[bounds[0] : bounds[-1]] = data
+        self._bounds[self.count : self.count + len(bounds)] = bounds
+        self.count += len(values)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return pack(self._data, self._bounds[: self.count + 1]).take(places)
 
 
 class Encoder(ABC):
-    """Turns texts into ids. No special tokens are added."""
+    """Turns texts into flat ids and a count per text. No special tokens are added."""
 
     def __init__(self, size: int):
         self.size = size
-        # Each slot points at the first word seen with that hash, or at the empty word.
-        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._known_words = pa.array([""], pa.large_string())
-        self._known_ids = pa.array([[]], pa.large_list(pa.uint32()))
+        # Each slot holds the place of the first word seen with that hash.
+        self._slots = np.zeros(2 * _REMEMBERED_WORDS, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
 
     @abstractmethod
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -73,36 +102,40 @@ class Encoder(ABC):
         texts = self._decode([[token] for token in range(self.size)])
         return np.array(["\ufffd" in text for text in texts])
 
-    def encode_texts(self, texts: list[str]) -> Encoded:
-        encoded = self._encode(texts)
+    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode(texts) if texts else []
         counts = np.fromiter(map(len, encoded), np.int64)
         return np.fromiter(chain.from_iterable(encoded), np.uint32), counts
 
-    def encode_words(self, words: pa.DictionaryArray, per_text: np.ndarray) -> Encoded:
+    def encode_words(
+        self, words: pa.DictionaryArray, per_text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Encode each word on its own. Most words recur, so this is several times faster."""
-        slots = scramble(hash_words(words.dictionary)) >> (64 - _SLOT_BITS)
-        places = self._slots[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._known_words.take(places), words.dictionary))
-        new, claims_slot = words.dictionary.take(unknown), places == 0
-        places[unknown] = len(self._known_words) + np.arange(len(new))
+        ids, per_word = unpack(self._packed_ids(words.dictionary).take(words.indices), np.uint32)
+        return ids, list_sums(per_word, per_text)
 
-        parts = [self._known_ids]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            ids, counts = self._encode_new_words(new[start : start + _WORDS_PER_CALL].to_pylist())
-            parts.append(pa.LargeListArray.from_arrays(offsets(counts), ids))
-        all_ids = pa.concat_arrays(parts)
-        if all_ids.nbytes + self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), all_ids
-            self._slots[slots[claims_slot]] = places[claims_slot]
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        slots = scramble(hash_words(words)).view(np.int64) & len(self._slots) - 1
+        places = self._slots[slots]
+        is_new = pc.not_equal(self._words.take(places), words)
+        new = words.filter(is_new)
+        new_ids = self._encode_new_words(new)
+        if self._words.has_room(new) and self._ids.has_room(new_ids):
+            wanted = slots[np.flatnonzero(is_new)]
+            free = np.flatnonzero(self._slots[wanted] == 0)
+            self._slots[wanted[free]] = self._words.count + free
+            self._words.extend(new)
+            self._ids.extend(new_ids)
+        return pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
 
-        per_word = all_ids.take(places).take(words.indices)
-        return per_word.values.to_numpy(), list_sums(per_word.value_lengths().to_numpy(), per_text)
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        ids, counts = self.encode_texts(words.to_pylist())
+        return pack(ids, offsets(counts))
 
-    def _encode_new_words(self, words: list[str]) -> Encoded:
-        return self.encode_texts(words)
 
+class PieceEncoder(Encoder):
+    """Encodes with a SentencePiece model."""
 
-class _SentencePiece(Encoder):
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         super().__init__(self._model.vocab_size())
@@ -114,26 +147,69 @@ class _SentencePiece(Encoder):
         return self._model.decode(ids, num_threads=1)
 
 
-class _Tokenizers(Encoder):
+class JsonEncoder(Encoder):
+    """Encodes with the tokenizers library.
+
+    Most of its time goes into normalizing and splitting. Some vocabularies do no more to a plain
+    word than to lower its case and cut off its marks. For those, as trying a few words shows, plain
+    words go straight to the library's model.
+    """
+
     def __init__(self, content: bytes):
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = tokenizers.Tokenizer.from_buffer(content)
-        self._model.no_truncation()
-        self._model.no_padding()
-        if self._model.decoder is None:
-            self._model.decoder = tokenizers.decoders.ByteLevel()
-        super().__init__(self._model.get_vocab_size())
+        self._whole = Tokenizer.from_buffer(content)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._whole.decoder = self._whole.decoder or decoders.ByteLevel()
+        super().__init__(self._whole.get_vocab_size())
+
+        self._bare = Tokenizer(self._whole.model)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        suffix = getattr(self._whole.model, "end_of_word_suffix", None) or ()
+        tokens = map(self._whole.id_to_token, range(self.size))
+        self._ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+        cut = re.sub(f"[{_MARKS}]+", r" \g<0>", " ".join(_PLAIN_SAMPLES).lower())
+        expected = self.encode_texts(_PLAIN_SAMPLES)[0].tolist()
+        self._has_shortcut = bool(suffix) and self._bare.encode(cut).ids == expected
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+        return _ids(self._whole, texts)
 
     def _decode(self, ids: list[list[int]]) -> list[str]:
-        return self._model.decode_batch(ids)
-
-    def _encode_new_words(self, words: list[str]) -> Encoded:
-        """One text costs half as much as its words singly. Offsets tell the words apart again."""
-        encoded = self._model.encode(" ".join(words), add_special_tokens=False)
-        word_starts = offsets([len(word) + 1 for word in words])
-        first_tokens = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
-        return np.array(encoded.ids, np.uint32), np.diff(first_tokens)
+        return self._whole.decode_batch(ids)
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        if not self._has_shortcut:
+            return super()._packed_ids(words)
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}[{_MARKS}]*$")
+        data, lengths = unpack(pc.if_else(is_plain, pc.utf8_lower(words), words), np.uint8)
+        stems = pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy()
+        is_cut, bounds = np.asarray(is_plain) & (stems < lengths), offsets(lengths)
+        bounds = np.insert(bounds, np.flatnonzero(is_cut) + 1, (bounds[:-1] + stems)[is_cut])
+        parts = pack(data, bounds).view(pa.string()).dictionary_encode()
+        ids, per_part = unpack(super()._packed_ids(parts.dictionary).take(parts.indices), np.uint32)
+        return pack(ids, offsets(per_part)[offsets(1 + is_cut)])
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(words, f"^{_LETTERS}$"), self._has_shortcut)
+        plain = words.filter(is_plain).to_pylist()
+        starts = range(0, len(plain), _WORDS_PER_CALL)
+        texts = [" ".join(plain[start : start + _WORDS_PER_CALL]) for start in starts]
+        ids = np.fromiter(chain.from_iterable(_ids(self._bare, texts)), np.uint32)
+        both = [
+            super()._encode_new_words(words.filter(pc.invert(is_plain))),
+            pack(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)),
+        ]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    """Few texts at a time, because the library's results take a hundred bytes per token."""
+    encode = tokenizer.encode_batch_fast
+    return [
+        encoded.ids
+        for start in range(0, len(texts), 16)
+        for encoded in encode(texts[start : start + 16], add_special_tokens=False)
+    ]

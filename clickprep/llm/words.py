@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from clickprep.llm.arrays import offsets, ranges, scramble, to_bytes
+from clickprep.llm.arrays import offsets, ranges, scramble, to_bytes, unpack
 
 _SPACE = ord(" ")
 
@@ -43,11 +42,10 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     return Words(joined.translate(None, b" "), ends - starts, np.diff(first_words))
 
 
-def hash_words(words: pa.LargeStringArray) -> np.ndarray:
+def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each nonempty word: its bytes times one fixed random factor per position."""
-    lengths = pc.binary_length(words).to_numpy()
+    data, lengths = unpack(words, np.uint8)
     factors = scramble(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
-    data = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
     return np.add.reduceat(factors[ranges(0, lengths)] * data, offsets(lengths)[:-1])
 
 
