@@ -1,11 +1,12 @@
-"""Ways to file feature vectors into bins so that near ones meet.
+"""Ways to file feature vectors into cells so that near ones meet.
 
-Each gives one row per point and ``bin``, with the point's ``reach``: every point of its set that
-shares no bin with it is at least that far away, in squared distance.
+Each gives one row per point and ``cell``, with the point's ``reach``: every point of its set that
+shares no cell with it is at least that far away, in squared distance.
 """
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,6 @@ from clickprep.session import materialize_measured
 
 SET = "set_id"
 
-# The numbers of the blocks that a vector is filed by.
-Choice = tuple[int, ...]
-
 # A categorical value above this counts towards the crowd that a vector belongs to.
 _PRESENT = 0.25
 
@@ -55,34 +53,32 @@ def describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
     return described.withColumn("smallest", F.lit(measured["smallest"]))
 
 
-def by_blocks(state: DataFrame, block_count: int, choices: Sequence[Choice]) -> DataFrame:
-    """File described points under each choice of blocks, into their set's number of ``bins``.
+def by_blocks(state: DataFrame, block_count: int, agreeing: int) -> DataFrame:
+    """File described points under each choice of ``agreeing`` blocks.
 
-    A point is filed once for each way of taking one position from each chosen block. Many such
-    cells share a bin, which keeps tiles from being tiny.
+    A point is filed once for each way of taking one position from each chosen block.
     """
     numbers = range(block_count)
+    # A point that shares no cell has no position in common in at least this many blocks.
+    apart = block_count - agreeing + 1
+    reach = sum(F.col("squares")[place] + F.col("smallest") for place in range(apart))
+    state = state.withColumn("reach", reach)
     for number in numbers:
         taken = F.posexplode(f"support_{number}").alias(f"turn_{number}", f"taken_{number}")
         state = state.select("*", taken)
 
-    def first_turn(blocks: Iterable[int]) -> Column:
-        return F.expr(" AND ".join(f"turn_{number} = 0" for number in blocks))
+    def cell(choice: tuple[int, ...]) -> str:
+        first_turn = ["true", *(f"turn_{number} = 0" for number in numbers if number not in choice)]
+        taken = ", ".join(f"taken_{number}" for number in choice)
+        return f"if({' AND '.join(first_turn)}, xxhash64({SET}, {taken}), NULL)"
 
-    def bin_of(choice: Choice) -> Column:
-        cell = F.xxhash64(*[f"taken_{number}" for number in choice])
-        return F.when(first_turn(set(numbers) - set(choice)), F.pmod(cell, "bins"))
+    cells = ", ".join(map(cell, itertools.combinations(numbers, agreeing)))
+    return state.withColumn("cell", F.expr(f"explode(array({cells}))")).where("cell IS NOT NULL")
 
-    # A point that shares no cell has no position in common in at least this many blocks.
-    apart = block_count - len(choices[0]) + 1
-    reach = sum(F.col("squares")[place] + F.col("smallest") for place in range(apart))
-    is_filed = F.col("bins") > 1
-    return (
-        state.where(is_filed | first_turn(numbers))
-        .withColumn("bin", F.explode(F.array_distinct(F.array(*map(bin_of, choices)))))
-        .where(F.col("bin").isNotNull())
-        .withColumn("reach", F.when(is_filed, reach).otherwise(math.inf))
-    )
+
+def by_sets(state: DataFrame) -> DataFrame:
+    """File without regard to any block, for the points whose neighbors agree with them in few."""
+    return state.withColumns({"cell": F.col(SET), "reach": F.lit(math.inf)})
 
 
 def by_crowds(state: DataFrame, categorical_size: int, slab_points: int) -> DataFrame | None:
@@ -121,9 +117,9 @@ def by_crowds(state: DataFrame, categorical_size: int, slab_points: int) -> Data
     to_other_crowd = F.least(F.array_min(margins), F.lit(_PRESENT))
     to_other_slab = F.col("thickness") / F.sqrt(2 * F.col("most_stored"))
     slab = F.rint(F.col("along") / F.col("thickness"))
-    bins = F.array(*[F.xxhash64("crowd", slab + side) for side in (-0.5, 0.5)])
+    cells = F.array(*[F.xxhash64(SET, "crowd", slab + side) for side in (-0.5, 0.5)])
     return (
         placed.join(crowds, [SET, "crowd"])
         .withColumn("reach", F.least(to_other_crowd, to_other_slab) ** 2)
-        .withColumn("bin", F.explode(bins))
+        .withColumn("cell", F.explode(cells))
     )

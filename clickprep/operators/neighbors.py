@@ -2,21 +2,24 @@
 
 Vectors are mostly one-hot blocks, and every block in which two vectors differ adds a known amount
 to their squared distance. The search uses that as multi-index hashing does (Norouzi et al., 2012).
-Pass ``n`` files each vector under every choice of all but ``n`` blocks, so it meets all vectors
-that differ from it in at most ``n``. Anything it did not meet is farther than a known *reach*. A
-vector with enough neighbors within reach is finished, and only the others go on to pass ``n + 1``.
-When few are left, they are compared with their whole set. A pass 0 first finishes the dense crowds
-that oversampling makes.
-
-Spark does the filing, shuffling and merging. Comparisons run in tiles of bounded size, so neither
-a huge set nor a crowded bin ever lands in one task.
+A pass files each vector under every choice of ``n`` blocks, so it meets all vectors that agree with
+it in that many. Anything it did not meet is farther than a known *reach*. A vector with enough
+neighbors within reach is finished, and only the others go on to a pass with one block fewer. The
+larger a set, the more blocks it starts with, so that its first cells hold about equally many points
+at any size. An opening pass finishes the dense crowds that oversampling makes.
+
+Vectors are compared only within a cell, and there only if their numeric parts are near enough to
+beat the best distance known. Spark does the filing, shuffling and merging. Comparisons run in tiles
+of bounded size, so neither a huge set nor a crowded cell ever lands in one task.
 """
 
-import itertools
+import logging
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
+import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +28,24 @@ from clickprep.functions.hashing import fingerprint
 from clickprep.operators import filing
 from clickprep.operators.copies import task_count
 from clickprep.operators.encoding import FeatureLayout, Hashed
-from clickprep.operators.filing import SET, Choice
-from clickprep.operators.joins import lookup, measured_lookup
+from clickprep.operators.filing import SET
+from clickprep.operators.joins import measured_lookup
 from clickprep.operators.tile_search import EDGES, TileSearch
-from clickprep.session import write_out
+from clickprep.session import ScratchTables, materialize
+
+logger = logging.getLogger(__name__)
 
 POINT = [SET, "point_id"]
 
-# Vectors aimed at per bin, and the most queries or candidates aimed at per tile.
-BIN_POINTS = 512
-TILE_POINTS = 4096
+# The points aimed at in a set's first cells, and about how many times smaller a block makes them.
+CELL_POINTS = 20
+BLOCK_DIVISOR = 5
+# Together the cells of single blocks hold about as many points as their set, so none are made.
+FEWEST_BLOCKS = 2
 
-# Filing a vector once costs about as much as this many comparisons, and one more pass about as
-# much as this many. Together they tell when comparing with the whole set is the cheaper way.
-FILING_COST = 2_000
-PASS_COST = 200_000_000
+SLAB_POINTS = 256
+# The most queries or candidates aimed at per tile.
+TILE_POINTS = 4096
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -73,79 +79,68 @@ def nearest_neighbors(
     that ties with the ``k``-th is returned too. ``only_for`` limits whose neighbors are wanted;
     every point can still be one.
     """
-    search = TileSearch(k, keep_rivals)
+    spark = points.sparkSession
+    search = TileSearch(k, keep_rivals, numeric_from=max(block.stop for block in blocks))
+    compared = spark.sparkContext.accumulator(0)
+    waiting = points if only_for is None else points.where(only_for)
+    waiting = waiting.select(*POINT, F.lit(True).alias("searching"))
+    finished = []
+    with ScratchTables(spark, "neighbors") as scratch:
+        for state, file in _passes(points, blocks):
+            marked = state.join(waiting, POINT, "left").fillna({"searching": False})
+            finished.append(scratch.write(_search_cells(file(marked), search, compared)))
+            if file is filing.by_sets:
+                break
+            waiting, left = measured_lookup(
+                waiting.join(finished[-1], POINT, "left_anti"), points=F.count("*")
+            )
+            if left["points"] == 0:
+                break
+        logger.info("compared %d pairs in %d passes", compared.value, len(finished))
+        return materialize(reduce(DataFrame.unionByName, finished))
+
+
+def _passes(points: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
+    """For each pass, the points that take part and how they are filed."""
     state = points.select(
         *POINT,
         "label",
         vectors.stored_positions(F.col("features")).alias("positions"),
         vectors.stored_values(F.col("features")).alias("values"),
-        (F.lit(True) if only_for is None else only_for).alias("searching"),
     )
-    finished = []
-    for number in itertools.count():
-        kept = max(len(blocks) - max(number, 1), 0)
-        choices = list(itertools.combinations(range(len(blocks)), kept))
-        sets, most_bins = _count_bins(state, choices)
-        if most_bins == 1:
-            whole = state.join(sets, SET).withColumns({"bin": F.lit(0), "reach": F.lit(math.inf)})
-            return reduce(DataFrame.unionByName, finished, _search_bins(whole, search))
-
-        if number == 0:
-            binned = filing.by_crowds(state, max(block.stop for block in blocks), BIN_POINTS // 2)
-        else:
-            state = filing.describe_blocks(state, blocks) if number == 1 else state
-            binned = _file_where_it_pays(state, sets, len(blocks), choices)
-        if binned is None:
-            continue
-
-        finished.append(write_out(_search_bins(binned, search)))
-        done = finished[-1].select(*POINT, F.lit(True).alias("done")).distinct()
-        still_open = F.col("searching") & F.col("done").isNull()
-        state = state.join(done, POINT, "left").withColumn("searching", still_open)
-        state = write_out(state.drop("done"))
-
-
-def _count_bins(state: DataFrame, choices: Sequence[Choice]) -> tuple[DataFrame, int]:
-    """How many ``bins`` each unfinished set needs, and the most of any. One means no filing."""
-    members, searching = F.count("*"), F.count_if("searching")
-    few_left = searching <= F.greatest(F.lit(FILING_COST * len(choices)), PASS_COST / members)
-    no_blocks_left = F.lit(not choices[0])
-    filings = members * len(choices)
-    bins = F.when(few_left | no_blocks_left, 1).otherwise(F.ceil(filings / BIN_POINTS))
-    all_pairs = (searching.cast("double") * (members - 1)).alias("all_pairs")
-    unfinished = state.groupBy(SET).agg(bins.alias("bins"), all_pairs).where("all_pairs > 0")
-    sets, measured = measured_lookup(unfinished, most=F.max("bins"))
-    return sets, measured["most"] or 1
-
-
-def _file_where_it_pays(
-    state: DataFrame, sets: DataFrame, block_count: int, choices: Sequence[Choice]
-) -> DataFrame:
-    """File by blocks, but leave a set in one bin if its pairs would meet again in many."""
-    trial = filing.by_blocks(state.join(sets, SET), block_count, choices)
-    pairs = F.count_if("searching").cast("double") * F.count("*")
-    pays = F.sum("pairs") < F.col("all_pairs")
-    decided = (
-        trial.groupBy(*sets.columns, "bin")
-        .agg(pairs.alias("pairs"))
-        .groupBy(sets.columns)
-        .agg(F.when(pays, F.col("bins")).otherwise(1).alias("chosen"))
-        .select(SET, F.col("chosen").alias("bins"))
+    first_blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
+    sets, measured = measured_lookup(
+        state.groupBy(SET).agg(first_blocks.alias("blocks")).where(
+            F.col("blocks") >= FEWEST_BLOCKS
+        ),
+        most=F.max("blocks"),
     )
-    return filing.by_blocks(state.join(lookup(decided), SET), block_count, choices)
+    if measured["most"]:
+        described = filing.describe_blocks(state.join(sets, SET), blocks)
+        crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
+        if crowds is not None:
+            yield crowds, lambda filed: filed
+        for agreeing in range(min(measured["most"], len(blocks)), FEWEST_BLOCKS - 1, -1):
+            file = partial(filing.by_blocks, block_count=len(blocks), agreeing=agreeing)
+            yield described.where(F.col("blocks") >= agreeing), file
+    yield state, filing.by_sets
+
 
+def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -> DataFrame:
+    """Pack small cells into shared tiles, and cut large ones into a grid of tiles.
 
-def _search_bins(binned: DataFrame, search: TileSearch) -> DataFrame:
-    """Cut each bin into a grid of tiles, queries down and candidates across, and search them."""
+    In a grid the queries go down and the candidates across.
+    """
     down, across, tile = F.col("down"), F.col("across"), F.col("tile")
     grids, measured = measured_lookup(
-        binned.groupBy(SET, "bin")
+        filed.groupBy("cell")
         .agg(
+            F.count("*").alias("members"),
             F.ceil(F.count_if("searching") / TILE_POINTS).alias("down"),
             F.ceil(F.count("*") / TILE_POINTS).alias("across"),
         )
-        .where(down > 0),
-        tiles=F.sum(down * across),
+        .where((down > 0) & (F.col("members") > 1)),
+        rows=F.sum(down * F.col("members")),
     )
     row = F.pmod("point_id", down)
     column = F.pmod(F.shiftright("point_id", 32), across)
@@ -156,14 +151,22 @@ def _search_bins(binned: DataFrame, search: TileSearch) -> DataFrame:
         (F.col("searching") & (F.floor(tile / across) == row)).alias("is_query"),
         (tile % across == column).alias("is_candidate"),
     ]
-    tasks = min(task_count(binned.sparkSession), measured["tiles"] or 1)
+    packs = math.ceil((measured["rows"] or 1) / TILE_POINTS)
+    is_small = 4 * F.col("members") <= TILE_POINTS
+    pack = F.when(is_small, F.pmod("cell", packs)).otherwise(F.xxhash64("cell", tile)).alias("pack")
+
+    def run(rows: pa.Table) -> pa.Table:
+        edges, pairs = search.run(rows)
+        compared.add(pairs)
+        return edges
+
     edges = (
-        binned.join(grids, [SET, "bin"])
+        filed.join(grids, "cell")
         .withColumn("tile", F.explode(tiles))
-        .select(*POINT, "bin", "tile", "label", "positions", "values", "reach", *roles)
-        .repartition(tasks, SET, "bin", "tile")
-        .groupBy(SET, "bin", "tile")
-        .applyInArrow(lambda rows: search.run(rows), EDGES)
+        .select(*POINT, "cell", pack, "label", "positions", "values", "reach", *roles)
+        .repartition(min(task_count(filed.sparkSession), 2 * packs), "pack")
+        .groupBy("pack")
+        .applyInArrow(run, EDGES)
     )
     return _merge(edges, search)
 

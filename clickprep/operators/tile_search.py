@@ -1,6 +1,7 @@
-"""The NumPy step of the neighbor search: compare the bounded set of vectors in one tile."""
+"""The NumPy step of the neighbor search: compare the vectors within each cell of one tile."""
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,12 +10,17 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 EDGES = "set_id long, point_id long, reach double, neighbor_id long, distance double"
+_ROLES = ("is_query", "is_candidate")
 
 # Squared distances that agree to this many decimals are tied.
 _TIE_DECIMALS = 9
+_TIE = 2 * 10.0**-_TIE_DECIMALS
 
-# Rows handled at once; few enough for their results to stay in the processor's cache.
-_BATCH = 256
+# Handled at once; few enough for their results to stay in the processor's cache.
+_BATCH_QUERIES = 128
+_BATCH_PAIRS = 4096
+# A matrix product is quicker than single comparisons from about this many pairs.
+_PRODUCT_PAIRS = 512
 
 # Executors get this module with the task, so they need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,85 +28,127 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class TileSearch:
-    """Find the ``k`` nearest, and with ``keep_rivals`` those of the other label that tie."""
+    """Find the ``k`` nearest, and with ``keep_rivals`` those of the other label that tie.
+
+    The positions from ``numeric_from`` on are numbers. Two vectors are at least as far apart as
+    the lengths of those parts, so a query meets only the candidates of about its own length.
+    """
 
     k: int
     keep_rivals: bool
+    numeric_from: int = 0
 
-    def run(self, tile: pa.Table) -> pa.Table:
-        """The nearest candidates of each query that lie within its reach, as :data:`EDGES`."""
+    def run(self, tile: pa.Table) -> tuple[pa.Table, int]:
+        """Each query's nearest in its cell and reach as :data:`EDGES`, and the pairs compared."""
         ids, labels, reach = (tile[name].to_numpy() for name in ("point_id", "label", "reach"))
-        distinct = np.unique(ids, return_index=True)[1]
-        queries = distinct[tile["is_query"].to_numpy()[distinct]]
-        candidates = distinct[tile["is_candidate"].to_numpy()[distinct]]
-
-        vectors = _dense(tile)
-        point, other = _shortlist(vectors, queries, candidates, self.k)
-        distance = _squared_distances(vectors, point, other)
+        vectors = _Vectors(tile, self.numeric_from)
+        point, other = np.hstack([*self._possible_pairs(tile, vectors, reach)])
+        point, other = point[point != other], other[point != other]
+        distance = vectors.squared_distances(point, other)
         if self.keep_rivals:
             # A point exactly at the reach may tie with one that was never met.
-            distance, reach = distance.round(_TIE_DECIMALS), reach - 2 * 10.0**-_TIE_DECIMALS
+            distance, reach = distance.round(_TIE_DECIMALS), reach - _TIE
 
-        order = np.lexsort((distance, point))
+        order = np.flatnonzero(distance <= reach[point])
+        order = order[np.lexsort((distance[order], point[order]))]
         point, other, distance = point[order], other[order], distance[order]
         places = np.arange(len(point))
         up_to_kth = np.minimum(places, np.searchsorted(point, point) + self.k - 1)
         kept = places == up_to_kth
         if self.keep_rivals:
             kept |= (distance == distance[up_to_kth]) & (labels[point] != labels[other])
-        kept &= distance <= reach[point]
 
         edges = tile.select(["set_id", "point_id", "reach"]).take(point[kept])
         edges = edges.append_column("neighbor_id", [ids[other[kept]]])
-        return edges.append_column("distance", [distance[kept]])
-
-
-def _dense(tile: pa.Table) -> np.ndarray:
-    """The tile's vectors as a matrix over the positions that any of them uses."""
-    stored = tile["positions"].combine_chunks()
-    positions = stored.flatten().to_numpy()
-    column_of = np.cumsum(np.bincount(positions, minlength=1) > 0) - 1
-    vectors = np.zeros((len(tile), column_of[-1] + 1))
-    rows = pc.list_parent_indices(stored).to_numpy()
-    vectors[rows, column_of[positions]] = pc.list_flatten(tile["values"]).to_numpy()
-    return vectors
-
-
-def _shortlist(
-    vectors: np.ndarray, queries: np.ndarray, candidates: np.ndarray, k: int
-) -> np.ndarray:
-    """The pairs of a query and another candidate that may be among its ``k`` nearest.
-
-    A single-precision matrix product gives every distance quickly, with an error that the two
-    squared lengths bound. A pair is ruled out only if it is too far even allowing for that error.
-    """
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    terms = np.count_nonzero(vectors, axis=1).max() + 8
-    error = (terms * np.finfo(np.float32).eps * squares).astype(np.float32)
-    # The product leaves out the query's own squared length, which doesn't change its ranking.
-    left = np.column_stack([vectors, np.ones(len(vectors))]).astype(np.float32)
-    right = np.column_stack([-2 * vectors, squares + error])[candidates].astype(np.float32)
-
-    pairs = [np.empty((2, 0), dtype=int)]
-    for start in range(0, len(queries) if len(candidates) else 0, _BATCH):
-        batch = queries[start : start + _BATCH]
-        bound = left[batch] @ right.T
-        _, own_rows, own_columns = np.intersect1d(batch, candidates, True, return_indices=True)
-        bound[own_rows, own_columns] = np.inf
+        return edges.append_column("distance", [distance[kept]]), vectors.compared
+
+    def _possible_pairs(self, tile: pa.Table, vectors: "_Vectors", reach: np.ndarray) -> Iterator:
+        cell = np.unique(tile["cell"].to_numpy(), return_inverse=True)[1] * (len(tile) + 1)
+        lengths = np.sort(vectors.lengths)
+        place = cell + np.searchsorted(lengths, vectors.lengths)
+        order = np.argsort(place, kind="stable")
+        queries, candidates = (order[tile[role].to_numpy()[order]] for role in _ROLES)
+
+        def within(rows: np.ndarray, limit: np.ndarray) -> list[np.ndarray]:
+            """The stretch of ``candidates`` that may lie within a squared distance of each row."""
+            own = vectors.lengths[rows]
+            radius = np.sqrt(limit + _TIE) * (1 + 1e-12) + own * 1e-12
+            ends = np.searchsorted(lengths, own - radius), np.searchsorted(lengths, own + radius)
+            return [np.searchsorted(place[candidates], cell[rows] + end) for end in ends]
+
+        # Where the stretch is long, the few candidates beside a query bound its distance first.
+        low, high = within(queries, reach[queries])
+        few = 2 * self.k + 1
+        long = high - low > 4 * few
+        rows = queries[long]
+        beside = np.searchsorted(place[candidates], place[rows]) - self.k
+        probes = candidates[beside.clip(low[long], high[long] - few)[:, None] + np.arange(few)]
+        probed = vectors.squared_distances(np.repeat(rows, few), probes.ravel()).reshape(-1, few)
+        probed[probes == rows[:, None]] = np.inf
+        best_known = np.sort(probed)[:, self.k - 1]
+        low[long], high[long] = within(rows, np.minimum(reach[rows], best_known))
+
+        counts = high - low
+        apart = np.flatnonzero(low[1:] >= high[:-1]) + 1
+        starts = np.union1d(apart, np.arange(0, len(queries), _BATCH_QUERIES))
+        for start, end, pairs in zip(starts, [*starts[1:], None], np.add.reduceat(counts, starts)):
+            if pairs >= _PRODUCT_PAIRS:
+                stretch = candidates[low[start:end].min() : high[start:end].max()]
+                yield vectors.shortlist(queries[start:end], stretch, self.k)
+                counts[start:end] = 0
+        singly = np.arange(counts.sum()) + np.repeat(low + counts - counts.cumsum(), counts)
+        yield np.repeat(queries, counts), candidates[singly]
+
+
+class _Vectors:
+    """A tile's vectors as a matrix and as lists of their nonzero columns. Counts comparisons."""
+
+    def __init__(self, tile: pa.Table, numeric_from: int) -> None:
+        stored = tile["positions"].combine_chunks()
+        values = pc.list_flatten(tile["values"]).to_numpy()
+        rows = pc.list_parent_indices(stored).to_numpy()[values != 0]
+        positions, values = stored.flatten().to_numpy()[values != 0], values[values != 0]
+        # Column 0 stays empty, and pads the lists.
+        columns = np.cumsum(np.bincount(positions) > 0)[positions]
+        turns = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        self.matrix = np.zeros((len(tile), columns.max(initial=0) + 1))
+        self.columns = np.zeros((len(tile), turns.max(initial=0) + 1), int)
+        self.values = np.zeros(self.columns.shape)
+        self.matrix[rows, columns] = self.values[rows, turns] = values
+        self.columns[rows, turns] = columns
+        numeric_squares = values**2 * (positions >= numeric_from)
+        self.lengths = np.sqrt(np.bincount(rows, numeric_squares, len(tile)))
+        self.compared = 0
+
+    def squared_distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        self.compared += len(first)
+        distances = np.empty(len(first))
+        for start in range(0, len(first), _BATCH_PAIRS):
+            batch = slice(start, start + _BATCH_PAIRS)
+            one, other = first[batch], second[batch]
+            where_other = self._at(one, other) - self.values[other]
+            elsewhere = self.values[one] * (self._at(other, one) == 0)
+            distances[batch] = sum(np.einsum("ij,ij->i", d, d) for d in (where_other, elsewhere))
+        return distances
+
+    def _at(self, rows: np.ndarray, columns_of: np.ndarray) -> np.ndarray:
+        return self.matrix.take(self.columns[columns_of] + rows[:, None] * self.matrix.shape[1])
+
+    def shortlist(self, queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple:
+        """The pairs of a query and a candidate that may be among its ``k`` nearest.
+
+        A single-precision matrix product gives every distance quickly, with an error that the two
+        squared lengths bound. A pair is ruled out only if it is too far even allowing for that.
+        """
+        self.compared += len(queries) * len(candidates)
+        precision = (self.columns.shape[1] + 8) * np.finfo(np.float32).eps
+        own, squares = (np.square(self.values[rows]).sum(axis=1) for rows in (queries, candidates))
+        left, right = (self.matrix[rows].astype(np.float32) for rows in (queries, candidates))
+        # This leaves out the query's own squared length, which doesn't change its ranking.
+        bound = (-2 * left) @ right.T + (squares * (1 + precision)).astype(np.float32)
+        bound[queries[:, None] == candidates] = np.inf
         place = min(k, len(candidates)) - 1
         kth_at_most = np.partition(bound, place)[:, place] if place else bound.min(axis=1)
-        bound -= 2 * error[candidates]
-        possible = np.flatnonzero(bound <= (kth_at_most + 2 * error[batch])[:, None])
-        rows, columns = np.divmod(possible, len(candidates))
-        pairs.append([batch[rows], candidates[columns]])
-    pairs = np.hstack(pairs)
-    return pairs[:, pairs[0] != pairs[1]]
-
-
-def _squared_distances(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    distances = np.empty(len(first))
-    for start in range(0, len(first), _BATCH):
-        batch = slice(start, start + _BATCH)
-        differences = vectors[first[batch]] - vectors[second[batch]]
-        distances[batch] = np.einsum("ij,ij->i", differences, differences)
-    return distances
+        bound -= (2 * precision * squares).astype(np.float32)
+        rows, columns = np.nonzero(bound <= (kth_at_most + 2 * precision * own + _TIE)[:, None])
+        return queries[rows], candidates[columns]

@@ -1,5 +1,7 @@
 """The Spark session, its shared checkpoint folder, and running independent jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -40,12 +42,20 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again, so keep and share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def session_builder(name: str = "clickprep") -> SparkSession.Builder:
-    """A session builder with the recommended settings."""
-    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+def session_builder(name: str = "clickprep", lasting: bool = False) -> SparkSession.Builder:
+    """A session builder with the recommended settings.
+
+    Tables are listed in memory, and forgotten with the session. Jobs that go on from an earlier
+    run need ``lasting``, which lists them in the Hive metastore.
+    """
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    return builder.enableHiveSupport() if lasting else builder
 
 
 def planned_settings(spark: SparkSession) -> dict[str, str]:
@@ -79,7 +89,8 @@ def job_settings(spark: SparkSession, further: dict[str, str] | None = None) ->
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -87,6 +98,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="clickprep-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -139,10 +151,10 @@ class ScratchTables:
     def __exit__(self, *failure) -> None:
         self._remove(self._folder)
 
-    def write(self, frame: DataFrame) -> DataFrame:
+    def write(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = f"{self._folder}/{uuid.uuid4().hex}"
         with job_settings(self._spark, _SCRATCH_SETTINGS):
-            frame.write.parquet(path, compression="zstd")
+            frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
         table = self._spark.read.schema(frame.schema).parquet(path)
         self._tables.append((table, path))
         return table
@@ -169,20 +181,6 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return file_system, file_system.makeQualified(path)
 
 
-def write_out(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet files, for the state of a loop with many joins.
-
-    A checkpoint keeps Spark's size estimate. Joins multiply estimates, and after a few passes the
-    numbers are so long that planning takes minutes. Files start again from their real size. Unlike
-    a checkpoint, Spark does not remove them afterwards.
-    """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "pass")
-    with job_settings(spark):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

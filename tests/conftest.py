@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=vfork "
             f"-Dderby.stream.error.file={folder / 'derby.log'}"
         ),
     }
@@ -38,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request) -> str:
     """The folder of the sample input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 

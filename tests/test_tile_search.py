@@ -7,7 +7,8 @@ from clickprep.operators.tile_search import TileSearch
 
 # Values that tie, nearly tie, or are too large for single precision to tell apart.
 coordinates = st.sampled_from([0.0, 1.0, 1.0 + 1e-7, 0.5, -0.3, 1e9, 1e9 + 1])
-points = st.lists(st.tuples(st.tuples(*[coordinates] * 3), st.integers(0, 1)), min_size=1)
+point = st.tuples(st.tuples(*[coordinates] * 3), st.integers(0, 1))
+points = st.lists(point, min_size=1) | st.lists(point, min_size=70)
 
 
 def search(points, k, keep_rivals):
@@ -17,6 +18,7 @@ def search(points, k, keep_rivals):
             {
                 "set_id": 0,
                 "point_id": number,
+                "cell": 0,
                 "label": label,
                 "positions": [2, 5, 7],
                 "values": vector,
@@ -29,7 +31,7 @@ def search(points, k, keep_rivals):
     )
     distances = np.square(vectors[:, None] - vectors).sum(axis=2)
     np.fill_diagonal(distances, np.inf)
-    return TileSearch(k, keep_rivals).run(tile).to_pandas(), distances, labels
+    return TileSearch(k, keep_rivals, 5).run(tile)[0].to_pandas(), distances, labels
 
 
 @settings(deadline=None, derandomize=True)
