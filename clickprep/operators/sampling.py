@@ -20,7 +20,7 @@ BAND_WIDTH = 0.05
 WEEKDAY_SAMPLE_ROWS = 10_000
 ANY_TARGETING = "ALL"
 
-# A chunk of copies expects at most one hit. The chance of more than this many is below 1e-36.
+# A chunk of copies expects at most one hit. More than this many, a chance of 1e-36, is an error.
 _HITS_PER_CHUNK = 32
 
 
@@ -148,8 +148,7 @@ def draw_copies(counted: DataFrame, size: int, group: str, seed: int) -> DataFra
     if measured["groups"] == 0:
         return repeat(counted)
 
-    # Ten standard deviations: the cut falls outside them less than once in 1e15 draws.
-    margin = 10 * math.sqrt(size) + 100
+    margin = _margin(size)
 
     def tickets(totals: DataFrame) -> DataFrame:
         rate = F.least((size + margin) / total, F.lit(1.0))
@@ -167,13 +166,20 @@ def draw_copies(counted: DataFrame, size: int, group: str, seed: int) -> DataFra
         .drop("count"),
         groups=F.count("*"),
     )
-    if found != measured:
-        # Some cut fell outside the margin or between two equal tickets.
-        return draw_copies(counted, size, group, seed + 1)
-
     winners = tickets(cuts).where(F.col("_ticket") <= F.col("_cut"))
     kept_whole = repeat(counted.join(too_large, group, "left_anti"))
-    return winners.select(*counted.columns, COPY).unionByName(kept_whole)
+    drawn = winners.select(*counted.columns, COPY).unionByName(kept_whole)
+    if found == measured:
+        return drawn
+
+    # A group whose cut fell outside the margin, or between two equal tickets, draws again.
+    missed = counted.join(too_large, group, "left_semi").join(cuts, group, "left_anti")
+    return drawn.unionByName(draw_copies(materialize(missed), size, group, seed + 1))
+
+
+def _margin(size: int) -> float:
+    """Ten standard deviations: the cut falls outside them less than once in 1e15 draws."""
+    return 10 * math.sqrt(size) + 100
 
 
 def _bernoulli_copies(rated: DataFrame, seed: int) -> DataFrame:
@@ -192,6 +198,10 @@ def _bernoulli_copies(rated: DataFrame, seed: int) -> DataFrame:
         last = F.element_at(picks, -1)
         return F.when(last < length, F.array_append(picks, last + 1 + gap(step))).otherwise(picks)
 
+    def complete(picks: Column) -> Column:
+        overflow = F.raise_error("a chunk of copies has too many hits; use another seed")
+        return F.when(F.element_at(picks, -1) >= length, picks).otherwise(overflow)
+
     spanned = rated.withColumn("_span", F.floor(1 / rate))
     chunked = spanned.withColumn("_chunks", F.expr(f"({COPIES} + _span - 1) DIV _span"))
     start = F.col("_chunk") * span
@@ -202,7 +212,7 @@ def _bernoulli_copies(rated: DataFrame, seed: int) -> DataFrame:
     )
     steps = F.sequence(F.lit(1), F.least(length, F.lit(_HITS_PER_CHUNK)).cast("int"))
     picks = F.when(length == 1, F.array("_pick")).otherwise(
-        F.aggregate(steps, F.array("_pick"), jump)
+        F.aggregate(steps, F.array("_pick"), jump, complete)
     )
     return (
         chunks.withColumn("_offset", F.explode(picks))

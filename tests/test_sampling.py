@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -59,6 +60,26 @@ def test_every_group_gets_exactly_its_size(spark, size):
     assert bag(drawn) <= bag(rows)
 
 
+def test_a_group_that_misses_its_cut_draws_again_alone(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_margin", lambda size: 1.5 * math.sqrt(size))
+    rows = spark.range(2400).select((F.col("id") % 12).alias("g"), "id")
+    counted = materialize(collapse(rows))
+    with mock.patch.object(sampling, "draw_copies", wraps=sampling.draw_copies) as draws:
+        together = sampling.draw_copies(counted, 20, "g", 0)
+    missed = [group for (group,) in bag(draws.call_args_list[1].args[0], "g")]
+    assert 0 < len(missed) < 12 and set(bag(together, "g").values()) == {20}
+    others = ~F.col("g").isin(missed)
+    assert bag(sampling.draw_copies(counted.where(others), 20, "g", 0)) == bag(
+        together.where(others)
+    )
+
+
+def test_too_many_hits_in_a_chunk_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_HITS_PER_CHUNK", 1)
+    with pytest.raises(Exception, match="too many hits"):
+        sampling.sample_exact(spark.range(9000).select(F.lit(1).alias("same")), 100).collect()
+
+
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(history):
     first = bag(sampling.sample_exact(history, 300))
     assert first == bag(sampling.sample_exact(history.orderBy("remote_ip").repartition(7), 300))
