@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickprep import schemas
 from clickprep.functions.codes import parse_size
+from clickprep.operators.joins import many_to_many
 
 # The part of the category tree that classifies advertisers.
 ADVERTISER_TREE = "01"
@@ -35,10 +36,29 @@ def product_dimension(links: DataFrame, categories: DataFrame, shop: DataFrame)
 
     Within one advertiser a null product code matches a null product code. Repeats multiply.
     """
-    offers = shop.withColumnRenamed("pcode", "shop_pcode")
-    same_product = F.expr("adver_id = userid AND pcode <=> shop_pcode")
-    priced = product_categories(links, categories).join(offers, same_product)
-    return priced.select(schemas.PRODUCTS.names)
+    code = {"has_code": F.col("pcode").isNotNull(), "pcode": F.nvl("pcode", F.lit(""))}
+    priced = many_to_many(
+        product_categories(links, categories).withColumns(code),
+        shop.withColumnRenamed("userid", "adver_id").withColumns(code),
+        ["adver_id", *code],
+    )
+    restored = priced.withColumn("pcode", F.when(F.col("has_code"), F.col("pcode")))
+    return restored.select(schemas.PRODUCTS.names)
+
+
+def product_summary(links: DataFrame, categories: DataFrame, shop: DataFrame) -> DataFrame:
+    """For each coded product and ``first_cate``: its ``listings`` and its least ``price``.
+
+    That is what :func:`product_dimension` holds of it. Each side is summed up before the join, so
+    the multiplied rows are never made.
+    """
+    product = ["adver_id", "pcode"]
+    linked = product_categories(links, categories).groupBy(*product, "first_cate").count()
+    offered = shop.groupBy(F.col("userid").alias("adver_id"), "pcode").agg(
+        F.count("*").alias("offers"), F.min("price").alias("price")
+    )
+    listings = (F.col("count") * F.col("offers")).alias("listings")
+    return linked.join(offered, product).select(*product, "first_cate", listings, "price")
 
 
 def category_paths(tree: DataFrame) -> DataFrame:

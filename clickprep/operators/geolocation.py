@@ -1,21 +1,26 @@
 """Find the region of an address from a list of address ranges, with equi-joins only.
 
 Each range is cut into aligned blocks of 1, 16, 256, ... addresses, at most 30 of each size. An
-address lies in exactly one block of each size, so eight lookups find every range that holds it,
-however wide the ranges are and however much they overlap.
+address lies in exactly one block of each size, however wide the ranges are and however much they
+overlap. The wide blocks come down to one winner for each of the 65,536 networks of size /16, few
+enough to broadcast. The others are listed under their /24 network, at most 274 in each. So the
+addresses are shuffled at most once, however long the list of ranges is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickprep.functions.addresses import ipv4_number
+from clickprep.functions.hashing import fingerprint
 from clickprep.operators.joins import lookup
+from clickprep.session import materialize
 
 RANGE_LIST = "IP_RANGE"
 
 _FAN = 16
 _BLOCK_SIZES = [_FAN**digits for digits in range(8)]
-_ADDRESSES = 1 << 32
+_WIDE_NETWORK = 1 << 16
+_NARROW_NETWORK = 1 << 8
 
 
 def address_ranges(codes: DataFrame) -> DataFrame:
@@ -35,21 +40,28 @@ def with_region(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Where ranges overlap the narrowest wins, and then the least region name.
     """
-    blocks = lookup(_blocks(ranges))
-    claim = F.when(F.col("region").isNotNull(), F.struct("range_width", "region"))
-    located = rows.withColumn("best", F.lit(None).cast("struct<range_width: long, region: string>"))
-    for size in _BLOCK_SIZES:
-        located = (
-            located.withColumn("block", _block_id(F.col("ip_number"), F.lit(size)))
-            .join(blocks, "block", "left")
-            .select(*rows.columns, F.least("best", claim).alias("best"))
-        )
-    return located.select(*rows.columns, "best.region")
-
-
-def _block_id(address: Column, size: Column) -> Column:
-    """A leading one above the address bits keeps the ids of different sizes apart."""
-    return F.floor((address + _ADDRESSES) / size)
+    blocks, address = materialize(_blocks(ranges)), F.col("ip_number")
+    is_wide = F.col("size") >= _WIDE_NETWORK
+    wide = _by_network(blocks.where(is_wide), _WIDE_NETWORK).agg(F.min("winner").alias("winner"))
+    listed = F.collect_list(F.struct("start", "size", "winner")).alias("blocks")
+    narrow = _by_network(blocks.where(~is_wide), _NARROW_NETWORK).agg(listed)
+
+    # Rows without an address get scattered keys that match nothing, not one hot null key.
+    nowhere = -1 - F.shiftrightunsigned(fingerprint(rows.columns), 2)
+    located = rows
+    for networks, size in ((wide, _WIDE_NETWORK), (narrow, _NARROW_NETWORK)):
+        keyed = located.withColumn("network", F.coalesce(address - address % size, nowhere))
+        located = keyed.join(lookup(networks), "network", "left")
+    holding = F.filter("blocks", lambda block: address - address % block["size"] == block["start"])
+    best = F.least("winner", F.array_min(holding["winner"]))
+    return located.select(*rows.columns, best["region"].alias("region"))
+
+
+def _by_network(blocks: DataFrame, size: int) -> GroupedData:
+    """The blocks under the first address of each network of ``size`` that they touch."""
+    start = F.col("start")
+    networks = F.sequence(start - start % size, start + F.col("size") - 1, F.lit(size))
+    return blocks.withColumn("network", F.explode(networks)).groupBy("network")
 
 
 def _blocks(ranges: DataFrame) -> DataFrame:
@@ -72,8 +84,4 @@ def _blocks(ranges: DataFrame) -> DataFrame:
         .where(is_inside(size) & (~is_inside(larger) | (size == _BLOCK_SIZES[-1])))
     )
     winner = F.min(F.struct((last - first).alias("range_width"), "region"))
-    return (
-        pieces.groupBy(_block_id(start, size).alias("block"))
-        .agg(winner.alias("winner"))
-        .select("block", "winner.*")
-    )
+    return pieces.groupBy("start", "size").agg(winner.alias("winner"))

@@ -1,9 +1,12 @@
-"""Prepare the smaller side of a join against a large, skewed one."""
+"""Joins against large, skewed tables."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from clickprep.operators.copies import COPY, ROW_HASH, collapse, repeat, task_count
 from clickprep.session import materialize_measured
 
 BROADCAST_LIMIT = "spark.clickprep.broadcastBytes"
@@ -13,6 +16,9 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 32
 _BYTES_PER_COLUMN = 12
 
+# The rows of either side in one tile of a hot key's pairs.
+_TILE_ROWS = 128
+
 
 def lookup(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, measure it, and mark it for broadcast only if it is small.
@@ -36,15 +42,59 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return _hinted(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0])
 
 
+def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Few rows can then give very many pairs, which adaptive execution cannot see, because it goes by
+    input size. So both sides are counted, and the pairs of such a key are cut into a grid of tiles
+    that are spread over the cluster.
+    """
+    keys = list(keys)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
+    sizes = sides.groupBy(keys).agg(
+        F.count_if("is_left").alias("_down"), F.count_if(~F.col("is_left")).alias("_across")
+    )
+    is_hot = F.col("_down").cast("double") * F.col("_across") > _TILE_ROWS**2
+    hot, measured = measured_lookup(sizes.where(is_hot), keys=F.count("*"))
+    if measured["keys"] == 0:
+        return left.join(right, keys)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Equal rows are numbered, since no hash could tell them apart.
+        numbered = repeat(collapse(side.join(hot, keys)))
+        place = F.pmod(F.xxhash64(ROW_HASH, COPY), F.ceil(F.col(own) / _TILE_ROWS))
+        every_place = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / _TILE_ROWS) - 1))
+        placed = numbered.select(*side.columns, place.alias(own), every_place.alias(other))
+        return placed.repartition(task_count(side.sparkSession), *keys, "_down", "_across")
+
+    tiles = tiled(left, "_down", "_across").join(
+        tiled(right, "_across", "_down"), [*keys, "_down", "_across"]
+    )
+    others = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys)
+    return others.unionByName(tiles.drop("_down", "_across"))
+
+
 def _hinted(frame: DataFrame, size: int | None) -> DataFrame:
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(frame) if (size or 0) <= limit else frame
+    # Without the second hint, an estimate that is far too low could still lead to a broadcast.
+    return F.broadcast(frame) if (size or 0) <= limit else frame.hint("merge")
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    nested = [field.name for field in frame.schema if not isinstance(field.dataType, AtomicType)]
-    if nested:
-        raise TypeError(f"cannot bound the size of the nested columns {nested}")
-    fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(frame.columns)
-    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
-    return F.expr(" + ".join([f"{fixed}L", *(f"nvl(octet_length(`{name}`), 0)" for name in texts)]))
+    return _BYTES_PER_ROW + sum(_bytes(F.col(f"`{f.name}`"), f.dataType) for f in frame.schema)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_COLUMN).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, AtomicType):
+        return fixed
+    if isinstance(kind, StructType):
+        return fixed + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda size, item: size + _bytes(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    raise TypeError(f"cannot bound the size of a {kind.simpleString()} column")

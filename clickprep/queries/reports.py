@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickprep.operators.dimensions import product_summary
 from clickprep.plans.dimensions import DIMENSIONS, live_geometry
 from clickprep.reports import click_rates, coverage, traffic
 from clickprep.sources.inputs import ParquetFolder
@@ -74,8 +75,7 @@ def click_rate_by_region(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most clicked products of each top-level category."""
     source = ParquetFolder(spark, folder)
-    products = DIMENSIONS["product"].build(source)
-    return click_rates.top_products(source.read("labeled_history"), products)
+    return click_rates.top_products(source.read("labeled_history"), _products(source))
 
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
         source.read("labeled_history"),
         live_geometry(source),
         DIMENSIONS["advertiser"].build(source),
-        DIMENSIONS["product"].build(source),
+        _products(source),
     )
 
 
@@ -99,5 +99,9 @@ def missing_labeled_hours(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.missing_hours(*_tables(spark, folder, "labeled_history", "ad_log"))
 
 
+def _products(source: ParquetFolder) -> DataFrame:
+    return product_summary(*map(source.read, DIMENSIONS["product"].inputs))
+
+
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [ParquetFolder(spark, folder).read(name) for name in names]

@@ -21,10 +21,14 @@ def units_of_work(product_links: DataFrame, labeled: DataFrame) -> DataFrame:
 def dimension_coverage(
     labeled: DataFrame, geometry: DataFrame, advertisers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """The log's keys that match no dimension row or several, with the rows that this affects."""
+    """The log's keys that match no dimension row or several, with the rows that this affects.
+
+    A dimension may be given summed up, with each row standing for its number of ``listings``.
+    """
 
     def mismatches(name: str, log: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
-        matches = dimension.groupBy(keys).agg(F.count("*").alias("match_count"))
+        rows = F.sum("listings") if "listings" in dimension.columns else F.count("*")
+        matches = dimension.groupBy(keys).agg(rows.alias("match_count"))
         return (
             log.groupBy(keys)
             .agg(*label_counts())

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from clickprep.functions.local_time import stored_in
 from clickprep.hours import Hour
+from clickprep.operators.dimensions import product_dimension
 from clickprep.operators.events import events_in
+from clickprep.operators.geolocation import with_region
 from clickprep.operators.joins import BROADCAST_LIMIT, lookup
 from clickprep.operators.labeling import active_slots
 from clickprep.plans.labeling import import_labeled
 from clickprep.plans.raw_log import archive_days
 from clickprep.queries import labeling, labeling_sql, reports, reports_sql, training, training_sql
-from tests.support import DAY, assert_matches_sql, configured, frame, labeled, view
+from tests.support import DAY, assert_matches_sql, bag, configured, frame, labeled, view
 
 NOTHING_IS_SMALL = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 LITTLE_IS_SKEWED = {
@@ -49,6 +51,40 @@ def test_a_hot_key_is_split_when_joined_to_its_own_counts(spark):
     assert tasks.value_counts(normalize=True).max() < 0.1
 
 
+def test_the_pairs_of_a_hot_product_key_are_spread_over_the_tasks(spark):
+    links = frame(
+        spark, "product_links", [("shop", None, 1)] * 3000 + [("shop", "", 1), (None, "", 1)]
+    )
+    categories = frame(spark, "standard_categories", [(1, "a", "b", "c")])
+    offers = [("shop", None, "n", number % 3) for number in range(3000)]
+    shop = frame(spark, "shop_products", [*offers, ("shop", "", "n", 7), (None, "", "n", 8)])
+    with configured(spark, NOTHING_IS_SMALL):
+        products = product_dimension(links, categories, shop).withColumn(
+            "task", F.spark_partition_id()
+        )
+        counts = products.groupBy("task", "pcode", "price").count().toPandas().fillna("none")
+    expected = {("", 7): 1, **{("none", price): 3_000_000 for price in range(3)}}
+    assert counts.groupby(["pcode", "price"])["count"].sum().to_dict() == expected
+    assert counts.groupby("task")["count"].sum().max() < 9_000_000 / 4
+
+
+def test_addresses_are_shuffled_once_for_a_long_list_of_ranges(spark):
+    first = F.col("id") * 10_000
+    ranges = spark.range(300_000).select(
+        first, first + F.col("id") % 23, F.col("id").cast("string")
+    )
+    addresses = spark.range(0, 3_000_000_000, 1_000_000).select(
+        (F.col("id") + 9).alias("ip_number")
+    )
+    with configured(spark, {BROADCAST_LIMIT: str(8 << 20)}):
+        located = with_region(addresses, ranges.toDF("first", "last", "region"))
+    explained = located._jdf.queryExecution().executedPlan().toString()
+    assert (explained.count("SortMergeJoin"), explained.count("hashpartitioning")) == (1, 2)
+    assert set(bag(located.dropna(), "region")) == {
+        (str(n),) for n in range(0, 300_000, 100) if n % 23 >= 9
+    }
+
+
 def test_an_hour_of_the_archive_is_pruned_at_the_scan(spark, database, plan):
     archive = archive_days(frame(spark, "ad_log", [view("10:00:00")]), f"{database}.archive")
     explained = plan(active_slots(events_in(archive.read(), [Hour(DAY, 10)])))
