@@ -38,8 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
         logging.getLogger("clickprep").setLevel(logging.INFO)
-        builder = session_builder(f"clickprep {args.command}")
-        spark = (builder.enableHiveSupport() if keeps_tables else builder).getOrCreate()
+        spark = session_builder(f"clickprep {args.command}", lasting=keeps_tables).getOrCreate()
     if keeps_tables:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": args.database})
     with job_settings(spark):

@@ -1,6 +1,8 @@
 """Move labeled views from the old table layout into the new one."""
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickprep import schemas
@@ -10,6 +12,8 @@ from clickprep.operators.sampling import with_random_key
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Table
 
+_SEED_NOTE = "migration_seed."
+
 
 def migrate_days(
     spark: SparkSession,
@@ -23,14 +27,27 @@ def migrate_days(
 
     The job only appends, so neither the old table nor the new table's own rows are rewritten. A
     row's key follows from its values and the seed, which makes a row that is already migrated
-    recognizable. With the same seed, a rerun adds exactly what an earlier run did not get to.
+    recognizable. A day's seed is recorded before its first row is written and holds from then on,
+    so a rerun adds exactly what an earlier run did not get to, whatever its own seed.
     """
     new = Table(spark, new_table, layouts.LABELED_LOG)
     old_rows = spark.table(old_table).where(F.col("stats_dttm").between(first_day, last_day))
     carried = schemas.without(schemas.LABELED_LOG, "random_sample").names
-    rows = with_random_key(old_rows.select(carried), seed).select(schemas.LABELED_LOG.names)
+    days = [day for (day,) in old_rows.select("stats_dttm").distinct().collect()]
+    keyed = [
+        with_random_key(old_rows.where(among("stats_dttm", own_days)).select(carried), own_seed)
+        for own_seed, own_days in _days_by_seed(new, days, seed).items()
+    ]
+    rows = reduce(DataFrame.union, keyed).select(schemas.LABELED_LOG.names)
     days_begun = {day for day, _ in new.partitions() if first_day <= day <= last_day}
     if days_begun:
         rows = rows.exceptAll(new.read().where(among("stats_dttm", days_begun)))
     new.append(rows)
     return new
+
+
+def _days_by_seed(new: Table, days: list[int], seed: int) -> dict[int, list[int]]:
+    recorded = new.notes()
+    seeds = {day: int(recorded.get(f"{_SEED_NOTE}{day}", seed)) for day in days}
+    new.note({f"{_SEED_NOTE}{day}": own for day, own in seeds.items()})
+    return {own: [day for day in days if seeds[day] == own] for own in {seed, *seeds.values()}}

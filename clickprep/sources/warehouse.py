@@ -3,7 +3,7 @@
 Jobs change a table a whole partition at a time. Spark writes the new files aside and moves them
 in only after every task has succeeded, so a failed job leaves the table as it was, and the
 catalog never lists a half-written partition. Old rows leave through ``INSERT OVERWRITE`` and
-``DROP PARTITION``; the library deletes no path itself.
+``DROP PARTITION``; the library itself deletes no file of a table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,7 @@ Partition = tuple
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 _OVERWRITE_MODE = "partitionOverwriteMode"
+_NOTE = "clickprep."
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,22 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {self._parse_partition(row[0]) for row in listed}
 
+    def among(self, partitions: Iterable[Partition]) -> Column:
+        """True for the rows of these partitions. The scan skips all others."""
+        paths = ["/".join(map(str, partition)) for partition in partitions]
+        return F.concat_ws("/", *self.layout.partition_by).isin(paths)
+
+    def notes(self) -> dict[str, str]:
+        """What jobs have recorded about the table in the catalog."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        return {key.removeprefix(_NOTE): value for key, value in listed if key.startswith(_NOTE)}
+
+    def note(self, facts: Mapping[str, object]) -> None:
+        """Record facts in the catalog, all of them or none."""
+        pairs = [f"{_quoted(_NOTE + key)} = {_quoted(value)}" for key, value in facts.items()]
+        if pairs:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({', '.join(pairs)})")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self._write(rows, overwrite=False)
@@ -118,9 +136,17 @@ class Table:
 
     def _create(self) -> None:
         no_rows = self.spark.range(0).to(self.layout.schema)
-        no_rows.write.option(_OVERWRITE_MODE, "dynamic").saveAsTable(
-            self.name, format="parquet", mode="ignore", partitionBy=list(self.layout.partition_by)
-        )
+        writer = no_rows.write.option(_OVERWRITE_MODE, "dynamic").format("parquet").mode("ignore")
+        try:
+            writer.partitionBy(*self.layout.partition_by).saveAsTable(self.name)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise RuntimeError(
+                f"{self.name} has files from an earlier session, and only that session's catalog "
+                "knew which of them are complete; keep tables in a lasting catalog, for example "
+                "with session_builder(lasting=True)"
+            ) from error
         for column, value in self.layout.defaults.items():
             self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN {column} SET DEFAULT {value}")
         logger.info("created table %s", self.name)
@@ -151,9 +177,19 @@ class Table:
         )
 
     def _partition_clause(self, partition: Partition) -> str:
-        quoted = (str(value).replace("\\", "\\\\").replace("'", "\\'") for value in partition)
-        pairs = (f"{name} = '{value}'" for name, value in zip(self.layout.partition_by, quoted))
-        return f"PARTITION ({', '.join(pairs)})"
+        named = zip(self.layout.partition_by, partition)
+        return f"PARTITION ({', '.join(f'{name} = {_quoted(value)}' for name, value in named)})"
+
+
+def _quoted(value: object) -> str:
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def stored_layout(spark: SparkSession, name: str) -> Layout:
+    """The columns and partitions of an existing table, as the catalog lists them."""
+    split_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    return Layout(spark.table(name).schema, tuple(split_by))
 
 
 def scratch_database(spark: SparkSession) -> str:

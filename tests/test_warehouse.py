@@ -80,6 +80,14 @@ def test_a_table_that_an_overwrite_would_empty_is_refused(spark, database):
         Table(spark, name, LAYOUT)
 
 
+def test_files_that_the_catalog_has_forgotten_call_for_a_lasting_one(spark, database, table):
+    location = spark.catalog.getDatabase(database).locationUri
+    spark.sql(f"CREATE DATABASE {database}_restarted LOCATION '{location}'")
+    with pytest.raises(RuntimeError, match="lasting catalog"):
+        Table(spark, f"{database}_restarted.facts", LAYOUT)
+    assert table.read().count() == 3
+
+
 def test_a_reader_does_not_create_the_table(spark, database):
     with pytest.raises(AnalysisException):
         Table(spark, f"{database}.misspelled", LAYOUT, create=False)
