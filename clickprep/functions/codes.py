@@ -55,6 +55,11 @@ def browser_code(browser: Column) -> Column:
     return F.regexp_extract(browser, _BROWSER_CODE, 1)
 
 
+def unquoted(text: Column) -> Column:
+    """The text without one pair of enclosing double quotes. Escapes stay as they are."""
+    return F.regexp_replace(text, r'(?s)\A"(.*)"\z', "$1")
+
+
 def merged_script_type(code: Column) -> Column:
     return F.coalesce(*[F.when(code == old, new) for old, new in MERGED_SCRIPT_TYPES.items()], code)
 

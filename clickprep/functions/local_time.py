@@ -19,7 +19,7 @@ def _date_of_day(day: Column) -> Column:
 
 
 def hour_number(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
-    """Wall-clock hours since 1970, so that "the next hour" is plain addition."""
+    """Wall-clock hours since 1970, from which the local day and hour follow."""
     return F.floor(_wall_clock_seconds(instant, zone) / 3600).cast("int")
 
 
@@ -49,6 +49,11 @@ def local_minute(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
     return F.pmod(F.floor(_wall_clock_seconds(instant, zone) / 60), 60).cast("int")
 
 
+def real_hour_number(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """Numbers the local hours without a gap or repeat, also where the clocks are changed."""
+    return F.floor((F.unix_seconds(instant) - 60 * local_minute(instant, zone)) / 3600).cast("int")
+
+
 def iso_weekday(day: Column) -> Column:
     """The weekday of a YYYYMMDD day, Monday 1 to Sunday 7."""
     return F.weekday(_date_of_day(day)) + 1
@@ -65,9 +70,13 @@ def month_phase(day: Column) -> Column:
     return F.when(day_of_month <= 9, 1).when(day_of_month <= 20, 3).otherwise(2)
 
 
-def minute_bin(minute: Column) -> Column:
-    """Six bins that end at minutes 8, 18, ... 58. Minute 59 lies in none and gives null."""
-    return F.when(minute.between(0, 58), F.floor((minute + 1) / 10).cast("int"))
+def minute_bin(minute: Column, even: bool = False) -> Column:
+    """Six bins that end at minutes 8, 18, ... 58. Minute 59 lies in none and gives null.
+
+    ``even`` bins end at minutes 9, 19, ... 59 instead.
+    """
+    shift = 0 if even else 1
+    return F.when(minute.between(0, 59 - shift), F.floor((minute + shift) / 10).cast("int"))
 
 
 def among(integer_sql: str, values: Iterable[int]) -> Column:

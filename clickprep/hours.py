@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
@@ -17,7 +17,10 @@ _ONE_HOUR = timedelta(hours=1)
 
 
 class Hour(NamedTuple):
-    """One wall-clock hour. It equals the ``(stats_dttm, stats_hh)`` partition that stores it."""
+    """One wall-clock hour. It equals the ``(stats_dttm, stats_hh)`` partition that stores it.
+
+    Where clocks are set back, the hour that passes twice is one hour of double length.
+    """
 
     day: int
     hh: int
@@ -68,9 +71,16 @@ def day_range(first_day: int, last_day: int) -> list[int]:
     return [hour.day for hour in hour_range(first_day, last_day, start_hour=23)]
 
 
-def widen(hours: Iterable[Hour], before: int = 0, after: int = 0) -> set[Hour]:
-    """``hours`` together with the given number of hours before and after each."""
-    return {hour.shift(step) for hour in hours for step in range(-before, after + 1)}
+def widen(
+    hours: Iterable[Hour], before: int = 0, after: int = 0, zone: str = DEFAULT_ZONE
+) -> set[Hour]:
+    """``hours`` together with the given number of real hours before and after each."""
+    widened = set(hours)
+    for start in [hour.start(zone) for hour in widened]:
+        for step in (*range(-before, 0), *range(1, after + 1)):
+            instant = start.replace(fold=int(step > 0)).astimezone(UTC) + step * _ONE_HOUR
+            widened.add(Hour.containing(instant, zone))
+    return widened
 
 
 def unbroken_runs(hours: Iterable[Hour]) -> list[tuple[Hour, Hour]]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickprep.functions.local_time import real_hour_number
 from clickprep.hours import DEFAULT_ZONE
 from clickprep.operators import events
 from clickprep.operators.copies import repeat
@@ -28,7 +29,7 @@ def trace_clicks(log: DataFrame, look_ahead: int = 1, zone: str = DEFAULT_ZONE)
         events.valid_events(log, zone)
         .select("*", key_hash)
         .join(clicked_keys, "key_hash", "left_semi")
-        .groupBy(*MATCH_KEY, "hour", "log_dttm")
+        .groupBy(*MATCH_KEY, real_hour_number(F.col("log_dttm"), zone).alias("hour"), "log_dttm")
         .agg(*events.event_counts())
     )
     view_time = F.when(F.col("view_count") > 0, F.col("log_dttm"))

@@ -13,6 +13,7 @@ from clickprep.functions.local_time import (
     hour_number,
     local_day,
     local_minute,
+    stored_in,
 )
 from clickprep.hours import DEFAULT_ZONE, Hour
 
@@ -82,12 +83,24 @@ def with_event_day(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def events_in(log: DataFrame, hours: Collection[Hour], zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The raw events of the given hours. An archive that is split by day is pruned to its days."""
-    if "stats_dttm" in log.columns:
+    """The raw events of the given hours. A table that is split by day or hour is pruned."""
+    if "stats_hh" in log.columns:
+        log = log.where(stored_in(hours))
+    elif "stats_dttm" in log.columns:
         log = log.where(among("stats_dttm", (hour.day for hour in hours)))
     return log.where(happened_in("created_date", hours, zone))
 
 
+def hours_with_events(
+    log: DataFrame, hours: Collection[Hour], zone: str = DEFAULT_ZONE
+) -> set[Hour]:
+    """Those of ``hours`` of which the raw log holds any event."""
+    if not hours:
+        return set()
+    found = events_in(log, hours, zone).select(event_hour(zone)).distinct()
+    return {Hour.from_number(number) for (number,) in found.collect()}
+
+
 def valid_events(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Usable views and clicks together, told apart by ``is_view``, with their ``hour`` number."""
     return log.where(is_usable()).select(

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep import schemas
+from clickprep.functions.codes import unquoted
 from clickprep.functions.hashing import DEFAULT_SEED
-from clickprep.functions.local_time import among
+from clickprep.functions.local_time import among, hour_number
 from clickprep.hours import DEFAULT_ZONE, Hour, widen
 from clickprep.operators import events
 from clickprep.operators.copies import COPIES, collapse, repeat, task_count
@@ -47,6 +48,10 @@ class LabelRules:
         sample_size: An hour with more rows than this keeps a uniform sample of exactly this many.
         zone: The time zone of days and hours.
         seed: Fixes the sample and the stored random keys.
+        one_row_per_view: A view with several clicks gives one row, also for budget and sample.
+        click_must_follow: Only a click at or after the view matches. Earlier ones still make the
+            slot active.
+        unquote_browser: Store the browser code without its enclosing quotes.
     """
 
     min_clicks: int = 5
@@ -55,6 +60,9 @@ class LabelRules:
     sample_size: int = 500_000
     zone: str = DEFAULT_ZONE
     seed: int = DEFAULT_SEED
+    one_row_per_view: bool = False
+    click_must_follow: bool = False
+    unquote_browser: bool = False
 
     def __post_init__(self) -> None:
         if min(self.min_clicks, self.look_ahead, self.budget, self.sample_size) < 0:
@@ -77,7 +85,7 @@ def label_log(
         possible = within_budget(slots, F.col("view_count"), rules.budget)
         slots = lookup(possible.select(slots.columns))
 
-    views = collapse(_in_slots(events.extract_views(view_log, rules.zone), slots))
+    views = collapse(_in_slots(_views(view_log, rules), slots))
     counted, seen = materialize_measured(
         _with_matches(views, click_log, slots, rules).withColumns(
             {"click_yn": is_clicked(), COPIES: F.col(COPIES) * rows_per_view()}
@@ -105,7 +113,7 @@ def match_views(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     No budget or sample applies.
     """
     slots = lookup(active_slots(log, rules))
-    views = _in_slots(events.extract_views(log, rules.zone), slots)
+    views = _in_slots(_views(log, rules), slots)
     return _with_matches(views, log, slots, rules)
 
 
@@ -156,7 +164,7 @@ def pair_views_with_clicks(
     else:
         pairs = views.join(times, KEY_HOUR, "left")
 
-    rows = repeat(pairs.withColumn(COPIES, F.col(COPIES) * rows_per_view()))
+    rows = repeat(materialize(pairs.withColumn(COPIES, F.col(COPIES) * rows_per_view())))
     click_yn = F.col("click_dttm").isNotNull().cast("int").alias("click_yn")
     return rows.select("hour", "log_dttm", *MATCH_KEY, "adver_id", "click_dttm", click_yn)
 
@@ -170,7 +178,8 @@ def hours_changed_by(delivery: DataFrame, rules: LabelRules = LabelRules()) -> s
     touched = events.valid_events(delivery, rules.zone).groupBy("hour").agg(F.every("is_view"))
     changed: set[Hour] = set()
     for number, only_views in touched.collect():
-        changed |= widen([Hour.from_number(number)], before=0 if only_views else rules.look_ahead)
+        before = 0 if only_views else rules.look_ahead
+        changed |= widen([Hour.from_number(number)], before, zone=rules.zone)
     return changed
 
 
@@ -183,12 +192,18 @@ def active_slots(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
 def events_by_view_hour(log: DataFrame, look_ahead: int, zone: str) -> DataFrame:
     """Each view under its ``hour``, and each click under every hour whose views it matches.
 
-    That turns the time range of the match into an equality. ``hours_back`` is how much earlier
-    that hour is than the event's own.
+    That turns the time range of the match into an equality. ``hours_back`` is how many real hours
+    earlier that hour is than the event's own, so a change of the clocks loses no match.
     """
+
+    def hour_before(hours: Column) -> Column:
+        return hour_number(F.timestamp_seconds(F.unix_seconds("log_dttm") - 3600 * hours), zone)
+
+    back = F.col("hours_back")
     hours_back = F.sequence(F.lit(0), F.when(F.col("is_view"), 0).otherwise(look_ahead))
     repeated = events.valid_events(log, zone).withColumn("hours_back", F.explode(hours_back))
-    return repeated.withColumn("hour", F.col("hour") - F.col("hours_back"))
+    is_another_hour = (back == 0) | (hour_before(back) != hour_before(back - 1))
+    return repeated.where(is_another_hour).withColumn("hour", hour_before(back))
 
 
 def key_activity(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
@@ -196,12 +211,14 @@ def key_activity(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
 
     This is the whole label join as a single aggregation, for reports that need only its counts.
     """
+    if rules.click_must_follow:
+        raise ValueError("counts per key cannot tell which clicks follow which views")
     is_click = ~F.col("is_view")
     per_key = events_by_view_hour(log, rules.look_ahead, rules.zone).groupBy(KEY_HOUR)
     return per_key.agg(
         F.count_if("is_view").alias("view_count"),
         F.count_if(is_click & (F.col("hours_back") == 0)).alias("click_count"),
-        F.count_if(is_click).alias("matching_clicks"),
+        _counted(F.count_if(is_click), rules).alias("matching_clicks"),
     )
 
 
@@ -235,10 +252,22 @@ def _logs_for(
     """The events of ``hours``, and the events among which their clicks are searched."""
     if hours is None:
         return log, log
-    searched = widen(hours, after=rules.look_ahead)
+    searched = widen(hours, after=rules.look_ahead, zone=rules.zone)
     return events.events_in(log, hours, rules.zone), events.events_in(log, searched, rules.zone)
 
 
+def _views(log: DataFrame, rules: LabelRules) -> DataFrame:
+    views = events.extract_views(log, rules.zone)
+    if rules.unquote_browser:
+        return views.withColumn("browser_code", unquoted(F.col("browser_code")))
+    return views
+
+
+def _counted(matches: Column, rules: LabelRules) -> Column:
+    """How many of a view's matches give a row."""
+    return F.least(matches, F.lit(1)) if rules.one_row_per_view else matches
+
+
 def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
     return rows.join(slots.select(SLOT_HOUR), SLOT_HOUR, "left_semi")
 
@@ -252,9 +281,27 @@ def _clicks_by_view_hour(log: DataFrame, rules: LabelRules) -> DataFrame:
 def _with_matches(
     views: DataFrame, log: DataFrame, slots: DataFrame, rules: LabelRules
 ) -> DataFrame:
-    matches = (
-        _in_slots(_clicks_by_view_hour(log, rules), slots)
-        .groupBy(KEY_HOUR)
-        .agg(F.count("*").alias("matching_clicks"), F.max("click_dttm").alias("last_click_dttm"))
+    clicks = _in_slots(_clicks_by_view_hour(log, rules), slots)
+    matches = lookup(
+        clicks.groupBy(KEY_HOUR).agg(
+            F.count("*").alias("matching_clicks"), F.max("click_dttm").alias("last_click_dttm")
+        )
+    )
+    matched, count = views.join(matches, KEY_HOUR, "left"), F.zeroifnull("matching_clicks")
+    if rules.click_must_follow and rules.one_row_per_view:
+        count = is_clicked_afterwards().cast("long")
+    elif rules.click_must_follow:
+        following = lookup(_following_clicks(views.join(matches, KEY_HOUR, "left_semi"), clicks))
+        matched = matched.drop("matching_clicks").join(following, [*KEY_HOUR, "log_dttm"], "left")
+    return matched.withColumn("matching_clicks", _counted(count, rules))
+
+
+def _following_clicks(views: DataFrame, clicks: DataFrame) -> DataFrame:
+    """For each key and time, the clicks from then on. A key has at most one row per second."""
+    timeline = views.select(*KEY_HOUR, "log_dttm", F.lit(0).alias("clicks")).union(
+        clicks.select(*KEY_HOUR, "click_dttm", F.lit(1))
+    )
+    from_then_on = Window.partitionBy(KEY_HOUR).orderBy(F.desc("log_dttm"))
+    return timeline.groupBy(*KEY_HOUR, "log_dttm").agg(
+        F.sum(F.sum("clicks")).over(from_then_on).alias("matching_clicks")
     )
-    return views.join(lookup(matches), KEY_HOUR, "left").fillna({"matching_clicks": 0})

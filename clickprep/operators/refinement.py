@@ -60,19 +60,23 @@ def refine(
     targeting: str = DEFAULT_TARGETING,
     min_environment_rows: int = MIN_ENVIRONMENT_ROWS,
     groups: Sequence[str] = HOUR_COLUMNS,
+    even_minute_bins: bool = False,
 ) -> DataFrame:
     """Enrich one targeting type, then drop rare environments and incomplete rows.
 
     The order matters: environments are counted within ``groups`` after the joins, but before
     incomplete rows go. The counts are a small aggregate that is joined back, so the log itself is
-    not shuffled.
+    not shuffled. With ``even_minute_bins`` minute 59 has a bin too, and so its rows stay.
     """
     enriched = dimensions.attach(labeled.where(F.col("advrts_tp_code") == targeting))
     group = [*groups, *ENVIRONMENT]
     counts = enriched.groupBy(group).count()
     frequent = lookup(counts.where(is_frequent(F.col("count"), min_environment_rows)).select(group))
-    complete = enriched.where(view_is_complete() & slot_is_complete() & advertiser_is_complete())
-    return derive_inputs(complete.join(frequent, group, "left_semi")).select(*REFINED_COLUMNS)
+    complete = enriched.where(
+        view_is_complete(even_minute_bins) & slot_is_complete() & advertiser_is_complete()
+    )
+    kept = complete.join(frequent, group, "left_semi")
+    return derive_inputs(kept, even_minute_bins).select(*REFINED_COLUMNS)
 
 
 def is_frequent(rows: Column, min_environment_rows: int = MIN_ENVIRONMENT_ROWS) -> Column:
@@ -80,9 +84,9 @@ def is_frequent(rows: Column, min_environment_rows: int = MIN_ENVIRONMENT_ROWS)
     return _all_known(ENVIRONMENT) & (rows >= min_environment_rows)
 
 
-def view_is_complete() -> Column:
+def view_is_complete(even_minute_bins: bool = False) -> Column:
     """The view has a format and a minute bin. Other columns of the log may be null."""
-    has_bin = local_time.minute_bin(F.col("stats_minute")).isNotNull()
+    has_bin = local_time.minute_bin(F.col("stats_minute"), even_minute_bins).isNotNull()
     return F.col("advrts_prdt_code").isNotNull() & has_bin
 
 
@@ -95,20 +99,20 @@ def advertiser_is_complete() -> Column:
     return _all_known(["ctgr_seq_1", "ctgr_seq_2", "ctgr_seq_3"])
 
 
-def calendar_features() -> dict[str, Column]:
+def calendar_features(even_minute_bins: bool = False) -> dict[str, Column]:
     """The features that follow from a row's day and minute."""
     return {
         "week": local_time.weekday_name(F.col("stats_dttm")),
         "month_cate": local_time.month_phase(F.col("stats_dttm")),
-        "minute_bins": local_time.minute_bin(F.col("stats_minute")),
+        "minute_bins": local_time.minute_bin(F.col("stats_minute"), even_minute_bins),
     }
 
 
-def derive_inputs(enriched: DataFrame) -> DataFrame:
+def derive_inputs(enriched: DataFrame, even_minute_bins: bool = False) -> DataFrame:
     """Add the derived model inputs. Training and scoring share this step; it drops no row."""
     return enriched.withColumns(
         {
-            **calendar_features(),
+            **calendar_features(even_minute_bins),
             "browser_code": codes.fill_vacant(F.col("browser_code")),
             "os_code": codes.fill_vacant(F.col("os_code")),
             "script_tp_code": codes.merged_script_type(F.col("script_tp_code")),

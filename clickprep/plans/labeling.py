@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from clickprep.hours import Hour, hour_range, hours_between
+from clickprep.hours import Hour, hour_range, hours_between, widen
+from clickprep.operators.events import hours_with_events
 from clickprep.operators.labeled_log import newest_loads
 from clickprep.operators.labeling import LabelRules, hours_changed_by, label_log
 from clickprep.sources import layouts
@@ -26,14 +27,26 @@ def label_hours(
 ) -> set[Hour]:
     """Label ``hours``, or every hour of the log, into the table; return the hours written.
 
-    An hour that gets rows is replaced whole. All others stay as they are, also a requested hour
-    whose events the raw log no longer holds. Labeling is deterministic, so after a stop the same
-    call finishes the work without losing, doubling or mixing an hour.
+    An hour that gets rows is replaced whole, and one whose events now give none is cleared. A
+    requested hour whose events the raw log no longer holds stays as it is. Labeling is
+    deterministic, so after a stop the same call finishes the work without losing, doubling or
+    mixing an hour.
     """
     labeled = Table(log.sparkSession, table, layouts.LABELED_LOG)
     if hours is not None and not hours:
         return set()
-    return {Hour(*written) for written in labeled.replace(label_log(log, run_time, rules, hours))}
+    written = labeled.replace(label_log(log, run_time, rules, hours))
+    others = [Hour(*old) for old in labeled.partitions() - written if hours is None or old in hours]
+    labeled.drop_partitions(hours_with_events(log, others, rules.zone))
+    return {Hour(*hour) for hour in written}
+
+
+def merge_hours(
+    log: DataFrame, table: str, run_time: datetime, rules: LabelRules = LabelRules()
+) -> set[Hour]:
+    """Replace the hours that get rows, and return them. Hours labeled from other events stay."""
+    labeled = Table(log.sparkSession, table, layouts.LABELED_LOG)
+    return {Hour(*written) for written in labeled.replace(label_log(log, run_time, rules))}
 
 
 def backfill(
@@ -63,7 +76,8 @@ def catch_up(
     """
     now = Hour.containing(run_time, rules.zone)
     earliest = Hour(now.day, 0).shift(-24 * days_back)
-    finished = hours_between(earliest, now.shift(-1 - rules.look_ahead))
+    still_open = widen([now], before=rules.look_ahead, zone=rules.zone)
+    finished = hours_between(earliest, min(still_open).shift(-1))
     missing = set(finished) - Table(log.sparkSession, table, layouts.LABELED_LOG).partitions()
     logger.info("%d of %d finished hours are not labeled yet", len(missing), len(finished))
     return label_hours(log, table, run_time, rules, missing)

@@ -64,7 +64,7 @@ def label_catch_up(spark: SparkSession, folder: str, run_time: datetime = RUN_TI
 def upsert_labeled_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Merge freshly labeled hours into the labeled history, and tell what became of each hour."""
     labeled = _stored_history(spark, folder)
-    written = jobs.label_hours(read_input(spark, folder, "ad_log"), labeled.name, RUN_TIME)
+    written = jobs.merge_hours(read_input(spark, folder, "ad_log"), labeled.name, RUN_TIME)
     before = read_input(spark, folder, "labeled_history").groupBy(*HOUR_COLUMNS).count()
     outcome = (
         F.when(~stored_in(written), "kept")

@@ -49,7 +49,7 @@ def backfill_report(
     log: DataFrame, labeled: DataFrame, hours: Collection[Hour], rules: LabelRules = LabelRules()
 ) -> DataFrame:
     """For each requested hour, what the budget admitted and what the labeled table now holds."""
-    searched = events.events_in(log, widen(hours, after=rules.look_ahead), rules.zone)
+    searched = events.events_in(log, widen(hours, 0, rules.look_ahead, rules.zone), rules.zone)
     slots = materialize(labeling.slot_activity(searched, rules))
     taken = F.col("rows_before") < rules.budget
     planned = (

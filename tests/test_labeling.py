@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,47 @@ def test_the_strict_label_needs_the_click_to_follow(log):
     assert bag(views, "remote_ip") == {("twice",): 1, ("last second",): 1}
 
 
+@pytest.mark.parametrize(
+    ("once", "must_follow", "twice", "between", "click_first"),
+    [(True, False, 1, 1, 1), (False, True, 2, 2, 0), (True, True, 1, 1, 0)],
+)
+def test_the_strict_options_work_singly_and_together(
+    spark, once, must_follow, twice, between, click_first
+):
+    clicks = [click(time, "s1", "k1", "between") for time in ("10:29:59", "10:30:00", "11:00:00")]
+    log = frame(spark, "ad_log", [*EVENTS, *clicks, view("10:30:00", "s1", "k1", "between")])
+    rules = replace(RULES, one_row_per_view=once, click_must_follow=must_follow)
+    assert bag(label_log(log, RUN_TIME, rules), "remote_ip", "click_yn") == {
+        ("twice", 1): twice,
+        ("between", 1): between,
+        ("click first", click_first): 1,
+        ("last second", 1): 1,
+        ("too late", 0): 1,
+        ("too early", 0): 1,
+        ("other campaign", 0): 1,
+    }
+
+
+def test_browser_codes_can_be_stored_without_their_quotes(spark):
+    raw = {'" C\\"H"': ' C\\"H', '""': "", '"': '"', '"cut': '"cut', "7": "7"}
+    log = frame(spark, "ad_log", [view("10:00:00", browser=f'{{"code":{code}') for code in raw])
+    rows = label_log(log, RUN_TIME, LabelRules(min_clicks=0, unquote_browser=True))
+    assert {row.browser_code for row in rows.collect()} == set(raw.values())
+
+
+@pytest.mark.parametrize("change", ["2024-03-10T07:00Z", "2024-11-03T06:00Z", "2024-11-03T07:00Z"])
+def test_a_change_of_the_clocks_neither_loses_nor_doubles_a_match(spark, change):
+    seen, clicked = (datetime.fromisoformat(change) + timedelta(seconds=s) for s in (-20, 20))
+    log = frame(
+        spark, "ad_log", [view("00:00", created_date=seen), click("00:00", created_date=clicked)]
+    )
+    rules = LabelRules(min_clicks=0, zone="America/New_York")
+    hour = Hour.containing(seen, rules.zone)
+    assert bag(label_log(log, RUN_TIME, rules, [hour]), "stats_hh", "click_yn") == {(1, 1): 1}
+    assert hour in labeling.hours_changed_by(log.where("log_type = 'C'"), rules)
+    assert bag(trace_clicks(log, zone=rules.zone), "labeled_views", "delay_seconds") == {(1, 40): 1}
+
+
 @pytest.mark.parametrize(
     ("budget", "expected"), [(0, {}), (1, {"s1": 6}), (6, {"s1": 6}), (7, {"s1": 6, "s2": 1})]
 )
