@@ -18,11 +18,6 @@ def label_counts() -> list[Column]:
     return [F.count("*").alias("row_count"), F.count_if(F.col("click_yn") == 1).alias("positives")]
 
 
-def hours_of(rows: DataFrame) -> set[Hour]:
-    """The hours that occur in ``stats_dttm`` and ``stats_hh``."""
-    return {Hour(*row) for row in rows.select(*HOUR_COLUMNS).distinct().collect()}
-
-
 def split_generations(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows without a random key in the old layout, and the others in the new one."""
     is_old = F.col("random_sample").isNull()

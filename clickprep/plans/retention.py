@@ -1,15 +1,49 @@
 """Expire old rows. Raw events age from their event time, labeled views from their load time."""
 
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS, Hour
+from clickprep.sources.batch_tables import BatchTable, open_table
 from clickprep.sources.warehouse import Partition, Table
+from clickprep.streaming.batches import state_tables
 
 RETENTION = timedelta(days=90)
 
+# A table's rows age from the first of these that it has.
+_TIME_COLUMNS = ("created_date", "batch_dttm", "log_dttm")
+
+
+def maintain(
+    spark: SparkSession,
+    name: str,
+    now: datetime,
+    keep_days: int = RETENTION.days,
+    zone: str = DEFAULT_ZONE,
+) -> Table:
+    """Expire the old rows of a fact table, and merge its batches if a stream wrote them.
+
+    A table without a time column loses the hours that ended before the cutoff. A stream's state for
+    such an hour goes once the table no longer holds that hour, so a late row never replaces a
+    stored hour with less. Stop the stream first; it goes on afterwards where it was.
+    """
+    table, cutoff = open_table(spark, name), now - timedelta(days=keep_days)
+    first_kept = Hour.containing(cutoff, zone)
+    if aged_by := [column for column in _TIME_COLUMNS if column in table.layout.schema.names]:
+        expire_rows(table, aged_by[0], cutoff)
+    elif table.layout.partition_by[-2:] == HOUR_COLUMNS:
+        table.drop_partitions(part for part in table.partitions() if part[-2:] < first_kept)
+    else:
+        raise ValueError(f"the rows of {name} have neither a time nor an hour")
+
+    held = {part[-2:] for part in table.partitions()}
+    for state in (open_table(spark, state_name) for state_name in state_tables(table)):
+        old = (part for part in state.partitions() if part[:2] < first_kept)
+        state.drop_partitions(part for part in old if part[:2] not in held)
+    return table
+
 
 def expire_events(archive: Table, now: datetime, retention: timedelta = RETENTION) -> None:
     expire_rows(archive, "created_date", now - retention)
@@ -29,18 +63,22 @@ def expire_rows(table: Table, time_column: str, cutoff: datetime) -> None:
     they are first saved in a companion table, and leave it only once they are back in place. A
     run that finds any there restores them before it does anything else.
     """
+    is_expired = F.nvl(F.col(time_column) <= F.lit(cutoff), F.lit(False))
+    if isinstance(table, BatchTable):
+        table.maintain(is_expired)
+        return
+
     companion = f"{table.name}_survivors"
     if table.spark.catalog.tableExists(companion):
         _restore(table, Table(table.spark, companion, table.layout))
 
-    is_expired = F.nvl(F.col(time_column) <= F.lit(cutoff), F.lit(False))
     shares = _per_partition(table, table.read(), F.count_if(is_expired) / F.count("*"))
     table.drop_partitions(partition for partition, share in shares.items() if share == 1)
 
     mixed = [partition for partition, share in shares.items() if 0 < share < 1]
     if mixed:
         survivors = Table(table.spark, companion, table.layout)
-        saved = survivors.replace(_rows_of(table, mixed).where(~is_expired))
+        saved = survivors.replace(table.read().where(table.among(mixed) & ~is_expired))
         table.replace(survivors.read())
         survivors.drop_partitions(saved)
 
@@ -48,18 +86,13 @@ def expire_rows(table: Table, time_column: str, cutoff: datetime) -> None:
 def _restore(table: Table, survivors: Table) -> None:
     """Finish an interrupted rewrite: put back each partition with fewer rows than were saved."""
     saved = _per_partition(survivors, survivors.read(), F.count("*"))
-    held = _per_partition(table, _rows_of(table, saved), F.count("*"))
+    held = _per_partition(table, table.read().where(table.among(saved)), F.count("*"))
     damaged = [partition for partition, rows in saved.items() if held.get(partition, 0) < rows]
     if damaged:
-        table.replace(_rows_of(survivors, damaged))
+        table.replace(survivors.read().where(survivors.among(damaged)))
     survivors.drop_partitions(survivors.partitions())
 
 
 def _per_partition(table: Table, rows: DataFrame, measure: Column) -> dict[Partition, float]:
     measured = rows.groupBy(*table.layout.partition_by).agg(measure).collect()
     return {tuple(row[:-1]): row[-1] for row in measured}
-
-
-def _rows_of(table: Table, partitions: Iterable[Partition]) -> DataFrame:
-    paths = ["/".join(map(str, partition)) for partition in partitions]
-    return table.read().where(F.concat_ws("/", *table.layout.partition_by).isin(paths))

@@ -13,6 +13,7 @@ from clickprep.operators.refinement import LOG_COLUMNS
 from clickprep.plans.training import TRAINING_TABLE
 from clickprep.queries.defaults import RUN_TIME
 from clickprep.queries.training import database_with_snapshots, example_columns
+from clickprep.sources.batch_tables import PART_COLUMNS
 from clickprep.sources.inputs import ParquetFolder
 from clickprep.sources.warehouse import scratch_table
 from clickprep.streaming import counters, events, labeling, training
@@ -67,7 +68,7 @@ def stream_enrich_views(spark: SparkSession, folder: str) -> DataFrame:
     database = database_with_snapshots(spark, folder)
     table = f"{database}.enriched_views"
     job = events.enrich_views(_event_feed(spark, folder, CORE_COLUMNS), database, table)
-    return _result(spark, job, table).drop("stats_dttm", "batch_id")
+    return _result(spark, job, table).drop("stats_dttm", *PART_COLUMNS)
 
 
 def stream_training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,19 @@
 """How each kind of fact table is stored. A table is split by the unit that its job replaces."""
 
-from pyspark.sql.types import StructType
-
 from clickprep import schemas
 from clickprep.hours import HOUR_COLUMNS
 from clickprep.schemas import INT, LONG, TEXT, columns, extend
 from clickprep.sources.warehouse import Layout
 
-
-def by_batch(schema: StructType) -> Layout:
-    """For rows that arrive in numbered batches: loading one again replaces only that batch."""
-    return Layout(extend(schema, batch_id=LONG), partition_by=("stats_dttm", "batch_id"))
-
-
 RAW_ARCHIVE = Layout(
     extend(schemas.RAW_LOG, stats_dttm=INT),
     partition_by=("stats_dttm",),
     sort_by=("media_id", "inventory_id", "adver_id"),
     defaults={"created_date": "current_timestamp()"},
 )
-DELIVERED_LOG = by_batch(RAW_ARCHIVE.schema)
+DELIVERED_LOG = Layout(
+    extend(RAW_ARCHIVE.schema, batch_id=LONG), partition_by=("stats_dttm", "batch_id")
+)
 QUARANTINE = Layout(
     columns(file=TEXT, line=TEXT, reason=TEXT, batch_id=LONG), partition_by=("batch_id",)
 )
@@ -61,3 +55,16 @@ SCORED_VIEWS = Layout(
     ),
     partition_by=("stats_dttm",),
 )
+PROMOTIONS = Layout(
+    columns(
+        stats_dttm=INT,
+        candidate=INT,
+        row_count=LONG,
+        positives=LONG,
+        log_loss=schemas.DOUBLE,
+        mean_probability=schemas.DOUBLE,
+        promoted=schemas.FLAG,
+        serving=schemas.FLAG,
+    ),
+    partition_by=("stats_dttm",),
+)

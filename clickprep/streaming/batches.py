@@ -7,14 +7,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from clickprep.hours import HOUR_COLUMNS, Hour
 from clickprep.session import scratch_path
-from clickprep.sources import layouts
+from clickprep.sources.batch_tables import BatchTable
 from clickprep.sources.inputs import ParquetFolder
-from clickprep.sources.warehouse import Table
+from clickprep.sources.warehouse import Layout, Table
+
+# The parts that an hour of state may have before they are merged into one.
+MOST_PARTS = 8
+
+_STATE_NOTE = "state."
 
 
 @dataclass(frozen=True)
@@ -43,18 +47,34 @@ class Feed:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-class BatchTable(Table):
-    """Rows by day and by the micro-batch that brought them."""
+def keep_hours(
+    feed: Feed,
+    target: Table,
+    state_suffix: str,
+    rebuild: Callable[[DataFrame, set[Hour], int], object],
+    summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Keep ``target`` current from the state table ``<target>_<state_suffix>``.
+
+    Each batch is reduced by ``summarize`` and stored by hour. ``rebuild`` then gets all the state,
+    the hours that the batch touched and its id. ``combine`` sums up rows whose parts are merged.
+    """
+    layout = Layout(summarize(feed.stream).schema.toNullable(), HOUR_COLUMNS)
+    state = BatchTable(feed.spark, f"{target.name}_{state_suffix}", layout)
+    target.note({_STATE_NOTE + state_suffix: state.name})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if touched := state.store(summarize(batch), batch_id):
+            rebuild(state.read(), {Hour(*unit) for unit in touched}, batch_id)
+            state.merge_crowded(MOST_PARTS, combine)
+
+    return feed.for_each_batch(handle)
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
-        super().__init__(spark, name, layouts.by_batch(schema))
 
-    def store(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write one batch, over an earlier attempt at it, and return its rows as stored."""
-        if batch_id == 0 and any(stored > 0 for _, stored in self.partitions()):
-            raise ValueError(f"{self.name} holds another checkpoint's batches, which would be lost")
-        self.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        return self.read().where(F.col("batch_id") == batch_id)
+def state_tables(target: Table) -> list[str]:
+    """The names of the tables in which streams keep their state for ``target``."""
+    return [name for key, name in target.notes().items() if key.startswith(_STATE_NOTE)]
 
 
 def replay(

@@ -9,16 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
 
 from clickprep.functions.local_time import day_and_hour, stored_in
-from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS
+from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS, Hour
 from clickprep.operators import events
-from clickprep.operators.labeled_log import hours_of
 from clickprep.operators.labeling import LabelRules
 from clickprep.schemas import INSTANT, INT, LONG, TEXT, columns, extend
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import BatchTable, Feed
+from clickprep.streaming.batches import Feed, keep_hours
 
 _SLOT_HOUR = columns(stats_dttm=INT, stats_hh=INT, media_script_no=TEXT)
 _TRAFFIC_KEY = extend(_SLOT_HOUR, site_code=TEXT, adver_id=TEXT, pltfom_tp_code=TEXT)
@@ -39,7 +37,7 @@ def count_traffic(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> Streaming
 
     timed = events.valid_events(feed.stream, zone).select("*", *day_and_hour(F.col("hour")))
     traffic = feed.carrying(timed.select(*_TRAFFIC_KEY.names, "is_view"))
-    return _keep_counters(traffic, table, HOURLY_TRAFFIC, HOURLY_TRAFFIC.schema, count, total)
+    return _keep_counters(traffic, table, HOURLY_TRAFFIC, count, total, total)
 
 
 def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> StreamingQuery:
@@ -67,23 +65,20 @@ def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules())
     clicks = events.extract_clicks(feed.stream, rules.zone).select(
         *day_and_hour(F.col("hour")), "media_script_no", "click_dttm"
     )
-    per_batch = extend(_SLOT_HOUR, click_count=LONG, earliest=ArrayType(INSTANT))
-    return _keep_counters(feed.carrying(clicks), table, ACTIVE_SLOTS, per_batch, count, total)
+    return _keep_counters(feed.carrying(clicks), table, ACTIVE_SLOTS, count, merge, total)
 
 
 def _keep_counters(
     feed: Feed,
     table: str,
     layout: Layout,
-    per_batch: StructType,
     count: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     total: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     counters = Table(feed.spark, table, layout)
-    batches = BatchTable(feed.spark, f"{table}_batches", per_batch)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if touched := hours_of(batches.store(count(batch), batch_id)):
-            counters.replace(total(batches.read().where(stored_in(touched))))
+    def rebuild(counts: DataFrame, touched: set[Hour], batch_id: int) -> None:
+        counters.replace(total(counts.where(stored_in(touched))))
 
-    return feed.for_each_batch(handle)
+    return keep_hours(feed, counters, "batches", rebuild, count, combine)

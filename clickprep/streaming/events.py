@@ -9,7 +9,9 @@ from clickprep.hours import DEFAULT_ZONE
 from clickprep.operators.events import valid_events, with_event_day
 from clickprep.schemas import DOUBLE, INSTANT, INT, TEXT, columns, extend
 from clickprep.sources import layouts
-from clickprep.streaming.batches import BatchTable, Feed
+from clickprep.sources.batch_tables import BatchTable
+from clickprep.sources.warehouse import Layout
+from clickprep.streaming.batches import Feed
 from clickprep.streaming.dimensions import CurrentDimensions
 
 _VIEW = columns(
@@ -31,7 +33,7 @@ ENRICHED_VIEW = extend(
 
 def archive_events(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
     """Store every raw event exactly once, unchanged, under the day on which it happened."""
-    archive = BatchTable(feed.spark, table, layouts.RAW_ARCHIVE.schema)
+    archive = BatchTable(feed.spark, table, layouts.RAW_ARCHIVE)
     return feed.carrying(with_event_day(feed.stream, zone)).for_each_batch(archive.store)
 
 
@@ -39,7 +41,7 @@ def enrich_views(
     feed: Feed, snapshot_database: str, table: str, zone: str = DEFAULT_ZONE
 ) -> StreamingQuery:
     """Append each view with its slot's and advertiser's attributes from the newest snapshots."""
-    enriched = BatchTable(feed.spark, table, ENRICHED_VIEW)
+    enriched = BatchTable(feed.spark, table, Layout(ENRICHED_VIEW, ("stats_dttm",)))
     dimensions = CurrentDimensions(feed.spark, snapshot_database)
 
     def handle(views: DataFrame, batch_id: int) -> None:

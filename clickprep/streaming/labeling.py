@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickprep.functions.local_time import day_and_hour
+from clickprep.functions.local_time import day_and_hour, hour_number
 from clickprep.hours import HOUR_COLUMNS, Hour
 from clickprep.operators import events
 from clickprep.operators.labeling import (
@@ -23,7 +23,7 @@ from clickprep.operators.labeling import (
 from clickprep.schemas import INSTANT, INT, TEXT, columns
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import BatchTable, Feed
+from clickprep.streaming.batches import Feed, keep_hours
 
 MATCHED_VIEWS = Layout(
     columns(
@@ -71,11 +71,10 @@ def _rebuild_changed_hours(
     rules: LabelRules,
     build: Callable[[DataFrame, set[Hour]], DataFrame],
 ) -> StreamingQuery:
-    usable = events.with_event_day(feed.stream.where(events.is_usable()), rules.zone)
-    received = BatchTable(feed.spark, f"{target.name}_events", usable.schema)
+    def rebuild(received: DataFrame, touched: set[Hour], batch_id: int) -> None:
+        delivery = received.where(F.col("batch_id") == batch_id)
+        target.replace(build(received, hours_changed_by(delivery, rules)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if changed := hours_changed_by(received.store(batch, batch_id), rules):
-            target.replace(build(received.read(), changed))
-
-    return feed.carrying(usable).for_each_batch(handle)
+    hour = hour_number(F.col("created_date"), rules.zone)
+    usable = feed.stream.where(events.is_usable()).select("*", *day_and_hour(hour))
+    return keep_hours(feed.carrying(usable), target, "events", rebuild)

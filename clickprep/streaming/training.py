@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickprep.operators.labeled_log import hours_of
+from clickprep.hours import Hour
 from clickprep.operators.refinement import LOG_COLUMNS
 from clickprep.plans.training import Recipe, TrainingStore, build_hours
-from clickprep.streaming.batches import BatchTable, Feed
+from clickprep.streaming.batches import Feed, keep_hours
 from clickprep.streaming.dimensions import CurrentDimensions
 
 
@@ -21,11 +21,9 @@ def keep_training_sets(
     """
     targeted = feed.stream.where(F.col("advrts_tp_code") == recipe.targeting).select(*LOG_COLUMNS)
     store = TrainingStore(feed.spark, table)
-    received = BatchTable(feed.spark, f"{table}_{recipe.version}_rows", targeted.schema)
     dimensions = CurrentDimensions(feed.spark, snapshot_database)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if touched := hours_of(received.store(batch, batch_id)):
-            build_hours(received.read(), dimensions.get(), store.name, recipe, touched)
+    def rebuild(received: DataFrame, touched: set[Hour], batch_id: int) -> None:
+        build_hours(received, dimensions.get(), store.name, recipe, touched)
 
-    return feed.carrying(targeted).for_each_batch(handle)
+    return keep_hours(feed.carrying(targeted), store, f"{recipe.version}_rows", rebuild)

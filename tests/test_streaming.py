@@ -1,19 +1,29 @@
 """Streaming jobs under late events, restarts and replayed batches."""
 
 import itertools
+import re
+from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from clickprep import schemas
+from clickprep.hours import HOUR_COLUMNS, Hour
+from clickprep.operators.events import events_in
 from clickprep.operators.labeling import LabelRules
 from clickprep.plans.dimensions import snapshot_table
+from clickprep.plans.retention import maintain
 from clickprep.queries.training import database_with_snapshots
-from clickprep.streaming import counters, events, labeling, training
-from clickprep.streaming.batches import Feed
+from clickprep.sources.batch_tables import BatchTable, open_table
+from clickprep.sources.inputs import ParquetFolder
+from clickprep.sources.warehouse import Layout
+from clickprep.streaming import batches, counters, events, labeling, training
+from clickprep.streaming.batches import Feed, replay
 from tests.awkward_inputs import write_awkward_inputs
-from tests.support import DAY, at, bag, click, labeled, view, write_file
+from tests.support import DAY, at, bag, click, frame, labeled, view, write_file
 
 
 class CrashingFeed(Feed):
@@ -58,11 +68,90 @@ def test_the_archive_holds_each_event_once_under_its_own_day(deliver):
     assert bag(archive, "stats_dttm") == {(DAY,): 3, (20231120,): 1}
 
 
-def test_a_new_checkpoint_cannot_overwrite_earlier_batches(deliver):
-    deliver(events.archive_events, [view("10:00:00")])
-    deliver(events.archive_events, [view("11:00:00")])
+@pytest.mark.parametrize("stored", [1, 2])
+def test_a_new_checkpoint_cannot_overwrite_earlier_batches(spark, database, deliver, stored):
+    for _ in range(stored):
+        deliver(events.archive_events, [view("10:00:00")] * 5)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         deliver(events.archive_events, [view("12:00:00")], checkpoint="lost")
+    assert open_table(spark, f"{database}.result").read().count() == 5 * stored
+
+
+NINETY_DAYS_AFTER_NOON = at("12:00:00") + timedelta(days=90)
+AROUND_NOON = [view("2024-03-04 10:00:00"), view("12:00:00"), view("12:00:01")]
+
+
+def test_maintenance_merges_and_expires_and_the_stream_goes_on(spark, database, deliver):
+    for _ in range(2):
+        before = deliver(
+            events.archive_events, [*AROUND_NOON, view("2024-03-06 10:00:00")]
+        ).inputFiles()
+    archive = maintain(spark, f"{database}.result", NINETY_DAYS_AFTER_NOON)
+    merged = set(archive.read().inputFiles())
+    assert len(merged) == 2 and not any(Path(urlparse(uri).path).exists() for uri in before)
+    assert set(maintain(spark, archive.name, NINETY_DAYS_AFTER_NOON).read().inputFiles()) == merged
+
+    table = deliver(events.archive_events, AROUND_NOON)
+    assert bag(table, "stats_dttm") == {(20240304,): 1, (DAY,): 4, (20240306,): 2}
+
+
+@pytest.mark.parametrize("survived_drops", [0, 2])
+def test_a_stop_during_maintenance_loses_and_doubles_nothing(
+    spark, database, deliver, monkeypatch, survived_drops
+):
+    def stop_at_a_drop(table, partitions):
+        if next(drops) == survived_drops:
+            raise KeyboardInterrupt
+        drop(table, partitions)
+
+    for _ in range(2):
+        deliver(events.archive_events, AROUND_NOON)
+    name, drops, drop = f"{database}.result", itertools.count(), BatchTable.drop_partitions
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(BatchTable, "drop_partitions", stop_at_a_drop)
+        maintain(spark, name, NINETY_DAYS_AFTER_NOON)
+    assert open_table(spark, name).read().where(F.col("created_date") > at("12:00:00")).count() == 2
+    assert len(maintain(spark, name, NINETY_DAYS_AFTER_NOON).partitions()) == 1
+    assert spark.table(name).count() == 2
+
+
+def test_a_replayed_batch_brings_no_expired_row_back(spark, database):
+    rows = frame(spark, "labeled_history", [labeled("09:00:00"), labeled("10:00:00")])
+    table = BatchTable(spark, f"{database}.rows", Layout(rows.schema, HOUR_COLUMNS))
+    table.store(rows, 0)
+    table.maintain(F.col("stats_hh") == 9)
+    assert table.store(rows, 0) == {(DAY, 10)} and table.read().count() == 1
+
+
+def test_thirty_batches_into_one_hour_leave_few_parts(spark, database, tmp_path):
+    (tmp_path / "ad_log.parquet").mkdir()
+    for minute in range(30):
+        write_file(
+            tmp_path / f"ad_log.parquet/{minute}.parquet", "ad_log", [view(f"10:{minute:02d}")]
+        )
+    feed = replay(ParquetFolder(spark, str(tmp_path)), "ad_log", batches=30)
+    counters.count_traffic(feed, f"{database}.traffic").awaitTermination()
+
+    state = open_table(spark, f"{database}.traffic_batches")
+    assert state.notes()["last_batch"] == "29"
+    assert state.read().count() == len(state.partitions()) <= batches.MOST_PARTS
+    assert bag(open_table(spark, f"{database}.traffic").read(), "view_count") == {(30,): 1}
+
+
+def test_state_is_merged_read_by_hour_and_expires_with_its_table(
+    spark, database, deliver, monkeypatch, capsys
+):
+    monkeypatch.setattr(batches, "MOST_PARTS", 1)
+    for crash in (False, True):
+        deliver(labeling.keep_matched, [view("09:00:00"), view("13:00:00")], crash=crash)
+    state = open_table(spark, f"{database}.result_events")
+    events_in(state.read(), [Hour(DAY, 13)]).explain("formatted")
+    assert re.search(r"PartitionFilters: .*stats_hh", capsys.readouterr().out)
+
+    maintain(spark, f"{database}.result", NINETY_DAYS_AFTER_NOON)
+    assert [part[:2] for part in state.partitions()] == [(DAY, 13)]
+    matched = deliver(labeling.keep_matched, [click("14:00:00"), view("08:00:00")])
+    assert bag(matched, "stats_hh", "click_yn") == {(13, 1): 2, (8, 0): 1}
 
 
 def test_a_late_click_turns_a_stored_negative_into_positives(deliver):
