@@ -2,7 +2,6 @@
 
 import importlib
 from collections.abc import Callable
-from datetime import timedelta
 
 from clickprep import schemas
 from clickprep.cli.options import (
@@ -26,9 +25,9 @@ from clickprep.operators import sampling
 from clickprep.operators.events import events_in
 from clickprep.operators.extract import EXTRACT_ROWS, enriched_extract
 from clickprep.plans import dimensions, labeling, migration, modeling, raw_log, retention, training
-from clickprep.plans.training import TRAINING_TABLE, Recipe
-from clickprep.sources import layouts
-from clickprep.sources.warehouse import Table
+from clickprep.plans.promotion import promote_daily
+from clickprep.plans.training import TRAINING_TABLE, VOCABULARY_TABLE, Recipe
+from clickprep.sources.inputs import read_declared
 from clickprep.streaming.batches import Feed
 from clickprep.streaming.counters import count_traffic, track_active_slots
 from clickprep.streaming.events import archive_events, enrich_views
@@ -69,7 +68,7 @@ def catch_up(run: Run) -> None:
 @command(LOG, LABELED, RULES, {"--late-events": dict(required=True, help="their Parquet path")})
 def relabel(run: Run) -> None:
     """Label again the hours that late events change."""
-    late = run.spark.read.schema(schemas.RAW_LOG).parquet(run.args.late_events)
+    late = read_declared(run.spark, run.args.late_events, schemas.RAW_LOG)
     labeling.relabel(run.log(), late, run.labeled_table(), run.now(), run.rules())
 
 
@@ -100,17 +99,16 @@ def migrate(run: Run) -> None:
     migration.migrate_days(run.spark, old, run.labeled_table(), *run.days(), run.args.seed)
 
 
-@command(LABELED, {"--keep-days": dict(type=int, default=retention.RETENTION.days, help="age")})
+@command(
+    LABELED,
+    {"--keep-days": dict(type=int, default=retention.RETENTION.days, help="age")},
+    {"--tables": dict(nargs="+", help="these instead of the raw and labeled tables that exist")},
+)
 def expire(run: Run) -> None:
-    """Remove old rows from whichever of the raw and labeled tables exist."""
-    policies = [
-        (run.table(ARCHIVE_TABLE), layouts.RAW_ARCHIVE, retention.expire_events),
-        (run.table(DELIVERED_TABLE), layouts.DELIVERED_LOG, retention.expire_events),
-        (run.labeled_table(), layouts.LABELED_LOG, retention.expire_labeled),
-    ]
-    for name, layout, enforce in policies:
-        if run.spark.catalog.tableExists(name):
-            enforce(Table(run.spark, name, layout), run.now(), timedelta(days=run.args.keep_days))
+    """Remove old rows and the streams' state for them, and merge the batches of streamed tables."""
+    usual = map(run.table, (ARCHIVE_TABLE, DELIVERED_TABLE, run.args.labeled_table))
+    for name in run.args.tables or filter(run.spark.catalog.tableExists, usual):
+        retention.maintain(run.spark, run.table(name), run.now(), run.args.keep_days, run.args.zone)
 
 
 @command(INPUTS, DAYS)
@@ -167,6 +165,15 @@ def extract(run: Run) -> None:
     rows.write.parquet(args.output)
 
 
+@command(LABELED, DAYS, RECIPE, {"--name": dict(required=True, help="to store them under")})
+def fit_encoders(run: Run) -> None:
+    """Fit the category encoders on a range of days, for later runs with --encoders."""
+    labeled = run.labeled()
+    in_range = labeled.where(labeled["stats_dttm"].between(*run.days()))
+    refined = run.recipe().refine(in_range, run.dimensions())
+    training.save_vocabulary(refined, run.table(VOCABULARY_TABLE), run.args.name)
+
+
 @command(LABELED, DAYS, RECIPE, {"--only-missing": dict(action="store_true", help="resume")})
 def build_training(run: Run) -> None:
     """Build the training sets of a range of days."""
@@ -183,6 +190,15 @@ def run_all(run: Run) -> None:
     )
 
 
+@command(INPUTS, DAYS, RULES, RECIPE)
+def fill_warehouse(run: Run) -> None:
+    """Like run-all, with the product snapshot and the billing statistics too."""
+    hours, args = hour_range(*run.days(), run.args.start_hour), run.args
+    training.fill_warehouse(
+        run.source(), args.database, run.now(), run.days(), run.rules(), run.recipe(), hours
+    )
+
+
 @command(RECIPE, {"--into": dict(required=True, help="the new version")})
 def rebalance(run: Run) -> None:
     """Store a version again, each hour oversampled and cleaned of Tomek links."""
@@ -227,13 +243,21 @@ def retrain(run: Run) -> None:
 @command(RECIPE, MODEL, {"--path": dict(required=True, help="a file that does not exist yet")})
 def export(run: Run) -> None:
     """Write a model and its feature layout as JSON."""
-    export_model(run.spark, run.models().load(run.args.model), run.recipe().layout, run.args.path)
+    export_model(run.spark, run.model(), run.recipe().layout, run.args.path)
+
+
+@command(RECIPE, DAYS, {"--path": dict(required=True, help="the file that the ad server reads")})
+def promote(run: Run) -> None:
+    """Test the stored candidates on each new day, and publish the best."""
+    args, days = run.args, day_range(*run.days())
+    table = run.table(f"promotions_{args.version}")
+    promote_daily(run.examples(), run.models(), args.version, table, args.path, days)
 
 
 @command(LOG, DAYS, RECIPE, MODEL)
 def score(run: Run) -> None:
     """Score the views of a range of days."""
-    zone, model = run.args.zone, run.models().load(run.args.model)
+    zone, model = run.args.zone, run.model()
     log = events_in(run.log(), hour_range(*run.days()), zone)
     table = run.table("scored_views")
     modeling.score_views(log, run.dimensions(), model, table, run.recipe(), zone)

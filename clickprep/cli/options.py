@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -12,13 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.hours import DEFAULT_ZONE, Hour
 from clickprep.models.examples import Examples
+from clickprep.models.linear import ClickModel
 from clickprep.models.store import ModelStore
 from clickprep.operators.encoding import CLIENT_LAYOUT, STANDARD_LAYOUT
 from clickprep.operators.enrichment import Dimensions
 from clickprep.operators.labeling import LabelRules
 from clickprep.plans import dimensions, modeling
-from clickprep.plans.training import LABELED_TABLE, TRAINING_TABLE, Recipe, TrainingStore
-from clickprep.sources.inputs import ParquetFolder, Source
+from clickprep.plans.training import (
+    LABELED_TABLE,
+    TRAINING_TABLE,
+    VOCABULARY_TABLE,
+    Recipe,
+    TrainingStore,
+    load_layout,
+)
+from clickprep.sources.batch_tables import PART_COLUMNS, open_table
+from clickprep.sources.inputs import ParquetFolder, Source, SourcePerTable
 from clickprep.sources.jdbc import JdbcDatabase
 
 # Groups of options, as keyword arguments of ``add_argument`` by flag.
@@ -33,6 +42,9 @@ COMMON: Options = {
 INPUTS: Options = {
     "--inputs": dict(help="folder that holds each input table as <name>.parquet"),
     "--jdbc": dict(type=Path, help="JSON file with url, properties, tables and slice_by instead"),
+    "--sources": dict(
+        type=Path, help="JSON list of several systems instead, each with the tables that it holds"
+    ),
 }
 LOG: Options = {**INPUTS, "--log-table": dict(help="warehouse table to take raw events from")}
 DAYS: Options = {
@@ -46,6 +58,9 @@ RULES: Options = {
     "--look-ahead": dict(type=int, default=LabelRules.look_ahead, help="hours to wait for clicks"),
     "--budget": dict(type=int, default=LabelRules.budget, help="joined rows per hour"),
     "--sample-size": dict(type=int, default=LabelRules.sample_size, help="stored rows per hour"),
+    "--one-row-per-view": dict(action="store_true", help="however many clicks it has"),
+    "--click-must-follow": dict(action="store_true", help="ignore clicks before the view"),
+    "--unquote-browser": dict(action="store_true", help="store browser codes without quotes"),
 }
 RECIPE: Options = {
     **START,
@@ -55,6 +70,8 @@ RECIPE: Options = {
         type=int, default=Recipe.min_environment_rows, help="per platform, browser and system"
     ),
     "--client-blocks": dict(action="store_true", help="also encode browser and system"),
+    "--even-minute-bins": dict(action="store_true", help="keep the rows of minute 59"),
+    "--encoders": dict(help="name of stored encoders that define the one-hot blocks"),
 }
 OUTPUT: Options = {"--output": dict(required=True, help="new Parquet folder for the result")}
 MODEL: Options = {"--model": dict(default=modeling.BEST, help="name in the model store")}
@@ -84,24 +101,39 @@ class Run:
         return self.args.first_day, self.args.last_day
 
     def source(self) -> Source:
+        if self.args.sources:
+            systems = json.loads(self.args.sources.read_text())
+            by_table = {name: self._system(**one) for one in systems for name in one.pop("holds")}
+            return SourcePerTable(self.spark, by_table)
         if self.args.jdbc:
-            return JdbcDatabase(self.spark, **json.loads(self.args.jdbc.read_text()))
+            return self._system(**json.loads(self.args.jdbc.read_text()))
         if not self.args.inputs:
-            raise SystemExit("give --inputs or --jdbc")
-        return ParquetFolder(self.spark, self.args.inputs)
+            raise SystemExit("give --inputs, --jdbc or --sources")
+        return self._system(self.args.inputs)
+
+    def _system(self, folder: str | None = None, **database) -> Source:
+        return ParquetFolder(self.spark, folder) if folder else JdbcDatabase(self.spark, **database)
 
     def log(self) -> DataFrame:
-        if self.args.log_table:
-            return self.spark.table(self.table(self.args.log_table))
-        return self.source().read("ad_log")
+        if not self.args.log_table:
+            return self.source().read("ad_log")
+        name = self.table(self.args.log_table)
+        stored = self.spark.table(name)
+        is_streamed = set(PART_COLUMNS) <= set(stored.columns)
+        return open_table(self.spark, name).read() if is_streamed else stored
 
     def rules(self) -> LabelRules:
-        names = ("min_clicks", "look_ahead", "budget", "sample_size", "zone", "seed")
-        return LabelRules(**{name: getattr(self.args, name) for name in names})
+        return LabelRules(
+            **{rule.name: getattr(self.args, rule.name) for rule in fields(LabelRules)}
+        )
 
     def recipe(self) -> Recipe:
-        names = ("version", "targeting", "start_hour", "min_environment_rows")
+        names = [setting.name for setting in fields(Recipe) if setting.name != "layout"]
         layout = CLIENT_LAYOUT if self.args.client_blocks else STANDARD_LAYOUT
+        if self.args.encoders:
+            layout = load_layout(
+                self.spark, self.table(VOCABULARY_TABLE), self.args.encoders, layout
+            )
         return Recipe(layout=layout, **{name: getattr(self.args, name) for name in names})
 
     def labeled_table(self) -> str:
@@ -117,7 +149,15 @@ class Run:
         return TrainingStore(self.spark, self.table(TRAINING_TABLE), create=False)
 
     def examples(self) -> Examples:
-        return Examples.of(self.training_sets().load(self.args.version), self.recipe().layout)
+        sets, recipe = self.training_sets(), self.recipe()
+        sets.require_layout(recipe)
+        rows = sets.load(recipe.version)
+        if "first_day" in self.args:
+            rows = rows.where(rows["stats_dttm"].between(*self.days()))
+        return Examples.of(rows, recipe.layout)
 
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self.table(MODEL_TABLE))
+
+    def model(self) -> ClickModel:
+        return self.models().load(self.args.model, self.args.version)

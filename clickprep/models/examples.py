@@ -22,7 +22,7 @@ class Examples:
     """
 
     frame: DataFrame
-    width: int
+    layout: FeatureLayout
     counts: Mapping[tuple[int, int], int]
 
     @classmethod
@@ -30,7 +30,7 @@ class Examples:
         distinct = training.groupBy("stats_dttm", "features", "label")
         frame = materialize(distinct.agg(F.count("*").alias("weight")))
         per_day = frame.groupBy("stats_dttm", "label").sum("weight").collect()
-        return cls(frame, layout.size, {(day, label): rows for day, label, rows in per_day})
+        return cls(frame, layout, {(day, label): rows for day, label, rows in per_day})
 
     @property
     def days(self) -> list[int]:
@@ -51,7 +51,7 @@ class Examples:
     def on_days(self, wanted: Callable[[int], bool]) -> Examples:
         counts = {(day, label): rows for (day, label), rows in self.counts.items() if wanted(day)}
         frame = self.frame.where(among("stats_dttm", (day for day, _ in counts)))
-        return Examples(frame, self.width, counts)
+        return Examples(frame, self.layout, counts)
 
     def split_after(self, last_training_day: int) -> tuple[Examples, Examples]:
         """The days to learn from, and the later ones that are held out."""

@@ -18,21 +18,33 @@ DEFAULT_PENALTY = 0.001
 _ROWS_PER_TASK = 200_000
 _FEW_TASKS = 4
 
+# A fit usually takes under two hundred steps. One that uses all of these has not converged.
+_MOST_STEPS = 2_000
+
 # Beyond this margin a probability would be exactly 0 or 1 as a double.
 _MARGIN_LIMIT = 35.0
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """One weight per feature and an intercept: all that an ad server needs to score a view."""
+    """One weight per feature and an intercept: all that an ad server needs to score a view.
+
+    ``encoders`` and ``layout_digest`` tell which feature layout it was fitted with.
+    """
 
     weights: tuple[float, ...]
     intercept: float
     penalty: float
+    encoders: str = ""
+    layout_digest: str = ""
 
     def require_layout(self, layout: FeatureLayout) -> None:
         if len(self.weights) != layout.size:
             raise ValueError(f"{len(self.weights)} weights do not fit {layout.size} features")
+        if self.encoders != layout.encoders or self.layout_digest not in ("", layout.digest):
+            raise ValueError(
+                f"the model was fitted with other encoders ({self.encoders or 'fixed'})"
+            )
 
     def margin(self, features: Column) -> Column:
         """The log odds of a click."""
@@ -54,12 +66,16 @@ def fit_click_model(examples: Examples, penalty: float = DEFAULT_PENALTY) -> Cli
     Features are not rescaled and the intercept is not penalized. Without both labels there is no
     minimum, and the model predicts the smoothed click rate for every view.
     """
+    layout = examples.layout
+    origin = penalty, layout.encoders, layout.digest
     if not examples.has_both_labels:
         odds = (examples.positives + 1) / (examples.rows - examples.positives + 1)
-        return ClickModel((0.0,) * examples.width, math.log(odds), penalty)
+        return ClickModel((0.0,) * layout.size, math.log(odds), *origin)
     regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=500
+        family="binomial", weightCol="weight", regParam=penalty, standardization=False
     )
     tasks = max(_FEW_TASKS, examples.rows // _ROWS_PER_TASK)
-    fitted = regression.fit(examples.frame.coalesce(tasks))
-    return ClickModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, penalty)
+    fitted = regression.setMaxIter(_MOST_STEPS).fit(examples.frame.coalesce(tasks))
+    if fitted.summary.totalIterations >= _MOST_STEPS:
+        raise RuntimeError(f"the fit did not converge in {_MOST_STEPS} steps; raise the penalty")
+    return ClickModel(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, *origin)

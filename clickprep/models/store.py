@@ -1,7 +1,9 @@
 """Keep fitted models by name, and hand them to systems outside Spark."""
 
 import json
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import asdict
 
 import pyarrow as pa
@@ -13,12 +15,15 @@ from clickprep.models.evaluation import Scores
 from clickprep.models.linear import ClickModel
 from clickprep.operators.encoding import FeatureLayout
 from clickprep.schemas import DOUBLE, LONG, TEXT, columns
+from clickprep.session import hadoop_path
 from clickprep.sources.warehouse import Layout, Table
 
 _MODELS = Layout(
     columns(
         name=TEXT,
         training_version=TEXT,
+        encoders=TEXT,
+        layout_digest=TEXT,
         penalty=DOUBLE,
         intercept=DOUBLE,
         weights=ArrayType(DOUBLE),
@@ -30,18 +35,21 @@ _MODELS = Layout(
         mean_probability=DOUBLE,
         auc=DOUBLE,
     ),
-    partition_by=("name",),
+    partition_by=("training_version", "name"),
 )
 
 
 class ModelStore(Table):
-    """One row per model, so that a model and its scores are saved together or not at all."""
+    """One row per model, so that a model and its scores are saved together or not at all.
+
+    Each version of the training sets has its own names, so its models never stand in for another's.
+    """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         super().__init__(spark, name, _MODELS)
 
-    def names(self) -> set[str]:
-        return {name for (name,) in self.partitions()}
+    def names(self, training_version: str) -> set[str]:
+        return {name for version, name in self.partitions() if version == training_version}
 
     def save(self, models: Mapping[str, tuple[ClickModel, Scores]], training_version: str) -> None:
         """Store each model under its name, replacing an earlier one of that name."""
@@ -52,23 +60,34 @@ class ModelStore(Table):
         ordered = pa.Table.from_pylist(rows).select(_MODELS.schema.names)
         self.replace(self.spark.createDataFrame(ordered, _MODELS.schema))
 
-    def load(self, name: str) -> ClickModel:
-        row = self.read().where(F.col("name") == name).first()
+    def load(self, name: str, training_version: str) -> ClickModel:
+        wanted = (F.col("name") == name) & (F.col("training_version") == training_version)
+        row = self.read().where(wanted).first()
         if row is None:
-            raise KeyError(f"{self.name} holds no model named {name!r}")
-        return ClickModel(tuple(row.weights), row.intercept, row.penalty)
+            raise KeyError(f"{self.name} holds no model {name!r} of version {training_version!r}")
+        origin = row.penalty, row.encoders, row.layout_digest
+        return ClickModel(tuple(row.weights), row.intercept, *origin)
 
 
-def export_model(spark: SparkSession, model: ClickModel, layout: FeatureLayout, path: str) -> None:
+def export_model(
+    spark: SparkSession, model: ClickModel, layout: FeatureLayout, path: str, replace: bool = False
+) -> None:
     """Write the weights and the feature layout as one JSON file, on any file system Spark reaches.
 
-    An existing file is never overwritten, since an ad server may be reading it.
+    The file is written aside and renamed, so a reader never sees half of it. An existing one is
+    an error unless it is to be replaced.
     """
     model.require_layout(layout)
     document = json.dumps({"layout": layout.describe(), **asdict(model)}, indent=1)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, target = hadoop_path(spark, path)
+    aside = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}.unfinished")
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
     try:
-        stream.write(bytearray(document.encode()))
+        with closing(file_system.create(aside, False)) as stream:
+            stream.write(bytearray(document.encode()))
+        files = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
+        files.rename(aside, target, how)
     finally:
-        stream.close()
+        file_system.delete(aside, False)

@@ -1,5 +1,7 @@
 """Encode refined rows as sparse ``pyspark.ml`` vectors."""
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,10 +53,19 @@ class Hashed:
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The order of a feature vector: categorical blocks, then one position per numeric column."""
+    """The order of a feature vector: categorical blocks, then one position per numeric column.
+
+    ``encoders`` names the stored vocabulary that the one-hot values come from, if any.
+    """
 
     blocks: tuple[OneHot | Hashed, ...]
     numeric: tuple[str, ...] = ("width", "height", "size_ratio")
+    encoders: str = ""
+
+    @property
+    def digest(self) -> str:
+        """Equal only for layouts in which every position means the same."""
+        return hashlib.sha256(json.dumps(self.describe()).encode()).hexdigest()[:16]
 
     @property
     def categorical_size(self) -> int:

@@ -1,12 +1,13 @@
 """One-hot encoders whose value lists are fitted on data and kept as a table."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickprep.operators.encoding import assemble
+from clickprep.operators.encoding import STANDARD_LAYOUT, FeatureLayout, OneHot, assemble
 from clickprep.operators.joins import measured_lookup
 
 ENCODED_COLUMNS = (
@@ -19,6 +20,9 @@ ENCODED_COLUMNS = (
     "pltfom_tp_code",
 )
 
+# A layout's values are part of every plan that encodes with it.
+_MOST_LAYOUT_VALUES = 10_000
+
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``row_count`` of each ``category`` of each ``column_name``, in a single pass."""
@@ -39,6 +43,28 @@ def fit_vocabulary(rows: DataFrame, names: Sequence[str] = ENCODED_COLUMNS) -> D
     return value_counts(rows, names).select("column_name", "category", index, "row_count")
 
 
+def layout_from_vocabulary(
+    vocabulary: DataFrame, name: str, base: FeatureLayout = STANDARD_LAYOUT
+) -> FeatureLayout:
+    """``base`` with each one-hot block as long as that column's fitted list of values."""
+    kinds = {
+        block.column: type(block.values[0]) for block in base.blocks if isinstance(block, OneHot)
+    }
+    entries = vocabulary.where(F.col("column_name").isin(*kinds)).take(_MOST_LAYOUT_VALUES + 1)
+    if len(entries) > _MOST_LAYOUT_VALUES:
+        raise ValueError(f"the encoders {name!r} have too many values; hash such columns instead")
+    entries.sort(key=lambda entry: entry.category_index)
+
+    def fitted(column: str) -> OneHot:
+        own = (entry.category for entry in entries if entry.column_name == column)
+        return OneHot(column, tuple(map(kinds[column], own)))
+
+    blocks = tuple(
+        fitted(block.column) if block.column in kinds else block for block in base.blocks
+    )
+    return replace(base, blocks=blocks, encoders=name)
+
+
 def encode_with_vocabulary(
     rows: DataFrame, vocabulary: DataFrame, names: Sequence[str] = ENCODED_COLUMNS
 ) -> DataFrame:

@@ -18,8 +18,8 @@ from clickprep.operators.enrichment import Dimensions
 from clickprep.operators.events import extract_views
 from clickprep.operators.refinement import derive_inputs
 from clickprep.operators.resampling import oversample, remove_tomek_links
-from clickprep.plans.training import Recipe
-from clickprep.session import materialize, side_by_side
+from clickprep.plans.training import Recipe, TrainingStore
+from clickprep.session import ScratchTables, materialize, side_by_side
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Table
 
@@ -93,9 +93,12 @@ def retrain_daily(
         scores = evaluate(model, learned, today, with_auc=False)
         store.save({name(day): (model, scores)}, training_version)
 
-    stored = store.names()
+    stored = store.names(training_version)
     due = [day for day in examples.days if name(day) not in stored and before(day).has_both_labels]
-    side_by_side(store.spark, retrain, due, at_once)
+    with ScratchTables(store.spark, "examples") as scratch:
+        # Split by day, so that each fit and each test reads only its own days.
+        examples = replace(examples, frame=scratch.write(examples.frame, "stats_dttm"))
+        side_by_side(store.spark, retrain, due, at_once)
     return due
 
 
@@ -150,7 +153,8 @@ def score_views(
     """
     views = extract_views(log, zone).where(F.col("advrts_tp_code") == recipe.targeting)
     inputs = [*(block.column for block in recipe.layout.blocks), *recipe.layout.numeric]
-    encodable = derive_inputs(dimensions.attach(views)).dropna(subset=inputs)
+    derived = derive_inputs(dimensions.attach(views), recipe.even_minute_bins)
+    encodable = derived.dropna(subset=inputs)
     if model is None:
         scored = encodable.withColumn("click_probability", F.lit(None).cast("double"))
     else:
@@ -161,6 +165,13 @@ def score_views(
     return scores
 
 
+def score_training_sets(sets: TrainingStore, recipe: Recipe, model: ClickModel) -> DataFrame:
+    """The recipe's stored sets with ``click_probability``. The model must share its encoders."""
+    model.require_layout(recipe.layout)
+    sets.require_layout(recipe)
+    return model.score(sets.load(recipe.version))
+
+
 def _fit_and_test(
     learned: Examples, held_out: Examples, penalty: float
 ) -> tuple[ClickModel, Scores]:

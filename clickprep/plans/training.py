@@ -1,6 +1,6 @@
 """Jobs that write training sets and fitted encoders. Each version is a folder of hours."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from clickprep import schemas
 from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.functions.local_time import stored_in
-from clickprep.hours import Hour, hour_range
+from clickprep.hours import HOUR_COLUMNS, Hour, hour_range
 from clickprep.operators.encoding import STANDARD_LAYOUT, FeatureLayout, training_set
 from clickprep.operators.enrichment import Dimensions
+from clickprep.operators.events import hours_with_events
 from clickprep.operators.labeling import LabelRules
 from clickprep.operators.refinement import (
     DEFAULT_TARGETING,
@@ -22,8 +23,16 @@ from clickprep.operators.refinement import (
 )
 from clickprep.operators.resampling import oversample, remove_tomek_links
 from clickprep.operators.sampling import sample_exact
-from clickprep.operators.vocabulary import fit_vocabulary
-from clickprep.plans.dimensions import FOR_TRAINING, refresh_snapshots, stored_dimensions
+from clickprep.operators.vocabulary import fit_vocabulary, layout_from_vocabulary
+from clickprep.plans.dimensions import (
+    DIMENSIONS,
+    FOR_TRAINING,
+    REGULAR,
+    STATS_TABLE,
+    copy_stats,
+    refresh_snapshots,
+    stored_dimensions,
+)
 from clickprep.plans.labeling import label_hours
 from clickprep.session import materialize, side_by_side
 from clickprep.sources import layouts
@@ -36,6 +45,7 @@ BALANCED_SAMPLE_ROWS = 100_000
 # The names of the tables that the whole flow keeps in its database, beside the snapshots.
 LABELED_TABLE = "labeled_log"
 TRAINING_TABLE = "training_sets"
+VOCABULARY_TABLE = "vocabularies"
 
 
 @dataclass(frozen=True)
@@ -47,6 +57,15 @@ class Recipe:
     start_hour: int = 0
     min_environment_rows: int = MIN_ENVIRONMENT_ROWS
     layout: FeatureLayout = STANDARD_LAYOUT
+    even_minute_bins: bool = False
+
+    def refine(
+        self, labeled: DataFrame, dimensions: Dimensions, groups: Sequence[str] = HOUR_COLUMNS
+    ) -> DataFrame:
+        """The clean model inputs of the labeled views that this version learns from."""
+        wanted = labeled.where(F.col("stats_hh") >= self.start_hour)
+        least = self.min_environment_rows
+        return refine(wanted, dimensions, self.targeting, least, groups, self.even_minute_bins)
 
 
 class TrainingStore(Table):
@@ -61,6 +80,11 @@ class TrainingStore(Table):
     def load(self, version: str) -> DataFrame:
         return self.read().where(F.col("version") == version).drop("version")
 
+    def require_layout(self, recipe: Recipe) -> None:
+        """Raise if the recipe's version was built with another feature layout."""
+        if self.notes().get(f"layout.{recipe.version}") not in (None, recipe.layout.digest):
+            raise ValueError(f"version {recipe.version!r} was built with other encoders")
+
     def save(
         self, training: DataFrame, version: str, hours: Collection[Hour] | None = None
     ) -> None:
@@ -80,14 +104,17 @@ def build_hours(
 ) -> TrainingStore:
     """Build the given hours of a version, or the whole version. Nothing else is touched.
 
-    An hour's set depends only on that hour's rows, so hours can be built together or singly.
+    An hour's set depends only on that hour's rows, so hours can be built together or singly. The
+    layout of a version can change only if all its hours are built again.
     """
-    wanted = labeled.where(F.col("stats_hh") >= recipe.start_hour)
-    if hours is not None:
-        wanted = wanted.where(stored_in(hours))
     store = TrainingStore(labeled.sparkSession, table)
-    refined = refine(wanted, dimensions, recipe.targeting, recipe.min_environment_rows)
+    if hours is not None:
+        labeled = labeled.where(stored_in(hours))
+        if store.hours(recipe.version).difference(hours):
+            store.require_layout(recipe)
+    refined = recipe.refine(labeled, dimensions)
     store.save(training_set(refined, recipe.layout), recipe.version, hours)
+    store.note({f"layout.{recipe.version}": recipe.layout.digest})
     return store
 
 
@@ -115,21 +142,50 @@ def build_from_raw_log(
     rules: LabelRules = LabelRules(),
     recipe: Recipe = Recipe(),
     hours: Collection[Hour] | None = None,
+    snapshots: Sequence[str] = FOR_TRAINING,
 ) -> TrainingStore:
     """The whole flow: label the log and refresh the snapshots, then build from those tables.
 
     Every stage replaces what it wrote before, so after a stop the same call gives the same result.
+    An hour whose events no longer give a labeled row loses its training set too.
     """
     spark, labeled_table = log.sparkSession, f"{database}.{LABELED_TABLE}"
     load_hour = Hour.containing(run_time, rules.zone).key
     stages = [
         lambda: label_hours(log, labeled_table, run_time, rules, hours),
-        lambda: refresh_snapshots(source, database, load_hour, FOR_TRAINING),
+        lambda: refresh_snapshots(source, database, load_hour, snapshots),
     ]
     labeled_hours, _ = side_by_side(spark, lambda stage: stage(), stages)
     labeled = Table(spark, labeled_table, layouts.LABELED_LOG).read()
+    store = TrainingStore(spark, f"{database}.{TRAINING_TABLE}")
+    others = store.hours(recipe.version) - labeled_hours
+    emptied = hours_with_events(log, others if hours is None else others & set(hours), rules.zone)
     dimensions = stored_dimensions(spark, database)
-    return build_hours(labeled, dimensions, f"{database}.{TRAINING_TABLE}", recipe, labeled_hours)
+    return build_hours(labeled, dimensions, store.name, recipe, labeled_hours | emptied)
+
+
+def fill_warehouse(
+    source: Source,
+    database: str,
+    run_time: datetime,
+    billing_days: tuple[int, int],
+    rules: LabelRules = LabelRules(),
+    recipe: Recipe = Recipe(),
+    hours: Collection[Hour] | None = None,
+) -> None:
+    """:func:`build_from_raw_log` with all regular snapshots and the billing statistics.
+
+    Every input is opened first, so a missing source, table or column fails the run before it has
+    changed any table.
+    """
+    for name in {name for snapshot in REGULAR for name in DIMENSIONS[snapshot].inputs}:
+        source.read(name)
+    log, stats = source.read("ad_log"), source.read("hourly_stats")
+    stages = [
+        lambda: build_from_raw_log(log, source, database, run_time, rules, recipe, hours, REGULAR),
+        lambda: copy_stats(stats, f"{database}.{STATS_TABLE}", *billing_days),
+    ]
+    side_by_side(source.spark, lambda stage: stage(), stages)
 
 
 def rebalance(store: TrainingStore, recipe: Recipe, version: str, seed: int = DEFAULT_SEED) -> None:
@@ -156,7 +212,7 @@ def build_balanced_sample(
         (F.col("advrts_tp_code") == recipe.targeting) & (F.col("stats_hh") >= recipe.start_hour)
     )
     drawn = materialize(sample_exact(eligible.select(*LOG_COLUMNS), size, seed=seed))
-    refined = refine(drawn, dimensions, recipe.targeting, recipe.min_environment_rows, groups=())
+    refined = recipe.refine(drawn, dimensions, groups=())
     balanced = oversample(training_set(refined, recipe.layout), recipe.layout, groups=(), seed=seed)
     store, version = TrainingStore(labeled.sparkSession, table), f"{recipe.version}_sample"
     store.save(remove_tomek_links(balanced, recipe.layout, groups=()), version)
@@ -168,7 +224,18 @@ def save_vocabulary(refined: DataFrame, table: str, version: str = DEFAULT_VERSI
     vocabulary = fit_vocabulary(refined).withColumn("version", F.lit(version))
     stored = Table(refined.sparkSession, table, layouts.VOCABULARIES)
     stored.replace(vocabulary, scope=lambda partition: partition == (version,))
+    stored.note({f"fitted.{version}": True})
 
 
 def load_vocabulary(spark: SparkSession, table: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    return spark.table(table).where(F.col("version") == version).drop("version")
+    stored = Table(spark, table, layouts.VOCABULARIES, create=False)
+    if f"fitted.{version}" not in stored.notes() and (version,) not in stored.partitions():
+        raise KeyError(f"{table} holds no encoders named {version!r}")
+    return stored.read().where(F.col("version") == version).drop("version")
+
+
+def load_layout(
+    spark: SparkSession, table: str, version: str, base: FeatureLayout = STANDARD_LAYOUT
+) -> FeatureLayout:
+    """The feature layout whose one-hot blocks the stored encoders define."""
+    return layout_from_vocabulary(load_vocabulary(spark, table, version), version, base)

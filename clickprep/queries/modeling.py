@@ -8,18 +8,22 @@ from clickprep.hours import HOUR_COLUMNS
 from clickprep.models.examples import Examples
 from clickprep.models.store import ModelStore, export_model
 from clickprep.operators.encoding import STANDARD_LAYOUT, training_set
+from clickprep.operators.labeling import label_log
 from clickprep.operators.refinement import refine
 from clickprep.plans import modeling as jobs
+from clickprep.plans import training as training_jobs
 from clickprep.plans.dimensions import live_dimensions
-from clickprep.plans.training import DEFAULT_VERSION
-from clickprep.queries.defaults import LAST_TRAINING_DAY
-from clickprep.queries.training import encoded_history
+from clickprep.plans.promotion import promote_daily
+from clickprep.plans.training import DEFAULT_VERSION, TRAINING_TABLE, VOCABULARY_TABLE, Recipe
+from clickprep.queries.defaults import HISTORY_DAYS, LAST_TRAINING_DAY, RUN_TIME
+from clickprep.queries.training import encoded_history, example_columns
 from clickprep.reports.training import nonzero_entries
 from clickprep.session import scratch_path
 from clickprep.sources.inputs import ParquetFolder
-from clickprep.sources.warehouse import scratch_table
+from clickprep.sources.warehouse import scratch_database, scratch_table
 
 _MODEL = "click_model"
+_ENCODERS = "history"
 
 
 def train_click_model(
@@ -29,7 +33,7 @@ def train_click_model(
     training, store = encoded_history(spark, folder), _new_store(spark)
     jobs.train(Examples.of(training), store, _MODEL, DEFAULT_VERSION, last_training_day)
     held_out = (F.col("stats_dttm") > last_training_day).alias("held_out")
-    scored = store.load(_MODEL).score(training)
+    scored = store.load(_MODEL, DEFAULT_VERSION).score(training)
     return scored.select(
         *HOUR_COLUMNS, "media_script_no", "adver_id", held_out, "label", "click_probability"
     )
@@ -42,7 +46,7 @@ def export_click_model(spark: SparkSession, folder: str, path: str | None = None
     """
     examples, store = Examples.of(encoded_history(spark, folder)), _new_store(spark)
     jobs.train(examples, store, _MODEL, DEFAULT_VERSION)
-    model = store.load(_MODEL)
+    model = store.load(_MODEL, DEFAULT_VERSION)
     if examples.has_both_labels:
         path = path or f"{scratch_path(spark, 'export')}/{_MODEL}.json"
         export_model(spark, model, STANDARD_LAYOUT, path)
@@ -112,12 +116,54 @@ def score_new_views(spark: SparkSession, folder: str) -> DataFrame:
     attributes = live_dimensions(source)
     examples = Examples.of(training_set(refine(source.read("labeled_history"), attributes)))
     jobs.train(examples, store, _MODEL, DEFAULT_VERSION)
-    model = store.load(_MODEL) if examples.has_both_labels else None
+    model = store.load(_MODEL, DEFAULT_VERSION) if examples.has_both_labels else None
     table = scratch_table(spark, "scored_views")
     scores = jobs.score_views(source.read("ad_log"), attributes, model, table)
     return scores.read().drop("stats_dttm")
 
 
+def promote_click_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Test the four candidates on each day after the history, and publish each day's winner."""
+    source, database = ParquetFolder(spark, folder), scratch_database(spark)
+    store = ModelStore(spark, f"{database}.models")
+    history = Examples.of(encoded_history(spark, folder))
+    jobs.select_best(history, store, DEFAULT_VERSION, LAST_TRAINING_DAY)
+    sets = training_jobs.build_from_raw_log(source.read("ad_log"), source, database, RUN_TIME)
+    new = Examples.of(sets.load(DEFAULT_VERSION))
+    days = [day for day in new.days if day > HISTORY_DAYS[1]]
+    path = path or f"{scratch_path(spark, 'export')}/{_MODEL}.json"
+    return promote_daily(new, store, DEFAULT_VERSION, f"{database}.promotions", path, days).read()
+
+
+def train_and_score_with_saved_encoders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit encoders and a model on the history, then encode and score it and the new hours."""
+    source, database = ParquetFolder(spark, folder), scratch_database(spark)
+    store = ModelStore(spark, f"{database}.models")
+    attributes, history = live_dimensions(source), source.read("labeled_history")
+    vocabularies, table = f"{database}.{VOCABULARY_TABLE}", f"{database}.{TRAINING_TABLE}"
+    training_jobs.save_vocabulary(refine(history, attributes), vocabularies, _ENCODERS)
+
+    def recipe(version: str) -> Recipe:
+        return Recipe(version, layout=training_jobs.load_layout(spark, vocabularies, _ENCODERS))
+
+    new = label_log(source.read("ad_log"), RUN_TIME)
+    training_jobs.build_hours(new, attributes, table, recipe("new"))
+    sets = training_jobs.build_hours(history, attributes, table, recipe("history"))
+    examples = Examples.of(sets.load("history"), recipe("history").layout)
+    jobs.train(examples, store, _MODEL, "history")
+
+    def scored(version: str) -> DataFrame:
+        rows = jobs.score_training_sets(sets, recipe(version), store.load(_MODEL, "history"))
+        probability = F.when(F.lit(examples.has_both_labels), F.col("click_probability"))
+        return rows.select(
+            F.lit(version).alias("source"),
+            *example_columns(),
+            probability.alias("click_probability"),
+        )
+
+    return scored("history").union(scored("new"))
+
+
 def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, scratch_table(spark, "models"))
 

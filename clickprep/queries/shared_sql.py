@@ -61,12 +61,8 @@ SAME_KEY = (
 )
 MATCHES = f"{SAME_KEY} AND date_diff('hour', v.hour_start, c.hour_start) IN (0, 1)"
 
-# `labeled` holds the rows within the default budget, before the sample of 500,000 per hour.
-LABELED = f"""{EVENTS},
-pairs AS (
-    SELECT v.*, c.log_dttm AS click_dttm, (c.log_dttm IS NOT NULL)::INT AS click_yn
-    FROM views v LEFT JOIN clicks c ON {MATCHES}
-),
+# `labeled` holds the `pairs` within the default budget, before the sample of 500,000 per hour.
+_WITHIN_BUDGET = """
 active AS (
     SELECT stats_dttm, stats_hh, media_script_no, count(*) AS click_count
     FROM clicks GROUP BY ALL HAVING count(*) >= 5
@@ -86,6 +82,21 @@ labeled AS (
     WHERE rows_before < 2000000
 )"""
 
+LABELED = f"""{EVENTS},
+pairs AS (
+    SELECT v.*, c.log_dttm AS click_dttm, (c.log_dttm IS NOT NULL)::INT AS click_yn
+    FROM views v LEFT JOIN clicks c ON {MATCHES}
+), {_WITHIN_BUDGET}"""
+
+STRICTLY_LABELED = f"""{EVENTS},
+pairs AS (
+    SELECT * REPLACE (
+               if(browser_code LIKE '"%"', browser_code[2:-2], browser_code) AS browser_code
+           ),
+           EXISTS (FROM clicks c WHERE {MATCHES} AND c.log_dttm >= v.log_dttm)::INT AS click_yn
+    FROM views v
+), {_WITHIN_BUDGET}"""
+
 PRODUCTS = """
 products AS (
     SELECT l.adver_id, s.pcode, l.adver_cate_no::VARCHAR AS product_cate_no,
@@ -144,7 +155,10 @@ WEEK = "strftime(strptime(stats_dttm::VARCHAR, '%Y%m%d'), '%a')"
 MONTH_PHASE = "CASE WHEN stats_dttm % 100 <= 9 THEN 1 WHEN stats_dttm % 100 <= 20 THEN 3 ELSE 2 END"
 MINUTE_BIN = "CASE WHEN stats_minute BETWEEN 0 AND 58 THEN (stats_minute + 1) // 10 END"
 
-REFINED = f"""{ADVERTISERS}, {GEOMETRY},
+
+def refined(minute_bin: str) -> str:
+    """``refined``: the model inputs of ``labeled_history``, and each stage on the way there."""
+    return f"""{ADVERTISERS}, {GEOMETRY},
 targeted AS (SELECT * FROM labeled_history WHERE advrts_tp_code = 'AD'),
 with_media AS (SELECT * FROM targeted JOIN sized_slots USING (media_script_no)),
 with_advertiser AS (SELECT * FROM with_media JOIN advertisers USING (adver_id)),
@@ -157,13 +171,13 @@ frequent AS (
 ),
 complete AS (
     SELECT * FROM frequent
-    WHERE stats_minute BETWEEN 0 AND 58
+    WHERE {minute_bin} IS NOT NULL
       AND COLUMNS({[*schemas.MEDIA.names, "size_ratio", "advrts_prdt_code", "ctgr_seq_3"]})
           IS NOT NULL
 ),
 refined AS (
     SELECT stats_dttm, stats_hh, stats_minute,
-           {WEEK} AS week, {MONTH_PHASE} AS month_cate, {MINUTE_BIN} AS minute_bins,
+           {WEEK} AS week, {MONTH_PHASE} AS month_cate, {minute_bin} AS minute_bins,
            media_script_no, adver_id, pltfom_tp_code,
            if(browser_code = '', 'vacant', browser_code) AS browser_code,
            if(os_code = '', 'vacant', os_code) AS os_code,
@@ -173,6 +187,9 @@ refined AS (
     FROM complete
 )"""
 
+
+REFINED = refined(MINUTE_BIN)
+
 TRAINING = f"""{REFINED},
 bucketed AS (
     SELECT *, {md5_bucket("media_cate_info", 20)} AS site_bucket,

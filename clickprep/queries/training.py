@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from clickprep.hours import HOUR_COLUMNS
 from clickprep.operators import resampling
 from clickprep.operators.encoding import CLIENT_LAYOUT, training_set
-from clickprep.operators.labeling import label_log
+from clickprep.operators.labeling import LabelRules, label_log
 from clickprep.operators.refinement import DEFAULT_TARGETING, MIN_ENVIRONMENT_ROWS, refine
 from clickprep.operators.vocabulary import encode_with_vocabulary
 from clickprep.plans import dimensions
 from clickprep.plans import training as jobs
+from clickprep.plans.labeling import label_hours
 from clickprep.plans.training import DEFAULT_VERSION, TRAINING_TABLE, Recipe, TrainingStore
 from clickprep.queries.defaults import LOAD_HOUR, RUN_TIME
 from clickprep.reports import training as reports
 from clickprep.sources.inputs import ParquetFolder, read_input
 from clickprep.sources.warehouse import scratch_database, scratch_table
 
+STRICT_RULES = LabelRules(one_row_per_view=True, click_must_follow=True, unquote_browser=True)
+
 
 def refine_training_rows(
     spark: SparkSession,
@@ -31,6 +34,15 @@ def refine_training_rows(
     return refine(source.read("labeled_history"), attributes, targeting, min_environment_rows)
 
 
+def label_and_refine_strictly(spark: SparkSession, folder: str) -> DataFrame:
+    """Label and store the raw log, then refine the stored rows, with all strict options on."""
+    database = database_with_snapshots(spark, folder)
+    table = f"{database}.{jobs.LABELED_TABLE}"
+    label_hours(read_input(spark, folder, "ad_log"), table, RUN_TIME, STRICT_RULES)
+    attributes = dimensions.stored_dimensions(spark, database)
+    return refine(spark.table(table), attributes, even_minute_bins=True)
+
+
 def build_training_set(spark: SparkSession, folder: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Store the features and labels of every labeled hour under one version, and return them."""
     return _built(spark, folder, recipe).load(recipe.version).select(example_columns())

@@ -1,11 +1,19 @@
 """What the training-set queries return, in DuckDB SQL."""
 
-from clickprep.queries.shared_sql import COUNTS, LABELED, REFINED, TRAINING, md5_bucket
+from clickprep.queries.shared_sql import (
+    COUNTS,
+    LABELED,
+    REFINED,
+    STRICTLY_LABELED,
+    TRAINING,
+    md5_bucket,
+    refined,
+)
 
 
-def _on_new_rows(statement: str) -> str:
+def _on_new_rows(statement: str, labeled: str = LABELED) -> str:
     """A statement over the labeled history, applied to the newly labeled raw log instead."""
-    return f"WITH {LABELED}, labeled_history AS (FROM labeled) SELECT * FROM ({statement})"
+    return f"WITH {labeled}, labeled_history AS (FROM labeled) SELECT * FROM ({statement})"
 
 
 _ENCODED = [
@@ -26,6 +34,10 @@ _STAGE_ROWS = " UNION ALL ".join(
 
 REFINED_ROWS = f"WITH {REFINED} SELECT * FROM refined"
 
+STRICTLY_REFINED_ROWS = _on_new_rows(
+    f"WITH {refined('stats_minute // 10')} SELECT * FROM refined", STRICTLY_LABELED
+)
+
 TRAINING_ROWS = f"WITH {TRAINING} SELECT * FROM training"
 
 TRAINING_ROWS_OF_RAW_LOG = _on_new_rows(TRAINING_ROWS)

@@ -1,9 +1,11 @@
-"""Input tables kept as Parquet, one file or folder per table."""
+"""Input tables kept as Parquet, one file or folder per table, or spread over several systems."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickprep import schemas
 
@@ -27,14 +29,33 @@ class ParquetFolder:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table under its declared schema. No file is opened to infer one."""
-        return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        """The table under its declared schema."""
+        return read_declared(self.spark, self.path(name), schemas.INPUTS[name])
 
     def read_as_stored(self, name: str) -> DataFrame:
-        """The table under the schema of its files, for checking it against the declared one."""
+        """The table under the schema of its files."""
         return self.spark.read.parquet(self.path(name))
 
 
+@dataclass(frozen=True)
+class SourcePerTable:
+    """Reads each table from the system that holds it."""
+
+    spark: SparkSession
+    sources: Mapping[str, Source]
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.sources:
+            raise ValueError(f"no source is given for the table {name}")
+        return self.sources[name].read(name)
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files under ``schema``. Spark would read a missing column as null; this raises."""
+    schemas.require(spark.read.parquet(path), schema, path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Shorthand for reading one table of a :class:`ParquetFolder`."""
     return ParquetFolder(spark, folder).read(name)

@@ -1,8 +1,13 @@
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 
-from clickprep import cli
+from clickprep import cli, schemas
 from tests.awkward_inputs import write_awkward_inputs
 from tests.support import DAY, bag, click, view, write_file
 
@@ -87,3 +92,53 @@ def test_streaming_works_off_what_has_arrived(run, table, tmp_path):
 def test_a_query_can_be_shown(run, inputs, capsys):
     run(f"query reports.date_bounds {inputs}")
     assert "20240219" in capsys.readouterr().out
+
+
+def test_from_separate_sources_to_a_promoted_model(run, table, tmp_path):
+    everything, shop = Path(write_awkward_inputs(tmp_path)), tmp_path / "shop"
+    shop.mkdir()
+    (everything / "shop_products.parquet").rename(shop / "shop_products.parquet")
+    systems = [
+        {"folder": str(everything), "holds": list(schemas.INPUTS.keys() - {"shop_products"})},
+        {"folder": str(shop), "holds": ["shop_products"]},
+    ]
+    (tmp_path / "sources.json").write_text(json.dumps(systems))
+    run(f"fill-warehouse --sources {tmp_path}/sources.json {DAYS} --one-row-per-view")
+    assert not table("product").isEmpty() and not table("stats").isEmpty()
+
+    recipe = "--version fitted --encoders march"
+    run(f"fit-encoders --name march {DAYS}")
+    run(f"build-training {recipe} {DAYS}")
+    run(f"select-model {recipe} --last-training-day 20240304")
+    run(f"promote {recipe} --first-day {DAY} --last-day {DAY} --path {tmp_path}/model.json")
+    published = json.loads((tmp_path / "model.json").read_text())
+    assert published["encoders"] == "march" and len(published["weights"]) < 284
+    assert bag(table("promotions_fitted"), "stats_dttm", "promoted") == {
+        (DAY, True): 1, (DAY, False): 3
+    }
+    with pytest.raises(KeyError, match="ver_01"):
+        run(f"export --path {tmp_path}/other.json")
+
+
+def test_a_second_process_goes_on_where_the_first_ended(tmp_path):
+    def process(*lines):
+        script = "import sys, clickprep.cli as c\nfor line in sys.argv[1:]: c.main(line.split())"
+        settings = "--master local[2] --driver-java-options -XX:TieredStopAtLevel=1 pyspark-shell"
+        added = {"PYTHONPATH": str(Path(cli.__file__).parents[2]), "PYSPARK_SUBMIT_ARGS": settings}
+        command = [sys.executable, "-c", script, *lines]
+        subprocess.run(command, cwd=tmp_path, env=os.environ | added, check=True, timeout=600)
+
+    def stored(name):
+        return ds.dataset(tmp_path / "spark-warehouse/clickprep.db" / name)
+
+    stream = "stream archive --files inbox --table raw_archive --checkpoint progress"
+    catch_up = "catch-up --log-table raw_archive --min-clicks 0 --now 2024-03-06T00:00"
+    (tmp_path / "inbox").mkdir()
+    write_file(tmp_path / "inbox/0.parquet", "ad_log", [view("10:00:00")])
+    process(stream, catch_up)
+    first = set(stored("labeled_log").files)
+
+    write_file(tmp_path / "inbox/1.parquet", "ad_log", [view("11:00:00")])
+    process(stream, "expire --now 2024-03-06T00:00", catch_up)
+    assert first < set(stored("labeled_log").files) and stored("labeled_log").count_rows() == 2
+    assert (len(stored("raw_archive").files), stored("raw_archive").count_rows()) == (1, 2)

@@ -2,19 +2,21 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from clickprep import schemas
 from clickprep.hours import Hour
 from clickprep.operators.labeled_log import read_as_one, split_generations
 from clickprep.operators.labeling import LabelRules
 from clickprep.operators.refinement import refine
 from clickprep.plans import dimensions, labeling, migration, raw_log, retention, training
 from clickprep.plans.training import Recipe
-from clickprep.queries.defaults import RUN_TIME
+from clickprep.queries.defaults import BILLING_DAYS, RUN_TIME
 from clickprep.sources import layouts
-from clickprep.sources.inputs import ParquetFolder
+from clickprep.sources.inputs import ParquetFolder, SourcePerTable
 from clickprep.sources.warehouse import Table
 from tests.awkward_inputs import write_awkward_inputs
 from tests.support import DAY, at, bag, click, frame, labeled, view
@@ -47,6 +49,32 @@ def test_a_backfill_replaces_its_own_hours_and_no_others(spark, database):
     assert bag(table.read(), "stats_hh", "stats_minute") == {(8, 0): 1, (10, 30): 1}
 
 
+def test_a_stricter_rerun_leaves_no_stale_labeled_or_training_hour(spark, database, source):
+    def run(events, min_clicks):
+        log, recipe = frame(spark, "ad_log", events), Recipe(min_environment_rows=1)
+        rules = LabelRules(min_clicks=min_clicks)
+        sets = training.build_from_raw_log(log, source, database, RUN_TIME, rules, recipe)
+        return [
+            set(bag(rows, "stats_hh"))
+            for rows in (spark.table(f"{database}.labeled_log"), sets.read())
+        ]
+
+    gone, quiet, busy = (
+        [view(time, os_code="win"), *[click(time)] * clicks]
+        for time, clicks in (("06:00:00", 1), ("08:00:00", 1), ("10:00:00", 5))
+    )
+    assert run(gone + quiet + busy, min_clicks=1) == [{(6,), (8,), (10,)}] * 2
+    assert run(quiet + busy, min_clicks=5) == [{(6,), (10,)}] * 2
+
+
+def test_merging_keeps_an_hour_that_gets_no_new_rows(spark, database):
+    table = labeling.import_labeled(frame(spark, "labeled_history", [labeled()]), f"{database}.t")
+    assert labeling.merge_hours(
+        frame(spark, "ad_log", [view("10:00:00")]), table.name, RUN_TIME
+    ) == set()
+    assert table.partitions() == {(DAY, 10)}
+
+
 def test_catching_up_waits_for_the_look_ahead_and_skips_what_is_done(spark, database):
     times = ["2024-02-23 23:59:59", "2024-02-24 00:00:00", "09:00:00", "10:00:00", "11:00:00"]
     log = frame(spark, "ad_log", [*map(view, times), click("11:30:00")])
@@ -130,6 +158,14 @@ def test_an_interrupted_migration_resumes_without_loss_or_doubling(spark, databa
     assert before < files(new) and old.read().count() == 5
 
 
+def test_migrating_again_with_another_seed_changes_no_migrated_day(spark, database):
+    old = Table(spark, f"{database}.old", layouts.OLD_LABELED_LOG)
+    old.replace(frame(spark, "labeled_history", [labeled()] * 3 + [labeled("2024-03-06 01:00:00")]))
+    once = bag(migration.migrate_days(spark, old.name, f"{database}.new", DAY, DAY, seed=1).read())
+    again = migration.migrate_days(spark, old.name, f"{database}.new", DAY, DAY + 1, seed=2).read()
+    assert once < bag(again) and again.count() == 4
+
+
 def test_one_hour_of_both_layouts_can_be_read_alone(spark):
     rows = [labeled(pname="old"), labeled(random_sample=0.5, pname="lost"), labeled("11:00:00")]
     tables = split_generations(frame(spark, "labeled_history", rows))
@@ -178,6 +214,25 @@ def test_a_failed_dimension_fails_the_run_and_keeps_its_snapshot(spark, database
     assert tables["code"].partitions() == {("2024030700",)}
 
 
+def test_a_missing_column_or_source_fails_before_anything_is_written(spark, database, tmp_path):
+    source = ParquetFolder(spark, write_awkward_inputs(tmp_path))
+    tables = dimensions.refresh_snapshots(source, database, "2024030623", ["advertiser", "code"])
+    no_billing = SourcePerTable(
+        spark, dict.fromkeys(schemas.INPUTS.keys() - {"hourly_stats"}, source)
+    )
+    with pytest.raises(ValueError, match="no source is given for the table hourly_stats"):
+        training.fill_warehouse(no_billing, database, RUN_TIME, BILLING_DAYS)
+
+    links = tmp_path / "advertiser_links.parquet"
+    pq.write_table(pq.read_table(links).rename_columns({"ctgr_seq": "category"}), links)
+    with pytest.raises(ValueError, match="ctgr_seq is missing"):
+        dimensions.refresh_snapshot(source, database, "advertiser", "2024030700")
+    with pytest.raises(ValueError, match="ctgr_seq is missing"):
+        training.fill_warehouse(source, database, RUN_TIME, BILLING_DAYS)
+    assert [table.partitions() for table in tables.values()] == [{("2024030623",)}] * 2
+    assert len(spark.catalog.listTables(database)) == 2
+
+
 def test_missing_snapshots_are_an_error_and_not_an_empty_dimension(spark, database):
     with pytest.raises(AnalysisException):
         dimensions.stored_dimensions(spark, database)
@@ -216,3 +271,28 @@ def test_training_hours_can_be_resumed_and_rebuilt(spark, database, attributes):
     resumed = build(["09:00:00", "09:00:00", "10:00:00"], only_missing=True)
     assert resumed == {("other", 9): 1, ("v", 9): 1, ("v", 10): 1}
     assert build(["09:00:00", "09:00:00"]) == {("other", 9): 1, ("v", 9): 2}
+
+
+def test_stored_encoders_define_the_layout_of_a_whole_version(spark, database, attributes):
+    rows = frame(spark, "labeled_history", map(labeled, ["09:00:00", "10:00:00", "11:00:00"]))
+    encoders, sets = f"{database}.vocabularies", f"{database}.sets"
+    training.save_vocabulary(
+        refine(rows.where("stats_hh < 11"), attributes, "AD", 1), encoders, "e"
+    )
+    layout = training.load_layout(spark, encoders, "e")
+    assert [block.values for block in layout.blocks[:4]] == [(1,), ("Tue",), (9, 10), ("01",)]
+
+    store = training.build_hours(rows, attributes, sets, Recipe("v", "AD", 0, 1, layout))
+    one_hots = {row.stats_hh: row.features.toArray()[:5].tolist() for row in store.read().collect()}
+    assert one_hots == {9: [1, 1, 1, 0, 1], 10: [1, 1, 0, 1, 1], 11: [1, 1, 0, 0, 1]}
+    with pytest.raises(ValueError, match="other encoders"):
+        training.build_hours(rows, attributes, sets, Recipe("v"), [Hour(DAY, 9)])
+    with pytest.raises(KeyError):
+        training.load_layout(spark, encoders, "misspelled")
+
+
+def test_even_minute_bins_keep_the_last_minute(spark, attributes):
+    rows = frame(spark, "labeled_history", map(labeled, ["10:09:00", "10:59:00"]))
+    usual, even = (Recipe(min_environment_rows=1, even_minute_bins=on) for on in (False, True))
+    assert bag(usual.refine(rows, attributes), "minute_bins") == {(1,): 1}
+    assert bag(even.refine(rows, attributes), "minute_bins") == {(0,): 1, (5,): 1}

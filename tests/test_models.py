@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,15 +10,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from clickprep.models import linear
 from clickprep.models.examples import Examples
 from clickprep.models.linear import ClickModel, fit_click_model
 from clickprep.models.store import ModelStore, export_model
 from clickprep.operators.encoding import FeatureLayout
 from clickprep.plans import modeling
+from clickprep.plans.promotion import promote_daily
 from clickprep.queries import modeling as queries
 from clickprep.queries.defaults import LAST_TRAINING_DAY
 from clickprep.queries.shared_sql import ADVERTISERS, EVENTS, GEOMETRY, MONTH_PHASE, WEEK
-from clickprep.queries.training_sql import TRAINING_ROWS
+from clickprep.queries.training_sql import TRAINING_ROWS, TRAINING_ROWS_OF_RAW_LOG
 from tests.support import connect, matrix, write_inputs
 
 ONE_NUMBER = FeatureLayout((), ("x",))
@@ -34,15 +37,24 @@ WHERE advrts_tp_code = 'AD' AND script_tp_code IS NOT NULL AND size_ratio IS NOT
 """
 
 
-@pytest.fixture(scope="module")
-def sample(tables):
-    """The sample training set: features behind a column of ones, labels and days."""
+def training_arrays(tables, statement):
+    """A training set: features behind a column of ones, labels and days."""
     with connect(tables) as connection:
-        rows = connection.sql(TRAINING_ROWS).to_arrow_table()
+        rows = connection.sql(statement).to_arrow_table()
     features = np.insert(matrix(rows["features"]), 0, 1, axis=1)
     return features, rows["label"].to_numpy(), rows["stats_dttm"].to_numpy()
 
 
+@pytest.fixture(scope="module")
+def sample(tables):
+    return training_arrays(tables, TRAINING_ROWS)
+
+
+@pytest.fixture(scope="module")
+def newly_labeled(tables):
+    return training_arrays(tables, TRAINING_ROWS_OF_RAW_LOG)
+
+
 @pytest.fixture
 def toy(spark):
     """Four days on which a larger ``x`` makes a click likelier. The first has no click."""
@@ -175,16 +187,82 @@ def test_the_best_model_can_be_loaded_by_name(spark, database, toy):
     store = ModelStore(spark, f"{database}.models")
     best = modeling.select_best(toy, store, "v1", last_training_day=3, penalties=[100.0, 0.01])
     assert best == "candidate_2"
-    assert store.load("best") == store.load(best) != store.load("candidate_1")
+    assert store.load("best", "v1") == store.load(best, "v1") != store.load("candidate_1", "v1")
     with pytest.raises(KeyError):
-        store.load("worst")
+        store.load("worst", "v1")
+
+
+def test_models_of_different_versions_do_not_mix(spark, database, toy):
+    store = ModelStore(spark, f"{database}.models")
+    modeling.train(toy, store, "best", "v1", penalty=1.0)
+    with pytest.raises(KeyError, match="v2"):
+        store.load("best", "v2")
+    modeling.train(toy, store, "best", "v2", penalty=2.0)
+    assert [store.load("best", version).penalty for version in ("v1", "v2")] == [1.0, 2.0]
+    for other in (replace(ONE_NUMBER, encoders="saved"), FeatureLayout((), ("y",))):
+        with pytest.raises(ValueError, match="other encoders"):
+            store.load("best", "v1").require_layout(other)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(toy, monkeypatch):
+    monkeypatch.setattr(linear, "_MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        fit_click_model(toy)
+
+
+def test_each_new_day_promotes_its_best_candidate(spark, tables, sample, newly_labeled, tmp_path):
+    (x, y, days), (new_x, new_y, new_days) = sample, newly_labeled
+    later = days > LAST_TRAINING_DAY
+    fits = [exact_fit(x[~later], y[~later], penalty) for penalty in modeling.CANDIDATE_PENALTIES]
+    serving = 1 + np.argmin([log_loss(y[later], predict(x[later], fit)) for fit in fits])
+    reported = queries.promote_click_model(spark, tables, str(tmp_path / "model.json")).toPandas()
+    assert set(reported.stats_dttm) == set(new_days[new_days > days.max()])
+    for day, rows in reported.sort_values("candidate").groupby("stats_dttm"):
+        labels, predicted = new_y[new_days == day], [
+            predict(new_x[new_days == day], w) for w in fits
+        ]
+        assert set(zip(rows.row_count, rows.positives)) == {(len(labels), labels.sum())}
+        assert list(rows.log_loss) == pytest.approx(
+            [log_loss(labels, p) for p in predicted], rel=0.002
+        )
+        assert list(rows.mean_probability) == pytest.approx(np.mean(predicted, axis=1), abs=0.002)
+        assert list(rows.candidate[rows.serving]) == [serving]
+        serving = rows.candidate[rows.log_loss.idxmin()]
+        assert list(rows.candidate[rows.promoted]) == [serving]
+    published = json.loads((tmp_path / "model.json").read_text())
+    assert published["penalty"] == modeling.CANDIDATE_PENALTIES[serving - 1]
+
+
+def test_promotion_skips_finished_days_and_a_late_one_publishes_nothing(
+    spark, database, toy, tmp_path
+):
+    store, path = ModelStore(spark, f"{database}.models"), tmp_path / "model.json"
+    modeling.select_best(toy, store, "v1", last_training_day=2, penalties=[100.0, 0.01])
+    table = promote_daily(toy, store, "v1", f"{database}.promotions", str(path), [4])
+    files, published = set(table.read().inputFiles()), path.read_text()
+    promote_daily(toy, store, "v1", table.name, str(path), [1, 4, 5])
+    assert files < set(table.read().inputFiles()) and path.read_text() == published
+    assert sorted(row[:2] for row in table.read().where("promoted").collect()) == [(1, 1), (4, 2)]
+
+
+def test_saved_encoders_define_training_and_scoring(spark, tables, sample, newly_labeled):
+    # The history lacks some of the first 36 categories, so their positions are left out.
+    used = sample[0].any(axis=0) | (np.arange(285) > 36)
+    weights = exact_fit(sample[0][:, used], sample[1])
+    scored = queries.train_and_score_with_saved_encoders(spark, tables).toArrow().to_pandas()
+    for source, (x, y, days) in {"history": sample, "new": newly_labeled}.items():
+        rows = scored[scored.source == source]
+        features = np.insert(np.stack(list(rows.features)), 0, 1, axis=1)
+        expected = sorted(zip(days, y, x[:, used].tolist()))
+        assert sorted(zip(rows.stats_dttm, rows.label, features.tolist())) == expected
+        assert list(rows.click_probability) == pytest.approx(predict(features, weights), abs=0.005)
 
 
 def test_a_restart_skips_the_days_already_done(spark, database, toy):
     store = ModelStore(spark, f"{database}.models")
     assert modeling.retrain_daily(toy.on_days(lambda day: day <= 3), store, "v1") == [3]
     assert modeling.retrain_daily(toy, store, "v1") == [4]
-    assert store.names() == {"v1_daily_3", "v1_daily_4"}
+    assert store.names("v1") == {"v1_daily_3", "v1_daily_4"}
 
 
 def test_a_single_label_gives_the_smoothed_click_rate(toy):
@@ -203,7 +281,7 @@ def test_an_export_never_overwrites(spark, tmp_path):
     existing.write_text("in use")
     with pytest.raises(Py4JJavaError, match="already exists"):
         export_model(spark, ClickModel((1.0,), 0.0, 0.1), ONE_NUMBER, str(existing))
-    assert existing.read_text() == "in use"
+    assert existing.read_text() == "in use" and list(tmp_path.iterdir()) == [existing]
 
 
 @pytest.mark.parametrize(
@@ -215,6 +293,8 @@ def test_an_export_never_overwrites(spark, tmp_path):
         queries.retrain_click_model_daily,
         queries.resampling_effect,
         queries.score_new_views,
+        queries.promote_click_model,
+        queries.train_and_score_with_saved_encoders,
     ],
 )
 def test_an_empty_log_gives_no_rows(spark, tmp_path, query):

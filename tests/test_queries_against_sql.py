@@ -60,6 +60,7 @@ STATEMENTS = {
     sampling.sample_by_weekday: sampling_sql.WEEKDAY_CANDIDATES,
     sampling.enriched_log: sampling_sql.ENRICHED_ROWS,
     training.refine_training_rows: training_sql.REFINED_ROWS,
+    training.label_and_refine_strictly: training_sql.STRICTLY_REFINED_ROWS,
     training.build_training_set: training_sql.TRAINING_ROWS,
     training.build_training_variant: training_sql.BOTH_VERSIONS,
     training.raw_log_to_training_set: training_sql.TRAINING_ROWS_OF_RAW_LOG,
