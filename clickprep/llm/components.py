@@ -7,7 +7,7 @@ from clickprep.session import ScratchTables
 
 
 def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Each linked ``node`` with the least node of its component as ``label``, except that node itself.
+    """Each linked ``node`` with its component's least node as ``label``, but for that one itself.
 
     ``links`` has two columns of nodes. Large-star and small-star steps alternate until every
     component is a star (Kiveris et al., 2014), which takes a logarithmic number of passes even for

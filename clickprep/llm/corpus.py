@@ -1,4 +1,4 @@
-"""Read documents, identify them, and filter them by decisions that were made apart from the text."""
+"""Read documents, identify them, and filter them by decisions made apart from their text."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -29,10 +29,10 @@ class LeakRules:
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of characters that are not
-    letters or digits. An item longer than ``passage_chars`` is cut into passages of that length that
-    overlap by half. A passage has leaked if a document holds it with at most ``edit_rate`` edits
-    per character. Items shorter than ``min_chars``, such as "yes", occur by chance and never count.
-    ``block_passages`` bounds the passages that are broadcast and indexed at once.
+    letters or digits. An item longer than ``passage_chars`` is cut into passages of that length
+    that overlap by half. A passage has leaked if a document holds it with at most ``edit_rate``
+    edits per character. Items shorter than ``min_chars``, such as "yes", occur by chance and never
+    count. ``block_passages`` bounds the passages that are broadcast and indexed at once.
     """
 
     passage_chars: int = 100

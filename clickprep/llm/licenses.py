@@ -164,7 +164,8 @@ class _TemplateIndex:
         listed = ranges(self.list_starts[ranks], self.list_sizes[ranks])
         template = self.listed_template[listed]
         needed = self.needed[template]
-        to_come = np.minimum(size - position, self.sizes[template] - self.listed_position[listed]) - 1
+        left_in_template = self.sizes[template] - self.listed_position[listed]
+        to_come = np.minimum(size - position, left_in_template) - 1
 
         pair = blocks[entry] * len(self.sizes) + template
         long_enough = np.flatnonzero(size >= needed)

@@ -108,7 +108,9 @@ def _profiles(
 ) -> DataFrame:
     """Each distinct text that could have a near copy, with its weights, bands and sketch."""
     buckets = math.ceil(size / shingles.BLOCK_BYTES)
-    answers = scratch.write(shingles.block_frequencies(blocks, rules.shingle_words, documents, buckets))
+    answers = scratch.write(
+        shingles.block_frequencies(blocks, rules.shingle_words, documents, buckets)
+    )
     sampler = WeightedSampler(rules.samples, rules.seed)
     profiles = scratch.write(
         blocks.select("block", "node", "text")
@@ -255,8 +257,10 @@ def _may_be_similar(rules: NearRules) -> Column:
     least_union = F.col("weight") + F.col("other_weight") - most_overlap
 
     words = rules.samples // 64
-    flips = [F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(words * SKETCH_BITS)]
-    differing = sum(F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), flips[n::words])) for n in range(words))
+    own, other = F.col("sketch"), F.col("other_sketch")
+    flips = [own[index].bitwiseXOR(other[index]) for index in range(words * SKETCH_BITS)]
+    any_flip = [reduce(lambda a, b: a.bitwiseOR(b), flips[word::words]) for word in range(words)]
+    differing = sum(map(F.bit_count, any_flip))
     expected = rules.samples * (1 - rules.threshold)
     allowed = expected + _SKETCH_DEVIATIONS * math.sqrt(expected * rules.threshold)
     return (most_overlap >= (rules.threshold - _ROUNDING) * least_union) & (differing <= allowed)

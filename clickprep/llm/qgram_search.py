@@ -113,7 +113,9 @@ class PassageIndex:
         bounds = run_bounds(offsets(sizes)[:-1] // _HITS_AT_ONCE)
         for first, last in zip(bounds, bounds[1:] - 1):
             # Run on far enough to see all hits of the bands that begin in this stretch.
-            part = slice(first, np.searchsorted(starts, starts[last] + self.longest + 2 * self.lane))
+            part = slice(
+                first, np.searchsorted(starts, starts[last] + self.longest + 2 * self.lane)
+            )
             listed = ranges(ends[part] - sizes[part], sizes[part])
             diagonals = np.repeat(starts[part], sizes[part]) - self.listed_position[listed]
             hits = self.listed_passage[listed] << 32 | diagonals // self.lane

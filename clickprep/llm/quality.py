@@ -164,7 +164,9 @@ def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
         split = split_words(chunk["text"], BETWEEN_SPACES)
         words = pc.dictionary_encode(split.strings())
         word_ids = words.indices.to_numpy()
-        word_chars = list_sums(pc.utf8_length(words.dictionary).to_numpy()[word_ids], split.per_text)
+        word_chars = list_sums(
+            pc.utf8_length(words.dictionary).to_numpy()[word_ids], split.per_text
+        )
         tokens, n_tokens = encoder.encode_words(words, split.per_text)
         texts = to_bytes(chunk["text"])
         yield pa.record_batch(

@@ -23,9 +23,9 @@ def repeat_groups(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFr
     """One row per occurrence: ``repeat_id``, ``n_bytes``, ``n_occurrences``, ``doc_id``, ``start``.
 
     No group can be extended to either side, and each lists all its occurrences. Together they cover
-    exactly what :func:`clickprep.llm.repeats.remove_repeats` cuts out. A long repeat that is nothing
-    but more frequent ones end to end is listed as those. Repeated rows count in ``n_occurrences``
-    but are listed once.
+    exactly what :func:`clickprep.llm.repeats.remove_repeats` cuts out. A long repeat that is
+    nothing but more frequent ones end to end is listed as those. Repeated rows count in
+    ``n_occurrences`` but are listed once.
     """
     texts = corpus.keyed_texts(docs).dropDuplicates(KEY)
     with ScratchTables(docs.sparkSession, "repeat-groups") as scratch:
@@ -75,7 +75,9 @@ def _grown(growing: DataFrame, texts: DataFrame, reach: int, scratch: ScratchTab
         growth = scratch.write(
             texts.join(growing.groupBy(KEY).agg(places), KEY)
             .select(F.col("text").cast("binary"), "places")
-            .mapInArrow(partial(_surroundings, reach), "repeat_id string, before binary, after binary")
+            .mapInArrow(
+                partial(_surroundings, reach), "repeat_id string, before binary, after binary"
+            )
             .groupBy("repeat_id")
             .agg(_agreed_bytes("before"), _agreed_bytes("after"))
         )

@@ -121,7 +121,9 @@ def _search(
     )
     if crowding["anchors"]:
         as_texts = distinct.join(crowded, "anchor").withColumnsRenamed(dict(zip(_SEGMENT, KEY)))
-        finer = _search(as_texts, replace(rules, anchor_bytes=rules.min_bytes), scratch, report, schema)
+        finer = _search(
+            as_texts, replace(rules, anchor_bytes=rules.min_bytes), scratch, report, schema
+        )
         found = found.unionByName(finer.withColumnsRenamed(dict(zip(KEY, _SEGMENT))))
 
     places = shared.select(*_SEGMENT, *KEY, F.col("start").alias("segment_start"))
@@ -149,7 +151,9 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(texts: list[bytes], rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+def _pieces(
+    texts: list[bytes], rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> list[bytes]:
     places = zip(rows.tolist(), starts.tolist(), ends.tolist())
     return [texts[row][start:end] for row, start, end in places]
 
@@ -192,7 +196,9 @@ def _fetch_batches(batches: Batches) -> Batches:
 def _covered_stretches(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
     """What repeats cover of each segment. It is shorter than two windows, so that is one stretch."""
     starts, ends = np.full(len(bucket), 2 * windows.width), np.zeros(len(bucket), np.int64)
-    for repeats in maximal_repeats(bucket["text"].to_pylist(), bucket["copies"].to_numpy(), windows):
+    for repeats in maximal_repeats(
+        bucket["text"].to_pylist(), bucket["copies"].to_numpy(), windows
+    ):
         longest = repeats.longest_repeats()
         occurs = longest > 0
         np.minimum.at(starts, repeats.strings[occurs], repeats.starts[occurs])
@@ -213,7 +219,9 @@ def _all_occurrences(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
         occurrences = {
             "start": repeats.starts[suffix],
             "length": repeats.lengths[repeat],
-            "repeat_id": pa.array(map(xxhash.xxh3_128_hexdigest, contents), pa.string()).take(repeat),
+            "repeat_id": pa.array(
+                map(xxhash.xxh3_128_hexdigest, contents), pa.string()
+            ).take(repeat),
             "n_occurrences": list_sums(copies[rows], repeats.sizes)[repeat],
         }
         tables.append(pa.table({name: bucket[name].take(rows) for name in _SEGMENT} | occurrences))

@@ -29,13 +29,14 @@ from clickprep.llm.arrays import (
 )
 from clickprep.llm.words import FOLDED, hash_words, split_words
 
+# Small enough for a block's count of documents to fit 16 bits.
 BLOCK_BYTES = 3 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Shingles:
-    """Each text's distinct shingles, as ascending indices into the sorted ``hashes``, and counts."""
+    """Each text's distinct shingles as ascending indices into sorted ``hashes``, and counts."""
 
     hashes: np.ndarray
     indices: np.ndarray
@@ -49,7 +50,8 @@ def shingle(texts: pa.Array, size: int) -> Shingles:
     hashes, per_text = map(np.concatenate, zip(*parts))
     distinct, indices = np.unique(hashes, return_inverse=True)
     pairs, counts = np.unique(owners(per_text) << 32 | indices, return_counts=True)
-    return Shingles(distinct, pairs & 0xFFFFFFFF, counts, np.bincount(pairs >> 32, None, len(texts)))
+    distinct_per_text = np.bincount(pairs >> 32, minlength=len(texts))
+    return Shingles(distinct, pairs & 0xFFFFFFFF, counts, distinct_per_text)
 
 
 def _small_chunks(texts: pa.Array) -> Batches:
@@ -70,7 +72,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def into_blocks(texts: DataFrame) -> DataFrame:
-    """Lower-case each ``text`` and number runs of rows as a ``block``. Store the result to fix it."""
+    """Lower-case each ``text`` and number runs of rows as a ``block``, which storing fixes."""
     return texts.mapInArrow(_number_blocks, f"{texts.schema.toDDL()}, block long")
 
 
@@ -129,7 +131,8 @@ def _deal_shingles(size: int, buckets: int, batches: Batches) -> Batches:
 def _count_bucket(bucket: pa.Table, documents: int) -> pa.Table:
     hashes, lengths = unpack(bucket["hashes"], np.uint64)
     _, indices = np.unique(hashes, return_inverse=True)
-    idf = inverse_frequency(np.bincount(indices, unpack(bucket["holders"], np.uint16)[0]), documents)
+    holders, _ = unpack(bucket["holders"], np.uint16)
+    idf = inverse_frequency(np.bincount(indices, holders), documents)
     # A block that two tasks read arrives in two rows, but gets one answer.
     blocks, senders = np.unique(bucket["block"].to_numpy(), return_inverse=True)
     asked = np.sort(np.repeat(senders, lengths) << 32 | indices)

@@ -1,4 +1,4 @@
-"""What the tasks of :mod:`clickprep.llm.repeats` do: cut texts, and find repeats among the parts."""
+"""What the tasks of :mod:`clickprep.llm.repeats` do: cut texts, and find repeats in the parts."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _SUFFIXES_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class WindowHasher:
-    """A rolling hash of every window of ``width`` bytes. It only ever selects; it decides nothing."""
+    """A rolling hash of every window of ``width`` bytes. No result rests on it."""
 
     width: int
 
@@ -100,7 +100,7 @@ class RepeatIntervals:
 def maximal_repeats(
     strings: list[bytes], copies: np.ndarray, windows: WindowHasher
 ) -> Iterator[RepeatIntervals]:
-    """All maximal repeats of at least ``windows.width`` bytes, where a string counts ``copies`` times.
+    """All maximal repeats of ``windows.width`` bytes or more. A string counts ``copies`` times.
 
     They are the intervals of the common-prefix interval tree whose suffixes are not all preceded by
     the same byte (Abouelhoda, Kurtz and Ohlebusch, 2004).
@@ -113,7 +113,8 @@ def maximal_repeats(
         common[common < windows.width] = 0
 
         # A string with several copies is an interval by itself.
-        alone = (lengths > np.maximum(common, np.roll(common, 1))) & (starts == 0) & (copies[rows] > 1)
+        is_copied = (starts == 0) & (copies[rows] > 1)
+        alone = is_copied & (lengths > np.maximum(common, np.roll(common, 1)))
         leaves = [(lengths[index], index, 1) for index in np.flatnonzero(alone)]
         intervals = [*leaves, *_diverse_intervals(common.tolist(), before.tolist())]
         yield RepeatIntervals(rows, starts, *np.array(intervals, np.int64).reshape(-1, 3).T)

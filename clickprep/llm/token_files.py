@@ -85,7 +85,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = read_manifest(spark, folder).repartition(task_count(spark))
     return files.mapInArrow(
-        partial(_read_files, _uri(spark, folder)), "doc_id long, start long, n_tokens long, ids binary"
+        partial(_read_files, _uri(spark, folder)),
+        "doc_id long, start long, n_tokens long, ids binary",
     )
 
 
@@ -162,7 +163,9 @@ def _encode(rows: Batches, encoder: Encoder, layout: TokenLayout) -> Iterator[_S
     for chunk in chunks(rows, 4 << 20):
         if layout.by_word:
             words = split_words(chunk["text"], BETWEEN_SPACES)
-            ids, counts = encoder.encode_words(pc.dictionary_encode(words.strings()), words.per_text)
+            ids, counts = encoder.encode_words(
+                pc.dictionary_encode(words.strings()), words.per_text
+            )
         else:
             ids, counts = encoder.encode_texts(chunk["text"].to_pylist())
         ended = np.insert(ids, offsets(counts)[1:], layout.end_id)
