@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
@@ -135,11 +135,15 @@ def _search(
 
 
 def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct segment with its ``copies`` and its ``text``, read from any one place."""
-    one_place = [F.first(name).alias(name) for name in (*KEY, "start", "length")]
+    """Each distinct segment with its ``copies`` and its ``text``, read from its first place.
+
+    Any place would do, but a retried task has to choose the same one.
+    """
+    first_place = F.min(F.struct(*KEY, "start", "length")).alias("place")
     wanted = (
         segments.groupBy(_SEGMENT)
-        .agg(F.sum("copies").alias("copies"), *one_place)
+        .agg(F.sum("copies").alias("copies"), first_place)
+        .select(*_SEGMENT, "copies", "place.*")
         .groupBy(KEY)
         .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "start", "length")).alias("wanted"))
     )
@@ -194,7 +198,7 @@ def _fetch_batches(batches: Batches) -> Batches:
 
 
 def _covered_stretches(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
-    """What repeats cover of each segment. It is shorter than two windows, so that is one stretch."""
+    """What repeats cover of each segment. Under two windows long, it has just one stretch."""
     starts, ends = np.full(len(bucket), 2 * windows.width), np.zeros(len(bucket), np.int64)
     for repeats in maximal_repeats(
         bucket["text"].to_pylist(), bucket["copies"].to_numpy(), windows
