@@ -231,7 +231,9 @@ def train(run: Run) -> None:
 @command(RECIPE, {"--last-training-day": dict(type=int, required=True)})
 def select_model(run: Run) -> None:
     """Fit several candidates and store the winner as "best"."""
-    modeling.select_best(run.examples(), run.models(), run.args.version, run.args.last_training_day)
+    args = run.args
+    if not modeling.select_best(run.examples(), run.models(), args.version, args.last_training_day):
+        raise SystemExit("both the training days and the later ones need clicked and other views")
 
 
 @command(RECIPE)
@@ -291,6 +293,8 @@ def stream(run: Run) -> None:
     """Keep a table current from arriving files."""
     args = run.args
     schema = schemas.LABELED_LOG if args.job == "training" else schemas.RAW_LOG
+    if run.spark.read.schema(schema).parquet(args.files).inputFiles():
+        read_declared(run.spark, args.files, schema)
     arriving = run.spark.readStream.schema(schema).parquet(args.files)
     feed = Feed(arriving, args.checkpoint, args.interval)
     STREAMS[args.job](run, feed, run.table(args.table)).awaitTermination()

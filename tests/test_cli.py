@@ -106,7 +106,7 @@ def test_from_separate_sources_to_a_promoted_model(run, table, tmp_path):
     run(f"fill-warehouse --sources {tmp_path}/sources.json {DAYS} --one-row-per-view")
     assert not table("product").isEmpty() and not table("stats").isEmpty()
 
-    recipe = "--version fitted --encoders march"
+    recipe = "--version fitted --encoders march --min-environment-rows 1"
     run(f"fit-encoders --name march {DAYS}")
     run(f"build-training {recipe} {DAYS}")
     run(f"select-model {recipe} --last-training-day 20240304")
