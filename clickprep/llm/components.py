@@ -9,15 +9,13 @@ from clickprep.session import ScratchTables
 def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Each linked ``node`` with its component's least node as ``label``, but for that one itself.
 
-    ``links`` has two columns of nodes. Large-star and small-star steps alternate until every
-    component is a star (Kiveris et al., 2014), which takes a logarithmic number of passes even for
-    a chain. Each step is a partial aggregate and a join, so no task gathers the links of a hub.
+    ``links`` has two columns of nodes. In each pass a node takes its least neighbor as its parent,
+    links to its grandparent, and hands its other links up to the parents (Liu and Tarjan, 2019).
+    Even a chain becomes a star in a logarithmic number of passes. A pass is a partial aggregate and
+    two joins, so no task gathers the links of a hub.
     """
     node, label, least = F.col("node"), F.col("label"), F.col("least")
-    ordered = links.select(
-        F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("label")
-    )
-    edges = scratch.write(ordered.where(node != label).distinct())
+    edges = scratch.write(_downward(links))
     while True:
         neighbors = edges.union(edges.select(label, node)).groupBy(node)
         lowest, measured = scratch.write_measured(
@@ -27,14 +25,18 @@ def connected_components(links: DataFrame, scratch: ScratchTables) -> DataFrame:
         if not measured["unsettled"]:
             return edges
 
-        # Each node hands its larger neighbors over to its least one, and then its smaller ones.
-        large = scratch.write(
-            edges.join(lowest.withColumnRenamed("node", "label"), "label")
-            .select(node, least.alias("label"))
-            .distinct()
+        parents = lowest.select(node, least)
+        start, end = F.when(label == least, node).otherwise(least), F.col("end")
+        moved = (
+            edges.join(parents, "node")
+            .join(parents.toDF("label", "end"), "label")
+            .select(start.alias("start"), end)
         )
-        smallest = scratch.write(large.groupBy(node).agg(F.min(label).alias("least")))
-        moved = F.when(label == least, node).otherwise(label).alias("node")
-        small = large.join(smallest, "node").select(moved, least.alias("label")).distinct()
-        finished, edges = edges, scratch.write(small)
-        scratch.discard(finished, lowest, large, smallest)
+        finished, edges = edges, scratch.write(_downward(moved))
+        scratch.discard(finished, lowest)
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its greater ``node`` to its lesser ``label``."""
+    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("label")
+    return links.select(*ends).where(F.col("node") != F.col("label")).distinct()

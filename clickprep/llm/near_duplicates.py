@@ -6,12 +6,13 @@ document frequencies keep shared boilerplate from linking unrelated texts.
 
 Equal texts are one node. The members of a band are not paired up: each is first verified against
 one pivot, which settles even a huge group of near copies in linear time. Only members that still
-lie in different classes then meet, in tiles of bounded size, so that no link is lost.
+lie in different classes then meet, so that no link is lost. Even they are never shuffled as pairs:
+texts are verified in tiles of bounded size, each of which returns at most one link per text.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus, shingles
-from clickprep.llm.arrays import Batches, chunks, offsets, owners, pack, unpack
+from clickprep.llm.arrays import offsets, owners, pack, unpack
 from clickprep.llm.components import connected_components
 from clickprep.llm.shingles import inverse_frequency, joined_frequencies, shingle
 from clickprep.llm.weighted_minhash import (
@@ -39,7 +40,9 @@ _PROFILE = (
 _ROUNDING = 1e-9
 # A pair is not verified if its sketches agree this many standard deviations too rarely.
 _SKETCH_DEVIATIONS = 4.5
+# What one side of a tile is meant to hold at most.
 _TILE = 512
+_TILE_BYTES = 3 << 19
 # Pivots are tried again while more sketch comparisons than this per band member are left.
 _COMPARISONS_PER_MEMBER = 256
 
@@ -165,7 +168,7 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
     alone = profiles.withColumn("label", F.col("node"))
     classes = alone.select("node", "label").limit(0)
     members = alone.select("node", "rarity", F.explode("bands").alias("band"), "label")
-    comparisons_before = math.inf
+    cohorts, comparisons_before = None, math.inf
     while True:
         bands, left = scratch.write_measured(
             _unsettled_bands(members),
@@ -177,9 +180,13 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
         members = members.join(bands, "band")
         few = left["comparisons"] <= _COMPARISONS_PER_MEMBER * left["members"]
         stalled = 2 * left["comparisons"] > comparisons_before
-        last = stalled or (few and comparisons_before < math.inf)
-        pairs = _remaining_pairs(members, profiles, rules) if last else _pivot_pairs(members)
-        links = _verified(scratch.write(pairs), profiles, rules)
+        last = cohorts is not None and (few or stalled)
+        if cohorts is None:
+            cohorts = _cohorts(members, profiles, scratch)
+        pairs = _remaining_pairs(
+            members, cohorts, rules
+        ) if last else _pivot_pairs(members, cohorts)
+        links = _verified(pairs, profiles, rules, scratch)
         classes = connected_components(classes.union(links), scratch)
         if last:
             return classes
@@ -206,7 +213,22 @@ def _unsettled_bands(members: DataFrame) -> DataFrame:
     )
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
+def _cohorts(members: DataFrame, profiles: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Each node's sketch and ``cohort``: a bounded group of nodes with the same largest band."""
+    largest_band = F.max_by("band", F.struct("size", "band")).alias("band")
+    size = F.octet_length("text").alias("size")
+    nodes = scratch.write(
+        members.groupBy("node")
+        .agg(largest_band)
+        .join(profiles.select("node", "weight", "shareable", "sketch", size), "node")
+    )
+    needed = F.ceil(F.greatest(F.count("*") / _TILE, F.sum("size") / _TILE_BYTES))
+    counts = scratch.write(nodes.groupBy("band").agg(needed.alias("cohorts")))
+    cohort = F.xxhash64("band", F.pmod(F.xxhash64("node"), "cohorts")).alias("cohort")
+    return nodes.join(counts, "band").select("node", "weight", "shareable", "sketch", cohort)
+
+
+def _pivot_pairs(members: DataFrame, cohorts: DataFrame) -> DataFrame:
     """For each node, the one pivot of another class that it meets in the most bands."""
     return (
         members.where(F.col("label") != F.col("largest"))
@@ -214,12 +236,14 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
         .count()
         .groupBy("node")
         .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("other_node"))
+        .join(cohorts, "node")
+        .join(cohorts.select(_as_other("node", "cohort")), "other_node")
     )
 
 
-def _remaining_pairs(members: DataFrame, profiles: DataFrame, rules: NearRules) -> DataFrame:
+def _remaining_pairs(members: DataFrame, cohorts: DataFrame, rules: NearRules) -> DataFrame:
     """The members of different classes that share a band, unless their sketches rule them out."""
-    sketched = members.join(profiles.select("node", "weight", "shareable", "sketch"), "node")
+    sketched = members.join(cohorts, "node")
 
     def own_tile(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE))
@@ -234,18 +258,10 @@ def _remaining_pairs(members: DataFrame, profiles: DataFrame, rules: NearRules)
         "band",
         every_tile("outsiders").alias("across"),
         own_tile("size").alias("down"),
-        *_as_other("node", "label", "weight", "shareable", "sketch"),
+        *_as_other("node", "cohort", "label", "weight", "shareable", "sketch"),
     )
     once = (F.col("other_label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-    return (
-        outsiders.join(others, ["band", "across", "down"])
-        .where(once & _may_be_similar(rules))
-        .select(
-            F.least("node", "other_node").alias("node"),
-            F.greatest("node", "other_node").alias("other_node"),
-        )
-        .distinct()
-    )
+    return outsiders.join(others, ["band", "across", "down"]).where(once & _may_be_similar(rules))
 
 
 def _as_other(*names: str) -> list[Column]:
@@ -266,17 +282,31 @@ def _may_be_similar(rules: NearRules) -> Column:
     return (most_overlap >= (rules.threshold - _ROUNDING) * least_union) & (differing <= allowed)
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, rules: NearRules) -> DataFrame:
+def _verified(
+    pairs: DataFrame, profiles: DataFrame, rules: NearRules, scratch: ScratchTables
+) -> DataFrame:
+    """Links that connect all similar pairs. Two cohorts make a tile, which gets each text once."""
+    ends = F.posexplode(F.array("node", "other_node")).alias("side", "node")
     return (
-        pairs.join(profiles.select("node", "text", "idf"), "node")
-        .join(profiles.select(_as_other("node", "text", "idf")), "other_node")
-        .mapInArrow(partial(_verify_batches, rules), "node binary, other_node binary")
+        scratch.write(pairs.select("cohort", "other_cohort", ends).distinct())
+        .join(profiles.select("node", "text", "idf"), "node")
+        .groupBy("cohort", "other_cohort")
+        .applyInArrow(lambda tile: _verify_tile(tile, rules), "node binary, other_node binary")
     )
 
 
-def _verify_batches(rules: NearRules, batches: Batches) -> Batches:
-    for pairs in chunks(batches, 1 << 18):
-        found = shingle(pa.concat_arrays([pairs["text"], pairs["other_text"]]), rules.shingle_words)
-        idf, _ = unpack(pa.concat_arrays([pairs["idf"], pairs["other_idf"]]), np.float32)
-        similar = weighted_jaccard(found, found.counts * idf) >= rules.threshold - _ROUNDING
-        yield pairs.select(["node", "other_node"]).filter(similar)
+def _verify_tile(tile: pa.Table, rules: NearRules) -> pa.Table:
+    (rows,) = tile.sort_by("side").combine_chunks().to_batches()
+    first = np.searchsorted(rows["side"].to_numpy(), 1)
+    found, (idf, _) = shingle(rows["text"], rules.shingle_words), unpack(rows["idf"], np.float32)
+    similar = weighted_jaccard(found, idf, first) >= rules.threshold - _ROUNDING
+
+    # Link each text to the least text of the first side that it is connected with.
+    roots, before = np.arange(first), None
+    while not np.array_equal(roots, before):
+        other_roots = np.where(similar, roots[:, None], first).min(axis=0)
+        roots, before = np.minimum(roots, np.where(similar, other_roots, first).min(axis=1)), roots
+    roots = np.concatenate([roots, other_roots])
+    linked = np.flatnonzero(roots < np.minimum(np.arange(len(rows)), first))
+    nodes = rows["node"]
+    return pa.table({"node": nodes.take(linked), "other_node": nodes.take(roots[linked])})

@@ -5,12 +5,13 @@ from functools import cached_property
 
 import numpy as np
 
-from clickprep.llm.arrays import find, owners, scramble
+from clickprep.llm.arrays import owners, ranges, scramble
 from clickprep.llm.shingles import Shingles
 
 # A feature's three random draws per sample are rows of three tables, picked by its hash.
 _TABLE_BITS = 13
 _FEATURES_AT_ONCE = 512
+_COLUMNS_AT_ONCE = 4096
 # The bits that a sketch keeps of each sample.
 SKETCH_BITS = 4
 
@@ -58,13 +59,26 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
     return np.concatenate(planes, axis=1).view(np.int64)
 
 
-def weighted_jaccard(shingles: Shingles, weights: np.ndarray) -> np.ndarray:
-    """The sum of lesser over the sum of greater weights, for text ``i`` and text ``i + n / 2``."""
-    pairs = len(shingles.per_text) // 2
-    half = shingles.per_text[:pairs].sum()
-    pair = owners(shingles.per_text) % pairs
-    entries = pair << 32 | shingles.indices
-    places, shared = find(entries[half:], entries[:half])
-    lesser = np.minimum(weights[:half][shared], weights[half:][places[shared]])
-    overlap = np.bincount(pair[:half][shared], lesser, pairs)
-    return overlap / (np.bincount(pair, weights, pairs) - overlap)
+def weighted_jaccard(shingles: Shingles, idf: np.ndarray, first: int) -> np.ndarray:
+    """The sum of lesser over the sum of greater weights, for the ``first`` texts against the rest.
+
+    The n-th occurrence of a shingle is a column of its own. The lesser weights then add up to a
+    matrix product, over only those columns that both sides have.
+    """
+    rest = len(shingles.per_text) - first
+    entry = owners(shingles.counts)
+    text, weight = owners(shingles.per_text)[entry], idf[entry].astype(float)
+    totals = np.bincount(text, weight, first + rest)
+    occurrences = shingles.indices[entry] << 32 | ranges(0, shingles.counts)
+    column = np.unique(occurrences, return_inverse=True)[1]
+    on_both_sides = np.bincount(column, text < first) * np.bincount(column, text >= first) > 0
+
+    shared = np.flatnonzero(on_both_sides[column])
+    batch, column = np.divmod(np.cumsum(on_both_sides)[column[shared]] - 1, _COLUMNS_AT_ONCE)
+    overlap = np.zeros((first, rest))
+    for number in range(batch.max(initial=-1) + 1):
+        own, columns = shared[batch == number], column[batch == number]
+        matrix = np.zeros((first + rest, columns.max() + 1))
+        matrix[text[own], columns] = weight[own]
+        overlap += matrix[:first] @ np.sign(matrix[first:]).T
+    return overlap / (totals[:first, None] + totals[first:] - overlap)
