@@ -6,7 +6,8 @@ A pass files each vector under every choice of ``n`` blocks, so it meets all vec
 it in that many. Anything it did not meet is farther than a known *reach*. A vector with enough
 neighbors within reach is finished, and only the others go on to a pass with one block fewer. The
 larger a set, the more blocks it starts with, so that its first cells hold about equally many points
-at any size. An opening pass finishes the dense crowds that oversampling makes.
+at any size. An opening pass finishes the dense crowds that oversampling makes. A closing one uses
+no blocks; it takes the few hundred points of a set that are left, or that are all it has.
 
 Vectors are compared only within a cell, and there only if their numeric parts are near enough to
 beat the best distance known. Spark does the filing, shuffling and merging. Comparisons run in tiles
@@ -84,37 +85,41 @@ def nearest_neighbors(
     compared = spark.sparkContext.accumulator(0)
     waiting = points if only_for is None else points.where(only_for)
     waiting = waiting.select(*POINT, F.lit(True).alias("searching"))
-    finished = []
-    with ScratchTables(spark, "neighbors") as scratch:
-        for state, file in _passes(points, blocks):
-            marked = state.join(waiting, POINT, "left").fillna({"searching": False})
-            finished.append(scratch.write(_search_cells(file(marked), search, compared)))
-            if file is filing.by_sets:
-                break
-            waiting, left = measured_lookup(
-                waiting.join(finished[-1], POINT, "left_anti"), points=F.count("*")
-            )
-            if left["points"] == 0:
-                break
-        logger.info("compared %d pairs in %d passes", compared.value, len(finished))
-        return materialize(reduce(DataFrame.unionByName, finished))
-
-
-def _passes(points: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
-    """For each pass, the points that take part and how they are filed."""
     state = points.select(
         *POINT,
         "label",
         vectors.stored_positions(F.col("features")).alias("positions"),
         vectors.stored_values(F.col("features")).alias("values"),
     )
-    first_blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
-    sets, measured = measured_lookup(
-        state.groupBy(SET).agg(first_blocks.alias("blocks")).where(
-            F.col("blocks") >= FEWEST_BLOCKS
-        ),
-        most=F.max("blocks"),
-    )
+
+    def marked(members: DataFrame) -> DataFrame:
+        return members.join(waiting, POINT, "left").fillna({"searching": False})
+
+    finished = []
+    with ScratchTables(spark, "neighbors") as scratch:
+        for members, file in _passes(state, blocks):
+            if finished:
+                busy, measured = measured_lookup(_worth_filing(waiting), sets=F.count("*"))
+                if measured["sets"] == 0:
+                    break
+                members = members.join(busy, SET, "left_semi")
+            finished.append(scratch.write(_search_cells(file(marked(members)), search, compared)))
+            waiting = materialize(waiting.join(finished[-1], POINT, "left_anti"))
+        finished.append(_search_cells(filing.by_sets(marked(state)), search, compared))
+        found = materialize(reduce(DataFrame.unionByName, finished))
+    logger.info("compared %d pairs in %d passes", compared.value, len(finished))
+    return found
+
+
+def _worth_filing(points: DataFrame) -> DataFrame:
+    """The sets with enough points to fill cells, and by how many ``blocks``."""
+    blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
+    return points.groupBy(SET).agg(blocks.alias("blocks")).where(F.col("blocks") >= FEWEST_BLOCKS)
+
+
+def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
+    """For each pass but the closing one, the points that take part and how they are filed."""
+    sets, measured = measured_lookup(_worth_filing(state), most=F.max("blocks"))
     if measured["most"]:
         described = filing.describe_blocks(state.join(sets, SET), blocks)
         crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
@@ -123,7 +128,6 @@ def _passes(points: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFr
         for agreeing in range(min(measured["most"], len(blocks)), FEWEST_BLOCKS - 1, -1):
             file = partial(filing.by_blocks, block_count=len(blocks), agreeing=agreeing)
             yield described.where(F.col("blocks") >= agreeing), file
-    yield state, filing.by_sets
 
 
 def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -> DataFrame:
