@@ -52,6 +52,9 @@ class NearRules:
     """Shingles of ``shingle_words``, and ``bands`` of ``rows`` samples each.
 
     With the defaults a pair right at the threshold shares no band once in 20,000 times.
+
+    Shingles in at most ``rare_share`` of the documents all get the full weight. At 0, the weight of
+    an edit would grow with the corpus, and the copies of a popular page would drift apart.
     """
 
     shingle_words: int = 5
@@ -59,6 +62,7 @@ class NearRules:
     bands: int = 25
     rows: int = 5
     seed: int = 0
+    rare_share: float = 0.001
 
     @property
     def samples(self) -> int:
@@ -111,9 +115,7 @@ def _profiles(
 ) -> DataFrame:
     """Each distinct text that could have a near copy, with its weights, bands and sketch."""
     buckets = math.ceil(size / shingles.BLOCK_BYTES)
-    answers = scratch.write(
-        shingles.block_frequencies(blocks, rules.shingle_words, documents, buckets)
-    )
+    answers = scratch.write(shingles.block_frequencies(blocks, rules.shingle_words, buckets))
     sampler = WeightedSampler(rules.samples, rules.seed)
     profiles = scratch.write(
         blocks.select("block", "node", "text")
@@ -132,11 +134,12 @@ def _profile_block(
     block: pa.Table, answers: pa.Table, documents: int, sampler: WeightedSampler, rules: NearRules
 ) -> pa.Table:
     found = shingle(block["text"].combine_chunks(), rules.shingle_words)
-    idf = joined_frequencies(answers)[found.indices]
+    holders = joined_frequencies(answers)[found.indices]
+    idf = inverse_frequency(holders, documents, rules.rare_share)
     weights, text_of, bounds = found.counts * idf, owners(found.per_text), offsets(found.per_text)
-    weight, shareable, length = (
+    weight, shareable, rarity = (
         np.bincount(text_of, values, len(block)).astype(float)
-        for values in (weights, weights * (idf < inverse_frequency(1.5, documents)), found.counts)
+        for values in (weights, weights * (holders > 1), 1 / holders)
     )
     # Shingles that no other document has can never overlap, which rules out most texts for certain.
     possible = np.flatnonzero((weight > 0) & (shareable >= (rules.threshold - _ROUNDING) * weight))
@@ -152,7 +155,7 @@ def _profile_block(
             "idf": pack(idf, bounds).take(possible),
             "weight": weight[possible],
             "shareable": shareable[possible],
-            "rarity": weight[possible] / length[possible],
+            "rarity": rarity[possible] / found.per_text[possible],
             "bands": pa.array(list(band_keys(signatures, rules.bands, rules.rows)), longs),
             "sketch": pa.array(list(sketches(signatures)), longs),
         }

@@ -1,4 +1,4 @@
-"""Word shingles, and their exact inverse document frequencies over a whole corpus.
+"""Word shingles, and their exact document frequencies over a whole corpus.
 
 A row per shingle would multiply the corpus tenfold in a shuffle. Instead documents are grouped into
 blocks, and each block sends each range of hashes its sorted shingles as one packed row. The answer
@@ -88,13 +88,17 @@ def _number_blocks(batches: Batches) -> Batches:
         yield pa.record_batch(dict(zip(chunk.schema.names, chunk.columns)) | changed)
 
 
-def inverse_frequency(holders, documents: int) -> np.ndarray:
-    """Smoothed, so that even a shingle of every document has some weight."""
-    return np.float32(1 + np.log((1 + documents) / (1 + holders)))
+def inverse_frequency(holders: np.ndarray, documents: int, rare_share: float) -> np.ndarray:
+    """Smoothed, so that even a shingle of every document has some weight.
 
+    Shingles in at most ``rare_share`` of the documents are equally rare.
+    """
+    share = (1 + holders.astype(float)) / (1 + documents)
+    return np.float32(1 - np.log(np.maximum(share, rare_share)))
 
-def block_frequencies(blocks: DataFrame, size: int, documents: int, buckets: int) -> DataFrame:
-    """Rows of ``block``, ``bucket`` and ``idf`` that :func:`joined_frequencies` puts together."""
+
+def block_frequencies(blocks: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Rows of ``block``, ``bucket`` and ``holders`` for :func:`joined_frequencies`."""
     return (
         blocks.select("block", "text")
         .mapInArrow(
@@ -102,15 +106,13 @@ def block_frequencies(blocks: DataFrame, size: int, documents: int, buckets: int
             "bucket long, block long, hashes binary, holders binary",
         )
         .groupBy("bucket")
-        .applyInArrow(
-            lambda bucket: _count_bucket(bucket, documents), "block long, bucket long, idf binary"
-        )
+        .applyInArrow(_count_bucket, "block long, bucket long, holders binary")
     )
 
 
 def joined_frequencies(answers: pa.Table) -> np.ndarray:
-    """The inverse document frequency of each of a block's sorted hashes."""
-    return unpack(answers.sort_by("bucket")["idf"], np.float32)[0]
+    """How many documents of the corpus hold each of a block's sorted hashes."""
+    return unpack(answers.sort_by("bucket")["holders"], np.float32)[0]
 
 
 def _deal_shingles(size: int, buckets: int, batches: Batches) -> Batches:
@@ -128,11 +130,11 @@ def _deal_shingles(size: int, buckets: int, batches: Batches) -> Batches:
         )
 
 
-def _count_bucket(bucket: pa.Table, documents: int) -> pa.Table:
+def _count_bucket(bucket: pa.Table) -> pa.Table:
     hashes, lengths = unpack(bucket["hashes"], np.uint64)
     _, indices = np.unique(hashes, return_inverse=True)
     holders, _ = unpack(bucket["holders"], np.uint16)
-    idf = inverse_frequency(np.bincount(indices, holders), documents)
+    totals = np.bincount(indices, holders).astype(np.float32)
     # A block that two tasks read arrives in two rows, but gets one answer.
     blocks, senders = np.unique(bucket["block"].to_numpy(), return_inverse=True)
     asked = np.sort(np.repeat(senders, lengths) << 32 | indices)
@@ -141,6 +143,6 @@ def _count_bucket(bucket: pa.Table, documents: int) -> pa.Table:
         {
             "block": blocks,
             "bucket": pa.repeat(bucket["bucket"][0], len(blocks)),
-            "idf": pack(idf[asked & 0xFFFFFFFF], run_bounds(asked >> 32)),
+            "holders": pack(totals[asked & 0xFFFFFFFF], run_bounds(asked >> 32)),
         }
     )

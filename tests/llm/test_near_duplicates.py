@@ -43,7 +43,8 @@ def classes_by_brute_force(rows) -> Counter:
         counts.append(Counter(tuple(words[at : at + 5]) for at in starts))
         for shared in [text, *counts[-1]]:
             holders[shared].append(number)
-    idf = {key: 1 + math.log((1 + len(rows)) / (1 + len(held))) for key, held in holders.items()}
+    one_in = {key: (1 + len(rows)) / (1 + len(held)) for key, held in holders.items()}
+    idf = {key: 1 + math.log(min(ratio, 1000)) for key, ratio in one_in.items()}
     weights = [Counter({key: n * idf[key] for key, n in own.items()}) for own in counts]
 
     def similar(one: int, other: int) -> bool:
@@ -103,6 +104,13 @@ def test_boilerplate_weighs_too_little_to_link_and_formatting_is_ignored(spark):
     assert sizes == {**dict.fromkeys([*range(30), 32, 33], 1), 30: 2}
 
 
+def test_copies_of_a_popular_page_stay_together_in_a_large_corpus(spark):
+    page = prose(6, 110)
+    copies = [edited(page, seed, 2) for seed in range(60)]
+    sizes = assert_classes(spark, [page, *copies, *(f"note {number}" for number in range(20_000))])
+    assert sizes[0] == 61 and len(sizes) == 20_001
+
+
 def test_the_filter_keeps_one_row_of_each_class_with_all_columns(spark):
     text = prose(5, 200)
     docs = with_clashing_columns(
