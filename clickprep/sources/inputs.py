@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickprep import schemas
+from clickprep.session import hadoop_path
 
 
 class Source(Protocol):
@@ -52,8 +54,18 @@ class SourcePerTable:
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet files under ``schema``. Spark would read a missing column as null; this raises."""
+    table = spark.read.schema(schema).parquet(path)
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.globStatus(location)
+    version = tuple((entry.getModificationTime(), entry.getLen()) for entry in entries)
+    _require_once(spark, path, schema, version)
+    return table
+
+
+@lru_cache(maxsize=256)
+def _require_once(spark: SparkSession, path: str, schema: StructType, version: tuple) -> None:
+    """Finding the stored schema takes a Spark job, so it is done once per ``version`` of a path."""
     schemas.require(spark.read.parquet(path), schema, path)
-    return spark.read.schema(schema).parquet(path)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,9 +1,13 @@
 import json
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickprep.plans.raw_log import ingest_files
+from clickprep.schemas import LONG, columns
+from clickprep.sources.inputs import read_declared
 from clickprep.sources.jdbc import JdbcDatabase
 from tests.support import bag, frame, view
 
@@ -47,6 +51,28 @@ def test_every_line_is_either_accepted_or_quarantined(spark, database, tmp_path)
         assert bag(quarantine.read(), "line", "reason") == dict.fromkeys(damaged.items(), 1)
 
 
+@pytest.mark.parametrize("name", ["prices.parquet", "*.parquet"])
+def test_a_file_is_checked_again_once_it_is_replaced(spark, tmp_path, name):
+    path, schema = str(tmp_path / name), columns(price=LONG)
+    pq.write_table(pa.table({"price": [3]}), tmp_path / "prices.parquet")
+    assert bag(read_declared(spark, path, schema)) == {(3,): 1}
+
+    pq.write_table(pa.table({"cost": [3]}), tmp_path / "prices.parquet")
+    for _ in range(2):
+        with pytest.raises(ValueError, match="price is missing"):
+            read_declared(spark, path, schema)
+
+
+def test_a_folder_is_checked_again_once_it_is_replaced(spark, tmp_path):
+    path, schema = str(tmp_path / "prices"), columns(price=LONG)
+    spark.range(1).toDF("price").write.parquet(path)
+    assert bag(read_declared(spark, path, schema)) == {(0,): 1}
+
+    spark.range(1).toDF("cost").write.parquet(path, mode="overwrite")
+    with pytest.raises(ValueError, match="price is missing"):
+        read_declared(spark, path, schema)
+
+
 @pytest.mark.parametrize("products", [PRODUCTS, PRODUCTS[:4], []], ids=["extreme", "plain", "none"])
 def test_a_database_table_is_read_whole_however_it_is_sliced(spark, products):
     # An in-process database that needs no server. The login is made up for this test.
