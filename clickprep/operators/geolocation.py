@@ -7,13 +7,12 @@ enough to broadcast. The others are listed under their /24 network, at most 274
 addresses are shuffled at most once, however long the list of ranges is.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.functions.addresses import ipv4_number
 from clickprep.functions.hashing import fingerprint
-from clickprep.operators.joins import lookup
-from clickprep.session import materialize
+from clickprep.operators.joins import split_lookup
 
 RANGE_LIST = "IP_RANGE"
 
@@ -40,28 +39,34 @@ def with_region(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Where ranges overlap the narrowest wins, and then the least region name.
     """
-    blocks, address = materialize(_blocks(ranges)), F.col("ip_number")
-    is_wide = F.col("size") >= _WIDE_NETWORK
-    wide = _by_network(blocks.where(is_wide), _WIDE_NETWORK).agg(F.min("winner").alias("winner"))
-    listed = F.collect_list(F.struct("start", "size", "winner")).alias("blocks")
-    narrow = _by_network(blocks.where(~is_wide), _NARROW_NETWORK).agg(listed)
+    wide, narrow = split_lookup(_networks(_blocks(ranges)), F.col("is_wide"))
+    by_size = {
+        _WIDE_NETWORK: wide.select("network", "winner"),
+        _NARROW_NETWORK: narrow.select("network", "blocks"),
+    }
 
     # Rows without an address get scattered keys that match nothing, not one hot null key.
     nowhere = -1 - F.shiftrightunsigned(fingerprint(rows.columns), 2)
-    located = rows
-    for networks, size in ((wide, _WIDE_NETWORK), (narrow, _NARROW_NETWORK)):
+    located, address = rows, F.col("ip_number")
+    for size, networks in by_size.items():
         keyed = located.withColumn("network", F.coalesce(address - address % size, nowhere))
-        located = keyed.join(lookup(networks), "network", "left")
+        located = keyed.join(networks, "network", "left")
     holding = F.filter("blocks", lambda block: address - address % block["size"] == block["start"])
     best = F.least("winner", F.array_min(holding["winner"]))
     return located.select(*rows.columns, best["region"].alias("region"))
 
 
-def _by_network(blocks: DataFrame, size: int) -> GroupedData:
-    """The blocks under the first address of each network of ``size`` that they touch."""
-    start = F.col("start")
-    networks = F.sequence(start - start % size, start + F.col("size") - 1, F.lit(size))
-    return blocks.withColumn("network", F.explode(networks)).groupBy("network")
+def _networks(blocks: DataFrame) -> DataFrame:
+    """By first address: the ``winner`` of each wide network, and the ``blocks`` of a narrow one."""
+    start, is_wide = F.col("start"), F.col("size") >= _WIDE_NETWORK
+    step = F.when(is_wide, _WIDE_NETWORK).otherwise(_NARROW_NETWORK)
+    touched = F.sequence(start - start % step, start + F.col("size") - 1, step)
+    listed = F.collect_list(F.when(~is_wide, F.struct("start", "size", "winner")))
+    return (
+        blocks.withColumn("network", F.explode(touched))
+        .groupBy(is_wide.alias("is_wide"), "network")
+        .agg(listed.alias("blocks"), F.min("winner").alias("winner"))
+    )
 
 
 def _blocks(ranges: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def measured_lookup(frame: DataFrame, **measures: Column) -> tuple[DataFrame, di
     return _hinted(stored, measured.pop("_bytes")), measured
 
 
+def split_lookup(frame: DataFrame, condition: Column) -> list[DataFrame]:
+    """Two lookups from one pass: the rows where ``condition`` is true, and where it is false."""
+    parts = {"meeting": condition, "others": ~condition}
+    row_bytes = _row_bytes(frame)
+    sizes = {name: F.sum(F.when(part, row_bytes)) for name, part in parts.items()}
+    stored, measured = materialize_measured(frame, **sizes)
+    return [_hinted(stored.where(part), measured[name]) for name, part in parts.items()]
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Like :func:`lookup`, for a frame that is materialized already."""
     return _hinted(stored, stored.agg(F.sum(_row_bytes(stored))).first()[0])
