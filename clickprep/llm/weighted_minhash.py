@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from clickprep.llm.arrays import owners, ranges, scramble
+from clickprep.llm.arrays import owners, ranges, run_bounds, scramble
 from clickprep.llm.shingles import Shingles
 
 # A feature's three random draws per sample are rows of three tables, picked by its hash.
@@ -74,10 +75,11 @@ def weighted_jaccard(shingles: Shingles, idf: np.ndarray, first: int) -> np.ndar
     on_both_sides = np.bincount(column, text < first) * np.bincount(column, text >= first) > 0
 
     shared = np.flatnonzero(on_both_sides[column])
+    shared = shared[np.argsort(column[shared])]
     batch, column = np.divmod(np.cumsum(on_both_sides)[column[shared]] - 1, _COLUMNS_AT_ONCE)
     overlap = np.zeros((first, rest))
-    for number in range(batch.max(initial=-1) + 1):
-        own, columns = shared[batch == number], column[batch == number]
+    for start, end in pairwise(run_bounds(batch)):
+        own, columns = shared[start:end], column[start:end]
         matrix = np.zeros((first + rest, columns.max() + 1))
         matrix[text[own], columns] = weight[own]
         overlap += matrix[:first] @ np.sign(matrix[first:]).T
