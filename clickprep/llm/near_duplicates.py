@@ -4,8 +4,9 @@ Two texts are linked if they share a band of weighted samples and their exact we
 similarity reaches the threshold. Classes are the connected components of the links. Inverse
 document frequencies keep shared boilerplate from linking unrelated texts.
 
-Equal texts are one node. The members of a band are not paired up: each is first verified against
-one pivot, which settles even a huge group of near copies in linear time. Only members that still
+Equal texts are one node. The members of a band are not paired up. Those with too much text of their
+own to be similar to any other leave it, and the rest are verified against one pivot. That settles
+the pages of one template, and a huge group of near copies, in linear time. Only members that still
 lie in different classes then meet, so that no link is lost. Even they are never shuffled as pairs:
 texts are verified in tiles of bounded size, each of which returns at most one link per text.
 """
@@ -168,9 +169,8 @@ def _labeled(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> DataFrame:
     """The components of the verified links, as :func:`connected_components` gives them."""
-    alone = profiles.withColumn("label", F.col("node"))
-    classes = alone.select("node", "label").limit(0)
-    members = alone.select("node", "rarity", F.explode("bands").alias("band"), "label")
+    members = _band_members(profiles, rules, scratch).withColumn("label", F.col("node"))
+    classes = members.select("node", "label").limit(0)
     cohorts, comparisons_before = None, math.inf
     while True:
         bands, left = scratch.write_measured(
@@ -186,9 +186,10 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
         last = cohorts is not None and (few or stalled)
         if cohorts is None:
             cohorts = _cohorts(members, profiles, scratch)
-        pairs = _remaining_pairs(
-            members, cohorts, rules
-        ) if last else _pivot_pairs(members, cohorts)
+        if last:
+            pairs = _remaining_pairs(members, cohorts, rules)
+        else:
+            pairs = _pivot_pairs(members, cohorts)
         links = _verified(pairs, profiles, rules, scratch)
         classes = connected_components(classes.union(links), scratch)
         if last:
@@ -197,6 +198,31 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
         comparisons_before = left["comparisons"]
 
 
+def _band_members(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> DataFrame:
+    """Each ``node`` with its ``rarity``, under every ``band`` where it could have a near copy.
+
+    A partner adds to the union at least the shingles that only it has, and at least what it weighs
+    beyond all that the node can share. The least of each in a band bounds all its pairs at once.
+    """
+    weight, shareable = F.col("weight"), F.col("shareable")
+    members = profiles.select("node", "rarity", weight, shareable, F.explode("bands").alias("band"))
+    shared = scratch.write(
+        members.groupBy("band")
+        .agg(
+            F.count("*").alias("size"),
+            F.min(weight).alias("least_weight"),
+            F.min(weight - shareable).alias("least_own"),
+        )
+        .where(F.col("size") > 1)
+    )
+    least_union = weight + F.greatest("least_own", F.col("least_weight") - shareable)
+    return scratch.write(
+        members.join(shared, "band")
+        .where(shareable >= (rules.threshold - _ROUNDING) * least_union)
+        .select("node", "rarity", "band")
+    )
+
+
 def _unsettled_bands(members: DataFrame) -> DataFrame:
     """The bands with several classes. The pivot is the most ordinary text of the largest one."""
     center = F.max(F.struct((-F.col("rarity")).alias("ordinary"), "node")).alias("center")

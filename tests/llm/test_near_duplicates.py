@@ -111,6 +111,16 @@ def test_copies_of_a_popular_page_stay_together_in_a_large_corpus(spark):
     assert sizes[0] == 61 and len(sizes) == 20_001
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_any_two(spark, monkeypatch):
+    template = prose(7, 200)
+    pages = [f"{template} page{number} {prose(number, 5)}" for number in range(150)]
+    with monkeypatch.context() as patched:
+        patched.delattr(near_duplicates, "_verified")
+        assert len(assert_classes(spark, pages)) == 150
+    # Each is similar to the bare template, which therefore joins them all.
+    assert assert_classes(spark, [*pages, template]) == {0: 151}
+
+
 def test_the_filter_keeps_one_row_of_each_class_with_all_columns(spark):
     text = prose(5, 200)
     docs = with_clashing_columns(
