@@ -7,7 +7,7 @@ document frequencies keep shared boilerplate from linking unrelated texts.
 Equal texts are one node. The members of a band are not paired up. Those with too much text of their
 own to be similar to any other leave it, and the rest are verified against one pivot. That settles
 the pages of one template, and a huge group of near copies, in linear time. Only members that still
-lie in different classes then meet, so that no link is lost. Even they are never shuffled as pairs:
+lie in different classes then meet, so that no link is lost. Even they are never listed as pairs:
 texts are verified in tiles of bounded size, each of which returns at most one link per text.
 """
 
@@ -187,10 +187,10 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
         if cohorts is None:
             cohorts = _cohorts(members, profiles, scratch)
         if last:
-            pairs = _remaining_pairs(members, cohorts, rules)
+            tiles = _remaining_tiles(members, cohorts, rules, scratch)
         else:
-            pairs = _pivot_pairs(members, cohorts)
-        links = _verified(pairs, profiles, rules, scratch)
+            tiles = _pivot_tiles(members, cohorts)
+        links = _verified(tiles, profiles, rules, scratch)
         classes = connected_components(classes.union(links), scratch)
         if last:
             return classes
@@ -257,8 +257,12 @@ def _cohorts(members: DataFrame, profiles: DataFrame, scratch: ScratchTables) ->
     return nodes.join(counts, "band").select("node", "weight", "shareable", "sketch", cohort)
 
 
-def _pivot_pairs(members: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """For each node, the one pivot of another class that it meets in the most bands."""
+def _tile() -> Column:
+    return F.xxhash64("cohort", "other_cohort").alias("tile")
+
+
+def _pivot_tiles(members: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Tiles where each node faces the one pivot of another class that it meets in most bands."""
     return (
         members.where(F.col("label") != F.col("largest"))
         .groupBy("node", "pivot")
@@ -267,30 +271,46 @@ def _pivot_pairs(members: DataFrame, cohorts: DataFrame) -> DataFrame:
         .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("other_node"))
         .join(cohorts, "node")
         .join(cohorts.select(_as_other("node", "cohort")), "other_node")
+        .select(_tile(), F.posexplode(F.array("node", "other_node")).alias("side", "node"))
+        .distinct()
     )
 
 
-def _remaining_pairs(members: DataFrame, cohorts: DataFrame, rules: NearRules) -> DataFrame:
-    """The members of different classes that share a band, unless their sketches rule them out."""
-    sketched = members.join(cohorts, "node")
-
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / _TILE))
-
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _TILE) - 1))
+def _remaining_tiles(
+    members: DataFrame, cohorts: DataFrame, rules: NearRules, scratch: ScratchTables
+) -> DataFrame:
+    """Tiles where the nodes outside a band's largest class face all of its other members.
 
-    outsiders = sketched.where(F.col("label") != F.col("largest")).select(
-        "*", own_tile("outsiders").alias("across"), every_tile("size").alias("down")
+    Two cohorts make one tile however many bands they share. A node stays in it if its sketch is
+    close to that of some node of another class on the far side. The first such node ends the
+    search, and no pair is listed.
+    """
+    placed = scratch.write(
+        members.join(cohorts, "node").select("band", "cohort", "node", "label", "largest")
     )
-    others = sketched.select(
-        "band",
-        every_tile("outsiders").alias("across"),
-        own_tile("size").alias("down"),
-        *_as_other("node", "cohort", "label", "weight", "shareable", "sketch"),
+    outsiders = placed.where(F.col("label") != F.col("largest"))
+    tiles = scratch.write(
+        outsiders.select("band", "cohort")
+        .distinct()
+        .join(placed.select("band", *_as_other("cohort")).distinct(), "band")
+        .select(_tile(), "cohort", "other_cohort")
+        .distinct()
     )
-    once = (F.col("other_label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-    return outsiders.join(others, ["band", "across", "down"]).where(once & _may_be_similar(rules))
+
+    def side(nodes: DataFrame, cohort: str) -> DataFrame:
+        sketched = nodes.select("node", "label").distinct().join(cohorts, "node")
+        its_tiles = tiles.select("tile", F.col(cohort).alias("cohort"))
+        return scratch.write(sketched.join(its_tiles, "cohort"))
+
+    near, far = side(outsiders, "cohort"), side(placed, "other_cohort")
+    differs = F.col("label") != F.col("other_label")
+    meets = (F.col("tile") == F.col("other_tile")) & differs & _may_be_similar(rules)
+
+    def hopeful(own: DataFrame, other: DataFrame, number: int) -> DataFrame:
+        found = own.join(other.select(_as_other(*other.columns)), meets, "semi")
+        return found.select("tile", F.lit(number).alias("side"), "node")
+
+    return hopeful(near, far, 0).union(hopeful(far, near, 1))
 
 
 def _as_other(*names: str) -> list[Column]:
@@ -312,14 +332,13 @@ def _may_be_similar(rules: NearRules) -> Column:
 
 
 def _verified(
-    pairs: DataFrame, profiles: DataFrame, rules: NearRules, scratch: ScratchTables
+    tiles: DataFrame, profiles: DataFrame, rules: NearRules, scratch: ScratchTables
 ) -> DataFrame:
-    """Links that connect all similar pairs. Two cohorts make a tile, which gets each text once."""
-    ends = F.posexplode(F.array("node", "other_node")).alias("side", "node")
+    """Links that connect each ``node`` with all similar ones on its tile's other ``side``."""
     return (
-        scratch.write(pairs.select("cohort", "other_cohort", ends).distinct())
+        scratch.write(tiles)
         .join(profiles.select("node", "text", "idf"), "node")
-        .groupBy("cohort", "other_cohort")
+        .groupBy("tile")
         .applyInArrow(lambda tile: _verify_tile(tile, rules), "node binary, other_node binary")
     )
 
