@@ -30,6 +30,24 @@ def runs(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
         yield pa.concat_batches(list(run))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
+    """Rows that are sorted by ``column``, in batches that cut no group. Groups must be bounded."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last_group = pc.index(rows[column], rows[column][-1]).as_py()
+        unfinished = [rows[last_group:]]
+        if last_group:
+            yield rows[:last_group]
+    yield from unfinished
+
+
+def bounded_slices(costs: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive items that together cost about ``limit``. No item is cut."""
+    bounds = run_bounds(offsets(costs)[:-1] // limit)
+    return map(slice, bounds, bounds[1:])
+
+
 def _slices(batch: pa.RecordBatch, numbers: np.ndarray) -> Batches:
     return (batch[start:end] for start, end in pairwise(run_bounds(numbers)))
 

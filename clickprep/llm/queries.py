@@ -1,4 +1,4 @@
-"""A ready-made run of each corpus operator over the ``documents`` table of a folder."""
+"""A ready-made run of each corpus operator over the tables of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from clickprep.llm import (
     repeats,
     sharding,
     token_files,
+    vector_search,
 )
 from clickprep.llm.corpus import read_table
 from clickprep.session import scratch_path
@@ -134,3 +135,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "byte_share",
         "token_entropy",
     )
+
+
+def embedding_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest ``embeddings`` by inner product, for each whose id is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return vector_search.nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 20 == 0))

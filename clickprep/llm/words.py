@@ -42,6 +42,12 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     return Words(joined.translate(None, b" "), ends - starts, np.diff(first_words))
 
 
+def word_ends(text: bytes, translation: bytes) -> np.ndarray:
+    """The offset just after each word of one text."""
+    inside = np.frombuffer(text.translate(translation) + b" ", np.uint8) != _SPACE
+    return np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each nonempty word: its bytes times one fixed random factor per position."""
     data, lengths = unpack(words, np.uint8)
