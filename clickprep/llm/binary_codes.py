@@ -95,7 +95,10 @@ def calibrated(book: CodeBook, sample: np.ndarray, rows: int, k: int, recall: fl
     unit, codes = directions(sample), book.encode(sample)
     cosines = unit[:_TRIAL_QUERIES] @ unit.T
     distances = np.stack([hamming(code, codes) for code in codes[:_TRIAL_QUERIES]])
-    usual = np.median(np.sort(distances)[:, min(_FIRST_CANDIDATES * k, len(sample) - 1)])
+    wanted = _FIRST_CANDIDATES * k
+    if rows <= wanted:
+        return replace(book, first_radius=book.total_bits)
+    usual = np.median(np.sort(distances)[:, min(wanted, len(sample) - 1)])
     book = replace(book, first_radius=max(int(usual) - int(math.log2(rows / len(sample))), 0))
 
     nearest = np.argsort(-cosines)[:, 1 : k + 1]
