@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS, Hour
 from clickprep.sources.batch_tables import BatchTable, open_table
-from clickprep.sources.warehouse import Partition, Table
+from clickprep.sources.warehouse import PlainTable, Table
 from clickprep.streaming.batches import state_tables
 
 RETENTION = timedelta(days=90)
@@ -22,7 +22,7 @@ def maintain(
     now: datetime,
     keep_days: int = RETENTION.days,
     zone: str = DEFAULT_ZONE,
-) -> Table:
+) -> PlainTable:
     """Expire the old rows of a fact table, and merge its batches if a stream wrote them.
 
     A table without a time column loses the hours that ended before the cutoff. A stream's state for
@@ -31,6 +31,8 @@ def maintain(
     """
     table, cutoff = open_table(spark, name), now - timedelta(days=keep_days)
     first_kept = Hour.containing(cutoff, zone)
+    if isinstance(table, Table):
+        table.sweep()
     if aged_by := [column for column in _TIME_COLUMNS if column in table.layout.schema.names]:
         expire_rows(table, aged_by[0], cutoff)
     elif table.layout.partition_by[-2:] == HOUR_COLUMNS:
@@ -53,46 +55,25 @@ def expire_labeled(labeled: Table, now: datetime, retention: timedelta = RETENTI
     expire_rows(labeled, "batch_dttm", now - retention)
 
 
-def expire_rows(table: Table, time_column: str, cutoff: datetime) -> None:
+def expire_rows(table: Table | BatchTable, time_column: str, cutoff: datetime) -> None:
     """Remove the rows whose time is at or before ``cutoff``.
 
     One scan of the time column sorts the partitions into three kinds. Those without expired rows
     are not touched, and those with nothing else are dropped. Only mixed ones are rewritten.
 
-    Plain Parquet has no transactions, and the table may hold the only copy of the survivors. So
-    they are first saved in a companion table, and leave it only once they are back in place. A
-    run that finds any there restores them before it does anything else.
+    A rewritten partition is switched to its survivors in one step, so after a stop it holds either
+    all its rows or just those, and the same call finishes the work.
     """
     is_expired = F.nvl(F.col(time_column) <= F.lit(cutoff), F.lit(False))
     if isinstance(table, BatchTable):
         table.maintain(is_expired)
         return
+    if not isinstance(table, Table):
+        raise ValueError(f"{table.name} is overwritten in place, so a stop could lose its rows")
 
-    companion = f"{table.name}_survivors"
-    if table.spark.catalog.tableExists(companion):
-        _restore(table, Table(table.spark, companion, table.layout))
-
-    shares = _per_partition(table, table.read(), F.count_if(is_expired) / F.count("*"))
+    per_partition = table.read().groupBy(*table.layout.partition_by)
+    measured = per_partition.agg(F.count_if(is_expired) / F.count("*")).collect()
+    shares = {tuple(partition): share for *partition, share in measured}
     table.drop_partitions(partition for partition, share in shares.items() if share == 1)
-
-    mixed = [partition for partition, share in shares.items() if 0 < share < 1]
-    if mixed:
-        survivors = Table(table.spark, companion, table.layout)
-        saved = survivors.replace(table.read().where(table.among(mixed) & ~is_expired))
-        table.replace(survivors.read())
-        survivors.drop_partitions(saved)
-
-
-def _restore(table: Table, survivors: Table) -> None:
-    """Finish an interrupted rewrite: put back each partition with fewer rows than were saved."""
-    saved = _per_partition(survivors, survivors.read(), F.count("*"))
-    held = _per_partition(table, table.read().where(table.among(saved)), F.count("*"))
-    damaged = [partition for partition, rows in saved.items() if held.get(partition, 0) < rows]
-    if damaged:
-        table.replace(survivors.read().where(survivors.among(damaged)))
-    survivors.drop_partitions(survivors.partitions())
-
-
-def _per_partition(table: Table, rows: DataFrame, measure: Column) -> dict[Partition, float]:
-    measured = rows.groupBy(*table.layout.partition_by).agg(measure).collect()
-    return {tuple(row[:-1]): row[-1] for row in measured}
+    if mixed := [partition for partition, share in shares.items() if 0 < share < 1]:
+        table.replace(table.read().where(table.among(mixed) & ~is_expired))

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from clickprep.operators.joins import lookup
 from clickprep.schemas import INT, LONG, extend, without
 from clickprep.sources import layouts
-from clickprep.sources.warehouse import Layout, Partition, Table, stored_layout
+from clickprep.sources.warehouse import (
+    Layout,
+    Partition,
+    PlainTable,
+    Table,
+    loads_table,
+    stored_layout,
+)
 
 # A part's last batch, and how many merges its rows have been through.
 PART_COLUMNS = ("batch_id", "merges")
@@ -28,7 +35,7 @@ Unit = tuple
 _STREAM_ID = "sql.streaming.queryId"
 
 
-class BatchTable(Table):
+class BatchTable(PlainTable):
     """The rows of ``layout``, each of its partitions split further into parts."""
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout, create: bool = True) -> None:
@@ -113,12 +120,17 @@ class BatchTable(Table):
         return units
 
 
-def open_table(spark: SparkSession, name: str) -> Table:
+def open_table(spark: SparkSession, name: str) -> PlainTable:
     """An existing warehouse table, whether a batch job or a stream keeps it."""
     stored = stored_layout(spark, name)
     is_streamed = stored.partition_by[-2:] == PART_COLUMNS
     if is_streamed:
         stored = Layout(without(stored.schema, *PART_COLUMNS), stored.partition_by[:-2])
-    if stored.stored_order == layouts.RAW_ARCHIVE.stored_order:
-        stored = layouts.RAW_ARCHIVE
-    return (BatchTable if is_streamed else Table)(spark, name, stored, create=False)
+    # The catalog does not record the order within files.
+    for ordered in (layouts.RAW_ARCHIVE, layouts.LABELED_LOG):
+        if stored.stored_order == ordered.stored_order:
+            stored = ordered
+    if is_streamed:
+        return BatchTable(spark, name, stored, create=False)
+    has_loads = spark.catalog.tableExists(loads_table(name))
+    return (Table if has_loads else PlainTable)(spark, name, stored, create=False)

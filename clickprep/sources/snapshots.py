@@ -18,8 +18,7 @@ class SnapshotTable(Table):
     def __init__(
         self, spark: SparkSession, name: str, schema: StructType, create: bool = True
     ) -> None:
-        stamped = StructType([*schemas.columns(stats_dttm=schemas.TEXT), *schema])
-        super().__init__(spark, name, Layout(stamped, partition_by=(STAMP,)), create)
+        super().__init__(spark, name, Layout(stamped_schema(schema), partition_by=(STAMP,)), create)
 
     def newest_stamp(self) -> str | None:
         """The greatest load hour present, whatever the order of writing; None if empty."""
@@ -30,7 +29,7 @@ class SnapshotTable(Table):
 
     def add(self, rows: DataFrame, load_hour: str) -> None:
         """Store a snapshot beside the others, replacing one of the same hour."""
-        self.replace(_stamped(rows, load_hour), scope=lambda stored: stored == (load_hour,))
+        self.replace(stamped(rows, load_hour), scope=lambda stored: stored == (load_hour,))
 
     def prune(self) -> None:
         """Drop every snapshot but the newest. Keys found only in older ones are gone."""
@@ -41,11 +40,15 @@ class SnapshotTable(Table):
 
         An empty snapshot supersedes the earlier ones too.
         """
-        self.replace(_stamped(rows, load_hour), scope=lambda stored: stored <= (load_hour,))
+        self.replace(stamped(rows, load_hour), scope=lambda stored: stored <= (load_hour,))
         self.prune()
 
 
-def _stamped(rows: DataFrame, load_hour: str) -> DataFrame:
+def stamped_schema(schema: StructType) -> StructType:
+    return StructType([*schemas.columns(stats_dttm=schemas.TEXT), *schema])
+
+
+def stamped(rows: DataFrame, load_hour: str) -> DataFrame:
     if not re.fullmatch("[0-9]{10}", load_hour):
         raise ValueError(f"a load hour is written YYYYMMDDHH, not {load_hour!r}")
     return rows.withColumn(STAMP, F.lit(load_hour))

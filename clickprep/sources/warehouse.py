@@ -2,8 +2,9 @@
 
 Jobs change a table a whole partition at a time. Spark writes the new files aside and moves them
 in only after every task has succeeded, so a failed job leaves the table as it was, and the
-catalog never lists a half-written partition. Old rows leave through ``INSERT OVERWRITE`` and
-``DROP PARTITION``; the library itself deletes no file of a table.
+catalog never lists a half-written partition. A :class:`Table` also never overwrites one: the new
+rows get a folder of their own, and one change in the catalog switches readers over to it. Old rows
+leave through ``DROP PARTITION``; the library itself deletes no file of a table.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from __future__ import annotations
 import json
 import logging
 import re
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, UserDefinedType
 
 from clickprep import schemas
 from clickprep.session import job_settings, scratch_path
@@ -33,18 +36,30 @@ _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _NOTE = "clickprep."
 
+_LOAD = "load_no"
+# The load that takes what is appended, also by hand, to a partition that the table lacks.
+_APPENDED = 0
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, the columns that split it into folders, and the order within files.
 
     ``defaults`` gives SQL expressions for the columns that a hand-written insert may leave out.
+    ``sort_by`` holds SQL expressions too. A filter on them skips Parquet pages, of at most
+    ``page_rows`` rows each. With ``in_ranges`` the order also runs across a partition's files, so
+    that whole files are skipped; that takes a further pass over the rows. ``bucket_by`` splits each
+    partition into ``buckets`` files, so that a join on those columns need not shuffle the table.
     """
 
     schema: StructType
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    page_rows: int | None = None
+    in_ranges: bool = False
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def stored_order(self) -> list[str]:
@@ -53,8 +68,11 @@ class Layout:
         return [*data, *self.partition_by]
 
 
-class Table:
-    """A warehouse table. It is checked if present, and created if absent.
+class PlainTable:
+    """A table that is overwritten in place. It is checked if present, and created if absent.
+
+    Spark overwrites a partition by deleting it and then moving the new files in, so a stop between
+    the two leaves it empty. That suits tables whose partitions are written once or can be rebuilt.
 
     A job that only reads passes ``create=False``, so that a wrong name fails instead of being
     taken for an empty input.
@@ -76,8 +94,12 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The complete partitions, from the catalog. No data is read."""
+        return set(self.folders())
+
+    def folders(self) -> dict[Partition, str]:
+        """Each complete partition with the name that Spark gives its folder."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {self._parse_partition(row[0]) for row in listed}
+        return {self._parse_partition(folder): folder for (folder,) in listed}
 
     def among(self, partitions: Iterable[Partition]) -> Column:
         """True for the rows of these partitions. The scan skips all others."""
@@ -107,7 +129,7 @@ class Table:
         ``scope`` tells which partitions the run is responsible for. Those among them that got no
         rows this time are dropped afterwards, so that a rerun leaves nothing stale behind.
         """
-        written = self._write(rows, overwrite=True)
+        written = self._overwrite(rows)
         if scope is not None:
             self.drop_partitions(filter(scope, self.partitions() - written))
         return written
@@ -118,27 +140,52 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
             logger.info("dropped %d partitions of %s", len(clauses), self.name)
 
+    def add_partitions(self, partitions: Iterable[Partition]) -> None:
+        """List partitions whose files are in their usual folder already."""
+        if clauses := [self._partition_clause(partition) for partition in partitions]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _overwrite(self, rows: DataFrame) -> set[Partition]:
+        return self._write(rows, overwrite=True)
+
     def _write(self, rows: DataFrame, overwrite: bool) -> set[Partition]:
-        """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
         layout, seen = self.layout, Observation()
         schemas.require(rows, layout.schema, f"the input of {self.name}")
+        # Spark would sort by bucket itself, and so undo any other order.
+        bucket = [F.pmod(F.hash(*layout.bucket_by), layout.buckets)] if layout.bucket_by else []
         arranged = (
-            rows.select(layout.stored_order)
-            .hint("rebalance", *layout.partition_by)
+            self._dealt_to_files(rows.select(layout.stored_order))
             .observe(seen, F.collect_set(F.struct(*layout.partition_by)).alias("partitions"))
-            .sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+            .sortWithinPartitions(*layout.partition_by, *bucket, *map(F.expr, layout.sort_by))
         )
-        with job_settings(rows.sparkSession):
+        pages = {"parquet.page.row.count.limit": str(layout.page_rows)} if layout.page_rows else {}
+        with job_settings(rows.sparkSession, pages):
             arranged.write.insertInto(self.name, overwrite=overwrite)
         written = {tuple(partition) for partition in seen.get["partitions"]}
         logger.info("wrote %d partitions of %s", len(written), self.name)
         return written
 
-    def _create(self) -> None:
-        no_rows = self.spark.range(0).to(self.layout.schema)
-        writer = no_rows.write.option(_OVERWRITE_MODE, "dynamic").format("parquet").mode("ignore")
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        """Unless it has buckets, a small partition gets one file, and a hot one many tasks."""
+        layout = self.layout
+        if layout.bucket_by:
+            return rows.repartition(layout.buckets, *layout.bucket_by)
+        if layout.in_ranges:
+            order = [*layout.partition_by, *map(F.expr, layout.sort_by)]
+            return rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+        return rows.hint("rebalance", *layout.partition_by)
+
+    def _create(self, location: str | None = None) -> None:
+        """With a ``location`` the table is external: it points at files, but does not own them."""
+        layout = self.layout
+        options = {_OVERWRITE_MODE: "dynamic", **({"path": location} if location else {})}
         try:
-            writer.partitionBy(*self.layout.partition_by).saveAsTable(self.name)
+            if any(isinstance(column.dataType, UserDefinedType) for column in layout.schema):
+                # SQL has no name for the type of a vector.
+                writer = self.spark.range(0).to(layout.schema).write.options(**options)
+                writer.partitionBy(*layout.partition_by).saveAsTable(self.name, "parquet", "ignore")
+            else:
+                self.spark.sql(_create_statement(self.name, layout, options))
         except PySparkException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
@@ -147,15 +194,15 @@ class Table:
                 "knew which of them are complete; keep tables in a lasting catalog, for example "
                 "with session_builder(lasting=True)"
             ) from error
-        for column, value in self.layout.defaults.items():
+        for column, value in layout.defaults.items():
             self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN {column} SET DEFAULT {value}")
         logger.info("created table %s", self.name)
 
-    def _check(self) -> None:
+    def _check(self) -> dict:
         """Refuse a table made for something else: an overwrite could empty it."""
         stored = self.spark.table(self.name)
         schemas.require(stored, self.layout.schema, f"table {self.name}")
-        facts = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        facts = _described(self.spark, self.name)
         options = {key.lower(): value for key, value in facts.get("storage_properties", {}).items()}
         if (
             stored.columns != self.layout.stored_order
@@ -167,6 +214,7 @@ class Table:
                 f"be partitioned by {self.layout.partition_by} "
                 f"and have the option {_OVERWRITE_MODE} 'dynamic'"
             )
+        return facts
 
     def _parse_partition(self, path: str) -> Partition:
         """``a=1/b=x`` as ``(1, 'x')``. Declared types decide, so a code ``'01'`` stays text."""
@@ -181,15 +229,135 @@ class Table:
         return f"PARTITION ({', '.join(f'{name} = {_quoted(value)}' for name, value in named)})"
 
 
+class Table(PlainTable):
+    """A table whose readers see each partition whole, old or new, wherever a writer stops.
+
+    The files belong to the companion table ``<name>_loads``, in which every write is a further
+    partition. The table itself only points at each partition's current load, and can be queried
+    with plain SQL. A load that nothing points at is dropped from the companion, which frees its
+    files. With ``keep_superseded`` that waits for :meth:`sweep`, so that running queries can end.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        layout: Layout,
+        create: bool = True,
+        keep_superseded: bool = False,
+    ) -> None:
+        self._keep_superseded = keep_superseded
+        super().__init__(spark, name, layout, create)
+
+    def append(self, rows: DataFrame) -> None:
+        # Rows that were dropped, but not yet swept, would come back with their folder.
+        if any(load[0] == _APPENDED for load in self._loads.partitions()):
+            self.sweep()
+        super().append(rows)
+
+    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+        if dropped := set(partitions):
+            loads = self._all_loads(self.partitions() & dropped)
+            super().drop_partitions(dropped)
+            self._retire({load for load in loads if load[1:] in dropped})
+
+    def sweep(self) -> None:
+        """Free the loads that were kept, or that a stopped run left behind."""
+        listed, loads = self.partitions(), self._loads.partitions()
+        per_partition = Counter(load[1:] for load in loads)
+        in_use = {
+            load
+            for load in loads
+            if load[1:] in listed and (per_partition[load[1:]] == 1 or self._points_at(load))
+        }
+        self._loads.drop_partitions(loads - in_use)
+
+    def _overwrite(self, rows: DataFrame) -> set[Partition]:
+        listed = self.partitions()
+        earlier = self._all_loads(listed)
+        new = self._loads.replace(rows.withColumn(_LOAD, F.lit(time.time_ns() // 1000)))
+        folders = self._loads.folders()
+        places = {load[1:]: f"LOCATION {_quoted(self._root + folders[load])}" for load in new}
+
+        for partition in sorted(places.keys() & listed):
+            clause = self._partition_clause(partition)
+            self.spark.sql(f"ALTER TABLE {self.name} {clause} SET {places[partition]}")
+        if added := places.keys() - listed:
+            clauses = (f"{self._partition_clause(one)} {places[one]}" for one in added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(clauses)}")
+        self._retire({load for load in earlier if load[1:] in places})
+        return set(places)
+
+    def _all_loads(self, listed: set[Partition]) -> set[Partition]:
+        """The companion's partitions, once it also has those of ``listed`` that an append began."""
+        known = self._loads.partitions()
+        appended = {(_APPENDED, *partition) for partition in listed - {load[1:] for load in known}}
+        self._loads.add_partitions(appended)
+        return known | appended
+
+    def _retire(self, loads: set[Partition]) -> None:
+        if not self._keep_superseded:
+            self._loads.drop_partitions(loads)
+
+    def _points_at(self, load: Partition) -> bool:
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self._partition_clause(load[1:])}")
+        location = next(value for key, value, _ in facts.collect() if key == "Location")
+        return f"/{_LOAD}={load[0]}/" in location
+
+    def _open_loads(self, create: bool) -> None:
+        numbered = replace(
+            self.layout,
+            schema=schemas.extend(self.layout.schema, **{_LOAD: schemas.LONG}),
+            partition_by=(_LOAD, *self.layout.partition_by),
+            defaults={},
+        )
+        self._loads = PlainTable(self.spark, loads_table(self.name), numbered, create)
+
+    def _create(self) -> None:
+        self._open_loads(create=True)
+        self._root = f"{_described(self.spark, self._loads.name)['location']}/"
+        super()._create(f"{self._root}{_LOAD}={_APPENDED}")
+
+    def _check(self) -> None:
+        self._root, lies_in_loads, rest = super()._check()["location"].rpartition(_LOAD)
+        if not lies_in_loads or rest != f"={_APPENDED}":
+            raise ValueError(f"{self.name} is overwritten in place; copy its rows into a new table")
+        self._open_loads(create=False)
+
+
+def loads_table(name: str) -> str:
+    """The name of the table that owns the files of a :class:`Table`."""
+    return f"{name}_loads"
+
+
+def _described(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+
+
+def _create_statement(name: str, layout: Layout, options: Mapping[str, str]) -> str:
+    settings = ", ".join(f"{key} {_quoted(value)}" for key, value in options.items())
+    buckets = f"CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS"
+    return (
+        f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toNullable().toDDL()}) "
+        f"USING parquet OPTIONS ({settings}) PARTITIONED BY ({', '.join(layout.partition_by)}) "
+        f"{buckets if layout.bucket_by else ''}"
+    )
+
+
 def _quoted(value: object) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
 
 def stored_layout(spark: SparkSession, name: str) -> Layout:
-    """The columns and partitions of an existing table, as the catalog lists them."""
-    split_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-    return Layout(spark.table(name).schema, tuple(split_by))
+    """The columns, partitions and buckets of an existing table, as the catalog lists them."""
+    facts = _described(spark, name)
+    return Layout(
+        spark.table(name).schema,
+        tuple(facts.get("partition_columns", ())),
+        bucket_by=tuple(facts.get("bucket_columns", ())),
+        buckets=facts.get("num_buckets", 0),
+    )
 
 
 def scratch_database(spark: SparkSession) -> str:

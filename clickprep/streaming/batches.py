@@ -13,7 +13,7 @@ from clickprep.hours import HOUR_COLUMNS, Hour
 from clickprep.session import scratch_path
 from clickprep.sources.batch_tables import BatchTable
 from clickprep.sources.inputs import ParquetFolder
-from clickprep.sources.warehouse import Layout, Table
+from clickprep.sources.warehouse import Layout, PlainTable
 
 # The parts that an hour of state may have before they are merged into one.
 MOST_PARTS = 8
@@ -49,7 +49,7 @@ class Feed:
 
 def keep_hours(
     feed: Feed,
-    target: Table,
+    target: PlainTable,
     state_suffix: str,
     rebuild: Callable[[DataFrame, set[Hour], int], object],
     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
@@ -72,7 +72,7 @@ def keep_hours(
     return feed.for_each_batch(handle)
 
 
-def state_tables(target: Table) -> list[str]:
+def state_tables(target: PlainTable) -> list[str]:
     """The names of the tables in which streams keep their state for ``target``."""
     return [name for key, name in target.notes().items() if key.startswith(_STATE_NOTE)]
 

@@ -15,7 +15,7 @@ from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS, Hour
 from clickprep.operators import events
 from clickprep.operators.labeling import LabelRules
 from clickprep.schemas import INSTANT, INT, LONG, TEXT, columns, extend
-from clickprep.sources.warehouse import Layout, Table
+from clickprep.sources.warehouse import Layout, PlainTable
 from clickprep.streaming.batches import Feed, keep_hours
 
 _SLOT_HOUR = columns(stats_dttm=INT, stats_hh=INT, media_script_no=TEXT)
@@ -76,7 +76,7 @@ def _keep_counters(
     combine: Callable[[DataFrame], DataFrame],
     total: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    counters = Table(feed.spark, table, layout)
+    counters = PlainTable(feed.spark, table, layout)
 
     def rebuild(counts: DataFrame, touched: set[Hour], batch_id: int) -> None:
         counters.replace(total(counts.where(stored_in(touched))))

@@ -1,15 +1,17 @@
 """Builders for small made-up inputs, and comparisons with DuckDB."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickprep import schemas
@@ -119,6 +121,45 @@ def configured(spark, settings: dict):
                 spark.conf.set(key, value)
 
 
+class Stopped(BaseException):
+    """Stands for a process that is killed, which no handler of errors sees."""
+
+
+def stopped_at_each_step(owner, method: str, job, is_step=lambda *given: True):
+    """Run ``job`` again and again, stopped one call of a method later each time, and yield.
+
+    The last run is the one that gets through.
+    """
+    original = getattr(owner, method)
+    for allowed in count():
+        steps = count()
+
+        def counted(*given, **named):
+            if is_step(*given) and next(steps) == allowed:
+                raise Stopped
+            return original(*given, **named)
+
+        with pytest.MonkeyPatch.context() as patch, suppress(Stopped):
+            patch.setattr(owner, method, counted)
+            job()
+            return
+        yield allowed
+
+
+def changes_the_catalog(statement: str, *given) -> bool:
+    return statement.startswith("ALTER TABLE")
+
+
+def rows_decoded(rows) -> int:
+    """How many rows the file scans give to their filters while ``rows`` is computed."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in schemas.INPUTS:

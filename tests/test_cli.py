@@ -136,9 +136,11 @@ def test_a_second_process_goes_on_where_the_first_ended(tmp_path):
     (tmp_path / "inbox").mkdir()
     write_file(tmp_path / "inbox/0.parquet", "ad_log", [view("10:00:00")])
     process(stream, catch_up)
-    first = set(stored("labeled_log").files)
+    first = set(stored("labeled_log_loads").files)
 
     write_file(tmp_path / "inbox/1.parquet", "ad_log", [view("11:00:00")])
-    process(stream, "expire --now 2024-03-06T00:00", catch_up)
-    assert first < set(stored("labeled_log").files) and stored("labeled_log").count_rows() == 2
+    relabel = "relabel --log-table raw_archive --min-clicks 0 --late-events inbox/1.parquet"
+    process(stream, "expire --now 2024-03-06T00:00", catch_up, relabel)
+    labeled = stored("labeled_log_loads")
+    assert first < set(labeled.files) and labeled.count_rows() == 2
     assert (len(stored("raw_archive").files), stored("raw_archive").count_rows()) == (1, 2)

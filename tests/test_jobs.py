@@ -19,7 +19,17 @@ from clickprep.sources import layouts
 from clickprep.sources.inputs import ParquetFolder, SourcePerTable
 from clickprep.sources.warehouse import Table
 from tests.awkward_inputs import write_awkward_inputs
-from tests.support import DAY, at, bag, click, frame, labeled, view
+from tests.support import (
+    DAY,
+    at,
+    bag,
+    changes_the_catalog,
+    click,
+    frame,
+    labeled,
+    stopped_at_each_step,
+    view,
+)
 
 EVERY_SLOT = LabelRules(min_clicks=0)
 
@@ -191,16 +201,16 @@ def test_expiry_rewrites_only_the_day_that_it_cuts(archive):
     assert files(archive) == after
 
 
-def test_expiry_survives_a_stop_while_a_day_is_being_swapped(archive, monkeypatch):
-    def stop_between_removing_and_moving_in(rows):
-        archive.drop_partitions([(DAY,)])
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(archive, "replace", stop_between_removing_and_moving_in)
+def test_expiry_survives_a_stop_at_any_step(spark, archive):
+    def expire():
         retention.expire_events(archive, NINETY_DAYS_AFTER_NOON)
-    retention.expire_events(archive, NINETY_DAYS_AFTER_NOON)
+
+    for _ in stopped_at_each_step(spark, "sql", expire, changes_the_catalog):
+        days = bag(archive.read(), "stats_dttm")
+        assert days[DAY,] in (2, 3) and days[20240306,] == 1
     assert bag(archive.read(), "stats_dttm") == {(DAY,): 2, (20240306,): 1}
+    retention.maintain(spark, archive.name, NINETY_DAYS_AFTER_NOON)
+    assert spark.table(f"{archive.name}_loads").count() == 3
 
 
 def test_a_failed_dimension_fails_the_run_and_keeps_its_snapshot(spark, database, tmp_path):
@@ -230,7 +240,8 @@ def test_a_missing_column_or_source_fails_before_anything_is_written(spark, data
     with pytest.raises(ValueError, match="ctgr_seq is missing"):
         training.fill_warehouse(source, database, RUN_TIME, BILLING_DAYS)
     assert [table.partitions() for table in tables.values()] == [{("2024030623",)}] * 2
-    assert len(spark.catalog.listTables(database)) == 2
+    names = {table.name for table in spark.catalog.listTables(database)}
+    assert names == {"advertiser", "advertiser_loads", "code", "code_loads"}
 
 
 def test_missing_snapshots_are_an_error_and_not_an_empty_dimension(spark, database):

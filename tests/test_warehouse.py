@@ -1,6 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from clickprep.schemas import INT, TEXT, columns
 from clickprep.session import job_settings, planned_settings, shared_folder
 from clickprep.sources.snapshots import SnapshotTable
-from clickprep.sources.warehouse import Layout, Table
-from tests.support import bag, frame
+from clickprep.sources.warehouse import Layout, PlainTable, Table
+from tests.support import bag, changes_the_catalog, frame, stopped_at_each_step
 
 LAYOUT = Layout(columns(day=INT, code=TEXT, value=INT), partition_by=("day", "code"))
 VALUES = columns(value=INT)
@@ -68,6 +68,72 @@ def test_a_failed_write_changes_nothing(table, rows):
     assert (bag(table.read()), table.partitions()) == before
 
 
+def stored_files(table) -> set[Path]:
+    """Every data file on the disk under the table's database."""
+    location = table.spark.catalog.getDatabase(table.name.split(".")[0]).locationUri
+    return set(Path(urlparse(location).path).rglob("*.parquet"))
+
+
+def files_in_use(table) -> set[Path]:
+    return {Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles()}
+
+
+def test_a_reader_sees_each_partition_whole_wherever_a_writer_stops(spark, table, rows):
+    def values() -> dict:
+        seen = spark.newSession().sql(f"SELECT * FROM {table.name}").collect()
+        return {day: sorted(row.value for row in seen if row.day == day) for day in (2, 3, 4)}
+
+    def replace():
+        runs.append(100 * len(runs))
+        table.replace(rows(*[(day, "01", runs[-1] + step) for day in (2, 3, 4) for step in (0, 1)]))
+
+    table.append(rows((3, "01", 40)))
+    runs, before = [0], values()
+    for _ in stopped_at_each_step(spark, "sql", replace, changes_the_catalog):
+        now = values()
+        assert all(now[day] in (before[day], [runs[-1], runs[-1] + 1]) for day in now)
+        before = now
+    assert len(runs) > 5 and values() == dict.fromkeys((2, 3, 4), [runs[-1], runs[-1] + 1])
+    assert stored_files(table) == files_in_use(table)
+
+
+def test_a_sweep_frees_what_a_stopped_writer_left_and_nothing_else(spark, table, rows):
+    def replace():
+        table.replace(rows((1, "01", 11), (2, "01", 31), (5, "01", 50)))
+
+    stops = stopped_at_each_step(spark, "sql", replace, changes_the_catalog)
+    assert (next(stops), next(stops)) == (0, 1)
+    table.sweep()
+    assert set(bag(table.read())) == {(1, "01", 11), (1, "02", 20), (2, "01", 30)}
+    assert stored_files(table) == files_in_use(table)
+
+
+def test_superseded_files_can_wait_for_running_queries(spark, table, rows):
+    table.append(rows((3, "01", 40)))
+    old_files, patient = files_in_use(table), Table(spark, table.name, LAYOUT, keep_superseded=True)
+    patient.replace(rows((1, "01", 11)), scope=lambda partition: partition[1] == "01")
+    assert old_files < stored_files(table)
+    patient.append(rows((3, "01", 41)))
+    assert set(bag(table.read())) == {(1, "01", 11), (1, "02", 20), (3, "01", 41)}
+    assert stored_files(table) == files_in_use(table)
+
+
+def test_awkward_folders_and_values_can_be_switched(spark, database, tmp_path, rows):
+    spark.sql(f"CREATE DATABASE {database}_odd LOCATION '{tmp_path}/a b'")
+    partition = (-1, "it's a/b=c\\ 100%")
+    for value in (1, 2):
+        table = Table(spark, f"{database}_odd.facts", LAYOUT)
+        table.replace(rows((*partition, value)))
+        assert bag(table.read()) == {(*partition, value): 1}
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_table_that_is_overwritten_in_place_is_not_taken_for_a_switched_one(spark, database):
+    PlainTable(spark, f"{database}.plain", LAYOUT)
+    with pytest.raises(ValueError, match="overwritten in place"):
+        Table(spark, f"{database}.plain", LAYOUT)
+
+
 def test_rows_of_the_wrong_type_are_refused(table, rows):
     with pytest.raises(ValueError, match="value is string, not int"):
         table.append(rows((1, "01", 1)).withColumn("value", F.lit("1")))
