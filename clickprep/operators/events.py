@@ -92,12 +92,14 @@ def events_in(log: DataFrame, hours: Collection[Hour], zone: str = DEFAULT_ZONE)
 
 
 def hours_with_events(
-    log: DataFrame, hours: Collection[Hour], zone: str = DEFAULT_ZONE
+    log: DataFrame, hours: Collection[Hour] | None, zone: str = DEFAULT_ZONE
 ) -> set[Hour]:
-    """Those of ``hours`` of which the raw log holds any event."""
-    if not hours:
-        return set()
-    found = events_in(log, hours, zone).select(event_hour(zone)).distinct()
+    """Those of ``hours``, or of all hours, of which the raw log holds any event."""
+    if hours is not None:
+        if not hours:
+            return set()
+        log = events_in(log, hours, zone)
+    found = log.select(event_hour(zone)).distinct()
     return {Hour.from_number(number) for (number,) in found.collect()}
 
 

@@ -124,7 +124,7 @@ def land_table(source: Source, name: str, table: str, load_hour: str) -> Snapsho
 
 
 def clicked_banner_stats(stats: DataFrame, days: Sequence[int], targeting_code: str) -> DataFrame:
-    """The billing rows worth keeping. Each test is on a bare column, so a database can run it."""
+    """The billing rows worth keeping. Each test is on a bare column, so it can reach the scan."""
     return stats.where(
         among("stats_dttm", days)
         & F.col("stats_hh").isin([f"{hour:02d}" for hour in range(24)])

@@ -10,7 +10,7 @@ from clickprep.sources.inputs import ParquetFolder
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last day of the raw log and of the billing statistics."""
-    return traffic.date_bounds(*_tables(spark, folder, "ad_log", "hourly_stats"))
+    return traffic.date_bounds(ParquetFolder(spark, folder))
 
 
 def reconcile_log_with_stats(spark: SparkSession, folder: str) -> DataFrame:

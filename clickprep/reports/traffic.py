@@ -10,6 +10,7 @@ from clickprep.operators import events
 from clickprep.operators.attribution import trace_clicks
 from clickprep.operators.geolocation import address_ranges, with_region
 from clickprep.operators.joins import lookup
+from clickprep.sources.inputs import Source
 
 ALL_DAYS = 0
 
@@ -20,15 +21,14 @@ _SKETCH_BITS = 14
 _CELLS_PER_SHARE = 32
 
 
-def date_bounds(log: DataFrame, stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def date_bounds(source: Source, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The first and last day of the raw log and of the billing statistics; null if empty."""
-
-    def bounds(source: str, first: Column, last: Column) -> list[Column]:
-        return [F.lit(source).alias("source"), first.alias("first_day"), last.alias("last_day")]
-
-    logged = bounds("ad_log", *(local_day(end("created_date"), zone) for end in (F.min, F.max)))
-    billed = bounds("hourly_stats", F.min("stats_dttm"), F.max("stats_dttm"))
-    return log.agg(*logged).unionByName(stats.agg(*billed))
+    ends = F.col("least"), F.col("greatest")
+    logged = source.bounds("ad_log", "created_date").select(
+        F.lit("ad_log"), *(local_day(end, zone) for end in ends)
+    )
+    billed = source.bounds("hourly_stats", "stats_dttm").select(F.lit("hourly_stats"), *ends)
+    return logged.union(billed).toDF("source", "first_day", "last_day")
 
 
 def reconcile_with_billing(log: DataFrame, stats: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

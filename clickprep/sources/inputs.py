@@ -1,6 +1,6 @@
 """Input tables kept as Parquet, one file or folder per table, or spread over several systems."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Protocol
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickprep import schemas
+from clickprep.hours import Hour
 from clickprep.session import hadoop_path
+from clickprep.sources.footers import column_bounds
 
 
 class Source(Protocol):
@@ -17,7 +19,19 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """A whole table under its declared schema."""
+
+    def read_events(
+        self, hours: Collection[Hour] | None, click_hours: Collection[Hour], zone: str
+    ) -> DataFrame:
+        """At least the raw events of ``hours``, or of all, and the clicks of ``click_hours``.
+
+        The result is cheap to read several times, and holds the same rows each time.
+        """
+
+    def bounds(self, name: str, column: str) -> DataFrame:
+        """One row: the ``least`` and ``greatest`` value of a column, found without a full scan."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +48,17 @@ class ParquetFolder:
         """The table under its declared schema."""
         return read_declared(self.spark, self.path(name), schemas.INPUTS[name])
 
+    def read_events(
+        self, hours: Collection[Hour] | None, click_hours: Collection[Hour], zone: str
+    ) -> DataFrame:
+        # Each job's own filters reach the files.
+        return self.read("ad_log")
+
+    def bounds(self, name: str, column: str) -> DataFrame:
+        stored, declared = self.read_as_stored(name), schemas.INPUTS[name][column]
+        schemas.require(stored, StructType([declared]), self.path(name))
+        return column_bounds(stored, self.path(name), column)
+
     def read_as_stored(self, name: str) -> DataFrame:
         """The table under the schema of its files."""
         return self.spark.read.parquet(self.path(name))
@@ -47,9 +72,20 @@ class SourcePerTable:
     sources: Mapping[str, Source]
 
     def read(self, name: str) -> DataFrame:
+        return self._holder(name).read(name)
+
+    def read_events(
+        self, hours: Collection[Hour] | None, click_hours: Collection[Hour], zone: str
+    ) -> DataFrame:
+        return self._holder("ad_log").read_events(hours, click_hours, zone)
+
+    def bounds(self, name: str, column: str) -> DataFrame:
+        return self._holder(name).bounds(name, column)
+
+    def _holder(self, name: str) -> Source:
         if name not in self.sources:
             raise ValueError(f"no source is given for the table {name}")
-        return self.sources[name].read(name)
+        return self.sources[name]
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
