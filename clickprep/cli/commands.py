@@ -15,6 +15,8 @@ from clickprep.cli.options import (
     RECIPE,
     RULES,
     START,
+    TARGET,
+    VIEWS,
     Options,
     Run,
 )
@@ -24,8 +26,20 @@ from clickprep.models.store import export_model
 from clickprep.operators import sampling
 from clickprep.operators.events import events_in
 from clickprep.operators.extract import EXTRACT_ROWS, enriched_extract
-from clickprep.plans import dimensions, labeling, migration, modeling, raw_log, retention, training
+from clickprep.operators.labeling import hours_changed_by
+from clickprep.plans import (
+    databases,
+    dimensions,
+    labeling,
+    migration,
+    modeling,
+    raw_log,
+    retention,
+    training,
+)
+from clickprep.plans.array_export import export_arrays
 from clickprep.plans.promotion import promote_daily
+from clickprep.plans.reorganization import reorganize_for_sampling
 from clickprep.plans.training import TRAINING_TABLE, VOCABULARY_TABLE, Recipe
 from clickprep.sources.inputs import read_declared
 from clickprep.streaming.batches import Feed
@@ -52,31 +66,53 @@ def command(*groups: Options) -> Callable[[Command], Command]:
     return register
 
 
-@command(LOG, LABELED, DAYS, START, RULES)
+@command(LOG, LABELED, DAYS, START, RULES, TARGET, VIEWS)
 def label(run: Run) -> None:
     """Label a range of days."""
-    table, start_hour = run.labeled_table(), run.args.start_hour
-    labeling.backfill(run.log(), table, *run.days(), run.now(), start_hour, run.rules())
+    hours, rules = hour_range(*run.days(), run.args.start_hour), run.rules()
+    if warehouse := run.warehouse():
+        table = run.args.labeled_table
+        databases.label_hours(run.source(), warehouse, table, run.now(), rules, hours)
+    else:
+        log = run.log(hours, rules.look_ahead)
+        labeling.label_hours(log, run.labeled_table(), run.now(), rules, hours, run.views())
 
 
-@command(LOG, LABELED, RULES)
+@command(LOG, LABELED, RULES, VIEWS)
 def catch_up(run: Run) -> None:
     """Label the finished hours of the last ten days that are still missing."""
-    labeling.catch_up(run.log(), run.labeled_table(), run.now(), run.rules())
+    table, now, rules = run.labeled_table(), run.now(), run.rules()
+    hours = labeling.unlabeled_hours(run.spark, table, now, rules)
+    labeling.label_hours(run.log(hours, rules.look_ahead), table, now, rules, hours, run.views())
 
 
-@command(LOG, LABELED, RULES, {"--late-events": dict(required=True, help="their Parquet path")})
+@command(
+    LOG, LABELED, RULES, VIEWS, {"--late-events": dict(required=True, help="their Parquet path")}
+)
 def relabel(run: Run) -> None:
     """Label again the hours that late events change."""
-    late = read_declared(run.spark, run.args.late_events, schemas.RAW_LOG)
-    labeling.relabel(run.log(), late, run.labeled_table(), run.now(), run.rules())
+    rules, late = run.rules(), read_declared(run.spark, run.args.late_events, schemas.RAW_LOG)
+    hours = hours_changed_by(late, rules)
+    log = run.log(hours, rules.look_ahead)
+    labeling.label_hours(log, run.labeled_table(), run.now(), rules, hours, run.views())
 
 
-@command(LOG, DAYS, {"--table": dict(default=ARCHIVE_TABLE, help="archive table")})
+@command(LOG, DAYS, TARGET, {"--table": dict(default=ARCHIVE_TABLE, help="archive table")})
 def archive(run: Run) -> None:
     """Copy days of the raw log into the archive."""
+    args = run.args
+    if warehouse := run.warehouse():
+        databases.archive_days(run.source(), warehouse, args.table, *run.days(), args.zone)
+    else:
+        log = run.log(hour_range(*run.days()))
+        raw_log.archive_days(log, run.table(args.table), day_range(*run.days()), args.zone)
+
+
+@command(LABELED, DAYS, {"--keep-superseded": dict(action="store_true", help="until expire runs")})
+def reorganize(run: Run) -> None:
+    """Rewrite days of the labeled table so that samples read only a small part of them."""
     days = day_range(*run.days())
-    raw_log.archive_days(run.log(), run.table(run.args.table), days, run.args.zone)
+    reorganize_for_sampling(run.spark, run.labeled_table(), days, run.args.keep_superseded)
 
 
 @command({"--files": dict(required=True), "--batch-id": dict(type=int, required=True)})
@@ -117,18 +153,26 @@ def refresh_dimensions(run: Run) -> None:
     dimensions.refresh_all(run.source(), run.args.database, run.load_hour(), *run.days())
 
 
-@command({"dimension": dict(choices=list(dimensions.DIMENSIONS))}, INPUTS)
+@command({"dimension": dict(choices=list(dimensions.DIMENSIONS))}, INPUTS, TARGET)
 def refresh(run: Run) -> None:
     """Publish one snapshot."""
-    args = run.args
-    dimensions.refresh_snapshot(run.source(), args.database, args.dimension, run.load_hour())
+    name = run.args.dimension
+    if warehouse := run.warehouse():
+        databases.refresh_snapshot(run.source(), warehouse, name, name, run.load_hour())
+    else:
+        dimensions.refresh_snapshot(run.source(), run.args.database, name, run.load_hour())
 
 
-@command(INPUTS, DAYS, {"--targeting-code": dict(default=dimensions.DEFAULT_TARGETING_CODE)})
+@command(
+    INPUTS, DAYS, TARGET, {"--targeting-code": dict(default=dimensions.DEFAULT_TARGETING_CODE)}
+)
 def copy_stats(run: Run) -> None:
     """Copy the billing statistics of one targeting code."""
-    stats, table = run.source().read("hourly_stats"), run.table(dimensions.STATS_TABLE)
-    dimensions.copy_stats(stats, table, *run.days(), run.args.targeting_code)
+    source, table, code = run.source(), dimensions.STATS_TABLE, run.args.targeting_code
+    if warehouse := run.warehouse():
+        databases.copy_stats(source, warehouse, table, *run.days(), code)
+    else:
+        dimensions.copy_stats(source.read("hourly_stats"), run.table(table), *run.days(), code)
 
 
 @command(
@@ -185,8 +229,9 @@ def build_training(run: Run) -> None:
 def run_all(run: Run) -> None:
     """Label a range of days, refresh the snapshots and build the training sets."""
     hours = hour_range(*run.days(), run.args.start_hour)
+    log = run.log(hours, run.args.look_ahead)
     training.build_from_raw_log(
-        run.log(), run.source(), run.args.database, run.now(), run.rules(), run.recipe(), hours
+        log, run.source(), run.args.database, run.now(), run.rules(), run.recipe(), hours
     )
 
 
@@ -199,6 +244,12 @@ def fill_warehouse(run: Run) -> None:
     )
 
 
+@command(RECIPE, DAYS, {"--folder": dict(required=True, help="gets a subfolder per version")})
+def export_training(run: Run) -> None:
+    """Write the training sets of a range of days as NumPy archives, one per hour."""
+    export_arrays(run.training_sets(), run.args.folder, run.recipe(), day_range(*run.days()))
+
+
 @command(RECIPE, {"--into": dict(required=True, help="the new version")})
 def rebalance(run: Run) -> None:
     """Store a version again, each hour oversampled and cleaned of Tomek links."""
@@ -259,8 +310,8 @@ def promote(run: Run) -> None:
 @command(LOG, DAYS, RECIPE, MODEL)
 def score(run: Run) -> None:
     """Score the views of a range of days."""
-    zone, model = run.args.zone, run.model()
-    log = events_in(run.log(), hour_range(*run.days()), zone)
+    zone, model, hours = run.args.zone, run.model(), hour_range(*run.days())
+    log = events_in(run.log(hours), hours, zone)
     table = run.table("scored_views")
     modeling.score_views(log, run.dimensions(), model, table, run.recipe(), zone)
 

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from clickprep.functions.hashing import DEFAULT_SEED
-from clickprep.hours import DEFAULT_ZONE, Hour
+from clickprep.hours import DEFAULT_ZONE, Hour, widen
 from clickprep.models.examples import Examples
 from clickprep.models.linear import ClickModel
 from clickprep.models.store import ModelStore
@@ -18,6 +19,7 @@ from clickprep.operators.encoding import CLIENT_LAYOUT, STANDARD_LAYOUT
 from clickprep.operators.enrichment import Dimensions
 from clickprep.operators.labeling import LabelRules
 from clickprep.plans import dimensions, modeling
+from clickprep.plans.bucketed_views import BucketedViews
 from clickprep.plans.training import (
     LABELED_TABLE,
     TRAINING_TABLE,
@@ -47,6 +49,10 @@ INPUTS: Options = {
     ),
 }
 LOG: Options = {**INPUTS, "--log-table": dict(help="warehouse table to take raw events from")}
+TARGET: Options = {
+    "--into-jdbc": dict(type=Path, help="JSON file with url and properties of a database to fill")
+}
+VIEWS: Options = {"--views-table": dict(help="keep the views here, bucketed for labeling again")}
 DAYS: Options = {
     "--first-day": dict(type=int, required=True, metavar="YYYYMMDD"),
     "--last-day": dict(type=int, required=True, metavar="YYYYMMDD"),
@@ -114,9 +120,23 @@ class Run:
     def _system(self, folder: str | None = None, **database) -> Source:
         return ParquetFolder(self.spark, folder) if folder else JdbcDatabase(self.spark, **database)
 
-    def log(self) -> DataFrame:
+    def warehouse(self) -> JdbcDatabase | None:
+        """The relational database to write to, if Spark's own tables are not meant."""
+        if not self.args.into_jdbc:
+            return None
+        if any(getattr(self.args, name, None) for name in ("log_table", "views_table")):
+            raise SystemExit("--into-jdbc goes with neither --log-table nor --views-table")
+        return JdbcDatabase(self.spark, **json.loads(self.args.into_jdbc.read_text()))
+
+    def views(self) -> BucketedViews | None:
+        name = self.args.views_table
+        return BucketedViews(self.spark, self.table(name)) if name else None
+
+    def log(self, hours: Collection[Hour] | None = None, look_ahead: int = 0) -> DataFrame:
+        """The raw log. A database is asked only for ``hours`` and the clicks just after them."""
         if not self.args.log_table:
-            return self.source().read("ad_log")
+            searched = widen(hours or (), after=look_ahead, zone=self.args.zone)
+            return self.source().read_events(hours, searched, self.args.zone)
         name = self.table(self.args.log_table)
         stored = self.spark.table(name)
         is_streamed = set(PART_COLUMNS) <= set(stored.columns)

@@ -22,17 +22,22 @@ from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.functions.local_time import among, hour_number
 from clickprep.hours import DEFAULT_ZONE, Hour, widen
 from clickprep.operators import events
-from clickprep.operators.copies import COPIES, collapse, repeat, task_count
+from clickprep.operators.copies import COPIES, ROW_HASH, collapse, repeat, task_count
 from clickprep.operators.events import MATCH_KEY
 from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.operators.running import totals_before
 from clickprep.operators.sampling import draw_copies, random_key
-from clickprep.session import materialize, materialize_measured
+from clickprep.session import job_settings, materialize, materialize_measured
 
 SLOT_HOUR = ["hour", "media_script_no"]
 KEY_HOUR = ["hour", *MATCH_KEY]
+BUCKET_KEY = [*KEY_HOUR, "salt"]
 
 CLICK_TIMES_PER_SALT = 128
+VIEWS_PER_SALT = 4096
+
+# Buckets then also serve a join that has further keys than theirs.
+_JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -74,8 +79,13 @@ def label_log(
     run_time: datetime,
     rules: LabelRules = LabelRules(),
     hours: Collection[Hour] | None = None,
+    bucketed_views: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of the labeled log for ``hours``, or for every hour of the raw log."""
+    """The rows of the labeled log for ``hours``, or for every hour of the raw log.
+
+    ``bucketed_views`` may give the log's :func:`salted_views` from a table that is bucketed by
+    :data:`BUCKET_KEY`. The rows are the same, but only keys and counts are shuffled to match them.
+    """
     view_log, click_log = _logs_for(log, hours, rules)
     slots = active_slots(view_log, rules).where(F.col("view_count") > 0)
     slots, seen = measured_lookup(slots, views=F.sum("view_count"))
@@ -85,13 +95,14 @@ def label_log(
         possible = within_budget(slots, F.col("view_count"), rules.budget)
         slots = lookup(possible.select(slots.columns))
 
-    views = collapse(_in_slots(_views(view_log, rules), slots))
-    counted, seen = materialize_measured(
-        _with_matches(views, click_log, slots, rules).withColumns(
-            {"click_yn": is_clicked(), COPIES: F.col(COPIES) * rows_per_view()}
-        ),
-        rows=F.sum(COPIES),
-    )
+    if bucketed_views is None:
+        views = collapse(_in_slots(_views(view_log, rules), slots))
+        matched = _with_matches(views, click_log, slots, rules)
+    else:
+        matched = _matched_in_buckets(bucketed_views, click_log, slots, rules)
+    labels = {"click_yn": is_clicked(), COPIES: F.col(COPIES) * rows_per_view()}
+    with job_settings(log.sparkSession, None if bucketed_views is None else _JOIN_WITHIN_BUCKETS):
+        counted, seen = materialize_measured(matched.withColumns(labels), rows=F.sum(COPIES))
     row_total = seen["rows"] or 0
     if row_total > rules.budget:
         sizes = counted.groupBy(SLOT_HOUR).agg(F.sum(COPIES).alias("joined_rows"))
@@ -107,6 +118,18 @@ def label_log(
     return rows.withColumns(stamps).select(schemas.LABELED_LOG.names)
 
 
+def salted_views(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
+    """The distinct usable views with their ``copies``, and a ``salt`` that splits each hot key."""
+    views = _views(log, rules)
+    salts = views.groupBy(KEY_HOUR).agg(F.ceil(F.count("*") / VIEWS_PER_SALT).alias("salts"))
+    return (
+        collapse(views)
+        .join(lookup(salts.where(F.col("salts") > 1)), KEY_HOUR, "left")
+        .withColumn("salt", F.zeroifnull(F.pmod(ROW_HASH, "salts")))
+        .drop("salts")
+    )
+
+
 def match_views(log: DataFrame, rules: LabelRules = LabelRules()) -> DataFrame:
     """Each view of an active slot once, with its ``matching_clicks`` and ``last_click_dttm``.
 
@@ -296,6 +319,15 @@ def _with_matches(
     return matched.withColumn("matching_clicks", _counted(count, rules))
 
 
+def _matched_in_buckets(
+    views: DataFrame, log: DataFrame, slots: DataFrame, rules: LabelRules
+) -> DataFrame:
+    """Decide slots and matches on the views' keys alone, and send the outcome to their buckets."""
+    key = [*BUCKET_KEY, *(["log_dttm"] if rules.click_must_follow else [])]
+    outcomes = _with_matches(_in_slots(views.select(key).distinct(), slots), log, slots, rules)
+    return views.join(lookup(outcomes.select(*key, "matching_clicks")), key)
+
+
 def _following_clicks(views: DataFrame, clicks: DataFrame) -> DataFrame:
     """For each key and time, the clicks from then on. A key has at most one row per second."""
     timeline = views.select(*KEY_HOUR, "log_dttm", F.lit(0).alias("clicks")).union(

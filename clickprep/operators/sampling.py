@@ -3,6 +3,8 @@
 import math
 import random
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,18 +60,38 @@ def sample_by_key(
 
 def in_band(start: Column, width: float = BAND_WIDTH) -> Column:
     """True where the stored random key lies strictly inside a band. Bands don't wrap around."""
+    return key_between(start, start + width)
+
+
+def key_between(low: Column | float, high: Column | float) -> Column:
+    """True where the stored random key lies strictly between two doubles. A null key never does."""
     key = F.col("random_sample").cast("double")
-    return (key > start) & (key < start + width)
+    return (key > low) & (key < high)
+
+
+def in_any_band(starts: Sequence[float], width: float = BAND_WIDTH) -> Column:
+    """The key is compared only with constants here, so this test reaches the Parquet pages."""
+    return reduce(or_, (in_band(F.lit(start), width) for start in starts), F.lit(False))
+
+
+def read_sample(
+    labeled: DataFrame, minutes: range | None = None, band: tuple[float, float] | None = None
+) -> DataFrame:
+    """The rows of some consecutive ``minutes`` of every hour, of a ``band`` of keys, or of both.
+
+    From a table in sampling order, little more than those rows is read.
+    """
+    if minutes is not None:
+        labeled = labeled.where(F.col("stats_minute").between(minutes.start, minutes.stop - 1))
+    return labeled if band is None else labeled.where(key_between(*band))
 
 
 def sample_bands(
     labeled: DataFrame, starts: Sequence[float], width: float = BAND_WIDTH
 ) -> DataFrame:
     """The rows of each band, led by its ``band_start``. One scan serves all bands."""
-    in_any = F.lit(False)
-    for start in starts:
-        in_any |= in_band(F.lit(start), width)
-    per_band = labeled.where(in_any).select(F.explode(F.lit(list(starts))).alias("band_start"), "*")
+    every_start = F.explode(F.lit(list(starts))).alias("band_start")
+    per_band = labeled.where(in_any_band(starts, width)).select(every_start, "*")
     return per_band.where(in_band(F.col("band_start"), width))
 
 
@@ -99,6 +121,7 @@ def sample_by_weekday(
         labeled.where(F.col("stats_dttm").between(first_day, last_day))
         .where(F.col("advrts_prdt_code") == BANNER_FORMAT)
         .where(F.col("stats_minute") < round(60 * minute_share))
+        .where(in_any_band(band_starts))
         .select(iso_weekday(local_day(F.col("log_dttm"), zone)).alias("weekday"), "*")
         .where(in_band(F.element_at(F.lit(list(band_starts)), F.col("weekday"))))
     )

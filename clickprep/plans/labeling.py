@@ -4,12 +4,13 @@ import logging
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickprep.hours import Hour, hour_range, hours_between, widen
 from clickprep.operators.events import hours_with_events
 from clickprep.operators.labeled_log import newest_loads
 from clickprep.operators.labeling import LabelRules, hours_changed_by, label_log
+from clickprep.plans.bucketed_views import BucketedViews
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Table
 
@@ -24,18 +25,20 @@ def label_hours(
     run_time: datetime,
     rules: LabelRules = LabelRules(),
     hours: Collection[Hour] | None = None,
+    views: BucketedViews | None = None,
 ) -> set[Hour]:
     """Label ``hours``, or every hour of the log, into the table; return the hours written.
 
     An hour that gets rows is replaced whole, and one whose events now give none is cleared. A
     requested hour whose events the raw log no longer holds stays as it is. Labeling is
     deterministic, so after a stop the same call finishes the work without losing, doubling or
-    mixing an hour.
+    mixing an hour. With ``views``, they are kept in that table and matched without a shuffle.
     """
     labeled = Table(log.sparkSession, table, layouts.LABELED_LOG)
     if hours is not None and not hours:
         return set()
-    written = labeled.replace(label_log(log, run_time, rules, hours))
+    bucketed = views.current(log, hours, rules) if views else None
+    written = labeled.replace(label_log(log, run_time, rules, hours, bucketed))
     others = [Hour(*old) for old in labeled.partitions() - written if hours is None or old in hours]
     labeled.drop_partitions(hours_with_events(log, others, rules.zone))
     return {Hour(*hour) for hour in written}
@@ -69,7 +72,19 @@ def catch_up(
     rules: LabelRules = LabelRules(),
     days_back: int = CATCH_UP_DAYS,
 ) -> set[Hour]:
-    """Label the finished hours of the last days that the table lacks; return the hours added.
+    """Label the :func:`unlabeled_hours`, and return the hours added."""
+    missing = unlabeled_hours(log.sparkSession, table, run_time, rules, days_back)
+    return label_hours(log, table, run_time, rules, missing)
+
+
+def unlabeled_hours(
+    spark: SparkSession,
+    table: str,
+    run_time: datetime,
+    rules: LabelRules = LabelRules(),
+    days_back: int = CATCH_UP_DAYS,
+) -> set[Hour]:
+    """The finished hours of the last days that the table lacks.
 
     An hour is finished once the hours in which its clicks may fall have ended. It is done once
     the catalog lists it, which happens only after all its files are in place.
@@ -78,9 +93,9 @@ def catch_up(
     earliest = Hour(now.day, 0).shift(-24 * days_back)
     still_open = widen([now], before=rules.look_ahead, zone=rules.zone)
     finished = hours_between(earliest, min(still_open).shift(-1))
-    missing = set(finished) - Table(log.sparkSession, table, layouts.LABELED_LOG).partitions()
+    missing = set(finished) - Table(spark, table, layouts.LABELED_LOG).partitions()
     logger.info("%d of %d finished hours are not labeled yet", len(missing), len(finished))
-    return label_hours(log, table, run_time, rules, missing)
+    return missing
 
 
 def relabel(

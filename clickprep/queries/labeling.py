@@ -9,8 +9,10 @@ from clickprep.functions.local_time import day_and_hour, stored_in
 from clickprep.hours import HOUR_COLUMNS, hour_range
 from clickprep.operators import events, labeling
 from clickprep.operators.attribution import trace_clicks
+from clickprep.operators.labeled_log import label_counts
 from clickprep.operators.labeling import LabelRules
 from clickprep.plans import labeling as jobs
+from clickprep.plans.bucketed_views import BucketedViews
 from clickprep.queries.defaults import RUN_TIME
 from clickprep.reports import labeling as reports
 from clickprep.sources import layouts
@@ -41,6 +43,14 @@ def build_labeled_log(
     return Table(spark, table, layouts.LABELED_LOG).read()
 
 
+def label_bucketed_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the views in buckets by match key, label them there, and count each hour and slot."""
+    views = BucketedViews(spark, scratch_table(spark, "views"))
+    table = scratch_table(spark, "labeled_log")
+    jobs.label_hours(read_input(spark, folder, "ad_log"), table, RUN_TIME, views=views)
+    return spark.table(table).groupBy(*HOUR_COLUMNS, "media_script_no").agg(*label_counts())
+
+
 def label_hour_range(
     spark: SparkSession,
     folder: str,

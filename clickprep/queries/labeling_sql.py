@@ -30,6 +30,10 @@ WITH {LABELED}
 SELECT {_VIEW}, click_yn, TIMESTAMP '2024-03-06 15:30:00' AS batch_dttm FROM labeled
 """
 
+ROWS_PER_LABELED_SLOT = f"""
+WITH {LABELED} SELECT stats_dttm, stats_hh, media_script_no, {COUNTS} FROM labeled GROUP BY ALL
+"""
+
 BACKFILL_WITHOUT_SAMPLED_POSITIVES = f"""
 WITH {LABELED},
 requested AS (

@@ -1,6 +1,7 @@
 """Build, rebalance and inspect training sets. Feature vectors are returned as plain arrays."""
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,12 @@ from clickprep.operators.refinement import DEFAULT_TARGETING, MIN_ENVIRONMENT_RO
 from clickprep.operators.vocabulary import encode_with_vocabulary
 from clickprep.plans import dimensions
 from clickprep.plans import training as jobs
+from clickprep.plans.array_export import export_arrays, read_arrays
 from clickprep.plans.labeling import label_hours
 from clickprep.plans.training import DEFAULT_VERSION, TRAINING_TABLE, Recipe, TrainingStore
 from clickprep.queries.defaults import LOAD_HOUR, RUN_TIME
 from clickprep.reports import training as reports
+from clickprep.session import scratch_path
 from clickprep.sources.inputs import ParquetFolder, read_input
 from clickprep.sources.warehouse import scratch_database, scratch_table
 
@@ -57,6 +60,26 @@ def build_training_variant(
     return _built(spark, folder, Recipe(), variant).read().select("version", *example_columns())
 
 
+def export_training_arrays(
+    spark: SparkSession, folder: str, recipe: Recipe = Recipe()
+) -> DataFrame:
+    """Export the training sets as NumPy archives, and sum up each hour from the files alone."""
+    target = scratch_path(spark, "arrays")
+    export_arrays(_built(spark, folder, recipe), target, recipe)
+    features, is_positive = array_to_vector(F.col("features")), F.col("label") == 1
+    per_label = read_arrays(spark, target, recipe.version).groupBy("hour_key", "label").agg(
+        F.count("*").alias("rows"), Summarizer.sum(features).alias("sums")
+    )
+    positive_sums = F.first(F.when(is_positive, vector_to_array("sums")), ignorenulls=True)
+    zeros = F.array_repeat(F.lit(0.0), recipe.layout.size)
+    return per_label.groupBy("hour_key").agg(
+        F.sum("rows").alias("row_count"),
+        F.zeroifnull(F.sum(F.when(is_positive, F.col("rows")))).alias("positives"),
+        vector_to_array(Summarizer.sum(F.col("sums"))).alias("feature_sums"),
+        F.coalesce(positive_sums, zeros).alias("positive_feature_sums"),
+    )
+
+
 def raw_log_to_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Label the raw log, refresh the snapshots and build the training sets in one go."""
     source, database = ParquetFolder(spark, folder), scratch_database(spark)

@@ -42,6 +42,24 @@ TRAINING_ROWS = f"WITH {TRAINING} SELECT * FROM training"
 
 TRAINING_ROWS_OF_RAW_LOG = _on_new_rows(TRAINING_ROWS)
 
+# Sums of doubles depend on their order, so these agree only closely.
+FEATURE_SUMS_PER_HOUR = f"""
+WITH {TRAINING},
+cells AS (
+    SELECT printf('%08d%02d', stats_dttm, stats_hh) AS hour_key, label,
+           unnest(range(284)) AS feature_index, unnest(features) AS x
+    FROM training
+),
+summed AS (
+    SELECT hour_key, feature_index, count(*) AS row_count, count(*) FILTER (label = 1) AS positives,
+           sum(x) AS total, coalesce(sum(x) FILTER (label = 1), 0) AS positive_total
+    FROM cells GROUP BY ALL
+)
+SELECT hour_key, row_count, positives, list(total ORDER BY feature_index) AS feature_sums,
+       list(positive_total ORDER BY feature_index) AS positive_feature_sums
+FROM summed GROUP BY ALL
+"""
+
 BOTH_VERSIONS = f"""
 WITH {TRAINING}
 SELECT 'ver_01' AS version, * FROM training

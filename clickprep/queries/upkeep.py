@@ -1,4 +1,4 @@
-"""Archive, validate, migrate, repair and expire the stored logs."""
+"""Archive, validate, migrate, repair, reorganize and expire the stored logs."""
 
 from datetime import datetime
 
@@ -11,8 +11,10 @@ from clickprep.operators.labeled_log import read_as_one, split_generations
 from clickprep.plans import raw_log, retention
 from clickprep.plans.labeling import repair_reruns
 from clickprep.plans.migration import migrate_days
+from clickprep.plans.reorganization import reorganize_for_sampling
 from clickprep.queries.defaults import LOCAL
 from clickprep.reports.labeling import hourly_counts
+from clickprep.reports.samples import sample_inventory
 from clickprep.session import side_by_side
 from clickprep.sources import layouts
 from clickprep.sources.inputs import ParquetFolder, read_input
@@ -81,6 +83,13 @@ def drop_rerun_loads(spark: SparkSession, folder: str) -> DataFrame:
     return repair_reruns(history, scratch_table(spark, "repaired_history")).read()
 
 
+def reorganize_labeled_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the labeled history by day, rewrite it for sampling, and count each day's samples."""
+    history = read_input(spark, folder, "labeled_history")
+    labeled = _stored(history, "labeled_history", layouts.LABELED_HISTORY)
+    return sample_inventory(reorganize_for_sampling(spark, labeled.name).read())
+
+
 def _stored(rows: DataFrame, name: str, layout: Layout) -> Table:
     table = Table(rows.sparkSession, scratch_table(rows.sparkSession, name), layout)
     table.replace(rows)

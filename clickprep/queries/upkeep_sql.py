@@ -60,3 +60,19 @@ QUALIFY rank() OVER (
     PARTITION BY stats_dttm, stats_hh, media_script_no ORDER BY h.batch_dttm DESC
 ) = 1
 """
+
+SAMPLES_PER_DAY = """
+WITH sampled AS (
+    SELECT 'minutes' AS sample_kind, n, h.* FROM labeled_history h
+    JOIN range(10) tenths(n) ON stats_minute BETWEEN 6 * n AND 6 * n + 5
+    UNION ALL
+    SELECT 'band', n, h.* FROM labeled_history h JOIN range(20) bands(n)
+      ON random_sample::DOUBLE > n / 20 AND random_sample::DOUBLE < (n + 1) / 20
+    UNION ALL
+    SELECT 'all', 0, * FROM labeled_history
+)
+SELECT stats_dttm, sample_kind, n::INT AS sample_no, count(*) AS row_count,
+       count(*) FILTER (click_yn = 1) AS positives,
+       timezone('UTC', min(log_dttm)) AS first_event, timezone('UTC', max(log_dttm)) AS last_event
+FROM sampled GROUP BY stats_dttm, sample_kind, n
+"""

@@ -181,6 +181,17 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return file_system, file_system.makeQualified(path)
 
 
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its name, in place of any file that has it."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    # A local file system replaces by itself, and HDFS has to be told to.
+    if not file_system.rename(old, new):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        how[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(new.toUri(), file_system.getConf()).rename(old, new, how)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

@@ -22,7 +22,13 @@ VALIDATED_LOG = Layout(
     partition_by=("outcome", "stats_dttm"),
 )
 
-LABELED_LOG = Layout(schemas.LABELED_LOG, partition_by=HOUR_COLUMNS)
+# A sample is a tenth of each hour, a band of the random key, or both. In this order it is one
+# stretch of a file, or one per tenth.
+SAMPLING_ORDER = ("stats_minute DIV 6", "random_sample")
+
+LABELED_LOG = Layout(
+    schemas.LABELED_LOG, partition_by=HOUR_COLUMNS, sort_by=SAMPLING_ORDER, page_rows=1000
+)
 OLD_LABELED_LOG = Layout(
     schemas.OLD_LABELED_LOG, partition_by=("stats_dttm",), sort_by=("stats_hh",)
 )
