@@ -11,6 +11,7 @@ from clickprep.llm import (
     mixing,
     near_duplicates,
     quality,
+    repeat_groups,
     repeats,
     sharding,
     token_files,
@@ -20,7 +21,7 @@ from clickprep.llm.corpus import read_table
 from clickprep.session import scratch_path
 
 SHARDS = sharding.shard_names(64)
-TOKEN_LAYOUT = token_files.TokenLayout("word_bpe_49k.json", end_id=1, by_word=True)
+TOKEN_LAYOUT = token_files.TokenLayout("word_bpe_49k.json", end_id=1)
 
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,6 +70,11 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every occurrence of every repeat of 200 bytes or more that extends to neither side."""
+    return repeat_groups.repeat_groups(read_table(spark, sf_dir))
+
+
 def texts_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five documents share."""
     return lines.drop_shared_lines(read_table(spark, sf_dir)).select(

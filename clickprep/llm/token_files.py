@@ -40,14 +40,13 @@ _MANIFEST = "file string, n_documents long, n_sequences long, n_tokens long"
 class TokenLayout:
     """How texts become sequences.
 
-    ``end_id`` follows every document. Set ``by_word`` for a vocabulary that drops white space: it
-    then gives the same ids word by word, which is much faster. Ids take two bytes if they all fit.
+    ``end_id`` follows every document. Ids take two bytes if they all fit. A vocabulary that is
+    configured to drop white space gives the same ids word by word, and is used in that faster way.
     """
 
     vocabulary: str
     end_id: int
     pad_id: int = 0
-    by_word: bool = False
     sequence_length: int = 2048
     sequences_per_batch: int = 256
 
@@ -161,7 +160,7 @@ class _Stretch:
 def _encode(rows: Batches, encoder: Encoder, layout: TokenLayout) -> Iterator[_Stretch]:
     fits_two_bytes = max(encoder.size - 1, layout.end_id, layout.pad_id) < 1 << 16
     for chunk in chunks(rows, 4 << 20):
-        if layout.by_word:
+        if encoder.drops_white_space:
             words = split_words(chunk["text"], BETWEEN_SPACES)
             ids, counts = encoder.encode_words(
                 pc.dictionary_encode(words.strings()), words.per_text

@@ -1,7 +1,8 @@
 """Encode texts with the vocabulary of a public tokenizer."""
 
+import base64
+import json
 import os
-import re
 from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, decoders
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
@@ -26,7 +28,27 @@ _WORDS_PER_CALL = 100
 # A plain word has only letters of Latin-1, and perhaps some of these marks after them.
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 _MARKS = '.,;:!?")*#$%&'
-_PLAIN_SAMPLES = ["a", "Été,", "WORDS.", "straße", "unheardofword?!"]
+
+# The usual pattern by which byte-level vocabularies split a text. A space goes with the next word.
+_KEEPING_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The steps of those that lower the case and keep only words, digits and runs of marks instead.
+_LOWERING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_DROPPING_SPACES = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Further steps that never look beyond a word, and further ones that split at white space.
+_WITHIN_WORDS = [{"type": kind} for kind in ("NFD", "NFKC", "NFKD", "StripAccents")]
+_AT_SPACES = [{"type": kind} for kind in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")]
 
 
 def vocabulary_path(name: str) -> Path:
@@ -35,24 +57,24 @@ def vocabulary_path(name: str) -> Path:
 
 
 class Vocabulary:
-    """A ``.model`` file of SentencePiece or a ``.json`` file of the tokenizers library.
+    """A SentencePiece ``.model``, a ``.tiktoken`` file, or a ``.json`` of the tokenizers library.
 
     The file's content is broadcast, so executors need no copy of it.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         path = vocabulary_path(name)
-        if path.suffix not in (".model", ".json"):
-            raise ValueError(f"{path.name} is neither a .model nor a .json vocabulary")
-        self.name = path.name
+        kinds = {".model": PieceEncoder, ".tiktoken": RankEncoder, ".json": JsonEncoder}
+        if path.suffix not in kinds:
+            raise ValueError(f"{path.name} is neither a .model, .tiktoken nor .json vocabulary")
+        self.name, self._kind = path.name, kinds[path.suffix]
         self._shared = spark.sparkContext.broadcast({"content": path.read_bytes()})
 
     def encoder(self) -> "Encoder":
         """A worker keeps the broadcast value between tasks, and so this encoder with its words."""
         held = self._shared.value
         if "encoder" not in held:
-            kind = PieceEncoder if self.name.endswith(".model") else JsonEncoder
-            held["encoder"] = kind(held["content"])
+            held["encoder"] = self._kind(held["content"])
         return held["encoder"]
 
 
@@ -61,7 +83,7 @@ class _Shelf:
 
     def __init__(self) -> None:
         self.count = 1
-        self._bounds = np.zeros(_REMEMBERED_WORDS + 1, np.int64)
+        self._bounds = np.zeros(_REMEMBERED_WORDS + 1, np.int32)
         self._data = np.empty(_REMEMBERED_BYTES, np.uint8)
 
     def has_room(self, values: pa.Array) -> bool:
@@ -76,12 +98,18 @@ class _Shelf:
         self.count += len(values)
 
     def take(self, places: np.ndarray) -> pa.Array:
-        return pack(self._data, self._bounds[: self.count + 1]).take(places)
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(places)
 
 
 class Encoder(ABC):
     """Turns texts into flat ids and a count per text. No special tokens are added."""
 
+    # Whether a text's ids are just those of its words, one after the other.
+    drops_white_space = False
+    # What has to precede a lone word for it to be encoded as in running text.
+    word_prefix = ""
+
     def __init__(self, size: int):
         self.size = size
         # Each slot holds the place of the first word seen with that hash.
@@ -147,12 +175,32 @@ class PieceEncoder(Encoder):
         return self._model.decode(ids, num_threads=1)
 
 
+class RankEncoder(Encoder):
+    """Encodes with the byte-pair ranks of a tiktoken file."""
+
+    word_prefix = " "
+
+    def __init__(self, content: bytes):
+        lines = map(bytes.split, content.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self._model = tiktoken.Encoding(
+            "ranks", pat_str=_KEEPING_SPACES, mergeable_ranks=ranks, special_tokens={}
+        )
+        super().__init__(len(ranks))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return list(map(self._model.encode_ordinary, texts))
+
+    def _decode(self, ids: list[list[int]]) -> list[str]:
+        return list(map(self._model.decode, ids))
+
+
 class JsonEncoder(Encoder):
     """Encodes with the tokenizers library.
 
-    Most of its time goes into normalizing and splitting. Some vocabularies do no more to a plain
-    word than to lower its case and cut off its marks. For those, as trying a few words shows, plain
-    words go straight to the library's model.
+    Most of its time goes into normalizing and splitting. If the file's configuration shows that
+    those do no more to a plain word than to lower its case and cut off its marks, plain words go
+    straight to the library's model.
     """
 
     def __init__(self, content: bytes):
@@ -170,9 +218,22 @@ class JsonEncoder(Encoder):
         suffix = getattr(self._whole.model, "end_of_word_suffix", None) or ()
         tokens = map(self._whole.id_to_token, range(self.size))
         self._ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
-        cut = re.sub(f"[{_MARKS}]+", r" \g<0>", " ".join(_PLAIN_SAMPLES).lower())
-        expected = self.encode_texts(_PLAIN_SAMPLES)[0].tolist()
-        self._has_shortcut = bool(suffix) and self._bare.encode(cut).ids == expected
+
+        configuration = json.loads(content)
+        normalizers = _steps(configuration["normalizer"], "normalizers")
+        splitters = _steps(configuration["pre_tokenizer"], "pretokenizers")
+        added = [token["content"] for token in configuration["added_tokens"]]
+        self.drops_white_space = (
+            all(step in _LOWERING + _WITHIN_WORDS for step in normalizers)
+            and splitters in [_DROPPING_SPACES, *([step] for step in _AT_SPACES)]
+            and all(token.split() == [token] for token in added)
+        )
+        self.word_prefix = "" if self.drops_white_space else " "
+        self._has_shortcut = (
+            bool(suffix)
+            and (normalizers, splitters) == (_LOWERING, _DROPPING_SPACES)
+            and all(token.startswith(("<", "[")) for token in added)
+        )
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return _ids(self._whole, texts)
@@ -205,6 +266,10 @@ class JsonEncoder(Encoder):
         return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
+def _steps(stage: dict | None, listed_as: str) -> list[dict]:
+    return stage.get(listed_as, [stage]) if stage else []
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     """Few texts at a time, because the library's results take a hundred bytes per token."""
     encode = tokenizer.encode_batch_fast

@@ -15,7 +15,7 @@ _SYLLABLES = "ka lo mi ne su ra te vi po de an or el is um bé ñu gö".split()
 # Names that the operators use for their own working columns and results.
 CLASHING = (
     "row id_key text_key node label block size copies rank slot kept keep reason script weight "
-    "source_key target lines line position start length anchor owner uniform col a.b shard runs "
+    "source_key target lines line position start length anchor owner uniform col a.b group runs "
     "parent depth content stretch left count key vector cell score place"
 ).split()
 

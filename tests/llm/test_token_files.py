@@ -1,3 +1,4 @@
+import json
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -106,3 +107,14 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
     words = split_words(pa.array(texts), BETWEEN_SPACES)
     by_word = encoder.encode_words(words.strings().dictionary_encode(), words.per_text)
     assert list(map(list, by_word)) == list(map(list, encoder.encode_texts(texts)))
+
+
+def test_only_the_configuration_allows_encoding_by_word(encoder):
+    byte_level = JsonEncoder(vocabulary_path("byte_bpe_50k.json").read_bytes())
+    assert encoder.drops_white_space and not byte_level.drops_white_space
+
+    changed = json.loads(vocabulary_path("word_bpe_49k.json").read_bytes())
+    joining = {"type": "Replace", "pattern": {"String": "new york"}, "content": "nyc"}
+    changed["normalizer"]["normalizers"].append(joining)
+    across_words = JsonEncoder(json.dumps(changed).encode())
+    assert not across_words.drops_white_space and not across_words._has_shortcut
