@@ -2,12 +2,17 @@
 
 A vocabulary that was built on good text spends few, varied tokens on good text. Markup, shouting,
 mojibake and loops show as few characters per token, as tokens for raw bytes, or as low token
-entropy. What is normal depends on the language and script, so each gets its own bands, fitted on
-all of its documents. Only one row of numbers per document is stored; no text is shuffled.
+entropy. Several vocabularies are measured, since each knows some scripts better than others.
+
+Every document must lie within the fixed outer band of its script. Within that, each language and
+script gets narrower bands, fitted on all of its distinct texts. Only one row of numbers per document
+is stored; no text is shuffled.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
-from clickprep.llm.arrays import Batches, chunks, list_sums, offsets, owners, ranges, to_bytes
-from clickprep.llm.tokenizing import Vocabulary
+from clickprep.llm.arrays import Batches, chunks, list_sums, nest, offsets, owners, ranges, to_bytes
+from clickprep.llm.tokenizing import Encoder, Vocabulary
 from clickprep.llm.words import BETWEEN_SPACES, code_points, split_words
 from clickprep.operators.joins import lookup
 from clickprep.session import materialize
@@ -38,13 +43,52 @@ _SCRIPTS = {
     0x0E80: "Other",
     0x1E00: "Latin",
     0x1F00: "Greek",
-    0x2000: "Other",
+    0x2000: "Symbols",
+    0x2C00: "Other",
+    0x2E00: "Symbols",
     0x3040: "Kana",
     0x3100: "Other",
+    0x3200: "Symbols",
     0x3400: "Han",
     0xA000: "Other",
     0xAC00: "Hangul",
-    0xD800: "Other",
+    0xD800: "Symbols",
+    0xF900: "Han",
+    0xFB00: "Other",
+    0xFFF0: "Symbols",
+    0x10000: "Other",
+    0x1D000: "Symbols",
+    0x1E000: "Other",
+    0x1F000: "Symbols",
+    0x20000: "Han",
+    0x40000: "Symbols",
+}
+
+
+class OuterBand(NamedTuple):
+    """What any writing in a script achieves with the vocabulary that suits it best."""
+
+    min_chars_per_token: float
+    max_byte_share: float
+    max_chars_per_token: float = 8.0
+    min_evenness: float = 0.25
+
+
+# Wide limits for the default vocabularies. Pictures and private-use characters are no writing.
+OUTER_BANDS = {
+    "Latin": OuterBand(0.8, 0.4),
+    "Cyrillic": OuterBand(0.8, 0.4),
+    "Greek": OuterBand(0.5, 0.6),
+    "Armenian": OuterBand(0.5, 0.6),
+    "Hebrew": OuterBand(0.5, 0.6),
+    "Arabic": OuterBand(0.5, 0.6),
+    "Thai": OuterBand(0.5, 0.6),
+    "Kana": OuterBand(0.4, 0.8),
+    "Han": OuterBand(0.4, 0.8),
+    "Hangul": OuterBand(0.4, 0.8),
+    "Indic": OuterBand(0.25, 1.0),
+    "Other": OuterBand(0.2, 1.0),
+    "Symbols": OuterBand(2.0, 0.1),
 }
 
 # Entropy grows with length, so it is averaged over windows of this many tokens.
@@ -54,10 +98,10 @@ _QUARTILE_DEVIATIONS = 1.349
 
 _MEASURES = (
     f"{corpus.KEY_SCHEMA}, doc_id long, lang string, script string, n_words long, word_chars long, "
-    "n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, n_byte_tokens long, "
-    "token_entropy double"
+    "n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "fertility array<struct<n_tokens long, n_byte_tokens long, token_entropy double>>"
 )
-_LIMITS = ["min_chars_per_token", "max_chars_per_token", "max_byte_share", "min_evenness"]
+_FITTED = ("chars_per_token", "byte_share", "evenness")
 
 
 @dataclass(frozen=True)
@@ -65,47 +109,59 @@ class QualityRules:
     """When a document is rejected.
 
     The base rules need ``min_words`` words, of which at most ``max_repeat_percent`` stand in a
-    recurring window of three. A band reaches from the median by ``deviations`` robust standard
-    deviations, and at least by the share ``tolerance``, so that a large group of copies cannot
-    shrink it to a point. Entropy is a logarithm, and has its own. A band is fitted only on
-    ``min_documents`` or more that pass the base rules.
+    recurring window of three. A fitted band reaches from the median by ``deviations`` robust
+    standard deviations, and at least by the share ``tolerance``; entropy is a logarithm, and has
+    its own. Few texts tell little, so a band fitted on ``n`` is ``1 + caution / n`` times as wide.
     """
 
-    vocabulary: str = "piece_bpe_32k.model"
+    vocabularies: tuple[str, ...] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+    outer_bands: tuple[tuple[str, OuterBand], ...] = tuple(OUTER_BANDS.items())
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 4.0
     tolerance: float = 0.1
     entropy_tolerance: float = 0.05
-    min_documents: int = 20
+    caution: float = 20.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``kept`` and the ``reason`` if not kept.
 
-    ``docs`` also needs ``lang``. A document is held against the bands of its language and script.
-    If the language is null or too rare it is held against those of its script, and if that is too
-    rare as well, only the base rules apply. A value on the edge of a band is kept. Null and empty
-    texts have no words and fail the base rules. Repeated rows count, and are judged, each.
+    ``fertility`` has the measures of each vocabulary, which encodes every word as after one space.
+    Those of the first are columns too. A document is rejected if even its best vocabulary leaves it
+    outside its script's outer band, or if any puts it outside the band fitted for its group.
+
+    ``docs`` also needs ``lang``, and null is a language like any other. A value on the edge of a
+    band is kept. Null and empty texts have no words and fail the base rules. Copies of a text count
+    once in the fit, and each is judged alike.
     """
     measured = materialize(_measure(docs, rules))
-    sound = measured.where(~F.col("base_failed"))
-    banded = measured
-    for prefix, group in (("lang", ["script", "lang"]), ("script", ["script"])):
-        names = {name: f"{prefix}_{name}" for name in _LIMITS}
-        bands = _fit_bands(sound, group, rules).withColumnsRenamed(names)
-        banded = banded.join(lookup(bands), group, "left")
-
-    limit = {name: F.coalesce(f"lang_{name}", f"script_{name}") for name in _LIMITS}
+    group = F.to_json(F.struct("script", "lang")).alias("group")
+    sound = measured.where(~F.col("base_failed")).select(group, "text_key", "fertility").distinct()
+    banded = measured.select("*", group).join(lookup(_fit_bands(sound, rules)), "group", "left")
+
+    def outer(limit: str) -> Column:
+        entries = [(script, getattr(band, limit)) for script, band in rules.outer_bands]
+        return F.try_element_at(F.create_map(*map(F.lit, chain(*entries))), F.col("script"))
+
+    def beyond(limit: str) -> Column:
+        end, measure = limit.split("_", 1)
+        side, values = (1 if end == "max" else -1), F.col("fertility")[measure]
+        by_fit = F.zip_with(values, limit, lambda value, edge: side * value > side * edge)
+        by_all = F.forall(values, lambda value: side * value > side * outer(limit))
+        return by_all | F.array_contains(by_fit, True)
+
     reason = (
         F.when(F.col("n_words") < rules.min_words, "few words")
         .when(F.col("base_failed"), "repeated words")
-        .when(F.col("byte_share") > limit["max_byte_share"], "byte fallback")
-        .when(F.col("chars_per_token") < limit["min_chars_per_token"], "short tokens")
-        .when(F.col("chars_per_token") > limit["max_chars_per_token"], "long tokens")
-        .when(F.col("evenness") < limit["min_evenness"], "low entropy")
+        .when(beyond("max_byte_share"), "byte fallback")
+        .when(beyond("min_chars_per_token"), "short tokens")
+        .when(beyond("max_chars_per_token"), "long tokens")
+        .when(beyond("min_evenness"), "low entropy")
     )
-    return banded.select(*measured.columns, reason.isNull().alias("kept"), reason.alias("reason"))
+    first = (F.col("fertility")[0][name].alias(name) for name in (*_FITTED, "token_entropy"))
+    judged = banded.select(*measured.columns, *first, reason.alias("reason"))
+    return judged.withColumn("kept", F.isnull("reason"))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -114,28 +170,33 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return corpus.select_by_key(docs, rejected, listed=False)
 
 
-def _fit_bands(sound: DataFrame, group: list[str], rules: QualityRules) -> DataFrame:
-    # Rounded values fall into a bounded histogram, which each task sums up before the shuffle.
-    quartiles = [
-        F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name)
-        for name in ("chars_per_token", "byte_share", "evenness")
-    ]
+def _fit_bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each group's four limits, as arrays with an element per vocabulary."""
+
+    def quartiles(name: str, vocabulary: int) -> Column:
+        # Rounded values fall into a bounded histogram, which each task sums up before the shuffle.
+        return F.percentile(F.round(F.col("fertility")[vocabulary][name], 3), [0.25, 0.5, 0.75])
 
-    def edge(name: str, side: int, tolerance: float, relative: bool = True) -> Column:
-        low, median, high = (F.col(name)[index] for index in range(3))
-        spread = rules.deviations * (high - low) / _QUARTILE_DEVIATIONS
-        return median + side * F.greatest(spread, tolerance * (median if relative else F.lit(1)))
+    def edges(name: str, side: int, tolerance: float, relative: bool = True) -> Column:
+        def edge(quartiles: Column) -> Column:
+            low, median, high = (quartiles[index] for index in range(3))
+            spread = rules.deviations * (high - low) / _QUARTILE_DEVIATIONS
+            reach = F.greatest(spread, tolerance * (median if relative else F.lit(1)))
+            return median + side * reach * (1 + rules.caution / F.col("texts"))
 
+        return F.transform(name, edge)
+
+    vocabularies = range(len(rules.vocabularies))
+    fitted = [F.array(*(quartiles(name, n) for n in vocabularies)).alias(name) for name in _FITTED]
     return (
-        sound.groupBy(group)
-        .agg(F.count("*").alias("documents"), *quartiles)
-        .where(F.col("documents") >= rules.min_documents)
+        sound.groupBy("group")
+        .agg(F.count("*").alias("texts"), *fitted)
         .select(
-            *group,
-            edge("chars_per_token", -1, rules.tolerance).alias("min_chars_per_token"),
-            edge("chars_per_token", 1, rules.tolerance).alias("max_chars_per_token"),
-            edge("byte_share", 1, rules.tolerance, relative=False).alias("max_byte_share"),
-            edge("evenness", -1, rules.entropy_tolerance).alias("min_evenness"),
+            "group",
+            edges("chars_per_token", -1, rules.tolerance).alias("min_chars_per_token"),
+            edges("chars_per_token", 1, rules.tolerance).alias("max_chars_per_token"),
+            edges("byte_share", 1, rules.tolerance, relative=False).alias("max_byte_share"),
+            edges("evenness", -1, rules.entropy_tolerance).alias("min_evenness"),
         )
     )
 
@@ -144,30 +205,39 @@ def _measure(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(
         *corpus.key_columns(), corpus.doc_id(), F.col("lang").cast("string"), corpus.text()
     )
-    measure = partial(_measure_batches, Vocabulary(docs.sparkSession, rules.vocabulary))
+    vocabularies = [Vocabulary(docs.sparkSession, name) for name in rules.vocabularies]
+
+    def ratios(counts: Column) -> Column:
+        n_tokens, entropy = counts["n_tokens"], counts["token_entropy"]
+        most_entropy = F.log2(F.least(n_tokens, F.lit(_ENTROPY_TOKENS)))
+        return F.struct(
+            F.try_divide("word_chars", n_tokens).alias("chars_per_token"),
+            F.try_divide(counts["n_byte_tokens"], n_tokens).alias("byte_share"),
+            entropy.alias("token_entropy"),
+            F.try_divide(entropy, most_entropy).alias("evenness"),
+        )
+
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    most_entropy = F.log2(F.least("n_tokens", F.lit(_ENTROPY_TOKENS)))
-    return texts.mapInArrow(measure, _MEASURES).withColumns(
+    return texts.mapInArrow(partial(_measure_batches, vocabularies), _MEASURES).withColumns(
         {
-            "chars_per_token": F.try_divide("word_chars", "n_tokens"),
-            "byte_share": F.try_divide("n_byte_tokens", "n_tokens"),
-            "evenness": F.try_divide("token_entropy", most_entropy),
+            "fertility": F.transform("fertility", ratios),
             "base_failed": (words < rules.min_words) | repetitive,
         }
     )
 
 
-def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    encoder = vocabulary.encoder()
-    for chunk in chunks(batches, 2 << 20):
+def _measure_batches(vocabularies: list[Vocabulary], batches: Batches) -> Batches:
+    encoders = [vocabulary.encoder() for vocabulary in vocabularies]
+    for chunk in chunks(batches, 1 << 19):
         split = split_words(chunk["text"], BETWEEN_SPACES)
         words = pc.dictionary_encode(split.strings())
         word_ids = words.indices.to_numpy()
         word_chars = list_sums(
             pc.utf8_length(words.dictionary).to_numpy()[word_ids], split.per_text
         )
-        tokens, n_tokens = encoder.encode_words(words, split.per_text)
+        counts = [_token_counts(encoder, words, split.per_text) for encoder in encoders]
+        fertility = {name: np.stack([one[name] for one in counts], 1).ravel() for name in counts[0]}
         texts = to_bytes(chunk["text"])
         yield pa.record_batch(
             {
@@ -178,13 +248,22 @@ def _measure_batches(vocabulary: Vocabulary, batches: Batches) -> Batches:
                 "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts],
                 "n_dup_lines": list(map(_duplicate_lines, texts)),
                 "n_repeat_words": _repeated_words(word_ids, split.per_text),
-                "n_tokens": n_tokens,
-                "n_byte_tokens": list_sums(encoder.byte_tokens[tokens], n_tokens),
-                "token_entropy": _entropy(tokens, n_tokens),
+                "fertility": nest(fertility, owners([len(encoders)] * len(chunk)), len(chunk)),
             }
         )
 
 
+def _token_counts(encoder: Encoder, words: pa.DictionaryArray, per_text: np.ndarray) -> dict:
+    spaced = pc.utf8_replace_slice(words.dictionary, 0, 0, encoder.word_prefix)
+    words = pa.DictionaryArray.from_arrays(words.indices, spaced, safe=False)
+    tokens, n_tokens = encoder.encode_words(words, per_text)
+    return {
+        "n_tokens": n_tokens,
+        "n_byte_tokens": list_sums(encoder.byte_tokens[tokens], n_tokens),
+        "token_entropy": _entropy(tokens, n_tokens),
+    }
+
+
 def _main_scripts(texts: pa.Array, word_chars: np.ndarray) -> list[str]:
     """The script of most characters in each text's words. ASCII counts as Latin."""
     names, of_stretch = np.unique(list(_SCRIPTS.values()), return_inverse=True)

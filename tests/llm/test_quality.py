@@ -1,21 +1,29 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from clickprep.llm import queries
-from clickprep.llm.quality import QualityRules, drop_low_quality, judge_quality
-from clickprep.llm.tokenizing import vocabulary_path
+from clickprep.llm.quality import (
+    OUTER_BANDS,
+    OuterBand,
+    QualityRules,
+    drop_low_quality,
+    judge_quality,
+)
+from clickprep.llm.tokenizing import PieceEncoder, RankEncoder, vocabulary_path
 from tests.llm.support import (
     documents,
     numbered,
     odd_rows,
     per_document,
     prose,
+    read_rows,
     with_clashing_columns,
 )
 from tests.support import bag
@@ -40,6 +48,45 @@ def base_by_brute_force(text: str) -> tuple:
     )
 
 
+def fertility_of_whole_text(encoder, text: str) -> tuple[float, float, float]:
+    """Characters per token, byte share and evenness."""
+    words = WORD.findall(text)
+    ids = encoder.encode_texts([encoder.word_prefix + " ".join(words)])[0].tolist()
+    windows = [ids[: start + 128][-128:] for start in range(0, len(ids), 128)]
+    shares = [count / len(window) for window in windows for count in Counter(window).values()]
+    entropy = -sum(share * math.log2(share) for share in shares) / len(windows)
+    evenness = entropy / math.log2(len(windows[0]))
+    return sum(map(len, words)) / len(ids), encoder.byte_tokens[ids].mean(), evenness
+
+
+def kept_by_brute_force(rows, scripts: dict[int, str]) -> set[int]:
+    kinds = zip((PieceEncoder, RankEncoder), QualityRules().vocabularies)
+    encoders = [kind(vocabulary_path(name).read_bytes()) for kind, name in kinds]
+    groups, passing = defaultdict(dict), set()
+    for doc_id, text, lang, _ in rows:
+        if not base_by_brute_force(text or "")[-1]:
+            measures = [fertility_of_whole_text(encoder, text) for encoder in encoders]
+            groups[scripts[doc_id], lang][text] = np.array(measures)
+
+    for (script, lang), texts in groups.items():
+        low, median, high = np.quantile(np.round(list(texts.values()), 3), [0.25, 0.5, 0.75], 0)
+        tolerated = median * [0.1, 0, 0.05] + [0, 0.1, 0]
+        reach = np.maximum(4 * (high - low) / 1.349, tolerated) * (1 + 20 / len(texts))
+        outer = OUTER_BANDS[script]
+        for text, own in texts.items():
+            (fewest, byte_share, _), (most, _, evenness) = own.min(axis=0), own.max(axis=0)
+            if (
+                (own >= median - reach)[:, [0, 2]].all()
+                and (own <= median + reach)[:, [0, 1]].all()
+                and outer.min_chars_per_token <= most
+                and fewest <= outer.max_chars_per_token
+                and byte_share <= outer.max_byte_share
+                and evenness >= outer.min_evenness
+            ):
+                passing.add((text, lang))
+    return {doc_id for doc_id, text, lang, _ in rows if (text, lang) in passing}
+
+
 def made_of(characters: str, seed: int) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(characters, k=4)) for _ in range(120))
@@ -69,7 +116,7 @@ def test_labeled_good_documents_stay_and_most_junk_goes(spark, tables):
 
 def test_fertility_equals_that_of_the_tokenizer(spark):
     text = f"{prose(2, 80)} \U00013000\U00013001"
-    content = vocabulary_path(QualityRules().vocabulary).read_bytes()
+    content = vocabulary_path(QualityRules().vocabularies[0]).read_bytes()
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     ids = model.encode(text)
     counts = [*Counter(ids[:128]).values(), *Counter(ids[-128:]).values()]
@@ -81,8 +128,8 @@ def test_fertility_equals_that_of_the_tokenizer(spark):
     assert row.token_entropy == pytest.approx(entropy)
 
 
-@pytest.mark.parametrize("vocabulary", ["piece_bpe_32k.model", "word_bpe_49k.json"])
-def test_each_language_and_script_has_its_own_bands(spark, vocabulary):
+@pytest.mark.parametrize("second", ["byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"])
+def test_each_language_and_script_has_its_own_bands(spark, second):
     korean = "가나다라마바사아자차"
     rows = numbered(prose(seed, 120) for seed in range(40))
     rows += [(100 + seed, made_of(korean, seed), "ko", "web") for seed in range(25)]
@@ -94,12 +141,45 @@ def test_each_language_and_script_has_its_own_bands(spark, vocabulary):
         (302, made_of(korean, 99), None, "web"),
         (303, made_of("αβγδεζηθ", 0), "el", "web"),
     ]
-    verdicts = judge_quality(documents(spark, rows), QualityRules(vocabulary))
+    verdicts = judge_quality(documents(spark, rows), QualityRules(("piece_bpe_32k.model", second)))
     rejected = bag(verdicts.where("NOT kept"), "doc_id", "reason")
     assert rejected == Counter([(300, "short tokens"), (301, "byte fallback")])
     assert bag(verdicts, "script") == {("Latin",): 67, ("Hangul",): 26, ("Greek",): 1}
 
 
+def test_the_verdicts_equal_brute_force(spark, tables):
+    verdicts = queries.quality_verdicts(spark, tables).collect()
+    expected = kept_by_brute_force(read_rows(tables), {row.doc_id: row.script for row in verdicts})
+    assert {row.doc_id for row in verdicts if row.kept} == expected
+
+
+def test_junk_goes_however_rare_common_or_often_copied_it_is(spark):
+    # Junk made up for the test, and sentences that were written for it.
+    private = "".join(map(chr, range(0xE000, 0xF000)))
+    korean = (
+        "위원회는 화요일에 모여 내년 예산을 논의했고 긴 토론 끝에 이를 승인했다. 도서관은 봄부터 주말에도 "
+        "문을 열고, 오래된 다리는 여름에 고친다. 주민들은 버스 노선을 늘려 달라고 요청했으며 시장은 "
+        "가을까지 답하겠다고 약속했다. 학교 급식에는 가까운 농장의 채소가 더 많이 쓰일 예정이다. 다음 "
+        "회의는 두 달 뒤 같은 장소에서 열리며 누구나 참석해 의견을 말할 수 있다."
+    )
+    rows = [(0, prose(seed, 120), "en", "web") for seed in range(40)]
+    rows += [(1, made_of(private, seed), "rare", "web") for seed in range(19)]
+    rows += [(2, made_of(private, seed), "common", "web") for seed in range(60)]
+    rows += [(3, made_of("qxzjkvw", 0), "en", "web")] * 60
+    rows += [(4, korean, "ko", "web"), (5, made_of(private, 0), None, "web")]
+    verdicts = judge_quality(documents(spark, rows))
+    assert bag(verdicts.where("kept"), "doc_id") == {(0,): 40, (4,): 1}
+    assert verdicts.where("base_failed").isEmpty()
+
+
+def test_a_value_on_the_edge_of_a_band_is_kept(spark):
+    text, name = prose(3, 90), QualityRules().vocabularies[0]
+    value, *_ = fertility_of_whole_text(PieceEncoder(vocabulary_path(name).read_bytes()), text)
+    for edge, reason in [(value, None), (math.nextafter(value, 9), "short tokens")]:
+        rules = QualityRules((name,), (("Latin", OuterBand(edge, 0.0, value)),))
+        assert judge_quality(documents(spark, numbered([text]), 1), rules).first().reason == reason
+
+
 def test_the_filter_keeps_whole_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1005, "short", "en", "web")]))
     kept = drop_low_quality(docs)
