@@ -7,8 +7,9 @@ document frequencies keep shared boilerplate from linking unrelated texts.
 Equal texts are one node. The members of a band are not paired up. Those with too much text of their
 own to be similar to any other leave it, and the rest are verified against one pivot. That settles
 the pages of one template, and a huge group of near copies, in linear time. Only members that still
-lie in different classes then meet, so that no link is lost. Even they are never listed as pairs:
-texts are verified in tiles of bounded size, each of which returns at most one link per text.
+lie in different classes then meet. Even they are never listed as pairs: texts are verified in tiles
+of bounded size, each of which returns at most one link per text. Nothing is capped, so a link is
+lost only by the chance of the samples: about once in 20,000 pairs right at the threshold.
 """
 
 import math
@@ -31,7 +32,7 @@ from clickprep.llm.weighted_minhash import (
     sketches,
     weighted_jaccard,
 )
-from clickprep.session import ScratchTables, materialize
+from clickprep.session import ScratchTables, materialize, materialize_measured
 
 _PROFILE = (
     "node binary, text string, idf binary, weight double, shareable double, rarity double, "
@@ -53,9 +54,6 @@ class NearRules:
     """Shingles of ``shingle_words``, and ``bands`` of ``rows`` samples each.
 
     With the defaults a pair right at the threshold shares no band once in 20,000 times.
-
-    Shingles in at most ``rare_share`` of the documents all get the full weight. At 0, the weight of
-    an edit would grow with the corpus, and the copies of a popular page would drift apart.
     """
 
     shingle_words: int = 5
@@ -63,7 +61,6 @@ class NearRules:
     bands: int = 25
     rows: int = 5
     seed: int = 0
-    rare_share: float = 0.001
 
     @property
     def samples(self) -> int:
@@ -106,9 +103,15 @@ def duplicate_classes(docs: DataFrame, rules: NearRules = NearRules()) -> DataFr
 
 def drop_near_duplicates(docs: DataFrame, rules: NearRules = NearRules()) -> DataFrame:
     """One document of each class, with all its columns. Of rows equal in id and text, any one."""
-    kept = duplicate_classes(docs, rules).where("keep")
-    rows = docs.select(*corpus.key_columns(), corpus.whole_row()).dropDuplicates(corpus.KEY)
-    return rows.join(kept, corpus.KEY, "semi").select("row.*")
+    per_key = duplicate_classes(docs, rules).groupBy(corpus.KEY)
+    keys = per_key.agg(F.bool_or("keep").alias("keep"), (F.count("*") > 1).alias("repeated"))
+    single = corpus.select_by_key(docs, keys.where("repeated OR NOT keep"), listed=False)
+    repeated, measured = materialize_measured(keys.where("repeated AND keep"), keys=F.count("*"))
+    if not measured["keys"]:
+        return single
+    rows = corpus.select_by_key(docs, repeated, listed=True)
+    once = rows.select(*corpus.key_columns(), corpus.whole_row()).dropDuplicates(corpus.KEY)
+    return single.union(once.select("row.*"))
 
 
 def _profiles(
@@ -116,7 +119,7 @@ def _profiles(
 ) -> DataFrame:
     """Each distinct text that could have a near copy, with its weights, bands and sketch."""
     buckets = math.ceil(size / shingles.BLOCK_BYTES)
-    answers = scratch.write(shingles.block_frequencies(blocks, rules.shingle_words, buckets))
+    answers = shingles.block_frequencies(blocks, rules.shingle_words, buckets, scratch)
     sampler = WeightedSampler(rules.samples, rules.seed)
     profiles = scratch.write(
         blocks.select("block", "node", "text")
@@ -136,7 +139,7 @@ def _profile_block(
 ) -> pa.Table:
     found = shingle(block["text"].combine_chunks(), rules.shingle_words)
     holders = joined_frequencies(answers)[found.indices]
-    idf = inverse_frequency(holders, documents, rules.rare_share)
+    idf = inverse_frequency(holders, documents)
     weights, text_of, bounds = found.counts * idf, owners(found.per_text), offsets(found.per_text)
     weight, shareable, rarity = (
         np.bincount(text_of, values, len(block)).astype(float)

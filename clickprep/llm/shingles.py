@@ -3,8 +3,13 @@
 A row per shingle would multiply the corpus tenfold in a shuffle. Instead documents are grouped into
 blocks, and each block sends each range of hashes its sorted shingles as one packed row. The answer
 is just the frequencies in the same order. A hot shingle thus arrives once per block.
+
+Blocks and ranges both grow with the corpus, so beyond a few gigabytes they meet through levels of
+relays. A relay merges what a bounded team of senders has for one range, and deals it on to a bounded
+number of finer ranges. Rows thus grow in proportion to the corpus, and no group with it.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickprep.llm.arrays import (
     Batches,
@@ -28,11 +34,17 @@ from clickprep.llm.arrays import (
     unpack,
 )
 from clickprep.llm.words import FOLDED, hash_words, split_words
+from clickprep.session import ScratchTables
 
 # Small enough for a block's count of documents to fit 16 bits.
 BLOCK_BYTES = 3 << 20
+# The most ranges that one sender deals to, and about the most senders that one group hears from.
+FAN_OUT = 1024
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+_REQUESTS = "bucket long, block long, hashes binary, holders binary"
+_ANSWERS = "block long, bucket long, holders binary"
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -88,61 +100,98 @@ def _number_blocks(batches: Batches) -> Batches:
         yield pa.record_batch(dict(zip(chunk.schema.names, chunk.columns)) | changed)
 
 
-def inverse_frequency(holders: np.ndarray, documents: int, rare_share: float) -> np.ndarray:
-    """Smoothed, so that even a shingle of every document has some weight.
+def inverse_frequency(holders: np.ndarray, documents: int) -> np.ndarray:
+    """Smoothed, so that even a shingle of every document has some weight."""
+    return np.float32(1 + np.log((1 + documents) / (1 + holders.astype(float))))
 
-    Shingles in at most ``rare_share`` of the documents are equally rare.
-    """
-    share = (1 + holders.astype(float)) / (1 + documents)
-    return np.float32(1 - np.log(np.maximum(share, rare_share)))
 
+def block_frequencies(
+    blocks: DataFrame, size: int, buckets: int, scratch: ScratchTables
+) -> DataFrame:
+    """Stored rows of ``block``, ``bucket`` and ``holders`` for :func:`joined_frequencies`."""
+    levels = max(math.ceil(math.log2(buckets) / math.log2(FAN_OUT)), 1)
+    fan_out = math.ceil(buckets ** (1 / levels))
 
-def block_frequencies(blocks: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Rows of ``block``, ``bucket`` and ``holders`` for :func:`joined_frequencies`."""
-    return (
-        blocks.select("block", "text")
-        .mapInArrow(
-            partial(_deal_shingles, size, buckets),
-            "bucket long, block long, hashes binary, holders binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "block long, bucket long, holders binary")
-    )
+    def answered(requests: DataFrame, level: int) -> DataFrame:
+        if level == levels:
+            return scratch.write(requests.groupBy("bucket").applyInArrow(_count, _ANSWERS))
+        teams = fan_out ** (levels - level)
+        relay = F.col("bucket") * teams + F.pmod(F.xxhash64("block"), teams)
+        stored = scratch.write(requests.withColumn("relay", relay))
+        relays, finer = stored.groupBy("relay"), fan_out ** (level + 1)
+        dealt_on = relays.applyInArrow(lambda rows: _deal_on(rows, finer), _REQUESTS)
+        totals = answered(dealt_on, level + 1)
+        passed_back = relays.cogroup(totals.groupBy("block")).applyInArrow(_pass_back, _ANSWERS)
+        answers = scratch.write(passed_back)
+        scratch.discard(stored, totals)
+        return answers
+
+    texts = blocks.select("block", "text")
+    return answered(texts.mapInArrow(partial(_deal_shingles, size, fan_out), _REQUESTS), 1)
 
 
 def joined_frequencies(answers: pa.Table) -> np.ndarray:
-    """How many documents of the corpus hold each of a block's sorted hashes."""
+    """How many documents of the corpus hold each of a sender's sorted hashes."""
     return unpack(answers.sort_by("bucket")["holders"], np.float32)[0]
 
 
 def _deal_shingles(size: int, buckets: int, batches: Batches) -> Batches:
     for block in runs(batches, "block"):
         shingles = shingle(block["text"], size)
-        bucket = ((shingles.hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-        bounds = run_bounds(bucket)
-        yield pa.record_batch(
-            {
-                "bucket": bucket[bounds[:-1]],
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                "hashes": pack(shingles.hashes, bounds),
-                "holders": pack(np.bincount(shingles.indices).astype(np.uint16), bounds),
-            }
-        )
+        holders = np.bincount(shingles.indices).astype(np.uint16)
+        yield _requests(block["block"][0], shingles.hashes, holders, buckets)
 
 
-def _count_bucket(bucket: pa.Table) -> pa.Table:
-    hashes, lengths = unpack(bucket["hashes"], np.uint64)
-    _, indices = np.unique(hashes, return_inverse=True)
-    holders, _ = unpack(bucket["holders"], np.uint16)
-    totals = np.bincount(indices, holders).astype(np.float32)
-    # A block that two tasks read arrives in two rows, but gets one answer.
-    blocks, senders = np.unique(bucket["block"].to_numpy(), return_inverse=True)
-    asked = np.sort(np.repeat(senders, lengths) << 32 | indices)
-    asked = asked[run_bounds(asked)[:-1]]
-    return pa.table(
+def _requests(
+    sender: pa.Scalar, hashes: np.ndarray, holders: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    bounds = run_bounds(bucket)
+    return pa.record_batch(
         {
-            "block": blocks,
-            "bucket": pa.repeat(bucket["bucket"][0], len(blocks)),
-            "holders": pack(totals[asked & 0xFFFFFFFF], run_bounds(asked >> 32)),
+            "bucket": bucket[bounds[:-1]],
+            "block": pa.repeat(sender, len(bounds) - 1),
+            "hashes": pack(hashes, bounds),
+            "holders": pack(holders, bounds),
         }
     )
+
+
+class _Merged:
+    """The requests of one group: its distinct sorted ``hashes``, and the sum of their ``holders``."""
+
+    def __init__(self, requests: pa.Table):
+        asked, self._lengths = unpack(requests["hashes"], np.uint64)
+        self.hashes, self._indices = np.unique(asked, return_inverse=True)
+        # A block's counts fit two bytes, and a relay's need four.
+        counts, _ = unpack(requests["holders"], np.uint8)
+        counts = counts.view(np.uint16 if len(counts) == 2 * len(asked) else np.float32)
+        self.holders = np.bincount(self._indices, counts).astype(np.float32)
+        self._requests = requests
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        # A block that two tasks read arrives in two rows, but gets one answer.
+        blocks, senders = np.unique(self._requests["block"].to_numpy(), return_inverse=True)
+        asked = np.sort(np.repeat(senders, self._lengths) << 32 | self._indices)
+        asked = asked[run_bounds(asked)[:-1]]
+        return pa.table(
+            {
+                "block": blocks,
+                "bucket": pa.repeat(self._requests["bucket"][0], len(blocks)),
+                "holders": pack(totals[asked & 0xFFFFFFFF], run_bounds(asked >> 32)),
+            }
+        )
+
+
+def _count(requests: pa.Table) -> pa.Table:
+    merged = _Merged(requests)
+    return merged.answers(merged.holders)
+
+
+def _deal_on(requests: pa.Table, buckets: int) -> pa.Table:
+    merged = _Merged(requests)
+    return pa.table(_requests(requests["relay"][0], merged.hashes, merged.holders, buckets))
+
+
+def _pass_back(requests: pa.Table, totals: pa.Table) -> pa.Table:
+    return _Merged(requests).answers(joined_frequencies(totals))

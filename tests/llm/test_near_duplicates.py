@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from clickprep.llm import near_duplicates, queries, shingles
@@ -44,7 +46,7 @@ def classes_by_brute_force(rows) -> Counter:
         for shared in [text, *counts[-1]]:
             holders[shared].append(number)
     one_in = {key: (1 + len(rows)) / (1 + len(held)) for key, held in holders.items()}
-    idf = {key: 1 + math.log(min(ratio, 1000)) for key, ratio in one_in.items()}
+    idf = {key: 1 + math.log(ratio) for key, ratio in one_in.items()}
     weights = [Counter({key: n * idf[key] for key, n in own.items()}) for own in counts]
 
     def similar(one: int, other: int) -> bool:
@@ -104,11 +106,29 @@ def test_boilerplate_weighs_too_little_to_link_and_formatting_is_ignored(spark):
     assert sizes == {**dict.fromkeys([*range(30), 32, 33], 1), 30: 2}
 
 
-def test_copies_of_a_popular_page_stay_together_in_a_large_corpus(spark):
-    page = prose(6, 110)
+def test_in_a_large_corpus_copies_stay_together_and_pages_of_a_template_apart(spark):
+    page, template = prose(6, 200), prose(8, 200)
     copies = [edited(page, seed, 2) for seed in range(60)]
-    sizes = assert_classes(spark, [page, *copies, *(f"note {number}" for number in range(20_000))])
-    assert sizes[0] == 61 and len(sizes) == 20_001
+    pages = [f"{template} {prose(300 + seed, 22)}" for seed in range(30)]
+    notes = [f"note {number}" for number in range(40_000)]
+    sizes = assert_classes(spark, [page, *copies, *pages, *notes])
+    assert sizes[0] == 61 and len(sizes) == 1 + 30 + 40_000
+
+
+def test_frequencies_through_relays_are_exact_and_their_rows_stay_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "FAN_OUT", 5)
+    for count in (10, 100):
+        texts = [f"{prose(0, 9)} {prose(n % 7, 20)} {prose(n, 60)}" for n in range(count)]
+        blocks = spark.createDataFrame(pa.table({"block": range(count), "text": texts}))
+        with ScratchTables(spark, "test") as scratch:
+            answers = shingles.block_frequencies(blocks, 5, count, scratch).toArrow()
+        assert len(answers) <= 5 * count
+
+        own = [shingles.shingle(pa.array([text]), 5).hashes.tolist() for text in texts]
+        holders = Counter(value for hashes in own for value in hashes)
+        for block, hashes in enumerate(own):
+            found = shingles.joined_frequencies(answers.filter(pc.field("block") == block))
+            assert found.tolist() == [holders[value] for value in hashes]
 
 
 def test_pages_of_one_template_are_told_apart_without_comparing_any_two(spark, monkeypatch):
