@@ -1,117 +1,178 @@
-"""List maximal repeats whole, with all their occurrences.
+"""List every maximal repeat whole, with all its occurrences.
 
-The suffix arrays see one segment at a time, so they give a long repeat in overlapping parts. Parts
-whose occurrences lie alike are chained. A chain may still end within a more frequent repeat, so
-each is then grown until its occurrences differ on both sides.
+The suffix arrays of :mod:`clickprep.llm.repeats` see one segment at a time, which is enough to tell
+where a maximal repeat may begin. From there the suffixes are followed in passes that look ever
+farther ahead. The occurrences that agree so far are a *node* of the interval tree. Its distinct
+continuations are counted, sorted and scanned for intervals that extend to neither side. One that
+still has several occurrences with different bytes before them is a node of the next pass.
+
+A node whose continuations are too many for a task is followed only to its next fork, where it
+splits. So no group is unbounded, and none is cut.
 """
 
 import os
 from functools import partial, reduce
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickprep.llm import corpus
-from clickprep.llm.arrays import Batches, chunks
+from clickprep.llm.arrays import Batches, whole_groups
 from clickprep.llm.corpus import KEY
-from clickprep.llm.repeats import RepeatRules, repeat_parts
+from clickprep.llm.repeats import RepeatRules, repeat_starts
+from clickprep.llm.suffix_array import DIVERSE, diverse_intervals
+from clickprep.operators.joins import lookup
 from clickprep.session import ScratchTables, materialize
 
+# The most bytes of one node's distinct continuations that a task is given.
+NODE_BYTES = 4 << 20
+_BATCH_BYTES = 4 << 20
+
+_AHEAD = pa.schema(
+    {
+        **dict.fromkeys([*KEY, "doc_id", "copies", "start", "length", "before"], pa.int64()),
+        **dict.fromkeys(["node", "after"], pa.binary()),
+    }
+)
+_REPEAT = pa.struct({"repeat_id": pa.string(), "n_bytes": pa.int64(), "n_occurrences": pa.int64()})
+_SCANNED = pa.schema({"branch": pa.string(), "repeats": pa.list_(_REPEAT), "goes_on": pa.bool_()})
+
 
 def repeat_groups(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """One row per occurrence: ``repeat_id``, ``n_bytes``, ``n_occurrences``, ``doc_id``, ``start``.
 
-    No group can be extended to either side, and each lists all its occurrences. Together they cover
-    exactly what :func:`clickprep.llm.repeats.remove_repeats` cuts out. A long repeat that is
-    nothing but more frequent ones end to end is listed as those. Repeated rows count in
-    ``n_occurrences`` but are listed once.
+    A group is a string of ``rules.min_bytes`` or more whose occurrences differ both in the byte
+    before and in the byte after them; the edge of a text differs from everything. Together they
+    cover exactly what :func:`clickprep.llm.repeats.remove_repeats` cuts out. Repeated rows count in
+    ``n_occurrences`` but are listed once. Null, empty and short texts hold none.
+
+    Repeats nest, so the list can be far longer than the corpus: a loop of ``n`` turns holds ``n``
+    repeats with up to ``n`` occurrences each. Collapse loops and near copies first.
     """
-    texts = corpus.keyed_texts(docs).dropDuplicates(KEY)
     with ScratchTables(docs.sparkSession, "repeat-groups") as scratch:
-        parts = scratch.write(repeat_parts(docs, rules, scratch))
-        chains = parts.drop("length").join(scratch.write(_chains(parts, scratch)), "repeat_id")
-        whole = _grown(scratch.write(chains), texts, rules.min_bytes, scratch)
-        # Chains that grew into the same repeat now have the same first occurrence and length.
-        repeat_id = F.md5(F.concat_ws("/", "origin_text", "origin_start", "length"))
-        return materialize(
-            whole.join(texts.drop("text"), KEY)
-            .withColumns({"repeat_id": repeat_id, "n_bytes": F.col("length")})
-            .select("repeat_id", "n_bytes", "n_occurrences", "doc_id", "start")
-            .distinct()
+        starts = repeat_starts(docs, rules, scratch)
+        growing = scratch.write(starts.withColumn("length", F.lit(rules.min_bytes).cast("long")))
+        holders = corpus.keyed_texts(docs).join(growing.select(KEY).distinct(), KEY, "semi")
+        holders = scratch.write(
+            holders.groupBy(*KEY, "doc_id", F.col("text").cast("binary").alias("text")).count()
         )
-
-
-def _chains(parts: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The first part of each chain, its first occurrence, and the chain's ``length``."""
-    place = F.struct(F.concat_ws("/", *KEY).alias("origin_text"), "start")
-    origins = scratch.write(parts.groupBy("repeat_id").agg(F.min(place).alias("origin")))
-    placement = F.xxhash64(*KEY, F.col("start") - F.col("origin.start"))
-    in_order = Window.partitionBy("layout", "origin_text").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        listed, reach = [], rules.min_bytes
+        while True:
+            places = F.collect_list(F.struct("start", "length")).alias("places")
+            with_places = holders.join(growing.groupBy(KEY).agg(places), KEY)
+            ahead = with_places.mapInArrow(partial(_look_ahead, reach), from_arrow_schema(_AHEAD))
+            judged = _judged(_within_reach(scratch.write(ahead), reach), scratch)
+            listed.append(judged.select(F.inline("repeats"), "doc_id", "start"))
+
+            longer = (F.col("length") + F.col("reach")).alias("length")
+            growing, measured = scratch.write_measured(
+                judged.where("goes_on").select(*KEY, "start", longer),
+                occurrences=F.count("*"),
+            )
+            if not measured["occurrences"]:
+                return materialize(reduce(DataFrame.union, listed))
+            reach = min(8 * reach, _BATCH_BYTES)
+
+
+def _within_reach(ahead: DataFrame, reach: int) -> DataFrame:
+    """Add how far each node is followed, and the ``branch`` that each occurrence takes there."""
+    crowded = (
+        ahead.select("node", "after")
+        .distinct()
+        .groupBy("node")
+        .agg(F.sum(F.length("after")), F.min("after"), F.max("after"))
+        .toDF("node", "size", "least", "greatest")
+        .where(F.col("size") > NODE_BYTES)
+        .select("node", (_agreed_bytes("least", "greatest") + 1).alias("fork"))
+    )
     return (
-        parts.join(origins, "repeat_id")
-        .groupBy("repeat_id", "origin", "length")
-        .agg(F.bit_xor(placement).alias("layout"))
-        .select("repeat_id", "layout", "origin.*", F.expr("origin.start + length").alias("end"))
-        .withColumn("breaks", F.col("start") > reached)
-        .withColumn("chain", F.count_if("breaks").over(in_order))
-        .groupBy("layout", "origin_text", "chain")
-        .agg(
-            F.min_by("repeat_id", F.struct("start", "end")).alias("repeat_id"),
-            F.min("start").alias("origin_start"),
-            (F.max("end") - F.min("start")).alias("length"),
-        )
-        .drop("layout", "chain")
+        ahead.join(lookup(crowded), "node", "left")
+        .withColumn("reach", F.least("fork", F.lit(reach)).cast("int"))
+        .withColumn("after", F.substring("after", 1, "reach"))
+        .withColumn("branch", F.md5(F.concat("node", "after")))
     )
 
 
-def _grown(growing: DataFrame, texts: DataFrame, reach: int, scratch: ScratchTables) -> DataFrame:
-    """Look ``reach`` bytes to both sides, and eight times as far wherever they all agree."""
-    before, after = F.col("before"), F.col("after")
-    finished = []
-    while not finished or not growing.isEmpty():
-        places = F.collect_list(F.struct("repeat_id", "start", "length")).alias("places")
-        growth = scratch.write(
-            texts.join(growing.groupBy(KEY).agg(places), KEY)
-            .select(F.col("text").cast("binary"), "places")
-            .mapInArrow(
-                partial(_surroundings, reach), "repeat_id string, before binary, after binary"
-            )
-            .groupBy("repeat_id")
-            .agg(_agreed_bytes("before"), _agreed_bytes("after"))
-        )
-        moved = {name: F.col(name) - before for name in ("start", "origin_start")}
-        grown = growing.join(growth, "repeat_id").withColumns(
-            {**moved, "length": before + F.col("length") + after}
+def _judged(ahead: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Each occurrence with the ``repeats`` that end within reach, and whether it ``goes_on``."""
+    alike = F.min("before") == F.max("before")
+    scanned = (
+        ahead.groupBy("node", "length", "reach", "branch", "after")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.when(alike, F.min("before")).otherwise(DIVERSE).alias("before"),
         )
-        goes_on = F.greatest(before, after) == reach
-        finished.append(grown.where(~goes_on))
-        growing, reach = scratch.write(grown.where(goes_on).select(growing.columns)), 8 * reach
-    return reduce(DataFrame.unionByName, finished)
+        .repartition("node")
+        .sortWithinPartitions("node", "after")
+        .mapInArrow(_scan_batches, from_arrow_schema(_SCANNED))
+    )
+    return ahead.join(scratch.write(scanned), "branch")
 
 
-def _agreed_bytes(name: str) -> Column:
+def _agreed_bytes(least: str, greatest: str) -> Column:
     """What the least and the greatest of some strings have in common, they all have."""
 
     def shared(least: pa.Array, greatest: pa.Array) -> pa.Array:
         pairs = zip(least.to_pylist(), greatest.to_pylist())
         return pa.array([len(os.path.commonprefix(pair)) for pair in pairs], pa.int64())
 
-    return F.arrow_udf(shared, "long")(F.min(name), F.max(name)).alias(name)
-
-
-def _surroundings(reach: int, batches: Batches) -> Batches:
-    """The bytes after each place, and those before it from the nearest on."""
-    for chunk in chunks(batches, 1 << 16):
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "repeat_id": repeat_id,
-                    "before": text[max(start - reach, 0) : start][::-1],
-                    "after": text[start + length : start + length + reach],
-                }
-                for text, places in map(dict.values, chunk.to_pylist())
-                for repeat_id, start, length in map(dict.values, places)
-            ]
-        )
+    return F.arrow_udf(shared, "long")(least, greatest)
+
+
+def _look_ahead(reach: int, batches: Batches) -> Batches:
+    """For each place: the byte before it, a hash of what it holds, and the bytes after it."""
+    occurrences = (
+        {
+            **{name: holder[name] for name in (*KEY, "doc_id")},
+            "copies": holder["count"],
+            "start": start,
+            "length": length,
+            "before": holder["text"][start - 1] if start else DIVERSE,
+            "node": xxhash.xxh3_128_digest(holder["text"][start : start + length]),
+            "after": holder["text"][start + length : start + length + reach],
+        }
+        for batch in batches
+        for holder in batch.to_pylist()
+        for start, length in map(dict.values, holder["places"])
+    )
+    while some := list(islice(occurrences, max(_BATCH_BYTES // reach, 1))):
+        yield pa.RecordBatch.from_pylist(some, _AHEAD)
+
+
+def _scan_batches(batches: Batches) -> Batches:
+    for nodes in whole_groups(batches, "node"):
+        branches = nodes.to_pylist()
+        for _, of_node in groupby(branches, itemgetter("node")):
+            _scan_node(list(of_node))
+        yield pa.RecordBatch.from_pylist(branches, _SCANNED)
+
+
+def _scan_node(branches: list[dict]) -> None:
+    """Set ``repeats`` and ``goes_on`` of a node's sorted continuations."""
+    afters = [branch["after"] for branch in branches]
+    common = [*(len(os.path.commonprefix(pair)) for pair in pairwise(afters)), -1]
+    # The scan takes 0 for "nothing in common", so lengths are raised by one on the way.
+    befores = [branch["before"] for branch in branches]
+    intervals = diverse_intervals([size + 1 for size in common], befores)
+    repeats = [(size - 1, first, count) for size, first, count in intervals]
+    for place, branch in enumerate(branches):
+        size = len(branch["after"])
+        is_repeated = branch["copies"] > 1 and branch["before"] == DIVERSE
+        branch.update(repeats=[], goes_on=is_repeated and size == branch["reach"])
+        if is_repeated and max(common[place - 1], common[place]) < size < branch["reach"]:
+            repeats.append((size, place, 1))
+
+    for size, first, count in repeats:
+        members = branches[first : first + count]
+        repeat = {
+            "repeat_id": xxhash.xxh3_128_hexdigest(members[0]["node"] + afters[first][:size]),
+            "n_bytes": members[0]["length"] + size,
+            "n_occurrences": sum(member["copies"] for member in members),
+        }
+        for member in members:
+            member["repeats"].append(repeat)

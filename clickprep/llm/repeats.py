@@ -4,7 +4,8 @@ One suffix array over a corpus would shuffle every suffix. Instead each text is
 overlapping segments, such that equal windows always lie in segments with the same anchor:
 
 1. Only fingerprints of the segments are shuffled. Those whose anchor occurs once cannot repeat.
-2. Equal segments become one with a count, so any number of copies costs as much as two.
+2. Equal segments become one with a count, so any number of copies costs as much as two. Where a
+   text loops, that happens before the first shuffle.
 3. The distinct segments are fetched and dealt out by anchor. Each task sorts their suffixes and
    scans the common-prefix interval tree for maximal repeats.
 4. The repeats are joined back to every place where their segments stand.
@@ -21,13 +22,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
-from clickprep.llm.arrays import Batches, chunks, list_sums, nest, offsets, owners, ranges
+from clickprep.llm.arrays import Batches, chunks, nest, owners
 from clickprep.llm.corpus import KEY
-from clickprep.llm.suffix_array import WindowHasher, cut_segments, maximal_repeats
+from clickprep.llm.suffix_array import (
+    WindowHasher,
+    cut_segments,
+    fold_loops,
+    maximal_repeats,
+    promising_suffixes,
+)
 from clickprep.operators.joins import measured_lookup
 from clickprep.session import ScratchTables, materialize
 
@@ -65,9 +72,9 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     """
     texts = _byte_texts(docs)
     with ScratchTables(docs.sparkSession, "repeats") as scratch:
-        covered = _search(texts, rules, scratch, _covered_stretches, _PLACE)
-        stretches = F.sort_array(F.collect_set(F.struct("start", "length")))
-        per_text = materialize(covered.groupBy(KEY).agg(stretches.alias("covered")))
+        covered = _search(texts, rules, scratch, _covered_stretches, _over_whole_series)
+        spans = F.sort_array(F.collect_list(F.struct("start", "length")))
+        per_text = materialize(_merged(covered).groupBy(KEY).agg(spans.alias("covered")))
     return (
         texts.join(per_text, KEY, "left")
         .select("doc_id", "text", "covered")
@@ -78,13 +85,36 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     )
 
 
-def repeat_parts(docs: DataFrame, rules: RepeatRules, scratch: ScratchTables) -> DataFrame:
-    """Every occurrence of the repeats within segments, each of which is a repeat or part of one.
+def repeat_starts(docs: DataFrame, rules: RepeatRules, scratch: ScratchTables) -> DataFrame:
+    """The text's key and ``start`` of all occurrences of each window that may begin a repeat.
 
-    Has the text's key, ``start``, ``length``, ``repeat_id`` and ``n_occurrences``.
+    No other window has two occurrences that differ in the byte before them.
     """
-    schema = f"{_PLACE}, repeat_id string, n_occurrences long"
-    return _search(_byte_texts(docs), rules, scratch, _all_occurrences, schema).distinct()
+    found = _search(_byte_texts(docs), rules, scratch, _possible_starts, _at_each_of_series)
+    return found.select(*KEY, "start").distinct()
+
+
+def _over_whole_series(placed: DataFrame) -> DataFrame:
+    """The segments of a series repeat each other and overlap, so one stretch covers them all."""
+    return placed.withColumn("length", F.expr("length + stride * (times - 1)"))
+
+
+def _at_each_of_series(placed: DataFrame) -> DataFrame:
+    turns = placed.withColumn("times", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    return turns.withColumn("start", F.expr("start + stride * times"))
+
+
+def _merged(covered: DataFrame) -> DataFrame:
+    """Each text's maximal runs of stretches that touch or overlap."""
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    in_order = Window.partitionBy(KEY).orderBy("start", "length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        covered.withColumn("opens", start > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*KEY, "run")
+        .agg(F.min(start).alias("start"), (F.max(end) - F.min(start)).alias("length"))
+    )
 
 
 def _byte_texts(docs: DataFrame) -> DataFrame:
@@ -93,13 +123,16 @@ def _byte_texts(docs: DataFrame) -> DataFrame:
 
 
 def _search(
-    texts: DataFrame, rules: RepeatRules, scratch: ScratchTables, report: Callable, schema: str
+    texts: DataFrame, rules: RepeatRules, scratch: ScratchTables, report: Callable, unfold: Callable
 ) -> DataFrame:
-    """What ``report`` says about the repeats of each segment, placed in the texts by their key."""
+    """What ``report`` says about the repeats of each segment, placed in the texts by their key.
+
+    ``unfold`` carries it over from the first of a series of ``times`` equal segments to the others.
+    """
     cut = partial(_cut_batches, rules.min_bytes, WindowHasher(rules.anchor_bytes))
     segments = scratch.write(
         texts.select(*KEY, "copies", "text").mapInArrow(
-            cut, f"{corpus.KEY_SCHEMA}, copies long, {_PLACE}"
+            cut, f"{corpus.KEY_SCHEMA}, copies long, {_PLACE}, times long, stride long"
         )
     )
     counts = segments.groupBy("anchor").agg(F.sum("copies").alias("copies"))
@@ -117,20 +150,21 @@ def _search(
     found = (
         distinct.join(crowded, "anchor", "anti")
         .groupBy(F.pmod("anchor", buckets))
-        .applyInArrow(lambda bucket: report(bucket, windows), schema)
+        .applyInArrow(lambda bucket: report(bucket, windows), _PLACE)
     )
     if crowding["anchors"]:
         as_texts = distinct.join(crowded, "anchor").withColumnsRenamed(dict(zip(_SEGMENT, KEY)))
         finer = _search(
-            as_texts, replace(rules, anchor_bytes=rules.min_bytes), scratch, report, schema
+            as_texts, replace(rules, anchor_bytes=rules.min_bytes), scratch, report, unfold
         )
         found = found.unionByName(finer.withColumnsRenamed(dict(zip(KEY, _SEGMENT))))
 
-    places = shared.select(*_SEGMENT, *KEY, F.col("start").alias("segment_start"))
+    places = shared.drop("copies", "length").withColumnRenamed("start", "segment_start")
     return (
         places.join(scratch.write(found), _SEGMENT)
         .withColumn("start", F.col("segment_start") + F.col("start"))
-        .drop(*_SEGMENT, "segment_start")
+        .transform(unfold)
+        .drop(*_SEGMENT, "segment_start", "times", "stride")
     )
 
 
@@ -170,14 +204,19 @@ def _fingerprints(pieces: list[bytes], seed: int) -> np.ndarray:
 def _cut_batches(window: int, anchors: WindowHasher, batches: Batches) -> Batches:
     for chunk in chunks(batches, 1 << 19):
         texts = chunk["text"].to_pylist()
-        rows, starts, ends, at = cut_segments(texts, window, anchors)
+        segments = cut_segments(texts, window, anchors)
+        firsts, times, strides = fold_loops(texts, *segments[:3])
+        rows, starts, ends, at = (column[firsts] for column in segments)
         yield pa.record_batch(
             {
-                **{name: chunk[name].take(rows) for name in (*KEY, "copies")},
+                **{name: chunk[name].take(rows) for name in KEY},
+                "copies": chunk["copies"].to_numpy()[rows] * times,
                 "anchor": _fingerprints(_pieces(texts, rows, at, at + anchors.width), seed=0),
                 "content": _fingerprints(_pieces(texts, rows, starts, ends), seed=1),
                 "start": starts,
                 "length": ends - starts,
+                "times": times,
+                "stride": strides,
             }
         )
 
@@ -211,24 +250,15 @@ def _covered_stretches(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
     return pa.table({name: bucket[name] for name in _SEGMENT} | stretches).filter(ends > 0)
 
 
-def _all_occurrences(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
-    texts, copies = bucket["text"].to_pylist(), bucket["copies"].to_numpy()
-    tables = []
-    for repeats in maximal_repeats(texts, copies, windows):
-        repeat, suffix = owners(repeats.sizes), ranges(repeats.firsts, repeats.sizes)
-        rows, first_starts = repeats.strings[suffix], repeats.starts[repeats.firsts]
-        contents = _pieces(
-            texts, repeats.strings[repeats.firsts], first_starts, first_starts + repeats.lengths
+def _possible_starts(bucket: pa.Table, windows: WindowHasher) -> pa.Table:
+    found = promising_suffixes(bucket["text"].to_pylist(), bucket["copies"].to_numpy(), windows)
+    tables = [
+        pa.table(
+            {name: bucket[name].take(rows) for name in _SEGMENT}
+            | {"start": starts, "length": np.full(len(rows), windows.width)}
         )
-        occurrences = {
-            "start": repeats.starts[suffix],
-            "length": repeats.lengths[repeat],
-            "repeat_id": pa.array(
-                map(xxhash.xxh3_128_hexdigest, contents), pa.string()
-            ).take(repeat),
-            "n_occurrences": list_sums(copies[rows], repeats.sizes)[repeat],
-        }
-        tables.append(pa.table({name: bucket[name].take(rows) for name in _SEGMENT} | occurrences))
+        for rows, starts, _ in found
+    ]
     return pa.concat_tables(tables) if tables else pa.table({})
 
 
@@ -237,12 +267,6 @@ def _remove_batches(batches: Batches) -> Batches:
         texts = chunk["text"].to_pylist()
         sizes = np.array([len(text) for text in texts])
         _, rows, starts, ends = _listed(chunk["covered"])
-        # Shifted so that stretches of different texts never touch.
-        shift = offsets(sizes + 1)[rows]
-        reached = np.maximum.accumulate(ends + shift)
-        opens = starts + shift > np.append(-1, reached)[:-1]
-        rows, starts, ends = rows[opens], starts[opens], (reached - shift)[np.roll(opens, -1)]
-
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         for row in np.flatnonzero(np.diff(bounds)):
             own, text = slice(bounds[row], bounds[row + 1]), texts[row]

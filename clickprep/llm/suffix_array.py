@@ -9,7 +9,7 @@ import numpy as np
 from clickprep.llm.arrays import locate, offsets, owners, ranges, run_bounds
 
 # The byte before a suffix, where the occurrences disagree on it or a string has none.
-_DIVERSE = -1
+DIVERSE = -1
 _BASE = 0x9E3779B97F4A7C15
 # Windows that are hashed at once, few enough to stay in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -44,6 +44,9 @@ def cut_segments(texts: list[bytes], window: int, anchors: WindowHasher) -> tupl
 
     A window's anchor is its leftmost substring with the least hash, so equal windows have equal
     anchors. A segment spans consecutive windows with the same anchor, and each window lies in one.
+
+    A substring with a short period ties with its own repeats, and as an anchor would move with every
+    window. So it is chosen only where the whole window loops; see :func:`fold_loops`.
     """
     lengths = np.array([len(text) for text in texts])
     chosen = _anchor_positions(np.frombuffer(b"".join(texts), np.uint8), window, anchors)
@@ -61,7 +64,10 @@ def _anchor_positions(data: np.ndarray, window: int, anchors: WindowHasher) -> n
     choices = window - anchors.width + 1
     chosen = np.empty(max(len(data) - window + 1, 0), np.uint32)
     for start in range(0, len(chosen), _WINDOWS_AT_ONCE // 2):
-        least = anchors(data[start : start + _WINDOWS_AT_ONCE // 2 + window - 1])
+        part = data[start : start + _WINDOWS_AT_ONCE // 2 + window - 1]
+        least = anchors(part) >> 1
+        for is_periodic in _periodic_substrings(part, anchors.width) if choices > 1 else ():
+            least[is_periodic] |= np.uint64(1 << 63)
         # With the position in the low half, a sliding minimum yields the leftmost least hash.
         least &= np.uint64(0xFFFFFFFF << 32)
         least |= np.arange(start, start + len(least), dtype=np.uint64)
@@ -74,6 +80,45 @@ def _anchor_positions(data: np.ndarray, window: int, anchors: WindowHasher) -> n
     return chosen
 
 
+def _periodic_substrings(data: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Masks that together mark the substrings whose period is at most a quarter of their width."""
+    # Every shorter period has a multiple among these.
+    for period in range(width // 8 + 1, width // 4 + 1):
+        repeats, covered = data[:-period] == data[period:], 1
+        while repeats.any():
+            if covered == width - period:
+                yield repeats
+                break
+            step = min(covered, width - period - covered)
+            repeats, covered = repeats[:-step] & repeats[step:], covered + step
+
+
+def fold_loops(
+    texts: list[bytes], rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first of each series of equal, evenly spaced segments, with its size and its stride.
+
+    Megabytes of one repeated character thus become a single segment with a count.
+    """
+    strides, lengths = np.diff(starts, append=0), ends - starts
+    follows = np.zeros(len(rows), bool)
+    follows[1:] = (rows[1:] == rows[:-1]) & (lengths[1:] == lengths[:-1])
+    follows[1:] &= strides[1:] == strides[:-1]
+    # A series of two is not worth comparing.
+    edges = np.flatnonzero(np.diff(follows, append=False)).reshape(-1, 2)
+    follows[:] = False
+    for first, last in edges[edges[:, 1] - edges[:, 0] > 1]:
+        stretch = np.frombuffer(texts[rows[first]], np.uint8)[starts[first] : ends[last]]
+        breaks = np.flatnonzero(stretch[: -strides[first]] != stretch[strides[first] :])
+        before, after = (
+            np.searchsorted(breaks, edge[first:last] - starts[first]) for edge in (starts, ends)
+        )
+        follows[first + 1 : last + 1] = before == after
+    firsts = np.flatnonzero(~follows)
+    times = np.diff(firsts, append=len(rows))
+    return firsts, times, strides[firsts] * (times > 1)
+
+
 @dataclass(frozen=True)
 class RepeatIntervals:
     """A stretch of a suffix array, and the maximal repeats in it.
@@ -105,7 +150,7 @@ def maximal_repeats(
     They are the intervals of the common-prefix interval tree whose suffixes are not all preceded by
     the same byte (Abouelhoda, Kurtz and Ohlebusch, 2004).
     """
-    for rows, starts, before in _promising_suffixes(strings, copies, windows):
+    for rows, starts, before in promising_suffixes(strings, copies, windows):
         suffixes = [strings[row][start:] for row, start in zip(rows.tolist(), starts.tolist())]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         rows, starts, before = rows[order], starts[order], before[order]
@@ -116,11 +161,11 @@ def maximal_repeats(
         is_copied = (starts == 0) & (copies[rows] > 1)
         alone = is_copied & (lengths > np.maximum(common, np.roll(common, 1)))
         leaves = [(lengths[index], index, 1) for index in np.flatnonzero(alone)]
-        intervals = [*leaves, *_diverse_intervals(common.tolist(), before.tolist())]
+        intervals = [*leaves, *diverse_intervals(common.tolist(), before.tolist())]
         yield RepeatIntervals(rows, starts, *np.array(intervals, np.int64).reshape(-1, 3).T)
 
 
-def _promising_suffixes(strings: list[bytes], copies: np.ndarray, windows: WindowHasher):
+def promising_suffixes(strings: list[bytes], copies: np.ndarray, windows: WindowHasher):
     """Yield the string, start and preceding byte of suffixes, whole subtrees at a time.
 
     Suffixes with the same first window form a subtree. If one byte precedes them all, no interval
@@ -133,12 +178,12 @@ def _promising_suffixes(strings: list[bytes], copies: np.ndarray, windows: Windo
     hashes = windows(data)[positions]
     order = np.argsort(hashes)
     rows, starts = owners(counts)[order], ranges(0, counts)[order]
-    before = np.where(starts > 0, data[positions[order] - 1].astype(np.int16), _DIVERSE)
+    before = np.where(starts > 0, data[positions[order] - 1].astype(np.int16), DIVERSE)
 
     bounds = run_bounds(hashes[order])
     least, most = (pick.reduceat(before, bounds[:-1]) for pick in (np.minimum, np.maximum))
     repeated = np.add.reduceat(copies[rows], bounds[:-1]) > 1
-    promising = repeated & ((least != most) | (least == _DIVERSE))
+    promising = repeated & ((least != most) | (least == DIVERSE))
     firsts, sizes = bounds[:-1][promising], np.diff(bounds)[promising]
     batches = run_bounds(offsets(sizes)[:-1] // _SUFFIXES_AT_ONCE)
     for low, high in zip(batches, batches[1:]):
@@ -156,7 +201,7 @@ def _common_prefixes(suffixes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.append(common, 0)
 
 
-def _diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:
+def diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[int, int, int]]:
     """Walk the interval tree bottom up, and yield the length, first suffix and size of repeats."""
     stack: list[tuple[int, int, int]] = []
     for index, (shared, byte) in enumerate(zip(common, before)):
@@ -164,8 +209,8 @@ def _diverse_intervals(common: list[int], before: list[int]) -> Iterator[tuple[i
         while stack and stack[-1][0] >= shared:
             length, first, others = stack.pop()
             if others != byte:
-                byte = _DIVERSE
-            if length > shared and byte == _DIVERSE:
+                byte = DIVERSE
+            if length > shared and byte == DIVERSE:
                 yield length, first, index + 1 - first
         if shared:
             stack.append((shared, first, byte))

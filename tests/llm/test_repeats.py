@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,10 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickprep.llm import queries
-from clickprep.llm.repeat_groups import repeat_groups
+from clickprep.llm import queries, repeat_groups
 from clickprep.llm.repeats import RepeatRules, remove_repeats
-from clickprep.llm.suffix_array import WindowHasher, cut_segments, maximal_repeats
+from clickprep.llm.suffix_array import WindowHasher, cut_segments, fold_loops, maximal_repeats
 from tests.llm.support import documents, edited, numbered, prose, read_rows
 from tests.support import bag
 
@@ -127,17 +127,81 @@ def test_a_crowded_anchor_is_searched_again_and_loses_nothing(spark):
     assert_removal(spark, texts + texts[:5], RepeatRules(60, anchor_bytes=8, max_segments=3))
 
 
+def groups_of(spark, texts: list[str], rules: RepeatRules) -> dict[bytes, set]:
+    places, names = defaultdict(set), set()
+    for row in repeat_groups.repeat_groups(documents(spark, numbered(texts)), rules).collect():
+        repeat = texts[row.doc_id].encode()[row.start :][: row.n_bytes]
+        assert (row.doc_id, row.start) not in places[repeat]
+        places[repeat].add((row.doc_id, row.start))
+        names.add((repeat, row.repeat_id, row.n_occurrences))
+    assert len(names) == len(places) == len({name for _, name, _ in names})
+    assert all(count == len(places[repeat]) for repeat, _, count in names)
+    return places
+
+
 def test_groups_are_whole_and_list_every_occurrence(spark):
     long, other = prose(3, 40).replace(" ", "_"), prose(4, 12).replace(" ", "_")
     texts = [f"A{long}B", f"C{long}D{other}E", f"F{long[:70]}G", f"{other}H{other}", prose(5, 30)]
-    groups = defaultdict(set)
-    docs = documents(spark, numbered(texts))
-    for row in repeat_groups(docs, RepeatRules(30, anchor_bytes=8)).collect():
-        repeat = texts[row.doc_id].encode()[row.start :][: row.n_bytes]
-        groups[repeat, row.n_occurrences].add((row.doc_id, row.start))
     expected = maximal_by_brute_force([text.encode() for text in texts], 30)
     assert len(expected) == 3
-    assert groups == {(repeat, len(found)): found for repeat, found in expected.items()}
+    assert groups_of(spark, texts, RepeatRules(30, anchor_bytes=8)) == expected
+
+
+def test_a_repeat_that_two_more_frequent_ones_cover_is_listed_too(spark):
+    shared = "".join(map(str, range(1000, 1250)))
+    texts = [f"a{shared}b", f"c{shared}d", f"e{shared[:700]}f", f"g{shared[300:]}h"]
+    sizes = {len(repeat): len(at) for repeat, at in groups_of(spark, texts, RepeatRules()).items()}
+    assert sizes == {1000: 2, 700: 3, 400: 4}
+
+
+@pytest.mark.parametrize("node_bytes", [repeat_groups.NODE_BYTES, 150])
+def test_groups_of_random_and_looping_texts_equal_brute_force(spark, monkeypatch, node_bytes):
+    draw = random.Random(node_bytes)
+    texts = ["".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(40)]
+    texts += [f"{number}common line{prose(number, 3)}" for number in range(40)]
+    texts += [*texts[:3], "x" * 18, "é" + "xyz" * 9]
+    monkeypatch.setattr(repeat_groups, "NODE_BYTES", node_bytes)
+    expected = maximal_by_brute_force([text.encode() for text in texts], 10)
+    assert groups_of(spark, texts, RepeatRules(10, anchor_bytes=8)) == expected
+
+
+def test_the_groups_cover_exactly_what_is_removed(spark, folder):
+    rows, covered = read_rows(folder), defaultdict(set)
+    for row in queries.maximal_repeat_groups(spark, folder).collect():
+        covered[row.doc_id].update(range(row.start, row.start + row.n_bytes))
+    removal = removal_by_brute_force([(text or "").encode() for _, text, *_ in rows], 200)
+    assert covered == {
+        row[0]: {at for span in spans for at in range(*span)}
+        for row, (spans, _) in zip(rows, removal)
+        if spans
+    }
+
+
+@settings(deadline=None)
+@given(st.lists(st.builds(lambda one, times: one[:3] * times, few_letters, st.integers(0, 12))))
+def test_folded_segments_unfold_to_the_same_segments(loops):
+    texts = [b"".join(loops), *loops]
+    rows, starts, ends, _ = cut_segments(texts, 6, WindowHasher(4))
+    unfolded = [
+        (rows[first], starts[first] + turn * stride, texts[rows[first]][starts[first] : ends[first]])
+        for first, times, stride in zip(*fold_loops(texts, rows, starts, ends))
+        for turn in range(times)
+    ]
+    assert unfolded == [(n, start, texts[n][start:end]) for n, start, end in zip(rows, starts, ends)]
+
+
+@pytest.mark.parametrize("filler", [b"=", b"0,", b" ", b"-", b"ab c"])
+def test_loops_and_padded_lines_give_few_segments(filler):
+    for text in (filler * 500_000, b"".join(filler * 150 + b"%d" % n for n in range(3000))):
+        rows, starts, ends, _ = cut_segments([text], 200, WindowHasher(64))
+        assert len(fold_loops([text], rows, starts, ends)[0]) < len(text) / 25
+
+
+def test_megabytes_of_one_loop_are_removed(spark):
+    texts = ["=" * 8_000_000, f"head {'0,' * 4_000_000} tail"]
+    result = remove_repeats(documents(spark, numbered(texts))).orderBy("doc_id").collect()
+    expected = [([(0, 8_000_000)], b""), ([(5, 8_000_005)], b"head  tail")]
+    assert [(row.spans, row.kept) for row in result] == expected
 
 
 def test_near_copies_lose_only_what_they_share(spark):
