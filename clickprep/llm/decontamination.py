@@ -1,27 +1,32 @@
 """Find benchmark passages in documents, also where they were reformatted or slightly edited.
 
-The benchmark is cut into overlapping passages, which are sent to the tasks in blocks of bounded
-size. Each block is one pass of :mod:`clickprep.llm.qgram_search` over the documents, so no text is
-shuffled, and no document or passage is ever hot.
+The benchmark is cut into overlapping passages. If they are measured to be few enough, all tasks get
+them, and one pass of :mod:`clickprep.llm.qgram_search` reads the documents: no text is shuffled,
+and no document or passage is ever hot. A larger benchmark stays distributed. Its q-grams are then
+joined with those of the documents and counted in the same bands, which finds the same leaks.
 """
 
-import math
-from collections.abc import Iterator
+import logging
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus
 from clickprep.llm.arrays import Batches, chunks
-from clickprep.llm.qgram_search import PassageIndex, normalize, shared_qgrams
-from clickprep.session import materialize_measured
+from clickprep.llm.qgram_search import PassageIndex, edit_budget, normalize, shared_qgrams
+from clickprep.session import ScratchTables, materialize, materialize_measured
+
+logger = logging.getLogger(__name__)
 
 _MATCHES = f"{corpus.KEY_SCHEMA}, doc_id long, item_id long, item_start long, edits long"
+_PASSAGES = "item_id long, item_start long, passage string, q long"
+# The characters of a document that one row of the q-gram join stands for.
+_STRETCH_CHARS = 400
 
 
 @dataclass(frozen=True)
@@ -31,21 +36,29 @@ class LeakRules:
     Texts are compared in lower case, with one space for each run of characters that are not
     letters or digits. An item longer than ``passage_chars`` is cut into passages of that length
     that overlap by half. A passage has leaked if a document holds it with at most ``edit_rate``
-    edits per character. Items shorter than ``min_chars``, such as "yes", occur by chance and never
-    count. ``block_passages`` bounds the passages that are broadcast and indexed at once.
+    edits per character. Short items are searched with shorter q-grams than ``q``.
+
+    An item under ``min_bytes`` of UTF-8, such as "yes", occurs by chance; :func:`unsearched_items`
+    reports those. ``broadcast_passages`` bounds the passages that are sent to every task.
     """
 
     passage_chars: int = 100
-    min_chars: int = 32
+    min_bytes: int = 16
     edit_rate: float = 0.1
     q: int = 8
-    block_passages: int = 20_000
+    broadcast_passages: int = 200_000
 
     def __post_init__(self):
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if not len(lengths) or shared_qgrams(lengths, self.q, self.edit_rate).min() < 1:
+        if shared_qgrams(np.int64(self.passage_chars), self.q, self.edit_rate) < 1:
             raise ValueError("a match might share no q-gram; lower q or the edit rate")
 
+    def q_for(self, length: int) -> int:
+        """``q``, halved until a passage of this length shares a q-gram with every match."""
+        q = self.q
+        while shared_qgrams(np.int64(length), q, self.edit_rate) < 1:
+            q //= 2
+        return q
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and leaked item: its :data:`corpus.KEY`, ``doc_id`` and ``item_id``.
@@ -56,20 +69,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     either side are reported once.
     """
     texts = corpus.keyed_texts(docs)
-    passes = [
-        texts.mapInArrow(partial(_search_batches, block, rules), _MATCHES)
-        for block in _passage_blocks(benchmark, rules)
-    ]
-    return (
-        reduce(DataFrame.union, passes)
-        .groupBy(*corpus.KEY, "doc_id", "item_id")
-        .agg(
-            F.size(F.collect_set("item_start")).cast("long").alias("n_passages"),
-            F.min("edits").alias("edits"),
-        )
+    passages, measured = materialize_measured(
+        _passages(benchmark, rules), searched=F.count("q"), too_short=F.count_if(F.isnull("q"))
+    )
+    if measured["too_short"]:
+        logger.warning("%d benchmark items are too short to be searched", measured["too_short"])
+    passages = passages.dropna(subset="q")
+    if measured["searched"] <= rules.broadcast_passages:
+        shared = docs.sparkSession.sparkContext.broadcast({"passages": passages.toArrow()})
+        matches = texts.mapInArrow(partial(_search_batches, shared, rules), _MATCHES)
+    else:
+        matches = _joined_matches(texts, passages, rules)
+    return matches.groupBy(*corpus.KEY, "doc_id", "item_id").agg(
+        F.size(F.collect_set("item_start")).cast("long").alias("n_passages"),
+        F.min("edits").alias("edits"),
     )
 
 
+def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` and normalized ``text`` of each item that is too short to tell a leak by."""
+    too_short = _passages(benchmark, rules).where(F.isnull("q"))
+    return too_short.select("item_id", F.col("passage").alias("text"))
+
+
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and the ``leaks``."""
     leak = F.struct("item_id", "n_passages", "edits")
@@ -97,45 +119,118 @@ def drop_contaminated(
     return corpus.select_by_key(docs, find_leaks(docs, benchmark, rules), listed=False)
 
 
-def _passage_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
+def _passages(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``passage`` with the ``q`` to search it by. An item that is too short has none."""
     items = benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct()
-    cut = items.mapInArrow(partial(_cut_items, rules), "item_id long, item_start long, text string")
-    passages, measured = materialize_measured(cut, count=F.count("*"))
-    blocks = max(math.ceil(measured["count"] / rules.block_passages), 1)
-    for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64(*passages.columns), blocks) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    return items.mapInArrow(partial(_cut_items, rules), _PASSAGES)
 
 
 def _cut_items(rules: LeakRules, batches: Batches) -> Batches:
     length = rules.passage_chars
     for chunk in chunks(batches):
         passages = [
-            (row, start, text[start : start + length])
+            (row, start, text[start : start + length], q)
             for row, text in enumerate(map(normalize, chunk["text"].to_pylist()))
-            if len(text) >= rules.min_chars
+            for is_telling in [len(text.encode()) >= max(rules.min_bytes, 1)]
+            for q in [rules.q_for(min(len(text), length)) if is_telling else None]
             for last in [max(len(text) - length, 0)]
             for start in [*range(0, last, (length + 1) // 2), last]
         ]
-        if passages:
-            rows, starts, texts = map(list, zip(*passages))
-            item_ids = chunk["item_id"].take(rows)
-            yield pa.record_batch({"item_id": item_ids, "item_start": starts, "text": texts})
-
-
-def _search_batches(block: Broadcast, rules: LeakRules, batches: Batches) -> Batches:
-    passages = block.value
-    if not len(passages):
-        return
-    index = PassageIndex(passages["text"].to_pylist(), rules.q, rules.edit_rate)
-    item_ids, item_starts = (passages[name].combine_chunks() for name in ("item_id", "item_start"))
+        rows, starts, texts, sizes = map(list, zip(*passages))
+        cut = {"item_start": starts, "passage": texts, "q": pa.array(sizes, pa.int64())}
+        yield pa.record_batch({"item_id": chunk["item_id"].take(rows), **cut})
+
+
+class _Searcher:
+    """An index for each ``q`` among some passages."""
+
+    def __init__(self, passages: pa.Table, edit_rate: float):
+        sizes = passages["q"].to_numpy()
+        self._indexes = [
+            (own, PassageIndex(own["passage"].to_pylist(), int(q), edit_rate))
+            for q in np.unique(sizes)
+            for own in passages.filter(sizes == q).combine_chunks().to_batches()
+        ]
+
+    def matches(self, texts: pa.RecordBatch) -> Batches:
+        for passages, index in self._indexes:
+            rows, found, edits = index.search(texts["text"].to_pylist())
+            yield pa.record_batch(
+                {
+                    **{name: texts[name].take(rows) for name in (*corpus.KEY, "doc_id")},
+                    **{name: passages[name].take(found) for name in ("item_id", "item_start")},
+                    "edits": edits,
+                }
+            )
+
+
+def _search_batches(shared: Broadcast, rules: LeakRules, batches: Batches) -> Batches:
+    # A worker keeps the broadcast value between tasks, and so builds its indexes once.
+    held = shared.value
+    if "searcher" not in held:
+        held["searcher"] = _Searcher(held["passages"], rules.edit_rate)
     for chunk in chunks(batches, 1 << 19):
-        rows, found, edits = index.search(chunk["text"].to_pylist())
-        yield pa.record_batch(
-            {
-                **{name: chunk[name].take(rows) for name in chunk.schema.names if name != "text"},
-                "item_id": item_ids.take(found),
-                "item_start": item_starts.take(found),
-                "edits": edits,
-            }
+        yield from held["searcher"].matches(chunk)
+
+
+def _joined_matches(texts: DataFrame, passages: DataFrame, rules: LeakRules) -> DataFrame:
+    """Count shared q-grams per band by a join, and align only the pairs that reach the bound."""
+    lengths = np.arange(rules.passage_chars + 1)
+    budgets = edit_budget(lengths, rules.edit_rate).tolist()
+    size, q = F.length("passage"), F.col("q")
+    with ScratchTables(texts.sparkSession, "leaks") as scratch:
+        overlap = rules.passage_chars + budgets[-1]
+        stretches = scratch.write(
+            texts.mapInArrow(partial(_cut_texts, overlap), texts.schema.toNullable())
+        ).withColumn("stretch", F.xxhash64("text"))
+        passages = passages.withColumn("sought", F.xxhash64("passage"))
+
+        each_q = F.explode(F.lit([row.q for row in passages.select("q").distinct().collect()]))
+        held = stretches.select("stretch", "text").distinct().withColumn("q", each_q)
+        needed = size + 1 - q * (F.lit(budgets)[size] + 1)
+        sought = passages.select("sought", "passage", "q", needed.alias("needed")).distinct()
+        lane = F.floor((F.col("in_text") - F.col("in_passage")) / (budgets[-1] + 1))
+        candidates = (
+            held.select("stretch", _qgrams("text").alias("in_text", "qgram"))
+            .join(
+                sought.select("sought", "needed", _qgrams("passage").alias("in_passage", "qgram")),
+                "qgram",
+            )
+            .select("stretch", "sought", "needed", F.explode(F.array(lane - 1, lane)).alias("band"))
+            .groupBy("stretch", "sought", "needed", "band")
+            .count()
+            .where(F.col("count") >= F.col("needed"))
         )
+        pairs = scratch.write(candidates.select("stretch", "sought").distinct())
+        pairs = pairs.join(passages, "sought").join(stretches, "stretch")
+        return materialize(pairs.mapInArrow(partial(_verify_batches, rules), _MATCHES))
+
+
+def _qgrams(text: str) -> Column:
+    """A row per place of a text, with the hash of the ``q`` characters from there on."""
+    q, places = F.col("q").cast("int"), F.sequence(F.lit(1), F.length(text))
+    return F.posexplode(F.transform(places, lambda at: F.xxhash64(q, F.substring(text, at, q))))
+
+
+def _cut_texts(overlap: int, batches: Batches) -> Batches:
+    """Normalized stretches of each text, which overlap so far that every match lies within one."""
+    for chunk in chunks(batches):
+        stretches = [
+            (row, text[start : start + _STRETCH_CHARS + overlap])
+            for row, text in enumerate(chunk["text"].to_pylist())
+            for text in [normalize(text, strip=False)]
+            for start in range(0, len(text), _STRETCH_CHARS)
+        ]
+        if stretches:
+            rows, texts = map(list, zip(*stretches))
+            yield chunk.drop_columns("text").take(rows).append_column("text", pa.array(texts))
+
+
+def _verify_batches(rules: LeakRules, batches: Batches) -> Batches:
+    def distinct(pairs: pa.RecordBatch, columns: list[str]) -> pa.Table:
+        return pa.table(pairs).group_by(columns).aggregate([]).combine_chunks()
+
+    for pairs in chunks(batches, 1 << 16):
+        passages = distinct(pairs, ["item_id", "item_start", "passage", "q"])
+        (texts,) = distinct(pairs, [*corpus.KEY, "doc_id", "text"]).to_batches()
+        yield from _Searcher(passages, rules.edit_rate).matches(texts)

@@ -1,4 +1,4 @@
-"""Approximate search for a block of passages in a chunk of texts, by the q-gram lemma.
+"""Approximate search for passages in a chunk of texts, by the q-gram lemma.
 
 An edit destroys at most ``q`` of a passage's q-grams, so a match of length ``m`` with ``k`` edits
 keeps ``m + 1 - q * (k + 1)`` of them, on at most ``k + 1`` neighboring diagonals (Rasmussen, Stoye
@@ -19,6 +19,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Bounds on memory, however repetitive the texts are: q-gram hits, and bands, handled at once.
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
+_PASSAGES_AT_ONCE = 1 << 12
 
 
 def _fold(point: int) -> int:
@@ -37,9 +38,10 @@ def _normalized_points(points: np.ndarray) -> np.ndarray:
     return folded[kept]
 
 
-def normalize(text: str) -> str:
+def normalize(text: str, strip: bool = True) -> str:
     """Lower case, with one space for each run of characters that are not letters or digits."""
-    return _normalized_points(code_points(text)).tobytes().decode("utf-32-le").strip()
+    normalized = _normalized_points(code_points(text)).tobytes().decode("utf-32-le")
+    return normalized.strip() if strip else normalized
 
 
 def edit_budget(lengths: np.ndarray, edit_rate: float) -> np.ndarray:
@@ -69,12 +71,19 @@ class PassageIndex:
         self.points = code_points(padded).reshape(-1, self.longest)
 
         per_passage = self.lengths - q + 1
-        passage, position = owners(per_passage), ranges(0, per_passage)
-        self.slot_bits = min(len(passage).bit_length() + 4, 23)
-        slots = self._slots(self.points.ravel())[passage * self.longest + position]
-        order = np.argsort(slots)
-        self.listed_passage, self.listed_position = passage[order], position[order]
-        self.list_sizes = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
+        bounds = offsets(per_passage)
+        self.slot_bits = min(int(bounds[-1]).bit_length() + 4, 23)
+        # A slot above a place in ``points``. Sorting these in place takes no further memory.
+        entries = np.empty(bounds[-1], np.int64)
+        self.list_sizes = np.zeros(1 << self.slot_bits, np.int32)
+        for first in range(0, len(passages), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
+            places = ranges(np.arange(len(per_passage[some])) * self.longest, per_passage[some])
+            slots = self._slots(self.points[some].ravel())[places]
+            entries[bounds[first] :][: len(slots)] = slots << 32 | first * self.longest + places
+            np.add.at(self.list_sizes, slots, np.int32(1))
+        entries.sort()
+        self.listed = entries.astype(np.int32)
         self.list_ends = np.cumsum(self.list_sizes, dtype=np.int32)
         self.occupied = self.list_sizes > 0
 
@@ -116,9 +125,10 @@ class PassageIndex:
             part = slice(
                 first, np.searchsorted(starts, starts[last] + self.longest + 2 * self.lane)
             )
-            listed = ranges(ends[part] - sizes[part], sizes[part])
-            diagonals = np.repeat(starts[part], sizes[part]) - self.listed_position[listed]
-            hits = self.listed_passage[listed] << 32 | diagonals // self.lane
+            listed = self.listed[ranges(ends[part] - sizes[part], sizes[part])]
+            passages, positions = np.divmod(listed, self.longest)
+            diagonals = np.repeat(starts[part], sizes[part]) - positions
+            hits = passages.astype(np.int64) << 32 | diagonals // self.lane
             lanes, counts = np.unique(hits, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(lanes) == 1)
             lanes = lanes[counts >= self.needed[lanes >> 32]]

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickprep.llm import qgram_search, queries
-from clickprep.llm.decontamination import LeakRules, drop_contaminated, find_leaks
+from clickprep.llm.decontamination import (
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    unsearched_items,
+)
 from clickprep.llm.qgram_search import PassageIndex, normalize
 from tests.llm.support import (
     documents,
@@ -16,9 +21,12 @@ from tests.llm.support import (
     prose,
     read_rows,
     with_clashing_columns,
+    write_corpus,
 )
 from tests.support import bag
 
+BOTH_WAYS = [LeakRules(), LeakRules(broadcast_passages=0)]
+
 
 def fewest_edits(passage: str, text: str) -> int:
     costs = [0] * (len(text) + 1)
@@ -79,8 +87,8 @@ def test_the_query_flags_every_whole_item_and_no_document_without_a_part_of_one(
     assert all(any(part in texts[doc_id] for part in parts) for doc_id in flagged)
 
 
-@pytest.mark.parametrize("block_passages", [20_000, 4])
-def test_reformatted_edited_and_partial_leaks_are_found_in_any_blocks(spark, block_passages):
+@pytest.mark.parametrize("rules", BOTH_WAYS, ids=["broadcast", "join"])
+def test_reformatted_edited_and_partial_leaks_are_found(spark, rules):
     long, short = prose(1, 60), prose(2, 10)
     texts = [
         f"{prose(3, 50)} {long} {prose(4, 50)}",
@@ -95,10 +103,49 @@ def test_reformatted_edited_and_partial_leaks_are_found_in_any_blocks(spark, blo
     ]
     benchmark = items(spark, [long, short, "yes", "", None])
     docs = documents(spark, numbered(texts), 1).sortWithinPartitions("doc_id")
-    leaks = find_leaks(docs, benchmark.union(benchmark), LeakRules(block_passages=block_passages))
+    leaks = find_leaks(docs, benchmark.union(benchmark), rules)
     assert bag(leaks, "doc_id", "item_id") == Counter([(0, 0), (1, 0), (2, 0), (3, 0), (5, 1)])
 
 
+@pytest.mark.parametrize("rules", BOTH_WAYS, ids=["broadcast", "join"])
+def test_items_of_every_length_equal_plain_alignment(spark, rules):
+    draw = random.Random(1)
+    benchmark = [prose(length, 40)[:length] for length in (12, 17, 20, 24, 30, 31, 45, 100, 170)]
+    benchmark += ["Who wrote Pride and Prejudice?", "小明有三个苹果，吃了一个，还剩几个？"]
+    texts = [
+        f"{prose(seed, draw.choice([0, 66]))} {garbled(item, draw, len(item) * share // 100)} end"
+        for seed, item in enumerate(benchmark, 500)
+        for share in (0, 10, 18)
+    ]
+    expected = Counter()
+    for item_id, item in enumerate(map(normalize, benchmark)):
+        last = max(len(item) - 100, 0)
+        passages = [item[start : start + 100] for start in {*range(0, last, 50), last}]
+        for doc_id, text in enumerate(normalize(text, strip=False) for text in texts):
+            edits = [fewest_edits(passage, text) for passage in passages]
+            within = [count for count in edits if count <= len(passages[0]) // 10]
+            if within and len(item.encode()) >= 16:
+                expected[doc_id, item_id, len(within), min(within)] += 1
+
+    leaks = find_leaks(documents(spark, numbered(texts)), items(spark, benchmark), rules)
+    assert bag(leaks, "doc_id", "item_id", "n_passages", "edits") == expected
+    assert {item_id for _, item_id, *_ in expected} == set(range(1, len(benchmark)))
+
+
+def test_items_that_are_too_short_to_tell_are_reported(spark):
+    benchmark = items(spark, ["Yes!", None, "Who wrote Emma, then?"])
+    assert bag(unsearched_items(benchmark)) == {(0, "yes"): 1, (1, ""): 1}
+
+
+def test_a_benchmark_of_seven_megabytes_takes_one_scan(spark, tmp_path, capsys):
+    benchmark = [random.Random(seed).randbytes(250).hex() for seed in range(14_000)]
+    folder = write_corpus(tmp_path, numbered([prose(1, 99), benchmark[-1][70:290]]), benchmark)
+    flags = queries.benchmark_leaks(spark, folder)
+    flags.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert bag(flags, "doc_id", "n_items") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_the_filter_drops_exactly_the_leaking_rows_and_keeps_all_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     leaked = [prose(1003, 60_000)[-150:], prose(1004, 90), prose(1005, 70), prose(1007, 80)]
