@@ -7,29 +7,50 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
-# The usual notices of common licenses, and a telling sentence from their public texts.
-TEMPLATES = (
+# How the SPDX identifiers of each label begin.
+_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "boost": "BSL",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "epl": "EPL",
+    "gfdl": "GFDL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2.0": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
+# The names of common licenses, and a telling sentence from their public texts.
+_MENTIONS = (
     ("agpl", "GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0"),
-    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("bsd", "SPDX-License-Identifier: BSD"),
     ("cc-by", "Creative Commons Attribution 4.0"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
     ("cc-by-nd", "CC BY-ND"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 1.0 Universal"),
+    ("epl", "the Eclipse Public License"),
     ("gfdl", "GNU Free Documentation License"),
     ("gpl", "the GNU General Public License"),
-    ("gpl", "SPDX-License-Identifier: GPL"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -43,7 +64,6 @@ TEMPLATES = (
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
     ),
-    ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -51,3 +71,85 @@ TEMPLATES = (
     ("reserved", "All rights reserved"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# The public texts of the short licenses, and the standard file notices of the long ones.
+FULL_TEXTS = {
+    "apache-2.0": """
+        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+        writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+        WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License.""",
+    "bsd": """
+        Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following
+        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS
+        AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+        TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+        DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+        INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+        LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+        BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+        STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+        USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "gfdl": """
+        Permission is granted to copy, distribute and/or modify this document under the terms of the
+        GNU Free Documentation License, Version 1.3 or any later version published by the Free
+        Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover
+        Texts.""",
+    "gpl": """
+        This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU General Public License as published by the Free Software Foundation, either version
+        3 of the License, or (at your option) any later version. This program is distributed in the
+        hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for
+        more details.""",
+    "isc": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
+        WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+        AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+        CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+        WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "mit": """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+        EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS
+        FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+        USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "unlicense": """
+        This is free and unencumbered software released into the public domain. Anyone is free to
+        copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+        means.""",
+    "zlib": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will
+        the authors be held liable for any damages arising from the use of this software. Permission
+        is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following
+        restrictions: 1. The origin of this software must not be misrepresented; you must not claim
+        that you wrote the original software. If you use this software in a product, an
+        acknowledgment in the product documentation would be appreciated but is not required. 2.
+        Altered source versions must be plainly marked as such, and must not be misrepresented as
+        being the original software. 3. This notice may not be removed or altered from any source
+        distribution.""",
+}
+
+TEMPLATES = (
+    *((label, f"SPDX-License-Identifier: {name}") for label, name in _IDENTIFIERS.items()),
+    *_MENTIONS,
+    *FULL_TEXTS.items(),
+)

@@ -3,7 +3,9 @@
 A token is a pair of consecutive words. A block matches a template if it holds at least a given
 share of the template's tokens. Tokens are ordered by their frequency in the whole corpus, rarest
 first, and prefix, length and positional filters (Xiao et al., 2008) leave few pairs to verify
-without losing any. The templates travel to the tasks, so only token counts are shuffled.
+without losing any. Templates are classed by length, and each class has blocks of its own width, so
+a short notice is never pieced together from words that lie far apart. The templates travel to the
+tasks, so only token counts are shuffled.
 """
 
 import math
@@ -60,9 +62,10 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
 
     ``phrases`` lists every place where a phrase stands word for word, and ``matches`` every block
     and template that meet the threshold; a tie with it counts. Both give the ``start`` in words.
-    Blocks are twice as long as the longest template and overlap by half, so line breaks,
-    punctuation and the case of A to Z do not matter. ``labels`` holds the labels of both, sorted,
-    and ``score`` is the best containment, or 0. Null and empty texts have no words.
+    A template's blocks start every ``stride`` words, the least power of two that is not below its
+    number of tokens, and are twice that long. Line breaks, punctuation and the case of A to Z do
+    not matter. ``labels`` holds the labels of both, sorted, and ``score`` is the best containment,
+    or 0. Null and empty texts have no words.
     """
     texts = docs.select(corpus.doc_id(), corpus.text())
     lexicon = _Lexicon(rules)
@@ -71,10 +74,13 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules()) -> Data
     for token, frequency in counts.groupBy("token").sum("n").collect():
         frequencies[token] = frequency
 
-    index = _TemplateIndex(lexicon, frequencies, rules.containment)
+    indexes = [
+        _TemplateIndex(lexicon, stride, frequencies, rules.containment)
+        for stride in np.unique(lexicon.strides)
+    ]
     labels = F.array_sort(F.array_union("phrases.label", "matches.label"))
     score = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
-    scanned = texts.mapInArrow(partial(_scan_batches, rules, lexicon, index), _SCANNED)
+    scanned = texts.mapInArrow(partial(_scan_batches, rules, lexicon, indexes), _SCANNED)
     return scanned.withColumns({"labels": labels, "score": score})
 
 
@@ -93,7 +99,7 @@ class _Lexicon:
         codes = [self._pair(words[:-1], words[1:]) for words in templates]
         self.pairs = np.unique(np.concatenate(codes))
         self.templates = [np.unique(np.searchsorted(self.pairs, each)) for each in codes]
-        self.stride = max(map(len, codes))
+        self.strides = np.array([1 << (len(each) - 1).bit_length() for each in codes])
 
     def _pair(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first.astype(np.int64) * len(self.words) + second
@@ -125,16 +131,19 @@ class _Lexicon:
 
 
 class _TemplateIndex:
-    """The templates as sorted token ranks, and inverted lists over their prefixes.
+    """The templates of one stride as sorted token ranks, and inverted lists over their prefixes.
 
     A block that holds ``needed`` of a template's tokens must hold one of its first
     ``size - needed + 1``, so only those rarest tokens are listed.
     """
 
-    def __init__(self, lexicon: _Lexicon, frequencies: np.ndarray, containment: float):
+    def __init__(self, lexicon: _Lexicon, stride: int, frequencies: np.ndarray, containment: float):
+        self.stride, self.numbers = stride, np.flatnonzero(lexicon.strides == stride)
+        templates = [lexicon.templates[number] for number in self.numbers]
         self.rank_of = np.argsort(np.argsort(frequencies, kind="stable"))
-        self.ranks = np.concatenate([np.sort(self.rank_of[each]) for each in lexicon.templates])
-        self.sizes = np.array([len(each) for each in lexicon.templates])
+        self.ranks = np.concatenate([np.sort(self.rank_of[each]) for each in templates])
+        self.is_used = np.isin(self.rank_of, self.ranks)
+        self.sizes = np.array([len(each) for each in templates])
         self.starts = offsets(self.sizes)[:-1]
         self.needed = np.array([math.ceil(round(containment * size, 9)) for size in self.sizes])
 
@@ -145,7 +154,20 @@ class _TemplateIndex:
         self.list_sizes = np.bincount(listed, minlength=len(frequencies))
         self.list_starts = offsets(self.list_sizes)
 
-    def join(self, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+    def matches(
+        self, texts: np.ndarray, positions: np.ndarray, tokens: np.ndarray, per_text: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The text, start, template and containment of every match among the tokens found."""
+        texts, positions, tokens = (row[self.is_used[tokens]] for row in (texts, positions, tokens))
+        # Each token lies in the block that starts in its stride, and in the one before.
+        blocks_per_text = per_text // self.stride + 1
+        first_block, own = offsets(blocks_per_text)[texts], positions // self.stride
+        blocks = np.concatenate([first_block + own, first_block + np.maximum(own - 1, 0)])
+        block, template, containment = self._join(blocks, np.tile(tokens, 2))
+        text, block = locate(block, blocks_per_text)
+        return text, block * self.stride, self.numbers[template], containment
+
+    def _join(self, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """The block, template and containment of every match, ordered by block and template."""
         entries = np.unique(blocks * len(self.rank_of) + self.rank_of[tokens])
         block, template = self._candidates(*np.divmod(entries, len(self.rank_of)))
@@ -186,7 +208,7 @@ def _count_tokens(lexicon: _Lexicon, batches: Batches) -> Batches:
 
 
 def _scan_batches(
-    rules: LicenseRules, lexicon: _Lexicon, index: _TemplateIndex, batches: Batches
+    rules: LicenseRules, lexicon: _Lexicon, indexes: list[_TemplateIndex], batches: Batches
 ) -> Batches:
     phrase_labels = pa.array([label for label, _ in rules.phrases], pa.string())
     template_labels = pa.array([label for label, _ in rules.templates])
@@ -194,19 +216,17 @@ def _scan_batches(
         ids, per_text = lexicon.number_words(chunk["text"])
         phrase_text, phrase_start, phrase = lexicon.find_phrases(ids, per_text)
 
-        texts, positions, tokens = lexicon.find_tokens(ids, per_text)
-        # Each token lies in the block that starts in its stride, and in the one before.
-        blocks_per_text = per_text // lexicon.stride + 1
-        first_block, own = offsets(blocks_per_text)[texts], positions // lexicon.stride
-        blocks = np.concatenate([first_block + own, first_block + np.maximum(own - 1, 0)])
-        block, template, containment = index.join(blocks, np.tile(tokens, 2))
-        match_text, match_block = locate(block, blocks_per_text)
+        tokens = lexicon.find_tokens(ids, per_text)
+        per_stride = [index.matches(*tokens, per_text) for index in indexes]
+        found = list(map(np.concatenate, zip(*per_stride)))
+        order = np.lexsort(found[2::-1])
+        match_text, start, template, containment = (column[order] for column in found)
 
         phrases = {"label": phrase_labels.take(phrase), "start": phrase_start}
         matches = {
             "label": template_labels.take(template),
             "template": template,
-            "start": match_block * lexicon.stride,
+            "start": start,
             "containment": containment,
         }
         yield pa.record_batch(

@@ -1,6 +1,8 @@
+import math
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -18,16 +20,24 @@ def tokens_of(words: list[str]) -> list[tuple]:
     return list(zip(words, words[1:]))
 
 
+@cache
+def templates_of(rules: LicenseRules) -> list[tuple[str, set, int]]:
+    tokenized = [(label, tokens_of(words_of(notice))) for label, notice in rules.templates]
+    return [(label, set(own), 2 ** math.ceil(math.log2(len(own)))) for label, own in tokenized]
+
+
 def matches_by_brute_force(text: str, rules: LicenseRules) -> list[tuple]:
-    templates = [(label, tokens_of(words_of(notice))) for label, notice in rules.templates]
-    tokens, stride = tokens_of(words_of(text)), max(len(own) for _, own in templates)
-    return [
+    tokens = tokens_of(words_of(text))
+    whole_text = set(tokens)
+    matches = [
         (label, number, start, share)
+        for number, (label, own, stride) in enumerate(templates_of(rules))
+        if own & whole_text
         for start in range(0, len(tokens), stride)
-        for block in [set(tokens[start : start + 2 * stride])]
-        for number, (label, own) in enumerate(templates)
-        if (share := len(block.intersection(own)) / len(set(own))) >= rules.containment
+        for block in [tokens[start : start + 2 * stride]]
+        if (share := len(own.intersection(block)) / len(own)) >= rules.containment
     ]
+    return sorted(matches, key=lambda match: match[2])
 
 
 def report_by_brute_force(text: str) -> tuple:
@@ -92,6 +102,27 @@ def test_wrapped_and_altered_notices_are_found_but_none_across_documents(spark):
     assert Counter(row.score for row in found)[0.0] == 2
 
 
+def test_identifiers_variants_and_full_texts_get_their_own_labels(spark):
+    expected = {
+        "// SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "/* SPDX-License-Identifier: MPL-2.0 */": ["mpl-2.0"],
+        "Photo: CC BY-NC-ND 4.0": ["cc-by", "cc-by-nc", "cc-by-nc-nd"],
+    }
+    for label, text in license_texts.FULL_TEXTS.items():
+        # Without its first words, only the full text can tell which license it is.
+        expected[f"{prose(1, 333)} {text.split(maxsplit=7)[-1]} {prose(2, 50)}"] = [label]
+    found = scan_licenses(documents(spark, numbered(expected))).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == list(expected.values())
+
+
+def test_a_long_template_does_not_widen_the_blocks_of_a_short_one(spark):
+    rules = LicenseRules((*license_texts.TEMPLATES, ("long", prose(3, 1500))))
+    scattered = f"under the {prose(4, 300)} the MIT {prose(5, 300)} mit License"
+    docs = documents(spark, numbered([scattered, f"{prose(6, 2000)} {prose(3, 1400)}"]))
+    assert [row.labels for row in sorted(scan_licenses(docs, rules).collect())] == [[], ["long"]]
+
+
 def test_unusable_rules_are_refused(spark):
     with pytest.raises(ValueError, match="containment"):
         LicenseRules(containment=0)
