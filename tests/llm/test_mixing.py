@@ -87,3 +87,24 @@ def test_the_mix_repeats_whole_rows_and_depends_only_on_the_seed(spark):
         (row.doc_id,) for row in counts for _ in range(row.copies)
     )
     assert bag(mixed) != bag(mix(docs, weights, MixRules(share=0.025, seed=1)))
+
+
+def test_the_further_copies_are_those_of_pareto_order_sampling(spark):
+    rows = [(doc_id, prose(doc_id, 5 + doc_id % 40), "en", "web") for doc_id in range(300)]
+    docs = documents(spark, rows).withColumn("score", 1 + F.col("doc_id") % 3)
+    drawn = docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 12))
+    uniform = {doc_id: (bits + 0.5) / 2**52 for doc_id, bits in drawn.collect()}
+    sizes = {doc_id: size_of(text) for doc_id, text, *_ in rows}
+    rest = sum(sizes.values()) / 4
+    per_score = rest / sum(size * (1 + doc_id % 3) for doc_id, size in sizes.items())
+
+    def rank(doc_id: int) -> float:
+        chance = per_score * (1 + doc_id % 3)
+        return uniform[doc_id] / (1 - uniform[doc_id]) / (chance / (1 - chance))
+
+    expected, before = {}, 0
+    for doc_id in sorted(sizes, key=rank):
+        expected[doc_id] = 1 + (before + sizes[doc_id] / 2 <= rest)
+        before += sizes[doc_id]
+    counts = mix_counts(docs, queries.rotating_weights(docs), MixRules(1.25, preference="score"))
+    assert dict(counts.select("doc_id", "copies").collect()) == expected

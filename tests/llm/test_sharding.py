@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from clickprep.llm import queries
@@ -9,6 +10,26 @@ from tests.llm.support import documents, numbered, odd_rows, per_document, with_
 from tests.support import bag
 
 
+def table_by_brute_force(shards: list[str], size: int) -> list[str]:
+    """Shards in order of name, each stepping on from its last slot to the next free one."""
+    table, shards = {}, sorted(shards)
+    places = [xxhash.xxh64_intdigest(shard.encode(), seed=0) % size for shard in shards]
+    steps = [xxhash.xxh64_intdigest(shard.encode(), seed=1) % (size - 1) + 1 for shard in shards]
+    while len(table) < size:
+        turn = len(table) % len(shards)
+        while places[turn] in table:
+            places[turn] = (places[turn] + steps[turn]) % size
+        table[places[turn]] = shards[turn]
+    return [table[slot] for slot in range(size)]
+
+
+def test_the_query_places_each_document_as_brute_force_does(spark, tables):
+    table = table_by_brute_force(shard_names(64), 65_537)
+    placed = queries.document_shards(spark, tables).select("shard", F.xxhash64("doc_id")).collect()
+    assert fill_table(shard_names(64)) == table
+    assert placed and all(shard == table[hashed % len(table)] for shard, hashed in placed)
+
+
 def test_shards_share_the_slots_equally_whatever_their_order():
     names = shard_names(50)
     table = fill_table(names)
