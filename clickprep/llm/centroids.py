@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm.arrays import Batches, whole_groups
-from clickprep.operators.joins import measured_lookup
+from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.session import ScratchTables
 
 # The most nodes of one component that a task is given.
@@ -76,7 +76,7 @@ def _split(
     below, cut = F.col("below"), F.col("cut")
     # More than half of the weight hangs below just those nodes that lead from the top to the centroid.
     leads_there = 2 * below > F.col("whole")
-    centroids, _ = measured_lookup(
+    centroids = lookup(
         members.where(leads_there)
         .groupBy("top")
         .agg(F.min_by("node", below).alias("centroid"), F.min(below).alias("cut"))
@@ -97,7 +97,7 @@ def _split(
         .groupBy("top")
         .agg(*(F.sum(name).alias(name) for name in values))
     )
-    added = placed.where(leads_there).select("top", "node").join(measured_lookup(totals)[0], "top")
+    added = placed.where(leads_there).select("top", "node").join(totals, "top")
     pieces = placed.where(~is_centroid).select(
         "node",
         "parent",
