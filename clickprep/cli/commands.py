@@ -2,6 +2,7 @@
 
 import importlib
 from collections.abc import Callable
+from datetime import timedelta
 
 from clickprep import schemas
 from clickprep.cli.options import (
@@ -42,8 +43,9 @@ from clickprep.plans.promotion import promote_daily
 from clickprep.plans.reorganization import reorganize_for_sampling
 from clickprep.plans.training import TRAINING_TABLE, VOCABULARY_TABLE, Recipe
 from clickprep.sources.inputs import read_declared
+from clickprep.streaming.active_slots import track_active_slots
 from clickprep.streaming.batches import Feed
-from clickprep.streaming.counters import count_traffic, track_active_slots
+from clickprep.streaming.counters import count_traffic
 from clickprep.streaming.events import archive_events, enrich_views
 from clickprep.streaming.labeling import keep_labeled, keep_matched
 from clickprep.streaming.training import keep_training_sets
@@ -320,7 +322,9 @@ STREAMS = {
     "archive": lambda run, feed, table: archive_events(feed, table, run.args.zone),
     "label": lambda run, feed, table: keep_labeled(feed, table, run.rules(), run.now),
     "match": lambda run, feed, table: keep_matched(feed, table, run.rules()),
-    "active-slots": lambda run, feed, table: track_active_slots(feed, table, run.rules()),
+    "active-slots": lambda run, feed, table: track_active_slots(
+        feed, table, run.rules(), run.args.forget_after
+    ),
     "traffic": lambda run, feed, table: count_traffic(feed, table, run.args.zone),
     "enrich": lambda run, feed, table: enrich_views(feed, run.args.database, table, run.args.zone),
     "training": lambda run, feed, table: keep_training_sets(
@@ -336,6 +340,9 @@ STREAMS = {
         "--table": dict(required=True, help="table to keep current"),
         "--checkpoint": dict(required=True, help="shared folder for this job's progress"),
         "--interval": dict(help='such as "5 minutes"; without it, work off what is there and end'),
+        "--forget-after": dict(
+            type=lambda days: timedelta(int(days)), help="days until active-slots frees an hour"
+        ),
     },
     RULES,
     RECIPE,

@@ -16,7 +16,7 @@ from clickprep.queries.training import database_with_snapshots, example_columns
 from clickprep.sources.batch_tables import PART_COLUMNS
 from clickprep.sources.inputs import ParquetFolder
 from clickprep.sources.warehouse import scratch_table
-from clickprep.streaming import counters, events, labeling, training
+from clickprep.streaming import active_slots, counters, events, labeling, training
 from clickprep.streaming.batches import Feed, replay
 
 
@@ -52,8 +52,8 @@ def stream_label_views(spark: SparkSession, folder: str) -> DataFrame:
 def stream_active_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The slots that became active in each hour of the stream, and when."""
     table = scratch_table(spark, "active_slots")
-    job = counters.track_active_slots(_event_feed(spark, folder, CORE_COLUMNS), table)
-    return _result(spark, job, table).select(counters.ACTIVE_SLOTS.schema.names)
+    job = active_slots.track_active_slots(_event_feed(spark, folder, CORE_COLUMNS), table)
+    return _result(spark, job, table).select(active_slots.ACTIVE_SLOTS.schema.names)
 
 
 def stream_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:

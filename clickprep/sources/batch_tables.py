@@ -51,18 +51,8 @@ class BatchTable(PlainTable):
         return rows.where(~self.among(superseded)) if superseded else rows
 
     def store(self, rows: DataFrame, batch_id: int) -> set[Unit]:
-        """Write one micro-batch, unless it is stored already; return the units that it touches.
-
-        The first stream to store a batch owns the table. Any other would number its batches from
-        0 again, and is refused before it writes.
-        """
-        notes, stream = self.notes(), self.spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
-        if "stream" not in notes:
-            self.note({"stream": stream})
-        elif notes["stream"] != stream:
-            raise ValueError(f"{self.name} holds another checkpoint's batches, which would be lost")
-
-        if batch_id > int(notes.get("last_batch", -1)):
+        """Write one micro-batch, unless it is stored already; return the units that it touches."""
+        if batch_id > int(claim_for_stream(self).get("last_batch", -1)):
             part = {"batch_id": F.lit(batch_id).cast("long"), "merges": F.lit(0)}
             self.replace(rows.withColumns(part))
             self.note({"last_batch": batch_id})
@@ -120,6 +110,19 @@ class BatchTable(PlainTable):
         return units
 
 
+def claim_for_stream(table: PlainTable) -> dict[str, str]:
+    """Raise unless the stream whose batch is being handled owns the table; return its notes.
+
+    The first stream to write owns it. Any other would start its batches and counts from 0 again.
+    """
+    notes, stream = table.notes(), table.spark.sparkContext.getLocalProperty(_STREAM_ID) or ""
+    if "stream" not in notes:
+        table.note({"stream": stream})
+    elif notes["stream"] != stream:
+        raise ValueError(f"{table.name} holds another checkpoint's batches, which would be lost")
+    return notes
+
+
 def open_table(spark: SparkSession, name: str) -> PlainTable:
     """An existing warehouse table, whether a batch job or a stream keeps it."""
     stored = stored_layout(spark, name)

@@ -1,9 +1,11 @@
 """Keep warehouse tables current from a stream.
 
-Events arrive days late and none may be lost, so there is no watermark, and without one Spark's
-state store would grow for ever. State lives in tables instead. Each micro-batch is first stored
-under its hours and its batch id, so that a replay adds nothing. The hours that it touches are then
-rebuilt from everything stored for them, by the same code as the batch jobs. The result depends
-neither on arrival order nor on batch boundaries or restarts. An hour's batches are merged as they
-pile up, and expire together with the table that they serve.
+Events arrive days late and none may be lost, so there is no watermark unless one is asked for. No
+result depends on arrival order, batch boundaries or restarts.
+
+Active slots need little state per key, and keep it in Spark's state store. The other jobs keep
+theirs in tables. Each micro-batch is first stored under its hours and its batch id, so that a
+replay adds nothing. The hours that it touches are then rebuilt from everything stored for them, by
+the same code as the batch jobs. An hour's batches are merged as they pile up, and expire together
+with the table that they serve.
 """

@@ -43,8 +43,9 @@ class Feed:
 
     def for_each_batch(self, handle: Callable[[DataFrame, int], object]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # Of an aggregate, a batch then holds just the keys that its events changed.
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(handle)
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
 def keep_hours(

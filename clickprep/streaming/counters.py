@@ -1,11 +1,9 @@
-"""Streaming jobs that keep hourly counters.
+"""The streaming job that keeps hourly view and click counters.
 
 Each batch is reduced to its own counts, which go to ``<table>_batches``. The counters of the hours
 that it touches are the sum over the stored batches, so a replayed batch counts nothing twice.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickprep.functions.local_time import day_and_hour, stored_in
 from clickprep.hours import DEFAULT_ZONE, HOUR_COLUMNS, Hour
 from clickprep.operators import events
-from clickprep.operators.labeling import LabelRules
-from clickprep.schemas import INSTANT, INT, LONG, TEXT, columns, extend
+from clickprep.schemas import INT, LONG, TEXT, columns, extend
 from clickprep.sources.warehouse import Layout, PlainTable
 from clickprep.streaming.batches import Feed, keep_hours
 
@@ -22,11 +19,11 @@ _SLOT_HOUR = columns(stats_dttm=INT, stats_hh=INT, media_script_no=TEXT)
 _TRAFFIC_KEY = extend(_SLOT_HOUR, site_code=TEXT, adver_id=TEXT, pltfom_tp_code=TEXT)
 
 HOURLY_TRAFFIC = Layout(extend(_TRAFFIC_KEY, view_count=LONG, click_count=LONG), HOUR_COLUMNS)
-ACTIVE_SLOTS = Layout(extend(_SLOT_HOUR, click_count=LONG, active_since=INSTANT), HOUR_COLUMNS)
 
 
 def count_traffic(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
     """Count views and clicks per hour, slot, campaign, advertiser and platform."""
+    counters = PlainTable(feed.spark, table, HOURLY_TRAFFIC)
 
     def count(batch: DataFrame) -> DataFrame:
         return batch.groupBy(_TRAFFIC_KEY.names).agg(*events.event_counts())
@@ -35,50 +32,9 @@ def count_traffic(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> Streaming
         sums = [F.sum(name).alias(name) for name in ("view_count", "click_count")]
         return counts.groupBy(_TRAFFIC_KEY.names).agg(*sums)
 
-    timed = events.valid_events(feed.stream, zone).select("*", *day_and_hour(F.col("hour")))
-    traffic = feed.carrying(timed.select(*_TRAFFIC_KEY.names, "is_view"))
-    return _keep_counters(traffic, table, HOURLY_TRAFFIC, count, total, total)
-
-
-def track_active_slots(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> StreamingQuery:
-    """Keep each hour's active slots, with the time of the click that made each one active.
-
-    Per batch and slot only the count and the earliest few click times are stored.
-    """
-    needed = max(rules.min_clicks, 1)
-
-    def merge(parts: DataFrame) -> DataFrame:
-        """A slot has at most one part per second of the hour, or one per batch."""
-        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed)
-        merged = [F.sum("click_count").alias("click_count"), earliest.alias("earliest")]
-        return parts.groupBy(_SLOT_HOUR.names).agg(*merged)
-
-    def count(batch: DataFrame) -> DataFrame:
-        per_second = batch.groupBy(batch.columns).agg(F.count("*").alias("click_count"))
-        times = F.array_repeat("click_dttm", F.least("click_count", F.lit(needed)).cast("int"))
-        return merge(per_second.withColumn("earliest", times))
-
-    def total(counts: DataFrame) -> DataFrame:
-        active = merge(counts).where(F.col("click_count") >= needed)
-        return active.withColumn("active_since", F.get("earliest", needed - 1))
-
-    clicks = events.extract_clicks(feed.stream, rules.zone).select(
-        *day_and_hour(F.col("hour")), "media_script_no", "click_dttm"
-    )
-    return _keep_counters(feed.carrying(clicks), table, ACTIVE_SLOTS, count, merge, total)
-
-
-def _keep_counters(
-    feed: Feed,
-    table: str,
-    layout: Layout,
-    count: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    total: Callable[[DataFrame], DataFrame],
-) -> StreamingQuery:
-    counters = PlainTable(feed.spark, table, layout)
-
     def rebuild(counts: DataFrame, touched: set[Hour], batch_id: int) -> None:
         counters.replace(total(counts.where(stored_in(touched))))
 
-    return keep_hours(feed, counters, "batches", rebuild, count, combine)
+    timed = events.valid_events(feed.stream, zone).select("*", *day_and_hour(F.col("hour")))
+    traffic = feed.carrying(timed.select(*_TRAFFIC_KEY.names, "is_view"))
+    return keep_hours(traffic, counters, "batches", rebuild, count, total)

@@ -27,6 +27,7 @@ STATEMENTS = {
     labeling.extract_views: labeling_sql.VALID_VIEWS,
     labeling.extract_clicks: labeling_sql.VALID_CLICKS,
     labeling.build_labeled_log: labeling_sql.LABELED_LOG_WITHOUT_RANDOM_KEY,
+    labeling.label_bucketed_views: labeling_sql.ROWS_PER_LABELED_SLOT,
     labeling.label_hour_range: labeling_sql.BACKFILL_WITHOUT_SAMPLED_POSITIVES,
     labeling.label_catch_up: labeling_sql.CAUGHT_UP_HOURS,
     labeling.upsert_labeled_hours: labeling_sql.MERGED_HOURS,
@@ -45,6 +46,7 @@ STATEMENTS = {
     upkeep.migrate_labeled_log: upkeep_sql.MIGRATED_LOG_WITHOUT_RANDOM_KEY,
     upkeep.read_labeled_log: upkeep_sql.BOTH_LAYOUTS_AS_ONE,
     upkeep.drop_rerun_loads: upkeep_sql.NEWEST_LOADS,
+    upkeep.reorganize_labeled_log: upkeep_sql.SAMPLES_PER_DAY,
     dimensions.refresh_product_dim: dimensions_sql.PRODUCT_SNAPSHOT,
     dimensions.refresh_advertiser_dim: dimensions_sql.ADVERTISER_SNAPSHOT,
     dimensions.refresh_media_dim: dimensions_sql.MEDIA_SNAPSHOT,

@@ -21,6 +21,7 @@ from clickprep.sources.batch_tables import BatchTable, open_table
 from clickprep.sources.inputs import ParquetFolder
 from clickprep.sources.warehouse import Layout
 from clickprep.streaming import batches, counters, events, labeling, training
+from clickprep.streaming.active_slots import track_active_slots
 from clickprep.streaming.batches import Feed, replay
 from tests.awkward_inputs import write_awkward_inputs
 from tests.support import DAY, at, bag, click, frame, labeled, view, write_file
@@ -175,11 +176,30 @@ def test_an_early_click_that_arrives_late_moves_the_activation(deliver):
         return table.select("click_count", F.unix_seconds("active_since")).collect()
 
     first = [click(f"10:{minute}:00") for minute in (10, 20, 20, 30, 40, 50, 55)]
-    assert state(deliver(counters.track_active_slots, first)) == [(7, at("10:40").timestamp())]
-    table = deliver(counters.track_active_slots, [click("10:00:00")], crash=True)
+    assert state(deliver(track_active_slots, first)) == [(7, at("10:40").timestamp())]
+    table = deliver(track_active_slots, [click("10:00:00")], crash=True)
     assert state(table) == [(8, at("10:30").timestamp())]
 
 
+@pytest.mark.parametrize(("forget_after", "late_count"), [(None, 3), (timedelta(days=9), 2)])
+def test_a_batch_touches_only_its_own_slots_state(deliver, forget_after, late_count):
+    def job(feed, table):
+        runs.append(track_active_slots(feed, table, LabelRules(min_clicks=2), forget_after))
+        return runs[-1]
+
+    runs, old = [], click("2023-11-20 10:00:00", "old")
+    first = [old, old, *(click("10:00:00", str(slot // 2)) for slot in range(2001))]
+    before = set(deliver(job, first).inputFiles())
+    table = deliver(job, [old, click("11:00:00", "7")])
+    assert bag(table, "stats_dttm", "click_count") == {(DAY, 2): 1000, (20231120, late_count): 1}
+    assert {path for path in before if f"={DAY}" in path} <= set(table.inputFiles())
+
+    (state,) = runs[-1].recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (late_count - 1, 1000 + late_count)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(job, [old], checkpoint="lost")
+
+
 def test_a_replayed_batch_counts_nothing_twice(deliver):
     deliver(counters.count_traffic, [view("09:00:00"), view("10:00:00")])
     deliver(counters.count_traffic, [view("10:00:00", slot="")])
