@@ -89,8 +89,8 @@ def learn_codes(sample: np.ndarray, substrings: int, bits: int, seed: int = 0) -
 def calibrated(book: CodeBook, sample: np.ndarray, rows: int, k: int, recall: float) -> CodeBook:
     """Set the radii so that they hold ``recall`` of the ``k`` nearest within the sample.
 
-    They are never set tighter than random hyperplanes would need. ``rows`` is the size of the index:
-    each doubling beyond the sample brings as many codes about one bit nearer.
+    They are never set tighter than random hyperplanes would need. ``rows`` is the size of the
+    index: each doubling beyond the sample brings as many codes about one bit nearer.
     """
     unit, codes = directions(sample), book.encode(sample)
     cosines = unit[:_TRIAL_QUERIES] @ unit.T

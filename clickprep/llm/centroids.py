@@ -2,9 +2,9 @@
 
 A component's centroid is the node whose removal leaves no piece with more than half its weight. The
 total of what hangs below the centroid is added to each node from the centroid up to the component's
-top. Then the centroid is removed, and the pieces are treated alike. A node's value thus reaches each
-of its ancestors exactly once: when a centroid first falls between them. The weight halves at every
-level, so even a forest that is one long chain takes a logarithmic number of levels.
+top. Then the centroid is removed, and the pieces are treated alike. A node's value thus reaches
+each of its ancestors exactly once: when a centroid first falls between them. The weight halves at
+every level, so even a forest that is one long chain takes a logarithmic number of levels.
 
 Spark splits the components that are too large for a task, all of them at once, with partial
 aggregates and joins. Each smaller one goes to a task, which carries on the same recursion.
@@ -39,8 +39,8 @@ def subtree_sums(
     The forest is the union of ``paths`` from its roots, which has a row per ``path`` and step with
     that step's ``node`` and ``parent``. ``nodes`` has a row per ``node`` with its ``parent``, its
     tree's ``root``, one ``path`` through it, the whole-number ``values``, and the weight ``below``
-    it: a sum of positive numbers over its subtree, such as the steps that paths take there. A root's
-    parent is no node. Both are read many times, so pass stored tables.
+    it: a sum of positive numbers over its subtree, such as the steps that paths take there. A
+    root's parent is no node. Both are read many times, so pass stored tables.
     """
     state = nodes.select("node", "parent", "path", "below", *values, F.col("root").alias("top"))
     additions, small = [], []

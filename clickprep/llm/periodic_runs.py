@@ -3,9 +3,9 @@
 A run is a diagonal of the text held against itself, at the lag of its period. Runs are found by
 seed and extend. A run of period ``q`` is certain to overlap its own shifted copy in
 :meth:`RunRules.overlap` words, so each band of periods is seeded with the k-grams of the overlap
-that its least period guarantees. Occurrences of a seed in one text are paired, each pair is extended
-along its diagonal, and a table of how far each lag is covered drops the pairs that would only find
-the same stretch again.
+that its least period guarantees. Occurrences of a seed in one text are paired, each pair is
+extended along its diagonal, and a table of how far each lag is covered drops the pairs that would
+only find the same stretch again.
 
 A band ends at the period ``k``. A seed then holds a whole period, and by the lemma of Fine and Wilf
 its *next* occurrence lies exactly one period on. So only neighboring occurrences are paired, and a

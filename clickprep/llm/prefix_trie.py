@@ -23,7 +23,9 @@ from clickprep.session import ScratchTables, materialize
 _STRETCH_BITS = 10
 _PIECE_BITS = 12
 
+_STRETCH = ["conv_id", "stretch"]
 _HALVES = ("high", "low")
+_ROOT = bytes(16)
 _NO_IDS = hashlib.sha256().hexdigest()
 
 
@@ -49,25 +51,33 @@ def prefix_trie(
     Without a conversation there is no node. Further columns are not read.
     """
     with ScratchTables(turns.sparkSession, "prefix-trie") as scratch:
-        paths = scratch.write(_paths(turns, conversations, scratch))
-        nodes = scratch.write(_nodes(paths, scratch))
+        paths = _paths(turns, conversations, scratch)
+        nodes = scratch.write(_nodes(paths))
+        own_shares = {
+            "n_leaves": (F.col("n_ends") == F.col("n_convs")).cast("long"),
+            "saved_chars": (F.col("n_convs") - 1) * F.col("n_chars"),
+        }
         sums = subtree_sums(
-            nodes.withColumns({"root": _name(F.lit(0), F.lit(0)), "path": F.col("conv_id")}),
+            nodes.withColumns({**own_shares, "root": F.lit(_ROOT), "path": F.col("conv_id")}),
             paths.withColumnRenamed("conv_id", "path"),
-            ["n_leaves", "saved_chars"],
+            list(own_shares),
             scratch,
             task_nodes,
         )
+        as_parents = nodes.select("node", "conv_id").toDF("parent", "parent_conv_id")
+        children = nodes.groupBy("parent").count().toDF("node", "n_children")
         return materialize(
-            nodes.drop("n_leaves", "saved_chars")
+            nodes.join(as_parents, "parent", "left")
             .join(sums, "node")
+            .join(children, "node", "left")
             .join(_end_digests(paths), "node", "left")
             .select(
                 "node",
                 F.when(F.col("depth") > 0, F.col("parent")).alias("parent"),
                 *"conv_id depth parent_conv_id n_convs n_ends".split(),
                 F.coalesce("ends_sha256", F.lit(_NO_IDS)).alias("ends_sha256"),
-                *"n_children n_leaves n_chars saved_chars".split(),
+                F.zeroifnull("n_children").alias("n_children"),
+                *"n_leaves n_chars saved_chars".split(),
             )
         )
 
@@ -80,95 +90,68 @@ def _conv_id() -> Column:
     return F.col("conv_id").cast("long").alias("conv_id")
 
 
-def _numbered_turns(turns: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Each turn's ``depth``, the turns ``left`` after it, its ``n_chars`` and its two hashes.
+def _paths(turns: DataFrame, conversations: DataFrame | None, scratch: ScratchTables) -> DataFrame:
+    """A row per conversation and node on its way down, with the turns ``left`` after that node."""
+    steps = scratch.write(_steps(turns, scratch))
+    begun = steps.where(F.col("depth") == 1).select("conv_id", (F.col("left") + 1).alias("left"))
+    if conversations is not None:
+        listed = begun.union(conversations.select(_conv_id(), F.lit(0)).dropna())
+        begun = scratch.write(listed.groupBy("conv_id").agg(F.max("left").alias("left")))
+    zero = F.lit(0).cast("long")
+    root = {"depth": zero, "n_chars": zero, "node": F.lit(_ROOT), "parent": F.lit(b"")}
+    return steps.unionByName(begun.withColumns(root))
+
+
+def _steps(turns: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """The rows of :func:`_paths` below the root.
 
-    A conversation may be too long for one task, so it is ordered in stretches of turn numbers, and
-    only one row per stretch meets the others.
+    A conversation may be too long for one task. So it is ordered in stretches of turn numbers, and
+    where there are several, only one row per stretch meets the others.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     stretch = F.shiftright(F.col("turn").cast("long"), _STRETCH_BITS)
-    hashed = scratch.write(
+    rows, measured = scratch.write_measured(
         turns.where(_conv_id().isNotNull()).select(
             _conv_id(),
             "turn",
             F.coalesce(stretch, F.lit(-(2**63))).alias("stretch"),
             F.unhex(F.md5(F.concat_ws(":", F.length(role), role, corpus.text()))).alias("content"),
             F.length(corpus.text()).cast("long").alias("n_chars"),
-        )
-    )
-    whole, size = Window.partitionBy("conv_id"), F.col("count")
-    stretches = hashed.groupBy("conv_id", "stretch").count().withColumns(
-        {"before": F.sum(size).over(whole.orderBy("stretch")) - size, "all": F.sum(size).over(whole)}
+        ),
+        several=F.min("stretch") != F.max("stretch"),
     )
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "content")
-    return (
-        hashed.join(stretches, ["conv_id", "stretch"])
-        .withColumn("depth", F.col("before") + F.row_number().over(in_order))
-        .select(
-            *"conv_id stretch depth n_chars".split(),
-            (F.col("all") - F.col("depth")).alias("left"),
-            *(F.xxhash64(F.lit(half), "depth", "content").alias(half) for half in _HALVES),
-        )
+    own_stretch, whole = Window.partitionBy(_STRETCH), Window.partitionBy("conv_id")
+    in_order = own_stretch.orderBy("turn", "content")
+    earlier = whole.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+
+    depth, length = F.row_number().over(in_order).cast("long"), F.count("*").over(own_stretch)
+    if measured["several"]:
+        sizes = (F.zeroifnull(F.sum(F.count("*")).over(some)) for some in (earlier, whole))
+        counted = rows.groupBy(_STRETCH).agg(*sizes).toDF(*_STRETCH, "before", "length")
+        rows, depth, length = rows.join(counted, _STRETCH), depth + F.col("before"), F.col("length")
+    rows = rows.withColumns({"depth": depth, "left": length - depth}).withColumns(
+        {half: F.xxhash64(F.lit(half), "depth", "content") for half in _HALVES}
     )
 
+    reached = [F.bit_xor(half).over(own_stretch.orderBy("depth")) for half in _HALVES]
+    if measured["several"]:
+        rows, names = scratch.write(rows), [f"carried_{half}" for half in _HALVES]
+        carried = (F.zeroifnull(F.bit_xor(F.bit_xor(half)).over(earlier)) for half in _HALVES)
+        rows = rows.join(rows.groupBy(_STRETCH).agg(*carried).toDF(*_STRETCH, *names), _STRETCH)
+        reached = [own.bitwiseXOR(F.col(name)) for own, name in zip(reached, names)]
+    before = (own.bitwiseXOR(F.col(half)) for own, half in zip(reached, _HALVES))
+    ends = _name(*reached).alias("node"), _name(*before).alias("parent")
+    return rows.select("conv_id", "depth", "left", "n_chars", *ends)
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, scratch: ScratchTables) -> DataFrame:
-    """A row per conversation and node on its way down from the root."""
-    numbered = scratch.write(_numbered_turns(turns, scratch))
-    by_stretch = Window.partitionBy("conv_id").orderBy("stretch")
-    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
-    carried = numbered.groupBy("conv_id", "stretch").agg(
-        *(F.bit_xor(F.bit_xor(half)).over(earlier).alias(f"carried_{half}") for half in _HALVES)
-    )
-    so_far = Window.partitionBy("conv_id", "stretch").orderBy("depth")
-    reached = {
-        f"reached_{half}": F.bit_xor(half).over(so_far).bitwiseXOR(F.zeroifnull(f"carried_{half}"))
-        for half in _HALVES
-    }
-    before = (F.col(f"reached_{half}").bitwiseXOR(F.col(half)) for half in _HALVES)
-    steps = (
-        numbered.join(carried, ["conv_id", "stretch"])
-        .withColumns(reached)
-        .select(
-            *"conv_id depth left n_chars".split(),
-            _name(*map(F.col, reached)).alias("node"),
-            _name(*before).alias("parent"),
-        )
-    )
-
-    begun = numbered.where(F.col("depth") == 1).select("conv_id", (F.col("left") + 1).alias("left"))
-    if conversations is not None:
-        turnless = conversations.select(_conv_id()).dropna().distinct()
-        begun = begun.union(turnless.join(begun, "conv_id", "anti").withColumn("left", F.lit(0)))
-    zero = F.lit(0).cast("long")
-    root = {"depth": zero, "n_chars": zero, "node": _name(zero, zero), "parent": F.lit(b"")}
-    return steps.unionByName(begun.withColumns(root))
 
-
-def _nodes(paths: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Each node with its counts, and with its own share of ``n_leaves`` and ``saved_chars``."""
+def _nodes(paths: DataFrame) -> DataFrame:
+    """Each node with its members, and with the steps that they take from it on as ``below``."""
     left = F.col("left")
-    counted = scratch.write(
-        paths.groupBy("node", "parent", "depth", "n_chars").agg(
-            F.min("conv_id").alias("conv_id"),
-            F.count("*").alias("n_convs"),
-            F.count_if(left == 0).alias("n_ends"),
-            F.sum(left + 1).alias("below"),
-        )
-    )
-    as_parents = counted.select("node", "conv_id").toDF("parent", "parent_conv_id")
-    children = counted.groupBy("parent").count().toDF("node", "n_children")
-    return (
-        counted.join(as_parents, "parent", "left")
-        .join(children, "node", "left")
-        .withColumns(
-            {
-                "n_children": F.zeroifnull("n_children"),
-                "n_leaves": F.isnull("n_children").cast("long"),
-                "saved_chars": (F.col("n_convs") - 1) * F.col("n_chars"),
-            }
-        )
+    return paths.groupBy("node", "parent", "depth", "n_chars").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_convs"),
+        F.count_if(left == 0).alias("n_ends"),
+        F.sum(left + 1).alias("below"),
     )
 
 
@@ -176,7 +159,8 @@ def _end_digests(paths: DataFrame) -> DataFrame:
     """The ``ends_sha256`` of each node at which conversations end.
 
     A node's ids are sorted and spelled out in bounded pieces, all over the cluster. SHA-256 cannot
-    be split, so the pieces then stream through it in order. No task holds more than a batch of them.
+    be split, so the pieces then stream through it in order. No task holds more than a batch of
+    them.
     """
     listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
     return (

@@ -5,8 +5,8 @@ mojibake and loops show as few characters per token, as tokens for raw bytes, or
 entropy. Several vocabularies are measured, since each knows some scripts better than others.
 
 Every document must lie within the fixed outer band of its script. Within that, each language and
-script gets narrower bands, fitted on all of its distinct texts. Only one row of numbers per document
-is stored; no text is shuffled.
+script gets narrower bands, fitted on all of its distinct texts. Only one row of numbers per
+document is stored; no text is shuffled.
 """
 
 from dataclasses import dataclass

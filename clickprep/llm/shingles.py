@@ -5,8 +5,8 @@ blocks, and each block sends each range of hashes its sorted shingles as one pac
 is just the frequencies in the same order. A hot shingle thus arrives once per block.
 
 Blocks and ranges both grow with the corpus, so beyond a few gigabytes they meet through levels of
-relays. A relay merges what a bounded team of senders has for one range, and deals it on to a bounded
-number of finer ranges. Rows thus grow in proportion to the corpus, and no group with it.
+relays. A relay merges what a bounded team of senders has for one range, and deals it on to a
+bounded number of finer ranges. Rows thus grow in proportion to the corpus, and no group with it.
 """
 
 import math

@@ -45,8 +45,8 @@ def cut_segments(texts: list[bytes], window: int, anchors: WindowHasher) -> tupl
     A window's anchor is its leftmost substring with the least hash, so equal windows have equal
     anchors. A segment spans consecutive windows with the same anchor, and each window lies in one.
 
-    A substring with a short period ties with its own repeats, and as an anchor would move with every
-    window. So it is chosen only where the whole window loops; see :func:`fold_loops`.
+    A substring with a short period ties with its own repeats, and as an anchor would move with
+    every window. So it is chosen only where the whole window loops; see :func:`fold_loops`.
     """
     lengths = np.array([len(text) for text in texts])
     chosen = _anchor_positions(np.frombuffer(b"".join(texts), np.uint8), window, anchors)

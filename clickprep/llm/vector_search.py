@@ -2,9 +2,10 @@
 
 Every vector gets a learned binary code and is filed under each substring of it. A query retrieves
 every code within a Hamming radius, and all of those are ranked by their exact inner product. Its
-``k``-th best score then bounds the angle to any better vector. The query is finished once its radius
-covers that angle, and otherwise goes on with a wider one. So a query in a dense region probes a few
-cells, and only one without near neighbors looks far. No list of candidates is ever cut short.
+``k``-th best score then bounds the angle to any better vector. The query is finished once its
+radius covers that angle, and otherwise goes on with a wider one. So a query in a dense region
+probes a few cells, and only one without near neighbors looks far. No list of candidates is ever cut
+short.
 
 Cells are searched in tiles of bounded size, which return only what can still be among the best. So
 a crowd of near copies is spread over many tasks, and its pairs are never listed.
@@ -13,13 +14,13 @@ a crowd of near copies is spread over many tasks, and its pairs are never listed
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -31,11 +32,14 @@ from clickprep.session import ScratchTables, materialize
 
 logger = logging.getLogger(__name__)
 
-_WAITING = (
-    "key binary, vector binary, code binary, floor double, searched long, radius long, "
+# In ascending order, the best neighbor comes first.
+_BEST = "best array<struct<negated_score double, vec_id long, found_key binary>>"
+_AIMED = (
+    f"key binary, {_BEST}, vector binary, code binary, floor double, searched long, radius long, "
     "cells array<long>"
 )
-_FOUND = "key binary, vec_id long, found_key binary, score double"
+_FILED = "key binary, vec_id long, vector binary, code binary, cells array<long>"
+_FOUND = "key binary, negated_score double, vec_id long, found_key binary"
 
 # A substring has about the logarithm of the number of rows in bits, within these bounds.
 _SUBSTRING_BITS = (16, 32)
@@ -85,14 +89,14 @@ def nearest_vectors(
     measures = {"rows": F.count("*"), "width": F.max("width")}
     with ScratchTables(spark, "vector-search") as scratch:
         stored, of_stored = scratch.write_measured(
-            _contenders(_packed(vectors, precision), rules.k + 1),
+            _contenders(_packed(vectors, precision).distinct(), rules.k + 1),
             **measures,
             shortest=F.min("norm"),
             longest=F.max("norm"),
         )
         asked, of_asked = scratch.write_measured(_packed(queries, precision), **measures)
         if not (of_stored["rows"] and of_asked["rows"]):
-            return _ranked(asked, spark.createDataFrame([], _FOUND), rules.k)
+            return _ranked(asked, spark.createDataFrame([], _AIMED), rules.k)
 
         space = _Space(
             precision,
@@ -101,18 +105,17 @@ def nearest_vectors(
             of_stored["longest"],
         )
         search = _Search.fit(stored, of_stored["rows"], space, rules)
-        found = search.run(stored, asked.dropDuplicates(["key"]), scratch)
+        found = search.run(stored, asked.select("key", "vector").distinct(), scratch)
         return _ranked(asked, found, rules.k)
 
 
 def _packed(rows: DataFrame, precision: type) -> DataFrame:
-    """The usable rows, once each, with the bytes of their ``vector`` and its hash as ``key``."""
+    """The usable rows, with the bytes of their ``vector`` and its hash as ``key``."""
     kind = "array<float>" if precision == np.float32 else "array<double>"
     return (
         rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
         .dropna()
         .mapInArrow(_pack_batches, "vec_id long, vector binary, width long, norm double")
-        .distinct()
         .withColumn("key", F.unhex(F.md5("vector")))
     )
 
@@ -121,7 +124,8 @@ def _pack_batches(batches: Batches) -> Batches:
     for batch in batches:
         widths = pc.list_value_length(batch["embedding"]).to_numpy().astype(np.int64)
         values = batch["embedding"].flatten().fill_null(math.nan).to_numpy()
-        usable = (list_sums(~np.isfinite(values), widths) == 0) & (list_sums(values != 0, widths) > 0)
+        is_finite = list_sums(np.isfinite(values), widths) == widths
+        usable = is_finite & (list_sums(values != 0, widths) > 0)
         vectors = pack(values, offsets(widths)).filter(usable)
         yield pa.record_batch(
             {
@@ -146,20 +150,19 @@ def _contenders(rows: DataFrame, places: int) -> DataFrame:
     return rows.withColumn("place", among_copies).where(F.col("place") <= places).drop("place")
 
 
-def _best_first(*groups: str) -> Window:
-    return Window.partitionBy(*groups).orderBy(F.desc("score"), "vec_id", "found_key")
+def _ranked(asked: DataFrame, settled: DataFrame, k: int) -> DataFrame:
+    """Give each query what was found for its vector, without its own row."""
 
+    def is_another(row: Column) -> Column:
+        return (row["vec_id"] != F.col("query_id")) | (row["found_key"] != F.col("key"))
 
-def _ranked(asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Give each query what was found for its vector, without its own row."""
-    is_own = (F.col("vec_id") == F.col("query_id")) & (F.col("found_key") == F.col("key"))
     return materialize(
         asked.select("key", F.col("vec_id").alias("query_id"))
-        .join(found, "key")
-        .where(~is_own)
-        .withColumn("rank", F.row_number().over(_best_first("query_id", "key")))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .distinct()
+        .join(settled, "key")
+        .select("query_id", F.posexplode(F.slice(F.filter("best", is_another), 1, k)))
+        .select("query_id", F.col("pos") + 1, "col.vec_id", 0 - F.col("col.negated_score"))
+        .toDF("query_id", "rank", "vec_id", "score")
     )
 
 
@@ -204,83 +207,92 @@ class _Search:
         return cls(space, book, index, rules.k + 1, tile_rows)
 
     def run(self, stored: DataFrame, asked: DataFrame, scratch: ScratchTables) -> DataFrame:
-        filed = scratch.write(
-            stored.select("key", "vec_id", "vector").mapInArrow(
-                self._file_batches,
-                "key binary, vec_id long, vector binary, code binary, cells array<long>",
-            )
-        )
-        parts = scratch.write(self._tiles_per_cell(filed, "parts"))
+        """Each query's ``key`` with its ``best`` rows."""
+        rows = stored.select("key", "vec_id", "vector")
+        filed = scratch.write(rows.mapInArrow(self._file_batches, _FILED))
         reranked = stored.sparkSession.sparkContext.accumulator(0)
 
-        unsettled = asked.withColumns({"floor": F.lit(-math.inf), "searched": F.lit(-1)})
-        settled, best = [], None
+        nothing_yet = F.array().cast(_BEST.removeprefix("best "))
+        unsettled, settled = asked.withColumns({"best": nothing_yet, "searched": F.lit(-1)}), []
+        last_score = 0 - F.get("best", self.places - 1)["negated_score"]
+        goes_on = F.col("radius") > F.col("searched")
         while True:
-            waiting, measured = scratch.write_measured(
-                unsettled.select("key", "vector", "floor", "searched").mapInArrow(
-                    self._aim_batches, _WAITING
-                ),
-                queries=F.count("*"),
-            )
-            if not measured["queries"]:
-                logger.info("reranked %d pairs in %d passes", reranked.value, len(settled) + 1)
-                return reduce(DataFrame.union, settled, best).drop("place")
-
-            found = self._search_tiles(filed, parts, waiting, reranked)
-            if best is not None:
-                settled.append(best.join(waiting, "key", "anti"))
-                found = found.union(best.join(waiting, "key", "semi").drop("place"))
-            placed = found.withColumn("place", F.row_number().over(_best_first("key")))
-            best = scratch.write(placed.where(F.col("place") <= self.places))
-            last = best.where(F.col("place") == self.places).select("key", "score")
-            unsettled = waiting.join(last, "key", "left").withColumns(
-                {"floor": F.coalesce("score", "floor"), "searched": F.col("radius")}
+            with_floor = unsettled.withColumn("floor", F.coalesce(last_score, F.lit(-math.inf)))
+            aimed, measured = scratch.write_measured(
+                with_floor.mapInArrow(self._aim_batches, _AIMED), waiting=F.count_if(goes_on)
             )
+            settled.append(aimed.where(~goes_on))
+            if not measured["waiting"]:
+                logger.info("reranked %d pairs in %d passes", reranked.value, len(settled) - 1)
+                return reduce(DataFrame.union, settled)
+            waiting = aimed.where(goes_on)
+            unsettled = self._merged(waiting, self._search_tiles(filed, waiting, reranked))
+
+    def _merged(self, waiting: DataFrame, found: DataFrame) -> DataFrame:
+        """The queries with their new ``best``. Each task cuts its finds before they are shuffled."""
+        order = found.columns[1:]
+        finds = (
+            found.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+            .where(F.col("place") <= self.places)
+            .groupBy("key")
+            .agg(F.collect_list(F.struct(order)).alias("finds"))
+        )
+        together = F.sort_array(F.concat("best", F.coalesce("finds", F.array())))
+        return waiting.join(finds, "key", "left").select(
+            "key",
+            "vector",
+            F.slice(together, 1, self.places).alias("best"),
+            F.col("radius").alias("searched"),
+        )
 
     def _file_batches(self, batches: Batches) -> Batches:
         for batch in batches:
             codes = self.book.encode(self.space.matrix(batch))
             bounds = np.arange(len(batch) + 1) * self.index.substrings
+            coded = batch.append_column("code", pack(codes.ravel(), bounds))
             cells = pa.ListArray.from_arrays(bounds, self.index.home_cells(codes).ravel())
-            yield batch.append_column("code", pack(codes.ravel(), bounds)).append_column(
-                "cells", cells
-            )
+            yield coded.append_column("cells", cells)
 
     def _aim_batches(self, batches: Batches) -> Batches:
-        """The queries whose radius has yet to cover their ``floor``, with the cells to try next."""
+        """Give the queries that have yet to cover their ``floor`` a wider radius, and its cells."""
         for batch in batches:
-            vectors = self.space.matrix(batch)
-            floors, searched = batch["floor"].to_numpy(), batch["searched"].to_numpy()
+            vectors, floors = self.space.matrix(batch), batch["floor"].to_numpy()
+            searched = batch["searched"].to_numpy().astype(np.int64)
             needed = self.book.radius(self.space.least_cosines(vectors, floors))
             wider = np.minimum(needed, searched + _RADIUS_STEP * self.index.substrings)
             radii = np.where(searched < 0, self.book.first_radius, wider)
-            waiting = np.flatnonzero(radii > searched)
-            for some in bounded_slices(self.index.cell_counts(radii[waiting]), _CELLS_AT_ONCE):
-                rows = waiting[some]
-                codes, numbers = self.book.encode(vectors[rows]), np.arange(len(rows) + 1)
-                cells, asker = self.index.cells_to_probe(codes, radii[rows])
+            radii[radii <= searched] = -1
+            for some in bounded_slices(self.index.cell_counts(radii), _CELLS_AT_ONCE):
+                codes = self.book.encode(vectors[some])
+                numbers = np.arange(len(codes) + 1)
+                cells, asker = self.index.cells_to_probe(codes, radii[some])
                 yield pa.record_batch(
                     {
-                        "key": batch["key"].take(rows),
-                        "vector": batch["vector"].take(rows),
+                        **{name: batch[name][some] for name in ("key", "best", "vector")},
                         "code": pack(codes.ravel(), numbers * self.index.substrings),
-                        "floor": floors[rows],
-                        "searched": searched[rows].astype(np.int64),
-                        "radius": radii[rows],
+                        "floor": floors[some],
+                        "searched": searched[some],
+                        "radius": radii[some],
                         "cells": pa.ListArray.from_arrays(np.searchsorted(asker, numbers), cells),
                     }
                 )
 
-    def _tiles_per_cell(self, rows: DataFrame, name: str) -> DataFrame:
-        per_cell = rows.select(F.explode("cells").alias("cell")).groupBy("cell")
-        return per_cell.agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
-
     def _search_tiles(
-        self, filed: DataFrame, parts: DataFrame, waiting: DataFrame, reranked: Accumulator
+        self, filed: DataFrame, waiting: DataFrame, reranked: Accumulator
     ) -> DataFrame:
         """Cut each probed cell into a grid: ``parts`` of its rows by ``blocks`` of its queries."""
+        sides = {"parts": filed, "blocks": waiting}
+        visits = (
+            rows.select(F.explode("cells").alias("cell"), F.lit(name).alias("side"))
+            for name, rows in sides.items()
+        )
+        tiles = (F.ceil(F.count_if(F.col("side") == name) / self.tile_rows) for name in sides)
         grid, measured = measured_lookup(
-            self._tiles_per_cell(waiting, "blocks").join(parts, "cell"),
+            reduce(DataFrame.union, visits)
+            .groupBy("cell")
+            .agg(*tiles)
+            .toDF("cell", *sides)
+            .where(F.least(*sides) > 0),
             tiles=F.sum(F.col("parts") * F.col("blocks")),
         )
         tile = ["cell", "parts", "blocks"]
@@ -291,7 +303,7 @@ class _Search:
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             return (
                 rows.withColumn("cell", F.explode("cells"))
-                .drop("cells")
+                .drop("cells", "best")
                 .join(grid, "cell")
                 .withColumn(own, F.pmod(F.xxhash64("key"), own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
@@ -299,9 +311,9 @@ class _Search:
             )
 
         held, asking = tiled(filed, "parts", "blocks"), tiled(waiting, "blocks", "parts")
-        search = partial(self._search_tile, reranked)
-        tiles = held.groupBy(tile).cogroup(asking.groupBy(tile))
-        return tiles.applyInArrow(lambda rows, queries: search(rows, queries), _FOUND)
+        return held.groupBy(tile).cogroup(asking.groupBy(tile)).applyInArrow(
+            lambda rows, queries: self._search_tile(reranked, rows, queries), _FOUND
+        )
 
     def _search_tile(self, reranked: Accumulator, rows: pa.Table, queries: pa.Table) -> pa.Table:
         """Each query's best rows among those beyond the radius that it has ``searched``."""
@@ -314,7 +326,9 @@ class _Search:
             queries["floor"].to_numpy(),
             self.places,
         )
-        codes = (unpack(side["code"], np.uint32)[0].reshape(len(side), -1) for side in (rows, queries))
+        codes = (
+            unpack(side["code"], np.uint32)[0].reshape(len(side), -1) for side in (rows, queries)
+        )
         searched, radii = queries["searched"].to_numpy(), queries["radius"].to_numpy()
         for query, row, distance in self.index.probe(rows["cell"][0].as_py(), *codes, radii):
             is_new = distance > searched[query]
@@ -324,9 +338,9 @@ class _Search:
         return pa.table(
             {
                 "key": queries["key"].take(query),
+                "negated_score": 0 - score,
                 "vec_id": rows["vec_id"].take(row),
                 "found_key": rows["key"].take(row),
-                "score": score,
             }
         )
 
@@ -335,7 +349,12 @@ class _Best:
     """The ``places`` best pairs of each query in a tile, of those that reach its floor."""
 
     def __init__(
-        self, queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, floors: np.ndarray, places: int
+        self,
+        queries: np.ndarray,
+        rows: np.ndarray,
+        ids: np.ndarray,
+        floors: np.ndarray,
+        places: int,
     ):
         self._queries, self._rows, self._ids, self._places = queries, rows, ids, places
         self._floors = floors.copy()
@@ -347,7 +366,7 @@ class _Best:
         for start in range(0, len(query), step):
             some = slice(start, start + step)
             # Unlike a matrix product, this sums a pair in the same order in whatever tile it is.
-            np.einsum("ij,ij->i", self._queries[query[some]], self._rows[row[some]], out=scores[some])
+            scores[some] = np.einsum("ij,ij->i", self._queries[query[some]], self._rows[row[some]])
         hopeful = np.flatnonzero(scores >= self._floors[query])
         self._held.append((query[hopeful], row[hopeful], scores[hopeful]))
         self._offered += len(hopeful)
