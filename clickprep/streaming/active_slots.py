@@ -1,7 +1,8 @@
 """The streaming job that tracks which slots become active, with its counts in Spark's state store.
 
-A batch reads and writes the state of just the slots and hours that its own clicks belong to, however
-much has been counted before. Each task sums up its clicks first, so a hot slot is no hot key.
+A batch reads and writes the state of just the slots and hours that its own clicks belong to,
+however much has been counted before. Each task sums up its clicks first, so a hot slot is no hot
+key.
 """
 
 from datetime import timedelta
