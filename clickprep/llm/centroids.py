@@ -74,7 +74,7 @@ def _split(
 ) -> tuple[DataFrame, DataFrame]:
     """One level: what is added to the nodes above the centroids, and the pieces that remain."""
     below, cut = F.col("below"), F.col("cut")
-    # More than half of the weight hangs below just those nodes that lead from the top to the centroid.
+    # More than half the weight hangs below just the nodes from the top down to the centroid.
     leads_there = 2 * below > F.col("whole")
     centroids = lookup(
         members.where(leads_there)

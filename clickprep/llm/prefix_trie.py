@@ -176,7 +176,7 @@ def _end_digests(paths: DataFrame) -> DataFrame:
 def _digest_batches(batches: Batches) -> Batches:
     def finished(digests: dict) -> pa.RecordBatch:
         texts = pa.array([digest.hexdigest() for digest in digests.values()], pa.string())
-        return pa.record_batch({"node": pa.array(digests.keys(), pa.binary()), "ends_sha256": texts})
+        return pa.record_batch({"node": pa.array([*digests], pa.binary()), "ends_sha256": texts})
 
     digests = {}
     for batch in filter(len, batches):

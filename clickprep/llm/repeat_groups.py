@@ -6,8 +6,8 @@ farther ahead. The occurrences that agree so far are a *node* of the interval tr
 continuations are counted, sorted and scanned for intervals that extend to neither side. One that
 still has several occurrences with different bytes before them is a node of the next pass.
 
-A node whose continuations are too many for a task is followed only to its next fork, where it
-splits. So no group is unbounded, and none is cut.
+A node whose continuations are too many for a task is followed only as far as they fit, and at least
+to its next fork, where it splits. So no group is unbounded, and none is cut.
 """
 
 import os
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickprep.llm import corpus
-from clickprep.llm.arrays import Batches, whole_groups
+from clickprep.llm.arrays import Batches, bounded_slices, whole_groups
 from clickprep.llm.corpus import KEY
 from clickprep.llm.repeats import RepeatRules, repeat_starts
 from clickprep.llm.suffix_array import DIVERSE, diverse_intervals
@@ -30,8 +30,9 @@ from clickprep.operators.joins import lookup
 from clickprep.session import ScratchTables, materialize
 
 # The most bytes of one node's distinct continuations that a task is given.
-NODE_BYTES = 4 << 20
+NODE_BYTES = 8 << 20
 _BATCH_BYTES = 4 << 20
+_BATCH_REPEATS = 1 << 16
 
 _AHEAD = pa.schema(
     {
@@ -81,18 +82,20 @@ def repeat_groups(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFr
 
 def _within_reach(ahead: DataFrame, reach: int) -> DataFrame:
     """Add how far each node is followed, and the ``branch`` that each occurrence takes there."""
+    to_the_fork = _agreed_bytes("least", "greatest") + 1
+    fitting = F.floor(NODE_BYTES / F.col("branches"))
     crowded = (
         ahead.select("node", "after")
         .distinct()
         .groupBy("node")
-        .agg(F.sum(F.length("after")), F.min("after"), F.max("after"))
-        .toDF("node", "size", "least", "greatest")
+        .agg(F.count("*"), F.sum(F.length("after")), F.min("after"), F.max("after"))
+        .toDF("node", "branches", "size", "least", "greatest")
         .where(F.col("size") > NODE_BYTES)
-        .select("node", (_agreed_bytes("least", "greatest") + 1).alias("fork"))
+        .select("node", F.greatest(to_the_fork, fitting).alias("shortened"))
     )
     return (
         ahead.join(lookup(crowded), "node", "left")
-        .withColumn("reach", F.least("fork", F.lit(reach)).cast("int"))
+        .withColumn("reach", F.least("shortened", F.lit(reach)).cast("int"))
         .withColumn("after", F.substring("after", 1, "reach"))
         .withColumn("branch", F.md5(F.concat("node", "after")))
     )
@@ -149,7 +152,8 @@ def _scan_batches(batches: Batches) -> Batches:
         branches = nodes.to_pylist()
         for _, of_node in groupby(branches, itemgetter("node")):
             _scan_node(list(of_node))
-        yield pa.RecordBatch.from_pylist(branches, _SCANNED)
+        for some in bounded_slices([len(one["repeats"]) for one in branches], _BATCH_REPEATS):
+            yield pa.RecordBatch.from_pylist(branches[some], _SCANNED)
 
 
 def _scan_node(branches: list[dict]) -> None:

@@ -158,7 +158,7 @@ def _requests(
 
 
 class _Merged:
-    """The requests of one group: its distinct sorted ``hashes``, and the sum of their ``holders``."""
+    """The requests of one group: its distinct sorted ``hashes``, and their summed ``holders``."""
 
     def __init__(self, requests: pa.Table):
         asked, self._lengths = unpack(requests["hashes"], np.uint64)

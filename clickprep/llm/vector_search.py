@@ -229,7 +229,7 @@ class _Search:
             unsettled = self._merged(waiting, self._search_tiles(filed, waiting, reranked))
 
     def _merged(self, waiting: DataFrame, found: DataFrame) -> DataFrame:
-        """The queries with their new ``best``. Each task cuts its finds before they are shuffled."""
+        """The queries with their new ``best``. Each task cuts its finds before the shuffle."""
         order = found.columns[1:]
         finds = (
             found.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(order)))

@@ -20,7 +20,8 @@ SCHEMA = pa.schema(
     {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 )
 COLUMNS = (
-    "conv_id depth parent_conv_id n_convs n_ends ends_sha256 n_children n_leaves n_chars saved_chars"
+    "conv_id depth parent_conv_id n_convs n_ends ends_sha256 "
+    "n_children n_leaves n_chars saved_chars"
 ).split()
 
 
@@ -136,7 +137,7 @@ def test_odd_rows_have_their_stated_place(spark):
         (2, 1, "", ""),
         (3, 0, "userf", "irst \U0001f600"),
         *[(4, 0, "user", "twice")] * 2,
-        *[(conv_id, 0, "user", text) for conv_id, texts in ((5, "ab"), (6, "ba")) for text in texts],
+        *[(conv_id, 0, "user", text) for conv_id, text in zip((5, 5, 6, 6), "abba")],
         (7, 0, "user", "=" * 4_000_000),
         (None, 0, "user", "nobody's"),
     ]

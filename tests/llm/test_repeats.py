@@ -167,8 +167,9 @@ def test_groups_of_random_and_looping_texts_equal_brute_force(spark, monkeypatch
 
 def test_the_groups_cover_exactly_what_is_removed(spark, folder):
     rows, covered = read_rows(folder), defaultdict(set)
-    for row in queries.maximal_repeat_groups(spark, folder).collect():
-        covered[row.doc_id].update(range(row.start, row.start + row.n_bytes))
+    places = queries.maximal_repeat_groups(spark, folder).groupBy("doc_id", "start")
+    for doc_id, start, longest in places.max("n_bytes").collect():
+        covered[doc_id].update(range(start, start + longest))
     removal = removal_by_brute_force([(text or "").encode() for _, text, *_ in rows], 200)
     assert covered == {
         row[0]: {at for span in spans for at in range(*span)}
@@ -182,12 +183,13 @@ def test_the_groups_cover_exactly_what_is_removed(spark, folder):
 def test_folded_segments_unfold_to_the_same_segments(loops):
     texts = [b"".join(loops), *loops]
     rows, starts, ends, _ = cut_segments(texts, 6, WindowHasher(4))
-    unfolded = [
-        (rows[first], starts[first] + turn * stride, texts[rows[first]][starts[first] : ends[first]])
+    segments = [(row, start, texts[row][start:end]) for row, start, end in zip(rows, starts, ends)]
+    assert segments == [
+        (row, start + turn * stride, content)
         for first, times, stride in zip(*fold_loops(texts, rows, starts, ends))
+        for row, start, content in [segments[first]]
         for turn in range(times)
     ]
-    assert unfolded == [(n, start, texts[n][start:end]) for n, start, end in zip(rows, starts, ends)]
 
 
 @pytest.mark.parametrize("filler", [b"=", b"0,", b" ", b"-", b"ab c"])

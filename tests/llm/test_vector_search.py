@@ -84,7 +84,8 @@ def test_the_learned_rotation_quantizes_better_than_a_random_one():
 def test_recall_on_the_sample(spark, tables):
     stored = pq.read_table(f"{tables}/embeddings.parquet").sort_by("vec_id")
     result = queries.embedding_neighbors(spark, tables)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    kinds = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert result.dtypes == list(kinds.items())
     assert recall(listed(result), np.array(stored["embedding"].to_pylist())) >= 0.9
 
 
@@ -126,7 +127,8 @@ def test_a_third_of_exact_copies_and_a_third_of_near_ones(spark):
 def test_odd_rows_have_their_stated_result(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*enumerate(unusable, 20), (None, [9.0, 9.0]), *[(0, [1.0, 2.0])] * 2]
-    rows += [(1, [1.0, 2.0]), (2, [5.0]), (3, [-1.0, -2.0]), (3, [0.0, 0.0, 7.0]), (4, [1e-200, 0.0])]
+    rows += [(1, [1.0, 2.0]), (2, [5.0]), (3, [-1.0, -2.0])]
+    rows += [(3, [0.0, 0.0, 7.0]), (4, [1e-200, 0.0])]
     vectors = with_clashing_columns(embeddings(spark, rows, pa.float64()))
     found = listed(nearest_vectors(vectors, vectors.where("vec_id = 0 OR vec_id >= 20")))
     assert found == {0: [(1, 5.0), (2, 5.0), (4, 1e-200), (3, 0.0), (3, -5.0)]}
