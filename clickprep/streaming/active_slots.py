@@ -68,7 +68,7 @@ def _nth_least(counted: Column, n: int) -> Column:
 
 
 def _upsert(stored: Table, changed: DataFrame) -> None:
-    """Rows hold totals, so a replay writes the same. An hour without a changed row is not touched."""
+    """Rows hold totals, so a replay writes the same. Hours without a change are not touched."""
     claim_for_stream(stored)
     changed = materialize(changed)
     if hours := [Hour(*row) for row in changed.select(*HOUR_COLUMNS).distinct().collect()]:

@@ -128,7 +128,8 @@ def test_bucketed_views_are_not_shuffled_and_a_hot_key_is_split(
 ):
     number = F.col("id").cast("string")
     values = {name: F.lit(value) for name, value in view("10:00:00").items()}
-    values |= {"remote_ip": F.when(F.col("id") % 3 == 0, "gateway").otherwise(number), "age": number}
+    address = F.when(F.col("id") % 3 == 0, "gateway").otherwise(number)
+    values |= {"remote_ip": address, "age": number}
     log = spark.range(90_000).withColumns(values).to(schemas.RAW_LOG)
     log = log.union(frame(spark, "ad_log", [click("10:30:00", ip="gateway")]))
     rules = LabelRules(min_clicks=1, click_must_follow=must_follow)
