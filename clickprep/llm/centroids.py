@@ -16,11 +16,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm.arrays import Batches, whole_groups
-from clickprep.operators.joins import lookup, measured_lookup
+from clickprep.operators.joins import measured_lookup
 from clickprep.session import ScratchTables
 
 # The most nodes of one component that a task is given.
@@ -40,20 +40,20 @@ def subtree_sums(
     that step's ``node`` and ``parent``. ``nodes`` has a row per ``node`` with its ``parent``, its
     tree's ``root``, one ``path`` through it, the whole-number ``values``, and the weight ``below``
     it: a sum of positive numbers over its subtree, such as the steps that paths take there. A
-    root's parent is no node. Both are read many times, so pass stored tables.
+    root's parent is ignored. Both are read many times, so pass stored tables.
     """
     state = nodes.select("node", "parent", "path", "below", *values, F.col("root").alias("top"))
     additions, small = [], []
     while True:
-        large, measured = measured_lookup(_large_components(state, task_nodes), count=F.count("*"))
-        small.append(state.join(large, "top", "anti"))
-        if not measured["count"]:
+        centroids, count = _large_components(state, task_nodes)
+        if not count:
             break
-        added, state = _split(state.join(large, "top"), paths, values, scratch)
+        small.append(state.join(centroids, "top", "anti"))
+        added, state = _split(state, centroids, paths, values, scratch)
         additions.append(added)
 
     finished = (
-        reduce(DataFrame.unionByName, small)
+        reduce(DataFrame.unionByName, small, state)
         .select("top", "node", "parent", "below", *values)
         .repartition("top")
         .sortWithinPartitions("top")
@@ -63,30 +63,50 @@ def subtree_sums(
     return per_node.agg(*(F.sum(name).alias(name) for name in values))
 
 
-def _large_components(state: DataFrame, task_nodes: int) -> DataFrame:
-    """The ``top`` and ``whole`` weight of each component that is too large for a task."""
-    sizes = state.groupBy("top").agg(F.count("*").alias("size"), F.max("below").alias("whole"))
-    return sizes.where(F.col("size") > task_nodes).drop("size")
+def _leads_to_centroid() -> Column:
+    """More than half the weight hangs below just the nodes from the top down to the centroid."""
+    return 2 * F.col("below") > F.col("whole")
+
+
+def _large_components(state: DataFrame, task_nodes: int) -> tuple[DataFrame, int]:
+    """The components that are too large for a task, and how many they are.
+
+    Each has its ``top``, its ``whole`` weight, its ``centroid`` and the weight ``cut`` below that.
+    """
+    below = F.col("below")
+    # No component has more nodes than it weighs, so the light ones need not be counted.
+    tops = state.where((F.col("node") == F.col("top")) & (below > task_nodes))
+    heavy, measured = measured_lookup(tops.select("top", below.alias("whole")), count=F.count("*"))
+    if not measured["count"]:
+        return heavy, 0
+    cut = F.when(_leads_to_centroid(), below)
+    large, measured = measured_lookup(
+        state.join(heavy, "top")
+        .groupBy("top", "whole")
+        .agg(F.min_by("node", cut), F.min(cut), F.count("*"))
+        .toDF("top", "whole", "centroid", "cut", "size")
+        .where(F.col("size") > task_nodes),
+        count=F.count("*"),
+    )
+    # Several joins read these few rows, and need no task per shuffle partition for that.
+    return large.coalesce(state.sparkSession.sparkContext.defaultParallelism), measured["count"]
 
 
 def _split(
-    members: DataFrame, paths: DataFrame, values: Sequence[str], scratch: ScratchTables
+    state: DataFrame,
+    centroids: DataFrame,
+    paths: DataFrame,
+    values: Sequence[str],
+    scratch: ScratchTables,
 ) -> tuple[DataFrame, DataFrame]:
     """One level: what is added to the nodes above the centroids, and the pieces that remain."""
-    below, cut = F.col("below"), F.col("cut")
-    # More than half the weight hangs below just the nodes from the top down to the centroid.
-    leads_there = 2 * below > F.col("whole")
-    centroids = lookup(
-        members.where(leads_there)
-        .groupBy("top")
-        .agg(F.min_by("node", below).alias("centroid"), F.min(below).alias("cut"))
-    )
+    below, cut, leads_there = F.col("below"), F.col("cut"), _leads_to_centroid()
     # A node lies under a child of the centroid if its own path takes that step.
     branches = paths.join(centroids, F.col("parent") == F.col("centroid")).select(
         "top", "path", F.col("node").alias("branch")
     )
     placed = scratch.write(
-        members.join(centroids, "top")
+        state.join(centroids, "top")
         .join(branches, ["top", "path"], "left")
         .withColumn("branch", F.when(~leads_there, F.col("branch")))
     )
@@ -111,8 +131,8 @@ def _split(
 
 def _finish_batches(values: Sequence[str], batches: Batches) -> Batches:
     for forest in whole_groups(batches, "top"):
-        # A centroid was removed between any two components, so a parent that is here is their own.
-        parents = pc.index_in(forest["parent"], forest["node"]).fill_null(-1).to_numpy()
+        is_top = pc.equal(forest["node"], forest["top"])
+        parents = pc.if_else(is_top, -1, pc.index_in(forest["parent"], forest["node"])).to_numpy()
         columns = np.stack([forest[name].to_numpy() for name in values], axis=1)
         sums = rolled_up(parents, forest["below"].to_numpy(), columns)
         yield pa.record_batch({"node": forest["node"], **dict(zip(values, sums.T))})

@@ -51,19 +51,23 @@ def prefix_trie(
     Without a conversation there is no node. Further columns are not read.
     """
     with ScratchTables(turns.sparkSession, "prefix-trie") as scratch:
-        paths = _paths(turns, conversations, scratch)
-        nodes = scratch.write(_nodes(paths))
-        own_shares = {
+        steps = scratch.write(_steps(turns, scratch))
+        paths = steps.unionByName(_starts(steps, conversations, scratch))
+        shares = {
             "n_leaves": (F.col("n_ends") == F.col("n_convs")).cast("long"),
             "saved_chars": (F.col("n_convs") - 1) * F.col("n_chars"),
         }
-        sums = subtree_sums(
-            nodes.withColumns({**own_shares, "root": F.lit(_ROOT), "path": F.col("conv_id")}),
-            paths.withColumnRenamed("conv_id", "path"),
-            list(own_shares),
-            scratch,
-            task_nodes,
+        nodes, totals = scratch.write_measured(
+            _nodes(paths), **{name: F.sum(share) for name, share in shares.items()}
         )
+        # Each first turn tops a tree of the forest. The root stands alone, with the sum of all.
+        values = {
+            name: F.when(F.col("depth") > 0, share).otherwise(totals[name])
+            for name, share in shares.items()
+        }
+        forest = nodes.withColumns({**values, "path": F.col("conv_id")})
+        edges = steps.withColumnRenamed("conv_id", "path")
+        sums = subtree_sums(forest, edges, list(values), scratch, task_nodes)
         as_parents = nodes.select("node", "conv_id").toDF("parent", "parent_conv_id")
         children = nodes.groupBy("parent").count().toDF("node", "n_children")
         return materialize(
@@ -90,20 +94,19 @@ def _conv_id() -> Column:
     return F.col("conv_id").cast("long").alias("conv_id")
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, scratch: ScratchTables) -> DataFrame:
-    """A row per conversation and node on its way down, with the turns ``left`` after that node."""
-    steps = scratch.write(_steps(turns, scratch))
+def _starts(steps: DataFrame, conversations: DataFrame | None, scratch: ScratchTables) -> DataFrame:
+    """For each conversation, a row like those of :func:`_steps` that stands at the root."""
     begun = steps.where(F.col("depth") == 1).select("conv_id", (F.col("left") + 1).alias("left"))
     if conversations is not None:
         listed = begun.union(conversations.select(_conv_id(), F.lit(0)).dropna())
         begun = scratch.write(listed.groupBy("conv_id").agg(F.max("left").alias("left")))
     zero = F.lit(0).cast("long")
-    root = {"depth": zero, "n_chars": zero, "node": F.lit(_ROOT), "parent": F.lit(b"")}
-    return steps.unionByName(begun.withColumns(root))
+    names = {"node": F.lit(_ROOT), "root": F.lit(_ROOT), "parent": F.lit(b"")}
+    return begun.withColumns({"depth": zero, "n_chars": zero, **names})
 
 
 def _steps(turns: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The rows of :func:`_paths` below the root.
+    """Each turn's ``node``, its first turn's as ``root``, and how many turns are ``left``.
 
     A conversation may be too long for one task. So it is ordered in stretches of turn numbers, and
     where there are several, only one row per stretch meets the others.
@@ -129,25 +132,27 @@ def _steps(turns: DataFrame, scratch: ScratchTables) -> DataFrame:
         sizes = (F.zeroifnull(F.sum(F.count("*")).over(some)) for some in (earlier, whole))
         counted = rows.groupBy(_STRETCH).agg(*sizes).toDF(*_STRETCH, "before", "length")
         rows, depth, length = rows.join(counted, _STRETCH), depth + F.col("before"), F.col("length")
-    rows = rows.withColumns({"depth": depth, "left": length - depth}).withColumns(
-        {half: F.xxhash64(F.lit(half), "depth", "content") for half in _HALVES}
-    )
+    rows = rows.withColumns({"depth": depth, "left": length - depth})
 
-    reached = [F.bit_xor(half).over(own_stretch.orderBy("depth")) for half in _HALVES]
+    hashes = {half: F.xxhash64(F.lit(half), "depth", "content") for half in _HALVES}
+    is_first = F.col("depth") == 1
+    hashes |= {f"first_{half}": F.when(is_first, hashes[half]).otherwise(0) for half in _HALVES}
+    rows = rows.withColumns(hashes)
+    reached = [F.bit_xor(name).over(own_stretch.orderBy("depth")) for name in hashes]
     if measured["several"]:
-        rows, names = scratch.write(rows), [f"carried_{half}" for half in _HALVES]
-        carried = (F.zeroifnull(F.bit_xor(F.bit_xor(half)).over(earlier)) for half in _HALVES)
+        rows, names = scratch.write(rows), [f"carried_{name}" for name in hashes]
+        carried = (F.zeroifnull(F.bit_xor(F.bit_xor(name)).over(earlier)) for name in hashes)
         rows = rows.join(rows.groupBy(_STRETCH).agg(*carried).toDF(*_STRETCH, *names), _STRETCH)
         reached = [own.bitwiseXOR(F.col(name)) for own, name in zip(reached, names)]
     before = (own.bitwiseXOR(F.col(half)) for own, half in zip(reached, _HALVES))
-    ends = _name(*reached).alias("node"), _name(*before).alias("parent")
-    return rows.select("conv_id", "depth", "left", "n_chars", *ends)
+    names = {"node": _name(*reached[:2]), "root": _name(*reached[2:]), "parent": _name(*before)}
+    return rows.withColumns(names).select("conv_id", "depth", "left", "n_chars", *names)
 
 
 def _nodes(paths: DataFrame) -> DataFrame:
     """Each node with its members, and with the steps that they take from it on as ``below``."""
     left = F.col("left")
-    return paths.groupBy("node", "parent", "depth", "n_chars").agg(
+    return paths.groupBy("node", "root", "parent", "depth", "n_chars").agg(
         F.min("conv_id").alias("conv_id"),
         F.count("*").alias("n_convs"),
         F.count_if(left == 0).alias("n_ends"),
