@@ -299,6 +299,7 @@ class _Search:
         # Few bytes mean much work here, so adaptive execution must not merge the tasks.
         cores = filed.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(measured["tiles"] or 1, 2 * cores), (measured["tiles"] or 0) // 64)
+        grid = grid.coalesce(cores)
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             return (
