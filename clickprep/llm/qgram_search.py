@@ -8,7 +8,7 @@ that reach this bound are aligned. No match within the budget is missed.
 
 import numpy as np
 
-from clickprep.llm.arrays import offsets, owners, ranges, run_bounds
+from clickprep.llm.arrays import offsets, ranges, run_bounds
 from clickprep.llm.words import code_points
 
 _SPACE = ord(" ")
