@@ -1,7 +1,7 @@
 """Ways to file feature vectors into cells so that near ones meet.
 
-Each gives one row per point and ``cell``, with the point's ``reach``: every point of its set that
-shares no cell with it is at least that far away, in squared distance.
+Each gives one row per point and ``cell``, and has a *reach*: every point of the same set that
+shares no cell with a point is at least that far from it, in squared distance.
 """
 
 import itertools
@@ -24,7 +24,7 @@ _THINNEST_SLAB = 0.001
 
 
 def describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
-    """Add each block's nonzero positions as ``support_N``, and their ascending ``squares``.
+    """Add each block's nonzero positions as ``support_N``, and the blocks' ``squares``.
 
     An interpolated vector has several positions in a block, and an empty block gets a stand-in.
     Where two points share no position, a block adds both its squared lengths to their distance.
@@ -46,39 +46,47 @@ def describe_blocks(state: DataFrame, blocks: Sequence[range]) -> DataFrame:
         state.withColumn("entries", F.arrays_zip("positions", "values"))
         .withColumns({name: entries(block) for name, block in named.items()})
         .drop("entries")
-        .withColumn("squares", F.sort_array(F.array(*[square(F.col(name)) for name in named])))
+        .withColumn("squares", F.array(*[square(F.col(name)) for name in named]))
         .withColumns({name: support(F.col(name), block) for name, block in named.items()}),
         smallest=F.min(F.col("squares")[0]),
     )
     return described.withColumn("smallest", F.lit(measured["smallest"]))
 
 
+def block_reach(block_count: int, agreeing: int) -> Column:
+    """The reach of :func:`by_blocks`. The blocks alone add that much, whatever else differs."""
+    # A point that shares no cell has no position in common in at least this many blocks.
+    apart = block_count - agreeing + 1
+    return sum(F.sort_array("squares")[place] + F.col("smallest") for place in range(apart))
+
+
 def by_blocks(state: DataFrame, block_count: int, agreeing: int) -> DataFrame:
     """File described points under each choice of ``agreeing`` blocks.
 
-    A point is filed once for each way of taking one position from each chosen block.
+    A point is filed once for each way of taking one position from each chosen block. One that has
+    a ``floor`` has met all that agree with it in a block more. Whatever is new to it in a cell thus
+    differs in every block that was not chosen, and their sum is its ``floor`` there.
     """
     numbers = range(block_count)
-    # A point that shares no cell has no position in common in at least this many blocks.
-    apart = block_count - agreeing + 1
-    reach = sum(F.col("squares")[place] + F.col("smallest") for place in range(apart))
-    state = state.withColumn("reach", reach)
     for number in numbers:
         taken = F.posexplode(f"support_{number}").alias(f"turn_{number}", f"taken_{number}")
         state = state.select("*", taken)
 
     def cell(choice: tuple[int, ...]) -> str:
-        first_turn = ["true", *(f"turn_{number} = 0" for number in numbers if number not in choice)]
+        others = [number for number in numbers if number not in choice]
+        first_turn = " AND ".join(["true", *(f"turn_{number} = 0" for number in others)])
+        apart = " + ".join(["0D", *(f"squares[{number}] + smallest" for number in others)])
         taken = ", ".join(f"taken_{number}" for number in choice)
-        return f"if({' AND '.join(first_turn)}, xxhash64({SET}, {taken}), NULL)"
+        return f"struct(if({first_turn}, xxhash64({SET}, {taken}), NULL) cell, {apart} apart)"
 
     cells = ", ".join(map(cell, itertools.combinations(numbers, agreeing)))
-    return state.withColumn("cell", F.expr(f"explode(array({cells}))")).where("cell IS NOT NULL")
+    filed = state.selectExpr("*", f"inline(array({cells}))").where("cell IS NOT NULL")
+    return filed.withColumn("floor", F.expr("if(floor > 0, apart, 0D)"))
 
 
 def by_sets(state: DataFrame) -> DataFrame:
     """File without regard to any block, for the points whose neighbors agree with them in few."""
-    return state.withColumns({"cell": F.col(SET), "reach": F.lit(math.inf)})
+    return state.withColumn("cell", F.col(SET))
 
 
 def by_crowds(state: DataFrame, categorical_size: int, slab_points: int) -> DataFrame | None:
@@ -87,6 +95,7 @@ def by_crowds(state: DataFrame, categorical_size: int, slab_points: int) -> Data
     Oversampling a very lopsided set packs its new points densely along a few lines. They agree in
     every block, so filing by blocks would compare them all with each other. Here a crowd, the
     points that have the same categories present, is cut into slabs along one fixed direction.
+    Each row has its point's ``reach``.
     """
     categorical = f"filter(arrays_zip(positions, values), e -> e.positions < {categorical_size})"
     terms = "zip_with(positions, values, (at, value) -> sin(at * at) * value)"

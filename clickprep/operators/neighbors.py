@@ -9,9 +9,13 @@ larger a set, the more blocks it starts with, so that its first cells hold about
 at any size. An opening pass finishes the dense crowds that oversampling makes. A closing one uses
 no blocks; it takes the few hundred points of a set that are left, or that are all it has.
 
-Vectors are compared only within a cell, and there only if their numeric parts are near enough to
-beat the best distance known. Spark does the filing, shuffling and merging. Comparisons run in tiles
-of bounded size, so neither a huge set nor a crowded cell ever lands in one task.
+A point carries its best finds from pass to pass. The ``k``-th of them is its *bound*, and what the
+blocks add to its distance from any point not yet met is its *floor*. It is not sent to a cell whose
+floor exceeds its bound. The difference of the two is all that the numeric parts may add, so a
+candidate is shipped and compared only if their length is near enough to that of a query.
+
+Spark does the filing, shuffling and merging. Comparisons run in tiles of bounded size, so neither a
+huge set nor a crowded cell ever lands in one task.
 """
 
 import logging
@@ -31,7 +35,7 @@ from clickprep.operators.copies import task_count
 from clickprep.operators.encoding import FeatureLayout, Hashed
 from clickprep.operators.filing import SET
 from clickprep.operators.joins import measured_lookup
-from clickprep.operators.tile_search import EDGES, TileSearch
+from clickprep.operators.tile_search import EDGES, TIE, TileSearch
 from clickprep.session import ScratchTables, materialize
 
 logger = logging.getLogger(__name__)
@@ -83,34 +87,64 @@ def nearest_neighbors(
     spark = points.sparkSession
     search = TileSearch(k, keep_rivals, numeric_from=max(block.stop for block in blocks))
     compared = spark.sparkContext.accumulator(0)
-    waiting = points if only_for is None else points.where(only_for)
-    waiting = waiting.select(*POINT, F.lit(True).alias("searching"))
     state = points.select(
         *POINT,
         "label",
         vectors.stored_positions(F.col("features")).alias("positions"),
         vectors.stored_values(F.col("features")).alias("values"),
-    )
+        (F.lit(True) if only_for is None else F.nvl(only_for, F.lit(False))).alias("wanted"),
+    ).withColumn("length", _numeric_length(search.numeric_from))
 
-    def marked(members: DataFrame) -> DataFrame:
-        return members.join(waiting, POINT, "left").fillna({"searching": False})
+    # Beside its finds, each point has one row without a neighbor, so that it is never lost.
+    is_find, settled = F.col("neighbor_id").isNotNull(), F.col("settled")
+    carried, waiting, finished = state.where("wanted").select(POINT), None, []
+
+    def searched(members: DataFrame, file: Callable) -> DataFrame:
+        members = _with_bounds(members, waiting)
+        covered = members.where(F.col("bound").isNotNull()).select(*POINT, "reach", "next_floor")
+        parts = [_search_cells(file(members), search, compared), covered, carried]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return _merge(together, search)
 
-    finished = []
     with ScratchTables(spark, "neighbors") as scratch:
+        left = math.inf
         for members, file in _passes(state, blocks):
-            if finished:
+            if left < CELL_POINTS * BLOCK_DIVISOR**FEWEST_BLOCKS:
+                break
+            if waiting is not None:
                 busy, measured = measured_lookup(_worth_filing(waiting), sets=F.count("*"))
                 if measured["sets"] == 0:
                     break
                 members = members.join(busy, SET, "left_semi")
-            finished.append(scratch.write(_search_cells(file(marked(members)), search, compared)))
-            waiting = materialize(waiting.join(finished[-1], POINT, "left_anti"))
-        finished.append(_search_cells(filing.by_sets(marked(state)), search, compared))
-        found = materialize(reduce(DataFrame.unionByName, finished))
+            known, measured = scratch.write_measured(
+                searched(members, file), left=F.count_if(~settled & ~is_find)
+            )
+            finished.append(known.where(settled))
+            carried, left = known.where(~settled), measured["left"]
+            waiting = carried.where(~is_find)
+        if left:
+            everything = {"reach": F.lit(math.inf), "next_floor": F.lit(0.0)}
+            finished.append(searched(state.withColumns(everything), filing.by_sets))
+        finds = reduce(DataFrame.unionByName, finished).where(is_find)
+        found = materialize(finds.select(*POINT, "neighbor_id", "distance"))
     logger.info("compared %d pairs in %d passes", compared.value, len(finished))
     return found
 
 
+def _numeric_length(numeric_from: int) -> Column:
+    squares = f"zip_with(positions, values, (at, x) -> if(at >= {numeric_from}, x * x, 0D))"
+    return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+
+
+def _with_bounds(members: DataFrame, waiting: DataFrame | None) -> DataFrame:
+    """Add ``bound`` and ``floor``. A point that serves only as a candidate has a null bound."""
+    if waiting is None:
+        unbounded = F.when(F.col("wanted"), math.inf)
+        return members.withColumns({"bound": unbounded, "floor": F.lit(0.0)})
+    bounds = waiting.select(*POINT, "bound", F.col("next_floor").alias("floor"))
+    return members.join(bounds, POINT, "left")
+
+
 def _worth_filing(points: DataFrame) -> DataFrame:
     """The sets with enough points to fill cells, and by how many ``blocks``."""
     blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
@@ -118,16 +152,26 @@ def _worth_filing(points: DataFrame) -> DataFrame:
 
 
 def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
-    """For each pass but the closing one, the points that take part and how they are filed."""
+    """For each pass but the closing one, the points that take part and how they are filed.
+
+    The points come with the ``reach`` of the pass, and the ``next_floor`` that it leaves them with.
+    """
     sets, measured = measured_lookup(_worth_filing(state), most=F.max("blocks"))
     if measured["most"]:
         described = filing.describe_blocks(state.join(sets, SET), blocks)
         crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
         if crowds is not None:
-            yield crowds, lambda filed: filed
+            yield crowds.withColumn("next_floor", F.lit(0.0)), _within_reach
         for agreeing in range(min(measured["most"], len(blocks)), FEWEST_BLOCKS - 1, -1):
+            reach = filing.block_reach(len(blocks), agreeing)
+            members = described.where(F.col("blocks") >= agreeing)
             file = partial(filing.by_blocks, block_count=len(blocks), agreeing=agreeing)
-            yield described.where(F.col("blocks") >= agreeing), file
+            yield members.withColumns({"reach": reach, "next_floor": reach}), file
+
+
+def _within_reach(filed: DataFrame) -> DataFrame:
+    """A pass that raises no floor need not look beyond its reach."""
+    return filed.withColumn("bound", F.expr("if(bound > reach, reach, bound)"))
 
 
 def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -> DataFrame:
@@ -136,12 +180,17 @@ def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -
     In a grid the queries go down and the candidates across.
     """
     down, across, tile = F.col("down"), F.col("across"), F.col("tile")
+    length, slack = F.col("length"), F.col("bound") - F.col("floor") + TIE
+    filed = filed.withColumn("searching", F.nvl(slack >= 0, F.lit(False)))
+    radius = F.when(F.col("searching"), F.sqrt(slack) * (1 + TIE) + length * TIE)
     grids, measured = measured_lookup(
         filed.groupBy("cell")
         .agg(
             F.count("*").alias("members"),
             F.ceil(F.count_if("searching") / TILE_POINTS).alias("down"),
             F.ceil(F.count("*") / TILE_POINTS).alias("across"),
+            F.min(length - radius).alias("shortest"),
+            F.max(length + radius).alias("longest"),
         )
         .where((down > 0) & (F.col("members") > 1)),
         rows=F.sum(down * F.col("members")),
@@ -164,28 +213,39 @@ def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -
         compared.add(pairs)
         return edges
 
-    edges = (
+    return (
         filed.join(grids, "cell")
+        .where(length.between(F.col("shortest"), F.col("longest")))
         .withColumn("tile", F.explode(tiles))
-        .select(*POINT, "cell", pack, "label", "positions", "values", "reach", *roles)
+        .select(*POINT, "cell", pack, "label", "positions", "values", "bound", "floor", *roles)
         .repartition(min(task_count(filed.sparkSession), 2 * packs), "pack")
         .groupBy("pack")
         .applyInArrow(run, EDGES)
     )
-    return _merge(edges, search)
 
 
-def _merge(edges: DataFrame, search: TileSearch) -> DataFrame:
-    """Combine the tiles' findings, for those points whose neighbors are now certain."""
-    of_point = Window.partitionBy(*POINT)
+def _merge(rows: DataFrame, search: TileSearch) -> DataFrame:
+    """Keep each point's best finds, old or new. It is ``settled`` once they are within reach."""
     order = ["distance"] if search.keep_rivals else ["distance", "neighbor_id"]
-    is_near = F.rank().over(of_point.orderBy(*order)) <= search.k
-    is_certain = (F.count("*").over(of_point) >= search.k) | (F.col("reach") == math.inf)
+    nearest_first = Window.partitionBy(*POINT).orderBy(*map(F.asc_nulls_last, order))
+    of_point = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bound = F.coalesce(F.nth_value("distance", search.k).over(of_point), F.lit(math.inf))
+    # A rival exactly at the reach may tie with one that was never met.
+    reach = F.max("reach").over(of_point) - (TIE if search.keep_rivals else 0)
     return (
-        edges.repartition(*POINT)
+        rows.repartition(*POINT)
         .groupBy(*POINT, "neighbor_id")
-        .agg(F.min("distance").alias("distance"), F.min("reach").alias("reach"))
-        .withColumn("kept", is_near & is_certain)
-        .where("kept")
-        .select(*POINT, "neighbor_id", "distance")
+        .agg(F.min("distance"), F.max("reach"), F.max("next_floor"))
+        .toDF(*POINT, "neighbor_id", "distance", "reach", "next_floor")
+        .select(
+            *POINT,
+            "neighbor_id",
+            "distance",
+            bound.alias("bound"),
+            F.coalesce(F.max("next_floor").over(of_point), F.lit(0.0)).alias("next_floor"),
+            F.coalesce(bound <= reach, F.lit(False)).alias("settled"),
+            F.rank().over(nearest_first).alias("place"),
+        )
+        .where((F.col("place") <= search.k) | F.col("neighbor_id").isNull())
+        .drop("place")
     )

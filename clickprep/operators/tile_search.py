@@ -9,12 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-EDGES = "set_id long, point_id long, reach double, neighbor_id long, distance double"
+EDGES = "set_id long, point_id long, neighbor_id long, distance double"
 _ROLES = ("is_query", "is_candidate")
 
 # Squared distances that agree to this many decimals are tied.
 _TIE_DECIMALS = 9
-_TIE = 2 * 10.0**-_TIE_DECIMALS
+TIE = 2 * 10.0**-_TIE_DECIMALS
 
 # Handled at once; few enough for their results to stay in the processor's cache.
 _BATCH_QUERIES = 128
@@ -32,6 +32,9 @@ class TileSearch:
 
     The positions from ``numeric_from`` on are numbers. Two vectors are at least as far apart as
     the lengths of those parts, so a query meets only the candidates of about its own length.
+
+    A query wants nothing beyond its ``bound``. The candidates that are new to it differ by at least
+    its ``floor`` in the other positions, which leaves only the rest for the numbers.
     """
 
     k: int
@@ -39,18 +42,17 @@ class TileSearch:
     numeric_from: int = 0
 
     def run(self, tile: pa.Table) -> tuple[pa.Table, int]:
-        """Each query's nearest in its cell and reach as :data:`EDGES`, and the pairs compared."""
-        ids, labels, reach = (tile[name].to_numpy() for name in ("point_id", "label", "reach"))
+        """Each query's nearest in its cell and bound as :data:`EDGES`, and the pairs compared."""
+        ids, labels, bound = (tile[name].to_numpy() for name in ("point_id", "label", "bound"))
         vectors = _Vectors(tile, self.numeric_from)
-        point, other = np.hstack([*self._possible_pairs(tile, vectors, reach)])
+        point, other = np.hstack([*self._possible_pairs(tile, vectors, bound)])
         point, other = point[point != other], other[point != other]
         distance = vectors.squared_distances(point, other)
         if self.keep_rivals:
-            # A point exactly at the reach may tie with one that was never met.
-            distance, reach = distance.round(_TIE_DECIMALS), reach - _TIE
+            distance = distance.round(_TIE_DECIMALS)
 
-        order = np.flatnonzero(distance <= reach[point])
-        order = order[np.lexsort((distance[order], point[order]))]
+        order = np.flatnonzero(distance <= bound[point])
+        order = order[np.lexsort((ids[other[order]], distance[order], point[order]))]
         point, other, distance = point[order], other[order], distance[order]
         places = np.arange(len(point))
         up_to_kth = np.minimum(places, np.searchsorted(point, point) + self.k - 1)
@@ -58,11 +60,12 @@ class TileSearch:
         if self.keep_rivals:
             kept |= (distance == distance[up_to_kth]) & (labels[point] != labels[other])
 
-        edges = tile.select(["set_id", "point_id", "reach"]).take(point[kept])
+        edges = tile.select(["set_id", "point_id"]).take(point[kept])
         edges = edges.append_column("neighbor_id", [ids[other[kept]]])
         return edges.append_column("distance", [distance[kept]]), vectors.compared
 
-    def _possible_pairs(self, tile: pa.Table, vectors: "_Vectors", reach: np.ndarray) -> Iterator:
+    def _possible_pairs(self, tile: pa.Table, vectors: "_Vectors", bound: np.ndarray) -> Iterator:
+        floor = tile["floor"].to_numpy()
         cell = np.unique(tile["cell"].to_numpy(), return_inverse=True)[1] * (len(tile) + 1)
         lengths = np.sort(vectors.lengths)
         place = cell + np.searchsorted(lengths, vectors.lengths)
@@ -72,12 +75,12 @@ class TileSearch:
         def within(rows: np.ndarray, limit: np.ndarray) -> list[np.ndarray]:
             """The stretch of ``candidates`` that may lie within a squared distance of each row."""
             own = vectors.lengths[rows]
-            radius = np.sqrt(limit + _TIE) * (1 + 1e-12) + own * 1e-12
+            radius = np.sqrt((limit - floor[rows]).clip(0) + TIE) * (1 + 1e-12) + own * 1e-12
             ends = np.searchsorted(lengths, own - radius), np.searchsorted(lengths, own + radius)
             return [np.searchsorted(place[candidates], cell[rows] + end) for end in ends]
 
         # Where the stretch is long, the few candidates beside a query bound its distance first.
-        low, high = within(queries, reach[queries])
+        low, high = within(queries, bound[queries])
         few = 2 * self.k + 1
         long = high - low > 4 * few
         rows = queries[long]
@@ -86,7 +89,7 @@ class TileSearch:
         probed = vectors.squared_distances(np.repeat(rows, few), probes.ravel()).reshape(-1, few)
         probed[probes == rows[:, None]] = np.inf
         best_known = np.sort(probed)[:, self.k - 1]
-        low[long], high[long] = within(rows, np.minimum(reach[rows], best_known))
+        low[long], high[long] = within(rows, np.minimum(bound[rows], best_known))
 
         counts = high - low
         apart = np.flatnonzero(low[1:] >= high[:-1]) + 1
@@ -150,5 +153,5 @@ class _Vectors:
         place = min(k, len(candidates)) - 1
         kth_at_most = np.partition(bound, place)[:, place] if place else bound.min(axis=1)
         bound -= (2 * precision * squares).astype(np.float32)
-        rows, columns = np.nonzero(bound <= (kth_at_most + 2 * precision * own + _TIE)[:, None])
+        rows, columns = np.nonzero(bound <= (kth_at_most + 2 * precision * own + TIE)[:, None])
         return queries[rows], candidates[columns]

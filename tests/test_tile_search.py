@@ -11,7 +11,7 @@ point = st.tuples(st.tuples(*[coordinates] * 3), st.integers(0, 1))
 points = st.lists(point, min_size=1) | st.lists(point, min_size=70)
 
 
-def search(points, k, keep_rivals):
+def search(points, k, keep_rivals, bound=np.inf, floor=0.0):
     vectors, labels = map(np.array, zip(*points))
     tile = pa.Table.from_pylist(
         [
@@ -22,7 +22,8 @@ def search(points, k, keep_rivals):
                 "label": label,
                 "positions": [2, 5, 7],
                 "values": vector,
-                "reach": np.inf,
+                "bound": bound,
+                "floor": floor,
                 "is_query": True,
                 "is_candidate": True,
             }
@@ -52,3 +53,23 @@ def test_every_tied_rival_is_kept(points):
         rivals = np.flatnonzero((own == own.min()) & (labels != labels[number]))
         found = edges[edges.point_id == number].neighbor_id
         assert set(rivals) <= set(found) and len(found) <= len(rivals) + 1
+
+
+@settings(deadline=None, derandomize=True)
+@given(points, st.integers(1, 5), st.sampled_from([0.25, 1.0, 2.0, np.inf]))
+def test_a_bound_and_a_floor_lose_no_new_neighbor(points, k, bound):
+    floor = 0.25
+    edges, distances, _ = search(points, k, keep_rivals=False, bound=bound, floor=floor)
+    categories = np.array([vector[0] for vector, _ in points])
+    assert (edges.distance <= bound).all()
+    for number, own in enumerate(distances):
+        is_new = np.square(categories - categories[number]) >= floor
+        is_near = own < min(bound, np.sort(own)[: k + 1][-1]) * (1 - 1e-14)
+        found = edges[edges.point_id == number].neighbor_id
+        assert set(np.flatnonzero(is_new & is_near)) <= set(found)
+
+
+def test_ties_go_to_the_least_id():
+    around = [((0.0, value, 0.0), 0) for value in (1.0, 1.5, 0.5)]
+    edges, _, _ = search(around, 1, keep_rivals=False)
+    assert edges[edges.point_id == 0].neighbor_id.tolist() == [1]
