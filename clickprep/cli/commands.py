@@ -320,7 +320,9 @@ def score(run: Run) -> None:
 
 STREAMS = {
     "archive": lambda run, feed, table: archive_events(feed, table, run.args.zone),
-    "label": lambda run, feed, table: keep_labeled(feed, table, run.rules(), run.now),
+    "label": lambda run, feed, table: keep_labeled(
+        feed, table, run.rules(), run.now, run.args.forget_after
+    ),
     "match": lambda run, feed, table: keep_matched(feed, table, run.rules()),
     "active-slots": lambda run, feed, table: track_active_slots(
         feed, table, run.rules(), run.args.forget_after
@@ -341,7 +343,8 @@ STREAMS = {
         "--checkpoint": dict(required=True, help="shared folder for this job's progress"),
         "--interval": dict(help='such as "5 minutes"; without it, work off what is there and end'),
         "--forget-after": dict(
-            type=lambda days: timedelta(int(days)), help="days until active-slots frees an hour"
+            type=lambda days: timedelta(int(days)),
+            help="days until label and active-slots free an hour",
         ),
     },
     RULES,

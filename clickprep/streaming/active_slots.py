@@ -19,7 +19,7 @@ from clickprep.schemas import INSTANT, INT, LONG, TEXT, columns, extend
 from clickprep.session import materialize
 from clickprep.sources.batch_tables import claim_for_stream
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed
+from clickprep.streaming.batches import Feed, with_hour_end
 
 _SLOT_HOUR = columns(stats_dttm=INT, stats_hh=INT, media_script_no=TEXT)
 ACTIVE_SLOTS = Layout(extend(_SLOT_HOUR, click_count=LONG, active_since=INSTANT), HOUR_COLUMNS)
@@ -37,11 +37,7 @@ def track_active_slots(
     behind the newest is freed instead, and their stored rows are final.
     """
     needed, stored = max(rules.min_clicks, 1), Table(feed.spark, table, ACTIVE_SLOTS)
-    clicks = events.extract_clicks(feed.stream, rules.zone).withColumn(
-        "hour_end", F.timestamp_seconds(3600 * (F.col("hour").cast("long") + 1))
-    )
-    if forget_after is not None:
-        clicks = clicks.withWatermark("hour_end", f"{forget_after.total_seconds():.0f} seconds")
+    clicks = with_hour_end(events.extract_clicks(feed.stream, rules.zone), forget_after)
     every_second = F.lit(_TRACKED_SECONDS)
     seconds = F.call_function(
         "approx_top_k", F.unix_seconds("click_dttm"), every_second, every_second

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickprep.hours import HOUR_COLUMNS, Hour
@@ -48,6 +50,15 @@ class Feed:
         return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
+def with_hour_end(events: DataFrame, forget_after: timedelta | None) -> DataFrame:
+    """Add ``hour_end``. An aggregate by it frees the hours ``forget_after`` behind the newest."""
+    end = F.timestamp_seconds(3600 * (F.col("hour").cast("long") + 1))
+    timed = events.withColumn("hour_end", end)
+    if forget_after is None:
+        return timed
+    return timed.withWatermark("hour_end", f"{forget_after.total_seconds():.0f} seconds")
+
+
 def keep_hours(
     feed: Feed,
     target: PlainTable,
@@ -62,8 +73,7 @@ def keep_hours(
     the hours that the batch touched and its id. ``combine`` sums up rows whose parts are merged.
     """
     layout = Layout(summarize(feed.stream).schema.toNullable(), HOUR_COLUMNS)
-    state = BatchTable(feed.spark, f"{target.name}_{state_suffix}", layout)
-    target.note({_STATE_NOTE + state_suffix: state.name})
+    state = state_table(target, state_suffix, layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if touched := state.store(summarize(batch), batch_id):
@@ -73,6 +83,13 @@ def keep_hours(
     return feed.for_each_batch(handle)
 
 
+def state_table(target: PlainTable, suffix: str, layout: Layout) -> BatchTable:
+    """The table ``<target>_<suffix>``, which is split by hour and expires with ``target``."""
+    state = BatchTable(target.spark, f"{target.name}_{suffix}", layout)
+    target.note({_STATE_NOTE + suffix: state.name})
+    return state
+
+
 def state_tables(target: PlainTable) -> list[str]:
     """The names of the tables in which streams keep their state for ``target``."""
     return [name for key, name in target.notes().items() if key.startswith(_STATE_NOTE)]

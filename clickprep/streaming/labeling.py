@@ -5,13 +5,13 @@ it follows, however late. The events received so far are kept in ``<table>_event
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickprep.functions.local_time import day_and_hour, hour_number
+from clickprep.functions.local_time import day_and_hour, hour_number, stored_in
 from clickprep.hours import HOUR_COLUMNS, Hour
 from clickprep.operators import events
 from clickprep.operators.labeling import (
@@ -21,9 +21,14 @@ from clickprep.operators.labeling import (
     pair_views_with_clicks,
 )
 from clickprep.schemas import INSTANT, INT, TEXT, columns
+from clickprep.session import materialize
 from clickprep.sources import layouts
 from clickprep.sources.warehouse import Layout, Table
-from clickprep.streaming.batches import Feed, keep_hours
+from clickprep.streaming.batches import MOST_PARTS, Feed, keep_hours, state_table
+from clickprep.streaming.slot_totals import due_after, newest_totals, slot_totals
+
+# Received events are sorted by slot into pages of this many rows, which a scan can skip.
+EVENT_PAGE_ROWS = 2048
 
 MATCHED_VIEWS = Layout(
     columns(
@@ -46,35 +51,56 @@ def keep_labeled(
     table: str,
     rules: LabelRules = LabelRules(),
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep the labeled table equal to what the batch job gives for the events received so far."""
-
-    def label(log: DataFrame, hours: set[Hour]) -> DataFrame:
-        return label_log(log, clock(), rules, hours)
-
-    return _rebuild_changed_hours(feed, Table(feed.spark, table, layouts.LABELED_LOG), rules, label)
+    """Keep the labeled table equal to what the batch job gives for the events received so far.
+
+    Running totals decide which hours a batch changes and whose events are read to label them; see
+    :mod:`clickprep.streaming.slot_totals`. Those of the active slots are kept in ``<table>_slots``.
+    With ``forget_after``, hours that lie that far behind the newest leave the state store, and
+    their stored rows are final.
+    """
+    target = Table(feed.spark, table, layouts.LABELED_LOG)
+    usable = _usable_by_hour(feed.stream, rules)
+    totals = slot_totals(feed.stream, rules, forget_after)
+    by_slot = Layout(
+        usable.schema.toNullable(),
+        HOUR_COLUMNS,
+        sort_by=("inventory_id",),
+        page_rows=EVENT_PAGE_ROWS,
+        in_ranges=True,
+    )
+    received = state_table(target, "events", by_slot)
+    updates = state_table(target, "slots", Layout(totals.schema.toNullable(), HOUR_COLUMNS))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Each reading of the batch would update the state store anew.
+        batch, is_event = materialize(batch), F.col("log_type").isNotNull()
+        received.store(batch.where(is_event), batch_id)
+        if touched := [Hour(*unit) for unit in updates.store(batch.where(~is_event), batch_id)]:
+            due = due_after(updates.read().where(stored_in(touched)), batch_id, rules)
+            if due.hours:
+                target.replace(label_log(due.events(received.read()), clock(), rules, due.hours))
+        received.merge_crowded(MOST_PARTS)
+        updates.merge_crowded(MOST_PARTS, newest_totals)
+
+    both = usable.unionByName(totals, allowMissingColumns=True)
+    return feed.carrying(both).for_each_batch(handle)
 
 
 def keep_matched(feed: Feed, table: str, rules: LabelRules = LabelRules()) -> StreamingQuery:
     """Keep every view with each of its clicks. No threshold, budget or sample applies."""
+    target = Table(feed.spark, table, MATCHED_VIEWS)
 
-    def match(log: DataFrame, hours: set[Hour]) -> DataFrame:
-        return pair_views_with_clicks(log, rules, hours).select("*", *day_and_hour(F.col("hour")))
-
-    narrow = feed.carrying(feed.stream.select(*events.CORE_COLUMNS))
-    return _rebuild_changed_hours(narrow, Table(feed.spark, table, MATCHED_VIEWS), rules, match)
+    def rebuild(received: DataFrame, touched: set[Hour], batch_id: int) -> None:
+        hours = hours_changed_by(received.where(F.col("batch_id") == batch_id), rules)
+        pairs = pair_views_with_clicks(received, rules, hours)
+        target.replace(pairs.select("*", *day_and_hour(F.col("hour"))))
 
+    usable = _usable_by_hour(feed.stream.select(*events.CORE_COLUMNS), rules)
+    return keep_hours(feed.carrying(usable), target, "events", rebuild)
 
-def _rebuild_changed_hours(
-    feed: Feed,
-    target: Table,
-    rules: LabelRules,
-    build: Callable[[DataFrame, set[Hour]], DataFrame],
-) -> StreamingQuery:
-    def rebuild(received: DataFrame, touched: set[Hour], batch_id: int) -> None:
-        delivery = received.where(F.col("batch_id") == batch_id)
-        target.replace(build(received, hours_changed_by(delivery, rules)))
 
+def _usable_by_hour(log: DataFrame, rules: LabelRules) -> DataFrame:
     hour = hour_number(F.col("created_date"), rules.zone)
-    usable = feed.stream.where(events.is_usable()).select("*", *day_and_hour(hour))
-    return keep_hours(feed.carrying(usable), target, "events", rebuild)
+    return log.where(events.is_usable()).select("*", *day_and_hour(hour))

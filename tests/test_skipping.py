@@ -19,6 +19,8 @@ from clickprep.reports.samples import sample_inventory
 from clickprep.sources import footers, layouts
 from clickprep.sources.inputs import read_input
 from clickprep.sources.warehouse import Table
+from clickprep.streaming import labeling as streamed_labeling
+from clickprep.streaming.batches import Feed
 from tests.awkward_inputs import write_awkward_inputs
 from tests.support import (
     DAY,
@@ -198,3 +200,23 @@ def test_bounds_scan_only_where_footers_cannot_tell(
         assert rows_decoded(scans[0]) <= most_decoded and not bounds.inputFiles()
     footers.footer_bounds(table, str(tmp_path), "at").explain("formatted")
     assert "PushedAggregation: [MIN(at), MAX(at)]" in capsys.readouterr().out
+
+
+def test_a_streamed_hour_is_labeled_from_few_of_its_events(spark, database, tmp_path, monkeypatch):
+    def measured(log, *further):
+        decoded.append(rows_decoded(log))
+        return label_log(log, *further)
+
+    decoded, inbox, table = [], str(tmp_path / "inbox"), f"{database}.labeled"
+    monkeypatch.setattr(streamed_labeling, "label_log", measured)
+    # Each of 2,000 slots is active and has 99 views, so the budget admits the first three.
+    one_slot = frame(spark, "ad_log", [*[view("10:00:00")] * 99, click("10:00:00")])
+    every_slot = F.explode(F.sequence(F.lit(1000), F.lit(2999)).cast("array<string>"))
+    one_slot.withColumn("inventory_id", every_slot).write.parquet(inbox)
+
+    feed = Feed(spark.readStream.schema(one_slot.schema).parquet(inbox), str(tmp_path / "progress"))
+    rules = LabelRules(min_clicks=1, budget=250)
+    streamed_labeling.keep_labeled(feed, table, rules).awaitTermination()
+    stored = Table(spark, table, layouts.LABELED_LOG).read()
+    assert bag(stored, "media_script_no") == {("1000",): 99, ("1001",): 99, ("1002",): 99}
+    assert 300 <= sum(decoded) < 200_000 / 20

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickprep import schemas
 from clickprep.hours import HOUR_COLUMNS, Hour
 from clickprep.operators.events import events_in
-from clickprep.operators.labeling import LabelRules
+from clickprep.operators.labeling import LabelRules, label_log
 from clickprep.plans.dimensions import snapshot_table
 from clickprep.plans.retention import maintain
 from clickprep.queries.training import database_with_snapshots
@@ -171,6 +171,43 @@ def test_a_slot_is_labeled_once_its_clicks_add_up_across_batches(deliver):
     assert bag(table, "remote_ip", "click_yn") == {("10.0.0.1", 1): 1, ("b", 0): 1}
 
 
+def test_an_hour_is_labeled_again_only_for_a_slot_within_its_budget(spark, deliver):
+    def job(feed, table):
+        runs.append(labeling.keep_labeled(feed, table, rules, lambda: at("23:00:00")))
+        return runs[-1]
+
+    def files_after(rows, **options):
+        received.extend(rows)
+        table = deliver(job, rows, **options)
+        in_one_go = label_log(frame(spark, "ad_log", received), at("23:00:00"), rules)
+        assert bag(table.select(in_one_go.columns)) == bag(in_one_go)
+        return set(table.inputFiles())
+
+    runs, received, rules = [], [], LabelRules(min_clicks=1, budget=3, sample_size=4)
+    views = [view("10:00:00", str(slot)) for slot in range(500)] * 3
+    first = files_after([*views, *[click("10:01:00", "1")] * 3, click("10:01:00", "2")])
+    outside_the_budget = [click("10:02:00", "2"), view("10:02:00", "3")]
+    assert files_after(outside_the_budget) == first
+    (state,) = runs[-1].recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (3, 502)
+
+    overtaking = [click("10:03:00", "2")] * 2
+    assert files_after(overtaking, crash=True).isdisjoint(first)
+
+
+@pytest.mark.parametrize(("forget_after", "old_label"), [(None, 1), (timedelta(days=9), 0)])
+def test_a_click_of_the_next_hour_labels_an_active_slot_again(deliver, forget_after, old_label):
+    def job(feed, table):
+        rules = LabelRules(min_clicks=2)
+        return labeling.keep_labeled(feed, table, rules, forget_after=forget_after)
+
+    times = ["10:00:00", "2023-11-20 10:00:00"]
+    first = [*map(view, times), *[click(time, ip="b") for time in times] * 2]
+    assert bag(deliver(job, first), "click_yn") == {(0,): 2}
+    table = deliver(job, [click("11:59:59"), click("2023-11-20 11:59:59")])
+    assert bag(table, "stats_dttm", "click_yn") == {(DAY, 1): 1, (20231120, old_label): 1}
+
+
 def test_an_early_click_that_arrives_late_moves_the_activation(deliver):
     def state(table):
         return table.select("click_count", F.unix_seconds("active_since")).collect()
