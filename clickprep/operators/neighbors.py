@@ -7,7 +7,7 @@ it in that many. Anything it did not meet is farther than a known *reach*. A vec
 neighbors within reach is finished, and only the others go on to a pass with one block fewer. The
 larger a set, the more blocks it starts with, so that its first cells hold about equally many points
 at any size. An opening pass finishes the dense crowds that oversampling makes. A closing one uses
-no blocks; it takes the few hundred points of a set that are left, or that are all it has.
+no blocks; it takes the few hundred points of a set that are left, and the sets that fit a tile.
 
 A point carries its best finds from pass to pass. The ``k``-th of them is its *bound*, and what the
 blocks add to its distance from any point not yet met is its *floor*. It is not sent to a cell whose
@@ -51,6 +51,8 @@ FEWEST_BLOCKS = 2
 SLAB_POINTS = 256
 # The most queries or candidates aimed at per tile.
 TILE_POINTS = 4096
+# A set that fits one tile is compared there sooner than it is shuffled into cells several times.
+UNFILED_POINTS = TILE_POINTS
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -145,10 +147,11 @@ def _with_bounds(members: DataFrame, waiting: DataFrame | None) -> DataFrame:
     return members.join(bounds, POINT, "left")
 
 
-def _worth_filing(points: DataFrame) -> DataFrame:
+def _worth_filing(points: DataFrame, more_than: int = 0) -> DataFrame:
     """The sets with enough points to fill cells, and by how many ``blocks``."""
     blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
-    return points.groupBy(SET).agg(blocks.alias("blocks")).where(F.col("blocks") >= FEWEST_BLOCKS)
+    sets = points.groupBy(SET).agg(F.when(F.count("*") > more_than, blocks).alias("blocks"))
+    return sets.where(F.col("blocks") >= FEWEST_BLOCKS)
 
 
 def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
@@ -156,7 +159,7 @@ def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFra
 
     The points come with the ``reach`` of the pass, and the ``next_floor`` that it leaves them with.
     """
-    sets, measured = measured_lookup(_worth_filing(state), most=F.max("blocks"))
+    sets, measured = measured_lookup(_worth_filing(state, UNFILED_POINTS), most=F.max("blocks"))
     if measured["most"]:
         described = filing.describe_blocks(state.join(sets, SET), blocks)
         crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
