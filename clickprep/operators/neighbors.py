@@ -7,7 +7,8 @@ it in that many. Anything it did not meet is farther than a known *reach*. A vec
 neighbors within reach is finished, and only the others go on to a pass with one block fewer. The
 larger a set, the more blocks it starts with, so that its first cells hold about equally many points
 at any size. An opening pass finishes the dense crowds that oversampling makes. A closing one uses
-no blocks; it takes the few hundred points of a set that are left, and the sets that fit a tile.
+no blocks; it takes the few hundred points of a set that are left, and the sets that fit a tile. It
+is the only pass if the larger sets together make just a few tiles for each core.
 
 A point carries its best finds from pass to pass. The ``k``-th of them is its *bound*, and what the
 blocks add to its distance from any point not yet met is its *floor*. It is not sent to a cell whose
@@ -25,7 +26,7 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickprep.functions import vectors
@@ -41,6 +42,7 @@ from clickprep.session import ScratchTables, materialize
 logger = logging.getLogger(__name__)
 
 POINT = [SET, "point_id"]
+_FIND = [*POINT, "neighbor_id", "distance"]
 
 # The points aimed at in a set's first cells, and about how many times smaller a block makes them.
 CELL_POINTS = 20
@@ -53,6 +55,8 @@ SLAB_POINTS = 256
 TILE_POINTS = 4096
 # A set that fits one tile is compared there sooner than it is shuffled into cells several times.
 UNFILED_POINTS = TILE_POINTS
+# However few points they file, the passes take longer than this many tiles on every core.
+UNFILED_WAVES = 4
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -99,7 +103,9 @@ def nearest_neighbors(
 
     # Beside its finds, each point has one row without a neighbor, so that it is never lost.
     is_find, settled = F.col("neighbor_id").isNotNull(), F.col("settled")
-    carried, waiting, finished = state.where("wanted").select(POINT), None, []
+    nothing_yet = {"neighbor_id": F.lit(None).cast("long"), "distance": F.lit(None).cast("double")}
+    carried = state.where("wanted").select(POINT).withColumns(nothing_yet)
+    waiting, finished = None, []
 
     def searched(members: DataFrame, file: Callable) -> DataFrame:
         members = _with_bounds(members, waiting)
@@ -121,14 +127,13 @@ def nearest_neighbors(
             known, measured = scratch.write_measured(
                 searched(members, file), left=F.count_if(~settled & ~is_find)
             )
-            finished.append(known.where(settled))
+            finished.append(known.where(settled & is_find).select(_FIND))
             carried, left = known.where(~settled), measured["left"]
             waiting = carried.where(~is_find)
         if left:
-            everything = {"reach": F.lit(math.inf), "next_floor": F.lit(0.0)}
-            finished.append(searched(state.withColumns(everything), filing.by_sets))
-        finds = reduce(DataFrame.unionByName, finished).where(is_find)
-        found = materialize(finds.select(*POINT, "neighbor_id", "distance"))
+            finds = _search_cells(filing.by_sets(_with_bounds(state, waiting)), search, compared)
+            finished.append(_best(finds.unionByName(carried.where(is_find).select(_FIND)), search))
+        found = materialize(reduce(DataFrame.unionByName, finished))
     logger.info("compared %d pairs in %d passes", compared.value, len(finished))
     return found
 
@@ -148,10 +153,10 @@ def _with_bounds(members: DataFrame, waiting: DataFrame | None) -> DataFrame:
 
 
 def _worth_filing(points: DataFrame, more_than: int = 0) -> DataFrame:
-    """The sets with enough points to fill cells, and by how many ``blocks``."""
-    blocks = F.floor(F.log(F.count("*") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
-    sets = points.groupBy(SET).agg(F.when(F.count("*") > more_than, blocks).alias("blocks"))
-    return sets.where(F.col("blocks") >= FEWEST_BLOCKS)
+    """The sets with enough points to fill cells, their ``count``, and by how many ``blocks``."""
+    blocks = F.floor(F.log(F.col("count") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
+    sets = points.groupBy(SET).count().withColumn("blocks", blocks)
+    return sets.where((F.col("count") > more_than) & (F.col("blocks") >= FEWEST_BLOCKS))
 
 
 def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
@@ -159,9 +164,12 @@ def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFra
 
     The points come with the ``reach`` of the pass, and the ``next_floor`` that it leaves them with.
     """
-    sets, measured = measured_lookup(_worth_filing(state, UNFILED_POINTS), most=F.max("blocks"))
-    if measured["most"]:
-        described = filing.describe_blocks(state.join(sets, SET), blocks)
+    sets, measured = measured_lookup(
+        _worth_filing(state, UNFILED_POINTS), most=F.max("blocks"), pairs=F.sum(F.pow("count", 2))
+    )
+    cores = state.sparkSession.sparkContext.defaultParallelism
+    if (measured["pairs"] or 0) > UNFILED_WAVES * cores * UNFILED_POINTS**2:
+        described = filing.describe_blocks(state.join(sets.drop("count"), SET), blocks)
         crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
         if crowds is not None:
             yield crowds.withColumn("next_floor", F.lit(0.0)), _within_reach
@@ -227,10 +235,21 @@ def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -
     )
 
 
+def _nearest_first(search: TileSearch) -> WindowSpec:
+    order = ["distance"] if search.keep_rivals else ["distance", "neighbor_id"]
+    return Window.partitionBy(*POINT).orderBy(*map(F.asc_nulls_last, order))
+
+
+def _best(finds: DataFrame, search: TileSearch) -> DataFrame:
+    """Keep each point's best finds after the closing pass, which leaves no bound to carry on."""
+    once = finds.repartition(*POINT).groupBy(*POINT, "neighbor_id").min("distance").toDF(*_FIND)
+    placed = once.withColumn("place", F.rank().over(_nearest_first(search)))
+    return placed.where(F.col("place") <= search.k).drop("place")
+
+
 def _merge(rows: DataFrame, search: TileSearch) -> DataFrame:
     """Keep each point's best finds, old or new. It is ``settled`` once they are within reach."""
-    order = ["distance"] if search.keep_rivals else ["distance", "neighbor_id"]
-    nearest_first = Window.partitionBy(*POINT).orderBy(*map(F.asc_nulls_last, order))
+    nearest_first = _nearest_first(search)
     of_point = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bound = F.coalesce(F.nth_value("distance", search.k).over(of_point), F.lit(math.inf))
     # A rival exactly at the reach may tie with one that was never met.
