@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickprep.functions.hashing import DEFAULT_SEED
 from clickprep.operators.copies import COPIES, COPY, ROW_HASH, collapse, repeat
-from clickprep.operators.joins import broadcast_if_small, lookup, measured_lookup
+from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.operators.running import totals_before
 from clickprep.operators.sampling import draw_rows
 from clickprep.session import materialize, side_by_side
@@ -49,7 +49,7 @@ def enriched_extract(
 
     if (weighted.agg(F.sum(combinations)).first()[0] or 0) <= size:
         for group in groups:
-            rows = rows.join(broadcast_if_small(group.rows), group.keys, group.how)
+            rows = rows.join(group.rows, group.keys, group.how)
     else:
         drawn = draw_rows(weighted, size, [], seed, weight=combinations)
         rows = _with_chosen_matches(materialize(drawn), groups)
@@ -69,7 +69,7 @@ class _Attributes:
 
     @classmethod
     def prepare(cls, rows: DataFrame, keys: list[str], how: str) -> _Attributes:
-        rows, name = materialize(rows), f"{keys[-1]}_matches"
+        rows, name = lookup(rows), f"{keys[-1]}_matches"
         per_key = rows.groupBy(keys).agg(F.count("*").alias(name))
         counts, measured = measured_lookup(per_key, most=F.max(name))
         return cls(rows, keys, how, counts, is_unique=measured["most"] == 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickprep.functions.addresses import ipv4_number
 from clickprep.functions.hashing import fingerprint
+from clickprep.operators.copies import task_count
 from clickprep.operators.joins import split_lookup
 
 RANGE_LIST = "IP_RANGE"
@@ -39,7 +40,9 @@ def with_region(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Where ranges overlap the narrowest wins, and then the least region name.
     """
-    wide, narrow = split_lookup(_networks(_blocks(ranges)), F.col("is_wide"))
+    # A list of ranges is often one small file, but each range makes dozens of blocks.
+    spread = ranges.repartition(task_count(ranges.sparkSession))
+    wide, narrow = split_lookup(_networks(_blocks(spread)), F.col("is_wide"))
     by_size = {
         _WIDE_NETWORK: wide.select("network", "winner"),
         _NARROW_NETWORK: narrow.select("network", "blocks"),

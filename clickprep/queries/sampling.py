@@ -73,11 +73,12 @@ def enriched_log(
 ) -> DataFrame:
     """Up to ``size`` rows of a range of days, with the attribute groups that are switched on."""
     source = ParquetFolder(spark, folder)
-    return enriched_extract(
-        source.read("labeled_history").drop("pname", *_BOOKKEEPING),
-        *days,
-        advertisers=DIMENSIONS["advertiser"].build(source) if advertisers else None,
-        geometry=live_geometry(source) if media else None,
-        products=DIMENSIONS["product"].build(source) if products else None,
-        size=size,
-    )
+    builders = {
+        "advertisers": DIMENSIONS["advertiser"].build,
+        "geometry": live_geometry,
+        "products": DIMENSIONS["product"].build,
+    }
+    wanted = [name for name, is_on in zip(builders, (advertisers, media, products)) if is_on]
+    built = side_by_side(spark, lambda name: builders[name](source), wanted)
+    log = source.read("labeled_history").drop("pname", *_BOOKKEEPING)
+    return enriched_extract(log, *days, size=size, **dict(zip(wanted, built)))
