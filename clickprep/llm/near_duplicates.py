@@ -7,11 +7,13 @@ document frequencies keep shared boilerplate from linking unrelated texts.
 Equal texts are one node. The members of a band are not paired up. Those with too much text of their
 own to be similar to any other leave it, and the rest are verified against one pivot. That settles
 the pages of one template, and a huge group of near copies, in linear time. Only members that still
-lie in different classes then meet. Even they are never listed as pairs: texts are verified in tiles
-of bounded size, each of which returns at most one link per text. Nothing is capped, so a link is
-lost only by the chance of the samples: about once in 20,000 pairs right at the threshold.
+lie in different classes then meet. Where those are many, an exact prefix filter first splits their
+bands by their rarest shingles. Even they are never listed as pairs: texts are verified in tiles of
+bounded size, each of which returns at most one link per text. Nothing is capped, so a link is lost
+only by the chance of the samples: about once in 20,000 pairs right at the threshold.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickprep.llm import corpus, shingles
-from clickprep.llm.arrays import offsets, owners, pack, unpack
+from clickprep.llm.arrays import Batches, chunks, offsets, owners, pack, unpack
 from clickprep.llm.components import connected_components
 from clickprep.llm.shingles import inverse_frequency, joined_frequencies, shingle
 from clickprep.llm.weighted_minhash import (
@@ -32,12 +34,16 @@ from clickprep.llm.weighted_minhash import (
     sketches,
     weighted_jaccard,
 )
+from clickprep.operators.joins import many_to_many
 from clickprep.session import ScratchTables, materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _PROFILE = (
     "node binary, text string, idf binary, weight double, shareable double, rarity double, "
     "bands array<long>, sketch array<long>"
 )
+_MEMBER = "node binary, rarity double, weight double, shareable double, band long"
 # Rounding must not turn a similarity that equals the threshold into a miss.
 _ROUNDING = 1e-9
 # A pair is not verified if its sketches agree this many standard deviations too rarely.
@@ -172,21 +178,25 @@ def _labeled(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> DataFrame:
     """The components of the verified links, as :func:`connected_components` gives them."""
-    members = _band_members(profiles, rules, scratch).withColumn("label", F.col("node"))
+    banded = profiles.withColumn("band", F.explode("bands"))
+    members = _possible_members(banded, rules, scratch).withColumn("label", F.col("node"))
     classes = members.select("node", "label").limit(0)
     cohorts, comparisons_before = None, math.inf
     while True:
-        bands, left = scratch.write_measured(
-            _unsettled_bands(members),
-            members=F.sum("size"),
-            comparisons=F.sum(F.col("size").cast("double") * F.col("outsiders")),
-        )
+        members, left = _unsettled(members, scratch)
         if not left["members"]:
             return classes
-        members = members.join(bands, "band")
         few = left["comparisons"] <= _COMPARISONS_PER_MEMBER * left["members"]
         stalled = 2 * left["comparisons"] > comparisons_before
         last = cohorts is not None and (few or stalled)
+        if last and not few:
+            split = _labeled(_split_crowded(members, profiles, rules, scratch), classes)
+            split, then = _unsettled(scratch.write(split), scratch)
+            logger.info("prefixes leave %d of %d pairs", then["comparisons"], left["comparisons"])
+            if not then["members"]:
+                return classes
+            if then["comparisons"] < left["comparisons"]:
+                members, cohorts = split, None
         if cohorts is None:
             cohorts = _cohorts(members, profiles, scratch)
         if last:
@@ -201,14 +211,13 @@ def _link(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> Data
         comparisons_before = left["comparisons"]
 
 
-def _band_members(profiles: DataFrame, rules: NearRules, scratch: ScratchTables) -> DataFrame:
+def _possible_members(members: DataFrame, rules: NearRules, scratch: ScratchTables) -> DataFrame:
     """Each ``node`` with its ``rarity``, under every ``band`` where it could have a near copy.
 
     A partner adds to the union at least the shingles that only it has, and at least what it weighs
     beyond all that the node can share. The least of each in a band bounds all its pairs at once.
     """
     weight, shareable = F.col("weight"), F.col("shareable")
-    members = profiles.select("node", "rarity", weight, shareable, F.explode("bands").alias("band"))
     shared = scratch.write(
         members.groupBy("band")
         .agg(
@@ -226,6 +235,57 @@ def _band_members(profiles: DataFrame, rules: NearRules, scratch: ScratchTables)
     )
 
 
+def _split_crowded(
+    members: DataFrame, profiles: DataFrame, rules: NearRules, scratch: ScratchTables
+) -> DataFrame:
+    """Replace the crowded bands by one for each of their members' rarest shingles.
+
+    With all shingles in order of rarity, two texts can share only what follows the first one that
+    they both have (Xiao et al., 2008). Under that shingle, a similar pair thus passes the bound of
+    :func:`_possible_members`. Pages whose own parts are too heavy do not pass it under any shingle
+    of their template, even if other texts have those parts too. A smaller band stays only if one of
+    its members is in no crowd.
+    """
+    is_crowded = F.col("outsiders") > _COMPARISONS_PER_MEMBER
+    crowd = scratch.write(members.where(is_crowded).select("node").distinct())
+    texts = profiles.join(crowd, "node").select("node", "rarity", "text", "idf")
+    prefixes = scratch.write(texts.mapInArrow(lambda rows: _prefix_batches(rows, rules), _MEMBER))
+    possible = _possible_members(prefixes, rules, scratch)
+    scratch.discard(prefixes)
+    staying = scratch.write(members.join(crowd, "node", "anti").select("band").distinct())
+    return members.join(staying, "band").select(possible.columns).union(possible)
+
+
+def _prefix_batches(batches: Batches, rules: NearRules) -> Batches:
+    """Each text's shingles from which on enough of its weight is left to be ``shareable``."""
+    for rows in chunks(batches):
+        found, idf = shingle(rows["text"], rules.shingle_words), unpack(rows["idf"], np.float32)[0]
+        text_of, bounds = owners(found.per_text), offsets(found.per_text)
+        order = np.lexsort((found.indices, -idf, text_of))
+        before = np.append(0, np.cumsum((found.counts * idf)[order]))
+        weight = np.diff(before[bounds])[text_of]
+        shareable = before[bounds[1:]][text_of] - before[:-1]
+        leading = np.flatnonzero(shareable >= (rules.threshold - _ROUNDING) * weight)
+        yield pa.record_batch(
+            {
+                **{name: rows[name].take(text_of[leading]) for name in ("node", "rarity")},
+                "weight": weight[leading],
+                "shareable": shareable[leading],
+                "band": found.hashes[found.indices[order[leading]]].view(np.int64),
+            }
+        )
+
+
+def _unsettled(members: DataFrame, scratch: ScratchTables) -> tuple[DataFrame, dict]:
+    """The members of :func:`_unsettled_bands`, and how many ``members`` and ``comparisons``."""
+    bands, left = scratch.write_measured(
+        _unsettled_bands(members),
+        members=F.sum("size"),
+        comparisons=F.zeroifnull(F.sum(F.col("size").cast("double") * F.col("outsiders"))),
+    )
+    return members.join(bands, "band"), left
+
+
 def _unsettled_bands(members: DataFrame) -> DataFrame:
     """The bands with several classes. The pivot is the most ordinary text of the largest one."""
     center = F.max(F.struct((-F.col("rarity")).alias("ordinary"), "node")).alias("center")
@@ -292,13 +352,12 @@ def _remaining_tiles(
         members.join(cohorts, "node").select("band", "cohort", "node", "label", "largest")
     )
     outsiders = placed.where(F.col("label") != F.col("largest"))
-    tiles = scratch.write(
-        outsiders.select("band", "cohort")
-        .distinct()
-        .join(placed.select("band", *_as_other("cohort")).distinct(), "band")
-        .select(_tile(), "cohort", "other_cohort")
-        .distinct()
+    grid = many_to_many(
+        outsiders.select("band", "cohort").distinct(),
+        placed.select("band", *_as_other("cohort")).distinct(),
+        ["band"],
     )
+    tiles = scratch.write(grid.select(_tile(), "cohort", "other_cohort").distinct())
 
     def side(nodes: DataFrame, cohort: str) -> DataFrame:
         sketched = nodes.select("node", "label").distinct().join(cohorts, "node")

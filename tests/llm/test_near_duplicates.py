@@ -1,3 +1,4 @@
+import logging
 import math
 import random
 import re
@@ -141,6 +142,38 @@ def test_pages_of_one_template_are_told_apart_without_comparing_any_two(spark, m
     assert assert_classes(spark, [*pages, template]) == {0: 151}
 
 
+@pytest.fixture
+def pairs_left(caplog):
+    """The comparisons that the latest prefix filter left, and those that it was given."""
+    caplog.set_level(logging.INFO, near_duplicates.logger.name)
+    return lambda: [record.args for record in caplog.records if "prefixes" in record.msg][-1]
+
+
+def twin_pages(count: int) -> list[str]:
+    """Pages of one template, a little too unlike to link. Each has a twin with the same ending."""
+    template = prose(9, 300)
+    endings = (" ".join(f"own{n // 2}x{place}" for place in range(10)) for n in range(count))
+    return [f"{template} {ending} end{n}" for n, ending in enumerate(endings)]
+
+
+@pytest.mark.parametrize("count", [1000, 10_000])
+def test_a_crowd_just_under_the_threshold_takes_linear_comparisons(spark, pairs_left, count):
+    classes = duplicate_classes(documents(spark, numbered(twin_pages(count))))
+    assert bag(classes, "doc_id", "class_id") == Counter((n, n - n % 2) for n in range(count))
+    left, given = pairs_left()
+    assert left <= 10 * count and given > count**2
+
+
+def test_the_prefix_filter_loses_no_link(spark, pairs_left, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_COMPARISONS_PER_MEMBER", 0)
+    pages = twin_pages(160)
+    variants = [edited(page, seed, 1 + seed % 3) for seed, page in enumerate(pages[:40])]
+    repeating = [page + page[-60:] * (1 + seed % 3) for seed, page in enumerate(pages[40:60])]
+    sizes = assert_classes(spark, [*pages, *variants, *repeating])
+    left, given = pairs_left()
+    assert 0 < left < given and {1, 2, 3} <= set(sizes.values())
+
+
 def test_the_filter_keeps_one_row_of_each_class_with_all_columns(spark):
     text = prose(5, 200)
     docs = with_clashing_columns(
