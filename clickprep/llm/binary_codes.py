@@ -45,6 +45,12 @@ class CodeBook:
         places = 1 << np.arange(self.bits)
         return (signs.reshape(-1, self.substrings, self.bits) @ places).astype(np.uint32)
 
+    def widened(self, width: int) -> "CodeBook":
+        """The same codes for vectors of ``width`` components. The further ones set no bit."""
+        more = (0, width - len(self.center))
+        projection = np.pad(self.projection, (more, (0, 0)))
+        return replace(self, center=np.pad(self.center, more), projection=projection)
+
     def radius(self, cosines: np.ndarray) -> np.ndarray:
         """The Hamming radius that is likely to hold every direction with at least this cosine."""
         expected, deviation = self.differing_bits(cosines)

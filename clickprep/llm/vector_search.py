@@ -9,11 +9,15 @@ short.
 
 Cells are searched in tiles of bounded size, which return only what can still be among the best. So
 a crowd of near copies is spread over many tasks, and its pairs are never listed.
+
+:func:`nearest_vectors` indexes and searches in one go. For several searches, store the index with
+:func:`write_index` and ask it with :func:`search_index`.
 """
 
+import json
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -40,6 +44,7 @@ _AIMED = (
 )
 _FILED = "key binary, vec_id long, vector binary, code binary, cells array<long>"
 _FOUND = "key binary, negated_score double, vec_id long, found_key binary"
+_RESULT = "query_id long, rank int, vec_id long, score double"
 
 # A substring has about the logarithm of the number of rows in bits, within these bounds.
 _SUBSTRING_BITS = (16, 32)
@@ -83,35 +88,76 @@ def nearest_vectors(
     neither does a row without an id. A shorter embedding ends in zeros. Rows that repeat both id
     and embedding are one row. If either input is empty, so is the result.
     """
-    spark, sides = vectors.sparkSession, (vectors, queries)
-    is_single = all(side.schema["embedding"].dataType.elementType == FloatType() for side in sides)
-    precision = np.float32 if is_single else np.float64
-    measures = {"rows": F.count("*"), "width": F.max("width")}
+    precision = _precision(vectors, queries)
+    with ScratchTables(vectors.sparkSession, "vector-search") as scratch:
+        search, filed = _index(vectors, precision, rules, scratch)
+        return _answer(search, scratch.write(filed), queries, scratch)
+
+
+def write_index(vectors: DataFrame, path: str, rules: SearchRules = SearchRules()) -> None:
+    """Store the index of ``vectors`` in a folder. One that holds an index already is refused.
+
+    The code book is written last, so the index of a stopped run cannot be searched.
+    """
+    spark = vectors.sparkSession
+    with ScratchTables(spark, "vector-index") as scratch:
+        search, filed = _index(vectors, _precision(vectors), rules, scratch)
+        filed.write.parquet(f"{path}/rows", compression="zstd")
+    fitted = json.dumps(search and asdict(search), default=lambda numbers: numbers.tolist())
+    spark.range(1, numPartitions=1).select(F.lit(fitted)).write.text(f"{path}/code_book")
+
+
+def search_index(path: str, queries: DataFrame) -> DataFrame:
+    """What :func:`nearest_vectors` gives for the vectors and rules of a stored index.
+
+    Queries in double precision are refused by an index in single precision, which would round them.
+    """
+    spark = queries.sparkSession
+    fitted = json.loads(spark.read.text(f"{path}/code_book").first()[0])
+    search = fitted and _Search.restored(**fitted)
+    if search and not np.can_cast(_precision(queries), search.space.precision):
+        raise ValueError(f"the index at {path} holds floats; cast the queries to array<float>")
     with ScratchTables(spark, "vector-search") as scratch:
-        stored, of_stored = scratch.write_measured(
-            _contenders(_packed(vectors, precision).distinct(), rules.k + 1),
-            **measures,
-            shortest=F.min("norm"),
-            longest=F.max("norm"),
-        )
-        asked, of_asked = scratch.write_measured(_packed(queries, precision), **measures)
-        if not (of_stored["rows"] and of_asked["rows"]):
-            return _ranked(asked, spark.createDataFrame([], _AIMED), rules.k)
-
-        space = _Space(
-            precision,
-            max(of_stored["width"], of_asked["width"]),
-            of_stored["shortest"],
-            of_stored["longest"],
-        )
-        search = _Search.fit(stored, of_stored["rows"], space, rules)
-        found = search.run(stored, asked.select("key", "vector").distinct(), scratch)
-        return _ranked(asked, found, rules.k)
+        return _answer(search, spark.read.schema(_FILED).parquet(f"{path}/rows"), queries, scratch)
 
 
-def _packed(rows: DataFrame, precision: type) -> DataFrame:
+def _precision(*sides: DataFrame) -> str:
+    is_single = all(side.schema["embedding"].dataType.elementType == FloatType() for side in sides)
+    return "float32" if is_single else "float64"
+
+
+def _index(
+    vectors: DataFrame, precision: str, rules: SearchRules, scratch: ScratchTables
+) -> tuple["_Search | None", DataFrame]:
+    """The fitted search, if any vector is usable, and the rows with their codes and cells."""
+    stored, measured = scratch.write_measured(
+        _contenders(_packed(vectors, precision).distinct(), rules.k + 1),
+        rows=F.count("*"),
+        width=F.max("width"),
+        shortest=F.min("norm"),
+        longest=F.max("norm"),
+    )
+    if not (rows := measured.pop("rows")):
+        return None, vectors.sparkSession.createDataFrame([], _FILED)
+    search = _Search.fit(stored, rows, _Space(precision, **measured), rules)
+    return search, search.file(stored)
+
+
+def _answer(
+    search: "_Search | None", filed: DataFrame, queries: DataFrame, scratch: ScratchTables
+) -> DataFrame:
+    if search is None:
+        return queries.sparkSession.createDataFrame([], _RESULT)
+    packed = _packed(queries, search.space.precision)
+    asked, measured = scratch.write_measured(packed, width=F.zeroifnull(F.max("width")))
+    distinct = asked.select("key", "vector").distinct()
+    found = search.widened(measured["width"]).run(filed, distinct, scratch)
+    return _ranked(asked, found, search.places - 1)
+
+
+def _packed(rows: DataFrame, precision: str) -> DataFrame:
     """The usable rows, with the bytes of their ``vector`` and its hash as ``key``."""
-    kind = "array<float>" if precision == np.float32 else "array<double>"
+    kind = "array<float>" if precision == "float32" else "array<double>"
     return (
         rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
         .dropna()
@@ -137,7 +183,7 @@ def _pack_batches(batches: Batches) -> Batches:
         )
 
 
-def _matrix(vectors: pa.Array, precision: type, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, precision: np.dtype | str, width: int) -> np.ndarray:
     values, widths = unpack(vectors, precision)
     matrix = np.zeros((len(widths), width))
     matrix.ravel()[ranges(np.arange(len(widths)) * width, widths)] = values
@@ -170,7 +216,7 @@ def _ranked(asked: DataFrame, settled: DataFrame, k: int) -> DataFrame:
 class _Space:
     """How vectors are stored, and the least and greatest norm in the index."""
 
-    precision: type
+    precision: str
     width: int
     shortest: float
     longest: float
@@ -206,11 +252,24 @@ class _Search:
         index = MultiIndex(rules.substrings, bits, cell_bits)
         return cls(space, book, index, rules.k + 1, tile_rows)
 
-    def run(self, stored: DataFrame, asked: DataFrame, scratch: ScratchTables) -> DataFrame:
+    @classmethod
+    def restored(cls, space: dict, book: dict, index: dict, **sizes: int) -> "_Search":
+        """The search whose fields are given as plain data."""
+        arrays = {name: np.array(book[name]) for name in ("center", "projection")}
+        return cls(_Space(**space), CodeBook(**book | arrays), MultiIndex(**index), **sizes)
+
+    def widened(self, width: int) -> "_Search":
+        """The same search for queries that may have more components than any indexed vector."""
+        space = replace(self.space, width=max(self.space.width, width))
+        return replace(self, space=space, book=self.book.widened(space.width))
+
+    def file(self, stored: DataFrame) -> DataFrame:
+        """Each row with its ``code`` and the ``cells`` that it belongs to, one in each table."""
+        return stored.select("key", "vec_id", "vector").mapInArrow(self._file_batches, _FILED)
+
+    def run(self, filed: DataFrame, asked: DataFrame, scratch: ScratchTables) -> DataFrame:
         """Each query's ``key`` with its ``best`` rows."""
-        rows = stored.select("key", "vec_id", "vector")
-        filed = scratch.write(rows.mapInArrow(self._file_batches, _FILED))
-        reranked = stored.sparkSession.sparkContext.accumulator(0)
+        reranked = filed.sparkSession.sparkContext.accumulator(0)
 
         nothing_yet = F.array().cast(_BEST.removeprefix("best "))
         unsettled, settled = asked.withColumns({"best": nothing_yet, "searched": F.lit(-1)}), []

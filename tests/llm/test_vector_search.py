@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickprep.llm import queries
 from clickprep.llm.binary_codes import directions, hamming, learn_codes
 from clickprep.llm.multi_index import MultiIndex
-from clickprep.llm.vector_search import SearchRules, nearest_vectors
+from clickprep.llm.vector_search import SearchRules, nearest_vectors, search_index, write_index
 from tests.llm.support import with_clashing_columns
 
 
@@ -124,6 +125,30 @@ def test_a_third_of_exact_copies_and_a_third_of_near_ones(spark):
     assert [vec_id for vec_id, _ in found[2940]] == list(range(0, 60, 3))
 
 
+def test_a_stored_index_answers_as_a_fresh_one_does(spark, tmp_path):
+    vectors, rules = clustered(1000, 16, 20, 0.3), SearchRules(tile_bytes=200 * 64)
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    write_index(rows, str(tmp_path), rules)
+    found = listed(search_index(str(tmp_path), rows.where("vec_id % 20 = 0")))
+    assert found == searched(spark, vectors, rules) and recall(found, vectors) >= 0.9
+
+
+def test_a_stored_index_takes_wider_queries_but_no_doubles_and_no_second_write(spark, tmp_path):
+    path, rows = str(tmp_path), embeddings(spark, [(1, [1.0, 2.0]), (2, [3.0])])
+    write_index(rows, path)
+    wider = [(9, [1.0, 0.5, 4.0])]
+    assert listed(search_index(path, embeddings(spark, wider))) == {9: [(2, 3.0), (1, 2.0)]}
+    with pytest.raises(ValueError, match="holds floats"):
+        search_index(path, embeddings(spark, wider, pa.float64()))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_index(rows, path)
+
+
+def test_a_stored_index_without_rows_finds_nothing(spark, tmp_path):
+    write_index(embeddings(spark, [(1, [0.0])]), str(tmp_path))
+    assert search_index(str(tmp_path), embeddings(spark, [(0, [1.0])])).isEmpty()
+
+
 def test_odd_rows_have_their_stated_result(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*enumerate(unusable, 20), (None, [9.0, 9.0]), *[(0, [1.0, 2.0])] * 2]
