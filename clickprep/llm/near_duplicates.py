@@ -243,11 +243,12 @@ def _split_crowded(
     With all shingles in order of rarity, two texts can share only what follows the first one that
     they both have (Xiao et al., 2008). Under that shingle, a similar pair thus passes the bound of
     :func:`_possible_members`. Pages whose own parts are too heavy do not pass it under any shingle
-    of their template, even if other texts have those parts too. A smaller band stays only if one of
-    its members is in no crowd.
+    of their template, even if other texts have those parts too. The smaller bands that a crowd's
+    members are in get replaced as well.
     """
-    is_crowded = F.col("outsiders") > _COMPARISONS_PER_MEMBER
-    crowd = scratch.write(members.where(is_crowded).select("node").distinct())
+    core = members.where(F.col("outsiders") > _COMPARISONS_PER_MEMBER).select("node").distinct()
+    touched = scratch.write(members.join(core, "node").select("band").distinct())
+    crowd = scratch.write(members.join(touched, "band").select("node").distinct())
     texts = profiles.join(crowd, "node").select("node", "rarity", "text", "idf")
     prefixes = scratch.write(texts.mapInArrow(lambda rows: _prefix_batches(rows, rules), _MEMBER))
     possible = _possible_members(prefixes, rules, scratch)
