@@ -14,7 +14,7 @@ from clickprep.llm import near_duplicates, queries, shingles
 from clickprep.llm.arrays import scramble
 from clickprep.llm.components import connected_components
 from clickprep.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from clickprep.llm.weighted_minhash import WeightedSampler
+from clickprep.llm.weighted_minhash import WeightedSampler, weighted_jaccard
 from clickprep.session import ScratchTables
 from tests.llm.support import (
     documents,
@@ -36,19 +36,29 @@ def components(nodes, links) -> list[set]:
     return [group for node, group in group_of.items() if node == min(group)]
 
 
+def weights_by_brute_force(keys: list[tuple], idf: dict) -> Counter:
+    """A place weighs its IDF. An inner one far above what 11 places around it reach is lowered."""
+    own, weights = [idf[key] for key in keys], Counter()
+    reached = [min(own[max(at - 5, 0) : at + 6]) for at in range(len(own))]
+    for at, key in enumerate(keys):
+        around = max(reached[max(at - 5, 0) : at + 6])
+        weights[key] += around if 5 <= at < len(keys) - 5 and own[at] - around > 1 else own[at]
+    return weights
+
+
 def classes_by_brute_force(rows) -> Counter:
     """Exact weighted Jaccard similarity of every two documents that share a shingle."""
     texts = [text or "" for _, text, *_ in rows]
-    counts, holders = [], defaultdict(list)
+    in_order, holders = [], defaultdict(list)
     for number, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
         starts = range(max(len(words) - 4, 1) if words else 0)
-        counts.append(Counter(tuple(words[at : at + 5]) for at in starts))
-        for shared in [text, *counts[-1]]:
+        in_order.append([tuple(words[at : at + 5]) for at in starts])
+        for shared in {text, *in_order[-1]}:
             holders[shared].append(number)
     one_in = {key: (1 + len(rows)) / (1 + len(held)) for key, held in holders.items()}
     idf = {key: 1 + math.log(ratio) for key, ratio in one_in.items()}
-    weights = [Counter({key: n * idf[key] for key, n in own.items()}) for own in counts]
+    weights = [weights_by_brute_force(keys, idf) for keys in in_order]
 
     def similar(one: int, other: int) -> bool:
         overlap = (weights[one] & weights[other]).total()
@@ -116,6 +126,24 @@ def test_in_a_large_corpus_copies_stay_together_and_pages_of_a_template_apart(sp
     assert sizes[0] == 61 and len(sizes) == 1 + 30 + 40_000
 
 
+@pytest.mark.parametrize("edits, originals", [(6, 50), (3, 0)])
+def test_near_copies_are_found_however_many_they_are(spark, edits, originals):
+    page = prose(10, 400)
+    copies = [page] * originals + [edited(page, seed, edits) for seed in range(100)]
+    sizes = assert_classes(spark, [*copies, *(f"note {number}" for number in range(1000))])
+    assert sizes[0] == len(copies) and len(sizes) == 1 + 1000
+
+
+def test_similarity_is_exact_where_a_shingle_weighs_differently_in_two_texts():
+    found = shingles.shingle(pa.array([edited(prose(11, 40), seed, 1) for seed in range(7)]), 5)
+    weights = np.random.default_rng(0).choice([0.5, 2.0, 3.5], len(found.indices))
+    dense = np.zeros((7, len(found.hashes)))
+    dense[np.repeat(range(7), found.per_text), found.indices] = weights
+    near, far = dense[:3, None], dense[3:]
+    expected = np.minimum(near, far).sum(axis=2) / np.maximum(near, far).sum(axis=2)
+    assert weighted_jaccard(found, weights, 3) == pytest.approx(expected)
+
+
 def test_frequencies_through_relays_are_exact_and_their_rows_stay_in_proportion(spark, monkeypatch):
     monkeypatch.setattr(shingles, "FAN_OUT", 5)
     for count in (10, 100):
