@@ -12,7 +12,7 @@ from clickprep.llm import queries, repeat_groups
 from clickprep.llm.repeats import RepeatRules, remove_repeats
 from clickprep.llm.suffix_array import WindowHasher, cut_segments, fold_loops, maximal_repeats
 from tests.llm.support import documents, edited, numbered, prose, read_rows
-from tests.support import bag
+from tests.support import bag, checkpoint_files
 
 few_letters = st.lists(st.sampled_from(b"ab\x00"), max_size=30).map(bytes)
 
@@ -214,3 +214,19 @@ def test_near_copies_lose_only_what_they_share(spark):
 def test_anchors_must_fit_into_a_repeat():
     with pytest.raises(ValueError, match="anchors"):
         RepeatRules(min_bytes=50)
+
+
+def test_groups_lose_nothing_in_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(repeat_groups, "TILE_BRANCHES", 3)
+    monkeypatch.setattr(repeat_groups, "TILE_PLACES", 2)
+    texts = [f"{number % 4}a common line{number:b}" for number in range(30)] + ["x" * 19] * 3
+    expected = maximal_by_brute_force([text.encode() for text in texts], 12)
+    assert groups_of(spark, texts, RepeatRules(12, anchor_bytes=8)) == expected
+
+
+def test_the_occurrences_of_a_loop_are_listed_without_being_stored(spark):
+    docs = documents(spark, numbered(["=" * 1900]))
+    earlier = checkpoint_files(spark)
+    groups = repeat_groups.repeat_groups(docs, RepeatRules(1000))
+    stored = sum(size for path, size in checkpoint_files(spark).items() if path not in earlier)
+    assert groups.count() == sum(range(2, 902)) > stored

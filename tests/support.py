@@ -1,5 +1,6 @@
 """Builders for small made-up inputs, and comparisons with DuckDB."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager, suppress
 from datetime import datetime
@@ -160,6 +161,16 @@ def rows_decoded(rows) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def checkpoint_files(spark) -> dict[Path, int]:
+    """The size of each file in the shared folder. Spark may clear old ones away meanwhile."""
+    sizes = {}
+    for folder, _, names in os.walk(spark.conf.get("spark.checkpoint.dir")):
+        for path in (Path(folder, name) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in schemas.INPUTS:
