@@ -171,6 +171,13 @@ def test_a_slot_is_labeled_once_its_clicks_add_up_across_batches(deliver):
     assert bag(table, "remote_ip", "click_yn") == {("10.0.0.1", 1): 1, ("b", 0): 1}
 
 
+def test_labeling_keeps_a_file_of_totals_per_hour_and_no_unused_column(spark, database, deliver):
+    rows = [kind("10:00:00", str(slot)) for slot in range(40) for kind in (view, *[click] * 5)]
+    assert deliver(labeling.keep_labeled, rows).count() == 200
+    assert len(open_table(spark, f"{database}.result_slots").read().inputFiles()) == 1
+    assert "auid" not in spark.table(f"{database}.result_events").columns
+
+
 def test_an_hour_is_labeled_again_only_for_a_slot_within_its_budget(spark, deliver):
     def job(feed, table):
         runs.append(labeling.keep_labeled(feed, table, rules, lambda: at("23:00:00")))
