@@ -26,7 +26,7 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickprep.functions import vectors
@@ -35,7 +35,7 @@ from clickprep.operators import filing
 from clickprep.operators.copies import task_count
 from clickprep.operators.encoding import FeatureLayout, Hashed
 from clickprep.operators.filing import SET
-from clickprep.operators.joins import measured_lookup
+from clickprep.operators.joins import lookup, measured_lookup
 from clickprep.operators.tile_search import EDGES, TIE, TileSearch
 from clickprep.session import ScratchTables, materialize
 
@@ -57,6 +57,10 @@ TILE_POINTS = 4096
 UNFILED_POINTS = TILE_POINTS
 # However few points they file, the passes take longer than this many tiles on every core.
 UNFILED_WAVES = 4
+# The most cells whose list is sent to every task.
+LISTED_CELLS = 500_000
+# About as many filed points as a task sorts without spilling.
+_TASK_POINTS = 500_000
 
 
 def identify(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -188,12 +192,15 @@ def _within_reach(filed: DataFrame) -> DataFrame:
 def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -> DataFrame:
     """Pack small cells into shared tiles, and cut large ones into a grid of tiles.
 
-    In a grid the queries go down and the candidates across.
+    In a grid the queries go down and the candidates across. The vectors are shuffled once. Where
+    the cells are too many to list, only the large ones are looked up, and idle small ones are
+    dropped after that shuffle.
     """
     down, across, tile = F.col("down"), F.col("across"), F.col("tile")
     length, slack = F.col("length"), F.col("bound") - F.col("floor") + TIE
     filed = filed.withColumn("searching", F.nvl(slack >= 0, F.lit(False)))
     radius = F.when(F.col("searching"), F.sqrt(slack) * (1 + TIE) + length * TIE)
+    everything = Observation()
     grids, measured = measured_lookup(
         filed.groupBy("cell")
         .agg(
@@ -203,8 +210,10 @@ def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -
             F.min(length - radius).alias("shortest"),
             F.max(length + radius).alias("longest"),
         )
+        .observe(everything, F.sum("members").alias("rows"))
         .where((down > 0) & (F.col("members") > 1)),
         rows=F.sum(down * F.col("members")),
+        cells=F.count("*"),
     )
     row = F.pmod("point_id", down)
     column = F.pmod(F.shiftright("point_id", 32), across)
@@ -224,15 +233,24 @@ def _search_cells(filed: DataFrame, search: TileSearch, compared: Accumulator) -
         compared.add(pairs)
         return edges
 
-    return (
-        filed.join(grids, "cell")
-        .where(length.between(F.col("shortest"), F.col("longest")))
+    tasks, shipped = min(task_count(filed.sparkSession), 2 * packs), measured["rows"] or 0
+    if is_listed := measured["cells"] <= LISTED_CELLS:
+        placed = filed.join(grids, "cell")
+    else:
+        one_tile = dict.fromkeys(["members", "down", "across"], 1)
+        placed = filed.join(lookup(grids.where(~is_small)), "cell", "left").fillna(one_tile)
+        shipped = max(shipped, everything.get["rows"])
+    packed = (
+        placed.where(F.nvl(length.between(F.col("shortest"), F.col("longest")), F.lit(True)))
         .withColumn("tile", F.explode(tiles))
         .select(*POINT, "cell", pack, "label", "positions", "values", "bound", "floor", *roles)
-        .repartition(min(task_count(filed.sparkSession), 2 * packs), "pack")
-        .groupBy("pack")
-        .applyInArrow(run, EDGES)
+        .repartition(max(tasks, shipped // _TASK_POINTS), "pack")
     )
+    if not is_listed:
+        of_tile = Window.partitionBy("pack", "cell")
+        is_busy = F.max("is_query").over(of_tile) & (F.count("*").over(of_tile) > 1)
+        packed = packed.withColumn("is_busy", is_busy).where("is_busy").drop("is_busy")
+    return packed.groupBy("pack").applyInArrow(run, EDGES)
 
 
 def _nearest_first(search: TileSearch) -> WindowSpec:
