@@ -1,3 +1,4 @@
+import gzip
 import json
 import uuid
 
@@ -9,7 +10,7 @@ from clickprep.plans.raw_log import ingest_files
 from clickprep.schemas import LONG, columns
 from clickprep.sources.inputs import read_declared
 from clickprep.sources.jdbc import JdbcDatabase
-from tests.support import bag, frame, view
+from tests.support import bag, checkpoint_files, frame, view
 
 PRODUCTS = [
     ("shop", "p1", "이름 " * 2000, 2**40),
@@ -51,6 +52,15 @@ def test_every_line_is_either_accepted_or_quarantined(spark, database, tmp_path)
         assert bag(quarantine.read(), "line", "reason") == dict.fromkeys(damaged.items(), 1)
 
 
+def test_compressed_exports_are_ingested_without_leaving_a_full_copy(spark, database, tmp_path):
+    lines = f"{line(view('10:00:00'))}\n".encode() * 5000
+    (tmp_path / "events.json.gz").write_bytes(gzip.compress(lines))
+    earlier, tables = checkpoint_files(spark), (f"{database}.events", f"{database}.quarantine")
+    accepted, _ = ingest_files(spark, str(tmp_path), *tables, batch_id=1)
+    stored = sum(size for path, size in checkpoint_files(spark).items() if path not in earlier)
+    assert accepted.read().count() == 5000 and stored < len(lines) / 10
+
+
 @pytest.mark.parametrize("name", ["prices.parquet", "*.parquet"])
 def test_a_file_is_checked_again_once_it_is_replaced(spark, tmp_path, name):
     path, schema = str(tmp_path / name), columns(price=LONG)
