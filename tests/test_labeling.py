@@ -154,6 +154,17 @@ def test_a_key_with_many_click_times_is_paired_completely(spark):
     assert set(bag(pairs.dropna(), "click_dttm").values()) == {4}
 
 
+def test_only_the_views_of_busy_keys_are_gathered_for_pairing(spark, monkeypatch):
+    gathered, collapse = [], labeling.collapse
+    monkeypatch.setattr(labeling, "collapse", lambda rows: gathered.append(rows) or collapse(rows))
+    clicks = [click("10:05:00", ip=ip) for ip in ["robot"] * 20 + ["person"] * 3]
+    views = [view("10:00:00", ip=ip) for ip in ["robot", "person", "idle"] * 2]
+    pairs = labeling.pair_views_with_clicks(frame(spark, "ad_log", clicks + views))
+    expected = {("robot", 1): 40, ("person", 1): 6, ("idle", 0): 2}
+    assert bag(pairs, "remote_ip", "click_yn") == expected
+    assert [bag(rows, "remote_ip") for rows in gathered] == [{("robot",): 2}]
+
+
 def test_a_click_changes_its_hour_and_the_one_before(spark):
     delivery = frame(spark, "ad_log", [click("00:10:00"), view("05:00:00"), click("09:00:00", "")])
     assert labeling.hours_changed_by(delivery) == {(20240304, 23), (DAY, 0), (DAY, 5)}
