@@ -5,9 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from clickprep.plans import raw_log
+from clickprep.plans import raw_log, retention
 from clickprep.sources import layouts
-from tests.support import DAY, bag, configured, frame, view
+from tests.support import DAY, at, bag, configured, frame, view
 
 BUSY_ROWS = 2000
 
@@ -33,3 +33,10 @@ def test_a_busy_day_is_archived_by_many_tasks_and_a_quiet_one_into_one_file(data
     assert bag(archive.read(), *log.columns) == bag(log)
     assert max(rows_per_file(archive, DAY)) < BUSY_ROWS / 3
     assert rows_per_file(archive, DAY + 1) == [20]
+
+
+def test_the_survivors_of_a_busy_day_are_rewritten_by_many_tasks(database, log):
+    archive = raw_log.archive_days(log, f"{database}.archive")
+    retention.expire_rows(archive, "created_date", at("10:30:00"))
+    sizes = rows_per_file(archive, DAY)
+    assert sum(sizes) == BUSY_ROWS / 2 > 2 * max(sizes)
