@@ -40,3 +40,9 @@ def test_the_survivors_of_a_busy_day_are_rewritten_by_many_tasks(database, log):
     retention.expire_rows(archive, "created_date", at("10:30:00"))
     sizes = rows_per_file(archive, DAY)
     assert sum(sizes) == BUSY_ROWS / 2 > 2 * max(sizes)
+
+
+def test_a_busy_day_is_validated_by_many_tasks(database, log):
+    validated = raw_log.validate_log(log, f"{database}.validated")
+    assert bag(validated.read(), *log.columns) == bag(log)
+    assert max(rows_per_file(validated, DAY)) < BUSY_ROWS / 3
