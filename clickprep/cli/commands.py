@@ -42,6 +42,8 @@ from clickprep.plans.array_export import export_arrays
 from clickprep.plans.promotion import promote_daily
 from clickprep.plans.reorganization import reorganize_for_sampling
 from clickprep.plans.training import TRAINING_TABLE, VOCABULARY_TABLE, Recipe
+from clickprep.session import job_settings
+from clickprep.sources import pieces
 from clickprep.sources.inputs import read_declared
 from clickprep.streaming.active_slots import track_active_slots
 from clickprep.streaming.batches import Feed
@@ -358,7 +360,8 @@ def stream(run: Run) -> None:
         read_declared(run.spark, args.files, schema)
     arriving = run.spark.readStream.schema(schema).parquet(args.files)
     feed = Feed(arriving, args.checkpoint, args.interval)
-    STREAMS[args.job](run, feed, run.table(args.table)).awaitTermination()
+    with job_settings(run.spark, pieces.SETTINGS if args.job == "archive" else None):
+        STREAMS[args.job](run, feed, run.table(args.table)).awaitTermination()
 
 
 @command(

@@ -32,7 +32,11 @@ ENRICHED_VIEW = extend(
 
 
 def archive_events(feed: Feed, table: str, zone: str = DEFAULT_ZONE) -> StreamingQuery:
-    """Store every raw event exactly once, unchanged, under the day on which it happened."""
+    """Store every raw event exactly once, unchanged, under the day on which it happened.
+
+    A busy day needs no shuffle if it is read in small splits. A file source takes their size from
+    the session that made it, so keep :data:`clickprep.sources.pieces.SETTINGS` there while it runs.
+    """
     archive = BatchTable(feed.spark, table, layouts.RAW_ARCHIVE)
     return feed.carrying(with_event_day(feed.stream, zone)).for_each_batch(archive.store)
 

@@ -5,9 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from clickprep import schemas
 from clickprep.plans import raw_log, retention
 from clickprep.sources import layouts
-from tests.support import DAY, at, bag, configured, frame, view
+from clickprep.sources.batch_tables import open_table
+from clickprep.streaming.batches import Feed
+from clickprep.streaming.events import archive_events
+from tests.support import DAY, at, bag, configured, frame, view, write_file
 
 BUSY_ROWS = 2000
 
@@ -46,3 +50,47 @@ def test_a_busy_day_is_validated_by_many_tasks(database, log):
     validated = raw_log.validate_log(log, f"{database}.validated")
     assert bag(validated.read(), *log.columns) == bag(log)
     assert max(rows_per_file(validated, DAY)) < BUSY_ROWS / 3
+
+
+@pytest.fixture
+def stream_files(spark, database, tmp_path, monkeypatch):
+    """Archive lists of events as one batch, in which each list is read by a task of its own."""
+    monkeypatch.setattr(layouts, "RAW_ARCHIVE", replace(layouts.RAW_ARCHIVE, file_rows=50))
+    inbox, name = tmp_path / "inbox", f"{database}.archive"
+    inbox.mkdir()
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def run(files):
+        for number, rows in enumerate(files):
+            write_file(inbox / f"{number}.parquet", "ad_log", rows)
+        stream = spark.readStream.schema(schemas.RAW_LOG).parquet(str(inbox))
+        with configured(spark, settings):
+            archive_events(Feed(stream, str(tmp_path / "progress")), name).awaitTermination()
+        archive = open_table(spark, name)
+        assert bag(archive.read(), *stream.columns) == bag(spark.read.parquet(str(inbox)))
+        return archive
+
+    return run
+
+
+def test_a_streamed_busy_day_is_written_by_the_tasks_that_read_it(spark, stream_files):
+    def sent_by(sender):
+        busy = [view("10:00:00", auid=sender, media_id=str(99 - number)) for number in range(40)]
+        return [*busy, view("2024-03-06 10:00:00", auid=sender)]
+
+    archive = stream_files(map(sent_by, "abcdef"))
+    busy_day = archive.read().where(F.col("stats_dttm") == DAY)
+    shares = bag(busy_day, F.input_file_name(), "auid")
+    assert list(shares.values()) == rows_per_file(archive, DAY) == [40] * 6
+    assert rows_per_file(archive, DAY + 1) == [6]
+    for path, _ in shares:
+        keys = spark.read.parquet(path).select("media_id").collect()
+        assert keys == sorted(keys)
+
+
+def test_a_streamed_file_too_large_for_one_task_is_dealt_out(stream_files):
+    archive = stream_files([[view("10:00:00", auid=str(number)) for number in range(BUSY_ROWS)]])
+    assert max(rows_per_file(archive, DAY)) < BUSY_ROWS / 3
