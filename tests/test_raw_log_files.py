@@ -14,6 +14,11 @@ from clickprep.streaming.events import archive_events
 from tests.support import DAY, at, bag, configured, frame, view, write_file
 
 BUSY_ROWS = 2000
+FEW_LARGE_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
 
 
 @pytest.fixture
@@ -52,6 +57,18 @@ def test_a_busy_day_is_validated_by_many_tasks(database, log):
     assert max(rows_per_file(validated, DAY)) < BUSY_ROWS / 3
 
 
+def test_expiry_keeps_its_tasks_small_whatever_the_session_would_merge(spark, database, log):
+    with configured(spark, FEW_LARGE_TASKS):
+        archive = raw_log.archive_days(log, f"{database}.archive")
+        stored = rows_per_file(archive, DAY)
+        retention.expire_rows(archive, "created_date", at("10:30:00"))
+    kept = rows_per_file(archive, DAY)
+    assert (len(stored), sum(stored)) == (40, BUSY_ROWS)
+    assert (len(kept), sum(kept)) == (20, BUSY_ROWS / 2)
+    assert max(stored + kept) < 80
+    assert rows_per_file(archive, DAY + 1) == [20]
+
+
 @pytest.fixture
 def stream_files(spark, database, tmp_path, monkeypatch):
     """Archive lists of events as one batch, in which each list is read by a task of its own."""
