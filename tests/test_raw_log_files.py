@@ -69,6 +69,15 @@ def test_expiry_keeps_its_tasks_small_whatever_the_session_would_merge(spark, da
     assert rows_per_file(archive, DAY + 1) == [20]
 
 
+def test_a_flood_of_one_event_is_validated_by_many_tasks(spark, database, log):
+    repeated = frame(spark, "ad_log", [view("10:00:00")])
+    flood = spark.range(600, numPartitions=12).crossJoin(F.broadcast(repeated)).select(log.columns)
+    with configured(spark, FEW_LARGE_TASKS):
+        validated = raw_log.validate_log(flood, f"{database}.validated")
+    assert bag(validated.read(), *log.columns) == bag(flood)
+    assert rows_per_file(validated, DAY) == [50] * 12
+
+
 @pytest.fixture
 def stream_files(spark, database, tmp_path, monkeypatch):
     """Archive lists of events as one batch, in which each list is read by a task of its own."""
