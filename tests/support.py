@@ -5,7 +5,7 @@ from collections import Counter
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from decimal import Decimal
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 
 import duckdb
@@ -161,6 +161,25 @@ def rows_decoded(rows) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def task_totals(spark, job) -> Counter:
+    """The ``rows_read`` from files and the ``rows_shuffled`` by all tasks while ``job`` runs."""
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        defaults = (getattr(store, f"stageList$default${number}")() for number in range(2, 6))
+        listed = store.stageList(None, *defaults)
+        return (listed.apply(number) for number in range(listed.size()))
+
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    # The newest stage comes first.
+    last = next((stage.stageId() for stage in stages()), -1)
+    job()
+    for stage in takewhile(lambda stage: stage.stageId() > last, stages()):
+        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+    return totals
+
+
 def checkpoint_files(spark) -> dict[Path, int]:
     """The size of each file in the shared folder. Spark may clear old ones away meanwhile."""
     sizes = {}

@@ -20,11 +20,11 @@ from clickprep.queries.training import database_with_snapshots
 from clickprep.sources.batch_tables import BatchTable, open_table
 from clickprep.sources.inputs import ParquetFolder
 from clickprep.sources.warehouse import Layout
-from clickprep.streaming import batches, counters, events, labeling, training
+from clickprep.streaming import batches, counters, events, labeling, slot_totals, training
 from clickprep.streaming.active_slots import track_active_slots
 from clickprep.streaming.batches import Feed, replay
 from tests.awkward_inputs import write_awkward_inputs
-from tests.support import DAY, at, bag, click, frame, labeled, view, write_file
+from tests.support import DAY, at, bag, click, event, frame, labeled, task_totals, view, write_file
 
 
 class CrashingFeed(Feed):
@@ -202,6 +202,39 @@ def test_an_hour_is_labeled_again_only_for_a_slot_within_its_budget(spark, deliv
     assert files_after(overtaking, crash=True).isdisjoint(first)
 
 
+def test_labeling_reads_each_stored_view_once(spark, deliver):
+    rows = [kind("10:00:00", str(slot)) for slot in range(200) for kind in (view, click)]
+    rows = rows * 5 + [view("10:00:00", str(slot), ip="b") for slot in range(200)] * 200
+    totals = task_totals(spark, lambda: deliver(labeling.keep_labeled, rows))
+    # Twice from the inbox, for the events and for their totals, and once from the stored events.
+    assert 3 * len(rows) <= totals["rows_read"] < 3.3 * len(rows)
+
+
+@pytest.mark.parametrize(("min_clicks", "named_slots"), [(0, 0), (2, 1000)])
+def test_odd_events_are_labeled_as_in_one_go(spark, deliver, monkeypatch, min_clicks, named_slots):
+    def job(feed, table):
+        return labeling.keep_labeled(feed, table, rules, lambda: at("23:00:00"))
+
+    monkeypatch.setattr(slot_totals, "NAMED_SLOTS", named_slots)
+    rules, keys = LabelRules(min_clicks=min_clicks, budget=7), ["1", "2", "3", "", None]
+    first = [view("10:00:00", slot, ip=ip) for slot in keys for ip in ("a", "a", None)]
+    first += [view("11:00:00", "1"), click("10:01:00", "2", ip="a"), click("10:01:00", "4")]
+    late = [click("10:02:00", slot, ip=ip) for slot in keys[1:] for ip in ("a", "b", "")]
+    late += [view("10:00:00", "2", ad_type=None), event(None, "10:00:00", "2")]
+    deliver(job, first)
+    in_one_go = label_log(frame(spark, "ad_log", first + late), at("23:00:00"), rules)
+    assert bag(deliver(job, late), *in_one_go.columns) == bag(in_one_go) != {}
+
+
+def test_expired_clicks_do_not_make_a_slot_active(spark, database, deliver):
+    def job(feed, table):
+        return labeling.keep_labeled(feed, table, LabelRules(min_clicks=2), lambda: at("11:00:00"))
+
+    assert deliver(job, [view("09:00:00"), *[click("09:01:00")] * 2]).count() == 2
+    maintain(spark, f"{database}.result", NINETY_DAYS_AFTER_NOON)
+    assert deliver(job, [view("09:30:00"), click("09:31:00")]).isEmpty()
+
+
 @pytest.mark.parametrize(("forget_after", "old_label"), [(None, 1), (timedelta(days=9), 0)])
 def test_a_click_of_the_next_hour_labels_an_active_slot_again(deliver, forget_after, old_label):
     def job(feed, table):
