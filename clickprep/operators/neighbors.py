@@ -7,7 +7,7 @@ it in that many. Anything it did not meet is farther than a known *reach*. A vec
 neighbors within reach is finished, and only the others go on to a pass with one block fewer. The
 larger a set, the more blocks it starts with, so that its first cells hold about equally many points
 at any size. An opening pass finishes the dense crowds that oversampling makes. A closing one uses
-no blocks; it takes the few hundred points of a set that are left, and the sets that fit a tile. It
+no blocks; it takes the few points of a set that are left, and at once the sets that fit a tile. It
 is the only pass if the larger sets together make just a few tiles for each core.
 
 A point carries its best finds from pass to pass. The ``k``-th of them is its *bound*, and what the
@@ -86,16 +86,20 @@ def nearest_neighbors(
     k: int,
     keep_rivals: bool = False,
     only_for: Column | None = None,
+    for_links: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest other points of the same set: ``neighbor_id`` and squared ``distance``.
 
     ``points`` is materialized and has one row per ``set_id`` and ``point_id``, with ``features``
     and ``label``. With ``keep_rivals``, distances are rounded, and every point of the other label
     that ties with the ``k``-th is returned too. ``only_for`` limits whose neighbors are wanted;
-    every point can still be one.
+    every point can still be one. With ``for_links`` only nearest points of the other label are
+    returned, and those that are seen to have a nearer point themselves are left out.
     """
+    if for_links and not (k == 1 and keep_rivals):
+        raise ValueError("links are found among the nearest point and its tied rivals")
     spark = points.sparkSession
-    search = TileSearch(k, keep_rivals, numeric_from=max(block.stop for block in blocks))
+    search = TileSearch(k, keep_rivals, max(block.stop for block in blocks), for_links)
     compared = spark.sparkContext.accumulator(0)
     state = points.select(
         *POINT,
@@ -105,11 +109,22 @@ def nearest_neighbors(
         (F.lit(True) if only_for is None else F.nvl(only_for, F.lit(False))).alias("wanted"),
     ).withColumn("length", _numeric_length(search.numeric_from))
 
+    large, sizes = measured_lookup(
+        _worth_filing(state, UNFILED_POINTS), most=F.max("blocks"), pairs=F.sum(F.pow("count", 2))
+    )
+    filed = state.join(large.drop("count"), SET)
+    cores = spark.sparkContext.defaultParallelism
+    is_worth_filing = (sizes["pairs"] or 0) > UNFILED_WAVES * cores * UNFILED_POINTS**2
+    passes = _passes(filed, blocks, sizes["most"]) if is_worth_filing else ()
+    # For a tile of queries the closing pass ships each candidate once, and any other pass several
+    # times. Where tied finds are dropped, leaving the passes early would change which ones stay.
+    few_left = UNFILED_POINTS if keep_rivals else 0
+
     # Beside its finds, each point has one row without a neighbor, so that it is never lost.
     is_find, settled = F.col("neighbor_id").isNotNull(), F.col("settled")
     nothing_yet = {"neighbor_id": F.lit(None).cast("long"), "distance": F.lit(None).cast("double")}
-    carried = state.where("wanted").select(POINT).withColumns(nothing_yet)
-    waiting, finished = None, []
+    carried = filed.where("wanted").select(POINT).withColumns(nothing_yet)
+    waiting, set_aside, finished = None, [], []
 
     def searched(members: DataFrame, file: Callable) -> DataFrame:
         members = _with_bounds(members, waiting)
@@ -118,26 +133,43 @@ def nearest_neighbors(
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return _merge(together, search)
 
+    def closed(members: DataFrame, *earlier_finds: DataFrame) -> DataFrame:
+        finds = _search_cells(filing.by_sets(members), search, compared)
+        return _best(reduce(DataFrame.unionByName, earlier_finds, finds), search)
+
     with ScratchTables(spark, "neighbors") as scratch:
         left = math.inf
-        for members, file in _passes(state, blocks):
+        for members, file in passes:
             if left < CELL_POINTS * BLOCK_DIVISOR**FEWEST_BLOCKS:
                 break
             if waiting is not None:
-                busy, measured = measured_lookup(_worth_filing(waiting), sets=F.count("*"))
+                busy, measured = measured_lookup(
+                    _worth_filing(waiting, few_left), sets=F.count("*")
+                )
                 if measured["sets"] == 0:
                     break
-                members = members.join(busy, SET, "left_semi")
+                set_aside.append(carried.join(busy, SET, "left_anti"))
+                members, carried, waiting = (
+                    rows.join(busy, SET, "left_semi") for rows in (members, carried, waiting)
+                )
             known, measured = scratch.write_measured(
                 searched(members, file), left=F.count_if(~settled & ~is_find)
             )
             finished.append(known.where(settled & is_find).select(_FIND))
             carried, left = known.where(~settled), measured["left"]
             waiting = carried.where(~is_find)
-        if left:
-            finds = _search_cells(filing.by_sets(_with_bounds(state, waiting)), search, compared)
-            finished.append(_best(finds.unionByName(carried.where(is_find).select(_FIND)), search))
-        found = materialize(reduce(DataFrame.unionByName, finished))
+
+        if waiting is None:
+            finished.append(closed(_with_bounds(state, None)))
+        else:
+            carried = reduce(DataFrame.unionByName, set_aside, carried)
+            waiting = carried.where(~is_find)
+            unfinished = state.join(lookup(waiting.select(SET).distinct()), SET, "left_semi")
+            small = _with_bounds(state.join(large, SET, "left_anti"), None)
+            members = small.unionByName(_with_bounds(unfinished, waiting))
+            finished.append(closed(members, carried.where(is_find).select(_FIND)))
+        found = reduce(DataFrame.unionByName, finished)
+        found = materialize(found.where("neighbor_id <> point_id") if for_links else found)
     logger.info("compared %d pairs in %d passes", compared.value, len(finished))
     return found
 
@@ -153,35 +185,33 @@ def _with_bounds(members: DataFrame, waiting: DataFrame | None) -> DataFrame:
         unbounded = F.when(F.col("wanted"), math.inf)
         return members.withColumns({"bound": unbounded, "floor": F.lit(0.0)})
     bounds = waiting.select(*POINT, "bound", F.col("next_floor").alias("floor"))
-    return members.join(bounds, POINT, "left")
+    # Counting the cells, filling them and merging the finds would each shuffle both sides anew.
+    return materialize(members.join(bounds, POINT, "left"))
 
 
-def _worth_filing(points: DataFrame, more_than: int = 0) -> DataFrame:
+def _worth_filing(points: DataFrame, more_than: int) -> DataFrame:
     """The sets with enough points to fill cells, their ``count``, and by how many ``blocks``."""
     blocks = F.floor(F.log(F.col("count") / CELL_POINTS) / math.log(BLOCK_DIVISOR))
     sets = points.groupBy(SET).count().withColumn("blocks", blocks)
     return sets.where((F.col("count") > more_than) & (F.col("blocks") >= FEWEST_BLOCKS))
 
 
-def _passes(state: DataFrame, blocks: Sequence[range]) -> Iterator[tuple[DataFrame, Callable]]:
+def _passes(
+    filed: DataFrame, blocks: Sequence[range], most_blocks: int
+) -> Iterator[tuple[DataFrame, Callable]]:
     """For each pass but the closing one, the points that take part and how they are filed.
 
     The points come with the ``reach`` of the pass, and the ``next_floor`` that it leaves them with.
     """
-    sets, measured = measured_lookup(
-        _worth_filing(state, UNFILED_POINTS), most=F.max("blocks"), pairs=F.sum(F.pow("count", 2))
-    )
-    cores = state.sparkSession.sparkContext.defaultParallelism
-    if (measured["pairs"] or 0) > UNFILED_WAVES * cores * UNFILED_POINTS**2:
-        described = filing.describe_blocks(state.join(sets.drop("count"), SET), blocks)
-        crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
-        if crowds is not None:
-            yield crowds.withColumn("next_floor", F.lit(0.0)), _within_reach
-        for agreeing in range(min(measured["most"], len(blocks)), FEWEST_BLOCKS - 1, -1):
-            reach = filing.block_reach(len(blocks), agreeing)
-            members = described.where(F.col("blocks") >= agreeing)
-            file = partial(filing.by_blocks, block_count=len(blocks), agreeing=agreeing)
-            yield members.withColumns({"reach": reach, "next_floor": reach}), file
+    described = filing.describe_blocks(filed, blocks)
+    crowds = filing.by_crowds(described, max(block.stop for block in blocks), SLAB_POINTS)
+    if crowds is not None:
+        yield crowds.withColumn("next_floor", F.lit(0.0)), _within_reach
+    for agreeing in range(min(most_blocks, len(blocks)), FEWEST_BLOCKS - 1, -1):
+        reach = filing.block_reach(len(blocks), agreeing)
+        members = described.where(F.col("blocks") >= agreeing)
+        file = partial(filing.by_blocks, block_count=len(blocks), agreeing=agreeing)
+        yield members.withColumns({"reach": reach, "next_floor": reach}), file
 
 
 def _within_reach(filed: DataFrame) -> DataFrame:

@@ -88,14 +88,16 @@ def remove_tomek_links(
     """
     rows = materialize(identify(_as_vectors(training), groups))
     points = materialize(rows.groupBy(*POINT, "features", "label").agg(F.count("*").alias(COPIES)))
-    nearest = nearest_neighbors(points, telling_blocks(layout, groups), 1, keep_rivals=True)
+    blocks = telling_blocks(layout, groups)
+    rivals = nearest_neighbors(points, blocks, 1, keep_rivals=True, for_links=True)
+    repeated = points.where(F.col(COPIES) > 1).select(*POINT, COPIES)
     pair = F.array(F.least("point_id", "neighbor_id"), F.greatest("point_id", "neighbor_id"))
     linked = (
-        nearest.join(points.drop("features"), POINT)
-        .where((F.col(COPIES) == 1) | (F.col("distance") == 0))
+        rivals.join(repeated, POINT, "left")
+        .where(F.col(COPIES).isNull() | (F.col("distance") == 0))
         .groupBy(SET, pair.alias("pair"))
-        # Each end that names the other brings its own label, so two labels mean it is mutual.
-        .agg((F.min("label") != F.max("label")).alias("is_link"))
+        # A pair is mutual if both ends name it.
+        .agg((F.min("point_id") != F.max("point_id")).alias("is_link"))
         .where("is_link")
         .select(SET, F.explode("pair").alias("point_id"))
     )

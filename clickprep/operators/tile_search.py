@@ -35,11 +35,15 @@ class TileSearch:
 
     A query wants nothing beyond its ``bound``. The candidates that are new to it differ by at least
     its ``floor`` in the other positions, which leaves only the rest for the numbers.
+
+    With ``for_links``, which needs ``k`` to be 1, only a rival that may name the query in return is
+    named. A nearest point that cannot do so gives just its distance, under the query's own id.
     """
 
     k: int
     keep_rivals: bool
     numeric_from: int = 0
+    for_links: bool = False
 
     def run(self, tile: pa.Table) -> tuple[pa.Table, int]:
         """Each query's nearest in its cell and bound as :data:`EDGES`, and the pairs compared."""
@@ -57,8 +61,16 @@ class TileSearch:
         places = np.arange(len(point))
         up_to_kth = np.minimum(places, np.searchsorted(point, point) + self.k - 1)
         kept = places == up_to_kth
+        is_rival = labels[point] != labels[other]
+        if self.for_links:
+            nearest = np.full(len(tile), np.inf)
+            nearest[point[kept]] = distance[kept]
+            # A null label has no rival. The margin allows for sums in another order at each end.
+            is_rival &= ~np.isnan(labels[point] + labels[other])
+            is_rival &= distance <= nearest[other] * (1 + 1e-12) + TIE
+            other = np.where(is_rival, other, point)
         if self.keep_rivals:
-            kept |= (distance == distance[up_to_kth]) & (labels[point] != labels[other])
+            kept |= (distance == distance[up_to_kth]) & is_rival
 
         edges = tile.select(["set_id", "point_id"]).take(point[kept])
         edges = edges.append_column("neighbor_id", [ids[other[kept]]])

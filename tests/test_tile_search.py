@@ -11,7 +11,7 @@ point = st.tuples(st.tuples(*[coordinates] * 3), st.integers(0, 1))
 points = st.lists(point, min_size=1) | st.lists(point, min_size=70)
 
 
-def search(points, k, keep_rivals, bound=np.inf, floor=0.0):
+def search(points, k, keep_rivals, bound=np.inf, floor=0.0, **options):
     vectors, labels = map(np.array, zip(*points))
     tile = pa.Table.from_pylist(
         [
@@ -32,7 +32,7 @@ def search(points, k, keep_rivals, bound=np.inf, floor=0.0):
     )
     distances = np.square(vectors[:, None] - vectors).sum(axis=2)
     np.fill_diagonal(distances, np.inf)
-    return TileSearch(k, keep_rivals, 5).run(tile)[0].to_pandas(), distances, labels
+    return TileSearch(k, keep_rivals, 5, **options).run(tile)[0].to_pandas(), distances, labels
 
 
 @settings(deadline=None, derandomize=True)
@@ -55,6 +55,23 @@ def test_every_tied_rival_is_kept(points):
         assert set(rivals) <= set(found) and len(found) <= len(rivals) + 1
 
 
+@settings(deadline=None, derandomize=True)
+@given(points)
+def test_a_search_for_links_names_the_mutual_rivals(points):
+    edges, distances, labels = search(points, 1, keep_rivals=True, for_links=True)
+    distances = distances.round(9)
+    nearest = distances.min(axis=1)
+    for number, own in enumerate(distances):
+        found = edges[edges.point_id == number]
+        named = set(found.neighbor_id) - {number}
+        is_rival = (own == own.min()) & (labels != labels[number])
+        assert set(np.flatnonzero(is_rival & (own == nearest))) <= named
+        assert named <= set(np.flatnonzero(own <= nearest * (1 + 1e-11) + 1e-8))
+        assert all(labels[other] != labels[number] for other in named)
+        assert len(found) >= (len(points) > 1)
+        np.testing.assert_allclose(found.distance, own.min(), rtol=1e-14)
+
+
 @settings(deadline=None, derandomize=True)
 @given(points, st.integers(1, 5), st.sampled_from([0.25, 1.0, 2.0, np.inf]))
 def test_a_bound_and_a_floor_lose_no_new_neighbor(points, k, bound):
