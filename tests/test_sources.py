@@ -1,16 +1,20 @@
 import gzip
 import json
 import uuid
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from clickprep.plans import raw_log
 from clickprep.plans.raw_log import ingest_files
 from clickprep.schemas import LONG, columns
+from clickprep.sources import layouts
 from clickprep.sources.inputs import read_declared
 from clickprep.sources.jdbc import JdbcDatabase
-from tests.support import bag, checkpoint_files, frame, view
+from tests.support import DAY, bag, checkpoint_files, frame, task_totals, view
 
 PRODUCTS = [
     ("shop", "p1", "이름 " * 2000, 2**40),
@@ -61,6 +65,35 @@ def test_compressed_exports_are_ingested_without_leaving_a_full_copy(spark, data
     assert accepted.read().count() == 5000 and stored < len(lines) / 10
 
 
+@pytest.mark.parametrize(("counted_days", "readings"), [(10, 2), (1, 3)])
+def test_parsed_lines_are_read_once_unless_their_days_are_too_many(
+    spark, database, tmp_path, monkeypatch, counted_days, readings
+):
+    monkeypatch.setattr(raw_log, "COUNTED_DAYS", counted_days)
+    monkeypatch.setattr(layouts, "DELIVERED_LOG", replace(layouts.DELIVERED_LOG, file_rows=50))
+    busy = [line(view("10:00:00", auid=str(number))) for number in range(400)]
+    quiet = [line(view("2024-03-06 10:00:00"))] * 20
+    # The last line is deliberately damaged, made up for this test.
+    (tmp_path / "events.json").write_text("\n".join([*busy, *quiet, busy[0][:20]]))
+
+    tables = f"{database}.events", f"{database}.quarantine"
+    totals = task_totals(spark, lambda: ingest_files(spark, str(tmp_path), *tables, batch_id=1))
+    assert totals["rows_read"] == readings * 420 + 2
+    files = bag(spark.table(tables[0]), "stats_dttm", F.input_file_name())
+    assert sorted(day for day, _ in files) == [DAY] * 8 + [DAY + 1]
+    assert files.total() == 420 and spark.table(tables[1]).count() == 1
+
+
+def test_a_rerun_without_good_or_damaged_lines_clears_them(spark, database, tmp_path):
+    good, tables = line(view("10:00:00")), (f"{database}.events", f"{database}.quarantine")
+    # Deliberately damaged lines, made up for this test.
+    damaged = [line(view("10:00:00"), log_type=None), "null"]
+    for lines, counts in [([good] * 2, [2, 0]), (damaged, [0, 2]), ([], [0, 0])]:
+        (tmp_path / "events.json").write_text("\n".join(lines))
+        stored = ingest_files(spark, str(tmp_path), *tables, batch_id=1)
+        assert [table.read().count() for table in stored] == counts
+
+
 @pytest.mark.parametrize("name", ["prices.parquet", "*.parquet"])
 def test_a_file_is_checked_again_once_it_is_replaced(spark, tmp_path, name):
     path, schema = str(tmp_path / name), columns(price=LONG)
